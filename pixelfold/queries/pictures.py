@@ -145,10 +145,10 @@ def mean_pool_features(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 MEAN_POOL_FEATURES_SQL = """
-SELECT image_id, positions,
-       [list_avg(activations[channel * positions + 1:(channel + 1) * positions]::DOUBLE[]) FOR channel IN range(16)] AS features
-FROM (SELECT DISTINCT *, height * width AS positions FROM feature_maps WHERE height > 0 AND width > 0)
-WHERE len(activations) = 16 * positions AND len([x FOR x IN activations IF isfinite(x)]) = 16 * positions
+SELECT image_id, n::INT AS positions,
+       [list_avg(activations[channel * n + 1:(channel + 1) * n]::DOUBLE[]) FOR channel IN range(16)] AS features
+FROM (SELECT DISTINCT *, height::BIGINT * width AS n FROM feature_maps WHERE height > 0 AND width > 0)
+WHERE len(activations) / 16 = n AND len([x FOR x IN activations IF isfinite(x)]) / 16 = n
 """
 
 

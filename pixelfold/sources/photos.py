@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.kernels import png
 from pixelfold.operators.images import map_bytes
+from pixelfold.sources.tables import SCHEMAS
 
 
 def _plain_path(uri: str) -> Column:
@@ -20,8 +21,12 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Image files given as a table or as a folder."""
-    return source if isinstance(source, DataFrame) else read_image_folder(spark, source)
+    """Image files given as a DataFrame, as a table whose path ends in ``.parquet``, or as a folder."""
+    if isinstance(source, DataFrame):
+        return source
+    if str(source).rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS["image_files"]).parquet(str(source))
+    return read_image_folder(spark, source)
 
 
 def import_photos(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pixelfold.defaults import CLASSES, FEATURES
 from pixelfold.kernels.network import PATCH_PIXELS, Network
 from pixelfold.runtime import collect_if_small, local_frame
+from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
 
 MAX_NETWORKS = 10_000
@@ -34,9 +35,12 @@ def load_network(weights: DataFrame, model: str, fold: int, **shape) -> Network:
     return networks[0]
 
 
-def read_checkpoints(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Checkpoint files of a training run, as a weights table."""
-    return spark.read.json(path, SCHEMAS["model_weights"], mode="FAILFAST")
+def weights_source(spark: SparkSession, path: str) -> DataFrame:
+    """A weights table from checkpoint files (``.json``), from a training job's output folder, or from Parquet."""
+    reader, trained = spark.read.schema(SCHEMAS["model_weights"]), Results(spark, path).table("weights")
+    if path.endswith(".json"):
+        return reader.json(path, mode="FAILFAST")
+    return trained.read() if trained.exists() else reader.parquet(path)
 
 
 def weights_table(spark: SparkSession, networks: Iterable[Network]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Comparing query results with their SQL, or with rows worked out in plain Python."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -49,3 +50,9 @@ def assert_matches_sql(frame, sql, data_dir):
     columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns
     assert_same_rows(rows_of(frame), expected)
+
+
+def csv_lines(folder):
+    """The single field of every line in a folder's part files, taken by name."""
+    lines = [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+    return [field for (field,) in csv.reader(lines)]
