@@ -8,10 +8,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold.defaults import CLASSES, FEATURES, PREVIEW_ROWS
+from pixelfold.defaults import CLASSES, FEATURES, PHOTO_SIZE, PREVIEW_ROWS
 from pixelfold.functions.vectors import ACTIVATIONS
 from pixelfold.plans import inference, networks
 from pixelfold.queries.catalog import QUERIES
+from pixelfold.sources.exported import load_exported
 from pixelfold.sources.photos import image_source, import_photos
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
@@ -25,8 +26,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    shape = {"classes": args.classes, "features": args.features, "grey": args.grey}
-    network = load_network(weights_source(spark, args.weights), args.model, args.fold, **shape)
+    shape = {"classes": args.classes, "grey": args.grey}
+    if args.weights.endswith(".onnx"):
+        network = load_exported(spark, args.weights, args.model, args.fold, args.input_size, **shape)
+    else:
+        weights = weights_source(spark, args.weights)
+        network = load_network(weights, args.model, args.fold, features=args.features, **shape)
     reader = spark.read.schema(SCHEMAS["class_names"])
     if args.class_names.endswith(".csv"):
         names = reader.csv(args.class_names, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
@@ -79,13 +84,14 @@ def _parser() -> argparse.ArgumentParser:
 
     predict = command("predict", _predict, "score a list of files with a saved network")
     predict.add_argument("--list", required=True, help="headerless CSV file or Parquet table of folder and file name")
-    predict.add_argument("--weights", required=True, help="checkpoint file, Parquet table or output folder of train")
+    predict.add_argument("--weights", required=True, help="checkpoint, ONNX file, Parquet table or output of train")
     predict.add_argument("--class-names", required=True, help="headered CSV file or Parquet table: label, class_name")
     predict.add_argument("--model", required=True)
     predict.add_argument("--fold", type=int, default=0)
     predict.add_argument("--activation", choices=ACTIVATIONS, default="sigmoid")
     predict.add_argument("--classes", type=int, default=CLASSES)
     predict.add_argument("--features", type=int, default=FEATURES)
+    predict.add_argument("--input-size", type=int, default=PHOTO_SIZE, help="the side that an ONNX network expects")
     predict.add_argument("--grey", action="store_true", help="the network was trained on luminance")
 
     for reads_images in (train, predict):

@@ -48,6 +48,15 @@ def draw_plan(recipe: Recipe, keys: Sequence[str], seed: int = SEED, size: int =
     warp is [angle, zoom, dx, dy], a box is [top, left, height, width] and a resize is the new side; these are
     null if the step does not fire. Boxes that come before a resize read the ``height`` and ``width`` columns.
     """
+    return F.expr(_plan(recipe, keys, seed, size))
+
+
+def draw_views(recipe: Recipe, keys: Sequence[str], views: int, seed: int = SEED, size: int = THUMBNAIL_SIZE) -> Column:
+    """An array of independent plans, one for each view of a picture."""
+    return F.expr(f"transform(sequence(0, {views - 1}), view -> {_plan(recipe, [*keys, 'view'], seed, size)})")
+
+
+def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
     height, width = "height", "width"
     fields = []
     for operation, probability in recipe.items():
@@ -57,7 +66,7 @@ def draw_plan(recipe: Recipe, keys: Sequence[str], seed: int = SEED, size: int =
         fields.append(f"'{operation}', " + (f"if({fires}, {value}, NULL)" if value else fires))
         if sides:
             height, width = (f"if({fires}, {new}, {old})" for new, old in zip(sides, (height, width)))
-    return F.expr(f"named_struct({', '.join(fields)})")
+    return f"named_struct({', '.join(fields)})"
 
 
 def _parameters(operation: str, draw: Draw, height: str, width: str, size: int) -> tuple[str | None, tuple | None]:

@@ -10,7 +10,7 @@ OPENING = png.SIGNATURE + b"\x00\x00\x00\x0dIHDR"
 HEADER_BYTES = 33
 
 # A header that claims more pixels is taken for damage; decoding it could exhaust an executor's memory.
-MAX_PIXELS = 2**27
+MAX_PIXELS = 2**26
 
 
 def _number(content: str, offset: int, length: int) -> str:

@@ -104,7 +104,7 @@ def one_hot(label: str, classes: int = CLASSES, smoothing: float = 0.0) -> Colum
 def smoothed(target: str, smoothing: float, classes: int = CLASSES) -> Column:
     """Label smoothing of any distribution; for a one-hot target it equals ``one_hot`` with smoothing."""
     floor = smoothing / (classes - 1)
-    return vector_of(f"{double(1 - classes * floor)} * {share} + {double(floor)}" for share in entries(target, classes))
+    return F.expr(f"transform({target}, share -> {double(1 - classes * floor)} * share + {double(floor)})")
 
 
 def mean_vector(vector: str, classes: int = CLASSES) -> Column:

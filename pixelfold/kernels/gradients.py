@@ -36,24 +36,34 @@ def loss_terms(name: str, logits: np.ndarray, labels: np.ndarray, smoothing: flo
 
 
 def derivative_sums(
-    network: Network, inputs: np.ndarray, slope: np.ndarray, root: np.ndarray | None
+    network: Network, inputs: np.ndarray, features: np.ndarray, slope: np.ndarray, root: np.ndarray | None
 ) -> dict[str, np.ndarray]:
     """The ``gradient`` by ``network.parameters`` summed over the samples and, given a root, the ``curvature``."""
-    count = len(inputs)
-    features = with_ones(network.features(inputs))
-    # How each pooled feature moves with its own stem row: the mean of the patches that activate it.
-    if network.input_size:
-        drivers = (network.stem @ inputs.swapaxes(1, 2) > 0).astype(float) @ inputs / inputs.shape[1]
-    else:
-        drivers = np.empty((count, *network.stem.shape))
-    onward = network.head[:, : len(network.stem)]
-
-    by_stem = np.einsum("nc,ncj->cj", slope @ onward, drivers)
-    sums = {"gradient": np.concatenate([(slope.T @ features).ravel(), by_stem.ravel()])}
+    features = _samples_last(with_ones(features))
+    gradient = (features @ slope).T.ravel()
+    if not network.input_size:
+        return {"gradient": gradient} | ({} if root is None else {"curvature": _head_curvature(features, root)})
+
+    # How each pooled feature moves with its own stem row: by the mean of the patches that activate it.
+    exposure = _samples_last((inputs @ network.stem.T > 0).astype(float).swapaxes(1, 2) @ inputs) / inputs.shape[1]
+    onward = network.head[:, :-1]
+    sums = {"gradient": np.concatenate([gradient, np.einsum("cjn,nc->cj", exposure, slope @ onward).ravel()])}
     if root is not None:
-        rows = count * root.shape[1]
-        through_head = (root[..., None] * features[:, None, None]).reshape(rows, network.head.size)
-        through_stem = ((root @ onward)[..., None] * drivers[:, None]).reshape(rows, network.stem.size)
-        directions = np.hstack([through_head, through_stem])
-        sums["curvature"] = directions.T @ directions
+        through_head = _samples_last(root.swapaxes(1, 2))[:, None] * features[:, None]
+        through_stem = _samples_last((root @ onward).swapaxes(1, 2))[:, None] * exposure[:, :, None]
+        moves = np.vstack([through_head.reshape(network.head.size, -1), through_stem.reshape(network.stem.size, -1)])
+        sums["curvature"] = moves @ moves.T
     return sums
+
+
+def _head_curvature(features: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Each sample adds the Kronecker product of its curvature by the logits and its features' outer product."""
+    (width, count), classes = features.shape, root.shape[2]
+    by_logits, by_features = root.swapaxes(1, 2).copy() @ root, features[:, None] * features
+    blocks = by_features.reshape(-1, count) @ by_logits.reshape(count, -1)
+    return blocks.reshape(width, width, classes, classes).transpose(2, 0, 3, 1).reshape(classes * width, -1)
+
+
+def _samples_last(values: np.ndarray) -> np.ndarray:
+    """Numpy is fastest along the last axis, and the samples are the only long one."""
+    return np.ascontiguousarray(np.moveaxis(values, 0, -1))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 
@@ -22,6 +23,25 @@ def patches(pictures: np.ndarray) -> np.ndarray:
     return with_ones(blocks.transpose(0, 2, 4, 1, 3, 5).reshape(count, (side // 2) ** 2, channels * PATCH_PIXELS))
 
 
+def squares(pictures: Sequence[np.ndarray], size: int, grey: bool) -> np.ndarray:
+    """RGB pictures of any size as one stack at a network's input size."""
+    return np.array([pixels.resize(pixels.grey(picture) if grey else picture, size) for picture in pictures])
+
+
+class Classifier(Protocol):
+    """What the scoring jobs need of a model."""
+
+    model: str
+    fold: int
+    input_size: int
+    grey: bool
+    classes: int
+
+    def inputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray: ...
+
+    def logits(self, inputs: np.ndarray) -> np.ndarray: ...
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """One fold's model. Both matrices end in a bias column. With ``input_size`` 0 it is a head alone."""
@@ -36,10 +56,12 @@ class Network:
     def grey(self) -> bool:
         return self.stem.shape[1] == PATCH_PIXELS + 1
 
+    @property
+    def classes(self) -> int:
+        return len(self.head)
+
     def inputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        """Patches of RGB pictures of any size."""
-        seen = map(pixels.grey, pictures) if self.grey else pictures
-        return patches(np.stack([pixels.resize(picture, self.input_size) for picture in seen]))
+        return patches(squares(pictures, self.input_size, self.grey))
 
     def features(self, inputs: np.ndarray) -> np.ndarray:
         """Pooled stem outputs. The inputs of a head alone already are its features."""
@@ -49,8 +71,11 @@ class Network:
         pooling = np.full(inputs.shape[1], 1 / inputs.shape[1])
         return pooling @ np.maximum(responses, 0, out=responses)
 
+    def head_logits(self, features: np.ndarray) -> np.ndarray:
+        return features @ self.head[:, :-1].T + self.head[:, -1]
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
-        return self.features(inputs) @ self.head[:, :-1].T + self.head[:, -1]
+        return self.head_logits(self.features(inputs))
 
     @property
     def parameters(self) -> np.ndarray:
@@ -72,12 +97,13 @@ class Network:
         return identity | {name: values.ravel().tolist() for name, values in matrices.items()}
 
 
-def joint_logits(networks: Sequence[Network]) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-    """A function from pictures to networks x pictures x classes that prepares each kind of input only once."""
-    kinds = {(network.input_size, network.grey): network for network in networks}
+def joint_logits(networks: Sequence[Classifier]) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+    """A function from pictures to logits by network, picture and class that prepares each kind of input once."""
+    kinds = [(type(network).__name__, network.input_size, network.grey) for network in networks]
+    preparers = dict(zip(kinds, networks))
 
     def logits(pictures):
-        inputs = {kind: network.inputs(pictures) for kind, network in kinds.items()}
-        return np.stack([network.logits(inputs[network.input_size, network.grey]) for network in networks])
+        inputs = {kind: network.inputs(pictures) for kind, network in preparers.items()}
+        return np.array([network.logits(inputs[kind]) for kind, network in zip(kinds, networks)])
 
     return logits

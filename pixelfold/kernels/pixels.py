@@ -9,44 +9,63 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 
 # Mean and standard deviation of R, G and B on the 0-1 scale, as ImageNet-trained networks expect them.
-CHANNEL_MEANS = (0.485, 0.456, 0.406)
-CHANNEL_STDS = (0.229, 0.224, 0.225)
+CHANNEL_MEANS = np.array([0.485, 0.456, 0.406])
+CHANNEL_STDS = np.array([0.229, 0.224, 0.225])
 
 # ITU-R BT.601 luma weights of R, G and B, in thousandths.
-LUMA_WEIGHTS = (299, 587, 114)
+LUMA_WEIGHTS = np.array([299, 587, 114], np.int32)
+
+# A resize fills this many rows at a time, which keeps its intermediate values in the processor's cache.
+BAND_ROWS = 32
+
+_KNOWN_TAPS = {}
 
 
 def grey(picture: np.ndarray) -> np.ndarray:
     """One luminance channel, rounded half up."""
-    return ((picture @ np.array(LUMA_WEIGHTS, np.int32) + 500) // 1000).astype(np.uint8)[..., None]
+    return ((picture @ LUMA_WEIGHTS + 500) // 1000).astype(np.uint8)[..., None]
 
 
 def tensor(pictures: np.ndarray) -> np.ndarray:
     """Channel-first network input of one picture or a stack: RGB is standardised, grey only scaled to 0-1."""
-    scaled = pictures / 255.0
+    planes = np.ascontiguousarray(pictures.swapaxes(-1, -2).swapaxes(-2, -3), float)
+    planes /= 255
     if pictures.shape[-1] == 3:
-        scaled = (scaled - CHANNEL_MEANS) / CHANNEL_STDS
-    return np.moveaxis(scaled, -1, -3)
+        planes -= CHANNEL_MEANS[:, None, None]
+        planes /= CHANNEL_STDS[:, None, None]
+    return planes
 
 
 def resize(picture: np.ndarray, size: int) -> np.ndarray:
     """Bilinear resize to a square, in whole numbers so that the single rounding is exact."""
-    unit = 2 * size
-    exact = np.uint32 if 256 * unit * unit <= 2**32 else np.uint64
-
-    def neighbours(side):
+    height, width, channels = picture.shape
+    if height == width == size:
+        return picture
+    sources, weights = _taps(width, size, channels)
+    columns = picture.reshape(height, -1).take(sources, 1) * weights
+    # Both blends weigh in units of 1 / (2 * size), so adding size here adds one half to the result.
+    rows = columns[:, 0] + columns[:, 1] + size
+    sources, weights = _taps(height, size, 1)
+    resized = np.empty((size, size * channels), np.uint8)
+    for start in range(0, size, BAND_ROWS):
+        band = slice(start, start + BAND_ROWS)
+        upper, lower = pair = rows.take(sources[:, band], 0)
+        pair *= weights[:, band, None]
+        upper += lower
+        upper //= 4 * size * size
+        resized[band] = upper
+    return resized.reshape(size, size, channels)
+
+
+def _taps(side: int, size: int, channels: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each output level along an axis: the places of its two source levels, and their whole weights."""
+    if (side, size, channels) not in _KNOWN_TAPS:
+        unit = 2 * size
         before, share = np.divmod(((2 * np.arange(size) + 1) * side - size).clip(0, (side - 1) * unit), unit)
-        return before, np.minimum(before + 1, side - 1), share.astype(exact)
-
-    left, right, share = neighbours(picture.shape[1])
-    rows = picture.take(left, 1) * (unit - share)[:, None] + picture.take(right, 1) * share[:, None] + exact(size)
-    top, bottom, share = neighbours(picture.shape[0])
-    upper, lower = rows.take(top, 0), rows.take(bottom, 0)
-    upper *= (unit - share)[:, None, None]
-    lower *= share[:, None, None]
-    upper += lower
-    upper //= unit * unit
-    return upper.astype(np.uint8)
+        sources = np.stack([before, np.minimum(before + 1, side - 1)])[..., None] * channels + np.arange(channels)
+        weights = np.stack([unit - share, share]).astype(np.uint32 if 256 * unit**2 <= 2**32 else np.uint64)
+        _KNOWN_TAPS[side, size, channels] = sources.reshape(2, -1), weights.repeat(channels, axis=1)
+    return _KNOWN_TAPS[side, size, channels]
 
 
 def warp(picture: np.ndarray, motion: Sequence[float]) -> np.ndarray:

@@ -12,6 +12,9 @@ CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 PALETTE = 3
 NONE, SUB, UP, AVERAGE, PAETH = range(5)
 
+# Restoring one diagonal with numpy takes about as long as restoring this many bytes one by one.
+BYTES_PER_DIAGONAL = 150
+
 
 def decode(content: bytes) -> tuple[np.ndarray, int]:
     """Return the height x width x 3 RGB levels and the number of rows the bytes fully yield.
@@ -71,14 +74,32 @@ def _inflate(data: bytes, limit: int) -> bytes:
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    if filters.max(initial=NONE) >= AVERAGE:
+    height, width, channels = residuals.shape
+    if np.count_nonzero(filters >= AVERAGE) * width * channels > BYTES_PER_DIAGONAL * (height + width):
         return _unfilter_by_diagonals(filters, residuals)
-    levels = residuals.copy()
-    from_left = filters == SUB
-    levels[from_left] = levels[from_left].cumsum(axis=1, dtype=np.uint8)
-    for row in np.flatnonzero(filters[1:] == UP):
-        levels[row + 1] += levels[row]
-    return levels
+    levels = np.zeros((height + 1, width, channels), np.uint8)
+    levels[1:] = residuals
+    if SUB in filters:
+        np.copyto(levels[1:], residuals.cumsum(axis=1, dtype=np.uint8), where=(filters == SUB)[:, None, None])
+    for row, kind in enumerate(filters.tolist()):
+        if kind == UP:
+            levels[row + 1] += levels[row]
+        elif kind >= AVERAGE:
+            levels[row + 1].flat = _unfilter_bytes(kind, levels[row + 1].tobytes(), levels[row].tobytes(), channels)
+    return levels[1:]
+
+
+def _unfilter_bytes(kind: int, residuals: bytes, row_above: bytes, channels: int) -> list[int]:
+    row = [0] * channels
+    for residual, above, corner in zip(residuals, row_above, bytes(channels) + row_above):
+        left = row[-channels]
+        if kind == AVERAGE:
+            guess = (left + above) >> 1
+        else:
+            off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+            guess = left if off_above >= off_left <= off_corner else above if off_above <= off_corner else corner
+        row.append((residual + guess) & 0xFF)
+    return row[channels:]
 
 
 def _unfilter_by_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:

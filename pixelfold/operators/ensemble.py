@@ -1,7 +1,7 @@
 """Averaging model outputs over augmented views, folds and models, and comparing the members."""
 
-from itertools import batched, combinations
 from functools import reduce
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pixelfold.functions.vectors import argmax, class_scores, entries, is_finite
 from pixelfold.operators.logits import logit_checks, usable_outputs
 from pixelfold.operators.predictions import with_predicted
 from pixelfold.operators.rows import accepted, latest
-from pixelfold.runtime import collect_if_small
+from pixelfold.runtime import collect_if_small, materialise
 
 VIEW = ("list_row", "model", "fold", "view_no")
 ATTEMPT_ORDER = ("scored_at", "score_id")
@@ -143,6 +143,7 @@ def subset_metrics(held_out: DataFrame, classes: int = CLASSES) -> DataFrame:
 
     A set is judged on the samples that all its models scored.
     """
+    held_out = materialise(held_out.select("row_id", "label", "model", "scores"))
     models = [model for (model,) in _members(held_out, "model")]
     everyone = range(len(models))
     sizes = sorted({1, 2, len(models) - 1, len(models)} - {-1, 0})

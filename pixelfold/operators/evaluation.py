@@ -1,4 +1,7 @@
-"""From per-sample outputs to the figures by which epochs, runs and experiments are judged."""
+"""From per-sample outputs to the figures by which epochs, runs and experiments are judged.
+
+``outputs`` are validation outputs as ``logits.labelled_outputs`` returns them; a repeated row counts once.
+"""
 
 from collections.abc import Sequence
 
@@ -7,10 +10,10 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, LOSSES, SMOOTHING, VALID_BATCH
 from pixelfold.functions import losses, metrics
-from pixelfold.functions.vectors import entries, is_finite, sigmoid
+from pixelfold.functions.vectors import entries, is_finite, sigmoid, vector_of
 from pixelfold.operators.joins import lookup_small
-from pixelfold.operators.logits import EPOCH, labelled_outputs
-from pixelfold.operators.ranking import break_even_thresholds, with_preceding_max
+from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, distinct_vectors, per_sample
+from pixelfold.operators.ranking import break_even_bins, break_even_thresholds, with_preceding_max
 
 # Macro-F1 values that differ by no more than this differ only by rounding.
 F1_TOLERANCE = 1e-12
@@ -57,22 +60,23 @@ def batched_metrics(
 
 def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Class tallies and ``macro_f1`` per run and epoch."""
-    return outputs.groupBy(*EPOCH).agg(*metrics.tallies(classes)).select("*", metrics.macro_f1(classes))
+    tallies = per_sample(outputs, "label", "predicted").groupBy(*EPOCH).agg(*metrics.tallies(classes))
+    return tallies.select("*", metrics.macro_f1(classes))
 
 
-def confusion_matrix(outputs: DataFrame, within: Sequence[str] = EPOCH, classes: int = CLASSES) -> DataFrame:
-    """The non-empty cells of true against predicted class, each with its share of the true class."""
-    counts = ", ".join(f"count_if(predicted = {k})" for k in range(classes))
-    by_label = outputs.groupBy(*within, "label").agg(F.expr(f"array({counts}) AS counts"), F.expr("count(*) AS size"))
-    cells = by_label.selectExpr(*within, "label", "posexplode(counts) AS (predicted, samples)", "size")
+def confusion_matrix(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
+    """Per run and epoch, the non-empty cells of true against predicted class, with their share of the true class."""
+    counts = vector_of(f"count_if(predicted = {k})" for k in range(classes)).alias("counts")
+    samples = per_sample(outputs, "label", "predicted")
+    by_label = samples.groupBy(*EPOCH, "label").agg(counts, F.expr("count(*) AS size"))
+    cells = by_label.selectExpr(*EPOCH, "label", "posexplode(counts) AS (predicted, samples)", "size")
     return cells.where("samples > 0").withColumn("label_share", F.expr("samples / size")).drop("size")
 
 
-def class_report(outputs: DataFrame, within: Sequence[str] = EPOCH, classes: int = CLASSES) -> DataFrame:
-    """Precision, recall and F1 of each class that occurs as a label or a prediction."""
-    tallies = outputs.groupBy(*within).agg(*metrics.tallies(classes))
-    by_class = tallies.selectExpr("*", f"explode(sequence(0, {classes - 1})) AS label")
-    counted = by_class.selectExpr(*within, "label", *(f"{name}[label] AS {name}" for name in metrics.TALLIES))
+def class_report(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
+    """Per run and epoch, precision, recall and F1 of each class that occurs as a label or a prediction."""
+    by_class = epoch_tallies(outputs, classes).selectExpr("*", f"explode(sequence(0, {classes - 1})) AS label")
+    counted = by_class.selectExpr(*EPOCH, "label", *(f"{name}[label] AS {name}" for name in metrics.TALLIES))
     return counted.where("true_count + predicted_count > 0").selectExpr(
         "*",
         "hits / greatest(predicted_count, 1) AS class_precision",
@@ -83,27 +87,34 @@ def class_report(outputs: DataFrame, within: Sequence[str] = EPOCH, classes: int
 
 def compare_losses(outputs: DataFrame, smoothing: float = SMOOTHING, classes: int = CLASSES) -> DataFrame:
     """Sum and mean of every known loss per run and epoch, from one pass."""
-    per_sample = (losses.named_loss(name, "log_probs", "label", smoothing, classes).alias(name) for name in LOSSES)
-    sums = outputs.select(*EPOCH, *per_sample).groupBy(*EPOCH)
-    sums = sums.agg(F.expr("count(*) AS samples"), *(F.sum(name).alias(name) for name in LOSSES))
+    every_loss = (losses.named_loss(name, "log_probs", "label", smoothing, classes).alias(name) for name in LOSSES)
+    epochs = per_sample(outputs, *every_loss).groupBy(*EPOCH)
+    sums = epochs.agg(F.expr("count(*) AS samples"), *(F.sum(name).alias(name) for name in LOSSES))
     by_loss = sums.unpivot([*EPOCH, "samples"], list(LOSSES), "loss_name", "loss_sum")
     return by_loss.selectExpr(*EPOCH, "loss_name", "samples", "loss_sum", "loss_sum / samples AS loss_mean")
 
 
-def loss_quantiles(outputs: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000) -> DataFrame:
+def loss_quantiles(outputs: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 250) -> DataFrame:
     """Cross-entropy quantiles per run and epoch from a mergeable sketch, right to 1/``accuracy`` in rank."""
     shares = [percent / 100 for percent in percents]
-    sketch = F.percentile_approx(losses.cross_entropy("log_probs", "label"), shares, accuracy)
-    sketched = outputs.groupBy(*EPOCH).agg(F.expr("count(*) AS samples"), sketch.alias("quantiles"))
+    samples = per_sample(outputs, losses.cross_entropy("log_probs", "label").alias("loss"))
+    sketch = F.percentile_approx("loss", shares, accuracy).alias("quantiles")
+    sketched = samples.groupBy(*EPOCH).agg(F.expr("count(*) AS samples"), sketch)
     return sketched.selectExpr(*EPOCH, "samples", *(f"quantiles[{at}] AS p{p}" for at, p in enumerate(percents)))
 
 
 def class_thresholds(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Per run, epoch and class, the logit that flags as many samples as truly belong to the class."""
     per_class = ", ".join(f"{k}, {logit}" for k, logit in enumerate(entries("logits", classes)))
-    candidates = outputs.selectExpr(*EPOCH, "row_id", "label AS truth", f"stack({classes}, {per_class}) AS (label, logit)")
-    marked = candidates.selectExpr("*", "truth = label AS belongs")
-    thresholds = break_even_thresholds(marked, [*EPOCH, "label"], "logit", "row_id", "belongs")
+
+    def candidates(rows):
+        stacked = rows.selectExpr(*VALIDATED_SAMPLE, "label AS truth", f"stack({classes}, {per_class}) AS (label, score)")
+        return stacked.selectExpr(*EPOCH, "label", "row_id AS key", "double(score) AS score", "truth = label AS relevant")
+
+    # The bins need every row counted once; for the rows inside them it is enough to drop repeats afterwards.
+    distinct = distinct_vectors(outputs.select(*VALIDATED_SAMPLE, "label", "logits"), ["logits"], classes)
+    groups = [*EPOCH, "label"]
+    thresholds = break_even_thresholds(candidates(outputs), break_even_bins(candidates(distinct), groups), groups)
     return thresholds.selectExpr("*", "hits / n AS hit_rate")
 
 
@@ -138,14 +149,13 @@ def best_epochs(epochs: DataFrame) -> DataFrame:
     return dated.where("epoch = earliest").drop("peak", "earliest")
 
 
-def out_of_fold(valid_logits: DataFrame, runs: DataFrame, classes: int = CLASSES) -> DataFrame:
+def out_of_fold(outputs: DataFrame, runs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """The held-out scores of each of ``runs`` at its best epoch. Other rows are dropped before any shuffle."""
-    outputs = lookup_small(valid_logits, runs.select("run_id"), ["run_id"])
-    best = best_epochs(epoch_tallies(labelled_outputs(outputs, classes), classes)).select(*EPOCH)
-    held_out = labelled_outputs(lookup_small(valid_logits, best, EPOCH), classes)
-    named = lookup_small(held_out, runs.select("run_id", "model", "fold"), ["run_id"])
-    scores = sigmoid("logits", classes).alias("scores")
-    return named.select("run_id", "row_id", "model", "fold", "epoch", "label", scores, "predicted")
+    members = lookup_small(outputs, runs.select("run_id", "model", "fold"), ["run_id"])
+    held_out = lookup_small(members, best_epochs(epoch_tallies(members, classes)).select(*EPOCH), EPOCH)
+    columns = ("run_id", "row_id", "model", "fold", "epoch", "label")
+    distinct = distinct_vectors(held_out.select(*columns, "predicted", "logits"), ["logits"], classes)
+    return distinct.select(*columns, sigmoid("logits", classes).alias("scores"), "predicted")
 
 
 def cross_validation_summary(outputs: DataFrame, runs: DataFrame, classes: int = CLASSES) -> DataFrame:

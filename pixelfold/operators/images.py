@@ -17,8 +17,8 @@ from pixelfold.defaults import SEED, THUMBNAIL_SIZE
 from pixelfold.functions.augment import Recipe, draw_plan
 from pixelfold.functions.headers import file_status, is_readable, picture_size
 from pixelfold.kernels import pixels, png
-from pixelfold.kernels.network import Network
-from pixelfold.operators.joins import lookup
+from pixelfold.kernels.network import Classifier, Network
+from pixelfold.operators.joins import lookup, lookup_payloads
 from pixelfold.runtime import spread
 
 # Decoded results can be a thousand times larger than their files, so a task hands them over at this size.
@@ -104,7 +104,7 @@ def with_features(files: DataFrame, network: Network) -> DataFrame:
     return map_pictures(files, lambda picture: (network.features(network.inputs([picture]))[0],), "features ARRAY<DOUBLE>")
 
 
-def with_logits(files: DataFrame, network: Network) -> DataFrame:
+def with_logits(files: DataFrame, network: Classifier) -> DataFrame:
     """Replace ``content`` by the network's ``logits``."""
     return map_pictures(files, lambda picture: (network.logits(network.inputs([picture]))[0],), "logits ARRAY<DOUBLE>")
 
@@ -112,11 +112,14 @@ def with_logits(files: DataFrame, network: Network) -> DataFrame:
 def listed_files(image_files: DataFrame, listing: DataFrame) -> DataFrame:
     """The files that ``listing`` names in ``image_path``, and at worst a stray one whose path hashes alike.
 
-    Unless the list is very long, the files are filtered where they are read and their bytes are not shuffled.
+    The range of the paths reaches the scan, which can then skip whole folders' worth of files. Unless the list is
+    very long, the others are filtered where they are read and their bytes are not shuffled.
     """
+    count, first, last = listing.selectExpr("count(*)", "min(image_path)", "max(image_path)").first()
     wanted = listing.selectExpr("xxhash64(image_path) AS path_hash")
-    wanted = F.broadcast(wanted) if listing.count() <= BROADCAST_PATHS else wanted.distinct()
-    files = spread(image_files.select("file_path", "content"), "file_path")
+    wanted = F.broadcast(wanted) if count <= BROADCAST_PATHS else wanted.distinct()
+    nearby = image_files.where(F.col("file_path").between(first, last))
+    files = spread(nearby.select("file_path", "content"), "file_path")
     return files.join(wanted, F.expr("xxhash64(file_path) = path_hash"), "left_semi")
 
 
@@ -143,4 +146,4 @@ def with_file_status(listing: DataFrame, image_files: DataFrame) -> DataFrame:
 def with_content(samples: DataFrame, image_files: DataFrame) -> DataFrame:
     """Replace ``image_path`` by the file's ``content`` and size, for work that differs from sample to sample."""
     files = readable(image_files).withColumnRenamed("file_path", "image_path")
-    return lookup(samples, files, ["image_path"]).drop("image_path")
+    return lookup_payloads(samples, files, "image_path").drop("image_path")

@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.runtime import collect_if_small, local_frame
-
-# The most rows of a narrow table that are sent to every executor.
+# The most rows and bytes of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 64 * 2**20
 
 # A key is salted if it has this many rows and is among this many commonest; any other key holds 0.1% at most.
 HOT_KEY_ROWS = 1_000
 HOT_KEYS = 1_000
 
+# The hot keys share this many salts per core between them.
+SALTS_PER_CORE = 8
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:
-    """A narrow table, computed once and marked for broadcast; None if it has too many rows for that."""
-    rows = collect_if_small(table, BROADCAST_ROWS)
-    return None if rows is None else F.broadcast(local_frame(table.sparkSession, rows, table.schema))
+    """A narrow table, computed once and marked for broadcast; None if it is too large for that."""
+    rows = table.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(rows) > BROADCAST_ROWS or rows.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
 def lookup_small(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,21 +32,35 @@ def lookup_small(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` of any size that has one row per key.
+    """Join ``rows`` to a ``table`` of any size that has one row per key, salting the keys that are hot."""
+    hot = _hot_keys(rows, key)
+    return _salted_join(rows, table, key, how, hot) if hot else rows.join(table, list(key), how)
+
+
+def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup`` of narrow rows with a text key in a table of large values, such as image files.
 
-    One narrow pass counts the keys of ``rows``. The rows of each hot key are then dealt over as many salts as
-    its share calls for, and only its one partner row is copied.
+    Rows that are few enough travel to the payloads, which then stay where they are read.
     """
-    key_hash = f"xxhash64({', '.join(key)})"
-    counts = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(f"count >= {HOT_KEY_ROWS}")
-    hot = counts.orderBy(F.desc("count")).take(HOT_KEYS)
-    if not hot:
-        return rows.join(table, list(key), how)
-
-    slots = 8 * rows.sparkSession.sparkContext.defaultParallelism
-    hot_rows = sum(count for _, count in hot)
-    salts_by_key = ", ".join(f"{hashed}L, {1 + slots * count // hot_rows}" for hashed, count in hot)
-    is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed, _ in hot)})"
+    hot = _hot_keys(rows, [key])
+    if hot:
+        return _salted_join(rows, payloads, [key], "inner", hot)
+    size = rows.selectExpr(f"sum({8 * len(rows.columns)} + ifnull(octet_length({key}), 0))").first()[0] or 0
+    return F.broadcast(rows).join(payloads, key) if size <= BROADCAST_BYTES else rows.join(payloads.hint("merge"), key)
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The row count of each hot key, by the key's hash. It takes one pass over the key columns."""
+    counts = rows.groupBy(F.xxhash64(*key)).count().where(f"count >= {HOT_KEY_ROWS}")
+    return dict(counts.orderBy(F.desc("count")).take(HOT_KEYS))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
+    """Deal each hot key's rows over as many salts as its share calls for, and copy only its one partner row."""
+    slots = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    key_hash, hot_rows = f"xxhash64({', '.join(key)})", sum(hot.values())
+    salts_by_key = ", ".join(f"{hashed}L, {1 + slots * count // hot_rows}" for hashed, count in hot.items())
+    is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot)})"
     salts = f"if({is_hot}, map({salts_by_key})[{key_hash}], 1)"
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pixelfold.defaults import CLASSES
 from pixelfold.functions.vectors import argmax, entries, is_class, is_finite_vector, log_softmax
@@ -38,9 +38,16 @@ def usable_outputs(outputs: DataFrame, columns: Sequence[str] = VALIDATED_SAMPLE
 
 
 def labelled_outputs(valid_logits: DataFrame, classes: int = CLASSES) -> DataFrame:
-    """The usable validation outputs that have a label, with ``predicted`` and ``log_probs``."""
-    labelled = valid_logits.where(is_class("label", classes))
-    return with_predictions(usable_outputs(labelled, [*VALIDATED_SAMPLE, "label"], classes), classes)
+    """The validation outputs with finite logits and a label, with ``predicted`` and ``log_probs``.
+
+    Repeated rows are still there: finish with ``per_sample``.
+    """
+    return with_predictions(accepted(valid_logits, labelled_checks(classes)), classes)
+
+
+def per_sample(outputs: DataFrame, *figures: str | Column) -> DataFrame:
+    """The ``figures`` of each validated sample, once. They are computed first, so no logits are shuffled."""
+    return outputs.select(*VALIDATED_SAMPLE, *figures).distinct()
 
 
 def with_predictions(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:

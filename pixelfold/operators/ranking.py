@@ -62,7 +62,7 @@ def shuffle(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
 def with_preceding_max(rows: DataFrame, within: Sequence[str], position: str, value: str, name: str) -> DataFrame:
     """Add the largest ``value`` at any lower position of the group, or null. Positions are unique integers."""
     blocks = [*within, "_block"]
-    blocked = rows.selectExpr("*", f"shiftright({position}, {BLOCK_BITS}) AS _block")
+    blocked = materialise(rows.selectExpr("*", f"shiftright({position}, {BLOCK_BITS}) AS _block"))
 
     def before(column, partition, order):
         frame = f"PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -104,14 +104,13 @@ def flag_top_n(rows: DataFrame, score: str, key: str, n: int | Callable[[int], i
     return ranked.select(*rows.columns, F.when(above | level, 1).otherwise(0).alias("flag"))
 
 
-def break_even_thresholds(rows: DataFrame, within: Sequence[str], score: str, key: str, relevant: str) -> DataFrame:
-    """Per group, flag as many top scores as there are ``relevant`` rows, ties by lowest key.
+def break_even_bins(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Locate each group's cut if as many top ``score`` rows are flagged as there are ``relevant`` ones.
 
-    Returns that number ``n``, the lowest flagged score as ``threshold``, and ``hits``, the relevant rows among
-    the flagged. A histogram settles all bins but the one that holds the cut, and only that bin is ranked.
+    Returns that number ``n``, the histogram ``bin`` that holds the n-th row, and what lies in the bins above it.
     """
-    binned = rows.selectExpr(*within, score, key, relevant, f"{_score_bin(score)} AS bin")
-    histogram = binned.groupBy(*within, "bin").agg(F.expr("count(*) AS size"), F.count_if(relevant).alias("found"))
+    histogram = rows.groupBy(*within, F.expr(f"{_score_bin('score')} AS bin"))
+    histogram = histogram.agg(F.expr("count(*) AS size"), F.expr("count_if(relevant) AS found"))
     group = f"PARTITION BY {', '.join(within)} ORDER BY bin DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     running = histogram.selectExpr(
         "*",
@@ -119,9 +118,17 @@ def break_even_thresholds(rows: DataFrame, within: Sequence[str], score: str, ke
         f"sum(size) OVER ({group} CURRENT ROW) - size AS rows_above",
         f"sum(found) OVER ({group} CURRENT ROW) - found AS hits_above",
     )
-    boundaries = running.where("rows_above < n AND n <= rows_above + size").drop("size", "found")
-    contested = materialise(joins.lookup_small(binned, boundaries, [*within, "bin"]))
-    flagged = number_rows(contested, [F.desc(score), key], within).where("rows_above + seq < n")
+    return running.where("rows_above < n AND n <= rows_above + size").drop("size", "found")
+
+
+def break_even_thresholds(rows: DataFrame, bins: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Rank the distinct rows inside the ``break_even_bins``, ties by lowest ``key``.
+
+    Returns ``n``, the lowest flagged score as ``threshold``, and ``hits``, the relevant rows among the flagged.
+    """
+    binned = rows.selectExpr("*", f"{_score_bin('score')} AS bin")
+    contested = joins.lookup_small(binned, bins, [*within, "bin"]).distinct()
+    flagged = number_rows(contested, [F.desc("score"), "key"], within).where("rows_above + seq < n")
     return flagged.groupBy(*within, "n").agg(
-        F.min(score).alias("threshold"), F.expr(f"max(hits_above) + count_if({relevant}) AS hits")
+        F.expr("min(score) AS threshold"), F.expr("max(hits_above) + count_if(relevant) AS hits")
     )

@@ -93,6 +93,7 @@ def with_bi_tempered_loss(
 ) -> DataFrame:
     """Add ``loss`` against the distribution in ``target``; t1 below 1 bounds it and t2 tempers the softmax."""
     tempered = with_tempered_softmax(rows, t2, steps, classes, logits)
+    # The lambda function in here also ends the generated method, which would grow too long for the JVM to compile.
     aimed = tempered.withColumn("_aim", smoothed(target, smoothing, classes))
     return aimed.select(*rows.columns, tempered_divergence("_aim", "probs", t1, classes).alias("loss"))
 

@@ -14,7 +14,7 @@ from pixelfold.operators.features import labelled_features, mean_pooled, with_he
 from pixelfold.operators.folds import with_folds
 from pixelfold.operators.predictions import with_class_names, with_predicted
 from pixelfold.operators.ranking import shuffle_order
-from pixelfold.runtime import cached, local_frame, materialise, together
+from pixelfold.runtime import cached, local_frame, materialise, spread, together
 from pixelfold.sources.results import Results, class_name_csv
 from pixelfold.sources.weights import load_networks, weights_table
 from pixelfold.training import trainer
@@ -32,7 +32,8 @@ def _fold_samples(
     manifest: DataFrame, pooled: DataFrame, config: TrainConfig, shuffled: bool = True
 ) -> AbstractContextManager[DataFrame]:
     order = shuffle_order("row_id", config.seed) if shuffled else ["row_id"]
-    return cached(with_roles(with_folds(labelled_features(manifest, pooled, config.classes), order, config.folds), config))
+    folded = with_folds(labelled_features(manifest, pooled, config.classes), order, config.folds)
+    return cached(spread(with_roles(folded, config), "row_id"))
 
 
 def _fold_runs(config: TrainConfig) -> list[Run]:
@@ -43,8 +44,8 @@ def _save(results: Results, runs: Sequence[Run], heads: Sequence[Network]) -> li
     """Store the runs' epochs as ``history`` and the heads as ``weights``; returns the heads as read back."""
     stored, _ = together(
         results.spark,
-        lambda: results.replace("weights", weights_table(results.spark, heads)),
-        lambda: results.replace("history", trainer.history_table(results.spark, runs)),
+        lambda: results.report("weights", weights_table(results.spark, heads)),
+        lambda: results.report("history", trainer.history_table(results.spark, runs)),
     )
     reloaded = {(head.model, head.fold): head for head in load_networks(stored, runs[0].config.classes, runs[0].config.features)}
     return [reloaded[head.model, head.fold] for head in heads]
@@ -57,7 +58,7 @@ def trace_descent(manifest: DataFrame, feature_maps: DataFrame, results: Results
         for epoch in trainer.epochs(samples, [run]):
             if (loss := run.history[-1].train_loss) is not None:
                 steps += [(epoch, label, weights, loss) for label, weights in enumerate(run.network.head.tolist())]
-    results.replace("weights", weights_table(results.spark, [run.network]))
+    results.report("weights", weights_table(results.spark, [run.network]))
     return local_frame(results.spark, steps, "epoch INT, label INT, weights ARRAY<DOUBLE>, train_loss DOUBLE")
 
 
@@ -69,7 +70,7 @@ def cross_validate(
     ``history`` holds each fold's training loss and its held-out loss, accuracy and macro-F1 for every epoch.
     """
     runs = _fold_runs(config)
-    with _fold_samples(manifest, mean_pooled(feature_maps, config.features), config, shuffled) as samples:
+    with _fold_samples(manifest, _pooled(feature_maps, config), config, shuffled) as samples:
         trainer.fit(samples, runs)
     return trainer.held_out_logits(samples, _save(results, runs, [run.network for run in runs]))
 
@@ -94,7 +95,7 @@ def cross_validate_resumably(
     runs = _fold_runs(config)
     journal = Journal(results.spark, results.path, runs)
     if len(runs[0].history) < config.epochs:
-        with _fold_samples(manifest, mean_pooled(feature_maps, config.features), config) as samples:
+        with _fold_samples(manifest, _pooled(feature_maps, config), config) as samples:
             journal.train(samples, stop_after_epoch)
     return trainer.history_table(results.spark, runs)
 
@@ -111,7 +112,7 @@ def search_switch_epoch(
         for switch in sorted(switch_epochs)
     }
     runs = [run for folds in candidates.values() for run in folds]
-    with _fold_samples(manifest, mean_pooled(feature_maps, config.features), config) as samples:
+    with _fold_samples(manifest, _pooled(feature_maps, config), config) as samples:
         trainer.fit(samples, runs)
     scores = {
         switch: fmean(max(record.macro_f1 for record in run.history) for run in folds)

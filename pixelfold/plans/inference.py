@@ -2,22 +2,22 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_LIST_ROWS, PREVIEW_ROWS, SEED, VIEWS
-from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_plan
+from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views
 from pixelfold.functions.headers import picture_size
 from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
-from pixelfold.kernels.network import Network, joint_logits
+from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import deliveries, images
 from pixelfold.operators.joins import lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
+from pixelfold.operators.ranking import number_rows
 from pixelfold.runtime import local_frame, materialise, together
 from pixelfold.sources.lists import file_list_source
 from pixelfold.sources.results import Results, class_name_csv
@@ -26,10 +26,10 @@ from pixelfold.sources.results import Results, class_name_csv
 FIXED_VIEWS = ({}, {"hflip": True}, {"vflip": True}, {"transpose": True})
 
 
-def score_listed(listing: DataFrame, image_files: DataFrame, network: Network, activation: str = "sigmoid") -> DataFrame:
+def score_listed(listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid") -> DataFrame:
     """Add ``status``, ``scores`` and ``predicted`` to rows with an ``image_path``."""
     outputs = images.process_listed(listing, image_files, lambda files: images.with_logits(files, network))
-    return with_scores(outputs, activation, len(network.head))
+    return with_scores(outputs, activation, network.classes)
 
 
 def _listing(source: DataFrame | str, results: Results, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _store(predictions: DataFrame, results: Results) -> DataFrame:
     """Store ``scores``; from them, the rows without a usable file as ``problems`` and any ``class_names`` as CSV."""
     scores = results.replace("scores", predictions)
     problems = scores.where("status != 'ok'").select("list_row", "image_path", "status")
-    reports = [lambda: results.replace("problems", problems)]
+    reports = [lambda: results.report("problems", problems)]
     if "class_name" in scores.columns:
         reports.append(lambda: results.table("class_names").save(class_name_csv(scores, ["list_row"])))
     together(results.spark, *reports)
@@ -50,7 +50,7 @@ def _store(predictions: DataFrame, results: Results) -> DataFrame:
 def predict_list(
     source: DataFrame | str,
     image_files: DataFrame,
-    network: Network,
+    network: Classifier,
     class_names: DataFrame,
     results: Results,
     root: str,
@@ -58,13 +58,13 @@ def predict_list(
 ) -> DataFrame:
     """Score a list, a table or a headerless CSV file, and store ``scores``, ``class_names`` and ``problems``."""
     scored = score_listed(_listing(source, results, root), image_files, network, activation)
-    return _store(with_class_names(scored, class_names, len(network.head)), results)
+    return _store(with_class_names(scored, class_names, network.classes), results)
 
 
 def predict_first_rows(
     file_list: DataFrame,
     image_files: DataFrame,
-    network: Network,
+    network: Classifier,
     class_names: DataFrame,
     root: str,
     rows: int = DEBUG_LIST_ROWS,
@@ -73,11 +73,11 @@ def predict_first_rows(
     first = with_list_paths(file_list, root).select("list_row", "image_path").orderBy("list_row").take(rows)
     numbered = [(*row, seq, seq < PREVIEW_ROWS) for seq, row in enumerate(first)]
     listing = local_frame(file_list.sparkSession, numbered, "list_row BIGINT, image_path STRING, seq INT, in_preview BOOLEAN")
-    return with_class_names(score_listed(listing, image_files, network), class_names, len(network.head))
+    return with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
 
 
 def predict_deliveries(
-    csv_lines: DataFrame, image_files: DataFrame, network: Network, class_names: DataFrame, results: Results, root: str
+    csv_lines: DataFrame, image_files: DataFrame, network: Classifier, class_names: DataFrame, results: Results, root: str
 ) -> DataFrame:
     """Score the delivered file lists that have a line without a stored result, and return all stored ``scores``.
 
@@ -96,7 +96,7 @@ def predict_deliveries(
             listing = lookup_small(listing, open_lists, ["csv_path"])
             if listing.isEmpty():
                 return
-        named = with_class_names(score_listed(listing, image_files, network), class_names, len(network.head))
+        named = with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
         scored = materialise(named.withColumn("status", F.expr("if(image_path IS NULL, 'malformed', status)")))
         name = "right(regexp_replace(substring_index(csv_path, '/', -1), '[^A-Za-z0-9_.]', '_'), 100)"
         foldered = scored.selectExpr("*", f"concat({name}, '-', md5(csv_path)) AS list")
@@ -104,49 +104,46 @@ def predict_deliveries(
         table.append((scored if stored is None else scored.join(stored, line_key, "left_anti")).drop("image_path"))
 
     malformed = lines.where("image_path IS NULL").drop("image_path")
-    together(results.spark, score_open_lists, lambda: results.replace("quarantine", malformed))
+    together(results.spark, score_open_lists, lambda: results.report("quarantine", malformed))
     return table.read()
 
 
 def predict_in_chunks(
     source: DataFrame | str,
     image_files: DataFrame,
-    network: Network,
+    network: Classifier,
     results: Results,
     root: str,
     chunks: int = 2,
     stop_after_chunks: int | None = None,
 ) -> DataFrame:
-    """Score the list rows that ``scores`` lacks, storing each range of the list as it is done.
+    """Score the list rows that ``scores`` lacks, storing each chunk as it is done.
 
     A restart thus loses one chunk at most, and every row is stored once. ``attempt`` counts the starts that stored
-    something. Each chunk is a pass over the files, so choose as few as the loss of one allows.
+    something. Chunks are ranges of paths, so each reads only its part of a table that is clustered by path.
     """
-    listing = _listing(source, results, root)
+    pending = _listing(source, results, root)
     table = results.table("scores")
-    cuts = listing.agg(F.percentile_approx("list_row", [part / chunks for part in range(1, chunks + 1)])).first()[0]
-    attempt = 1
+    remaining, attempt = pending.count(), 1
+    chunk_rows = max(1, -(-remaining // chunks))
     if table.exists():
         stored = table.read()
-        attempt += stored.agg(F.max("attempt")).first()[0] or 0
-        listing = materialise(listing.join(stored, "list_row", "left_anti"))
-
-    done = 0
-    for after, through in pairwise([None, *sorted(set((cuts or [])[:-1])), None]):
-        if done == stop_after_chunks:
-            break
-        chunk = listing if after is None else listing.where(f"list_row > {after}")
-        chunk = chunk if through is None else chunk.where(f"list_row <= {through}")
-        if not table.exists() or not chunk.isEmpty():
-            table.append(score_listed(chunk, image_files, network).drop("image_path").withColumn("attempt", F.lit(attempt)))
-            done += 1
+        pending = materialise(pending.join(stored, "list_row", "left_anti"))
+        if not (remaining := pending.count()):
+            return stored
+        attempt += stored.selectExpr("ifnull(max(attempt), 0)").first()[0]
+
+    queue = number_rows(pending, ["image_path", "list_row"])
+    for start in range(0, max(remaining, 1), chunk_rows)[:stop_after_chunks]:
+        scored = score_listed(queue.where(f"seq >= {start} AND seq < {start + chunk_rows}"), image_files, network)
+        table.append(scored.drop("image_path", "seq").withColumn("attempt", F.lit(attempt)))
     return table.read()
 
 
 def predict_with_views(
     source: DataFrame | str,
     image_files: DataFrame,
-    network: Network,
+    network: Classifier,
     results: Results,
     root: str,
     recipe: Recipe = VIEW_RECIPES["random_crop"],
@@ -154,8 +151,8 @@ def predict_with_views(
     seed: int = SEED,
 ) -> DataFrame:
     """Average a network's scores over randomly augmented views of each file. Stores ``scores`` and ``problems``."""
-    classes = len(network.head)
-    plans = F.array(*(draw_plan(recipe, ["file_path", str(view)], seed, network.input_size) for view in range(views)))
+    classes = network.classes
+    plans = draw_views(recipe, ["file_path"], views, seed, network.input_size)
 
     def score_views(picture, drawn):
         seen = [picture, *(pixels.apply_plan(picture, plan.items()) for plan in drawn)]
@@ -177,7 +174,7 @@ def predict_with_views(
 def predict_with_ensemble(
     source: DataFrame | str,
     image_files: DataFrame,
-    networks: Sequence[Network],
+    networks: Sequence[Classifier],
     class_names: DataFrame,
     results: Results,
     root: str,
@@ -204,4 +201,4 @@ def predict_with_ensemble(
         image_files,
         lambda files: images.map_pictures(files, average, "scores ARRAY<DOUBLE>"),
     )
-    return _store(with_class_names(with_predicted(scored), class_names, len(networks[0].head)), results)
+    return _store(with_class_names(with_predicted(scored), class_names, networks[0].classes), results)

@@ -33,8 +33,8 @@ def prepare_manifest(
     return together(
         spark,
         lambda: results.replace("manifest", folded, ["fold"]),
-        lambda: results.replace("split_sizes", split_sizes(spark, quotas, classes, folds).withColumn("set_size", set_size)),
-        lambda: results.replace("quarantine", refused(manifest, sample_checks(classes))),
+        lambda: results.report("split_sizes", split_sizes(spark, quotas, classes, folds).withColumn("set_size", set_size)),
+        lambda: results.report("quarantine", refused(manifest, sample_checks(classes))),
     )[0]
 
 
@@ -43,12 +43,12 @@ def _refused_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_manifests(csv_lines: DataFrame, results: Results, classes: int = CLASSES) -> DataFrame:
-    """Judge every line of the delivered manifests. Stores the typed rows as ``accepted``, the rest as ``quarantine``."""
+    """Check every line of the delivered manifests. Stores the typed rows as ``accepted``, the rest as ``quarantine``."""
     lines = materialise(deliveries.manifest_lines(csv_lines, classes))
     together(
         results.spark,
         lambda: results.replace("accepted", lines.where("status = 'ok'").drop("status", "line")),
-        lambda: results.replace("quarantine", _refused_lines(lines)),
+        lambda: results.report("quarantine", _refused_lines(lines)),
     )
     return lines.drop("received_at", "line")
 
@@ -56,7 +56,7 @@ def ingest_manifests(csv_lines: DataFrame, results: Results, classes: int = CLAS
 def ingest_file_lists(csv_lines: DataFrame, results: Results, root: str) -> DataFrame:
     """Give every entry of the delivered file lists its position and path. Stores malformed lines as ``quarantine``."""
     lines = number_rows(deliveries.file_list_lines(csv_lines, root), ["line_no"], ["csv_path"])
-    results.replace("quarantine", lines.where("image_path IS NULL").select("csv_path", "line_no", "line"))
+    results.report("quarantine", lines.where("image_path IS NULL").select("csv_path", "line_no", "line"))
     return lines.select("csv_path", "line_no", "seq", "image_path")
 
 
@@ -77,7 +77,7 @@ def merge_deliveries(manifest: DataFrame, csv_lines: DataFrame, results: Results
     together(
         results.spark,
         lambda: table.upsert(lines.where("status = 'ok'").select(original.columns)),
-        lambda: results.replace("quarantine", _refused_lines(lines)),
+        lambda: results.report("quarantine", _refused_lines(lines)),
     )
     compared = table.compact().join(before.selectExpr("image_id", "label AS previous_label"), "image_id", "left")
     outcome = "CASE WHEN previous_label IS NULL THEN 'inserted' WHEN label != previous_label THEN 'updated' ELSE 'unchanged' END"
@@ -88,5 +88,5 @@ def audit_images(manifest: DataFrame, image_files: DataFrame, results: Results,
     """Match every manifest row to its file. Stores the rows that training could not load as ``problems``."""
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
     audited = materialise(with_file_status(listing, image_files))
-    results.replace("problems", audited.where("status != 'ok'"))
+    results.report("problems", audited.where("status != 'ok'"))
     return audited

@@ -33,11 +33,11 @@ def submit(
         return results.replace("scores", with_class_names(listed, class_names, classes))
 
     unusable = refused(view_logits, logit_checks(classes))
-    scores, _ = together(results.spark, average, lambda: results.replace("quarantine", unusable))
+    scores, _ = together(results.spark, average, lambda: results.report("quarantine", unusable))
     together(
         results.spark,
         lambda: results.table("class_names").save(class_name_csv(scores, ["list_row"])),
-        lambda: results.replace("unscored", scores.where("views = 0").select("list_row")),
+        lambda: results.report("unscored", scores.where("views = 0").select("list_row")),
     )
     return scores
 

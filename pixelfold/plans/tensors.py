@@ -33,7 +33,7 @@ def image_samples(
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
     audited = materialise(images.with_file_status(listing, image_files))
     checks = image_sample_checks(classes)
-    results.replace("quarantine", refused(audited, checks).select(*listing.columns, "reason"))
+    results.report("quarantine", refused(audited, checks).select(*listing.columns, "reason"))
     return accepted(audited, checks).select(listing.columns)
 
 
@@ -85,12 +85,12 @@ def validation_batches(
 def decode_images(source: DataFrame | str, results: Results) -> DataFrame:
     """Decode a table or a folder of image files into ``pictures``, and list unreadable ones as ``quarantine``."""
     pictures = results.replace("pictures", images.decoded(image_source(results.spark, source)))
-    results.replace("quarantine", pictures.where("status = 'unreadable'").select("file_path", "status"))
+    results.report("quarantine", pictures.where("status = 'unreadable'").select("file_path", "status"))
     return pictures
 
 
 def pool_features(feature_maps: DataFrame, results: Results, channels: int = FEATURES) -> DataFrame:
     """One vector per usable feature map. Lists the ill-shaped and non-finite maps as ``quarantine``."""
     unusable = refused(feature_maps, features.map_checks(channels))
-    results.replace("quarantine", unusable.select("image_id", "height", "width", "reason").distinct())
+    results.report("quarantine", unusable.select("image_id", "height", "width", "reason").distinct())
     return features.mean_pooled(feature_maps, channels)

@@ -1,4 +1,6 @@
-"""Jobs that judge training runs and saved networks, and keep their logs and checkpoint lists."""
+"""Jobs that evaluate training runs and saved networks, and keep their logs and checkpoint lists."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,27 +8,29 @@ from pyspark.sql import functions as F
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, VALID_BATCH
 from pixelfold.functions import names
 from pixelfold.functions.losses import cross_entropy
-from pixelfold.kernels.network import joint_logits
+from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import evaluation, images, logs
 from pixelfold.operators.joins import lookup_small
-from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, labelled_checks, labelled_outputs, with_predictions
+from pixelfold.operators.logits import (
+    EPOCH,
+    VALIDATED_SAMPLE,
+    labelled_checks,
+    labelled_outputs,
+    per_sample,
+    with_predictions,
+)
 from pixelfold.operators.manifest import with_manifest_paths
 from pixelfold.operators.rows import accepted, refused
 from pixelfold.operators.runs import with_unknown_loss
 from pixelfold.plans.tensors import image_sample_checks
 from pixelfold.runtime import materialise, together
 from pixelfold.sources.results import Results
-from pixelfold.sources.weights import load_networks
 
 
 def epoch_metrics(valid_logits: DataFrame, runs: DataFrame, batch: int = VALID_BATCH, classes: int = CLASSES) -> DataFrame:
-    """Loss under the loss in force, accuracy and macro-F1 of every epoch of the known runs.
-
-    Logits are reduced to a loss and a prediction where they are read, so only short rows are shuffled.
-    """
-    outputs = with_predictions(accepted(valid_logits, labelled_checks(classes)), classes)
-    scored = evaluation.with_run_loss(outputs, runs, classes)
-    samples = scored.select(*VALIDATED_SAMPLE, "sample_no", "label", "predicted", "loss").distinct()
+    """Loss under the loss in force, accuracy and macro-F1 of every epoch of the known runs."""
+    scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes)
+    samples = per_sample(scored, "sample_no", "label", "predicted", "loss")
     figures = evaluation.batched_metrics(samples, EPOCH, ["sample_no", "row_id"], batch, classes)
     return evaluation.with_loss_name(figures, runs).select(*EPOCH, "samples", "loss_name", "val_loss", "accuracy", "macro_f1")
 
@@ -39,7 +43,7 @@ def validate_epochs(
     def quarantine():
         matched = lookup_small(valid_logits, runs.selectExpr("run_id", "true AS known"), ["run_id"], "left")
         unusable = refused(matched, {**labelled_checks(classes), "unknown_run": F.isnotnull("known")})
-        results.replace("quarantine", unusable.select(*VALIDATED_SAMPLE, "label", "logits", "reason"))
+        results.report("quarantine", unusable.select(*VALIDATED_SAMPLE, "label", "logits", "reason"))
 
     def figures():
         return results.replace("epoch_metrics", epoch_metrics(valid_logits, runs, batch, classes))
@@ -51,7 +55,7 @@ def sample_losses(valid_logits: DataFrame, runs: DataFrame, results: Results, cl
     """Each sample's loss as its run measured it. Stores the runs that name no known loss as ``unknown_losses``."""
     results.replace("unknown_losses", with_unknown_loss(runs))
     scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes)
-    return scored.select(*VALIDATED_SAMPLE, "loss_name", "loss")
+    return per_sample(scored, "loss_name", "loss")
 
 
 def write_epoch_logs(
@@ -97,7 +101,7 @@ def select_checkpoints(
 def evaluate_networks(
     manifest: DataFrame,
     image_files: DataFrame,
-    weights: DataFrame,
+    networks: Sequence[Classifier],
     results: Results,
     root: str,
     batch: int = VALID_BATCH,
@@ -107,7 +111,8 @@ def evaluate_networks(
 
     Each file is decoded once for all networks.
     """
-    networks = load_networks(weights.where("input_size > 0"), classes)
+    if any(network.classes != classes for network in networks):
+        raise ValueError(f"every network must have {classes} classes")
     logits = joint_logits(networks)
 
     def run_all(files):
@@ -116,7 +121,7 @@ def evaluate_networks(
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
     processed = materialise(images.process_listed(listing, image_files, run_all))
     checks = image_sample_checks(classes)
-    results.replace("quarantine", refused(processed, checks).select(*listing.columns, "reason"))
+    results.report("quarantine", refused(processed, checks).select(*listing.columns, "reason"))
 
     members = F.lit([network.model for network in networks]).cast("array<string>")
     folds = F.lit([network.fold for network in networks]).cast("array<int>")
@@ -132,5 +137,5 @@ def ingest_logs(run_logs: DataFrame, results: Results) -> DataFrame:
     return together(
         results.spark,
         lambda: results.replace("epoch_records", logs.epoch_records(run_logs)),
-        lambda: results.replace("quarantine", logs.foreign_lines(run_logs)),
+        lambda: results.report("quarantine", logs.foreign_lines(run_logs)),
     )[0]

@@ -1,5 +1,7 @@
 """Probabilities and losses of the stored validation outputs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,14 @@ from pixelfold.functions import losses
 from pixelfold.functions.tempered import escort, exp_t, log_t
 from pixelfold.functions.vectors import entries, is_class, is_share_vector, log_softmax, one_hot, softmax, vector_of
 from pixelfold.operators import evaluation, tempered
-from pixelfold.operators.logits import VALIDATED_SAMPLE, distinct_vectors, labelled_outputs, logit_checks, usable_outputs
+from pixelfold.operators.logits import (
+    VALIDATED_SAMPLE,
+    distinct_vectors,
+    labelled_outputs,
+    logit_checks,
+    per_sample,
+    usable_outputs,
+)
 from pixelfold.operators.rows import accepted
 from pixelfold.plans import validation
 from pixelfold.sources.results import Results
@@ -71,7 +80,7 @@ SOFTMAX_PROBS_SQL = f"SELECT run_id, epoch, row_id, p AS probs, lp AS log_probs
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated sample's cross-entropy, its predicted class and whether that is right."""
     loss = losses.cross_entropy("log_probs", "label").alias("loss")
-    return _labelled(spark, data_dir).select(*VALIDATED_SAMPLE, loss, "predicted", F.expr("predicted = label AS correct"))
+    return per_sample(_labelled(spark, data_dir), loss, "predicted", F.expr("predicted = label AS correct"))
 
 
 CROSS_ENTROPY_LOSS_SQL = f"""
@@ -81,8 +90,8 @@ SELECT run_id, epoch, row_id, ce AS loss, predicted, predicted = label AS correc
 
 def symmetric_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated sample's symmetric cross-entropy, with its forward and reverse terms."""
-    return _labelled(spark, data_dir).select(
-        *VALIDATED_SAMPLE,
+    return per_sample(
+        _labelled(spark, data_dir),
         losses.cross_entropy("log_probs", "label").alias("ce"),
         losses.reverse_cross_entropy("log_probs", "label").alias("rce"),
         losses.symmetric_cross_entropy("log_probs", "label").alias("loss"),
@@ -95,7 +104,7 @@ SYMMETRIC_CROSS_ENTROPY_SQL = f"SELECT run_id, epoch, row_id, ce, rce, ce + rce
 def label_smoothing_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated sample's label-smoothing loss at the ensemble members' ratios of 10, 12 and 40 percent."""
     by_ratio = (losses.label_smoothing("log_probs", "label", p / 100).alias(f"loss_{p}") for p in (10, 12, 40))
-    return _labelled(spark, data_dir).select(*VALIDATED_SAMPLE, *by_ratio)
+    return per_sample(_labelled(spark, data_dir), *by_ratio)
 
 
 LABEL_SMOOTHING_LOSS_SQL = f"""
@@ -141,16 +150,17 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tempered_log_exp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tempered exponential of each logit's gap to the largest, and the tempered logarithm of its size."""
-    logits = entries("logits", CLASSES)
+    logits, outputs = entries("logits", CLASSES), _usable(spark, data_dir)
     by_temperature = (
-        F.struct(
+        outputs.select(
+            *VALIDATED_SAMPLE,
             F.lit(t).alias("t"),
             vector_of(exp_t(f"{logit} - array_max(logits)", t) for logit in logits).alias("exp_values"),
             vector_of(log_t(f"abs({logit}) + 1e-10D", t) for logit in logits).alias("log_values"),
         )
         for t in (0.2, 1.0, HEAVY_TAIL)
     )
-    return _usable(spark, data_dir).select(*VALIDATED_SAMPLE, F.inline(F.array(*by_temperature)))
+    return reduce(DataFrame.union, by_temperature)
 
 
 TEMPERED_LOG_EXP_SQL = f"""
@@ -237,7 +247,7 @@ SELECT run_id, epoch, row_id, q[1] AS prob, 1 / (1 + exp(-z[1])) AS plain_prob F
 
 def bi_tempered_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated sample's bounded bi-tempered loss, at temperatures 0.2 and 1."""
-    return _labelled(spark, data_dir).select(*VALIDATED_SAMPLE, losses.bounded_logistic("log_probs", "label").alias("loss"))
+    return per_sample(_labelled(spark, data_dir), losses.bounded_logistic("log_probs", "label").alias("loss"))
 
 
 BI_TEMPERED_LOSS_SQL = f"""

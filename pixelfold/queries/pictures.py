@@ -18,6 +18,7 @@ from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network, load_networks
 
+BATCHED_SAMPLE = ("row_id", "label", "seq", "batch_no")
 FLIPS = ("plan.transpose AS transposed", "plan.hflip", "plan.vflip")
 MOTION = tuple(f"plan.warp[{at}] AS {name}" for at, name in enumerate(WARP_RANGES))
 
@@ -121,7 +122,17 @@ def build_training_batches(spark: SparkSession, data_dir: str, output_dir: str |
     """One epoch of shuffled, augmented and normalised training tensors in batches of 12."""
     tables = read_tables(spark, data_dir, "train_manifest", "image_files")
     batches = tensors.training_batches(*tables, Results(spark, output_dir), TRAIN_ROOT, epoch)
-    return batches.selectExpr("row_id", "label", "seq", "batch_no", *FLIPS, "plan.warp", "tensor")
+    return batches.selectExpr(*BATCHED_SAMPLE, *FLIPS, "plan.warp", "tensor")
+
+
+def build_cropped_training_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epoch: int = 0
+) -> DataFrame:
+    """Like ``build_training_batches``, but each picture is first cut to a box of random area and aspect."""
+    tables = read_tables(spark, data_dir, "train_manifest", "image_files")
+    recipe = TRAINING_RECIPES["area_crop"]
+    batches = tensors.training_batches(*tables, Results(spark, output_dir), TRAIN_ROOT, epoch, recipe)
+    return batches.selectExpr(*BATCHED_SAMPLE, "plan.area_crop AS box", *FLIPS, "plan.warp", "tensor")
 
 
 def build_validation_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.losses import named_loss
 from pixelfold.functions.vectors import argmax, log_softmax, softmax
-from pixelfold.plans import heads, networks
-from pixelfold.queries import TRAIN_ROOT
+from pixelfold.plans import heads, inference, networks
+from pixelfold.queries import LIST_ROOT, TRAIN_ROOT
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_networks
@@ -50,6 +50,15 @@ def train_cross_validated(
     return networks.cross_validate(*_on_images(spark, data_dir), Results(spark, output_dir), TRAIN_ROOT, config)
 
 
+def train_and_predict_test_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train five fold networks, then name the class of every test file from their saved best weights."""
+    results = Results(spark, output_dir)
+    train_cross_validated(spark, data_dir, results.path)
+    file_list, files, names = read_tables(spark, data_dir, "test_list", "image_files", "class_names")
+    trained = load_networks(results.read("weights"))
+    return inference.predict_with_ensemble(file_list, files, trained, names, results, LIST_ROOT)
+
+
 def train_grey_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Out-of-fold predictions of networks that see only each picture's luminance."""
     config = TrainConfig(model="grey_patch_net", grey=True, augmentation="none", **ONE_LOSS)

@@ -10,6 +10,7 @@ from pixelfold.queries import TRAIN_ROOT
 from pixelfold.queries.losses import LABELLED_OUTPUTS_SQL, PHASE_LOSS_SQL
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
+from pixelfold.sources.weights import load_networks
 
 CHECKPOINT_NAME_SQL = "printf('best_score_fold%d_%03d.pth', fold, epoch)"
 
@@ -40,8 +41,7 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid_logits, runs = read_tables(spark, data_dir, "valid_logits", "train_runs")
-    return evaluation.out_of_fold(valid_logits, runs.where("in_ensemble"))
+    return evaluation.out_of_fold(_outputs(spark, data_dir), read_table(spark, data_dir, "train_runs").where("in_ensemble"))
 
 
 def register_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +123,9 @@ FROM improving JOIN train_runs USING (run_id)
 
 def evaluate_networks_on_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Loss, accuracy and macro-F1 of every saved network on the labelled image files."""
-    tables = read_tables(spark, data_dir, "train_manifest", "image_files", "model_weights")
-    return validation.evaluate_networks(*tables, Results(spark, output_dir), TRAIN_ROOT)
+    manifest, files, weights = read_tables(spark, data_dir, "train_manifest", "image_files", "model_weights")
+    networks = load_networks(weights.where("input_size > 0"))
+    return validation.evaluate_networks(manifest, files, networks, Results(spark, output_dir), TRAIN_ROOT)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

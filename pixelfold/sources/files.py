@@ -23,10 +23,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(subfolder)))
 
-    def read_text(self, name: str) -> str:
+    def size(self, name: str) -> int:
+        return self._system.getFileStatus(self._at(name)).getLen()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

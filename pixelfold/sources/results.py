@@ -134,6 +134,10 @@ class Results:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return self.table(name).replace(rows, partition_by)
 
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``replace``, for a few rows scattered over many tasks: they are gathered into files of a sound size."""
+        return self.replace(name, rows.hint("rebalance"))
+
 
 def class_name_csv(predictions: DataFrame, order: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer of one headerless line per row. The part files, taken by name, are in ``order``.

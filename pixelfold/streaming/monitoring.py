@@ -8,8 +8,7 @@ from pixelfold.functions import metrics
 from pixelfold.functions.losses import cross_entropy
 from pixelfold.functions.vectors import is_finite
 from pixelfold.operators import logs
-from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, labelled_checks, with_predictions
-from pixelfold.operators.rows import accepted
+from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, labelled_outputs
 from pixelfold.sources.results import Results
 from pixelfold.streaming.sinks import keep_aggregate, keep_summary
 
@@ -18,7 +17,7 @@ def validation_metrics(
     valid_logits: DataFrame, results: Results, classes: int = CLASSES, every: str | None = None
 ) -> DataFrame:
     """Keep each epoch's mean cross-entropy, accuracy and macro-F1 in ``metrics``. A repeated row counts once."""
-    outputs = with_predictions(accepted(valid_logits, labelled_checks(classes)), classes)
+    outputs = labelled_outputs(valid_logits, classes)
     scored = outputs.select(*VALIDATED_SAMPLE, "label", "predicted", cross_entropy("log_probs", "label").alias("loss"))
     epochs = scored.dropDuplicates(list(VALIDATED_SAMPLE)).groupBy(*EPOCH)
     tallied = epochs.agg(*metrics.tallies(classes), F.expr("avg(loss) AS mean_loss"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pixelfold.defaults import CLASSES
-from pixelfold.kernels.network import Network
+from pixelfold.kernels.network import Classifier
 from pixelfold.operators import images
 from pixelfold.operators.ensemble import ATTEMPT_ORDER, VIEW, ensemble_scores
 from pixelfold.operators.logits import logit_checks
@@ -17,10 +17,10 @@ from pixelfold.streaming.sinks import keep_summary
 
 
 def score_images(
-    image_files: DataFrame, network: Network, class_names: DataFrame, results: Results, every: str | None = None
+    image_files: DataFrame, network: Classifier, class_names: DataFrame, results: Results, every: str | None = None
 ) -> DataFrame:
     """Append every arriving file's status, scores and class to the Parquet folder ``scores``, exactly once."""
-    classes, path = len(network.head), f"{results.path}/scores"
+    classes, path = network.classes, f"{results.path}/scores"
     outputs = images.with_logits(spread(images.with_status(image_files), "file_path"), network)
     named = with_class_names(with_scores(outputs, classes=classes), class_names, classes)
     runner.run(named.writeStream.format("parquet").option("path", path), results, every)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from typing import Self
 
 from pixelfold import defaults
 from pixelfold.functions.augment import TRAINING_RECIPES
@@ -82,7 +83,7 @@ class TrainConfig:
             raise ValueError("model must be a name that can be part of a folder name")
 
     @classmethod
-    def from_options(cls, options: "TrainConfig | Mapping | None") -> "TrainConfig":
+    def from_options(cls, options: Self | Mapping | None) -> Self:
         if isinstance(options, cls):
             return options
         if unknown := sorted(set(options or ()) - {option.name for option in fields(cls)}):

@@ -28,12 +28,14 @@ def _per_partition(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Iterab
     return rows.mapInArrow(run, "sums BINARY")
 
 
+def _unpacked(partials: pa.RecordBatch | pa.Table) -> Iterator[Sums]:
+    return (pickle.loads(packed.as_buffer()) for packed in partials["sums"])
+
+
 def sum_over(rows: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Iterable[Sums]]) -> Sums:
     """Add what ``summarise`` yields for each Arrow batch: inside each of the ``partitions``, then as a tree."""
     partials = _per_partition(rows, summarise)
     while partitions > FAN_IN:
         partitions = -(-partitions // FAN_IN)
-        partials = _per_partition(
-            partials.repartition(partitions), lambda batch: map(pickle.loads, batch["sums"].to_pylist())
-        )
-    return _add(pickle.loads(row.sums) for row in partials.collect())
+        partials = _per_partition(partials.repartition(partitions), _unpacked)
+    return _add(_unpacked(partials.toArrow()))

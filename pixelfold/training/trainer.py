@@ -148,8 +148,9 @@ def _training_sums(block: Block, config: TrainConfig, network: Network, epoch: i
     if not chosen.any():
         return {}
     inputs, labels = block.inputs(network.input_size, augmented=True)[chosen], block["label"][chosen]
-    loss, slope, root = loss_terms(config.loss_at(epoch), network.logits(inputs), labels, config.smoothing)
-    derivatives = derivative_sums(network, inputs, slope, root if config.optimizer == "Newton" else None)
+    features = network.features(inputs)
+    loss, slope, root = loss_terms(config.loss_at(epoch), network.head_logits(features), labels, config.smoothing)
+    derivatives = derivative_sums(network, inputs, features, slope, root if config.optimizer == "Newton" else None)
     return {"trained": len(labels), "train_loss": loss.sum(), **derivatives}
 
 
@@ -199,7 +200,7 @@ def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
 
 def held_out_logits(samples: DataFrame, networks: Sequence[Network]) -> DataFrame:
     """``row_id``, ``label``, ``fold``, ``logits`` and ``predicted`` of each sample, from its own fold's network."""
-    largest, classes = max(network.input_size for network in networks), len(networks[0].head)
+    largest, classes = max(network.input_size for network in networks), networks[0].classes
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in blocks(batch, largest)):

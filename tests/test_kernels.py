@@ -126,7 +126,7 @@ def test_gradients_match_finite_differences(name, size):
         return sum(brute_force.loss(name, row, label) for row, label in zip(outputs, labels))
 
     loss, slope, root = loss_terms(name, network.logits(inputs), labels, 0.4)
-    sums = derivative_sums(network, inputs, slope, root)
+    sums = derivative_sums(network, inputs, network.features(inputs), slope, root)
     nudges = np.eye(network.parameters.size) * 1e-6
     numeric = [(total(network.parameters + nudge) - total(network.parameters - nudge)) / 2e-6 for nudge in nudges]
     assert loss.sum() == pytest.approx(total(network.parameters))
