@@ -76,7 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command("run", _query, "run a named query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a query argument")
+    query.add_argument(
+        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an argument of the query"
+    )
 
     train = command("train", _train, "cross-validate a picture network")
     train.add_argument("--manifest", required=True, help="headered CSV file or Parquet table of image_id and label")

@@ -119,7 +119,6 @@ def _area_box(height: str, width: str, draw: Draw) -> str:
     attempts = f"transform(sequence(1, {AREA_ATTEMPTS}), attempt -> {sides})"
     fitting = f"filter({attempts}, sides -> sides[0] <= {height} AND sides[1] <= {width})"
     placed = f"transform(slice({fitting}, 1, 1), sides -> {_box(height, width, 'sides[0]', 'sides[1]', draw)})"
-    largest = (
-        f"least({side}, {whole(f'{other} * {double(MAX_ASPECT)}')})" for side, other in ((height, width), (width, height))
-    )
+    pairs = (height, width), (width, height)
+    largest = (f"least({side}, {whole(f'{other} * {double(MAX_ASPECT)}')})" for side, other in pairs)
     return f"coalesce(get({placed}, 0), {_box(height, width, *largest, None)})"

@@ -12,7 +12,7 @@ from pixelfold.functions.vectors import argmax, class_scores, entries, is_finite
 from pixelfold.operators.logits import logit_checks, usable_outputs
 from pixelfold.operators.predictions import with_predicted
 from pixelfold.operators.rows import accepted, latest
-from pixelfold.runtime import collect_if_small, materialise
+from pixelfold.runtime import collect_if_small, local_frame, materialise
 
 VIEW = ("list_row", "model", "fold", "view_no")
 ATTEMPT_ORDER = ("scored_at", "score_id")
@@ -98,10 +98,12 @@ def top_share_thresholds(
 def _side_by_side(scores: DataFrame, key: list[str], models: list[str], classes: int) -> DataFrame:
     """One row per key with a column ``member_i`` of each model's mean scores, whose entries are null without any."""
     indexed = scores.withColumn("member", F.array_position(F.lit(models).cast("array<string>"), F.col("model")) - 1)
-    columns = (
-        vector_of(f"avg({entry}) FILTER (WHERE member = {at})" for entry in entries("scores", classes)).alias(f"member_{at}")
-        for at in range(len(models))
-    )
+
+    def mean_scores(member):
+        means = (f"avg({entry}) FILTER (WHERE member = {member})" for entry in entries("scores", classes))
+        return vector_of(means).alias(f"member_{member}")
+
+    return indexed.groupBy(*key).agg(F.count("*").alias("contributions"), *map(mean_scores, range(len(models))))
     return indexed.groupBy(*key).agg(F.count("*").alias("contributions"), *columns)
 
 
@@ -111,7 +113,8 @@ def member_agreement(view_logits: DataFrame, classes: int = CLASSES) -> DataFram
     The models' scores are laid side by side and each pair is a set of counters, so no row is ever paired up.
     """
     models = [model for (model,) in _members(view_logits, "model")]
-    wide = _side_by_side(model_scores(current_views(view_logits, classes), classes=classes), ["list_row"], models, classes)
+    by_model = model_scores(current_views(view_logits, classes), classes=classes)
+    wide = _side_by_side(by_model, ["list_row"], models, classes)
     voted = wide.withColumns({f"vote_{at}": argmax(f"member_{at}") for at in range(len(models))})
 
     def counters(a, b):
@@ -125,7 +128,7 @@ def member_agreement(view_logits: DataFrame, classes: int = CLASSES) -> DataFram
         voted.selectExpr(f"array({', '.join(counters(*pair) for pair in pairs)}) AS pairs").selectExpr("inline(pairs)")
         for pairs in batched(combinations(range(len(models)), 2), PAIRS_PER_PASS)
     ]
-    no_pairs = view_logits.limit(0).selectExpr("0 AS a", "0 AS b", "0L AS shared_rows", "0L AS agreeing", "0D AS mean_gap")
+    no_pairs = local_frame(wide.sparkSession, [], "a INT, b INT, shared_rows BIGINT, agreeing BIGINT, mean_gap DOUBLE")
     counted = reduce(DataFrame.unionByName, passes, no_pairs).where("shared_rows > 0")
     names = F.lit(models).cast("array<string>")
     return counted.select(
@@ -152,8 +155,10 @@ def subset_metrics(held_out: DataFrame, classes: int = CLASSES) -> DataFrame:
     names = F.lit(["+".join(models[at] for at in subset) for subset in subsets]).cast("array<string>")
 
     wide = _side_by_side(held_out, ["row_id", "label"], models, classes)
-    sums = vector_of(total(["0D", *(f"if(mask[{at}], member_{at}[{k}], 0D)" for at in everyone)]) for k in range(classes))
-    summed = wide.select("*", F.posexplode(masks).alias("subset", "mask")).select("subset", "label", sums.alias("scores"))
+    # The sum has the same largest class as the mean, and is null if a member of the set has no score.
+    terms = ([f"if(mask[{at}], member_{at}[{k}], 0D)" for at in everyone] or ["0D"] for k in range(classes))
+    by_subset = wide.select("*", F.posexplode(masks).alias("subset", "mask"))
+    summed = by_subset.select("subset", "label", vector_of(map(total, terms)).alias("scores"))
     covered = with_predicted(summed.where("scores[0] IS NOT NULL"))
     tallies = covered.groupBy("subset").agg(*metrics.tallies(classes))
     return tallies.select(

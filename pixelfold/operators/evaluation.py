@@ -108,8 +108,9 @@ def class_thresholds(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     per_class = ", ".join(f"{k}, {logit}" for k, logit in enumerate(entries("logits", classes)))
 
     def candidates(rows):
-        stacked = rows.selectExpr(*VALIDATED_SAMPLE, "label AS truth", f"stack({classes}, {per_class}) AS (label, score)")
-        return stacked.selectExpr(*EPOCH, "label", "row_id AS key", "double(score) AS score", "truth = label AS relevant")
+        by_class = f"stack({classes}, {per_class}) AS (label, score)"
+        stacked = rows.selectExpr(*EPOCH, "row_id AS key", "label AS truth", by_class)
+        return stacked.selectExpr(*EPOCH, "label", "key", "double(score) AS score", "truth = label AS relevant")
 
     # The bins need every row counted once; for the rows inside them it is enough to drop repeats afterwards.
     distinct = distinct_vectors(outputs.select(*VALIDATED_SAMPLE, "label", "logits"), ["logits"], classes)

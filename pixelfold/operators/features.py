@@ -25,8 +25,8 @@ def mean_pooled(feature_maps: DataFrame, channels: int = FEATURES) -> DataFrame:
     maps = accepted(feature_maps, map_checks(channels)).selectExpr("*", "height * width AS positions")
     channel = "slice(activations, channel * positions + 1, positions)"
     mean = f"aggregate({channel}, 0D, (so_far, value) -> so_far + value) / positions"
-    pooled = maps.selectExpr("image_id", "positions", f"transform(sequence(0, {channels - 1}), channel -> {mean}) AS features")
-    return pooled.dropDuplicates(["image_id"])
+    means = f"transform(sequence(0, {channels - 1}), channel -> {mean})"
+    return maps.selectExpr("image_id", "positions", f"{means} AS features").dropDuplicates(["image_id"])
 
 
 def labelled_features(manifest: DataFrame, pooled: DataFrame, classes: int = CLASSES) -> DataFrame:

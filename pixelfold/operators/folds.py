@@ -105,4 +105,5 @@ def split_sizes(
         train = [sum(quota) - quota[fold] for quota in by_class]
         for split, counts, batch in (("train", train, train_batch), ("valid", valid, valid_batch)):
             report.append((fold, split, sum(counts), -(-sum(counts) // batch), counts))
-    return local_frame(spark, report, "fold INT, split STRING, samples BIGINT, batches BIGINT, class_counts ARRAY<BIGINT>")
+    schema = "fold INT, split STRING, samples BIGINT, batches BIGINT, class_counts ARRAY<BIGINT>"
+    return local_frame(spark, report, schema)

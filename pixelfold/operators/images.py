@@ -101,7 +101,9 @@ def flat_tensor(picture: np.ndarray) -> np.ndarray:
 
 def with_features(files: DataFrame, network: Network) -> DataFrame:
     """Replace ``content`` by the network's pooled ``features``."""
-    return map_pictures(files, lambda picture: (network.features(network.inputs([picture]))[0],), "features ARRAY<DOUBLE>")
+    return map_pictures(
+        files, lambda picture: (network.features(network.inputs([picture]))[0],), "features ARRAY<DOUBLE>"
+    )
 
 
 def with_logits(files: DataFrame, network: Classifier) -> DataFrame:

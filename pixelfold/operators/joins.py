@@ -13,8 +13,9 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 1_000
 HOT_KEYS = 1_000
 
-# The hot keys share this many salts per core between them.
+# The hot keys share this many salts per core between them, but no salt is made for fewer than this many rows.
 SALTS_PER_CORE = 8
+SALT_ROWS = 100
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:
@@ -59,7 +60,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     """Deal each hot key's rows over as many salts as its share calls for, and copy only its one partner row."""
     slots = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     key_hash, hot_rows = f"xxhash64({', '.join(key)})", sum(hot.values())
-    salts_by_key = ", ".join(f"{hashed}L, {1 + slots * count // hot_rows}" for hashed, count in hot.items())
+    salt_counts = {hashed: 1 + min(slots * count // hot_rows, count // SALT_ROWS) for hashed, count in hot.items()}
+    salts_by_key = ", ".join(f"{hashed}L, {count}" for hashed, count in salt_counts.items())
     is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot)})"
     salts = f"if({is_hot}, map({salts_by_key})[{key_hash}], 1)"
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")

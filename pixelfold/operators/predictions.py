@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES
-from pixelfold.functions.vectors import argmax, class_scores
+from pixelfold.functions.vectors import argmax, class_scores, is_class
 from pixelfold.runtime import collect_if_small
 
 
@@ -20,7 +20,7 @@ def with_predicted(scored: DataFrame) -> DataFrame:
 
 def with_class_names(predictions: DataFrame, class_names: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Add ``class_name``; null for a class without an entry. At most one name per class enters the plan."""
-    rows = collect_if_small(class_names.where(f"label >= 0 AND label < {classes}").select("label", "class_name"), classes)
+    rows = collect_if_small(class_names.where(is_class("label", classes)).select("label", "class_name"), classes)
     if rows is None or len(dict(rows)) < len(rows):
         raise ValueError("the label map names a class more than once")
     names = F.array(*(F.lit(dict(rows).get(label)) for label in range(classes))).cast("array<string>")

@@ -69,7 +69,7 @@ def with_preceding_max(rows: DataFrame, within: Sequence[str], position: str, va
         return f"max({column}) OVER ({frame})"
 
     peaks = blocked.groupBy(*blocks).agg(F.expr(f"max({value}) AS _peak"))
-    carried = peaks.selectExpr(*blocks, f"{before('_peak', within, '_block')} AS _carried").where("_carried IS NOT NULL")
+    carried = peaks.selectExpr(*blocks, f"{before('_peak', within, '_block')} AS _carried").dropna(subset="_carried")
     inside = blocked.selectExpr("*", f"{before(value, blocks, position)} AS _inside")
     return inside.join(carried, blocks, "left").selectExpr(*rows.columns, f"greatest(_inside, _carried) AS {name}")
 

@@ -23,6 +23,10 @@ from pixelfold.training.journal import Journal
 from pixelfold.training.samples import with_roles
 from pixelfold.training.trainer import Run
 
+SEARCH_SCHEMA = (
+    "switch_epoch INT, fold INT, epoch INT, loss_name STRING, macro_f1 DOUBLE, mean_best_f1 DOUBLE, chosen BOOLEAN"
+)
+
 
 def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
     return materialise(mean_pooled(feature_maps, config.features).select("image_id", "features"))
@@ -47,14 +51,15 @@ def _save(results: Results, runs: Sequence[Run], heads: Sequence[Network]) -> li
         lambda: results.report("weights", weights_table(results.spark, heads)),
         lambda: results.report("history", trainer.history_table(results.spark, runs)),
     )
-    reloaded = {(head.model, head.fold): head for head in load_networks(stored, runs[0].config.classes, runs[0].config.features)}
+    config = runs[0].config
+    reloaded = {(head.model, head.fold): head for head in load_networks(stored, config.classes, config.features)}
     return [reloaded[head.model, head.fold] for head in heads]
 
 
 def trace_descent(manifest: DataFrame, feature_maps: DataFrame, results: Results, config: TrainConfig) -> DataFrame:
     """Train one head on all samples and return each class's weights, bias last, after every epoch."""
     run, steps = trainer.fresh_head(config), []
-    with cached(labelled_features(manifest, mean_pooled(feature_maps, config.features), config.classes)) as samples:
+    with cached(labelled_features(manifest, _pooled(feature_maps, config), config.classes)) as samples:
         for epoch in trainer.epochs(samples, [run]):
             if (loss := run.history[-1].train_loss) is not None:
                 steps += [(epoch, label, weights, loss) for label, weights in enumerate(run.network.head.tolist())]
@@ -126,12 +131,15 @@ def search_switch_epoch(
         for run in folds
         for record in run.history
     ]
-    schema = "switch_epoch INT, fold INT, epoch INT, loss_name STRING, macro_f1 DOUBLE, mean_best_f1 DOUBLE, chosen BOOLEAN"
-    return local_frame(results.spark, rows, schema)
+    return local_frame(results.spark, rows, SEARCH_SCHEMA)
 
 
 def train_and_predict(
-    manifest: DataFrame, feature_maps: DataFrame, class_names: DataFrame, results: Results, members: Sequence[TrainConfig]
+    manifest: DataFrame,
+    feature_maps: DataFrame,
+    class_names: DataFrame,
+    results: Results,
+    members: Sequence[TrainConfig],
 ) -> DataFrame:
     """Train every member on every fold, and store each image's scores averaged over folds, then members.
 

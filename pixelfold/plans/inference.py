@@ -26,7 +26,9 @@ from pixelfold.sources.results import Results, class_name_csv
 FIXED_VIEWS = ({}, {"hflip": True}, {"vflip": True}, {"transpose": True})
 
 
-def score_listed(listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid") -> DataFrame:
+def score_listed(
+    listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid"
+) -> DataFrame:
     """Add ``status``, ``scores`` and ``predicted`` to rows with an ``image_path``."""
     outputs = images.process_listed(listing, image_files, lambda files: images.with_logits(files, network))
     return with_scores(outputs, activation, network.classes)
@@ -72,12 +74,18 @@ def predict_first_rows(
     """A smoke run on the head of a list. It stores nothing, and marks the rows to show as a preview."""
     first = with_list_paths(file_list, root).select("list_row", "image_path").orderBy("list_row").take(rows)
     numbered = [(*row, seq, seq < PREVIEW_ROWS) for seq, row in enumerate(first)]
-    listing = local_frame(file_list.sparkSession, numbered, "list_row BIGINT, image_path STRING, seq INT, in_preview BOOLEAN")
+    schema = "list_row BIGINT, image_path STRING, seq INT, in_preview BOOLEAN"
+    listing = local_frame(file_list.sparkSession, numbered, schema)
     return with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
 
 
 def predict_deliveries(
-    csv_lines: DataFrame, image_files: DataFrame, network: Classifier, class_names: DataFrame, results: Results, root: str
+    csv_lines: DataFrame,
+    image_files: DataFrame,
+    network: Classifier,
+    class_names: DataFrame,
+    results: Results,
+    root: str,
 ) -> DataFrame:
     """Score the delivered file lists that have a line without a stored result, and return all stored ``scores``.
 

@@ -30,10 +30,11 @@ def prepare_manifest(
     folded, quotas = stratify(shuffle(usable, "row_id", seed), ["seq"], folds)
     check_class_sizes(quotas)
     set_size = F.lit(sum(map(sum, quotas.values()))).cast("bigint")
+    sizes = split_sizes(spark, quotas, classes, folds).withColumn("set_size", set_size)
     return together(
         spark,
         lambda: results.replace("manifest", folded, ["fold"]),
-        lambda: results.report("split_sizes", split_sizes(spark, quotas, classes, folds).withColumn("set_size", set_size)),
+        lambda: results.report("split_sizes", sizes),
         lambda: results.report("quarantine", refused(manifest, sample_checks(classes))),
     )[0]
 
@@ -43,7 +44,7 @@ def _refused_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_manifests(csv_lines: DataFrame, results: Results, classes: int = CLASSES) -> DataFrame:
-    """Check every line of the delivered manifests. Stores the typed rows as ``accepted``, the rest as ``quarantine``."""
+    """Check every line of the delivered manifests. Stores typed rows as ``accepted``, the rest as ``quarantine``."""
     lines = materialise(deliveries.manifest_lines(csv_lines, classes))
     together(
         results.spark,
@@ -80,7 +81,7 @@ def merge_deliveries(manifest: DataFrame, csv_lines: DataFrame, results: Results
         lambda: results.report("quarantine", _refused_lines(lines)),
     )
     compared = table.compact().join(before.selectExpr("image_id", "label AS previous_label"), "image_id", "left")
-    outcome = "CASE WHEN previous_label IS NULL THEN 'inserted' WHEN label != previous_label THEN 'updated' ELSE 'unchanged' END"
+    outcome = "if(previous_label IS NULL, 'inserted', if(label = previous_label, 'unchanged', 'updated'))"
     return compared.selectExpr("image_id", "label", "previous_label", f"{outcome} AS outcome")
 
 

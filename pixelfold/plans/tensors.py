@@ -78,7 +78,9 @@ def validation_batches(
     numbered = number_rows(image_samples(manifest, image_files, results, root, classes), ["row_id"])
     placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot")
     files = images.with_content(placed, image_files).drop("seq", "height", "width")
-    tensors = images.map_pictures(files, lambda picture: (flat_tensor(pixels.resize(picture, size)),), "tensor ARRAY<FLOAT>")
+    tensors = images.map_pictures(
+        files, lambda picture: (flat_tensor(pixels.resize(picture, size)),), "tensor ARRAY<FLOAT>"
+    )
     return results.replace("batches", tensors)
 
 

@@ -27,12 +27,15 @@ from pixelfold.runtime import materialise, together
 from pixelfold.sources.results import Results
 
 
-def epoch_metrics(valid_logits: DataFrame, runs: DataFrame, batch: int = VALID_BATCH, classes: int = CLASSES) -> DataFrame:
+def epoch_metrics(
+    valid_logits: DataFrame, runs: DataFrame, batch: int = VALID_BATCH, classes: int = CLASSES
+) -> DataFrame:
     """Loss under the loss in force, accuracy and macro-F1 of every epoch of the known runs."""
     scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes)
     samples = per_sample(scored, "sample_no", "label", "predicted", "loss")
     figures = evaluation.batched_metrics(samples, EPOCH, ["sample_no", "row_id"], batch, classes)
-    return evaluation.with_loss_name(figures, runs).select(*EPOCH, "samples", "loss_name", "val_loss", "accuracy", "macro_f1")
+    named = evaluation.with_loss_name(figures, runs)
+    return named.select(*EPOCH, "samples", "loss_name", "val_loss", "accuracy", "macro_f1")
 
 
 def validate_epochs(
@@ -86,7 +89,8 @@ def select_checkpoints(
     valid_logits: DataFrame, runs: DataFrame, results: Results, keep: int = KEPT_CHECKPOINTS, classes: int = CLASSES
 ) -> DataFrame:
     """Every epoch that earns a checkpoint. Stores those that stay as ``kept`` and lists the others as ``to_delete``."""
-    improving = evaluation.improving_epochs(evaluation.epoch_tallies(labelled_outputs(valid_logits, classes), classes), keep)
+    epochs = evaluation.epoch_tallies(labelled_outputs(valid_logits, classes), classes)
+    improving = evaluation.improving_epochs(epochs, keep)
     name = names.checkpoint_name("fold", "epoch").alias("checkpoint_name")
     known = lookup_small(improving, runs.select("run_id", "fold"), ["run_id"])
     checkpoints = materialise(known.select(*EPOCH, "macro_f1", name, "kept", "is_best"))

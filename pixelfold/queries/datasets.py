@@ -21,7 +21,8 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labelled list, validated and shuffled, with file paths and five stratified folds."""
-    return manifests.prepare_manifest(read_table(spark, data_dir, "train_manifest"), Results(spark, output_dir), TRAIN_ROOT)
+    labelled_list = read_table(spark, data_dir, "train_manifest")
+    return manifests.prepare_manifest(labelled_list, Results(spark, output_dir), TRAIN_ROOT)
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ GROUP BY fold, split
 
 def debug_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred samples of every split, for a smoke run."""
-    return folds.debug_splits(stratified_folds(spark, data_dir), "row_id").select("fold", "split", "row_id", "label", "seq")
+    splits = folds.debug_splits(stratified_folds(spark, data_dir), "row_id")
+    return splits.select("fold", "split", "row_id", "label", "seq")
 
 
 DEBUG_SPLITS_SQL = f"SELECT fold, split, row_id, label, seq::INT AS seq FROM ({CV_SPLIT_BATCHES_SQL}) WHERE seq < 100"
@@ -131,11 +133,13 @@ WITH lines AS (
     SELECT DISTINCT * REPLACE (regexp_replace(line, '^\x{FEFF}|\r$', '', 'g') AS line) FROM csv_lines
 ),
 pieces AS (
-    SELECT *, list_transform(string_split(line, '"'), lambda piece, i: if(i % 2 = 1, replace(piece, ',', chr(1)), piece)) AS marked
+    SELECT *, list_transform(string_split(line, '"'),
+                             lambda piece, i: if(i % 2 = 1, replace(piece, ',', chr(1)), piece)) AS marked
     FROM lines WHERE line <> ''
 )
 SELECT *, CASE WHEN len(marked) % 2 = 1 THEN [
-    if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN string_split(array_to_string(marked, '"'), chr(1))
+    if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+    FOR field IN string_split(array_to_string(marked, '"'), chr(1))
 ] END AS fields
 FROM pieces
 """
@@ -150,7 +154,8 @@ READ_MANIFEST_FILES_SQL = f"""
 WITH manifests AS (SELECT * FROM ({CSV_FIELDS_SQL}) WHERE kind = 'manifest'),
 headers AS (SELECT csv_path, fields AS names FROM manifests WHERE line_no = 1),
 judged AS (
-    SELECT *, fields[list_position(names, 'image_id')] AS image, trim(fields[list_position(names, 'label')], ' ') AS digit,
+    SELECT *, fields[list_position(names, 'image_id')] AS image,
+           trim(fields[list_position(names, 'label')], ' ') AS digit,
            CASE WHEN NOT coalesce(list_has_all(names, ['image_id', 'label']), false) THEN 'bad_header'
                 WHEN len(fields) IS DISTINCT FROM len(names) THEN 'malformed'
                 WHEN image = '' THEN 'no_image_id'
@@ -158,7 +163,8 @@ judged AS (
                 ELSE 'ok' END AS status
     FROM manifests LEFT JOIN headers USING (csv_path) WHERE line_no > 1
 )
-SELECT csv_path, line_no, status, if(status = 'ok', image, NULL) AS image_id, if(status = 'ok', digit, NULL)::INT AS label
+SELECT csv_path, line_no, status, if(status = 'ok', image, NULL) AS image_id,
+       if(status = 'ok', digit, NULL)::INT AS label
 FROM judged
 """
 
@@ -182,7 +188,8 @@ FROM entries
 
 def merge_manifest_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current label per image after the delivered manifests are merged into the stored one."""
-    return manifests.merge_deliveries(*read_tables(spark, data_dir, "train_manifest", "csv_lines"), Results(spark, output_dir))
+    tables = read_tables(spark, data_dir, "train_manifest", "csv_lines")
+    return manifests.merge_deliveries(*tables, Results(spark, output_dir))
 
 
 MERGE_MANIFEST_DELIVERIES_SQL = f"""

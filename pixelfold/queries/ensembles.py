@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.defaults import CLASSES
 from pixelfold.functions.vectors import argmax, is_finite_vector, margin
 from pixelfold.operators import ensemble
 from pixelfold.operators.predictions import with_class_names, with_predicted
 from pixelfold.operators.ranking import flag_top_n
 from pixelfold.plans import submission
-from pixelfold.queries.losses import FINITE_LOGITS_SQL
+from pixelfold.queries.losses import FINITE_LOGITS_SQL, POSITIVE_CLASS
 from pixelfold.queries.validation import MEAN_SCORES_SQL, PREDICTED_SQL
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
@@ -44,10 +43,15 @@ def levels_sql(activation: str) -> str:
     """SQL that names the mean scores ``by_fold``, ``by_model`` and ``by_row``, for a query to follow."""
     return f"""
     WITH by_view AS (SELECT *, {activation} AS scores FROM ({UPSERT_VIEW_SCORES_SQL})),
-    by_fold AS (SELECT list_row, model, fold, count(*)::INT AS views, {MEAN_SCORES_SQL} AS scores FROM by_view GROUP BY 1, 2, 3),
-    by_model AS (SELECT list_row, model, sum(views)::INT AS views, {MEAN_SCORES_SQL} AS scores FROM by_fold GROUP BY 1, 2),
+    by_fold AS (
+        SELECT list_row, model, fold, count(*)::INT AS views, {MEAN_SCORES_SQL} AS scores FROM by_view GROUP BY 1, 2, 3
+    ),
+    by_model AS (
+        SELECT list_row, model, sum(views)::INT AS views, {MEAN_SCORES_SQL} AS scores FROM by_fold GROUP BY 1, 2
+    ),
     by_row AS (
-        SELECT list_row, count(*)::INT AS models, sum(views)::INT AS views, {MEAN_SCORES_SQL} AS scores FROM by_model GROUP BY 1
+        SELECT list_row, count(*)::INT AS models, sum(views)::INT AS views, {MEAN_SCORES_SQL} AS scores
+        FROM by_model GROUP BY 1
     )
     """
 
@@ -68,7 +72,8 @@ def ensemble_submission(spark: SparkSession, data_dir: str, output_dir: str | No
 
 ENSEMBLE_SUBMISSION_SQL = f"""
 {levels_sql(SIGMOID_SQL)}
-SELECT list_row, coalesce(models, 0) AS models, coalesce(views, 0) AS views, scores, {PREDICTED_SQL} AS predicted, class_name
+SELECT list_row, coalesce(models, 0) AS models, coalesce(views, 0) AS views, scores,
+       {PREDICTED_SQL} AS predicted, class_name
 FROM test_list LEFT JOIN by_row USING (list_row) LEFT JOIN class_names ON label = {PREDICTED_SQL}
 """
 
@@ -134,8 +139,8 @@ FROM ({ATTEMPTS_SQL}) LEFT JOIN class_names ON label = {PREDICTED_SQL}
 
 def top_n_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on exactly the tenth of all stored outputs with the highest logit for the last class."""
-    scored = _attempts(spark, data_dir).selectExpr("score_id", f"double(get(logits, {CLASSES - 1})) AS score").distinct()
-    return flag_top_n(scored, "score", "score_id", lambda rows: -(-rows // 10))
+    scored = _attempts(spark, data_dir).selectExpr("score_id", f"double(get(logits, {POSITIVE_CLASS})) AS score")
+    return flag_top_n(scored.distinct(), "score", "score_id", lambda rows: -(-rows // 10))
 
 
 TOP_N_FLAGS_SQL = f"""

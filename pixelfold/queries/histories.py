@@ -25,7 +25,8 @@ WITH matched AS (
             '^Fold (\d{1,9}), Epoch (\d{1,9})/(\d{1,9}), lr: (\d+\.\d{7}),tr loss: (?:(\d+\.\d{5})|nan|inf), ' ||
             'val loss: (?:(\d+\.\d{5})|nan|inf),val_acc: (\d+\.\d{4}), val_f1: (\d+\.\d{4}),time: (\d{1,9})' ||
             '(?:, loss: ([A-Za-z]+))?\r?$',
-            ['fold', 'epoch', 'epochs', 'lr', 'train_loss', 'val_loss', 'val_acc', 'val_f1', 'elapsed_s', 'loss_name']) AS v,
+            ['fold', 'epoch', 'epochs', 'lr', 'train_loss', 'val_loss', 'val_acc', 'val_f1', 'elapsed_s', 'loss_name']
+        ) AS v,
         regexp_extract(log_path, '^/weights/([^/]+)/\d{4}-\d\d-\d\d_\d\d:\d\d:\d\d_([^/]+)_fold\d+/log_fold\d+\.txt$',
             ['experiment', 'model']) AS place
     FROM run_logs
@@ -34,15 +35,15 @@ SELECT log_path, line_no, nullif(place.experiment, '') AS experiment, nullif(pla
        v.fold::INT AS fold, v.epoch::INT AS epoch, v.epochs::INT AS epochs, v.lr::DOUBLE AS lr,
        nullif(v.train_loss, '')::DOUBLE AS train_loss, nullif(v.val_loss, '')::DOUBLE AS val_loss,
        v.val_acc::DOUBLE AS val_acc, v.val_f1::DOUBLE AS val_f1, v.elapsed_s::INT AS elapsed_s,
-       nullif(v.loss_name, '') AS loss_name, line_no < max(line_no) OVER (PARTITION BY log_path, v.epoch::INT) AS superseded
+       nullif(v.loss_name, '') AS loss_name,
+       line_no < max(line_no) OVER (PARTITION BY log_path, v.epoch::INT) AS superseded
 FROM matched WHERE v.fold <> ''
 """
 
 HISTORY_SQL = f"""
-SELECT *, {CHECKPOINT_NAME_SQL} AS name,
-       coalesce(max(val_f1) OVER (PARTITION BY log_path ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-           AS previous_best
+SELECT *, {CHECKPOINT_NAME_SQL} AS name, coalesce(max(val_f1) OVER earlier, 0) AS previous_best
 FROM ({PARSE_EPOCH_LOGS_SQL}) WHERE NOT superseded
+WINDOW earlier AS (PARTITION BY log_path ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
 
@@ -51,7 +52,9 @@ def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.with_improvements(_history(spark, data_dir).select("log_path", "epoch", "val_f1"))
 
 
-BEST_EPOCHS_SQL = f"SELECT log_path, epoch, val_f1, previous_best, val_f1 > previous_best AS improved FROM ({HISTORY_SQL})"
+BEST_EPOCHS_SQL = f"""
+SELECT log_path, epoch, val_f1, previous_best, val_f1 > previous_best AS improved FROM ({HISTORY_SQL})
+"""
 
 
 def checkpoint_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,8 @@ WITH by_fold AS (
     SELECT experiment, model, fold, max(val_f1) AS f1, sum(elapsed_s) AS seconds
     FROM ({HISTORY_SQL}) WHERE model IS NOT NULL GROUP BY ALL
 )
-SELECT experiment, model, count(*)::INT AS folds, avg(f1) AS mean_f1, min(f1) AS worst_f1, sum(seconds)::BIGINT AS total_seconds,
+SELECT experiment, model, count(*)::INT AS folds, avg(f1) AS mean_f1, min(f1) AS worst_f1,
+       sum(seconds)::BIGINT AS total_seconds,
        if(count(*) = 5, rank() OVER (PARTITION BY count(*) ORDER BY sum(f1::DECIMAL(18, 4)) DESC), NULL) AS place
 FROM by_fold GROUP BY experiment, model
 """
@@ -116,6 +120,7 @@ by_switch AS (
     SELECT model, switch_epoch, count(*) AS runs, avg(f1) AS mean_f1, max(avg(f1)) OVER (PARTITION BY model) AS peak
     FROM by_log WHERE switch_epoch IS NOT NULL GROUP BY model, switch_epoch
 )
-SELECT * EXCLUDE (peak), row_number() OVER (PARTITION BY model ORDER BY mean_f1 < peak - 1e-12, switch_epoch) = 1 AS chosen
+SELECT * EXCLUDE (peak),
+       row_number() OVER (PARTITION BY model ORDER BY mean_f1 < peak - 1e-12, switch_epoch) = 1 AS chosen
 FROM by_switch
 """

@@ -72,7 +72,7 @@ def predict_with_cutout_tta(spark: SparkSession, data_dir: str, output_dir: str
 
 def predict_ensemble_from_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole ensemble, every model, fold and view, from the image files to the final class names."""
-    file_list, files, weights, names = read_tables(spark, data_dir, "test_list", "image_files", "model_weights", "class_names")
-    networks = load_networks(weights.where("input_size > 0"))
+    file_list, files, names = read_tables(spark, data_dir, "test_list", "image_files", "class_names")
+    networks = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
     scored = inference.predict_with_ensemble(file_list, files, networks, names, Results(spark, output_dir), LIST_ROOT)
     return scored.drop("image_path", "status")

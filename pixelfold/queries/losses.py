@@ -47,7 +47,8 @@ FROM ({USABLE_OUTPUTS_SQL}) WHERE label BETWEEN 0 AND 4
 
 # The bi-tempered loss at t1 = 0.2 of the probabilities q against the target y.
 DIVERGENCE_SQL = """list_sum([
-    y[k] * (pow(y[k] + 1e-10, 0.8) - 1) / 0.8 - y[k] * (pow(q[k], 0.8) - 1) / 0.8 - pow(y[k], 1.8) / 1.8 + pow(q[k], 1.8) / 1.8
+    y[k] * (pow(y[k] + 1e-10, 0.8) - 1) / 0.8 - y[k] * (pow(q[k], 0.8) - 1) / 0.8
+    - pow(y[k], 1.8) / 1.8 + pow(q[k], 1.8) / 1.8
     FOR k IN range(1, len(y) + 1)
 ])"""
 
@@ -116,7 +117,8 @@ FROM ({LABELLED_OUTPUTS_SQL})
 
 def phase_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each validated sample's loss under the loss that its run had in force in that epoch."""
-    return validation.sample_losses(*read_tables(spark, data_dir, "valid_logits", "train_runs"), Results(spark, output_dir))
+    tables = read_tables(spark, data_dir, "valid_logits", "train_runs")
+    return validation.sample_losses(*tables, Results(spark, output_dir))
 
 
 PHASE_LOSS_SQL = f"""
@@ -200,9 +202,11 @@ def tempered_softmax_finite_support(spark: SparkSession, data_dir: str) -> DataF
 TEMPERED_SOFTMAX_FINITE_SUPPORT_SQL = f"""
 WITH counted AS (SELECT *, len([x FOR x IN u IF x > -2])::INT AS effective_classes FROM ({USABLE_OUTPUTS_SQL})),
 halved AS (
-    SELECT *, m + list_avg(list_reduce([[0, 2 - 2 * sqrt(1 / effective_classes)] FOR step IN range(6)], lambda ends, step:
-        if(list_sum([pow(greatest(0, 1 + (x - list_avg(ends)) / 2), 2) FOR x IN u]) < 1,
-           [ends[1], list_avg(ends)], [list_avg(ends), ends[2]]))) AS normaliser
+    SELECT *, m + list_avg(list_reduce(
+        [[0, 2 - 2 * sqrt(1 / effective_classes)] FOR step IN range(6)],
+        lambda ends, step: if(list_sum([pow(greatest(0, 1 + (x - list_avg(ends)) / 2), 2) FOR x IN u]) < 1,
+                              [ends[1], list_avg(ends)], [list_avg(ends), ends[2]])
+    )) AS normaliser
     FROM counted
 )
 SELECT run_id, epoch, row_id, effective_classes, normaliser,
@@ -215,7 +219,8 @@ def tempered_softmax_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tempered probabilities that really sum to one, at temperatures 0.5 and 1.2."""
     outputs = _usable(spark, data_dir)
     cold, hot = (
-        tempered.with_tempered_softmax(outputs.withColumn("t", F.lit(t)), t, steps=None) for t in (FINITE_SUPPORT, HEAVY_TAIL)
+        tempered.with_tempered_softmax(outputs.withColumn("t", F.lit(t)), t, steps=None)
+        for t in (FINITE_SUPPORT, HEAVY_TAIL)
     )
     return cold.unionByName(hot).drop("logits")
 

@@ -18,6 +18,8 @@ from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network, load_networks
 
+SOURCE_SIZE = ("height AS source_height", "width AS source_width")
+CROPPED_SIZE = ("box_height AS height", "box_width AS width")
 BATCHED_SAMPLE = ("row_id", "label", "seq", "batch_no")
 FLIPS = ("plan.transpose AS transposed", "plan.hflip", "plan.vflip")
 MOTION = tuple(f"plan.warp[{at}] AS {name}" for at, name in enumerate(WARP_RANGES))
@@ -60,7 +62,7 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
         resized = pixels.resize(picture, PHOTO_SIZE)
         return resized.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64), zlib.crc32(resized.tobytes())
 
-    files = _files(spark, data_dir).withColumnsRenamed({"height": "source_height", "width": "source_width"})
+    files = _files(spark, data_dir).selectExpr("file_path", *SOURCE_SIZE, "content")
     return images.map_pictures(files, fingerprint, "channel_sums ARRAY<BIGINT>, checksum BIGINT")
 
 
@@ -84,13 +86,13 @@ def flip_transpose_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def center_crop_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central seven eighths of every picture."""
     cropped = _boxed(spark, data_dir, "center_crop")
-    return cropped.selectExpr("file_path", "top_row", "left_col", "box_height AS height", "box_width AS width", "pixels")
+    return cropped.selectExpr("file_path", "top_row", "left_col", *CROPPED_SIZE, "pixels")
 
 
 def random_crop_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducibly placed window of seven eighths of every picture."""
     cropped = _boxed(spark, data_dir, "random_crop")
-    return cropped.selectExpr("file_path", "box_height AS height", "box_width AS width", "top_row", "left_col", "pixels")
+    return cropped.selectExpr("file_path", *CROPPED_SIZE, "top_row", "left_col", "pixels")
 
 
 def cutout_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +104,13 @@ def cutout_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_resized_crop_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box of reproducible random area and aspect from every picture, resized to the network input."""
     cropped = images.augmented(_files(spark, data_dir), {"area_crop": 1, "resize": 1})
-    return cropped.selectExpr("file_path", "height AS source_height", "width AS source_width", "plan.area_crop AS box", "pixels")
+    return cropped.selectExpr("file_path", *SOURCE_SIZE, "plan.area_crop AS box", "pixels")
 
 
 def shift_scale_rotate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture under a reproducible random turn, zoom and shift."""
-    return images.augmented(_files(spark, data_dir), {"warp": 1}).selectExpr("file_path", "height", "width", *MOTION, "pixels")
+    warped = images.augmented(_files(spark, data_dir), {"warp": 1})
+    return warped.selectExpr("file_path", "height", "width", *MOTION, "pixels")
 
 
 def augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +121,9 @@ def augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr(*per_epoch.columns, *FLIPS, "plan.warp IS NOT NULL AS warped", *MOTION)
 
 
-def build_training_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None, epoch: int = 0) -> DataFrame:
+def build_training_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epoch: int = 0
+) -> DataFrame:
     """One epoch of shuffled, augmented and normalised training tensors in batches of 12."""
     tables = read_tables(spark, data_dir, "train_manifest", "image_files")
     batches = tensors.training_batches(*tables, Results(spark, output_dir), TRAIN_ROOT, epoch)
@@ -176,8 +181,10 @@ def linear_head_scores(spark: SparkSession, data_dir: str, model: str = "probe")
 LINEAR_HEAD_SCORES_SQL = f"""
 WITH outputs AS (
     SELECT image_id, fold,
-           [list_dot_product(head[16 * k + 1:16 * k + 16]::DOUBLE[], features) + head_bias[k + 1] FOR k IN range(5)] AS logits
+           [list_dot_product(head[16 * k + 1:16 * k + 16]::DOUBLE[], features) + head_bias[k + 1]
+            FOR k IN range(5)] AS logits
     FROM (SELECT *, 'probe' AS model FROM ({MEAN_POOL_FEATURES_SQL})) JOIN model_weights USING (model)
 )
-SELECT *, [1 / (1 + exp(-x)) FOR x IN logits] AS scores, list_position(logits, list_max(logits)) - 1 AS predicted FROM outputs
+SELECT *, [1 / (1 + exp(-x)) FOR x IN logits] AS scores, list_position(logits, list_max(logits)) - 1 AS predicted
+FROM outputs
 """

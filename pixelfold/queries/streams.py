@@ -34,7 +34,8 @@ FROM ({LABELLED_OUTPUTS_SQL}) JOIN ({EPOCH_F1_SQL}) USING (run_id, epoch) GROUP
 
 def stream_ensemble_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every test image's ensemble prediction current while views, models and retries arrive."""
-    return scoring.ensemble_predictions(stream_table(spark, data_dir, "view_logits"), Results(spark, output_dir)).drop("models")
+    attempts = stream_table(spark, data_dir, "view_logits")
+    return scoring.ensemble_predictions(attempts, Results(spark, output_dir)).drop("models")
 
 
 STREAM_ENSEMBLE_SCORES_SQL = f"""

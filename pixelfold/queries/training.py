@@ -40,7 +40,8 @@ def _held_out_losses(spark: SparkSession, data_dir: str, output_dir: str | None,
     config = replace(HEAD, first_loss=loss_name, **ONE_LOSS)
     outputs = heads.cross_validate(*_on_features(spark, data_dir, output_dir), config)
     loss = named_loss(loss_name, "log_probs", "label").alias("loss")
-    return outputs.withColumn("log_probs", log_softmax("logits")).select("row_id", "label", "fold", "logits", loss, "predicted")
+    scored = outputs.withColumn("log_probs", log_softmax("logits"))
+    return scored.select("row_id", "label", "fold", "logits", loss, "predicted")
 
 
 def train_cross_validated(
@@ -74,7 +75,8 @@ def finetune_pretrained_backbones(
     """
     pretrained = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
     config = config or TrainConfig(epochs=4, switch_epoch=2, smoothing=0.1)
-    history = networks.fine_tune(*_on_images(spark, data_dir), pretrained, Results(spark, output_dir), TRAIN_ROOT, config)
+    tables, results = _on_images(spark, data_dir), Results(spark, output_dir)
+    history = networks.fine_tune(*tables, pretrained, results, TRAIN_ROOT, config)
     return history.drop("attempt", "elapsed_s")
 
 
@@ -82,7 +84,8 @@ def train_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str
     """A cross-validation of linear heads that stops after epoch 3 and is started again from its files."""
     job = *_on_features(spark, data_dir, output_dir), HEAD
     heads.cross_validate_resumably(*job, stop_after_epoch=3)
-    return heads.cross_validate_resumably(*job).select("fold", "epoch", "attempt", "loss_name", "val_loss", "macro_f1", "saved")
+    history = heads.cross_validate_resumably(*job)
+    return history.select("fold", "epoch", "attempt", "loss_name", "val_loss", "macro_f1", "saved")
 
 
 def head_momentum_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.out_of_fold(_outputs(spark, data_dir), read_table(spark, data_dir, "train_runs").where("in_ensemble"))
+    members = read_table(spark, data_dir, "train_runs").where("in_ensemble")
+    return evaluation.out_of_fold(_outputs(spark, data_dir), members)
 
 
 def register_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def register_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGISTER_RUNS_SQL = """
 SELECT run_id,
-       strftime(make_timestamp(epoch_us(started_at)), '%Y-%m-%d_%H:%M:%S') || '_' || model || '_fold' || fold AS run_folder,
+       strftime(make_timestamp(epoch_us(started_at)), '%Y-%m-%d_%H:%M:%S_') || model || '_fold' || fold AS run_folder,
        [name FOR name IN [
            if(backend IN ('pil', 'cv2'), NULL, 'backend'),
            if(first_loss IN ('SCE', 'CE', 'Label', 'BTLL'), NULL, 'first_loss'),
@@ -67,17 +68,20 @@ FROM train_runs
 
 def validate_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every epoch's validation loss, as a mean of batch means under the loss in force, accuracy and macro-F1."""
-    return validation.validate_epochs(*read_tables(spark, data_dir, "valid_logits", "train_runs"), Results(spark, output_dir))
+    tables = read_tables(spark, data_dir, "valid_logits", "train_runs")
+    return validation.validate_epochs(*tables, Results(spark, output_dir))
 
 
 VALIDATE_EPOCHS_SQL = f"""
 WITH batched AS (
     SELECT *, (row_number() OVER (PARTITION BY run_id, epoch ORDER BY sample_no, row_id) - 1) // 32 AS batch
-    FROM ({PHASE_LOSS_SQL}) JOIN (SELECT DISTINCT run_id, epoch, row_id, sample_no FROM valid_logits) USING (run_id, epoch, row_id)
+    FROM ({PHASE_LOSS_SQL})
+    JOIN (SELECT DISTINCT run_id, epoch, row_id, sample_no FROM valid_logits) USING (run_id, epoch, row_id)
 ),
 batches AS (SELECT run_id, epoch, loss_name, batch, avg(loss) AS loss FROM batched GROUP BY ALL),
 epochs AS (SELECT run_id, epoch, loss_name, avg(loss) AS val_loss FROM batches GROUP BY ALL)
-SELECT run_id, epoch, samples, loss_name, val_loss, accuracy, macro_f1 FROM epochs JOIN ({EPOCH_F1_SQL}) USING (run_id, epoch)
+SELECT run_id, epoch, samples, loss_name, val_loss, accuracy, macro_f1
+FROM epochs JOIN ({EPOCH_F1_SQL}) USING (run_id, epoch)
 """
 
 
@@ -214,10 +218,12 @@ PREDICTED_SQL = "list_position(scores, list_max(scores)) - 1"
 
 ENSEMBLE_SUBSET_METRICS_SQL = f"""
 WITH RECURSIVE by_model AS (
-    SELECT row_id, label, model, {MEAN_SCORES_SQL} AS scores FROM ({OUT_OF_FOLD_PREDICTIONS_SQL}) GROUP BY row_id, label, model
+    SELECT row_id, label, model, {MEAN_SCORES_SQL} AS scores FROM ({OUT_OF_FOLD_PREDICTIONS_SQL}) GROUP BY 1, 2, 3
 ),
 models AS (SELECT DISTINCT model FROM by_model),
-subsets(names) AS (SELECT [model] FROM models UNION ALL SELECT names || [model] FROM subsets JOIN models ON model > names[-1]),
+subsets(names) AS (
+    SELECT [model] FROM models UNION ALL SELECT names || [model] FROM subsets JOIN models ON model > names[-1]
+),
 averaged AS (
     SELECT array_to_string(names, '+') AS members, label, {MEAN_SCORES_SQL} AS scores
     FROM subsets JOIN by_model ON list_contains(names, model)

@@ -62,7 +62,8 @@ def load_exported(
     folder = Folder(spark, parent or ".")
     if folder.size(name) > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is larger than the {MAX_MODEL_BYTES} bytes that are sent to every executor")
-    network = ExportedNetwork(model, fold, input_size, grey, classes, spark.sparkContext.broadcast(folder.read_bytes(name)))
+    graph = spark.sparkContext.broadcast(folder.read_bytes(name))
+    network = ExportedNetwork(model, fold, input_size, grey, classes, graph)
     trial = replace(network)
     shape = trial.logits(trial.inputs([np.zeros((1, 1, 3), np.uint8)])).shape
     if shape != (1, classes):

@@ -17,7 +17,7 @@ def _plain_path(uri: str) -> Column:
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder, with its bytes as they are."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(_plain_path("path").alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
+    return files.select(_plain_path("path").alias("file_path"), F.expr("modificationTime AS modified_at"), "content")
 
 
 def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:

@@ -30,7 +30,8 @@ def train_loss_windows(
 ) -> DataFrame:
     """Keep each run's throughput and mean training loss per window of ``logged_at`` in ``windows``."""
     loss = F.when(is_finite("loss"), F.col("loss")).alias("loss")
-    steps = batch_losses.select(*EPOCH, "batch_no", "batch_rows", loss, "logged_at").dropDuplicates([*EPOCH, "batch_no"])
+    step = [*EPOCH, "batch_no"]
+    steps = batch_losses.select(*step, "batch_rows", loss, "logged_at").dropDuplicates(step)
     figures = (
         "count(*) AS batches",
         "sum(batch_rows) AS samples",

@@ -1,5 +1,6 @@
 """Starting a stream with the settings that its state needs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,18 +18,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself. A stream copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def run(writer: DataStreamWriter, results: Results, every: str | None = None) -> None:

@@ -1,5 +1,7 @@
 """Scoring images and averaging model outputs as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pixelfold.defaults import CLASSES
@@ -32,6 +34,5 @@ def ensemble_predictions(
 ) -> DataFrame:
     """Keep each list row's ensemble scores in ``predictions``. A newer attempt at a view replaces the older one."""
     usable = accepted(view_logits, logit_checks(classes)).select(*VIEW, *ATTEMPT_ORDER, "logits")
-    return keep_summary(
-        usable, view_table(results), lambda views: ensemble_scores(views, classes=classes), results, "predictions", every
-    )
+    average = partial(ensemble_scores, classes=classes)
+    return keep_summary(usable, view_table(results), average, results, "predictions", every)

@@ -78,8 +78,8 @@ class Block:
             plans = self.rows["plan"].to_pylist() if augmented else [{}] * len(self.rows)
             stored = zip(self.rows["pixels"].to_pylist(), self["height"], self["width"])
             pictures = (np.frombuffer(levels, np.uint8).reshape(height, width, -1) for levels, height, width in stored)
-            sized = [pixels.apply_plan(picture, (plan | {"resize": size}).items()) for picture, plan in zip(pictures, plans)]
-            self._inputs[size, augmented] = patches(np.stack(sized))
+            steps = ((plan | {"resize": size}).items() for plan in plans)
+            self._inputs[size, augmented] = patches(np.array(list(map(pixels.apply_plan, pictures, steps))))
         return self._inputs[size, augmented]
 
 

@@ -23,6 +23,9 @@ from pixelfold.training.sums import Sums, sum_over
 # The fold of a model that trains on all samples.
 NO_FOLD = -1
 
+# Every task returns a full set of sums, so a pass has no more tasks than keep the cores evenly busy.
+TASKS_PER_CORE = 4
+
 # Grey tensors are not standardised, so a fresh grey stem assumes levels of about this mean and spread.
 GREY_MEAN, GREY_SPREAD = 0.45, 0.225
 
@@ -86,8 +89,9 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterato
     config = runs[0].config
     if differing := [name for name in SHARED_OPTIONS if len({getattr(run.config, name) for run in runs}) > 1]:
         raise ValueError(f"runs that train together must agree on {differing}")
-    partitions = samples.rdd.getNumPartitions()
-    sums = None
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    partitions = min(samples.rdd.getNumPartitions(), TASKS_PER_CORE * cores)
+    samples, sums = samples.coalesce(TASKS_PER_CORE * cores), None
     for epoch in range(len(runs[0].history), config.epochs):
         if all(run.settled for run in runs):
             return
@@ -188,8 +192,8 @@ def _record(run: Run, attempt: int, rate: float, step_losses: Sequence, sums: Su
     saved = macro_f1 > max((record.macro_f1 for record in run.history), default=0.0)
     if saved or run.best is None:
         run.best = run.network
-    loss_name = run.config.loss_at(epoch)
-    run.history.append(EpochRecord(epoch, attempt, loss_name, rate, train_loss, val_loss, accuracy, macro_f1, saved, elapsed))
+    figures = train_loss, val_loss, accuracy, macro_f1
+    run.history.append(EpochRecord(epoch, attempt, run.config.loss_at(epoch), rate, *figures, saved, elapsed))
 
 
 def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

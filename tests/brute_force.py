@@ -103,8 +103,9 @@ def manifest_samples(data_dir):
 
 def image_samples(data_dir):
     """(row_id, label, picture) of the samples with a readable file, by row_id."""
-    located = ((row, label, posixpath.join("/DATA/train_images", name)) for row, name, label in manifest_samples(data_dir))
-    return [(row, label, pictures(data_dir)[path]) for row, label, path in located if path in pictures(data_dir)]
+    files, samples = pictures(data_dir), manifest_samples(data_dir)
+    located = ((row, label, posixpath.join("/DATA/train_images", name)) for row, name, label in samples)
+    return [(row, label, files[path]) for row, label, path in located if path in files]
 
 
 @cache
@@ -217,6 +218,25 @@ def class_names(data_dir):
     return {row["label"]: row["class_name"] for row in table(data_dir, "class_names")}
 
 
+def outcome(data_dir, path, score):
+    """Status, scores, predicted class and class name of a path."""
+    status = file_status(data_dir, path)
+    if status != "ok":
+        return status, None, None, None
+    scores = score(pictures(data_dir)[path])
+    return status, scores.tolist(), int(scores.argmax()), class_names(data_dir).get(scores.argmax())
+
+
+def scorer(data_dir, model, fold=0):
+    weights = network(data_dir, model, fold)
+    return lambda picture: sigmoid(logits(weights, picture))
+
+
+def listed_outcomes(data_dir, score):
+    paths = sorted(list_paths(data_dir).items())
+    return [(row, path, *outcome(data_dir, path, score)) for row, path in paths]
+
+
 def macro_f1(labels, predictions):
     labels, predictions = list(labels), list(predictions)
     hits = [label for label, predicted in zip(labels, predictions) if label == predicted]

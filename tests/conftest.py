@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,17 @@ from pyspark.sql import SparkSession
 from pixelfold.sources.results import Results
 from tests import odd_tables
 
+OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
+        # Test queries are too short to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone that is 45 minutes off the hour shows up any reliance on UTC.
@@ -62,3 +67,18 @@ def many_partitions(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Check a test's ``name`` parameter. Small queries mostly wait, so the first case runs all selected ones."""
+
+    def run(check):
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, case.callspec.params["name"])
+        request.node.stash[OUTCOME].result()
+
+    return run

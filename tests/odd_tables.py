@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. Everything in them, damaged files and logs included, is made up for the tests."""
+"""Small input tables full of odd rows. All of it, damaged files and logs included, is made up for the tests."""
 
 import math
 import random
@@ -29,7 +29,8 @@ ARROW_TYPES = {
 }
 
 BAD_LOGITS = [None, [], [1, 2, 3, 4], [1, 2, 3, 4, 5, 6], [1, None, 3, 4, 5], [math.nan] * 5, [0, 0, 0, 0, -math.inf]]
-EXTREME_LOGITS = [[0] * 5, [2, 2, 1, 2, 2], [-0.0, 0, -1, -1, 0], [3000, -3000, 0, 2999, -3000], [-900, -901, -902, -903, 4000]]
+TIED_LOGITS = [[0] * 5, [2, 2, 1, 2, 2], [-0.0, 0, -1, -1, 0]]
+EXTREME_LOGITS = [*TIED_LOGITS, [3000, -3000, 0, 2999, -3000], [-900, -901, -902, -903, 4000]]
 
 
 def arrow_table(name, rows):
@@ -96,25 +97,29 @@ def _image_files():
     sound += [encode_png(levels(10, 12, step), colour, (4, 1, 3)) for colour, step in ((0, 1), (4, 2), (6, 4))]
     sound.append(encode_png(levels(10, 12, 1) % 7, 3, (2, 0), palette=levels(1, 7)))
     files = {f"p{at}.png": content for at, content in enumerate(sound)}
-    files |= {"é 畑.png": sound[6], "cut.png": sound[8][:2000], "header_only.png": sound[6][:33], "torn.png": sound[6][:32]}
+    files |= {"é 畑.png": sound[6], "cut.png": sound[8][:2000]}
+    files |= {"header_only.png": sound[6][:33], "torn.png": sound[6][:32]}
     files |= {"null.png": None, "empty.png": b"", "text.png": b"<html>made-up error page instead of an image</html>"}
     rows = [(f"/DATA/train_images/{name}", START, content) for name, content in files.items()]
     return [*rows, ("/elsewhere/q.png", START, sound[7]), ("/DATA/root.png", START, sound[4])]
 
 
 def _csv_lines():
+    refusals = [",1", "a,5", "a,", "a,\t1", "a,01", "a", "a,1,x"]
+    quoted = ['1,"a ""b"", c",p1.png\r', "", None, "\r", '"3","","x,""y"".png"', '1,"open,a']
     manifests = {
-        "plain": ["image_id,label", "p1.png,0", "p1.png,2", "new.png, 4 ", ",1", "a,5", "a,", "a,\t1", "a,01", "a", "a,1,x"],
-        "marked": ["﻿label,\"no,te\",image_id\r", '1,"a ""b"", c",p1.png\r', "", None, "\r", '"3","","x,""y"".png"', '1,"open,a'],
+        "plain": ["image_id,label", "p1.png,0", "p1.png,2", "new.png, 4 ", *refusals],
+        "marked": ['\N{BYTE ORDER MARK}label,"no,te",image_id\r', *quoted],
         "twice": ["label,image_id,label", "2,p3.png,9", "label,image_id,label", '0,"",0', f'1,"{"long, " * 4000}",1'],
         "Upper": ["image_id,label", "new.png,1", "p4.png,3"],
         "wrong": ["Image_id,label", "p5.png,1"],
         "open": ['"image_id,label', "p5.png,1"],
         "headless": ["", "image_id,label", "p5.png,1"],
     }
+    marked, malformed = "\N{BYTE ORDER MARK}train_images,p1.png\r", ["train_images,", "a,b,c", '"open,b']
     file_lists = {
-        "list": ["﻿train_images,p1.png\r", "", ",root.png", "train_images/,p2.png", "x,/elsewhere/q.png", None, "one"],
-        "a: b/list": ["train_images,", "a,b,c", '"open,b', '"train_images","é 畑.png"', "train_images,text.png", " a , b "],
+        "list": [marked, "", ",root.png", "train_images/,p2.png", "x,/elsewhere/q.png", None, "one"],
+        "a: b/list": [*malformed, '"train_images","é 畑.png"', "train_images,text.png", " a , b "],
         "blank": ["", "\r"],
     }
     rows = []
@@ -131,7 +136,8 @@ def _feature_maps(draw):
 
     shapes = [(1, 1), (2, 3), (3, 2), (4, 4)]
     rows = [(f"p{at}.png", h, w, values(16 * h * w)) for at, (h, w) in enumerate(shapes * 4)]
-    broken = [(None, 1, values(16)), (1, 1, None), (1, 1, values(15)), (-1, -1, values(16)), (0, 3, []), (2**30, 2**30, [])]
+    broken = [(None, 1, values(16)), (1, 1, None), (1, 1, values(15)), (-1, -1, values(16))]
+    broken += [(0, 3, []), (2**30, 2**30, [])]
     broken += [(1, 1, [*values(15), flaw]) for flaw in (None, math.nan, math.inf)]
     return [(*row, START) for row in rows + [(f"broken{at}.png", *rest) for at, rest in enumerate(broken)]]
 
@@ -153,13 +159,14 @@ def _valid_logits(draw):
     # Run 7 is never right, and run 8 improves five times and then repeats its score over exactly two batches.
     rows += [(7, epoch, 0, 0, 1, None, [5, 0, 0, 0, 0], START) for epoch in range(2)]
     for epoch, row in product(range(7), range(64)):
-        rows.append((8, epoch, row, -row, 0, None, [row <= min(epoch, 4) and 1.0 or 0.0, 0.5, 0, 0, 0], START))
+        rows.append((8, epoch, row, -row, 0, None, [float(row <= min(epoch, 4)), 0.5, 0, 0, 0], START))
     return rows
 
 
 def _view_logits(draw):
     rows = []
-    for row, model, fold, view in product([-6, -3, 0, 3, 6, 500], ["alder_net", "Alder_net", "birch_wide_2", "é"], range(2), range(4)):
+    models = ["alder_net", "Alder_net", "birch_wide_2", "é"]
+    for row, model, fold, view in product([-6, -3, 0, 3, 6, 500], models, range(2), range(4)):
         for _ in range(draw.choice([0, 1, 1, 2, 3]) * (row != 3 or model != "é")):
             rows.append((row, model, fold, view, _logits(draw), START + timedelta(hours=draw.randrange(3))))
     rows += [(9, "alder_net", 0, 0, None, START), (12, "alone", 0, 0, [1, 1, 1, 1, 1], START)]
@@ -169,9 +176,11 @@ def _view_logits(draw):
 def _batch_losses(draw):
     rows = []
     for run, epoch, batch in product([1, 2, 3, 5, 8, 99], [0, 1, 2, 1200], range(0, 21, 3)):
-        loss = draw.choice([None, math.nan, math.inf]) if draw.random() < 0.2 or (run, epoch) == (2, 1) else draw.random()
+        failed = draw.random() < 0.2 or (run, epoch) == (2, 1)
+        loss = draw.choice([None, math.nan, math.inf]) if failed else draw.random()
         logged_at = START + timedelta(minutes=draw.choice([0, 0.002, 9, 31, -3 * 24 * 60]))
-        rows.append((run, epoch, batch, draw.choice([12, 12, 5, 0]), loss, draw.random() / 1000, draw.choice([None, 40, 2**31 - 1]), logged_at))
+        size, rate, elapsed = draw.choice([12, 12, 5, 0]), draw.random() / 1000, draw.choice([None, 40, 2**31 - 1])
+        rows.append((run, epoch, batch, size, loss, rate, elapsed, logged_at))
     return rows
 
 
@@ -191,13 +200,17 @@ def _run_logs(draw):
             logs[path] = [epoch_line(fold, epoch, best * (epoch == 2), 4, ending=endings[epoch]) for epoch in range(4)]
     regular = "/weights/x/2025-01-02_03:04:05_m_fold0/log_fold0.txt"
     good = epoch_line(0, 1, 0.5)
+    restarts = [(0, 0.2), (1, 0.9), (1, 0.8), (1, 0.1), (2, 0.2), ("002", 0.3)]
+    far_apart = [5, 998, 999, 1000, 40000, 70000, 999999999]
+    near_misses = [good[:-12], good + "\n", good + " ", good + "\r\r", good.lower(), good.replace("1/", "１/")]
+    endings = ["", ", loss: CE", "", ", loss: ce", ", loss: CE"]
     logs |= {
-        "restarted": [epoch_line(1, epoch, f1) for epoch, f1 in [(0, 0.2), (1, 0.9), (1, 0.8), (1, 0.1), (2, 0.2), ("002", 0.3)]],
+        "restarted": [epoch_line(1, epoch, f1) for epoch, f1 in restarts],
         "zero": [epoch_line(0, epoch, 0, loss=loss) for epoch, loss in enumerate(["nan", "inf"])],
-        "long": [epoch_line(2, epoch, at / 10, 5) for at, epoch in enumerate([5, 998, 999, 1000, 40000, 70000, 999999999])],
+        "long": [epoch_line(2, epoch, at / 10, 5) for at, epoch in enumerate(far_apart)],
         "dip": [epoch_line(2, epoch, f1, 10**8) for epoch, f1 in [(1, 0.8), (40000, 0.3), (70000, 0.5), (70001, 0.9)]],
-        "foreign": [None, "", good[:-12], good + "\n", good + " ", good + "\r\r", good.lower(), good.replace("1/", "١/"), "x" * 9000],
-        regular: [epoch_line(0, at, 0.5, ending=end) for at, end in enumerate(["", ", loss: CE", "", ", loss: ce", ", loss: CE"])],
+        "foreign": [None, "", *near_misses, "x" * 9000],
+        regular: [epoch_line(0, epoch, 0.5, ending=ending) for epoch, ending in enumerate(endings)],
         regular + ".bak": [epoch_line(0, 0, 0.4, ending=", loss: A"), epoch_line(0, 1, 0.4, ending=", loss: B")],
     }
     return [(path, at, line, START) for path, lines in logs.items() for at, line in enumerate(lines, start=1)]
@@ -225,6 +238,7 @@ def _weights(draw):
     def values(count):
         return [draw.gauss(0, 0.4) for _ in range(count)]
 
-    members = [("alder_net", 0, 16), ("alder_net", 1, 16), ("birch_wide_2", 0, 32), ("cedar_patch", 0, 8), ("dogwood-s", 0, 16)]
+    members = [("alder_net", 0, 16), ("alder_net", 1, 16)]
+    members += [("birch_wide_2", 0, 32), ("cedar_patch", 0, 8), ("dogwood-s", 0, 16)]
     networks = [(*member, values(192), values(16), values(80), values(5)) for member in members]
     return networks + [("probe", fold, 0, [], [], values(80), values(5)) for fold in (3, 1)]

@@ -17,7 +17,8 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def manifest_of(spark, labels):
-    return local_frame(spark, [(row, f"{row}.png", label) for row, label in enumerate(labels)], SCHEMAS["train_manifest"])
+    rows = [(row, f"{row}.png", label) for row, label in enumerate(labels)]
+    return local_frame(spark, rows, SCHEMAS["train_manifest"])
 
 
 def test_shuffles_are_well_mixed_permutations(spark, data_dir):
@@ -73,7 +74,8 @@ def test_small_classes_draw_a_warning_and_only_small_classes_a_refusal(spark, re
 
 
 def test_a_manifest_may_be_a_csv_file(spark, results, tmp_path):
-    lines = ["﻿note,label,image_id\r", *(f'"a, b",3,{row}.png\r' for row in range(5)), "", "x,three,5.png", "x,1", "x,1,"]
+    sound = [f'"a, b",3,{row}.png\r' for row in range(5)]
+    lines = ["\N{BYTE ORDER MARK}note,label,image_id\r", *sound, "", "x,three,5.png", "x,1", "x,1,"]
     (tmp_path / "train.csv").write_text("\n".join(lines), "utf-8")
     prepared = manifests.prepare_manifest(str(tmp_path / "train.csv"), results, "/photos")
     assert sorted(row[:3] for row in prepared.collect()) == [(row, f"/photos/{row}.png", 3) for row in range(5)]
@@ -84,7 +86,8 @@ def test_a_manifest_may_be_a_csv_file(spark, results, tmp_path):
 def test_a_manifest_with_wrong_columns_or_types_is_refused(spark, results, tmp_path):
     (tmp_path / "train.csv").write_text("image_id,grade\na.png,1\n")
     good = manifest_of(spark, [0] * 5)
-    for source in (str(tmp_path / "train.csv"), good.drop("label"), good.withColumn("label", good.label.cast("string"))):
+    text_labels = good.withColumn("label", good.label.cast("string"))
+    for source in (str(tmp_path / "train.csv"), good.drop("label"), text_labels):
         with pytest.raises(ValueError, match="label"):
             manifests.prepare_manifest(source, results, "/photos")
     assert not Path(results.path).exists()
@@ -94,13 +97,14 @@ def test_delivered_lines_are_either_accepted_or_quarantined_with_their_text(spar
     judged = queries.read_manifest_files(spark, odd_dir, results.path)
     accepted, quarantine = results.read("accepted"), results.read("quarantine")
     assert_same_rows(rows_of(accepted.drop("received_at")), rows_of(judged.where("status = 'ok'").drop("status")))
-    assert_same_rows(rows_of(quarantine.drop("line")), rows_of(judged.where("status != 'ok'").drop("image_id", "label")))
+    assert_same_rows(rows_of(quarantine.drop("line")), [row[:3] for row in rows_of(judged.where("status != 'ok'"))])
     assert ("/inbox/marked.csv", 7, "malformed", '1,"open,a') in rows_of(quarantine)
 
 
 def test_malformed_list_lines_are_quarantined(spark, odd_dir, results):
     queries.read_file_lists(spark, odd_dir, results.path)
-    assert sorted(row.line for row in results.read("quarantine").collect()) == ['"open,b', "a,b,c", "one", "train_images,"]
+    refused = sorted(row.line for row in results.read("quarantine").collect())
+    assert refused == ['"open,b', "a,b,c", "one", "train_images,"]
 
 
 def test_deliveries_merge_alike_in_any_order_and_any_number_of_times(spark, odd_dir, results):

@@ -9,8 +9,8 @@ from pixelfold.sources import exported
 from pixelfold.sources.tables import read_tables
 from pixelfold.sources.weights import load_network
 from tests import brute_force
+from tests.brute_force import listed_outcomes, scorer
 from tests.compare import assert_same_rows, rows_of
-from tests.test_inference import listed_outcomes, scorer
 
 pytest.importorskip("onnxruntime")
 
@@ -23,10 +23,12 @@ def message(*fields):
     def varint(number):
         return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
 
-    return b"".join(
-        varint(8 * number) + varint(value) if isinstance(value, int) else varint(8 * number + 2) + varint(len(value)) + value
-        for number, value in fields
-    )
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(8 * number) + varint(value)
+        return varint(8 * number + 2) + varint(len(value)) + value
+
+    return b"".join(field(*pair) for pair in fields)
 
 
 @pytest.fixture
@@ -48,7 +50,8 @@ def colour_scores(picture):
 
 
 def test_an_exported_network_scores_alone_and_in_an_ensemble(spark, odd_dir, results, model_file):
-    file_list, files, weights, names = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights", "class_names")
+    file_list, files = read_tables(spark, odd_dir, "test_list", "image_files")
+    weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
     network = exported.load_exported(spark, model_file, "colours", input_size=33)
     alone = inference.predict_list(file_list, files, network, names, results, LIST_ROOT)
     assert_same_rows(rows_of(alone), listed_outcomes(odd_dir, colour_scores), 1e-5)

@@ -19,27 +19,10 @@ from pixelfold.runtime import local_frame
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network
 from tests import brute_force
+from tests.brute_force import listed_outcomes, outcome, scorer
 from tests.compare import assert_same_rows, csv_lines, rows_of, run_sql
 
 
-def outcome(data_dir, path, score):
-    """Status, scores, predicted class and class name of a path."""
-    status = brute_force.file_status(data_dir, path)
-    if status != "ok":
-        return status, None, None, None
-    scores = score(brute_force.pictures(data_dir)[path])
-    return status, scores.tolist(), int(scores.argmax()), brute_force.class_names(data_dir).get(scores.argmax())
-
-
-def scorer(data_dir, model, fold=0):
-    weights = brute_force.network(data_dir, model, fold)
-    return lambda picture: brute_force.sigmoid(brute_force.logits(weights, picture))
-
-
-def listed_outcomes(data_dir, score):
-    return [(row, path, *outcome(data_dir, path, score)) for row, path in sorted(brute_force.list_paths(data_dir).items())]
-
-
 def test_list_scores_names_and_problems(spark, data_dir, results):
     expected = listed_outcomes(data_dir, scorer(data_dir, "alder_net"))
     assert_same_rows(rows_of(queries.predict_test_list(spark, data_dir, results.path)), expected)
@@ -98,7 +81,8 @@ def test_debug_run_agrees_with_a_full_run(spark, data_dir):
 
 
 def test_debug_run_takes_the_lowest_list_rows(spark, odd_dir):
-    file_list, files, weights, names = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights", "class_names")
+    file_list, files = read_tables(spark, odd_dir, "test_list", "image_files")
+    weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
     scored = inference.predict_first_rows(file_list, files, load_network(weights, "alder_net", 0), names, LIST_ROOT, 3)
     assert sorted(rows_of(scored.select("list_row", "seq"))) == [(-6, 0), (-3, 1), (0, 2)]
 
@@ -117,7 +101,8 @@ def test_delivered_lists_get_one_csv_each(spark, data_dir, results):
 
 
 def test_complete_lists_are_skipped_and_a_grown_list_is_redone(spark, odd_dir, results):
-    lines, files, weights, names = read_tables(spark, odd_dir, "csv_lines", "image_files", "model_weights", "class_names")
+    lines, files = read_tables(spark, odd_dir, "csv_lines", "image_files")
+    weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
     job = files, load_network(weights, "dogwood-s", 0), names, results, LIST_ROOT
     inference.predict_deliveries(lines.where("csv_path != '/inbox/list.csv' OR line_no < 4"), *job)
     inference.predict_deliveries(lines, *job)
@@ -153,14 +138,18 @@ def test_resuming_ignores_half_written_output_and_repeats_nothing(spark, odd_dir
 @pytest.mark.parametrize("rows", [1, 2])
 def test_the_shortest_lists_resume_too(spark, odd_dir, results, rows):
     file_list, files, weights = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights")
-    job = file_list.where(f"list_row < {3 * rows - 6}"), files, load_network(weights, "alder_net", 0), results, LIST_ROOT
+    shortened = file_list.where(f"list_row < {3 * rows - 6}")
+    job = shortened, files, load_network(weights, "alder_net", 0), results, LIST_ROOT
     inference.predict_in_chunks(*job, stop_after_chunks=1)
     assert sorted(row.attempt for row in inference.predict_in_chunks(*job).collect()) == [1, 2][:rows]
 
 
 @pytest.mark.parametrize(
     ("query", "model", "recipe"),
-    [(queries.predict_with_tta, "alder_net", "random_crop"), (queries.predict_with_cutout_tta, "birch_wide_2", "cutout")],
+    [
+        (queries.predict_with_tta, "alder_net", "random_crop"),
+        (queries.predict_with_cutout_tta, "birch_wide_2", "cutout"),
+    ],
 )
 def test_views_are_scored_and_averaged(spark, data_dir, query, model, recipe):
     pictures, paths, score = brute_force.pictures(data_dir), brute_force.list_paths(data_dir), scorer(data_dir, model)
@@ -173,8 +162,8 @@ def test_views_are_scored_and_averaged(spark, data_dir, query, model, recipe):
     for row, path in paths.items():
         if path in pictures:
             views = np.array([score(apply_plan(pictures[path], plans[path, view])) for view in range(4)])
-            mean = views.mean(axis=0)
-            expected.append((row, int(score(pictures[path]).argmax()), views.tolist(), mean.tolist(), int(mean.argmax())))
+            plain, mean = score(pictures[path]), views.mean(axis=0)
+            expected.append((row, int(plain.argmax()), views.tolist(), mean.tolist(), int(mean.argmax())))
     assert_same_rows(rows_of(query(spark, data_dir)), expected)
     if len(expected) >= 80 and recipe == "random_crop":
         assert fmean(row[1] != row[-1] for row in expected) <= 0.2
@@ -191,7 +180,8 @@ def test_ensemble_weighs_models_alike_whatever_their_folds(spark, request, resul
 
     def score(picture):
         views = picture, np.fliplr(picture), np.flipud(picture), picture.transpose(1, 0, 2)
-        return np.mean([np.mean([[fold(view) for view in views] for fold in folds], (0, 1)) for folds in members.values()], 0)
+        by_model = [np.mean([fold(view) for view in views for fold in folds], axis=0) for folds in members.values()]
+        return np.mean(by_model, axis=0)
 
     expected = [(row[0], *row[3:]) for row in listed_outcomes(data_dir, score)]
     assert_same_rows(rows_of(queries.predict_ensemble_from_images(spark, data_dir, results.path)), expected)

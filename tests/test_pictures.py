@@ -45,7 +45,8 @@ def test_decoding(spark, data_dir, results):
             expected.append((path, "unreadable", None, None, None, None))
         else:
             picture, rows = decoded
-            expected.append((path, "ok" if rows == len(picture) else "truncated", *picture.shape[:2], rows, picture.tobytes()))
+            status = "ok" if rows == len(picture) else "truncated"
+            expected.append((path, status, *picture.shape[:2], rows, picture.tobytes()))
     assert_same_rows(rows_of(queries.decode_images_rgb(spark, data_dir, results.path)), expected)
     assert_same_rows(rows_of(results.read("quarantine")), [row[:2] for row in expected if row[1] == "unreadable"])
 
@@ -148,7 +149,8 @@ def test_area_crops_have_the_distribution_of_the_first_fitting_draw(spark):
     simulated = np.round(np.sqrt([areas / aspects, areas * aspects])).T
     simulated = simulated[(simulated <= (600, 800)).all(axis=1)]
     boxes = np.array([plan.area_crop for plan in plans(spark, {"area_crop": 1}, 600, 800)])
-    assert (abs(boxes[:, 2:].mean(axis=0) - simulated.mean(axis=0)) < 5 * simulated.std(axis=0) / len(boxes) ** 0.5).all()
+    errors = simulated.std(axis=0) / len(boxes) ** 0.5
+    assert (abs(boxes[:, 2:].mean(axis=0) - simulated.mean(axis=0)) < 5 * errors).all()
     assert looks_uniform((boxes[:, 0] + 0.5) / (601 - boxes[:, 2]), 0, 1)
 
 
@@ -177,20 +179,23 @@ def test_augment_plan_draws_independently(spark, data_dir):
     assert sorted(row[:3] for row in rows) == [(row, epoch, name) for row, name, _ in samples for epoch in range(10)]
     flags = {row[:2]: row[3:7] for row in rows}
     repeats = sum(flags[row, epoch] == flags.get((row, epoch - 1)) for row, epoch in flags)
-    for found, among in [*((count, len(rows)) for count in Counter(flags.values()).values()), (repeats, 0.9 * len(rows))]:
+    combinations = [(count, len(rows)) for count in Counter(flags.values()).values()]
+    assert len(combinations) == 16
+    for found, among in [*combinations, (repeats, 0.9 * len(rows))]:
         assert abs(found - among / 16) < 5 * math.sqrt(among * 15 / 256)
     assert {row[7:] for row in rows if not row.warped} == {(None,) * 4}
     motions = [row[7:] for row in rows if row.warped]
     assert all(looks_uniform(values, *limits) for values, limits in zip(zip(*motions), MOTION_LIMITS))
 
 
-def test_training_batches_match_their_reported_draws(spark, data_dir, results):
-    rows = sorted(queries.build_training_batches(spark, data_dir, results.path).collect())
+@pytest.mark.parametrize("query", [queries.build_training_batches, queries.build_cropped_training_batches])
+def test_training_batches_match_their_reported_draws(spark, data_dir, results, query):
+    rows = sorted(query(spark, data_dir, results.path).collect())
     samples = brute_force.image_samples(data_dir)
     assert [row[:2] for row in rows] == [sample[:2] for sample in samples]
     assert sorted((row.seq, row.batch_no) for row in rows) == [(seq, seq // 12) for seq in range(len(rows))]
     for row, (_, _, picture) in zip(rows, samples):
-        picture = brute_force.resize(picture, 16)
+        picture = brute_force.resize(window(picture, *row.box) if "box" in row else picture, 16)
         picture = picture.transpose(1, 0, 2) if row.transposed else picture
         picture = np.fliplr(picture) if row.hflip else picture
         picture = np.flipud(picture) if row.vflip else picture

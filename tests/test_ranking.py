@@ -64,10 +64,12 @@ def test_a_list_too_long_to_broadcast_selects_the_same_files(spark, odd_dir, mon
 
 def test_preceding_max_is_carried_across_blocks(spark):
     draw = random.Random(0)
-    rows = [(group, at, draw.random() + at / 1e6) for group in "ab" for at in draw.sample(range(-200_000, 200_000), 150)]
+    positions = range(-200_000, 200_000)
+    rows = [(group, at, draw.random() + at / 1e6) for group in "ab" for at in draw.sample(positions, 150)]
     frame = local_frame(spark, rows, "name STRING, position INT, value DOUBLE")
     expected = [(*row, max((v for g, at, v in rows if g == row[0] and at < row[1]), default=None)) for row in rows]
-    assert sorted(rows_of(ranking.with_preceding_max(frame, ["name"], "position", "value", "before"))) == sorted(expected)
+    found = ranking.with_preceding_max(frame, ["name"], "position", "value", "before")
+    assert sorted(rows_of(found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("n", [0, 1, 130, 250, 480, 599, 600, 9000])
@@ -81,4 +83,5 @@ def test_exactly_the_top_n_are_flagged(spark, n):
         return (1, 0, key) if score is None or math.isnan(score) else (0, -score, key)
 
     flagged = ranking.flag_top_n(local_frame(spark, rows, "id BIGINT, score DOUBLE"), "score", "id", n)
-    assert {row.id: row.flag for row in flagged.collect()} == {row[0]: int(at < n) for at, row in enumerate(sorted(rows, key=rank))}
+    expected = {key: int(place < n) for place, (key, _) in enumerate(sorted(rows, key=rank))}
+    assert {row.id: row.flag for row in flagged.collect()} == expected

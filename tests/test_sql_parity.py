@@ -13,14 +13,14 @@ STATED = [name for name in QUERIES if SQL[name]]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_supplied_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), SQL[name], small_dir)
+def test_supplied_tables(spark, small_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, small_dir), SQL[name], small_dir))
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+def test_odd_rows(spark, odd_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir))
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -30,4 +30,5 @@ def test_odd_rows(spark, odd_dir, name):
 def test_nothing_small_enough_to_broadcast_and_many_hot_keys(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "SALT_ROWS", 1)
     assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)

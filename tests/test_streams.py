@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pixelfold.queries import streams
 from pixelfold.sources.results import KeyedTable
 from tests import brute_force, odd_tables
+from tests.brute_force import outcome, scorer
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.test_inference import outcome, scorer
 
 AGGREGATES = [
     (streams.stream_validation_metrics, "valid_logits", streams.STREAM_VALIDATION_METRICS_SQL),
@@ -53,12 +53,14 @@ def test_late_rows_repeats_and_a_crash_after_the_write(spark, tmp_path, results,
 
 def test_each_arriving_file_is_stored_once(spark, odd_dir, tmp_path, results):
     tables = odd_tables.build()
-    data_dir = odd_tables.write_tables(tmp_path / "data", {name: tables[name] for name in ("model_weights", "class_names")})
+    fixed = {name: tables[name] for name in ("model_weights", "class_names")}
+    data_dir = odd_tables.write_tables(tmp_path / "data", fixed)
     for files in (tables["image_files"][::2], tables["image_files"][1::2], []):
         deliver(data_dir, "image_files", files)
         scored = streams.stream_score_images(spark, data_dir, results.path)
     score = scorer(odd_dir, "cedar_patch")
-    assert_same_rows(rows_of(scored), [(path, *outcome(odd_dir, path, score)) for path in brute_force.decoded_files(odd_dir)])
+    expected = [(path, *outcome(odd_dir, path, score)) for path in brute_force.decoded_files(odd_dir)]
+    assert_same_rows(rows_of(scored), expected)
 
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):

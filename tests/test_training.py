@@ -24,6 +24,7 @@ from pixelfold.training import sums, trainer, updates
 from pixelfold.training.config import TrainConfig
 from pixelfold.training.samples import with_roles
 from tests import brute_force
+from tests.brute_force import listed_outcomes
 from tests.compare import assert_same_rows, csv_lines, rows_of
 
 
@@ -103,7 +104,20 @@ def test_cross_validation_of_picture_networks(spark, small_dir, results):
         own, best = [row for row in rows if row.fold == fold], json.loads(checkpoints[-1].read_text())
         assert {row.best_epoch for row in own} == {improving[-1]}
         assert held_out_f1(own) == pytest.approx(max(scores), abs=1e-4)
-        assert all(np.allclose(row.logits, brute_force.logits(best, pictures[row_ids.index(row.row_id)])) for row in own)
+        for row in own:
+            assert np.allclose(row.logits, brute_force.logits(best, pictures[row_ids.index(row.row_id)]))
+
+
+def test_test_files_are_scored_by_the_networks_just_trained(spark, small_dir, results):
+    rows = rows_of(queries.train_and_predict_test_list(spark, small_dir, results.path))
+    trained = saved_weights(results).values()
+
+    def score(picture):
+        views = picture, np.fliplr(picture), np.flipud(picture), picture.transpose(1, 0, 2)
+        return brute_force.sigmoid([brute_force.logits(fold, view) for fold in trained for view in views]).mean(axis=0)
+
+    assert len(trained) == 5
+    assert_same_rows(rows, listed_outcomes(small_dir, score))
 
 
 def test_grey_networks_learn_from_luminance_alone(spark, small_dir, results):
@@ -140,7 +154,8 @@ def test_training_with_area_crops_copes_with_odd_pictures(spark, odd_dir, result
 def test_no_model_sees_its_own_fold(spark):
     def trained(label_of_fold_zero):
         label = f"int(if(id % 5 = 0, {label_of_fold_zero}, id % 3))"
-        rows = spark.range(60).selectExpr("id AS row_id", "int(id % 5) AS fold", f"{label} AS label", "array(sin(id)) AS features")
+        columns = "id AS row_id", "int(id % 5) AS fold", f"{label} AS label", "array(sin(id)) AS features"
+        rows = spark.range(60).selectExpr(*columns)
         config = replace(HEAD, features=1, epochs=2)
         runs = [trainer.fresh_head(config, fold) for fold in range(5)]
         trainer.fit(with_roles(rows, config), runs)
@@ -180,7 +195,8 @@ def test_cross_entropy_heads_reach_the_exact_minimiser(spark, small_dir, results
     for fold in range(5):
         own = [row for row in rows if row.fold == fold]
         weights = exact_minimiser(inputs[folds != fold], np.eye(5)[labels[folds != fold]])
-        assert np.allclose([row.probs for row in own], brute_force.softmax(inputs[folds == fold] @ weights.T), atol=2e-3)
+        exact = brute_force.softmax(inputs[folds == fold] @ weights.T)
+        assert np.allclose([row.probs for row in own], exact, atol=2e-3)
         assert report[fold].macro_f1 == pytest.approx(held_out_f1(own))
         assert report[fold].accuracy == pytest.approx(fmean(row.predicted == row.label for row in own))
         assert report[fold].val_loss == pytest.approx(fmean(-math.log(row.probs[row.label]) for row in own))
@@ -212,7 +228,10 @@ def test_heads_with_noise_tolerant_losses(spark, small_dir, results, query, name
 
 def test_switch_candidates_agree_until_one_switches(spark, small_dir, results):
     rows = {row[:3]: row for row in queries.search_loss_switch_epoch(spark, small_dir, results.path).collect()}
-    scores = {s: fmean(max(rows[s, fold, epoch].macro_f1 for epoch in range(10)) for fold in range(5)) for s in (2, 5, 8)}
+    scores = {
+        switch: fmean(max(rows[switch, fold, epoch].macro_f1 for epoch in range(10)) for fold in range(5))
+        for switch in (2, 5, 8)
+    }
     winner = max(scores, key=scores.get)
     assert len(rows) == 150 and scores[winner] >= 0.7
     for (switch, fold, epoch), row in rows.items():
@@ -227,8 +246,9 @@ def test_ensemble_of_heads_names_every_image(spark, small_dir, results):
     pooled, saved = brute_force.pooled_features(small_dir), saved_weights(results)
     samples = [(name, label) for _, name, label in brute_force.manifest_samples(small_dir) if name in pooled]
     assert sorted(rows) == sorted(pooled) and len(saved) == 15
+    by_member = [[saved[f"head_{smoothing}", fold] for fold in range(5)] for smoothing in (0.4, 0.1, 0.12)]
     for name, row in rows.items():
-        logits = [[brute_force.head_logits(saved[f"head_{s}", f], pooled[name]) for f in range(5)] for s in (0.4, 0.1, 0.12)]
+        logits = [[brute_force.head_logits(head, pooled[name]) for head in member] for member in by_member]
         members = brute_force.sigmoid(logits).mean(axis=1)
         assert np.allclose(row.member_scores, members) and np.allclose(row.scores, members.mean(axis=0))
         assert (row.labelled, row.predicted) == (name in dict(samples), np.argmax(row.scores))
@@ -242,7 +262,8 @@ def test_resumed_training_equals_an_uninterrupted_run(spark, small_dir, results)
     rows = sorted(queries.train_resume_after_stop(spark, small_dir, results.path).collect())
     tables = read_tables(spark, small_dir, "train_manifest", "feature_maps")
     straight = heads.cross_validate_resumably(*tables, Results(spark), HEAD)
-    expected = straight.selectExpr("fold", "epoch", "if(epoch <= 3, 1, 2)", "loss_name", "val_loss", "macro_f1", "saved")
+    attempt = "if(epoch <= 3, 1, 2)"
+    expected = straight.selectExpr("fold", "epoch", attempt, "loss_name", "val_loss", "macro_f1", "saved")
     assert_same_rows(rows, rows_of(expected))
     for fold in range(5):
         own = rows[10 * fold : 10 * fold + 10]
@@ -312,5 +333,9 @@ def test_learning_rates_when_the_score_never_moves(scheduler, rates):
 
 def test_partial_sums_are_added_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 3)
-    found = sums.sum_over(spark.range(0, 1000, 1, 20), 20, lambda batch: [{"moments": np.array([len(batch), sum(batch["id"].to_pylist())])}])
+
+    def moments(batch):
+        yield {"moments": np.array([len(batch), sum(batch["id"].to_pylist())])}
+
+    found = sums.sum_over(spark.range(0, 1000, 1, 20), 20, moments)
     assert found["moments"].tolist() == [1000, 499500]
