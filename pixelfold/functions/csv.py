@@ -14,7 +14,8 @@ FIELD = '"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 def without_marks(line: str) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
+    mark, carriage = rf"int(startswith({line}, '\uFEFF'))", rf"int(endswith({line}, '\r'))"
+    return F.expr(f"substring({line}, 1 + {mark}, length({line}) - {mark} - {carriage})")
 
 
 def fields(line: str) -> Column:

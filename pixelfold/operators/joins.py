@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.runtime import cores
+
 # The most rows and bytes of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
@@ -58,7 +60,7 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
     """Deal each hot key's rows over as many salts as its share calls for, and copy only its one partner row."""
-    slots = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    slots = SALTS_PER_CORE * cores(rows.sparkSession)
     key_hash, hot_rows = f"xxhash64({', '.join(key)})", sum(hot.values())
     salt_counts = {hashed: 1 + min(slots * count // hot_rows, count // SALT_ROWS) for hashed, count in hot.items()}
     salts_by_key = ", ".join(f"{hashed}L, {count}" for hashed, count in salt_counts.items())

@@ -22,7 +22,7 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 0. ``order`` must leave no ties, and ``within`` must not be null.
 
-    A range sort cuts the rows into even partitions, splitting large groups. It is checkpointed, which pins every
+    A range sort cuts the rows into even partitions, splitting large groups. It is written out, which pins every
     row to its place for good. A row's number is then its place in the partition plus the count of its group in
     earlier partitions.
     """

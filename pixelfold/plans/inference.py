@@ -106,7 +106,7 @@ def predict_deliveries(
                 return
         named = with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
         scored = materialise(named.withColumn("status", F.expr("if(image_path IS NULL, 'malformed', status)")))
-        name = "right(regexp_replace(substring_index(csv_path, '/', -1), '[^A-Za-z0-9_.]', '_'), 100)"
+        name = "substring(url_encode(substring_index(csv_path, '/', -1)), 1, 64)"
         foldered = scored.selectExpr("*", f"concat({name}, '-', md5(csv_path)) AS list")
         results.table("class_names").save(class_name_csv(foldered, ["line_no"], ["list"]), append=True)
         table.append((scored if stored is None else scored.join(stored, line_key, "left_anti")).drop("image_path"))

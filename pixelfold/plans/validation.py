@@ -23,7 +23,7 @@ from pixelfold.operators.manifest import with_manifest_paths
 from pixelfold.operators.rows import accepted, refused
 from pixelfold.operators.runs import with_unknown_loss
 from pixelfold.plans.tensors import image_sample_checks
-from pixelfold.runtime import materialise, together
+from pixelfold.runtime import cores, materialise, together
 from pixelfold.sources.results import Results
 
 
@@ -80,7 +80,7 @@ def write_epoch_logs(
     table.append(records.join(table.read(), list(EPOCH), "left_anti") if table.exists() else records)
 
     recorded = table.read()
-    by_run = recorded.repartition(results.spark.sparkContext.defaultParallelism, "run_id").sortWithinPartitions(*EPOCH)
+    by_run = recorded.repartition(cores(results.spark), "run_id").sortWithinPartitions(*EPOCH)
     results.table("logs").save(by_run.select("run_id", "line").write.format("text").partitionBy("run_id"))
     return recorded
 

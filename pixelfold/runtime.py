@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pixelfold.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,9 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pixelfold-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelfold-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -34,9 +35,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into a new table in the shared folder, which outlives any executor but not the application.
+
+    Unlike a checkpoint, Parquet lets each later pass read only the columns and rows that it needs.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -49,10 +56,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is taken at its shuffle partitions."""
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions")) if elastic else 0
+    return max(spark.sparkContext.defaultParallelism, planned)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input before heavy per-row work. A large input is not moved."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.isStreaming or scan.rdd.getNumPartitions() < cores else scan
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks, key) if scan.isStreaming or scan.rdd.getNumPartitions() < tasks else scan
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:

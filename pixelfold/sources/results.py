@@ -2,8 +2,8 @@
 
 A stored table is a folder of numbered Spark writes, such as ``000001-full`` and ``000002-added``. A write counts
 once Spark has marked it with ``_SUCCESS``, and the table is the newest full write plus the additions after it.
-So a rerun replaces a table in one step, a stopped job leaves the previous state readable, and no job deletes
-anything. A table has one writer at a time.
+So a rerun replaces a table in one step, a stopped job leaves the previous state readable, and nothing stored is
+deleted. A table has one writer at a time.
 """
 
 import re

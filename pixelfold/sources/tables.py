@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelfold.runtime import cores
+
 SCHEMAS = {
     "train_manifest": "row_id BIGINT, image_id STRING, label INT",
     "test_list": "list_row BIGINT, folder STRING, file_name STRING",
@@ -48,7 +50,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as files are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * cores(spark))
     # Spark would otherwise pass over a file whose modification time is a week behind the newest one.
     reader.option("maxFileAge", "36500d")
     # A stream's path must be a folder or a pattern; as a pattern it matches a single file as well.

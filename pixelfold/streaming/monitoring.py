@@ -10,6 +10,7 @@ from pixelfold.functions.vectors import is_finite
 from pixelfold.operators import logs
 from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, labelled_outputs
 from pixelfold.sources.results import Results
+from pixelfold.streaming.runner import first_arrivals
 from pixelfold.streaming.sinks import keep_aggregate, keep_summary
 
 
@@ -19,7 +20,7 @@ def validation_metrics(
     """Keep each epoch's mean cross-entropy, accuracy and macro-F1 in ``metrics``. A repeated row counts once."""
     outputs = labelled_outputs(valid_logits, classes)
     scored = outputs.select(*VALIDATED_SAMPLE, "label", "predicted", cross_entropy("log_probs", "label").alias("loss"))
-    epochs = scored.dropDuplicates(list(VALIDATED_SAMPLE)).groupBy(*EPOCH)
+    epochs = first_arrivals(scored, VALIDATED_SAMPLE).groupBy(*EPOCH)
     tallied = epochs.agg(*metrics.tallies(classes), F.expr("avg(loss) AS mean_loss"))
     figures = tallied.select(*EPOCH, "samples", "mean_loss", metrics.accuracy(classes), metrics.macro_f1(classes))
     return keep_aggregate(figures, results, "metrics", EPOCH, every)
@@ -31,7 +32,7 @@ def train_loss_windows(
     """Keep each run's throughput and mean training loss per window of ``logged_at`` in ``windows``."""
     loss = F.when(is_finite("loss"), F.col("loss")).alias("loss")
     step = [*EPOCH, "batch_no"]
-    steps = batch_losses.select(*step, "batch_rows", loss, "logged_at").dropDuplicates(step)
+    steps = first_arrivals(batch_losses.select(*step, "batch_rows", loss, "logged_at"), step)
     figures = (
         "count(*) AS batches",
         "sum(batch_rows) AS samples",

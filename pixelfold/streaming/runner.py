@@ -1,15 +1,17 @@
-"""Starting a stream with the settings that its state needs."""
+"""What the streams share: the settings that their state needs, triggers, and dropping repeats."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixelfold.runtime import cores
 from pixelfold.sources.results import Results
 
-# Without a watermark, state grows with the rows, so it belongs on disk rather than on the heap.
+# Without a watermark, state grows with the rows, so it goes to disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,30 +19,48 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = threading.Lock()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream copies them when it starts."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the session up for the moment in which a stream copies its settings.
+
+    A stream's partitions are fixed for life and never merged, so it gets one per core whatever suits batch jobs.
+    """
     with _STARTING:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in (*STATE_SETTINGS, PARTITIONS)}
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, before[key] or value)
+        spark.conf.set(PARTITIONS, cores(spark))
         try:
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run(writer: DataStreamWriter, results: Results, every: str | None = None) -> None:
     """Work off all input that has arrived and return. With an interval such as '1 minute', run until stopped."""
-    spark = results.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A stream's partitions are fixed for life and not coalesced, so Spark's default of 200 seldom fits.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, STATE_SETTINGS | partitions):
+    with _stream_settings(results.spark):
         query = writer.option("checkpointLocation", f"{results.path}/progress").trigger(**trigger).start()
     query.awaitTermination()
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once; rows with equal keys must be copies.
+
+    Spark sends every copy to its key's one state partition, so copies are thinned out where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))

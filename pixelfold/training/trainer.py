@@ -14,7 +14,7 @@ from pixelfold.functions.vectors import argmax
 from pixelfold.kernels.gradients import derivative_sums, loss_terms
 from pixelfold.kernels.network import PATCH_PIXELS, Network
 from pixelfold.operators.features import nested_lists
-from pixelfold.runtime import local_frame
+from pixelfold.runtime import cores, local_frame
 from pixelfold.training import updates
 from pixelfold.training.config import TrainConfig
 from pixelfold.training.samples import Block, blocks, epoch_plan
@@ -89,9 +89,9 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterato
     config = runs[0].config
     if differing := [name for name in SHARED_OPTIONS if len({getattr(run.config, name) for run in runs}) > 1]:
         raise ValueError(f"runs that train together must agree on {differing}")
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    partitions = min(samples.rdd.getNumPartitions(), TASKS_PER_CORE * cores)
-    samples, sums = samples.coalesce(TASKS_PER_CORE * cores), None
+    tasks = TASKS_PER_CORE * cores(samples.sparkSession)
+    partitions = min(samples.rdd.getNumPartitions(), tasks)
+    samples, sums = samples.coalesce(tasks), None
     for epoch in range(len(runs[0].history), config.epochs):
         if all(run.settled for run in runs):
             return
