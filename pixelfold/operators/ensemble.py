@@ -104,7 +104,6 @@ def _side_by_side(scores: DataFrame, key: list[str], models: list[str], classes:
         return vector_of(means).alias(f"member_{member}")
 
     return indexed.groupBy(*key).agg(F.count("*").alias("contributions"), *map(mean_scores, range(len(models))))
-    return indexed.groupBy(*key).agg(F.count("*").alias("contributions"), *columns)
 
 
 def member_agreement(view_logits: DataFrame, classes: int = CLASSES) -> DataFrame:

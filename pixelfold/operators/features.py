@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, FEATURES
-from pixelfold.functions.vectors import is_class
+from pixelfold.functions.vectors import is_class, is_finite_vector
 from pixelfold.kernels.network import Network
 from pixelfold.operators.joins import lookup
-from pixelfold.operators.rows import Checks, accepted
+from pixelfold.operators.rows import Checks
 
 
 def map_checks(channels: int = FEATURES) -> Checks:
@@ -22,11 +22,21 @@ def map_checks(channels: int = FEATURES) -> Checks:
 
 def mean_pooled(feature_maps: DataFrame, channels: int = FEATURES) -> DataFrame:
     """One vector of channel means per usable map. Repeats are dropped after pooling, when the rows are short."""
-    maps = accepted(feature_maps, map_checks(channels)).selectExpr("*", "height * width AS positions")
-    channel = "slice(activations, channel * positions + 1, positions)"
-    mean = f"aggregate({channel}, 0D, (so_far, value) -> so_far + value) / positions"
-    means = f"transform(sequence(0, {channels - 1}), channel -> {mean})"
-    return maps.selectExpr("image_id", "positions", f"{means} AS features").dropDuplicates(["image_id"])
+
+    # Lambda functions are interpreted value by value; numpy pools a whole batch in the time it takes to read it.
+    @F.arrow_udf("array<double>")
+    def channel_means(maps: pa.Array) -> pa.Array:
+        positions = np.repeat(maps.value_lengths().to_numpy() // channels, channels)
+        values = maps.flatten().to_numpy(zero_copy_only=False)
+        with np.errstate(invalid="ignore"):
+            sums = np.add.reduceat(values, positions.cumsum() - positions, dtype=float)
+        return nested_lists((sums / positions).reshape(-1, channels))
+
+    shaped = feature_maps.where(map_checks(channels)["bad_shape"])
+    features = channel_means("activations").alias("features")
+    pooled = shaped.select("image_id", F.expr("height * width AS positions"), features).dropDuplicates(["image_id"])
+    # Any null, NaN or infinite activation shows in its channel's mean.
+    return pooled.where(is_finite_vector("features", channels))
 
 
 def labelled_features(manifest: DataFrame, pooled: DataFrame, classes: int = CLASSES) -> DataFrame:

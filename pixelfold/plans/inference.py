@@ -18,13 +18,15 @@ from pixelfold.operators.joins import lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
 from pixelfold.operators.ranking import number_rows
-from pixelfold.runtime import local_frame, materialise, together
+from pixelfold.runtime import materialise, together
 from pixelfold.sources.lists import file_list_source
-from pixelfold.sources.results import Results, class_name_csv
+from pixelfold.sources.results import Results, StoredTable, class_name_csv
 
 # The views of a whole-ensemble run: unchanged, mirrored either way, and transposed.
 FIXED_VIEWS = ({}, {"hflip": True}, {"vflip": True}, {"transpose": True})
 
+SCORER_FILE = "scored_by.txt"
+
 
 def score_listed(
     listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid"
@@ -38,6 +40,16 @@ def _listing(source: DataFrame | str, results: Results, root: str) -> DataFrame:
     return with_list_paths(file_list_source(results.spark, source), root).select("list_row", "image_path")
 
 
+def _resumable_scores(results: Results, network: Classifier) -> StoredTable:
+    """The table that a job adds to from start to start. It is refused if another network began it."""
+    table, scorer = results.table("scores"), f"{network.model}, fold {network.fold}"
+    if not table.exists():
+        table.folder.write_text(SCORER_FILE, scorer)
+    elif not table.folder.exists(SCORER_FILE) or table.folder.read_bytes(SCORER_FILE) != scorer.encode():
+        raise ValueError(f"{results.path} holds scores of another job or network; give {scorer} a folder of its own")
+    return table
+
+
 def _store(predictions: DataFrame, results: Results) -> DataFrame:
     """Store ``scores``; from them, the rows without a usable file as ``problems`` and any ``class_names`` as CSV."""
     scores = results.replace("scores", predictions)
@@ -72,10 +84,10 @@ def predict_first_rows(
     rows: int = DEBUG_LIST_ROWS,
 ) -> DataFrame:
     """A smoke run on the head of a list. It stores nothing, and marks the rows to show as a preview."""
-    first = with_list_paths(file_list, root).select("list_row", "image_path").orderBy("list_row").take(rows)
-    numbered = [(*row, seq, seq < PREVIEW_ROWS) for seq, row in enumerate(first)]
-    schema = "list_row BIGINT, image_path STRING, seq INT, in_preview BOOLEAN"
-    listing = local_frame(file_list.sparkSession, numbered, schema)
+    first = with_list_paths(file_list, root).select("list_row", "image_path").orderBy("list_row").limit(rows)
+    listing = number_rows(first, ["list_row"]).selectExpr(
+        "list_row", "image_path", "int(seq) AS seq", f"seq < {PREVIEW_ROWS} AS in_preview"
+    )
     return with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
 
 
@@ -93,8 +105,8 @@ def predict_deliveries(
     after that, so a list counts as complete only when its CSV is. Malformed lines go to ``quarantine``.
     """
     line_key = ["csv_path", "line_no"]
+    table = _resumable_scores(results, network)
     lines = materialise(deliveries.file_list_lines(csv_lines, root))
-    table = results.table("scores")
     stored = table.read() if table.exists() else None
 
     def score_open_lists():
@@ -131,7 +143,7 @@ def predict_in_chunks(
     something. Chunks are ranges of paths, so each reads only its part of a table that is clustered by path.
     """
     pending = _listing(source, results, root)
-    table = results.table("scores")
+    table = _resumable_scores(results, network)
     remaining, attempt = pending.count(), 1
     chunk_rows = max(1, -(-remaining // chunks))
     if table.exists():

@@ -133,6 +133,8 @@ def test_resuming_ignores_half_written_output_and_repeats_nothing(spark, odd_dir
     writes = results.table("scores").paths()
     assert_same_rows(rows_of(inference.predict_in_chunks(*job)), finished)
     assert results.table("scores").paths() == writes
+    with pytest.raises(ValueError, match="another job or network"):
+        inference.predict_in_chunks(file_list, files, load_network(weights, "alder_net", 1), results, LIST_ROOT)
 
 
 @pytest.mark.parametrize("rows", [1, 2])

@@ -47,8 +47,9 @@ def test_late_rows_repeats_and_a_crash_after_the_write(spark, tmp_path, results,
         query(spark, data_dir, results.path)
 
     deliver(data_dir, table, rows[-3:] + rows[:2])
-    assert_matches_sql(query(spark, data_dir, results.path), sql, data_dir)
-    assert_matches_sql(query(spark, data_dir, results.path), sql, data_dir)
+    caught_up, restarted_without_news = (query(spark, data_dir, results.path) for _ in range(2))
+    assert_matches_sql(caught_up, sql, data_dir)
+    assert_matches_sql(restarted_without_news, sql, data_dir)
 
 
 def test_each_arriving_file_is_stored_once(spark, odd_dir, tmp_path, results):
