@@ -81,11 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     train = command("train", _train, "cross-validate a picture network")
-    train.add_argument("--manifest", required=True, help="headered CSV file or Parquet table of image_id and label")
+    train.add_argument("--manifest", required=True, help="CSV file with image_id and label, or a train_manifest table")
     train.add_argument("--config", type=Path, help="JSON file of training options")
 
     predict = command("predict", _predict, "score a list of files with a saved network")
-    predict.add_argument("--list", required=True, help="headerless CSV file or Parquet table of folder and file name")
+    predict.add_argument("--list", required=True, help="headerless CSV file of folder and name, or a test_list table")
     predict.add_argument("--weights", required=True, help="checkpoint, ONNX file, Parquet table or output of train")
     predict.add_argument("--class-names", required=True, help="headered CSV file or Parquet table: label, class_name")
     predict.add_argument("--model", required=True)
@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for reads_images in (train, predict):
         reads_images.add_argument("--root", required=True, help="absolute folder that the listed names are relative to")
-        reads_images.add_argument("--images", help="Parquet table of the image files; by default the files below root")
+        reads_images.add_argument("--images", help="an image_files table, NAME.parquet; else the files below root")
 
     command("import-photos", _import_photos, "store JPEG or other photos as a table of images").add_argument("folder")
     return parser

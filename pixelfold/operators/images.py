@@ -24,8 +24,10 @@ from pixelfold.runtime import spread
 # Decoded results can be a thousand times larger than their files, so a task hands them over at this size.
 RESULT_BATCH_BYTES = 16 * 2**20
 
-# A list of up to this many rows is sent to every executor as 8-byte hashes of its paths.
-BROADCAST_PATHS = 5_000_000
+# A list's paths are broadcast as a Bloom filter of at most this many 64-bit words, with four bits of one word per
+# path. Beyond this many list rows it would let a tenth of the unlisted files through, and a join is used instead.
+FILTER_WORDS = 2**22
+FILTER_PATHS = 50_000_000
 
 
 def map_bytes(
@@ -112,17 +114,26 @@ def with_logits(files: DataFrame, network: Classifier) -> DataFrame:
 
 
 def listed_files(image_files: DataFrame, listing: DataFrame) -> DataFrame:
-    """The files that ``listing`` names in ``image_path``, and at worst a stray one whose path hashes alike.
+    """The files that ``listing`` names in ``image_path``, and for a long list some others.
 
     The range of the paths reaches the scan, which can then skip whole folders' worth of files. Unless the list is
-    very long, the others are filtered where they are read and their bytes are not shuffled.
+    very long, the rest are filtered where they are read and their bytes are not shuffled.
     """
     count, first, last = listing.selectExpr("count(*)", "min(image_path)", "max(image_path)").first()
-    wanted = listing.selectExpr("xxhash64(image_path) AS path_hash")
-    wanted = F.broadcast(wanted) if count <= BROADCAST_PATHS else wanted.distinct()
     nearby = image_files.where(F.col("file_path").between(first, last))
     files = spread(nearby.select("file_path", "content"), "file_path")
-    return files.join(wanted, F.expr("xxhash64(file_path) = path_hash"), "left_semi")
+    if count > FILTER_PATHS:
+        return files.join(listing.selectExpr("image_path AS file_path").distinct(), "file_path", "left_semi")
+    word, bits = _filter_place("image_path")
+    words = listing.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    word, bits = _filter_place("file_path")
+    return files.join(F.broadcast(words), F.expr(f"{word} = word AND ({bits}) & ~bits = 0"), "left_semi")
+
+
+def _filter_place(path: str) -> tuple[str, str]:
+    """SQL for a path's word in the Bloom filter, from the low end of its hash, and its bits, from the high end."""
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({path}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+    return f"pmod(xxhash64({path}), {FILTER_WORDS})", " | ".join(bits)
 
 
 def attach(listing: DataFrame, per_file: DataFrame) -> DataFrame:

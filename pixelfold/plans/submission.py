@@ -65,4 +65,4 @@ def backfill_views(view_logits: DataFrame, results: Results, loads: int = 3, cla
     for start, end in pairwise(first + span * load // loads for load in range(loads + 1)):
         period = F.expr(f"scored_at >= timestamp_micros({start}) AND scored_at < timestamp_micros({end})")
         load_views(view_logits.where(period), table, results, classes)
-    return table.read()
+    return table.compact()

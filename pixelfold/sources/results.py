@@ -6,6 +6,7 @@ So a rerun replaces a table in one step, a stopped job leaves the previous state
 deleted. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -19,11 +20,17 @@ from pixelfold.sources.files import Folder
 
 WRITE_NAME = re.compile(r"(\d+)-(full|added)")
 
+# The file in which a keyed table tells later readers its key and precedence, and the log of Spark's own file sink.
+KEY_FILE = "key.json"
+SINK_LOG = "_spark_metadata"
+
 # A keyed table is rewritten in one piece once a reader would have to merge more writes than this.
 MAX_UNMERGED_WRITES = 16
 
 
 class StoredTable:
+    """One table of results. It remembers the schema of its own last write, so that reading back infers none."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -106,7 +113,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and supersede outdated rows. Returns the load's own winners, as stored."""
-        if len(self.stored.paths()) >= MAX_UNMERGED_WRITES:
+        writes = len(self.stored.paths())
+        if not writes:
+            self.stored.folder.write_text(KEY_FILE, json.dumps({"key": self.key, "precedence": self.precedence}))
+        elif writes >= MAX_UNMERGED_WRITES:
             self.compact()
         return self.stored.append(self._winners(rows).sortWithinPartitions(*self.key))
 
@@ -129,7 +139,13 @@ class Results:
         return KeyedTable(self.table(name), key, precedence)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """The current rows of any Parquet table that a job or a stream has stored here."""
+        table = self.table(name)
+        if table.folder.exists(SINK_LOG):
+            return self.spark.read.parquet(table.folder.path)
+        if table.exists() and table.folder.exists(KEY_FILE):
+            return KeyedTable(table, **json.loads(table.folder.read_bytes(KEY_FILE))).read()
+        return table.read()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return self.table(name).replace(rows, partition_by)

@@ -14,7 +14,7 @@ OUTCOME = pytest.StashKey()
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
         # Test queries are too short to repay the JVM's optimising compiler.

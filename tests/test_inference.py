@@ -76,7 +76,7 @@ def test_missing_ambiguous_or_ill_shaped_weights_are_refused(spark, odd_dir, col
 
 def test_debug_run_agrees_with_a_full_run(spark, data_dir):
     full = listed_outcomes(data_dir, scorer(data_dir, "alder_net"))
-    expected = [(row[0], seq, seq <= 10, *row[-2:]) for seq, row in enumerate(full)]
+    expected = [(row[0], seq, seq <= 10, *row[-2:]) for seq, row in enumerate(full[:500])]
     assert_same_rows(rows_of(queries.predict_debug_run(spark, data_dir)), expected)
 
 

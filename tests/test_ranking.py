@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import images, joins, ranking
 from pixelfold.runtime import local_frame
-from pixelfold.sources.tables import read_table
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -55,11 +54,14 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch):
     assert joins.broadcast_if_small(spark.range(11)) is None
 
 
-def test_a_list_too_long_to_broadcast_selects_the_same_files(spark, odd_dir, monkeypatch):
-    files = read_table(spark, odd_dir, "image_files")
-    listing = local_frame(spark, [("/DATA/root.png",), ("/DATA/root.png",), ("gone",), (None,)], "image_path STRING")
-    monkeypatch.setattr(images, "BROADCAST_PATHS", 1)
-    assert rows_of(images.listed_files(files, listing).select("file_path")) == [("/DATA/root.png",)]
+@pytest.mark.parametrize(("setting", "value", "strays"), [("FILTER_PATHS", 1, 0), ("FILTER_WORDS", 256, 400)])
+def test_every_listed_file_is_selected_and_few_others(spark, monkeypatch, setting, value, strays):
+    files = spark.range(20_000).selectExpr("concat('/photos/', id) AS file_path", "binary('') AS content")
+    paths = {f"/photos/{number}" for number in range(0, 20_000, 20)}
+    listing = local_frame(spark, [(path,) for path in (*paths, *paths, "gone", None)], "image_path STRING")
+    monkeypatch.setattr(images, setting, value)
+    selected = [row.file_path for row in images.listed_files(files, listing).collect()]
+    assert paths <= set(selected) and len(selected) <= len(paths) + strays
 
 
 def test_preceding_max_is_carried_across_blocks(spark):
