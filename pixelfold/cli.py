@@ -8,11 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold.defaults import CLASSES, FEATURES, PHOTO_SIZE, PREVIEW_ROWS
+from pixelfold.defaults import CLASSES, DEBUG_LIST_ROWS, FEATURES, PHOTO_SIZE, PREVIEW_ROWS
 from pixelfold.functions.vectors import ACTIVATIONS
 from pixelfold.plans import inference, networks
 from pixelfold.queries.catalog import QUERIES
 from pixelfold.sources.exported import load_exported
+from pixelfold.sources.lists import file_list_source
 from pixelfold.sources.photos import image_source, import_photos
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
@@ -38,7 +39,10 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         names = reader.parquet(args.class_names)
     files, results = image_source(spark, args.images or args.root), Results(spark, args.output)
-    scores = inference.predict_list(args.list, files, network, names, results, args.root, args.activation)
+    file_list = file_list_source(spark, args.list)
+    if args.debug:
+        file_list = file_list.orderBy("list_row").limit(DEBUG_LIST_ROWS)
+    scores = inference.predict_list(file_list, files, network, names, results, args.root, args.activation)
     return scores.orderBy("list_row")
 
 
@@ -95,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--features", type=int, default=FEATURES)
     predict.add_argument("--input-size", type=int, default=PHOTO_SIZE, help="the side that an ONNX network expects")
     predict.add_argument("--grey", action="store_true", help="the network was trained on luminance")
+    predict.add_argument("--debug", action="store_true", help=f"score only the first {DEBUG_LIST_ROWS} list rows")
 
     for reads_images in (train, predict):
         reads_images.add_argument("--root", required=True, help="absolute folder that the listed names are relative to")

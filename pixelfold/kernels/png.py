@@ -42,7 +42,8 @@ def decode(content: bytes) -> tuple[np.ndarray, int]:
 def encode(picture: np.ndarray) -> bytes:
     """Store RGB levels losslessly."""
     height, width, _ = picture.shape
-    lines = np.insert(picture.reshape(height, -1), 0, NONE, axis=1)
+    from_left = np.diff(picture, axis=1, prepend=np.uint8(0))
+    lines = np.insert(from_left.reshape(height, -1), 0, SUB, axis=1)
     header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
     chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
     return SIGNATURE + b"".join(

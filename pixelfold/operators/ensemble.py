@@ -71,16 +71,15 @@ def missing_views(
     roster = _members(members, "model", "fold")
     models, folds = ([member[at] for member in roster] for at in range(2))
     pairs = F.arrays_zip(F.lit(models).cast("array<string>"), F.lit(folds).cast("array<int>"))
-    expected = file_list.select("list_row", F.inline(pairs).alias("model", "fold")).selectExpr(
-        "*", f"explode(sequence(0, {views - 1})) AS view_no"
-    )
+    by_member = file_list.select("*", F.inline(pairs).alias("model", "fold"))
+    expected = by_member.selectExpr("*", f"explode(sequence(0, {views - 1})) AS view_no")
     # Good attempts all count as one, so only the failed ones are told apart.
     failed_id = F.when(~is_finite_vector("logits", classes), F.col("score_id")).alias("failed_id")
     attempts = view_logits.select(*VIEW, failed_id).distinct().groupBy(*VIEW)
     attempts = attempts.agg(F.expr("count(failed_id) AS failures"), F.expr("any(failed_id IS NULL) AS done"))
     owed = expected.join(attempts, list(VIEW), "left").where("done IS NOT TRUE")
     return owed.selectExpr(
-        *VIEW, "ifnull(failures, 0) AS failed_attempts", "if(failures > 0, 'invalid', 'absent') AS reason"
+        *expected.columns, "ifnull(failures, 0) AS failed_attempts", "if(failures > 0, 'invalid', 'absent') AS reason"
     )
 
 

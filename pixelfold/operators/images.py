@@ -157,6 +157,6 @@ def with_file_status(listing: DataFrame, image_files: DataFrame) -> DataFrame:
 
 
 def with_content(samples: DataFrame, image_files: DataFrame) -> DataFrame:
-    """Replace ``image_path`` by the file's ``content`` and size, for work that differs from sample to sample."""
+    """Add the ``content`` and size of each row's readable file, for work that differs from row to row."""
     files = readable(image_files).withColumnRenamed("file_path", "image_path")
-    return lookup_payloads(samples, files, "image_path").drop("image_path")
+    return lookup_payloads(samples, files, "image_path")

@@ -41,14 +41,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
 
 def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
-    """An inner ``lookup`` of narrow rows with a text key in a table of large values, such as image files.
+    """An inner ``lookup`` of narrow rows in a table of large values, such as image files.
 
     Rows that are few enough travel to the payloads, which then stay where they are read.
     """
     hot = _hot_keys(rows, [key])
     if hot:
         return _salted_join(rows, payloads, [key], "inner", hot)
-    size = rows.selectExpr(f"sum({8 * len(rows.columns)} + ifnull(octet_length({key}), 0))").first()[0] or 0
+    # A row's JSON text is a generous measure of its size, whatever its columns hold.
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(rows).join(payloads, key) if size <= BROADCAST_BYTES else rows.join(payloads.hint("merge"), key)
 
 

@@ -14,7 +14,7 @@ from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
 from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import deliveries, images
-from pixelfold.operators.joins import lookup_small
+from pixelfold.operators.joins import lookup, lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
 from pixelfold.operators.ranking import number_rows
@@ -222,3 +222,35 @@ def predict_with_ensemble(
         lambda files: images.map_pictures(files, average, "scores ARRAY<DOUBLE>"),
     )
     return _store(with_class_names(with_predicted(scored), class_names, networks[0].classes), results)
+
+
+def score_owed_views(
+    owed: DataFrame, image_files: DataFrame, networks: Sequence[Classifier], results: Results
+) -> DataFrame:
+    """Compute single outputs of an ensemble, given by ``image_path``, ``model``, ``fold`` and ``view_no``.
+
+    Each file is decoded once and run only through what is owed for it. The rows are stored with their ``logits`` as
+    ``outputs``; those without a readable file are stored as ``problems``.
+    """
+    members = {(network.model, network.fold): network for network in networks}
+    slot = ["model", "fold", "view_no"]
+
+    def score(picture, slots):
+        def logits(model, fold, view_no):
+            network, view = members[model, fold], pixels.apply_plan(picture, FIXED_VIEWS[view_no].items())
+            return network.logits(network.inputs([view]))[0]
+
+        return ([logits(**each) for each in slots],)
+
+    # However often a file is listed, its set holds each member's views at most once.
+    by_file = owed.groupBy("image_path").agg(F.collect_set(F.struct(*slot)).alias("slots"))
+    files = images.with_content(by_file, image_files)
+    scored = images.map_pictures(files, score, "logits ARRAY<ARRAY<DOUBLE>>", ["slots"])
+    paired = scored.selectExpr("image_path", "inline(arrays_zip(slots, logits))")
+    by_slot = paired.select("image_path", "slots.*", "logits")
+    answered = materialise(lookup(owed, by_slot, ["image_path", *slot], "left").select(*owed.columns, "logits"))
+    return together(
+        results.spark,
+        lambda: results.replace("outputs", answered.where("logits IS NOT NULL")),
+        lambda: results.report("problems", answered.where("logits IS NULL").drop("logits")),
+    )[0]

@@ -57,7 +57,7 @@ def training_batches(
     plan = draw_plan(recipe, ["row_id", f"{epoch:d}"], seed, size)
     planned = images.with_content(shuffled.selectExpr("*", f"seq div {batch} AS batch_no"), image_files)
     tensors = images.map_pictures(
-        planned.withColumn("plan", plan).drop("height", "width"),
+        planned.withColumn("plan", plan).drop("image_path", "height", "width"),
         lambda picture, steps: (flat_tensor(pixels.apply_plan(picture, steps.items())),),
         "tensor ARRAY<FLOAT>",
         ["plan"],
@@ -77,7 +77,7 @@ def validation_batches(
     """Store resized, normalised tensors in list order as ``batches``."""
     numbered = number_rows(image_samples(manifest, image_files, results, root, classes), ["row_id"])
     placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot")
-    files = images.with_content(placed, image_files).drop("seq", "height", "width")
+    files = images.with_content(placed, image_files).drop("seq", "image_path", "height", "width")
     tensors = images.map_pictures(
         files, lambda picture: (flat_tensor(pixels.resize(picture, size)),), "tensor ARRAY<FLOAT>"
     )

@@ -107,7 +107,7 @@ FROM voted a JOIN voted b ON a.list_row = b.list_row AND a.model < b.model GROUP
 def missing_view_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model, fold and view outputs that are still to be computed before the ensemble is complete."""
     file_list, view_logits, weights = read_tables(spark, data_dir, "test_list", "view_logits", "model_weights")
-    return ensemble.missing_views(file_list, view_logits, weights.where("input_size > 0"))
+    return ensemble.missing_views(file_list.select("list_row"), view_logits, weights.where("input_size > 0"))
 
 
 MISSING_VIEW_SCORES_SQL = f"""

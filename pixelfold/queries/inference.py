@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.augment import VIEW_RECIPES
 from pixelfold.kernels.network import Network
+from pixelfold.operators.ensemble import VIEW, missing_views
+from pixelfold.operators.manifest import with_list_paths
 from pixelfold.plans import inference
 from pixelfold.queries import LIST_ROOT
+from pixelfold.runtime import materialise
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network, load_networks
@@ -76,3 +79,13 @@ def predict_ensemble_from_images(spark: SparkSession, data_dir: str, output_dir:
     networks = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
     scored = inference.predict_with_ensemble(file_list, files, networks, names, Results(spark, output_dir), LIST_ROOT)
     return scored.drop("image_path", "status")
+
+
+def score_missing_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The logits of just those model, fold and view outputs that the ensemble still lacks, from the image files."""
+    file_list, files, view_logits = read_tables(spark, data_dir, "test_list", "image_files", "view_logits")
+    members = read_table(spark, data_dir, "model_weights").where("input_size > 0")
+    listing = with_list_paths(file_list, LIST_ROOT).select("list_row", "image_path")
+    owed = materialise(missing_views(listing, view_logits, members).select(*VIEW, "image_path"))
+    outputs = inference.score_owed_views(owed, files, load_networks(members), Results(spark, output_dir))
+    return outputs.drop("image_path")

@@ -22,7 +22,7 @@ BLOCK_PIXELS = 2**17
 
 
 def with_roles(folded: DataFrame, config: TrainConfig) -> DataFrame:
-    """Add ``trains``, whether the sample trains each fold's model, and ``validates``, whether it judges its own.
+    """Add ``trains``, whether the sample trains each fold's model, and whether it ``validates`` its own fold's.
 
     A debug run keeps only the first samples of each split.
     """
@@ -43,13 +43,14 @@ def with_pictures(samples: DataFrame, image_files: DataFrame, configs: Sequence[
     """
     sizes = {config.input_size for config in configs}
     resizes_first = next(iter(TRAINING_RECIPES[configs[0].augmentation])) == "resize"
-    size, grey = sizes.pop() if resizes_first and len(sizes) == 1 else None, configs[0].grey
+    size = sizes.pop() if resizes_first and len(sizes) == 1 else None
+    grey = configs[0].grey
 
     def prepare(picture):
         picture = pixels.apply_plan(pixels.grey(picture) if grey else picture, [("resize", size)])
         return *picture.shape[:2], picture.tobytes()
 
-    files = with_content(samples, image_files).drop("height", "width")
+    files = with_content(samples, image_files).drop("image_path", "height", "width")
     return map_pictures(files, prepare, "height INT, width INT, pixels BINARY")
 
 
@@ -68,6 +69,7 @@ class Block:
         return self.rows[column].to_numpy(zero_copy_only=False)
 
     def trains(self, fold: int) -> np.ndarray:
+        """Which samples train this fold's model."""
         return self.rows["trains"].flatten().to_numpy(zero_copy_only=False).reshape(len(self.rows), -1)[:, fold]
 
     def inputs(self, size: int, augmented: bool = False) -> np.ndarray:

@@ -3,6 +3,8 @@
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
+from statistics import mean
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +36,8 @@ SHARED_OPTIONS = ("seed", "folds", "classes", "epochs", "steps_per_epoch", "grey
 
 
 class EpochRecord(NamedTuple):
+    """A finished epoch. It is ``saved`` if its macro-F1 beats 0 and all earlier ones; a loss needs samples."""
+
     epoch: int
     attempt: int
     loss_name: str
@@ -54,15 +58,22 @@ RECORD_SCHEMA = (
 
 @dataclass
 class Run:
-    """One model in training. It holds out ``network.fold``; ``best`` is the network of its best epoch so far."""
+    """One model in training, which holds out ``network.fold``.
+
+    ``best`` is the network of its best epoch so far, ``memory`` is what its optimizer carries from step to step, and
+    it is ``settled`` once a step promises less than its tolerance.
+    """
 
     config: TrainConfig
     network: Network
-    best: Network | None = None
+    best: Network = field(init=False)
     memory: dict = field(default_factory=dict)
     history: list[EpochRecord] = field(default_factory=list)
     settled: bool = False
 
+    def __post_init__(self):
+        self.best = self.network
+
 
 def fresh_head(config: TrainConfig, fold: int = NO_FOLD) -> Run:
     """A run of a linear head over pooled features, starting from zero."""
@@ -101,7 +112,7 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterato
         for step in range(config.steps_per_epoch):
             if step or sums is None:
                 sums = _sweep(samples, partitions, runs, trained=(epoch, step))
-            step_losses.append([_take_step(*each) for each in zip(runs, rates, sums)])
+            step_losses.append([_take_step(run, rate, found) for run, rate, found in zip(runs, rates, sums)])
         following = (epoch + 1, 0) if epoch + 1 < config.epochs else None
         sums = _sweep(samples, partitions, runs, trained=following, validated=epoch)
         for run, rate, losses, found in zip(runs, rates, zip(*step_losses), sums):
@@ -188,9 +199,10 @@ def _record(run: Run, attempt: int, rate: float, step_losses: Sequence, sums: Su
         cells = sums["confusion"]
         hits, mentions = cells.diagonal(), cells.sum(axis=0) + cells.sum(axis=1)
         val_loss, accuracy = float(sums["val_loss"] / cells.sum()), float(hits.sum() / cells.sum())
-        macro_f1 = float(np.mean(2 * hits[mentions > 0] / mentions[mentions > 0]))
+        # Exact fractions keep a tie with an earlier epoch from passing for an improvement.
+        macro_f1 = float(mean(Fraction(2 * int(hit), int(count)) for hit, count in zip(hits, mentions) if count))
     saved = macro_f1 > max((record.macro_f1 for record in run.history), default=0.0)
-    if saved or run.best is None:
+    if saved or not run.history:
         run.best = run.network
     figures = train_loss, val_loss, accuracy, macro_f1
     run.history.append(EpochRecord(epoch, attempt, run.config.loss_at(epoch), rate, *figures, saved, elapsed))

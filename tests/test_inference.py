@@ -14,6 +14,7 @@ from pixelfold.plans import inference
 from pixelfold.queries import LIST_ROOT
 from pixelfold.queries import inference as queries
 from pixelfold.queries.datasets import READ_FILE_LISTS_SQL
+from pixelfold.queries.ensembles import MISSING_VIEW_SCORES_SQL
 from pixelfold.queries.validation import evaluate_networks_on_images
 from pixelfold.runtime import local_frame
 from pixelfold.sources.tables import read_table, read_tables
@@ -203,3 +204,15 @@ def test_every_network_is_evaluated_on_the_labelled_files(spark, data_dir, resul
             expected.append((weights["model"], weights["fold"], len(samples), *figures))
     assert_same_rows(rows_of(evaluate_networks_on_images(spark, data_dir, results.path)), expected)
     assert results.read("quarantine").count() == len(brute_force.table(data_dir, "train_manifest")) - len(samples)
+
+
+def test_only_the_missing_views_are_scored(spark, data_dir, results):
+    views = np.asarray, np.fliplr, np.flipud, lambda picture: picture.transpose(1, 0, 2)
+    pictures, paths = brute_force.pictures(data_dir), brute_force.list_paths(data_dir)
+    owed, expected = run_sql(MISSING_VIEW_SCORES_SQL, data_dir)[1], []
+    for row, model, fold, view, *_ in owed:
+        if paths[row] in pictures:
+            logits = brute_force.logits(brute_force.network(data_dir, model, fold), views[view](pictures[paths[row]]))
+            expected.append((row, model, fold, view, logits.tolist()))
+    assert_same_rows(rows_of(queries.score_missing_views(spark, data_dir, results.path)), expected)
+    assert results.read("problems").count() == len(owed) - len(expected)

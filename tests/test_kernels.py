@@ -77,7 +77,7 @@ def test_no_corrupt_byte_after_the_header_raises():
 
 def test_a_wrong_checksum_loses_no_row():
     levels = noise(4, 4, 3)
-    content = png.encode(levels)
+    content = brute_force.encode_png(levels)
     checksum = zlib.compress(np.insert(levels.reshape(4, -1), 0, 0, axis=1).tobytes())[-4:]
     picture, rows = png.decode(content.replace(checksum, b"\0\0\0\0"))
     assert rows == 4 and (picture == levels).all()

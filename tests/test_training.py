@@ -285,7 +285,7 @@ def test_a_half_written_state_is_passed_over(spark, small_dir, results, kept_sha
     tables = read_tables(spark, small_dir, "train_manifest", "feature_maps")
     config = replace(HEAD, optimizer="Lookahead", scheduler="Plateau", lr=0.3, epochs=7, patience=1)
     heads.cross_validate_resumably(*tables, results, config, stop_after_epoch=3)
-    state = max(Path(results.path).glob("state/epoch-*"))
+    state = max(Path(results.path).glob("state/epochs-*"))
     state.write_bytes(state.read_bytes()[: int(kept_share * state.stat().st_size)])
 
     resumed = heads.cross_validate_resumably(*tables, results, config)
@@ -295,6 +295,14 @@ def test_a_half_written_state_is_passed_over(spark, small_dir, results, kept_sha
     assert all(log.read_text().count("\n") == 7 for log in Path(results.path).glob("*/log_fold*.txt"))
 
 
+def test_a_stop_inside_the_first_epoch_leaves_no_second_run_folder(spark, odd_dir, results):
+    job = *read_tables(spark, odd_dir, "train_manifest", "feature_maps"), results, replace(HEAD, epochs=2)
+    heads.cross_validate_resumably(*job, stop_after_epoch=0)
+    max(Path(results.path).glob("state/epochs-*")).write_text("{")
+    heads.cross_validate_resumably(*job)
+    assert [log.read_text().count("\n") for log in Path(results.path).glob("*/log_fold*.txt")] == [2] * 5
+
+
 def test_only_the_three_newest_checkpoints_stay(spark, small_dir, results):
     tables = read_tables(spark, small_dir, "train_manifest", "feature_maps")
     config = replace(HEAD, optimizer="Adam", lr=0.05, steps_per_epoch=3, switch_epoch=None)
