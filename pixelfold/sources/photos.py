@@ -15,7 +15,7 @@ def _plain_path(uri: str) -> Column:
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, with its bytes as they are."""
+    """The files below a folder, with their bytes. Spark passes over empty ones and names that start with . or _."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     return files.select(_plain_path("path").alias("file_path"), F.expr("modificationTime AS modified_at"), "content")
 

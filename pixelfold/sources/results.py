@@ -54,12 +54,12 @@ class StoredTable:
         return bool(self.paths())
 
     def read(self) -> DataFrame:
-        paths = self.paths()
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"nothing complete is stored in {self.folder.path}")
-        return self._load(paths)
+        return self.load(self.paths())
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def load(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's writes."""
+        if not paths:
+            raise FileNotFoundError(f"nothing complete is stored in {self.folder.path}")
         return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
 
     def save(self, writer: DataFrameWriter, *, append: bool = False) -> str:
@@ -71,13 +71,13 @@ class StoredTable:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.schema = rows.schema
-        stored = self._load([self.save(rows.write.format("parquet").partitionBy(*partition_by))])
+        stored = self.load([self.save(rows.write.format("parquet").partitionBy(*partition_by))])
         return stored.select(rows.columns) if partition_by else stored
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
         self.schema = rows.schema
-        return self._load([self.save(rows.write.format("parquet"), append=True)])
+        return self.load([self.save(rows.write.format("parquet"), append=True)])
 
 
 class KeyedTable:
@@ -97,8 +97,9 @@ class KeyedTable:
         return self.stored.exists()
 
     def read(self) -> DataFrame:
-        rows = self.stored.read()
-        return self._winners(rows) if len(self.stored.paths()) > 1 else rows
+        paths = self.stored.paths()
+        rows = self.stored.load(paths)
+        return self._winners(rows) if len(paths) > 1 else rows
 
     def read_groups(self, changes: DataFrame) -> DataFrame:
         """The current rows that share their first key column with a row of ``changes``.

@@ -1,6 +1,8 @@
 """Streams end in the same state however their input is split, ordered, repeated or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from pixelfold.queries import streams
 from pixelfold.sources.results import KeyedTable
+from pixelfold.sources.tables import stream_table
+from pixelfold.streaming import monitoring
 from tests import brute_force, odd_tables
 from tests.brute_force import outcome, scorer
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -24,7 +28,9 @@ AGGREGATES = [
 def deliver(data_dir, table, rows):
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(odd_tables.arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    staged = Path(data_dir) / "staged"
+    pq.write_table(odd_tables.arrow_table(table, rows), staged)
+    staged.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(("query", "table", "sql"), AGGREGATES, ids=[table for _, table, _ in AGGREGATES])
@@ -52,6 +58,25 @@ def test_late_rows_repeats_and_a_crash_after_the_write(spark, tmp_path, results,
     assert_matches_sql(restarted_without_news, sql, data_dir)
 
 
+def test_a_running_stream_keeps_its_table_current_for_readers(spark, tmp_path, results):
+    data_dir, lines = str(tmp_path / "data"), odd_tables.build()["run_logs"]
+    deliver(data_dir, "run_logs", [])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitoring.best_checkpoints, stream_table(spark, data_dir, "run_logs"), results, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for arrivals in (lines[:100], lines[100:]):
+                deliver(data_dir, "run_logs", arrivals)
+                query.processAllAvailable()
+                current = results.read("best_checkpoints").drop("micro_batch")
+                assert_matches_sql(current, streams.STREAM_BEST_CHECKPOINT_SQL, data_dir)
+        finally:
+            query.stop()
+        job.result()
+
+
 def test_each_arriving_file_is_stored_once(spark, odd_dir, tmp_path, results):
     tables = odd_tables.build()
     fixed = {name: tables[name] for name in ("model_weights", "class_names")}
