@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, LOSSES, SMOOTHING, VALID_BATCH
 from pixelfold.functions import losses, metrics
-from pixelfold.functions.vectors import entries, is_finite, sigmoid, vector_of
+from pixelfold.functions.vectors import entries, is_finite, sigmoid, total, vector_of
 from pixelfold.operators.joins import lookup_small
 from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, distinct_vectors, per_sample
 from pixelfold.operators.ranking import break_even_bins, break_even_thresholds, with_preceding_max
@@ -58,19 +58,37 @@ def batched_metrics(
     return joined.select(*within, "samples", val_loss, metrics.accuracy(classes), metrics.macro_f1(classes))
 
 
+def _class_masks(outputs: DataFrame, classes: int) -> DataFrame:
+    """Per epoch and 64 consecutive row ids: bit masks ``label_k`` and ``predicted_k`` of the samples in class k.
+
+    A repeated row only sets its bits again. So this counts each sample once, like ``distinct``, but shuffles one
+    row for up to 64 samples.
+    """
+    marked = outputs.selectExpr("*", "shiftright(row_id, 6) AS word", "shiftleft(1L, int(row_id & 63)) AS bit")
+    roles = ("label", "predicted")
+    masks = (f"bit_or(if({role} = {k}, bit, 0)) AS {role}_{k}" for role in roles for k in range(classes))
+    return marked.groupBy(*EPOCH, "word").agg(*map(F.expr, masks))
+
+
 def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
-    """Class tallies and ``macro_f1`` per run and epoch."""
-    tallies = per_sample(outputs, "label", "predicted").groupBy(*EPOCH).agg(*metrics.tallies(classes))
-    return tallies.select("*", metrics.macro_f1(classes))
+    """The ``metrics.tallies`` and ``macro_f1`` per run and epoch."""
+    masks = {"true_count": "label_{0}", "predicted_count": "predicted_{0}", "hits": "label_{0} & predicted_{0}"}
+    counts = (
+        vector_of(f"sum(bit_count({mask.format(k)}))" for k in range(classes)).alias(name)
+        for name, mask in masks.items()
+    )
+    tallies = _class_masks(outputs, classes).groupBy(*EPOCH).agg(*counts)
+    return tallies.select("*", F.expr(f"{total(entries('true_count', classes))} AS samples"), metrics.macro_f1(classes))
 
 
 def confusion_matrix(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Per run and epoch, the non-empty cells of true against predicted class, with their share of the true class."""
-    counts = vector_of(f"count_if(predicted = {k})" for k in range(classes)).alias("counts")
-    samples = per_sample(outputs, "label", "predicted")
-    by_label = samples.groupBy(*EPOCH, "label").agg(counts, F.expr("count(*) AS size"))
-    cells = by_label.selectExpr(*EPOCH, "label", "posexplode(counts) AS (predicted, samples)", "size")
-    return cells.where("samples > 0").withColumn("label_share", F.expr("samples / size")).drop("size")
+    rows = (", ".join(f"sum(bit_count(label_{k} & predicted_{j}))" for j in range(classes)) for k in range(classes))
+    matrix = vector_of(f"array({row})" for row in rows).alias("matrix")
+    epochs = _class_masks(outputs, classes).groupBy(*EPOCH).agg(matrix)
+    by_label = epochs.selectExpr(*EPOCH, "posexplode(matrix) AS (label, counts)")
+    cells = by_label.selectExpr("*", "posexplode(counts) AS (predicted, samples)").where("samples > 0")
+    return cells.selectExpr("*", f"samples / {total(entries('counts', classes))} AS label_share").drop("counts")
 
 
 def class_report(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:

@@ -155,7 +155,7 @@ def _valid_logits(draw):
     for run, epoch in product([1, 2, 3, 4, 5, 6, 99], [0, 1, 2, 4, 1200]):
         for row in range(draw.choice([1, 12, 45, 90])):
             label = draw.choice([None, -1, 7]) if draw.random() < 0.05 else row % 5
-            rows.append((run, epoch, row, draw.randrange(30), label, draw.choice(votes), _logits(draw), START))
+            rows.append((run, epoch, row - 20, draw.randrange(30), label, draw.choice(votes), _logits(draw), START))
     # Run 7 is never right, and run 8 improves five times and then repeats its score over exactly two batches.
     rows += [(7, epoch, 0, 0, 1, None, [5, 0, 0, 0, 0], START) for epoch in range(2)]
     for epoch, row in product(range(7), range(64)):
