@@ -38,6 +38,7 @@ AREA_SHARES = (0.08, 1)
 MAX_ASPECT = 4 / 3
 AREA_ATTEMPTS = 10
 
+# Given SQL for further keys, returns SQL for a uniform number that is independent of those for any other keys.
 Draw = Callable[..., str]
 
 
@@ -57,6 +58,7 @@ def draw_views(recipe: Recipe, keys: Sequence[str], views: int, seed: int = SEED
 
 
 def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
+    """SQL for a plan. The picture's sides are followed from step to step, because boxes depend on them."""
     height, width = "height", "width"
     fields = []
     for operation, probability in recipe.items():
@@ -109,16 +111,19 @@ def _box(height: str, width: str, box_height: str, box_width: str, draw: Draw |
 
 def _area_box(height: str, width: str, draw: Draw) -> str:
     """The first drawn box that fits, or else the largest centred box of an allowed aspect."""
+    area = f"{_between(draw(repr('area'), 'attempt'), *AREA_SHARES)} * {height} * {width}"
+    aspect = f"exp({_between(draw(repr('aspect'), 'attempt'), -math.log(MAX_ASPECT), math.log(MAX_ASPECT))})"
+    drawn_height, drawn_width = _whole(f"sqrt({area} / {aspect})"), _whole(f"sqrt({area} * {aspect})")
 
-    def whole(side):
-        return f"greatest(1, int({side} + 0.5D))"
+    attempts = f"transform(sequence(1, {AREA_ATTEMPTS}), attempt -> struct({drawn_height} AS h, {drawn_width} AS w))"
+    fitting = f"filter({attempts}, drawn -> drawn.h <= {height} AND drawn.w <= {width})"
+    placed = f"transform(slice({fitting}, 1, 1), drawn -> {_box(height, width, 'drawn.h', 'drawn.w', draw)})"
 
-    area = f"{_between(draw(repr('area'), 'attempt'), *AREA_SHARES)} * {height} * {width}"
-    aspect = f"exp{_between(draw(repr('aspect'), 'attempt'), -math.log(MAX_ASPECT), math.log(MAX_ASPECT))}"
-    sides = f"array({whole(f'sqrt({area} / {aspect})')}, {whole(f'sqrt({area} * {aspect})')})"
-    attempts = f"transform(sequence(1, {AREA_ATTEMPTS}), attempt -> {sides})"
-    fitting = f"filter({attempts}, sides -> sides[0] <= {height} AND sides[1] <= {width})"
-    placed = f"transform(slice({fitting}, 1, 1), sides -> {_box(height, width, 'sides[0]', 'sides[1]', draw)})"
-    pairs = (height, width), (width, height)
-    largest = (f"least({side}, {whole(f'{other} * {double(MAX_ASPECT)}')})" for side, other in pairs)
-    return f"coalesce(get({placed}, 0), {_box(height, width, *largest, None)})"
+    tallest, widest = (_whole(f"{side} * {double(MAX_ASPECT)}") for side in (width, height))
+    centred = _box(height, width, f"least({height}, {tallest})", f"least({width}, {widest})", None)
+    return f"coalesce(get({placed}, 0), {centred})"
+
+
+def _whole(side: str) -> str:
+    """A length rounded to whole pixels, at least one."""
+    return f"greatest(1, int({side} + 0.5D))"

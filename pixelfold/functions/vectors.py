@@ -18,6 +18,7 @@ def entries(vector: str, classes: int) -> list[str]:
 
 
 def total(terms: Iterable[str]) -> str:
+    """SQL for the sum of SQL terms, in parentheses."""
     return f"({' + '.join(terms)})"
 
 
@@ -27,6 +28,7 @@ def double(value: float | str) -> str:
 
 
 def vector_of(terms: Iterable[str]) -> Column:
+    """An array column with one entry per SQL term."""
     return F.expr(f"array({', '.join(terms)})")
 
 
@@ -71,6 +73,7 @@ def sigmoid(logits: str, classes: int = CLASSES) -> Column:
 
 
 def softmax(logits: str, classes: int = CLASSES) -> Column:
+    """Probabilities that sum to one. They come from the gaps to the largest logit, which cannot overflow."""
     weights = [f"exp({gap})" for gap in _gaps(logits, classes)]
     return vector_of(f"{weight} / {total(weights)}" for weight in weights)
 
@@ -90,6 +93,7 @@ ACTIVATIONS = {"sigmoid": sigmoid, "softmax": softmax}
 
 
 def class_scores(logits: str, activation: str = "sigmoid", classes: int = CLASSES) -> Column:
+    """Scores under the activation that an option names."""
     if activation not in ACTIVATIONS:
         raise ValueError(f"unknown activation {activation!r}; choose from {sorted(ACTIVATIONS)}")
     return ACTIVATIONS[activation](logits, classes)

@@ -1,7 +1,8 @@
 """Tempered probabilities and the bi-tempered loss of Amid et al. (2019), for a ``logits`` column.
 
 Except at temperature 1, the normaliser has no closed form. Each refinement is a projection of its own over one
-or two numbers, so the plan grows linearly with the steps and all of it runs in generated code.
+or two numbers, so the plan grows linearly with the steps and all of it runs in generated code. The methods
+work on each logit's gap to the largest one, and find ``_shift``, by which the normaliser exceeds the largest.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,10 @@ def _project(rows: DataFrame, **columns: str) -> DataFrame:
 
 
 def _fixed_point(rows: DataFrame, gaps: list[str], t: float, steps: int) -> DataFrame:
-    """Above temperature 1: a first estimate of the partition sum, then ``steps`` refinements."""
+    """Above temperature 1: a first estimate of the partition sum z, then ``steps`` refinements.
+
+    A step needs z only as the factor z ** (1 - t) on the gaps, so that ``_scale`` is what is carried along.
+    """
     rows = _project(rows, _scale="1D")
     for _ in range(steps + 1):
         rows = _project(rows, _scale=power(total(exp_t(f"{gap} * _scale", t) for gap in gaps), 1 - t))

@@ -66,7 +66,7 @@ def cores(spark: SparkSession) -> int:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input before heavy per-row work. A large input is not moved."""
     tasks = cores(scan.sparkSession)
-    return scan.repartition(tasks, key) if scan.isStreaming or scan.rdd.getNumPartitions() < tasks else scan
+    return scan.repartition(tasks, key) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:

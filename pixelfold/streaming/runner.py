@@ -11,8 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pixelfold.runtime import cores
 from pixelfold.sources.results import Results
 
-# Without a watermark, state grows with the rows, so it goes to disk unless the session says otherwise.
-STATE_SETTINGS = {
+# Settings of a stream, unless the session has its own.
+STREAM_SETTINGS = {
+    # A small micro-batch is read by several cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Without a watermark, state grows with the rows, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,8 +34,8 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     A stream's partitions are fixed for life and never merged, so it gets one per core whatever suits batch jobs.
     """
     with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in (*STATE_SETTINGS, PARTITIONS)}
-        for key, value in STATE_SETTINGS.items():
+        before = {key: spark.conf.get(key, None) for key in (*STREAM_SETTINGS, PARTITIONS)}
+        for key, value in STREAM_SETTINGS.items():
             spark.conf.set(key, before[key] or value)
         spark.conf.set(PARTITIONS, cores(spark))
         try:

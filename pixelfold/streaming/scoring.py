@@ -12,7 +12,6 @@ from pixelfold.operators.logits import logit_checks
 from pixelfold.operators.predictions import with_class_names, with_scores
 from pixelfold.operators.rows import accepted
 from pixelfold.plans.submission import view_table
-from pixelfold.runtime import spread
 from pixelfold.sources.results import Results
 from pixelfold.streaming import runner
 from pixelfold.streaming.sinks import keep_summary
@@ -23,7 +22,7 @@ def score_images(
 ) -> DataFrame:
     """Append every arriving file's status, scores and class to the Parquet folder ``scores``, exactly once."""
     classes, path = network.classes, f"{results.path}/scores"
-    outputs = images.with_logits(spread(images.with_status(image_files), "file_path"), network)
+    outputs = images.with_logits(images.with_status(image_files), network)
     named = with_class_names(with_scores(outputs, classes=classes), class_names, classes)
     runner.run(named.writeStream.format("parquet").option("path", path), results, every)
     return results.spark.read.schema(named.schema).parquet(path)
