@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.runtime import cores
+from pixelfold.runtime import cores, together
 
 # The most rows and bytes of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -45,11 +45,11 @@ def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame
 
     Rows that are few enough travel to the payloads, which then stay where they are read.
     """
-    hot = _hot_keys(rows, [key])
+    # A row's JSON text is a generous measure of its size, whatever its columns hold.
+    measured = rows.selectExpr("ifnull(sum(octet_length(to_json(struct(*)))), 0)")
+    hot, size = together(rows.sparkSession, lambda: _hot_keys(rows, [key]), lambda: measured.first()[0])
     if hot:
         return _salted_join(rows, payloads, [key], "inner", hot)
-    # A row's JSON text is a generous measure of its size, whatever its columns hold.
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(rows).join(payloads, key) if size <= BROADCAST_BYTES else rows.join(payloads.hint("merge"), key)
 
 

@@ -18,7 +18,7 @@ from pixelfold.training.config import TrainConfig
 
 # A task works through its rows in blocks of at most this many samples and this many pixels.
 BLOCK_SAMPLES = 512
-BLOCK_PIXELS = 2**17
+BLOCK_PIXELS = 2**16
 
 
 def with_roles(folded: DataFrame, config: TrainConfig) -> DataFrame:
