@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelfold.operators.rows import latest
-from pixelfold.runtime import scratch_folder
+from pixelfold.runtime import cores, scratch_folder
 from pixelfold.sources.files import Folder
 
 WRITE_NAME = re.compile(r"(\d+)-(full|added)")
@@ -161,6 +161,12 @@ def class_name_csv(predictions: DataFrame, order: Sequence[str], partition_by: S
 
     A row without a class name becomes an empty quoted field, so that lines stay aligned with the list.
     """
-    lines = predictions.orderBy(*partition_by, *order).selectExpr(*partition_by, "ifnull(class_name, '') AS class_name")
+    place = [*partition_by, *order]
+    if partition_by:
+        # Opening many small files takes longer than filling them, so every core is used however few the rows.
+        ordered = predictions.repartitionByRange(cores(predictions.sparkSession), *place).sortWithinPartitions(*place)
+    else:
+        ordered = predictions.orderBy(*place)
+    lines = ordered.selectExpr(*partition_by, "ifnull(class_name, '') AS class_name")
     writer = lines.write.format("csv").partitionBy(*partition_by)
     return writer.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -45,7 +45,9 @@ def keep_summary(
     table = results.keyed_table(name, details.key[:1], [MICRO_BATCH])
 
     def refresh(batch: DataFrame, number: int) -> None:
-        touched = details.read_groups(details.upsert(batch))
+        has_history = details.exists()
+        changes = details.upsert(batch)
+        touched = details.read_groups(changes) if has_history else changes
         table.upsert(_stamped(summarise(touched), number))
 
     runner.run(rows.writeStream.foreachBatch(refresh), results, every)
