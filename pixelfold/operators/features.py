@@ -11,17 +11,24 @@ from pixelfold.defaults import CLASSES, FEATURES
 from pixelfold.functions.vectors import is_class, is_finite_vector
 from pixelfold.kernels.network import Network
 from pixelfold.operators.joins import lookup
-from pixelfold.operators.rows import Checks
+from pixelfold.operators.rows import Checks, accepted
 
 
 def map_checks(channels: int = FEATURES) -> Checks:
-    shaped = f"height > 0 AND width > 0 AND size(activations) = {channels}D * height * width"
-    finite = "forall(activations, value -> abs(value) < double('inf'))"
-    return {"bad_shape": F.expr(f"ifnull({shaped}, false)"), "not_finite": F.expr(f"ifnull({finite}, false)")}
+    """Checks on the rows of ``pool_every_map``. A null, NaN or infinite activation shows in its channel's mean."""
+    return {"bad_shape": F.isnotnull("positions"), "not_finite": is_finite_vector("features", channels)}
 
 
 def mean_pooled(feature_maps: DataFrame, channels: int = FEATURES) -> DataFrame:
-    """One vector of channel means per usable map. Repeats are dropped after pooling, when the rows are short."""
+    """One vector of channel means per usable map."""
+    return accepted(pool_every_map(feature_maps, channels), map_checks(channels))
+
+
+def pool_every_map(feature_maps: DataFrame, channels: int = FEATURES) -> DataFrame:
+    """``positions`` and channel means of each map; an ill-shaped one has no positions.
+
+    Repeats are dropped after pooling, when the rows are short.
+    """
 
     # Lambda functions are interpreted value by value; numpy pools a whole batch in the time it takes to read it.
     @F.arrow_udf("array<double>")
@@ -32,11 +39,11 @@ def mean_pooled(feature_maps: DataFrame, channels: int = FEATURES) -> DataFrame:
             sums = np.add.reduceat(values, positions.cumsum() - positions, dtype=float)
         return nested_lists((sums / positions).reshape(-1, channels))
 
-    shaped = feature_maps.where(map_checks(channels)["bad_shape"])
-    features = channel_means("activations").alias("features")
-    pooled = shaped.select("image_id", F.expr("height * width AS positions"), features).dropDuplicates(["image_id"])
-    # Any null, NaN or infinite activation shows in its channel's mean.
-    return pooled.where(is_finite_vector("features", channels))
+    shaped = F.expr(f"height > 0 AND width > 0 AND size(activations) = {channels}D * height * width")
+    activations = F.when(shaped, F.col("activations")).otherwise(F.expr(f"array_repeat(float('nan'), {channels})"))
+    positions = F.when(shaped, F.expr("height * width")).alias("positions")
+    pooled = feature_maps.select("image_id", positions, channel_means(activations).alias("features"))
+    return pooled.dropDuplicates(["image_id"])
 
 
 def labelled_features(manifest: DataFrame, pooled: DataFrame, classes: int = CLASSES) -> DataFrame:

@@ -93,6 +93,6 @@ def decode_images(source: DataFrame | str, results: Results) -> DataFrame:
 
 def pool_features(feature_maps: DataFrame, results: Results, channels: int = FEATURES) -> DataFrame:
     """One vector per usable feature map. Lists the ill-shaped and non-finite maps as ``quarantine``."""
-    unusable = refused(feature_maps, features.map_checks(channels))
-    results.report("quarantine", unusable.select("image_id", "height", "width", "reason").distinct())
-    return features.mean_pooled(feature_maps, channels)
+    pooled, checks = materialise(features.pool_every_map(feature_maps, channels)), features.map_checks(channels)
+    results.report("quarantine", refused(pooled, checks).select("image_id", "reason"))
+    return accepted(pooled, checks)
