@@ -29,6 +29,8 @@ def fold_quotas(samples: DataFrame, order: Sequence[str | Column], folds: int =
     classes = collect_if_small(samples.groupBy("label").agg(first, F.count("*")), MAX_CLASSES)
     if classes is None:
         raise ValueError(f"label has more than {MAX_CLASSES} values, so it cannot be a class")
+    if not all(isinstance(row.label, int) for row in classes):
+        raise ValueError("every sample needs an integer label; screen the rows with manifest.samples first")
     quotas, start = {}, 0
     for label, _, size in sorted(classes, key=lambda row: row[1]):
         quotas[label] = [size // folds + ((fold - start) % folds < size % folds) for fold in range(folds)]
@@ -76,9 +78,8 @@ def split_batches(
     folded: DataFrame, order: str, folds: int = FOLDS, train_batch: int = TRAIN_BATCH, valid_batch: int = VALID_BATCH
 ) -> DataFrame:
     """All splits, each numbered from 0 in ``order`` and cut into batches; a short last batch stays."""
-    numbered = number_rows(expand_splits(folded, folds), [order], ["fold", "split"], "_seq")
-    batch_no = F.expr(f"_seq div if(split = 'train', {train_batch}, {valid_batch})")
-    return numbered.withColumns({"seq": F.col("_seq"), "batch_no": batch_no}).drop("_seq")
+    numbered = number_rows(expand_splits(folded, folds), [order], ["fold", "split"])
+    return numbered.selectExpr("*", f"seq div if(split = 'train', {train_batch}, {valid_batch}) AS batch_no")
 
 
 def debug_splits(folded: DataFrame, order: str, folds: int = FOLDS, rows: int = DEBUG_SPLIT_ROWS) -> DataFrame:

@@ -20,7 +20,7 @@ SCORE_BINS = 64
 def number_rows(
     rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (), name: str = "seq"
 ) -> DataFrame:
-    """Number each group's rows from 0. ``order`` must leave no ties, and ``within`` must not be null.
+    """Number each group's rows from 0. ``order`` must leave no ties.
 
     A range sort cuts the rows into even partitions, splitting large groups. It is written out, which pins every
     row to its place for good. A row's number is then its place in the partition plus the count of its group in
@@ -31,8 +31,10 @@ def number_rows(
         ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place")
     )
     spans = placed.groupBy(*within, "_part").agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first"))
-    shifted = placed.join(_shifts(spans, within), [*within, "_part"])
-    return shifted.select(*rows.columns, F.expr(f"_place + _shift AS {name}"))
+    same_span = F.expr(" AND ".join(f"placed.{column} <=> shifts.{column}" for column in (*within, "_part")))
+    shifted = placed.alias("placed").join(_shifts(spans, within).alias("shifts"), same_span)
+    numbered = shifted.select("placed.*", "_shift").withColumn(name, F.expr("_place + _shift"))
+    return numbered.drop("_part", "_place", "_shift")
 
 
 def _shifts(spans: DataFrame, within: Sequence[str]) -> DataFrame:

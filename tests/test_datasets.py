@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pixelfold.operators.folds import with_folds
+from pixelfold.operators.folds import split_batches, with_folds
 from pixelfold.plans import manifests
 from pixelfold.queries import datasets as queries
 from pixelfold.runtime import local_frame
@@ -65,6 +65,19 @@ def test_folds_equal_dealing_the_places_out(spark, size, folds):
     assert [row.fold for row in folded.collect()] == brute_force.folds(labels, folds)
 
 
+def test_splits_of_a_prepared_manifest_keep_its_shuffled_order(spark, results):
+    prepared = manifests.prepare_manifest(manifest_of(spark, [0, 1] * 20), results, "/photos")
+    training = split_batches(prepared, "seq").where("fold = 1 AND split = 'train'").orderBy("seq").collect()
+    expected = prepared.where("fold != 1").orderBy("seq").collect()
+    assert [row.row_id for row in training] == [row.row_id for row in expected]
+    assert [(row.seq, row.batch_no) for row in training] == [(seq, seq // 12) for seq in range(32)]
+
+
+def test_folds_refuse_rows_without_a_label(spark):
+    with pytest.raises(ValueError, match="integer label"):
+        with_folds(manifest_of(spark, [0, None, 1]), ["row_id"])
+
+
 def test_small_classes_draw_a_warning_and_only_small_classes_a_refusal(spark, results):
     with pytest.warns(UserWarning, match=r"classes \[1, 4\]"):
         manifests.prepare_manifest(manifest_of(spark, [0] * 5 + [1] * 4 + [4]), results, "/photos")
