@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -16,6 +16,13 @@ from pixelfold.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows of up to several megabytes. A reader holds one row group at a time, so these stay small.
+LARGE_ROWS = {
+    "parquet.block.size": 2**24,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may fall back to a temporary one."""
@@ -34,18 +41,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/pixelfold-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute a frame once into a new table in the shared folder, which outlives any executor but not the application.
 
-    Unlike a checkpoint, Parquet lets each later pass read only the columns and rows that it needs.
+    Unlike a checkpoint, Parquet lets each later pass read only the columns and rows that it needs. ``options`` are
+    for the Parquet writer.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for several passes; lost blocks are rebuilt from its lineage."""

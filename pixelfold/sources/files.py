@@ -14,6 +14,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The folder's path as Spark's file sources spell it, with its scheme."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
@@ -40,6 +44,10 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def remove_file(self, name: str) -> None:
         self._system.delete(self._at(name), False)
 
