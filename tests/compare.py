@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from pixelfold.sources.tables import SCHEMAS
-
 
 def close(actual, expected, tolerance=1e-9):
     if isinstance(actual, float) and isinstance(expected, float | int):
@@ -37,11 +35,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def run_sql(sql, data_dir):
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

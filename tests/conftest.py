@@ -12,7 +12,7 @@ OUTCOME = pytest.StashKey()
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -20,6 +20,7 @@ def spark():
         .config("spark.driver.memory", "2g")
         # Test queries are too short to repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone that is 45 minutes off the hour shows up any reliance on UTC.
@@ -30,14 +31,20 @@ def spark():
     return session
 
 
+def supplied(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
