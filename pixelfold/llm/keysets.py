@@ -52,7 +52,7 @@ class KeySet:
         # The id spreads the copies of a text. Rows that share a hash are handed more true members, which is harmless.
         row_hash = F.xxhash64("doc_id", *inputs)
         row, members = spare_name(rows, "row"), spare_name(rows, "members")
-        asked = map_slices(rows.select(*inputs, row_hash), list_keys, f"`{row}` BIGINT, key BIGINT")
+        asked = map_slices(rows.select(*inputs, row_hash.alias(row)), list_keys, f"`{row}` BIGINT, key BIGINT")
         found = lookup(asked, self.table, ["key"]).groupBy(row).agg(F.collect_set("key").alias(members))
         joined = rows.withColumn(row, row_hash).join(found, row, "left")
         return with_fields(joined, row_function(with_own_members, ddl)(*inputs, members)).drop(row, members)

@@ -1,7 +1,8 @@
 """Entry points that run a corpus operator with its standard settings on the ``documents`` table of a folder.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Vocabulary files are looked for in ``tokenizer_dir``, by
-default the folder that the environment variable TOKENIZER_DIR names.
+default the folder that the environment variable TOKENIZER_DIR names. A ``..._SQL`` constant states the result of the
+query above it in plain DuckDB SQL, and the tests hold the query to it.
 """
 
 import re
@@ -86,6 +87,41 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           count(DISTINCT body) OVER (PARTITION BY source) AS host_docs
+    FROM documents
+),
+lines AS (
+    SELECT doc_id, line, host_docs, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size,
+           regexp_replace(regexp_replace(lower(line), '[\x00-/:-`{-\x7F]', '', 'g'), '[0-9]', '0', 'g') AS plain,
+           count(DISTINCT version) OVER (PARTITION BY source, plain) AS line_docs
+    FROM (SELECT doc_id, source, host_docs, md5(body) AS version, unnest(string_split(body, chr(10))) AS line FROM docs)
+),
+by_line AS (
+    SELECT doc_id, count(line) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS n_dup_lines,
+           count(*) FILTER (removed) AS n_removed_lines, sum(if(removed, size, 0))::BIGINT AS n_removed_words
+    FROM (SELECT *, plain != '' AND line_docs > 5 AND 100 * line_docs > host_docs AS removed FROM lines) GROUP BY doc_id
+),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS three
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS covered
+    FROM (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1), unnest([0, 1, 2]) AS s(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+       NOT base_failed AND 2 * n_removed_words <= n_words AS kept, n_removed_lines, n_removed_words
+FROM docs JOIN by_line USING (doc_id) LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def count_tokens_by_section(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of each document's lead sentence and paragraphs; a token goes where most of its characters are."""
     tokenizer = load_tokenizer(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
@@ -102,3 +138,24 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class and the number of links of every document, at a similarity of 0.8 between five-word shingles."""
     return similarity.jaccard_join(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+sets AS (
+    SELECT doc_id, list_distinct([words[i + 1:i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS members FROM docs
+),
+shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+),
+reach AS (
+    SELECT * FROM links UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.other
+)
+SELECT doc_id, class_id, n_links
+FROM (SELECT doc_id, min(other) AS class_id FROM reach GROUP BY doc_id)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""

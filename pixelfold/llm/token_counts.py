@@ -70,8 +70,8 @@ def count_section_tokens(
         raise ValueError(f"rule must be one of {RULES}")
     inputs = [whole_text(), document_id()]
     if isinstance(sections, str):
-        fields = {"name": "string", "start": "long", "end": "long"}
-        inputs.append(F.transform(sections, lambda one: F.struct(*(one[f].cast(t).alias(f) for f, t in fields.items()))))
+        spans = F.transform(sections, lambda one: F.struct(one["name"], one["start"], one["end"]))
+        inputs.append(spans.cast("ARRAY<STRUCT<name: STRING, start: BIGINT, end: BIGINT>>").alias("sections"))
 
     def listed(texts, given):
         if given:
