@@ -44,7 +44,7 @@ def submit(
 
 def view_table(results: Results) -> KeyedTable:
     """The newest usable output per list row, model, fold and view."""
-    return results.keyed_table("view_scores", VIEW, ATTEMPT_ORDER)
+    return results.keyed_table("view_scores", VIEW, ATTEMPT_ORDER, ["list_row"])
 
 
 def load_views(view_logits: DataFrame, table: KeyedTable, results: Results, classes: int = CLASSES) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# A text crosses to the JVM in pieces of this length.
+WRITE_CHARACTERS = 2**21
+
 
 class Folder:
     """A folder reached through Hadoop's file system API; it need not exist yet."""
@@ -30,6 +33,9 @@ class Folder:
     def size(self, name: str) -> int:
         return self._system.getFileStatus(self._at(name)).getLen()
 
+    def total_size(self, subfolder: str) -> int:
+        return self._system.getContentSummary(self._at(subfolder)).getLength()
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._at(name))
         try:
@@ -40,7 +46,8 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         stream = self._system.create(self._at(name), True)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(text), WRITE_CHARACTERS):
+                stream.write(text[start : start + WRITE_CHARACTERS].encode())
         finally:
             stream.close()
 

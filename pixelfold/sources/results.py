@@ -1,16 +1,18 @@
 """Where jobs keep their results.
 
 A stored table is a folder of numbered Spark writes, such as ``000001-full`` and ``000002-added``. A write counts
-once Spark has marked it with ``_SUCCESS``, and the table is the newest full write plus the additions after it.
-So a rerun replaces a table in one step, a stopped job leaves the previous state readable, and nothing stored is
-deleted. A table has one writer at a time.
+once Spark has marked it with ``_SUCCESS``, and the table is the newest full write plus the additions after it. One
+such as ``000020-since17`` stands for the additions from that number on. So a rerun replaces a table in one step, a
+stopped job leaves the previous state readable, and nothing stored is deleted. A table has one writer at a time.
 """
 
 import json
+import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,15 +20,24 @@ from pixelfold.operators.rows import latest
 from pixelfold.runtime import cores, scratch_folder
 from pixelfold.sources.files import Folder
 
-WRITE_NAME = re.compile(r"(\d+)-(full|added)")
+WRITE_NAME = re.compile(r"(\d+)-(?:full|added|since(\d+))")
 
 # The file in which a keyed table tells later readers its key and precedence, and the log of Spark's own file sink.
 KEY_FILE = "key.json"
 SINK_LOG = "_spark_metadata"
 
-# A keyed table is rewritten in one piece once a reader would have to merge more writes than this.
+# The newest writes of a keyed table are merged once a reader would have to go through more than this many.
 MAX_UNMERGED_WRITES = 16
 
+# The groups of a keyed table are hashed to this many buckets. Each file holds a range of them.
+BUCKETS = 2**20
+
+
+def _covers_from(name: str) -> int:
+    """The number of the oldest write that a write of this name stands for."""
+    number, since = WRITE_NAME.fullmatch(name).groups()
+    return 0 if name.endswith("full") else int(since or number)
+
 
 class StoredTable:
     """One table of results. It remembers the schema of its own last write, so that reading back infers none."""
@@ -36,18 +47,16 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.schema: StructType | None = None
 
-    def _writes(self) -> dict[int, str]:
-        matches = filter(None, map(WRITE_NAME.fullmatch, self.folder.names()))
-        return {int(match[1]): match[0] for match in matches}
+    def _writes(self) -> dict[int, re.Match]:
+        return {int(match[1]): match for match in filter(None, map(WRITE_NAME.fullmatch, self.folder.names()))}
 
     def paths(self) -> list[str]:
         """The complete writes that make up the table now, oldest first."""
-        current = []
-        for _, name in sorted(self._writes().items(), reverse=True):
-            if self.folder.exists(f"{name}/_SUCCESS"):
-                current.insert(0, f"{self.folder.path}/{name}")
-                if name.endswith("full"):
-                    break
+        current, covered_from = [], math.inf
+        for number, name in sorted(self._writes().items(), reverse=True):
+            if number < covered_from and self.folder.exists(f"{name[0]}/_SUCCESS"):
+                current.insert(0, f"{self.folder.path}/{name[0]}")
+                covered_from = _covers_from(name[0])
         return current
 
     def exists(self) -> bool:
@@ -62,9 +71,9 @@ class StoredTable:
             raise FileNotFoundError(f"nothing complete is stored in {self.folder.path}")
         return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
 
-    def save(self, writer: DataFrameWriter, *, append: bool = False) -> str:
+    def save(self, writer: DataFrameWriter, kind: str = "full") -> str:
         """Run a configured writer of any format as the table's next write; returns its folder."""
-        path = f"{self.folder.path}/{max(self._writes(), default=0) + 1:06d}-{'added' if append else 'full'}"
+        path = f"{self.folder.path}/{max(self._writes(), default=0) + 1:06d}-{kind}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return path
 
@@ -77,22 +86,49 @@ class StoredTable:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
         self.schema = rows.schema
-        return self.load([self.save(rows.write.format("parquet"), append=True)])
+        return self.load([self.save(rows.write.format("parquet"), "added")])
+
+    def replace_from(self, path: str, rows: DataFrame) -> None:
+        """Let ``rows`` stand for one of the table's writes and all later ones."""
+        first = _covers_from(path.rpartition("/")[2])
+        self.save(rows.write.format("parquet"), f"since{first}" if first else "full")
 
 
 class KeyedTable:
     """A stored table with one row per key: the one that is greatest in the ``precedence`` columns.
 
     An upsert writes only its own rows and readers pick the winners, so its cost does not grow with the table.
-    Neither the order of upserts nor repeating one changes what is read.
+    Neither the order of upserts nor repeating one changes what is read. Writes are merged only with newer ones that
+    match them in size, so a row is rewritten about once for each doubling of the table.
+
+    With a ``group``, some of the key columns, each write is sorted by the groups' hash buckets, and a few groups can
+    be read without touching the files of the others.
     """
 
-    def __init__(self, stored: StoredTable, key: Sequence[str], precedence: Sequence[str]):
-        self.stored, self.key, self.precedence = stored, key, precedence
+    def __init__(self, stored: StoredTable, key: Sequence[str], precedence: Sequence[str], group: Sequence[str] = ()):
+        self.stored, self.key, self.precedence, self.group = stored, key, precedence, list(group)
+        self._known_ranges = {}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.precedence)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.group), F.lit(BUCKETS))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self._bucket(), *self.key) if self.group else rows.sortWithinPartitions(*self.key)
+
+    def _bucket_ranges(self, path: str) -> list[tuple[str, int, int]]:
+        """Each file of a write with its lowest and highest bucket, worked out when first needed."""
+        if path not in self._known_ranges:
+            files = [name for name in self.stored.folder.names(path.rpartition("/")[2]) if name.endswith(".parquet")]
+            ranges = [(name, 0, BUCKETS) for name in files]
+            if len(files) > 1:
+                by_file = self.stored.load([path]).groupBy("_metadata.file_name")
+                ranges = by_file.agg(F.min(self._bucket()), F.max(self._bucket())).collect()
+            self._known_ranges[path] = [(f"{path}/{name}", low, high) for name, low, high in ranges]
+        return self._known_ranges[path]
+
     def exists(self) -> bool:
         return self.stored.exists()
 
@@ -102,28 +138,29 @@ class KeyedTable:
         return self._winners(rows) if len(paths) > 1 else rows
 
     def read_groups(self, changes: DataFrame) -> DataFrame:
-        """The current rows that share their first key column with a row of ``changes``.
-
-        Files are sorted by key, so the range filter lets Parquet skip what the changes cannot touch, and the
-        semi-join keeps the remaining strangers out of the merge.
-        """
-        group = self.key[0]
-        low, high = changes.agg(F.min(group), F.max(group)).first()
-        nearby = self.stored.read().where(F.col(group).between(low, high))
-        return self._winners(nearby.join(changes.select(group).distinct(), group, "left_semi"))
+        """The current rows of the groups that occur in ``changes``, from only the files that hold their buckets."""
+        groups, paths = changes.select(self.group).distinct(), self.stored.paths()
+        buckets = sorted(changes.select(self._bucket()).distinct().toArrow().column(0).to_pylist())
+        self._known_ranges = {path: self._bucket_ranges(path) for path in paths}
+        ranges = [entry for entries in self._known_ranges.values() for entry in entries]
+        files = [file for file, low, high in ranges if bisect_left(buckets, low) < bisect_right(buckets, high)]
+        nearby = self.stored.load(files) if files else self.stored.load(paths).limit(0)
+        return self._winners(nearby.join(groups, self.group, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and supersede outdated rows. Returns the load's own winners, as stored."""
-        writes = len(self.stored.paths())
-        if not writes:
+        paths = self.stored.paths()
+        if not paths:
             self.stored.folder.write_text(KEY_FILE, json.dumps({"key": self.key, "precedence": self.precedence}))
-        elif writes >= MAX_UNMERGED_WRITES:
-            self.compact()
-        return self.stored.append(self._winners(rows).sortWithinPartitions(*self.key))
+        elif len(paths) >= MAX_UNMERGED_WRITES:
+            sizes = [self.stored.folder.total_size(path.rpartition("/")[2]) for path in paths]
+            first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(paths) - 2)
+            self.stored.replace_from(paths[first], self._arranged(self._winners(self.stored.load(paths[first:]))))
+        return self.stored.append(self._arranged(self._winners(rows)))
 
     def compact(self) -> DataFrame:
         """Rewrite the table without its superseded rows."""
-        return self.stored.replace(self.read().sortWithinPartitions(*self.key))
+        return self.stored.replace(self._arranged(self.read()))
 
 
 class Results:
@@ -136,8 +173,10 @@ class Results:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}")
 
-    def keyed_table(self, name: str, key: Sequence[str], precedence: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.table(name), key, precedence)
+    def keyed_table(
+        self, name: str, key: Sequence[str], precedence: Sequence[str], group: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.table(name), key, precedence, group)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any Parquet table that a job or a stream has stored here."""

@@ -10,8 +10,7 @@ from pixelfold.functions.vectors import is_finite
 from pixelfold.operators import logs
 from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, labelled_outputs
 from pixelfold.sources.results import Results
-from pixelfold.streaming.runner import first_arrivals
-from pixelfold.streaming.sinks import keep_aggregate, keep_summary
+from pixelfold.streaming.sinks import keep_summary, keep_sums
 
 
 def validation_metrics(
@@ -20,10 +19,10 @@ def validation_metrics(
     """Keep each epoch's mean cross-entropy, accuracy and macro-F1 in ``metrics``. A repeated row counts once."""
     outputs = labelled_outputs(valid_logits, classes)
     scored = outputs.select(*VALIDATED_SAMPLE, "label", "predicted", cross_entropy("log_probs", "label").alias("loss"))
-    epochs = first_arrivals(scored, VALIDATED_SAMPLE).groupBy(*EPOCH)
-    tallied = epochs.agg(*metrics.tallies(classes), F.expr("avg(loss) AS mean_loss"))
-    figures = tallied.select(*EPOCH, "samples", "mean_loss", metrics.accuracy(classes), metrics.macro_f1(classes))
-    return keep_aggregate(figures, results, "metrics", EPOCH, every)
+    sums = [*metrics.tallies(classes), F.sum("loss").alias("loss")]
+    pooled = [*metrics.pooled_tallies(classes), sums[-1]]
+    figures = "samples", F.expr("loss / samples AS mean_loss"), metrics.accuracy(classes), metrics.macro_f1(classes)
+    return keep_sums(scored, EPOCH, ["row_id"], sums, pooled, figures, results, "metrics", every)
 
 
 def train_loss_windows(
@@ -31,21 +30,18 @@ def train_loss_windows(
 ) -> DataFrame:
     """Keep each run's throughput and mean training loss per window of ``logged_at`` in ``windows``."""
     loss = F.when(is_finite("loss"), F.col("loss")).alias("loss")
-    step = [*EPOCH, "batch_no"]
-    steps = first_arrivals(batch_losses.select(*step, "batch_rows", loss, "logged_at"), step)
-    figures = (
-        "count(*) AS batches",
-        "sum(batch_rows) AS samples",
-        "count_if(loss IS NULL) AS bad_batches",
-        "avg(loss) AS mean_loss",
-    )
-    windows = steps.groupBy("run_id", F.window("logged_at", window)).agg(*map(F.expr, figures))
-    started = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return keep_aggregate(started, results, "windows", ["run_id", "window_start"], every)
+    windowed = batch_losses.select(*EPOCH, "batch_no", "batch_rows", loss, F.window("logged_at", window))
+    steps = windowed.withColumn("window_start", F.col("window.start")).drop("window")
+    totals = {"batches": "count(*)", "samples": "sum(batch_rows)", "bad_batches": "count_if(loss IS NULL)", "loss": "sum(loss)"}
+    sums = [F.expr(total).alias(name) for name, total in totals.items()]
+    pooled = [F.sum(name).alias(name) for name in totals]
+    figures = "batches", "samples", "bad_batches", F.expr("try_divide(loss, batches - bad_batches) AS mean_loss")
+    group, identity = ["run_id", "window_start"], ["epoch", "batch_no"]
+    return keep_sums(steps, group, identity, sums, pooled, figures, results, "windows", every)
 
 
 def best_checkpoints(run_logs: DataFrame, results: Results, every: str | None = None) -> DataFrame:
     """Keep each log's best score and checkpoint in ``best_checkpoints``. An epoch logged again replaces its score."""
-    epochs = results.keyed_table("epochs", logs.LOGGED_EPOCH, ["line_no"])
+    epochs = results.keyed_table("epochs", logs.LOGGED_EPOCH, ["line_no"], ["log_path"])
     lines = logs.epoch_lines(run_logs).select(*logs.LOGGED_EPOCH, "line_no", "fold", "val_f1")
     return keep_summary(lines, epochs, logs.best_checkpoints, results, "best_checkpoints", every)

@@ -1,69 +1,22 @@
-"""What the streams share: the settings that their state needs, triggers, and dropping repeats."""
+"""Starting a stream and waiting for it."""
 
 import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pixelfold.runtime import cores
+from pixelfold.runtime import session_setting
 from pixelfold.sources.results import Results
 
-# Settings of a stream, unless the session has its own.
-STREAM_SETTINGS = {
-    # A small micro-batch is read by several cores.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Without a watermark, state grows with the rows, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-PARTITIONS = "spark.sql.shuffle.partitions"
+# With this value, unless the session has its own, a small micro-batch is read by several cores.
+OPEN_COST_SETTING, OPEN_COST = "spark.sql.files.openCostInBytes", "256k"
 
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Set the session up for the moment in which a stream copies its settings.
-
-    A stream's partitions are fixed for life and never merged, so it gets one per core whatever suits batch jobs.
-    """
-    with _STARTING:
-        before = {key: spark.conf.get(key, None) for key in (*STREAM_SETTINGS, PARTITIONS)}
-        for key, value in STREAM_SETTINGS.items():
-            spark.conf.set(key, before[key] or value)
-        spark.conf.set(PARTITIONS, cores(spark))
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def run(writer: DataStreamWriter, results: Results, every: str | None = None) -> None:
     """Work off all input that has arrived and return. With an interval such as '1 minute', run until stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _stream_settings(results.spark):
+    spark, trigger = results.spark, {"processingTime": every} if every else {"availableNow": True}
+    # A stream copies the session's settings when it starts.
+    with _STARTING, session_setting(spark, OPEN_COST_SETTING, spark.conf.get(OPEN_COST_SETTING, OPEN_COST)):
         query = writer.option("checkpointLocation", f"{results.path}/progress").trigger(**trigger).start()
     query.awaitTermination()
-
-
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row of a stream once; rows with equal keys must be copies.
-
-    Spark sends every copy to its key's one state partition, so copies are thinned out where they are read.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))

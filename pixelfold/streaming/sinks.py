@@ -1,34 +1,21 @@
-"""Sinks that upsert into stored tables.
+"""Sinks that keep summaries current in stored tables.
 
-Rows carry the number of their micro-batch, and the highest number wins. A micro-batch that is replayed after a
-stop writes the same rows again, which changes nothing.
+All state lives in those tables, so a stream has no state store, and its partitions follow the session's settings from
+one start to the next. A micro-batch that is replayed after a stop writes the same rows again, which changes nothing.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pixelfold.runtime import local_frame
+from pixelfold.runtime import local_frame, materialise
 from pixelfold.sources.results import KeyedTable, Results
 from pixelfold.streaming import runner
 
 MICRO_BATCH = "micro_batch"
 
 
-def _stamped(rows: DataFrame, number: int) -> DataFrame:
-    return rows.selectExpr("*", f"{number}L AS {MICRO_BATCH}")
-
-
-def keep_aggregate(
-    aggregate: DataFrame, results: Results, name: str, key: Sequence[str], every: str | None = None
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into a table, and return the table."""
-    table = results.keyed_table(name, key, [MICRO_BATCH])
-    writer = aggregate.writeStream.outputMode("update")
-    runner.run(writer.foreachBatch(lambda changed, number: table.upsert(_stamped(changed, number))), results, every)
-    return table.read().drop(MICRO_BATCH) if table.exists() else local_frame(results.spark, [], aggregate.schema)
-
-
 def keep_summary(
     rows: DataFrame,
     details: KeyedTable,
@@ -36,19 +23,61 @@ def keep_summary(
     results: Results,
     name: str,
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Keep one summary row per group of ``details``, its first key column, and return the summaries.
+    """Keep one summary row per group of ``details``, and return the summaries.
 
-    A newer row here takes back an older one's contribution, which a streaming aggregation cannot do. So each
-    micro-batch is merged into ``details``, and only the groups that it touches are summarised again.
+    Each micro-batch is prepared and merged into ``details``, and only the groups that it touches are summarised
+    again. So a newer row can take back an older one's contribution, which a streaming aggregation cannot do.
     """
-    table = results.keyed_table(name, details.key[:1], [MICRO_BATCH])
+    table = results.keyed_table(name, details.group, [MICRO_BATCH])
 
     def refresh(batch: DataFrame, number: int) -> None:
         has_history = details.exists()
-        changes = details.upsert(batch)
+        changes = details.upsert(prepare(batch))
         touched = details.read_groups(changes) if has_history else changes
-        table.upsert(_stamped(summarise(touched), number))
+        table.upsert(summarise(touched).selectExpr("*", f"{number}L AS {MICRO_BATCH}"))
 
     runner.run(rows.writeStream.foreachBatch(refresh), results, every)
-    return table.read().drop(MICRO_BATCH) if table.exists() else summarise(local_frame(results.spark, [], rows.schema))
+    if not table.exists():
+        return summarise(prepare(local_frame(results.spark, [], rows.schema)))
+    return table.read().drop(MICRO_BATCH)
+
+
+def keep_sums(
+    rows: DataFrame,
+    group: Sequence[str],
+    identity: Sequence[str],
+    sums: Sequence[Column],
+    pooled: Sequence[Column],
+    figures: Sequence[Column | str],
+    results: Results,
+    name: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep ``figures`` per group, from ``sums`` over its rows, which the aggregates ``pooled`` can merge.
+
+    Rows of a group that agree in ``identity`` must be copies, and count once however far apart they come. The last
+    of those columns is an integer. The state is one row for 64 of its values: a mask of those seen, and their sums.
+    """
+    key, serial = [*group, *identity[:-1], "word"], identity[-1]
+    details = results.keyed_table(f"{name}_sums", key, ["counted"], group)
+
+    def add_unseen(batch: DataFrame) -> DataFrame:
+        placed = batch.distinct().selectExpr("*", f"shiftright({serial}, 6) AS word")
+        arrived = placed.selectExpr("*", f"shiftleft(1L, int({serial} & 63)) AS seen")
+        mask = F.expr("bit_or(seen) AS seen")
+        if details.exists():
+            arrived = materialise(arrived)
+            stored = details.read_groups(arrived).join(arrived.select(key).distinct(), key, "left_semi")
+            compared = arrived.join(stored.selectExpr(*key, "seen AS before"), key, "left")
+            added = compared.where("seen & ifnull(before, 0) = 0").groupBy(key).agg(mask, *sums)
+            words = added.unionByName(stored.drop("counted")).groupBy(key).agg(mask, *pooled)
+        else:
+            words = arrived.groupBy(key).agg(mask, *sums)
+        return words.selectExpr("*", "bit_count(seen) AS counted")
+
+    def summarise(words: DataFrame) -> DataFrame:
+        return words.groupBy(*group).agg(*pooled).select(*group, *figures)
+
+    return keep_summary(rows, details, summarise, results, name, every, add_unseen)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pixelfold.queries import streams
+from pixelfold.runtime import session_setting
 from pixelfold.sources.results import KeyedTable
 from pixelfold.sources.tables import stream_table
 from pixelfold.streaming import monitoring
@@ -94,3 +95,18 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_train_loss(spark, odd_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_stream_keeps_the_users_partitions_and_one_row_of_state_for_64_samples(spark, tmp_path, results, monkeypatch):
+    rows = [(1, 0, row, row, 0, None, [1, 0, 0, 0, 0], odd_tables.START) for row in range(-64, 576)]
+    deliver(tmp_path / "data", "valid_logits", rows)
+    upsert, seen = KeyedTable.upsert, set()
+
+    def watch(self, changes):
+        seen.add(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return upsert(self, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watch)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert streams.stream_validation_metrics(spark, str(tmp_path / "data"), results.path).first().samples == 640
+    assert seen == {"3"} and results.read("metrics_sums").count() == 10
