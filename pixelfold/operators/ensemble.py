@@ -1,18 +1,15 @@
 """Averaging model outputs over augmented views, folds and models, and comparing the members."""
 
-from functools import reduce
-from itertools import batched, combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, VIEWS
 from pixelfold.functions import metrics
-from pixelfold.functions.vectors import argmax, class_scores, entries, is_finite_vector, mean_vector, total, vector_of
+from pixelfold.functions.vectors import class_scores, entries, is_finite_vector, mean_vector, total, vector_of
 from pixelfold.operators.logits import logit_checks, usable_outputs
 from pixelfold.operators.predictions import with_predicted
 from pixelfold.operators.rows import accepted, latest
-from pixelfold.runtime import collect_if_small, local_frame, materialise
+from pixelfold.runtime import collect_if_small, materialise
 
 VIEW = ("list_row", "model", "fold", "view_no")
 ATTEMPT_ORDER = ("scored_at", "score_id")
@@ -20,9 +17,6 @@ ATTEMPT_ORDER = ("scored_at", "score_id")
 # Members are named in the plan, so a column with more values than this is refused as not being a member name.
 MAX_MEMBERS = 10_000
 
-# Member pairs whose counters share one aggregation; a larger ensemble takes several.
-PAIRS_PER_PASS = 64
-
 
 def _members(rows: DataFrame, *columns: str) -> list[tuple]:
     members = collect_if_small(rows.select(*columns).distinct(), MAX_MEMBERS)
@@ -94,49 +88,28 @@ def top_share_thresholds(
     return per_class.selectExpr("model", "label", "outputs", f"(outputs + {one_in - 1}) div {one_in} AS n", "threshold")
 
 
-def _side_by_side(scores: DataFrame, key: list[str], models: list[str], classes: int) -> DataFrame:
-    """One row per key with a column ``member_i`` of each model's mean scores, whose entries are null without any."""
-    indexed = scores.withColumn("member", F.array_position(F.lit(models).cast("array<string>"), F.col("model")) - 1)
-
-    def mean_scores(member):
-        means = (f"avg({entry}) FILTER (WHERE member = {member})" for entry in entries("scores", classes))
-        return vector_of(means).alias(f"member_{member}")
-
-    return indexed.groupBy(*key).agg(F.count("*").alias("contributions"), *map(mean_scores, range(len(models))))
+def _gathered(scores: DataFrame, *key: str) -> DataFrame:
+    """One row per key, whose ``members`` are the other columns of its rows, one per model and in their order."""
+    member = F.struct("model", *scores.drop("model", *key).columns)
+    return scores.groupBy(*key).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
 def member_agreement(view_logits: DataFrame, classes: int = CLASSES) -> DataFrame:
     """How often each two models predict the same class for a list row, and how far their scores are apart.
 
-    The models' scores are laid side by side and each pair is a set of counters, so no row is ever paired up.
+    A list row's models are paired where they already lie together, and each task shuffles one sum per pair.
     """
-    models = [model for (model,) in _members(view_logits, "model")]
-    by_model = model_scores(current_views(view_logits, classes), classes=classes)
-    wide = _side_by_side(by_model, ["list_row"], models, classes)
-    voted = wide.withColumns({f"vote_{at}": argmax(f"member_{at}") for at in range(len(models))})
-
-    def counters(a, b):
-        gaps = (f"abs({x} - {y})" for x, y in zip(entries(f"member_{a}", classes), entries(f"member_{b}", classes)))
-        return (
-            f"struct({a} AS a, {b} AS b, count(vote_{a}, vote_{b}) AS shared_rows,"
-            f" count_if(vote_{a} = vote_{b}) AS agreeing, avg{total(gaps)} / {classes} AS mean_gap)"
-        )
-
-    passes = [
-        voted.selectExpr(f"array({', '.join(counters(*pair) for pair in pairs)}) AS pairs").selectExpr("inline(pairs)")
-        for pairs in batched(combinations(range(len(models)), 2), PAIRS_PER_PASS)
-    ]
-    no_pairs = local_frame(wide.sparkSession, [], "a INT, b INT, shared_rows BIGINT, agreeing BIGINT, mean_gap DOUBLE")
-    counted = reduce(DataFrame.unionByName, passes, no_pairs).where("shared_rows > 0")
-    names = F.lit(models).cast("array<string>")
-    return counted.select(
-        F.get(names, "a").alias("model_a"),
-        F.get(names, "b").alias("model_b"),
-        "shared_rows",
-        "agreeing",
-        F.expr("agreeing / shared_rows AS agreement"),
-        "mean_gap",
+    votes = with_predicted(model_scores(current_views(view_logits, classes), classes=classes)).drop("views")
+    firsts = _gathered(votes, "list_row").selectExpr("members", "posexplode(members) AS (place, a)")
+    pairs = firsts.selectExpr("a", "explode(slice(members, place + 2, size(members))) AS b")
+    gaps = (f"abs({x} - {y})" for x, y in zip(entries("a.scores", classes), entries("b.scores", classes)))
+    figures = (
+        "count(*) AS shared_rows",
+        "count_if(a.predicted = b.predicted) AS agreeing",
+        "count_if(a.predicted = b.predicted) / count(*) AS agreement",
+        f"avg{total(gaps)} / {classes} AS mean_gap",
     )
+    return pairs.groupBy(F.expr("a.model AS model_a"), F.expr("b.model AS model_b")).agg(*map(F.expr, figures))
 
 
 def subset_metrics(held_out: DataFrame, classes: int = CLASSES) -> DataFrame:
@@ -145,20 +118,21 @@ def subset_metrics(held_out: DataFrame, classes: int = CLASSES) -> DataFrame:
     A set is judged on the samples that all its models scored.
     """
     held_out = materialise(held_out.select("row_id", "label", "model", "scores"))
-    models = [model for (model,) in _members(held_out, "model")]
-    everyone = range(len(models))
-    sizes = sorted({1, 2, len(models) - 1, len(models)} - {-1, 0})
-    subsets = [subset for size in sizes for subset in combinations(everyone, size)]
-    masks = F.lit([[at in subset for at in everyone] for subset in subsets]).cast("array<array<boolean>>")
-    names = F.lit(["+".join(models[at] for at in subset) for subset in subsets]).cast("array<string>")
-
-    wide = _side_by_side(held_out, ["row_id", "label"], models, classes)
-    # The sum has the same largest class as the mean, and is null if a member of the set has no score.
-    terms = ([f"if(mask[{at}], member_{at}[{k}], 0D)" for at in everyone] or ["0D"] for k in range(classes))
-    by_subset = wide.select("*", F.posexplode(masks).alias("subset", "mask"))
-    summed = by_subset.select("subset", "label", vector_of(map(total, terms)).alias("scores"))
-    covered = with_predicted(summed.where("scores[0] IS NOT NULL"))
-    tallies = covered.groupBy("subset").agg(*metrics.tallies(classes))
-    return tallies.select(
-        F.get(names, "subset").alias("members"), "samples", metrics.accuracy(classes), metrics.macro_f1(classes)
+    models = held_out.select("model").distinct().count()
+    by_model = held_out.groupBy("row_id", "label", "model").agg(mean_vector("scores", classes).alias("scores"))
+    # A sample's sets are lists of places among the models that scored it.
+    placed = _gathered(by_model, "row_id", "label").selectExpr("*", "sequence(0, size(members) - 1) AS everyone")
+    candidates = """concat(
+        transform(everyone, a -> array(a)),
+        flatten(transform(everyone, a -> transform(slice(everyone, a + 2, size(everyone)), b -> array(a, b)))),
+        transform(everyone, a -> array_remove(everyone, a)),
+        array(everyone))"""
+    wanted = f"filter({candidates}, places -> size(places) IN (1, 2, {max(models - 1, 1)}, {models}))"
+    by_subset = placed.selectExpr("label", "members", f"explode(array_distinct({wanted})) AS places")
+    # The sum has the same largest class as the mean.
+    sums = (f"aggregate(places, 0D, (so_far, at) -> so_far + members[at].scores[{k}])" for k in range(classes))
+    named = F.expr("transform(places, at -> members[at].model) AS names")
+    tallies = with_predicted(by_subset.select("label", named, vector_of(sums).alias("scores"))).groupBy("names")
+    return tallies.agg(*metrics.tallies(classes)).select(
+        F.array_join("names", "+").alias("members"), "samples", metrics.accuracy(classes), metrics.macro_f1(classes)
     )

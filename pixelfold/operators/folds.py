@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, DEBUG_SPLIT_ROWS, FOLDS, TRAIN_BATCH, VALID_BATCH
-from pixelfold.operators.ranking import number_rows
+from pixelfold.functions.vectors import total, vector_of
+from pixelfold.operators.ranking import count_earlier, number_rows
 from pixelfold.runtime import collect_if_small, local_frame, together
 
 MAX_CLASSES = 10_000
 
+# The most quotas that are written into a plan to save a second sort.
+MAX_SPELT_QUOTAS = 200
+
 # For each label, how many of its samples each fold holds.
 Quotas = dict[int, list[int]]
 
@@ -47,19 +51,23 @@ def check_class_sizes(quotas: Quotas) -> None:
         warnings.warn(f"classes {small} have fewer samples than there are folds", stacklevel=2)
 
 
+def _fold_by_rank(quotas: Quotas, rank: str) -> str:
+    """SQL for the fold of a sample with this rank in its class. Each class fills its quotas in order, fold 0 first."""
+    filled = {
+        label: " + ".join(f"int({rank} >= {end})" for end in accumulate(quota[:-1])) for label, quota in quotas.items()
+    }
+    cases = " ".join(f"WHEN {label} THEN {count}" for label, count in filled.items())
+    return f"CASE label {cases} END" if cases else "0"
+
+
 def stratify(samples: DataFrame, order: Sequence[str | Column], folds: int = FOLDS) -> tuple[DataFrame, Quotas]:
-    """The samples with their ``fold``, and the quotas. Each class fills its quotas in ``order``, fold 0 first."""
+    """The samples with their ``fold``, and the quotas."""
     ranked, quotas = together(
         samples.sparkSession,
         lambda: number_rows(samples, order, ["label"], "_rank"),
         lambda: fold_quotas(samples, order, folds),
     )
-    filled = {
-        label: " + ".join(f"int(_rank >= {end})" for end in accumulate(quota[:-1])) for label, quota in quotas.items()
-    }
-    cases = " ".join(f"WHEN {label} THEN {count}" for label, count in filled.items())
-    fold = f"CASE label {cases} END" if cases else "0"
-    return ranked.selectExpr(*samples.columns, f"{fold} AS fold"), quotas
+    return ranked.selectExpr(*samples.columns, f"{_fold_by_rank(quotas, '_rank')} AS fold"), quotas
 
 
 def with_folds(samples: DataFrame, order: Sequence[str | Column], folds: int = FOLDS) -> DataFrame:
@@ -67,6 +75,30 @@ def with_folds(samples: DataFrame, order: Sequence[str | Column], folds: int = F
     return stratify(samples, order, folds)[0]
 
 
+def with_places(
+    samples: DataFrame, order: Sequence[str | Column], classes: int = CLASSES, folds: int = FOLDS
+) -> tuple[DataFrame, Quotas]:
+    """Like ``stratify``, but also add ``seq``, the place in ``order``, and the ``earlier`` samples of each fold.
+
+    With few classes one sort is enough, because the quotas tell how many of a class's earlier samples each fold has.
+    """
+    if classes * folds > MAX_SPELT_QUOTAS:
+        folded, quotas = stratify(samples, order, folds)
+        return count_earlier(folded, order, "fold", folds).select(*samples.columns, "seq", "fold", "earlier"), quotas
+    counted, quotas = together(
+        samples.sparkSession,
+        lambda: count_earlier(samples, order, "label", classes),
+        lambda: fold_quotas(samples, order, folds),
+    )
+
+    def earlier_in(fold):
+        shares = (f"least(greatest(earlier[{k}] - {sum(quota[:fold])}, 0), {quota[fold]})" for k, quota in quotas.items())
+        return total(["0L", *shares])
+
+    fold = F.expr(f"{_fold_by_rank(quotas, 'earlier[label]')} AS fold")
+    return counted.select(*samples.columns, "seq", fold, vector_of(map(earlier_in, range(folds))).alias("earlier")), quotas
+
+
 def expand_splits(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
     """One row per fold and sample: ``split`` is ``valid`` in the sample's own fold and ``train`` in the others."""
     columns = [name for name in folded.columns if name != "fold"]
@@ -74,12 +106,25 @@ def expand_splits(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
     return every_fold.selectExpr("fold", *columns, "if(fold = own_fold, 'valid', 'train') AS split")
 
 
+def batched_splits(
+    placed: DataFrame, folds: int = FOLDS, train_batch: int = TRAIN_BATCH, valid_batch: int = VALID_BATCH
+) -> DataFrame:
+    """All splits of the samples of ``with_places``, each numbered from 0 and cut into batches; a short last one stays.
+
+    Nothing is sorted: a sample's place in a training split is its overall place less that fold's earlier samples.
+    """
+    splits = expand_splits(placed, folds)
+    place = "if(split = 'valid', earlier[fold], seq - earlier[fold]) AS seq"
+    numbered = splits.selectExpr(*splits.drop("seq", "earlier").columns, place)
+    return numbered.selectExpr("*", f"seq div if(split = 'train', {train_batch}, {valid_batch}) AS batch_no")
+
+
 def split_batches(
     folded: DataFrame, order: str, folds: int = FOLDS, train_batch: int = TRAIN_BATCH, valid_batch: int = VALID_BATCH
 ) -> DataFrame:
-    """All splits, each numbered from 0 in ``order`` and cut into batches; a short last batch stays."""
-    numbered = number_rows(expand_splits(folded, folds), [order], ["fold", "split"])
-    return numbered.selectExpr("*", f"seq div if(split = 'train', {train_batch}, {valid_batch}) AS batch_no")
+    """``batched_splits`` for samples that already have a ``fold``, taken in ``order``."""
+    placed = count_earlier(folded.withColumn("_order", F.col(order)).drop("seq"), ["_order"], "fold", folds)
+    return batched_splits(placed.drop("_order"), folds, train_batch, valid_batch)
 
 
 def debug_splits(folded: DataFrame, order: str, folds: int = FOLDS, rows: int = DEBUG_SPLIT_ROWS) -> DataFrame:

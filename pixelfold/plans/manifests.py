@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, FOLDS, SEED
 from pixelfold.operators import deliveries
-from pixelfold.operators.folds import check_class_sizes, split_sizes, stratify
+from pixelfold.operators.folds import check_class_sizes, split_sizes, with_places
 from pixelfold.operators.images import with_file_status
 from pixelfold.operators.manifest import sample_checks, samples, with_manifest_paths
-from pixelfold.operators.ranking import number_rows, shuffle
+from pixelfold.operators.ranking import number_rows, shuffle_order
 from pixelfold.operators.rows import refused
 from pixelfold.runtime import materialise, together
 from pixelfold.sources.lists import manifest_source
@@ -27,13 +27,13 @@ def prepare_manifest(
     spark = results.spark
     manifest = manifest_source(spark, source)
     usable = with_manifest_paths(samples(manifest, classes), root).select("row_id", "image_path", "label")
-    folded, quotas = stratify(shuffle(usable, "row_id", seed), ["seq"], folds)
+    placed, quotas = with_places(usable, shuffle_order("row_id", seed), classes, folds)
     check_class_sizes(quotas)
     set_size = F.lit(sum(map(sum, quotas.values()))).cast("bigint")
     sizes = split_sizes(spark, quotas, classes, folds).withColumn("set_size", set_size)
     return together(
         spark,
-        lambda: results.replace("manifest", folded, ["fold"]),
+        lambda: results.replace("manifest", placed.drop("earlier"), ["fold"]),
         lambda: results.report("split_sizes", sizes),
         lambda: results.report("quarantine", refused(manifest, sample_checks(classes))),
     )[0]

@@ -60,8 +60,8 @@ SELECT row_id, label, fold::INT AS fold FROM queue JOIN seats USING (label, seat
 
 def cv_split_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training and validation splits of all folds, cut into batches and stored by fold and split."""
-    batches = folds.split_batches(stratified_folds(spark, data_dir), "row_id")
-    return Results(spark, output_dir).replace("splits", batches, ["fold", "split"])
+    placed, _ = folds.with_places(_samples(spark, data_dir).select("row_id", "label"), ["row_id"])
+    return Results(spark, output_dir).replace("splits", folds.batched_splits(placed), ["fold", "split"])
 
 
 CV_SPLIT_BATCHES_SQL = f"""

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pixelfold.operators.folds import split_batches, with_folds
+from pixelfold.operators.folds import split_batches, with_folds, with_places
 from pixelfold.plans import manifests
 from pixelfold.queries import datasets as queries
 from pixelfold.runtime import local_frame
@@ -65,6 +65,16 @@ def test_folds_equal_dealing_the_places_out(spark, size, folds):
     assert [row.fold for row in folded.collect()] == brute_force.folds(labels, folds)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("classes", [6, 90])
+def test_every_sample_knows_the_earlier_samples_of_each_fold(spark, classes):
+    labels = random.Random(0).choices(range(classes), k=200)
+    placed, _ = with_places(manifest_of(spark, labels), ["row_id"], classes, 3)
+    folds = brute_force.folds(labels, 3)
+    expected = [(seq, fold, [folds[:seq].count(each) for each in range(3)]) for seq, fold in enumerate(folds)]
+    assert placed.orderBy("row_id").select("seq", "fold", "earlier").collect() == expected
+
+
 def test_splits_of_a_prepared_manifest_keep_its_shuffled_order(spark, results):
     prepared = manifests.prepare_manifest(manifest_of(spark, [0, 1] * 20), results, "/photos")
     training = split_batches(prepared, "seq").where("fold = 1 AND split = 'train'").orderBy("seq").collect()
