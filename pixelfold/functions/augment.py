@@ -27,6 +27,14 @@ VIEW_RECIPES = {
     "cutout": {"warp": 0.5, "hflip": 0.5, "vflip": 0.5, "transpose": 0.5, "center_crop": 0.5, "cutout": 0.5},
 }
 
+# SQL for what a plan holds for each operation that does not fire.
+NOT_FIRED = {
+    **dict.fromkeys(("hflip", "vflip", "transpose"), "false"),
+    **dict.fromkeys(("center_crop", "random_crop", "area_crop", "cutout"), "CAST(NULL AS ARRAY<INT>)"),
+    "warp": "CAST(NULL AS ARRAY<DOUBLE>)",
+    "resize": "CAST(NULL AS INT)",
+}
+
 # Ranges of a warp: degrees, zoom factor, and shift to the right and down as shares of the sides.
 WARP_RANGES = {"angle": (-45, 45), "zoom": (0.9, 1.1), "dx": (-0.0625, 0.0625), "dy": (-0.0625, 0.0625)}
 
@@ -42,6 +50,11 @@ AREA_ATTEMPTS = 10
 Draw = Callable[..., str]
 
 
+def resizes_first(recipe: Recipe) -> bool:
+    """Whether the recipe gives the same for a picture that was resized beforehand."""
+    return next(iter(recipe.items())) == ("resize", 1)
+
+
 def draw_plan(recipe: Recipe, keys: Sequence[str], seed: int = SEED, size: int = THUMBNAIL_SIZE) -> Column:
     """A struct with one field per step, named after its operation.
 
@@ -57,6 +70,15 @@ def draw_views(recipe: Recipe, keys: Sequence[str], views: int, seed: int = SEED
     return F.expr(f"transform(sequence(0, {views - 1}), view -> {_plan(recipe, [*keys, 'view'], seed, size)})")
 
 
+def widened(recipes: Mapping[str, Recipe]) -> list[Column]:
+    """The named ``draw_views`` columns with a field for every operation, so that different recipes have one type."""
+
+    def fields(recipe):
+        return ", ".join(f"{f'plan.{name}' if name in recipe else idle} AS {name}" for name, idle in NOT_FIRED.items())
+
+    return [F.expr(f"transform({column}, plan -> struct({fields(recipe)}))") for column, recipe in recipes.items()]
+
+
 def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
     """SQL for a plan. The picture's sides are followed from step to step, because boxes depend on them."""
     height, width = "height", "width"

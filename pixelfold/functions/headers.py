@@ -9,32 +9,58 @@ from pixelfold.kernels import png
 OPENING = png.SIGNATURE + b"\x00\x00\x00\x0dIHDR"
 HEADER_BYTES = 33
 
-# A header that claims more pixels is taken for damage; decoding it could exhaust an executor's memory.
-MAX_PIXELS = 2**26
+# Spark and Arrow hold a row in one buffer, which grows by doubling and must stay under 2 GB.
+MAX_ROW_BYTES = 2**30
 
+# Why a file has no picture: it is not readable, its header describes no picture, or the picture fits no row.
+FAULTS = ("unreadable", "bad_header", "too_large")
 
-def _number(content: str, offset: int, length: int) -> str:
-    return f"try_cast(conv(hex(substring({content}, {offset + 1}, {length})), 16, 10) AS BIGINT)"
+
+def _number(content: str, offset: int) -> str:
+    return f"try_cast(conv(hex(substring({content}, {offset + 1}, 4)), 16, 10) AS BIGINT)"
 
 
 def is_readable(content: str) -> Column:
-    """A complete header of an 8-bit, non-interlaced PNG; the pixel data may still be cut off. Never null."""
-    kinds = ", ".join(f"X'08{colour:02x}000000'" for colour in png.CHANNELS)
-    pixels = f"double({_number(content, 16, 4)}) * {_number(content, 20, 4)}"
-    return F.expr(
-        f"{content} IS NOT NULL AND length({content}) >= {HEADER_BYTES}"
-        f" AND substring({content}, 1, {len(OPENING)}) = X'{OPENING.hex()}'"
-        f" AND substring({content}, 25, 5) IN ({kinds}) AND {pixels} >= 1 AND {pixels} <= {MAX_PIXELS}"
-    )
+    """The PNG signature and a complete header chunk; the pixel data may still be cut off. Never null."""
+    opens_well = f"substring({content}, 1, {len(OPENING)}) = X'{OPENING.hex()}'"
+    return F.expr(f"{content} IS NOT NULL AND length({content}) >= {HEADER_BYTES} AND {opens_well}")
 
 
 def file_status(content: str) -> Column:
     return F.when(is_readable(content), "ok").otherwise("unreadable")
 
 
+def picture_status(content: str, pixel_bytes: int = 3) -> Column:
+    """``ok`` or one of ``FAULTS``, for a job whose result takes ``pixel_bytes`` for each pixel."""
+    kinds = ", ".join(
+        f"X'{depth:02x}{colour:02x}0000{interlaced:02x}'"
+        for colour, depths in png.DEPTHS.items()
+        for depth in depths
+        for interlaced in (0, 1)
+    )
+    pixels = f"double({_number(content, 16)}) * {_number(content, 20)}"
+    return (
+        F.when(~is_readable(content), "unreadable")
+        .when(F.expr(f"{pixels} = 0 OR NOT array_contains(array({kinds}), substring({content}, 25, 5))"), "bad_header")
+        .when(F.expr(f"{pixels} * {pixel_bytes} > {MAX_ROW_BYTES}"), "too_large")
+        .otherwise("ok")
+    )
+
+
 def picture_size(content: str) -> dict[str, Column]:
     """``height`` and ``width`` of a readable file, ready for ``withColumns``."""
     return {
-        "height": F.expr(f"try_cast({_number(content, 20, 4)} AS INT)"),
-        "width": F.expr(f"try_cast({_number(content, 16, 4)} AS INT)"),
+        "height": F.expr(f"try_cast({_number(content, 20)} AS INT)"),
+        "width": F.expr(f"try_cast({_number(content, 16)} AS INT)"),
     }
+
+
+def wrap_levels(height: str, width: str, channels: str, levels: str) -> Column:
+    """Plain levels, blue first, as content that every job reads like a PNG file. Without levels the picture is black."""
+
+    def four_bytes(number):
+        return f"unhex(lpad(hex({number}), 8, '0'))"
+
+    kind = f"CASE {channels} WHEN 1 THEN X'0800' WHEN 4 THEN X'0806' ELSE X'0802' END"
+    header = f"X'{OPENING.hex()}', {four_bytes(width)}, {four_bytes(height)}, {kind}, X'{bytes(7).hex()}'"
+    return F.expr(f"concat({header}, {four_bytes(f'length({levels})')}, X'{png.DECODED_CHUNK.hex()}', {levels})")

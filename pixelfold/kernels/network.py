@@ -1,6 +1,7 @@
 """The classifier: a stem over 2x2 patches, global average pooling and a linear head."""
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -23,9 +24,9 @@ def patches(pictures: np.ndarray) -> np.ndarray:
     return with_ones(blocks.transpose(0, 2, 4, 1, 3, 5).reshape(count, (side // 2) ** 2, channels * PATCH_PIXELS))
 
 
-def squares(pictures: Sequence[np.ndarray], size: int, grey: bool) -> np.ndarray:
+def squares(pictures: Iterable[np.ndarray], size: int, grey: bool) -> np.ndarray:
     """RGB pictures of any size as one stack at a network's input size."""
-    return np.array([pixels.resize(pixels.grey(picture) if grey else picture, size) for picture in pictures])
+    return np.array([pixels.resize(picture, size, grey) for picture in pictures])
 
 
 class Classifier(Protocol):
@@ -36,8 +37,9 @@ class Classifier(Protocol):
     input_size: int
     grey: bool
     classes: int
+    digest: str
 
-    def inputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray: ...
+    def inputs(self, pictures: Iterable[np.ndarray]) -> np.ndarray: ...
 
     def logits(self, inputs: np.ndarray) -> np.ndarray: ...
 
@@ -60,8 +62,17 @@ class Network:
     def classes(self) -> int:
         return len(self.head)
 
-    def inputs(self, pictures: Sequence[np.ndarray]) -> np.ndarray:
-        return patches(squares(pictures, self.input_size, self.grey))
+    @property
+    def digest(self) -> str:
+        """Differs between networks that compute differently, whatever they are called."""
+        return hashlib.sha256(b"%d %d " % (self.input_size, self.classes) + self.parameters.tobytes()).hexdigest()
+
+    def prepare(self, squares: np.ndarray) -> np.ndarray:
+        """The inputs for a stack of pictures that are already at the input size."""
+        return patches(squares)
+
+    def inputs(self, pictures: Iterable[np.ndarray]) -> np.ndarray:
+        return self.prepare(squares(pictures, self.input_size, self.grey))
 
     def features(self, inputs: np.ndarray) -> np.ndarray:
         """Pooled stem outputs. The inputs of a head alone already are its features."""
@@ -72,7 +83,8 @@ class Network:
         return pooling @ np.maximum(responses, 0, out=responses)
 
     def head_logits(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.head[:, :-1].T + self.head[:, -1]
+        # Unlike a matrix product, this rounds a row alike wherever it stands, so equal files get equal logits.
+        return np.einsum("...f,cf->...c", features, self.head[:, :-1]) + self.head[:, -1]
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         return self.head_logits(self.features(inputs))

@@ -18,6 +18,11 @@ LUMA_WEIGHTS = np.array([299, 587, 114], np.int32)
 # A resize fills this many rows at a time, which keeps its intermediate values in the processor's cache.
 BAND_ROWS = 32
 
+# A warp fills about this many pixels at a time, for the same reason.
+WARP_PIXELS = 2**13
+
+# A worker remembers how to resize this many different sides.
+KNOWN_SIDES = 1024
 _KNOWN_TAPS = {}
 
 
@@ -36,16 +41,26 @@ def tensor(pictures: np.ndarray) -> np.ndarray:
     return planes
 
 
-def resize(picture: np.ndarray, size: int) -> np.ndarray:
-    """Bilinear resize to a square, in whole numbers so that the single rounding is exact."""
-    height, width, channels = picture.shape
+def source_rows(height: int, sizes: Iterable[int]) -> np.ndarray:
+    """The only rows of a picture that resizing it to any of these sizes reads; some may be named twice."""
+    rows = np.concatenate([_taps(height, size, 1)[0].ravel() for size in sizes])
+    return rows if len(rows) < height else np.arange(height)
+
+
+def resize(picture: np.ndarray, size: int, to_grey: bool = False) -> np.ndarray:
+    """Bilinear resize to a square, in whole numbers so that the single rounding is exact. Any greying comes first."""
+    height, width, _ = picture.shape
+    sources, weights = _taps(height, size, 1)
+    if height > 2 * size:
+        picture, sources = picture[sources.ravel()], np.arange(2 * size).reshape(2, size)
+    picture = grey(picture) if to_grey else picture
     if height == width == size:
         return picture
-    sources, weights = _taps(width, size, channels)
-    columns = picture.reshape(height, -1).take(sources, 1) * weights
+    channels = picture.shape[2]
+    places, shares = _taps(width, size, channels)
+    columns = picture.reshape(len(picture), -1).take(places, 1) * shares
     # Both blends weigh in units of 1 / (2 * size), so adding size here adds one half to the result.
     rows = columns[:, 0] + columns[:, 1] + size
-    sources, weights = _taps(height, size, 1)
     resized = np.empty((size, size * channels), np.uint8)
     for start in range(0, size, BAND_ROWS):
         band = slice(start, start + BAND_ROWS)
@@ -60,6 +75,8 @@ def resize(picture: np.ndarray, size: int) -> np.ndarray:
 def _taps(side: int, size: int, channels: int) -> tuple[np.ndarray, np.ndarray]:
     """For each output level along an axis: the places of its two source levels, and their whole weights."""
     if (side, size, channels) not in _KNOWN_TAPS:
+        if len(_KNOWN_TAPS) >= KNOWN_SIDES:
+            _KNOWN_TAPS.clear()
         unit = 2 * size
         before, share = np.divmod(((2 * np.arange(size) + 1) * side - size).clip(0, (side - 1) * unit), unit)
         sources = np.stack([before, np.minimum(before + 1, side - 1)])[..., None] * channels + np.arange(channels)
@@ -74,22 +91,27 @@ def warp(picture: np.ndarray, motion: Sequence[float]) -> np.ndarray:
     height, width, channels = picture.shape
     cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
     x = np.arange(width) - ((width - 1) / 2 + dx * width)
-    y = np.arange(height)[:, None] - ((height - 1) / 2 + dy * height)
-    left, right, across = _mirrored(cos * x - sin * y + (width - 1) / 2, width)
-    top, bottom, down = _mirrored(sin * x + cos * y + (height - 1) / 2, height)
-    flat = picture.reshape(-1, channels)
-    upper, lower = (
-        flat.take(row + left, 0) * (1 - across) + flat.take(row + right, 0) * across
-        for row in (top * width, bottom * width)
-    )
-    return (upper + (lower - upper) * down + 0.5).astype(np.uint8)
+    ys = np.arange(height)[:, None] - ((height - 1) / 2 + dy * height)
+    planes, warped = np.moveaxis(picture, 2, 0).reshape(channels, -1).copy(), np.empty(picture.shape, np.uint8)
+    band = max(1, WARP_PIXELS // width)
+    for start in range(0, height, band):
+        y = ys[start : start + band]
+        left, right, across = _mirrored(cos * x - sin * y + (width - 1) / 2, width)
+        top, bottom, down = _mirrored(sin * x + cos * y + (height - 1) / 2, height)
+        upper, lower = (
+            planes.take(row + left, 1) * (1 - across) + planes.take(row + right, 1) * across
+            for row in (top * width, bottom * width)
+        )
+        for channel, levels in enumerate(upper + (lower - upper) * down + 0.5):
+            warped[start : start + band, :, channel] = levels
+    return warped
 
 
 def _mirrored(coordinates: np.ndarray, side: int):
     last = side - 1
-    inside = last - abs(coordinates % (2 * last) - last) if last else np.zeros_like(coordinates)
+    inside = abs(coordinates - 2 * last * np.rint(coordinates / (2 * last))) if last else np.zeros_like(coordinates)
     before = inside.astype(np.intp)
-    return before, np.minimum(before + 1, last), (inside - before)[..., None]
+    return before, np.minimum(before + 1, last), inside - before
 
 
 def crop(picture: np.ndarray, box: Sequence[int]) -> np.ndarray:

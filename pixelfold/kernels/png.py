@@ -1,42 +1,65 @@
-"""Tolerant decoding of 8-bit, non-interlaced PNG bytes (PNG specification, sections 5 and 9)."""
+"""Tolerant decoding of PNG bytes, many files at a time (PNG specification, sections 5 and 7 to 9)."""
 
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Samples per pixel by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+# Samples per pixel and bits per sample, by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 PALETTE = 3
 NONE, SUB, UP, AVERAGE, PAETH = range(5)
 
-# Restoring one diagonal with numpy takes about as long as restoring this many bytes one by one.
-BYTES_PER_DIAGONAL = 150
+# The passes of an interlaced file: first row and column, and the distance between rows and between columns.
+PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
+# A private chunk in which a photo that Spark has decoded travels to Python: its plain levels, blue first.
+DECODED_CHUNK = b"bgRa"
 
-def decode(content: bytes) -> tuple[np.ndarray, int]:
-    """Return the height x width x 3 RGB levels and the number of rows the bytes fully yield.
+# A picture is inflated and restored in bands of rows of about this size.
+BAND_BYTES = 2**24
 
-    The header must be complete. Rows lost to a cut or to corrupt data are black.
+
+class Decoded(NamedTuple):
+    """The height x width x 3 RGB levels, and the number of rows from the top that the bytes fully yield."""
+
+    picture: np.ndarray
+    complete_rows: int
+
+
+def decode(content: bytes) -> Decoded:
+    return decode_all([content])[0]
+
+
+def decode_all(contents: Sequence[bytes], wanted_rows: Callable[[int], np.ndarray] = np.arange) -> list[Decoded]:
+    """Decode files with valid headers. Rows lost to a cut or to corrupt data are black.
+
+    So are the rows that ``wanted_rows(height)`` does not name, and these take no memory.
     """
-    width, height, _, colour = struct.unpack_from(">IIBB", content, 16)
-    chunks = _chunks(content)
-    channels = CHANNELS[colour]
-    stride = 1 + width * channels
-    raw = _inflate(b"".join(chunks.get(b"IDAT", ())), height * stride)
-    lines = np.frombuffer(raw, np.uint8, len(raw) // stride * stride).reshape(-1, stride)
-    if lines[:, 0].max(initial=NONE) > PAETH:
-        lines = lines[: np.argmax(lines[:, 0] > PAETH)]
-    levels = _unfilter(lines[:, 0], lines[:, 1:].reshape(-1, width, channels))
-
-    if colour == PALETTE:
-        entries = b"".join(chunks.get(b"PLTE", ())).ljust(768, b"\0")
-        levels = np.frombuffer(entries, np.uint8, 768).reshape(256, 3)[levels[..., 0]]
-    picture = np.zeros((height, width, 3), np.uint8)
-    picture[: len(levels)] = levels[..., :3] if levels.shape[2] >= 3 else levels[..., :1]
-    return picture, len(levels)
+    readers = [_Reader(content) for content in contents]
+    unfinished = [reader.bands(wanted_rows) for reader in readers]
+    while unfinished:
+        alike, waiting, unfinished = defaultdict(list), unfinished, []
+        for bands in waiting:
+            if band := next(bands, None):
+                lines, step = band
+                alike[step, *(side.bit_length() for side in lines.shape)].append(lines)
+                unfinished.append(bands)
+        for (step, *_), stack in alike.items():
+            _unfilter(stack, step)
+    return [Decoded(reader.picture, reader.complete_rows) for reader in readers]
+
+
+def pixel_count(content: bytes) -> int:
+    width, height = struct.unpack_from(">II", content, 16)
+    return width * height
 
 
 def encode(picture: np.ndarray) -> bytes:
@@ -51,71 +74,103 @@ def encode(picture: np.ndarray) -> bytes:
     )
 
 
-def _chunks(content: bytes) -> dict[bytes, list[bytes]]:
-    chunks, at = {}, len(SIGNATURE)
-    while at + 8 <= len(content):
-        length, kind = struct.unpack_from(">I4s", content, at)
-        chunks.setdefault(kind, []).append(content[at + 8 : at + 8 + length])
-        at += length + 12
-    return chunks
-
-
-def _inflate(data: bytes, limit: int) -> bytes:
-    try:
-        return zlib.decompressobj().decompress(data, limit)
-    except zlib.error:
-        # zlib discards the output of a failing call, so creep up to the damage to keep what precedes it.
-        stream, intact = zlib.decompressobj(), bytearray()
-        for at in range(len(data)):
-            try:
-                intact += stream.decompress(data[at : at + 1])
-            except zlib.error:
-                break
-        return bytes(intact[:limit])
-
-
-def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    height, width, channels = residuals.shape
-    if np.count_nonzero(filters >= AVERAGE) * width * channels > BYTES_PER_DIAGONAL * (height + width):
-        return _unfilter_by_diagonals(filters, residuals)
-    levels = np.zeros((height + 1, width, channels), np.uint8)
-    levels[1:] = residuals
-    if SUB in filters:
-        np.copyto(levels[1:], residuals.cumsum(axis=1, dtype=np.uint8), where=(filters == SUB)[:, None, None])
-    for row, kind in enumerate(filters.tolist()):
-        if kind == UP:
-            levels[row + 1] += levels[row]
-        elif kind >= AVERAGE:
-            levels[row + 1].flat = _unfilter_bytes(kind, levels[row + 1].tobytes(), levels[row].tobytes(), channels)
-    return levels[1:]
-
-
-def _unfilter_bytes(kind: int, residuals: bytes, row_above: bytes, channels: int) -> list[int]:
-    row = [0] * channels
-    for residual, above, corner in zip(residuals, row_above, bytes(channels) + row_above):
-        left = row[-channels]
-        if kind == AVERAGE:
-            guess = (left + above) >> 1
-        else:
-            off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-            guess = left if off_above >= off_left <= off_corner else above if off_above <= off_corner else corner
-        row.append((residual + guess) & 0xFF)
-    return row[channels:]
-
-
-def _unfilter_by_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """A pixel depends only on pixels left of and above it, so each anti-diagonal is restored at once."""
-    height, width, channels = residuals.shape
-    padded = np.zeros((height + 1, width + 1, channels), np.int16)
-    padded[1:, 1:] = residuals
-    flat = padded.reshape(-1, channels)
-    for diagonal in range(height + width - 1):
-        first, last = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        start, stop = first * width + diagonal, last * width + diagonal + 1
-        corner, above, left, pixels = (flat[start + at : stop + at : width] for at in (0, 1, width + 1, width + 2))
-        off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-        nearest = np.where(off_above <= off_corner, above, corner)
-        nearest = np.where(off_left <= np.minimum(off_above, off_corner), left, nearest)
-        pixels += filters[first : last + 1, None].choose((0, left, above, (left + above) >> 1, nearest))
-        pixels &= 0xFF
-    return padded[1:, 1:].astype(np.uint8)
+class _Reader:
+    def __init__(self, content: bytes):
+        width, height, self._depth, self._colour, self._interlaced = struct.unpack_from(">IIBB2xB", content, 16)
+        self.picture, self.complete_rows = np.zeros((height, width, 3), np.uint8), 0
+        self._chunks, at = defaultdict(list), len(SIGNATURE)
+        while at + 8 <= len(content):
+            length, kind = struct.unpack_from(">I4s", content, at)
+            self._chunks[kind].append(content[at + 8 : at + 8 + length])
+            at += length + 12
+
+    def bands(self, wanted_rows: Callable[[int], np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
+        """Yield filtered lines, after the line above them, and the bytes per pixel. The caller restores them in place."""
+        bits, (height, width, _) = CHANNELS[self._colour] * self._depth, self.picture.shape
+        if len(plain := b"".join(self._chunks[DECODED_CHUNK])) / (height * width) in (1, 3, 4):
+            self.picture[:] = np.frombuffer(plain, np.uint8).reshape(height, width, -1)[..., 2::-1]
+            self.complete_rows = height
+            return
+        pieces, ready = _inflate(b"".join(self._chunks[b"IDAT"])), bytearray()
+        for top, left, down, across in PASSES if self._interlaced else [(0, 0, 1, 1)]:
+            target = self.picture[top::down, left::across]
+            rows, columns, _ = target.shape
+            stride, wanted = 1 + (columns * bits + 7) // 8, np.arange(rows) if self._interlaced else wanted_rows(rows)
+            above, band = bytearray(stride), max(1, min(BAND_BYTES // stride, 16 + 2 * stride))
+            for start in range(0, rows if columns else 0, band):
+                size = min(band, rows - start) * stride
+                while len(ready) < size and (piece := next(pieces, None)) is not None:
+                    ready += piece
+                lines = np.frombuffer(above + ready[: min(size, len(ready) // stride * stride)], np.uint8)
+                lines, ready = lines.reshape(-1, stride), ready[size:]
+                if lines[:, 0].max() > PAETH:
+                    lines = lines[: np.argmax(lines[:, 0] > PAETH)]
+                yield lines, max(1, bits // 8)
+                end = start + len(lines) - 1
+                own = wanted[(wanted >= start) & (wanted < end)]
+                target[own] = self._levels(lines[own + (1 - start), 1:], columns)
+                self.complete_rows = 0 if self._interlaced else end
+                if lines.size < size + stride:
+                    return
+                above[1:] = lines[-1, 1:].tobytes()
+        self.complete_rows = height
+
+    def _levels(self, lines: np.ndarray, columns: int) -> np.ndarray:
+        depth, channels = self._depth, CHANNELS[self._colour]
+        if depth < 8:
+            first_bits = np.arange(columns) * depth
+            lines = (lines[:, first_bits >> 3] << (first_bits & 7).astype(np.uint8)) >> (8 - depth)
+            lines *= 1 if self._colour == PALETTE else 255 // (2**depth - 1)
+        samples = lines[:, :: max(1, depth // 8)].reshape(len(lines), columns, channels)
+        if self._colour == PALETTE:
+            entries = b"".join(self._chunks[b"PLTE"]).ljust(768, b"\0")
+            return np.frombuffer(entries, np.uint8, 768).reshape(256, 3)[samples[..., 0]]
+        return samples[..., : 3 if channels >= 3 else 1]
+
+
+def _inflate(data: bytes) -> Iterator[bytes]:
+    """Pieces of at most 4 MB. zlib discards the output of a failing call, so damage is closed in on by halving."""
+    stream, at, step = zlib.decompressobj(), 0, 4096
+    while at < len(data) and step and not stream.eof:
+        before = stream.copy()
+        try:
+            yield stream.decompress(data[at : at + step])
+            at += step
+        except zlib.error:
+            stream, step = before, step // 2
+
+
+def _unfilter(stack: Sequence[np.ndarray], step: int) -> None:
+    """Restore the lines of several pictures together.
+
+    A pixel depends only on pixels left of and above it, so each anti-diagonal is restored at once. The rows are
+    sheared, which makes every diagonal one stretch of memory.
+    """
+    height, width = max(map(len, stack)), max(lines.shape[1] - 1 for lines in stack) // step
+    sheared = np.zeros((height + width, height, len(stack), step), np.int16)
+    diagonal, row, *inner = sheared.strides
+    upright = as_strided(sheared[1:], (height, width, len(stack), step), (diagonal + row, diagonal, *inner))
+    filters = np.zeros(sheared.shape[1:], np.uint8)
+    places = [upright[: len(lines), : (lines.shape[1] - 1) // step, lane] for lane, lines in enumerate(stack)]
+    for lane, (lines, place) in enumerate(zip(stack, places, strict=True)):
+        filters[: len(lines), lane], place[:] = lines[:, :1], lines[:, 1:].reshape(place.shape)
+
+    # Every filter but Paeth guesses so many halves of the left level and of the one above.
+    halves_left, halves_above = (np.array(halves, np.int16)[filters] for halves in ((0, 2, 0, 1, 0), (0, 0, 2, 1, 0)))
+    is_paeth = (filters == PAETH).astype(np.int16)
+    has_paeth = is_paeth.any()
+    for at in range(2, height + width if filters.any() else 0):
+        first, stop = max(1, at - width), min(height, at)
+        rows, higher = slice(first, stop), slice(first - 1, stop - 1)
+        levels, left, above = sheared[at, rows], sheared[at - 1, rows], sheared[at - 1, higher]
+        levels += (left * halves_left[rows] + above * halves_above[rows]) >> 1
+        if has_paeth:
+            corner = sheared[at - 2, higher]
+            to_above, to_left = above - corner, left - corner
+            off_left, off_above, off_corner = abs(to_above), abs(to_left), abs(to_above + to_left)
+            to_above *= off_above <= off_corner
+            to_above += (to_left - to_above) * (off_left <= np.minimum(off_above, off_corner))
+            levels += (corner + to_above) * is_paeth[rows]
+        levels &= 0xFF
+    for lines, place in zip(stack, places, strict=True):
+        lines[:, 1:] = place.reshape(len(lines), -1)

@@ -4,7 +4,8 @@ Image bytes are by far the largest input. They are decoded in the task that read
 small results wherever they can.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pixelfold.defaults import SEED, THUMBNAIL_SIZE
 from pixelfold.functions.augment import Recipe, draw_plan
-from pixelfold.functions.headers import file_status, is_readable, picture_size
+from pixelfold.functions.headers import file_status, is_readable, picture_size, picture_status
 from pixelfold.kernels import pixels, png
 from pixelfold.kernels.network import Classifier, Network
 from pixelfold.operators.joins import lookup, lookup_payloads
@@ -24,78 +25,148 @@ from pixelfold.runtime import spread
 # Decoded results can be a thousand times larger than their files, so a task hands them over at this size.
 RESULT_BATCH_BYTES = 16 * 2**20
 
+# Files are decoded and scored in blocks of at most this many, with this many pixels. A pixel of a network's input
+# takes several times the memory of a decoded one.
+BLOCK_FILES = 256
+BLOCK_PIXELS = 2**21
+RESIZED_PIXEL_COST = 8
+
+# The most bytes of resized pictures that a sample carries through a shuffle: a little over one of 64x64.
+SMALL_SQUARE_BYTES = 2**14
+
 # A list's paths are broadcast as a Bloom filter of at most this many 64-bit words, with four bits of one word per
-# path. Beyond this many list rows it would let a tenth of the unlisted files through, and a join is used instead.
+# path. Beyond this many list rows it would let a tenth of the unlisted files through, and none is used.
 FILTER_WORDS = 2**22
 FILTER_PATHS = 50_000_000
 
 
-def map_bytes(
-    rows: DataFrame, column: str, kernel: Callable[..., tuple], results: str, arguments: Sequence[str] = ()
+def _blocks(contents: pa.Array, sizes: Sequence[int]) -> Iterator[list[bytes | None]]:
+    """Cut a column of files into blocks by the pixels of their pictures, before or after resizing."""
+    block, total, resized = [], 0, sum(size * size for size in sizes)
+    for content in (value.as_py() for value in contents):
+        size = max(png.pixel_count(content) if content else 0, RESIZED_PIXEL_COST * resized)
+        if block and (total + size > BLOCK_PIXELS or len(block) == BLOCK_FILES):
+            yield block
+            block, total = [], 0
+        block.append(content)
+        total += size
+    yield block
+
+
+def _map_decoded(
+    files: DataFrame, kernel: Callable[..., Iterable[tuple]], results: str, arguments: Sequence[str], sizes: Sequence[int]
 ) -> DataFrame:
-    """Replace a binary column by the ``results`` of ``kernel(bytes, *arguments)``; null bytes give null results."""
-    kept = [field for field in rows.schema if field.name != column]
+    kept = [field for field in files.schema if field.name != "content"]
     added = StructType.fromDDL(results).fields
     kept_names, names = [field.name for field in kept], [field.name for field in kept + added]
     types = [to_arrow_type(field.dataType) for field in added]
-    nothing = (None,) * len(added)
+    nothing, wanted_rows = (None,) * len(added), partial(pixels.source_rows, sizes=sizes) if sizes else np.arange
 
-    def assemble(source: pa.RecordBatch, computed: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*computed), types)]
-        return pa.record_batch([*source.select(kept_names).columns, *columns], names)
+    def compute(batch: pa.RecordBatch) -> Iterator[tuple]:
+        start, given = 0, [batch[name].to_pylist() for name in arguments]
+        for block in _blocks(batch["content"], sizes):
+            present = [place for place, content in enumerate(block, start) if content]
+            decoded = png.decode_all(list(filter(None, block)), wanted_rows)
+            answers = iter(kernel(decoded, *([values[at] for at in present] for values in given)) if present else ())
+            yield from (next(answers) if content else nothing for content in block)
+            start += len(block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             computed, start, size = [], 0, 0
-            for stop, values in enumerate(zip(*(batch[name].to_pylist() for name in (column, *arguments))), start=1):
-                computed.append(nothing if values[0] is None else kernel(*values))
-                size += sum(memoryview(value).nbytes for value in computed[-1] if isinstance(value, bytes | np.ndarray))
+            for stop, values in enumerate(compute(batch), start=1):
+                computed.append(values)
+                size += sum(memoryview(value).nbytes for value in values if isinstance(value, bytes | np.ndarray))
                 if size >= RESULT_BATCH_BYTES or stop == len(batch):
-                    yield assemble(batch[start:stop], computed)
+                    columns = [pa.array(values, kind) for values, kind in zip(zip(*computed), types)]
+                    yield pa.record_batch([*batch[start:stop].select(kept_names).columns, *columns], names)
                     computed, start, size = [], stop, 0
 
-    return rows.mapInArrow(run, StructType(kept + added))
+    return files.mapInArrow(run, StructType(kept + added))
+
+
+def map_blocks(
+    files: DataFrame,
+    kernel: Callable[..., Iterable[tuple]],
+    results: str,
+    arguments: Sequence[str] = (),
+    sizes: Sequence[int] = (),
+) -> DataFrame:
+    """Replace ``content``, which must have a picture or be null, by ``results``; null content gives null results.
+
+    ``kernel`` gets a list of RGB pictures and a list for each of the ``arguments``, and gives a tuple per picture. If
+    it only resizes the pictures, to the given ``sizes``, then just the rows that this reads are held in memory.
+    """
+    return _map_decoded(files, lambda found, *rest: kernel([one.picture for one in found], *rest), results, arguments, sizes)
 
 
 def map_pictures(
-    files: DataFrame, kernel: Callable[..., tuple], results: str, arguments: Sequence[str] = ()
+    files: DataFrame, kernel: Callable[..., tuple], results: str, arguments: Sequence[str] = (), sizes: Sequence[int] = ()
 ) -> DataFrame:
-    """``map_bytes`` on the RGB picture of ``content``, which must be readable or null."""
-    return map_bytes(files, "content", lambda data, *rest: kernel(png.decode(data)[0], *rest), results, arguments)
+    """``map_blocks`` for a kernel that takes one picture at a time."""
+    return map_blocks(files, partial(map, kernel), results, arguments, sizes)
+
 
+def readable(image_files: DataFrame, pixel_bytes: int = 3) -> DataFrame:
+    """``file_path``, ``content``, ``height`` and ``width`` of the readable files.
 
-def readable(image_files: DataFrame) -> DataFrame:
-    """``file_path``, ``content``, ``height`` and ``width`` of the files that can be decoded."""
-    files = image_files.where(is_readable("content")).select("file_path", "content")
-    return spread(files, "file_path").withColumns(picture_size("content"))
+    A header that describes no picture, or one whose result would not fit a row, keeps its row with null content.
+    """
+    files = spread(image_files.where(is_readable("content")).select("file_path", "content"), "file_path")
+    usable = F.when(picture_status("content", pixel_bytes) == "ok", F.col("content"))
+    return files.withColumns(picture_size("content") | {"content": usable})
 
 
 def with_status(image_files: DataFrame) -> DataFrame:
-    """``file_path``, ``status`` and ``content`` of all files; the content of an unreadable one is null."""
-    judged = image_files.select("file_path", file_status("content").alias("status"), "content")
+    """``file_path``, ``status`` and ``content`` of all files; the content is null unless the status is ``ok``."""
+    judged = image_files.select("file_path", picture_status("content").alias("status"), "content")
     return judged.selectExpr("file_path", "status", "if(status = 'ok', content, NULL) AS content")
 
 
 def decoded(image_files: DataFrame) -> DataFrame:
-    """Every file's RGB ``pixels`` and size. ``status`` is ``ok``, ``truncated`` or ``unreadable``."""
+    """Every file's RGB ``pixels`` and size. ``status`` is ``ok``, ``truncated`` or one of ``headers.FAULTS``."""
 
-    def decode(content):
-        picture, complete_rows = png.decode(content)
-        return *picture.shape[:2], complete_rows, picture.tobytes()
+    def describe(found):
+        return ((*picture.shape[:2], complete_rows, picture.tobytes()) for picture, complete_rows in found)
 
     files = spread(with_status(image_files), "file_path")
-    pictures = map_bytes(files, "content", decode, "height INT, width INT, complete_rows INT, pixels BINARY")
+    pictures = _map_decoded(files, describe, "height INT, width INT, complete_rows INT, pixels BINARY", (), ())
     return pictures.withColumn("status", F.expr("if(complete_rows < height, 'truncated', status)"))
 
 
 def augmented(files: DataFrame, recipe: Recipe, seed: int = SEED, size: int = THUMBNAIL_SIZE) -> DataFrame:
     """Replace each readable file's content by the ``plan`` drawn for it and the resulting ``pixels``."""
-    planned = files.withColumn("plan", draw_plan(recipe, ["file_path"], seed, size))
+    planned = files.withColumn("plan", F.when(F.isnotnull("content"), draw_plan(recipe, ["file_path"], seed, size)))
     return map_pictures(
         planned, lambda picture, plan: (pixels.apply_plan(picture, plan.items()).tobytes(),), "pixels BINARY", ["plan"]
     )
 
 
+def square_column(size: int) -> str:
+    return f"pixels_{size}"
+
+
+def with_squares(files: DataFrame, sizes: Sequence[int], grey: bool = False) -> DataFrame:
+    """Replace ``content`` by the picture resized to each of the sizes, in the ``square_column`` of that size."""
+    if not sizes:
+        return files.drop("content")
+    columns = ", ".join(f"{square_column(size)} BINARY" for size in sizes)
+    return map_pictures(
+        files, lambda picture: tuple(pixels.resize(picture, size, grey).tobytes() for size in sizes), columns, (), sizes
+    )
+
+
+def stacked_squares(rows: pa.RecordBatch, size: int) -> np.ndarray:
+    """The pictures of a ``square_column``, inside a task."""
+    levels = b"".join(rows[square_column(size)].to_pylist())
+    return np.frombuffer(levels, np.uint8).reshape(len(rows), size, size, -1)
+
+
+def are_small(sizes: Sequence[int]) -> bool:
+    """Whether resized pictures are cheaper to join to their samples than the samples are to join to their files."""
+    return 0 < sum(3 * size * size for size in sizes) <= SMALL_SQUARE_BYTES
+
+
 def flat_tensor(picture: np.ndarray) -> np.ndarray:
     """The picture's network input in single precision, by channel, row and column."""
     return pixels.tensor(picture).astype(np.float32).ravel()
@@ -103,27 +174,27 @@ def flat_tensor(picture: np.ndarray) -> np.ndarray:
 
 def with_features(files: DataFrame, network: Network) -> DataFrame:
     """Replace ``content`` by the network's pooled ``features``."""
-    return map_pictures(
-        files, lambda picture: (network.features(network.inputs([picture]))[0],), "features ARRAY<DOUBLE>"
-    )
+    column, sizes = "features ARRAY<DOUBLE>", [network.input_size]
+    return map_blocks(files, lambda pictures: zip(network.features(network.inputs(pictures))), column, (), sizes)
 
 
 def with_logits(files: DataFrame, network: Classifier) -> DataFrame:
     """Replace ``content`` by the network's ``logits``."""
-    return map_pictures(files, lambda picture: (network.logits(network.inputs([picture]))[0],), "logits ARRAY<DOUBLE>")
+    column, sizes = "logits ARRAY<DOUBLE>", [network.input_size]
+    return map_blocks(files, lambda pictures: zip(network.logits(network.inputs(pictures))), column, (), sizes)
 
 
 def listed_files(image_files: DataFrame, listing: DataFrame) -> DataFrame:
     """The files that ``listing`` names in ``image_path``, and for a long list some others.
 
     The range of the paths reaches the scan, which can then skip whole folders' worth of files. Unless the list is
-    very long, the rest are filtered where they are read and their bytes are not shuffled.
+    very long, the rest are filtered where they are read. No bytes are shuffled in either case.
     """
     count, first, last = listing.selectExpr("count(*)", "min(image_path)", "max(image_path)").first()
     nearby = image_files.where(F.col("file_path").between(first, last))
     files = spread(nearby.select("file_path", "content"), "file_path")
     if count > FILTER_PATHS:
-        return files.join(listing.selectExpr("image_path AS file_path").distinct(), "file_path", "left_semi")
+        return files
     word, bits = _filter_place("image_path")
     words = listing.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
     word, bits = _filter_place("file_path")
@@ -157,6 +228,10 @@ def with_file_status(listing: DataFrame, image_files: DataFrame) -> DataFrame:
 
 
 def with_content(samples: DataFrame, image_files: DataFrame) -> DataFrame:
-    """Add the ``content`` and size of each row's readable file, for work that differs from row to row."""
-    files = readable(image_files).withColumnRenamed("file_path", "image_path")
-    return lookup_payloads(samples, files, "image_path")
+    """The rows that have a file, with its ``status``, ``content`` and size, for work that differs from row to row.
+
+    The rows go to the files. If they are too many to broadcast, that takes a table bucketed by ``file_path``;
+    from any other table the listed files are shuffled.
+    """
+    files = with_status(listed_files(image_files, samples)).withColumns(picture_size("content"))
+    return lookup_payloads(samples, files.withColumnRenamed("file_path", "image_path"), "image_path")

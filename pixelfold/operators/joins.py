@@ -43,14 +43,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
     """An inner ``lookup`` of narrow rows in a table of large values, such as image files.
 
-    Rows that are few enough travel to the payloads, which then stay where they are read.
+    Rows that are few enough travel to the payloads, which then stay where they are read. More rows do so only if the
+    payloads are bucketed by the key. Just the few payloads of hot keys are copied to several tasks.
     """
     # A row's JSON text is a generous measure of its size, whatever its columns hold.
     measured = rows.selectExpr("ifnull(sum(octet_length(to_json(struct(*)))), 0)")
     hot, size = together(rows.sparkSession, lambda: _hot_keys(rows, [key]), lambda: measured.first()[0])
-    if hot:
-        return _salted_join(rows, payloads, [key], "inner", hot)
-    return F.broadcast(rows).join(payloads, key) if size <= BROADCAST_BYTES else rows.join(payloads.hint("merge"), key)
+    is_hot = F.xxhash64(key).isin(list(hot))
+    cool = rows.where(~is_hot)
+    found = F.broadcast(cool).join(payloads, key) if size <= BROADCAST_BYTES else cool.join(payloads.hint("merge"), key)
+    return found.union(_salted_join(rows.where(is_hot), payloads.where(is_hot), [key], "inner", hot)) if hot else found
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:

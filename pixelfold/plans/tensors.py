@@ -1,40 +1,85 @@
 """Jobs that turn image files and feature maps into stored pixels, tensors and features."""
 
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, FEATURES, SEED, THUMBNAIL_SIZE, TRAIN_BATCH, VALID_BATCH
-from pixelfold.functions.augment import TRAINING_RECIPES, Recipe, draw_plan
+from pixelfold.functions.augment import TRAINING_RECIPES, Recipe, draw_plan, resizes_first
+from pixelfold.functions.headers import FAULTS
 from pixelfold.functions.vectors import is_class
 from pixelfold.kernels import pixels
 from pixelfold.operators import features, images
-from pixelfold.operators.images import flat_tensor
+from pixelfold.operators.features import nested_lists
+from pixelfold.operators.images import flat_tensor, stacked_squares
 from pixelfold.operators.manifest import with_manifest_paths
 from pixelfold.operators.ranking import number_rows, shuffle
 from pixelfold.operators.rows import Checks, accepted, refused
-from pixelfold.runtime import materialise
+from pixelfold.runtime import materialise, spread
 from pixelfold.sources.photos import image_source
 from pixelfold.sources.results import Results
 
+# A task turns this many pixels into tensors at a time.
+TENSOR_BLOCK_PIXELS = 2**17
+
 
 def image_sample_checks(classes: int = CLASSES) -> Checks:
-    by_status = {status: F.expr(f"status != '{status}'") for status in ("no_path", "missing", "unreadable")}
-    return {"bad_label": is_class("label", classes), **by_status}
+    by_status = {status: F.expr(f"status != '{status}'") for status in ("missing", *FAULTS)}
+    return {"bad_label": is_class("label", classes), "no_path": F.isnotnull("image_path"), **by_status}
 
 
 def image_samples(
-    manifest: DataFrame, image_files: DataFrame, results: Results, root: str, classes: int = CLASSES
+    manifest: DataFrame,
+    image_files: DataFrame,
+    results: Results,
+    root: str,
+    classes: int = CLASSES,
+    sizes: Sequence[int] = (),
+    grey: bool = False,
 ) -> DataFrame:
-    """``row_id``, ``label`` and ``image_path`` of the rows with a class and a readable file.
+    """``row_id``, ``label`` and ``image_path`` of the rows with a class and a picture; the others go to ``quarantine``.
 
-    Stores the other rows as ``quarantine``. Only headers are looked at, so samples can be numbered and split while
-    they are still a few bytes each.
+    If the ``sizes`` are small, each listed file is resized to them where it is read, in this same pass, and the
+    samples carry the results. Otherwise only headers are looked at, and ``with_pixels`` fetches the pictures later.
     """
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
-    audited = materialise(images.with_file_status(listing, image_files))
+    resize = partial(images.with_squares, sizes=sizes if images.are_small(sizes) else (), grey=grey)
+    audited = materialise(images.process_listed(listing, image_files, resize))
     checks = image_sample_checks(classes)
     results.report("quarantine", refused(audited, checks).select(*listing.columns, "reason"))
-    return accepted(audited, checks).select(listing.columns)
+    return accepted(audited, checks).drop("status")
+
+
+def with_pixels(samples: DataFrame, image_files: DataFrame, sizes: Sequence[int], grey: bool = False) -> DataFrame:
+    """Give ``image_samples`` their pictures at the ``sizes`` or, without any, their ``content`` and its size."""
+    if images.are_small(sizes):
+        return spread(samples.drop("image_path"), "row_id")
+    files = images.with_content(samples, image_files).drop("image_path", "status")
+    return images.with_squares(files.drop("height", "width"), sizes, grey) if sizes else files
+
+
+def _with_tensors(samples: DataFrame, size: int) -> DataFrame:
+    """Replace each sample's picture by the ``tensor`` that its ``plan`` makes of it."""
+    if "content" in samples.columns:
+        return images.map_pictures(
+            samples.drop("height", "width"),
+            lambda picture, plan: (flat_tensor(pixels.apply_plan(picture, plan.items())),),
+            "tensor ARRAY<FLOAT>",
+            ["plan"],
+        )
+    described, length = samples.drop(images.square_column(size)), max(1, TENSOR_BLOCK_PIXELS // size**2)
+    kept = described.columns
+
+    def augment(batches):
+        for rows in (batch[start : start + length] for batch in batches for start in range(0, len(batch), length)):
+            plans = (plan.items() for plan in rows["plan"].to_pylist())
+            stack = np.array(list(map(pixels.apply_plan, stacked_squares(rows, size), plans)))
+            yield rows.select(kept).append_column("tensor", nested_lists(flat_tensor(stack).reshape(len(rows), -1)))
+
+    return samples.mapInArrow(augment, described.withColumn("tensor", F.lit(None).cast("array<float>")).schema)
 
 
 def training_batches(
@@ -53,16 +98,11 @@ def training_batches(
 
     The epoch changes the augmentation but not the order.
     """
-    shuffled = shuffle(image_samples(manifest, image_files, results, root, classes), "row_id", seed)
-    plan = draw_plan(recipe, ["row_id", f"{epoch:d}"], seed, size)
-    planned = images.with_content(shuffled.selectExpr("*", f"seq div {batch} AS batch_no"), image_files)
-    tensors = images.map_pictures(
-        planned.withColumn("plan", plan).drop("image_path", "height", "width"),
-        lambda picture, steps: (flat_tensor(pixels.apply_plan(picture, steps.items())),),
-        "tensor ARRAY<FLOAT>",
-        ["plan"],
-    )
-    return results.replace("batches", tensors)
+    sizes = [size] if resizes_first(recipe) else []
+    shuffled = shuffle(image_samples(manifest, image_files, results, root, classes, sizes), "row_id", seed)
+    samples = with_pixels(shuffled.selectExpr("*", f"seq div {batch} AS batch_no"), image_files, sizes)
+    planned = samples.withColumn("plan", draw_plan(recipe, ["row_id", f"{epoch:d}"], seed, size))
+    return results.replace("batches", _with_tensors(planned, size))
 
 
 def validation_batches(
@@ -75,19 +115,16 @@ def validation_batches(
     classes: int = CLASSES,
 ) -> DataFrame:
     """Store resized, normalised tensors in list order as ``batches``."""
-    numbered = number_rows(image_samples(manifest, image_files, results, root, classes), ["row_id"])
-    placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot")
-    files = images.with_content(placed, image_files).drop("seq", "image_path", "height", "width")
-    tensors = images.map_pictures(
-        files, lambda picture: (flat_tensor(pixels.resize(picture, size)),), "tensor ARRAY<FLOAT>"
-    )
-    return results.replace("batches", tensors)
+    numbered = number_rows(image_samples(manifest, image_files, results, root, classes, [size]), ["row_id"])
+    placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot").drop("seq")
+    planned = with_pixels(placed, image_files, [size]).withColumn("plan", draw_plan({"resize": 1}, [], size=size))
+    return results.replace("batches", _with_tensors(planned, size).drop("plan"))
 
 
 def decode_images(source: DataFrame | str, results: Results) -> DataFrame:
-    """Decode a table or a folder of image files into ``pictures``, and list unreadable ones as ``quarantine``."""
+    """Decode a table or a folder of image files into ``pictures``, and list those without one as ``quarantine``."""
     pictures = results.replace("pictures", images.decoded(image_source(results.spark, source)))
-    results.report("quarantine", pictures.where("status = 'unreadable'").select("file_path", "status"))
+    results.report("quarantine", pictures.where(F.col("status").isin(*FAULTS)).select("file_path", "status"))
     return pictures
 
 

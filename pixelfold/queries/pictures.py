@@ -25,8 +25,8 @@ FLIPS = ("plan.transpose AS transposed", "plan.hflip", "plan.vflip")
 MOTION = tuple(f"plan.warp[{at}] AS {name}" for at, name in enumerate(WARP_RANGES))
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return images.readable(read_table(spark, data_dir, "image_files"))
+def _files(spark: SparkSession, data_dir: str, pixel_bytes: int = 3) -> DataFrame:
+    return images.readable(read_table(spark, data_dir, "image_files"), pixel_bytes)
 
 
 def _boxed(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
@@ -47,12 +47,13 @@ def grey_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
         grey = pixels.grey(picture)
         return grey.tobytes(), flat_tensor(grey)
 
-    return images.map_pictures(_files(spark, data_dir), luminance, "pixels BINARY, tensor ARRAY<FLOAT>")
+    return images.map_pictures(_files(spark, data_dir, pixel_bytes=5), luminance, "pixels BINARY, tensor ARRAY<FLOAT>")
 
 
 def normalise_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture at its own size as a normalised channel-first tensor."""
-    return images.map_pictures(_files(spark, data_dir), lambda picture: (flat_tensor(picture),), "tensor ARRAY<FLOAT>")
+    files = _files(spark, data_dir, pixel_bytes=12)
+    return images.map_pictures(files, lambda picture: (flat_tensor(picture),), "tensor ARRAY<FLOAT>")
 
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
         return resized.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64), zlib.crc32(resized.tobytes())
 
     files = _files(spark, data_dir).selectExpr("file_path", *SOURCE_SIZE, "content")
-    return images.map_pictures(files, fingerprint, "channel_sums ARRAY<BIGINT>, checksum BIGINT")
+    return images.map_pictures(files, fingerprint, "channel_sums ARRAY<BIGINT>, checksum BIGINT", sizes=[PHOTO_SIZE])
 
 
 def flip_transpose_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 This module needs the optional ``onnxruntime`` package, on the executors too.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -28,6 +29,7 @@ class ExportedNetwork:
     input_size: int
     grey: bool
     classes: int
+    digest: str
     graph: Broadcast
 
     @cached_property
@@ -43,9 +45,10 @@ class ExportedNetwork:
         return pixels.tensor(squares(pictures, self.input_size, self.grey)).astype(np.float32)
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
-        """Pictures go in one at a time, because many exports fix the batch size at one."""
-        name = self._session.get_inputs()[0].name
-        return np.concatenate([self._session.run(None, {name: tensor[None]})[0] for tensor in inputs], dtype=float)
+        """All pictures go in at once, unless the export fixed its batch size at one."""
+        slot = self._session.get_inputs()[0]
+        batches = inputs[:, None] if slot.shape[:1] == [1] else [inputs]
+        return np.concatenate([self._session.run(None, {slot.name: batch})[0] for batch in batches], dtype=float)
 
 
 def load_exported(
@@ -62,8 +65,9 @@ def load_exported(
     folder = Folder(spark, parent or ".")
     if folder.size(name) > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is larger than the {MAX_MODEL_BYTES} bytes that are sent to every executor")
-    graph = spark.sparkContext.broadcast(folder.read_bytes(name))
-    network = ExportedNetwork(model, fold, input_size, grey, classes, graph)
+    content = folder.read_bytes(name)
+    digest = hashlib.sha256(b"%d " % input_size + content).hexdigest()
+    network = ExportedNetwork(model, fold, input_size, grey, classes, digest, spark.sparkContext.broadcast(content))
     trial = replace(network)
     shape = trial.logits(trial.inputs([np.zeros((1, 1, 3), np.uint8)])).shape
     if shape != (1, classes):

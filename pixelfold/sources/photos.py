@@ -1,23 +1,199 @@
-"""Folders of image files, read into the layout of the ``image_files`` table."""
+"""Folders of image files, read into rows of ``file_path`` and ``content``.
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and cameras write such names. So
+tasks list and read a folder themselves, through Arrow's file systems: local, HDFS, S3, GCS and Azure.
+
+JPEG files are decoded by Spark's image source, where they lie if it can see them. Any others are handed to it as
+unchanged copies in the session's scratch space.
+"""
+
+import re
+import struct
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.functions.headers import MAX_ROW_BYTES, wrap_levels
 from pixelfold.kernels import png
-from pixelfold.operators.images import map_bytes
+from pixelfold.operators.images import map_pictures, with_status
+from pixelfold.operators.joins import broadcast_if_small
+from pixelfold.runtime import cores, local_frame, materialise, scratch_folder
+from pixelfold.sources.files import Folder
 from pixelfold.sources.tables import SCHEMAS
 
+# What Arrow calls Hadoop's schemes, and how much of a folder one task reads.
+SCHEME_NAMES = {"s3a": "s3", "s3n": "s3"}
+TASK_BYTES = 2**27
+
+# JPEG markers: start and end of the image, start of the pixel data, and the frame headers, which give the size.
+JPEG_START, JPEG_END, JPEG_SCAN = b"\xff\xd8", b"\xff\xd9", 0xDA
+JPEG_FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+
+# Names that Spark passes over, and names that Hadoop cannot list on every machine.
+HIDDEN_NAME = r"(^|/)[_.]|[.]_COPYING_(/|$)"
+UNPORTABLE_NAME = r"[^ -~]|:"
+
+
+def plain_folder(spark: SparkSession, folder: str) -> str:
+    """A folder as ``file_path`` begins: a local one has no scheme, and other file systems keep theirs."""
+    return re.sub("^file:/+", "/", Folder(spark, folder).qualified()).rstrip("/")
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``plain_folder``, for use inside a task."""
+    if folder.startswith("/"):
+        return fs.LocalFileSystem(), folder
+    scheme, _, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(f"{SCHEME_NAMES.get(scheme, scheme)}://{quote(rest, safe='/:@')}")
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` inside the folder and the ``size`` of every file. The subfolders of a depth are listed in parallel."""
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(f"{root}/{parent}".rstrip("/")))
+            for some in batched(found, 10_000):
+                yield pa.record_batch(
+                    {
+                        "name": [entry.path[len(root) + 1 :] for entry in some],
+                        "size": [entry.size or 0 for entry in some],
+                        "is_folder": [entry.type == fs.FileType.Directory for entry in some],
+                    }
+                )
+
+    depths, parents = [], local_frame(spark, [("",)], "name STRING")
+    while not parents.isEmpty():
+        depths.append(materialise(parents.mapInArrow(children, "name STRING, size BIGINT, is_folder BOOLEAN")))
+        parents = depths[-1].where("is_folder").select("name").repartition(cores(spark), "name")
+    return reduce(DataFrame.union, depths).where("NOT is_folder").drop("is_folder")
+
+
+def _with_whole_jpeg(listing: DataFrame, folder: str) -> DataFrame:
+    """Add whether a file begins and ends as a JPEG does, which takes four of its bytes."""
+
+    def sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+
+        def is_whole(name, size):
+            try:
+                with system.open_input_file(f"{root}/{name}") as file:
+                    return file.read_at(2, 0) == JPEG_START and file.read_at(2, size - 2) == JPEG_END
+            except (FileNotFoundError, PermissionError):
+                return False
+
+        for batch in batches:
+            found = [row["size"] >= 4 and is_whole(**row) for row in batch.to_pylist()]
+            yield batch.append_column("whole_jpeg", pa.array(found, pa.bool_()))
+
+    dealt = listing.repartition(cores(listing.sparkSession), "name")
+    return materialise(dealt.mapInArrow(sniff, "name STRING, size BIGINT, whole_jpeg BOOLEAN"))
+
+
+def _read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed files' bytes; null for one that is gone, forbidden or too large for a row."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+
+        def content(name, size):
+            if not 0 < size <= MAX_ROW_BYTES:
+                return None if size else b""
+            try:
+                with system.open_input_file(f"{root}/{name}") as file:
+                    return file.read()
+            except (FileNotFoundError, PermissionError):
+                return None
+
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield pa.record_batch({"file_path": [f"{folder}/{row['name']}"], "content": pa.array([content(**row)], pa.binary())})
+
+    tasks = max(cores(listing.sparkSession), (listing.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
+    return listing.select("name", "size").repartition(tasks, "name").mapInArrow(read, "file_path STRING, content BINARY")
+
+
+def jpeg_size(content: bytes) -> tuple[int, int] | None:
+    """The height and width of a JPEG whose headers are complete up to its pixel data."""
+    at, size = len(JPEG_START), None
+    while at + 4 <= len(content) and content[at] == 0xFF:
+        marker, length = struct.unpack_from(">xBH", content, at)
+        if marker == 0xFF:
+            at += 1
+            continue
+        if at + 2 + length > len(content):
+            break
+        if marker in JPEG_FRAMES and length >= 8:
+            size = struct.unpack_from(">HH", content, at + 5)
+        if marker == JPEG_SCAN:
+            return size
+        at += 2 + length
+    return None
+
+
+def _image_source(spark: SparkSession, folder: str) -> DataFrame:
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"file:{folder}" if folder.startswith("/") else folder)
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(literal).select("image.*")
+    return images.withColumn("origin", F.expr("regexp_replace(url_decode(replace(origin, '+', '%2B')), '^file:/+', '/')"))
+
+
+def decode_jpegs(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``content`` of every file, with each loadable JPEG turned into content that all jobs read.
+
+    A cut-off JPEG keeps its size, and is black if nothing of it can be decoded. Other damaged ones get null content.
+    """
+    spark = files.sparkSession
+    staging = plain_folder(spark, scratch_folder(spark))
+
+    # A copy's name spells its path and size, so that no join has to move pixels, and a retry rewrites the same file.
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(staging)
+
+        def stage(file_path, content):
+            if size := jpeg_size(content):
+                spelt = "/".join(part.hex() for part in re.findall(rb"/?[^/]{0,100}", file_path.encode()) if part)
+                height, width = (0, 0) if content.endswith(JPEG_END) else size
+                system.create_dir(f"{root}/{spelt}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{spelt}-{height}-{width}") as file:
+                    file.write(content)
+            return size is not None
+
+        for batch in batches:
+            staged = [stage(**row.as_py()) for row in batch.to_struct_array()]
+            yield batch.select(["file_path"]).append_column("staged", pa.array(staged, pa.bool_()))
 
-def _plain_path(uri: str) -> Column:
-    """Lists name local files without a scheme; other file systems keep theirs."""
-    return F.regexp_replace(uri, "^file:/+", "/")
+    files, is_jpeg = files.select("file_path", "content"), F.substring("content", 1, 2).eqNullSafe(F.lit(JPEG_START))
+    handed = materialise(files.where(is_jpeg).mapInArrow(hand_over, "file_path STRING, staged BOOLEAN"))
+    rest = files.where(~is_jpeg).union(handed.where("NOT staged").selectExpr("file_path", "NULL"))
+    if handed.where("staged").isEmpty():
+        return rest
+    Folder(spark, f"file:{staging}" if staging.startswith("/") else staging).remove_at_exit()
+    images = _image_source(spark, staging).selectExpr("*", f"split(substring(origin, {len(staging) + 2}), '-') AS name")
+    sides = (f"if(height > 0, {side}, int(name[{place}]))" for place, side in enumerate(("height", "width"), 1))
+    content = F.when(F.expr("height > 0 OR name[1] != '0'"), wrap_levels(*sides, "nChannels", "data"))
+    return rest.union(images.select(F.expr("string(unhex(replace(name[0], '/')))"), content))
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder, with their bytes. Spark passes over empty ones and names that start with . or _."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(_plain_path("path").alias("file_path"), F.expr("modificationTime AS modified_at"), "content")
+    """One row per file at any depth, whatever its name or size. PNG and JPEG files are told by their content."""
+    folder = plain_folder(spark, folder)
+    listing = _with_whole_jpeg(_list_files(spark, folder), folder)
+    in_place = F.col("whole_jpeg") & ~F.col("name").rlike(HIDDEN_NAME)
+    obstacle = F.col("name").rlike(UNPORTABLE_NAME) | (F.col("size") > MAX_ROW_BYTES)
+    mostly_jpeg = listing.select((2 * F.count_if(in_place) > F.count("*")) & (F.count_if(obstacle) == 0)).first()[0]
+    paths = listing.where(~in_place).select(F.concat(F.lit(f"{folder}/"), "name").alias("origin"))
+    others = broadcast_if_small(paths) if mostly_jpeg else None
+    if others is None:
+        return decode_jpegs(_read_files(listing, folder))
+    content = F.when(F.col("height") > 0, wrap_levels("height", "width", "nChannels", "data"))
+    decoded = _image_source(spark, folder).join(others, "origin", "left_anti").select("origin", content)
+    return decode_jpegs(_read_files(listing.where(~in_place), folder)).union(decoded)
 
 
 def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -30,20 +206,10 @@ def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 
 def import_photos(spark: SparkSession, folder: str) -> DataFrame:
-    """Photos in any format that Spark's image source decodes, such as JPEG, re-stored losslessly as PNG.
+    """A folder as rows of the ``image_files`` table, with every picture stored losslessly as PNG.
 
     A file that cannot be decoded keeps its row with null content, so that jobs report it as unreadable.
     """
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(str(folder)).select("image.*")
-    files = images.selectExpr(
-        "url_decode(replace(origin, '+', '%2B')) AS origin",
-        "if(height > 0, data, NULL) AS data",
-        "array(height, width, nChannels) AS shape",
-    )
-
-    def to_png(data, shape):
-        blue_first = np.frombuffer(data, np.uint8).reshape(shape)
-        return (png.encode(blue_first[..., [2, 1, 0] if shape[2] >= 3 else [0, 0, 0]]),)
-
-    converted = map_bytes(files, "data", to_png, "content BINARY", ["shape"])
-    return converted.select(_plain_path("origin").alias("file_path"), F.now().alias("modified_at"), "content")
+    files = with_status(read_image_folder(spark, folder))
+    converted = map_pictures(files, lambda picture: (png.encode(picture),), "content BINARY")
+    return converted.select("file_path", F.now().alias("modified_at"), "content")

@@ -12,9 +12,11 @@ from pixelfold.operators import images
 from pixelfold.plans import tensors
 from pixelfold.queries import TRAIN_ROOT
 from pixelfold.queries import pictures as queries
+from pixelfold.queries.datasets import attach_images
 from pixelfold.runtime import local_frame
 from pixelfold.sources.tables import read_table, read_tables
-from tests import brute_force
+from pixelfold.sources.weights import load_network
+from tests import brute_force, odd_tables
 from tests.brute_force import looks_uniform
 from tests.compare import assert_same_rows, rows_of
 
@@ -51,23 +53,45 @@ def test_decoding(spark, data_dir, results):
     assert_same_rows(rows_of(results.read("quarantine")), [row[:2] for row in expected if row[1] == "unreadable"])
 
 
-def test_png_kinds_that_cannot_be_decoded_are_unreadable(spark):
+def test_headers_without_a_picture_are_readable_but_reported_and_stop_nothing(spark, tmp_path, results):
     levels = np.zeros((2, 2, 3), np.uint8)
     sound = brute_force.encode_png(levels)
+    # Made-up damage to a header.
     contents = {
-        "16 bits": brute_force.encode_png(levels, depth=16),
-        "interlaced": brute_force.encode_png(levels, interlace=1),
-        "no such colour type": brute_force.encode_png(levels, colour=5),
-        "no width": sound[:16] + bytes(4) + sound[20:],
-        "absurd size": sound[:16] + b"\xff" * 8 + sound[24:],
+        "no such colour type": (brute_force.encode_png(levels, colour=5), "bad_header"),
+        "no width": (sound[:16] + bytes(4) + sound[20:], "bad_header"),
+        "absurd size": (sound[:16] + b"\xff" * 8 + sound[24:], "too_large"),
+        "largest size": (sound[:16] + b"\x7f\xff\xff\xff" * 2 + sound[24:], "too_large"),
     }
-    decoded = images.decoded(local_frame(spark, contents.items(), "file_path STRING, content BINARY"))
-    assert [row.status for row in decoded.collect()] == ["unreadable"] * len(contents)
+    files = [(f"{TRAIN_ROOT}/{name}", odd_tables.START, content) for name, (content, _) in contents.items()]
+    manifest = [(row, name, 0) for row, name in enumerate(contents)]
+    data_dir = odd_tables.write_tables(tmp_path / "data", {"image_files": files, "train_manifest": manifest})
+    expected = sorted((f"{TRAIN_ROOT}/{name}", status) for name, (_, status) in contents.items())
+    assert {row.status for row in attach_images(spark, data_dir).collect()} == {"ok"}
+    queries.decode_images_rgb(spark, data_dir, results.path)
+    assert sorted(rows_of(results.read("quarantine"))) == expected
+    assert queries.build_training_batches(spark, data_dir, results.path).isEmpty()
+    assert sorted(rows_of(results.read("quarantine").select("image_path", "reason"))) == expected
+    assert [row.pixels for row in queries.random_resized_crop_images(spark, data_dir).collect()] == [None] * 4
+
+
+def test_a_picture_of_67_million_pixels_is_decoded_and_scored(spark, odd_dir):
+    shades = (np.arange(8200) // 40).astype(np.uint8)
+    header = brute_force.encode_png(np.zeros((1, 1, 1), np.uint8), colour=0)[:33]
+    data = zlib.compress(np.pad(np.column_stack([np.ones_like(shades), shades]), ((0, 0), (0, 8199))).tobytes(), 1)
+    content = header[:16] + (8200).to_bytes(4) * 2 + header[24:] + len(data).to_bytes(4) + b"IDAT" + data
+    files = images.with_status(local_frame(spark, [("large", content)], "file_path STRING, content BINARY"))
+    corners = images.map_pictures(files, lambda picture: (picture[::8199, -1, 2].tolist(),), "corners ARRAY<INT>")
+    assert corners.collect() == [("large", "ok", [0, 204])]
+    network = load_network(read_table(spark, odd_dir, "model_weights"), "alder_net", 0)
+    expected = brute_force.logits(brute_force.network(odd_dir, "alder_net"), np.tile(shades[:, None, None], 3))
+    assert np.allclose(images.with_logits(files, network).first().logits, expected)
 
 
 def test_large_results_leave_a_task_in_several_batches(spark, odd_dir, monkeypatch):
     whole = rows_of(queries.grey_tensors(spark, odd_dir))
     monkeypatch.setattr(images, "RESULT_BATCH_BYTES", 100)
+    monkeypatch.setattr(images, "BLOCK_FILES", 2)
     assert_same_rows(rows_of(queries.grey_tensors(spark, odd_dir)), whole)
 
 

@@ -1,12 +1,14 @@
 """The shape of the physical plans, and results that survive failing tasks."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
-from pixelfold.operators import images
-from pixelfold.plans import manifests, networks, validation
+from pixelfold.functions.augment import TRAINING_RECIPES
+from pixelfold.operators import images, joins
+from pixelfold.plans import manifests, networks, tensors, validation
 from pixelfold.queries import TRAIN_ROOT
 from pixelfold.queries.catalog import QUERIES
 from pixelfold.runtime import local_frame
@@ -57,6 +59,51 @@ def test_scoring_a_list_shuffles_no_image_bytes(spark, tiny_dir, plan_of, monkey
     assert shuffled and not any("content" in columns for columns in shuffled)
 
 
+@pytest.fixture
+def plans_of_job(spark, monkeypatch):
+    """The final plans of every query that a job runs, as if nothing were small enough to broadcast or to spread."""
+    monkeypatch.setattr(images, "spread", lambda scan, key: scan)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    def run(job):
+        spark.range(1).collect()
+        before = newest_id()
+        job()
+        texts = (store.execution(number).get().physicalPlanDescription() for number in range(before + 1, newest_id() + 1))
+        return [text for text in texts if "content" in text]
+
+    return run
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    ("job", "repeats"),
+    [(tensors.training_batches, 1000), (tensors.validation_batches, 0), (partial(networks.cross_validate, config={"epochs": 1}), 1000)],
+)
+def test_jobs_that_resize_first_read_image_bytes_once_and_shuffle_none(spark, odd_dir, results, plans_of_job, job, repeats):
+    manifest, files = read_tables(spark, odd_dir, "train_manifest", "image_files")
+    manifest = manifest.union(spark.range(repeats).selectExpr("id + 5000", "'p3.png'", "2"))
+    (plan,) = plans_of_job(lambda: job(manifest, files, results, TRAIN_ROOT))
+    scans = re.findall(r"Scan parquet +(\(\d+\))", plan.split("== Initial Plan ==")[0])
+    assert sum(scan in scans for scan in re.findall(r"(\(\d+\)) Scan parquet *\nOutput .*content", plan)) == 1
+    assert not any("content" in columns for columns in re.findall(r"Exchange\nInput .*", plan))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_with_a_bucketed_table_only_the_samples_move_when_the_crop_comes_first(spark, odd_dir, results, plans_of_job):
+    manifest, files = read_tables(spark, odd_dir, "train_manifest", "image_files")
+    files.write.bucketBy(4, "file_path").saveAsTable("bucketed_files", path=f"{results.path}/files")
+    job = partial(tensors.training_batches, results=results, root=TRAIN_ROOT, recipe=TRAINING_RECIPES["area_crop"])
+    plans = plans_of_job(lambda: job(manifest, spark.table("bucketed_files")))
+    assert plans and not any("content" in columns for plan in plans for columns in re.findall(r"Exchange\nInput .*", plan))
+    assert sorted(results.read("batches").collect()) == sorted(job(manifest, files).collect())
+
+
 @pytest.mark.parametrize(
     "name", ["phase_loss", "tempered_log_exp", "tempered_softmax_converged", "bi_tempered_soft_targets", "escort_probs"]
 )
