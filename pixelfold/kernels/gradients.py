@@ -1,14 +1,20 @@
 """Losses and their derivatives for one block of samples."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 
 from pixelfold.defaults import BOUNDING_TEMPERATURE, PROBABILITY_FLOOR, TARGET_FLOOR, TARGET_OFFSET
+from pixelfold.kernels.backbone import Backbone, Trace
 from pixelfold.kernels.network import Network, with_ones
 
 # Curvature is taken this far along the way from the prediction to the target. At a confident prediction itself it
 # is almost zero, and a step would overshoot whenever the target is elsewhere, as it is after a switch of loss.
 CURVATURE_LEAD = 0.25
 
+# The most weights of a head whose whole curvature is summed; that takes 32 MB.
+FULL_CURVATURE_WEIGHTS = 2048
+
 
 def loss_terms(name: str, logits: np.ndarray, labels: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
     """Per sample: the loss, its slope by the logits, and a matrix R whose square R'R stands in for its curvature."""
@@ -36,17 +42,28 @@ def loss_terms(name: str, logits: np.ndarray, labels: np.ndarray, smoothing: flo
 
 
 def derivative_sums(
-    network: Network, inputs: np.ndarray, features: np.ndarray, slope: np.ndarray, root: np.ndarray | None
+    network: Network,
+    inputs: np.ndarray | Trace,
+    features: np.ndarray,
+    slope: np.ndarray,
+    root: np.ndarray | None,
+    kept: np.ndarray | float = 1.0,
 ) -> dict[str, np.ndarray]:
-    """The ``gradient`` by ``network.parameters`` summed over the samples and, given a root, the ``curvature``."""
-    features = _samples_last(with_ones(features))
+    """The ``gradient`` by ``network.parameters`` summed over the samples and, given a root, their curvature.
+
+    ``features`` are as the head saw them, after dropout multiplied them by ``kept``. The ``curvature`` of a deep
+    network is that of its head alone, and its ``inputs`` are the trace of its forward pass.
+    """
+    features, onward = _samples_last(with_ones(features)), network.head[:, :-1]
     gradient = (features @ slope).T.ravel()
-    if not network.input_size:
-        return {"gradient": gradient} | ({} if root is None else {"curvature": _head_curvature(features, root)})
+    if isinstance(network, Backbone):
+        gradient = np.concatenate([gradient, network.backward(inputs, slope @ onward * kept)])
+    if isinstance(network, Backbone) or not network.input_size:
+        return {"gradient": gradient} | ({} if root is None else _head_curvature(features, root))
 
     # How each pooled feature moves with its own stem row: by the mean of the patches that activate it.
-    exposure = _samples_last((inputs @ network.stem.T > 0).astype(float).swapaxes(1, 2) @ inputs) / inputs.shape[1]
-    onward = network.head[:, :-1]
+    active = (inputs @ network.stem.T > 0).astype(float).swapaxes(1, 2)
+    exposure = _samples_last(active @ inputs * np.asarray(kept)[..., None]) / inputs.shape[1]
     sums = {"gradient": np.concatenate([gradient, np.einsum("cjn,nc->cj", exposure, slope @ onward).ravel()])}
     if root is not None:
         through_head = _samples_last(root.swapaxes(1, 2))[:, None] * features[:, None]
@@ -56,12 +73,20 @@ def derivative_sums(
     return sums
 
 
-def _head_curvature(features: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """Each sample adds the Kronecker product of its curvature by the logits and its features' outer product."""
-    (width, count), classes = features.shape, root.shape[2]
-    by_logits, by_features = root.swapaxes(1, 2).copy() @ root, features[:, None] * features
-    blocks = by_features.reshape(-1, count) @ by_logits.reshape(count, -1)
-    return blocks.reshape(width, width, classes, classes).transpose(2, 0, 3, 1).reshape(classes * width, -1)
+def _head_curvature(features: np.ndarray, root: np.ndarray) -> dict[str, np.ndarray]:
+    """One weighted product of the features with themselves per pair of classes.
+
+    A wide head gets a single one, ``class_curvature``, which bounds the curvature of every class from above.
+    """
+    width, classes = len(features), root.shape[2]
+    by_logits = root.swapaxes(1, 2).copy() @ root
+    if classes * width > FULL_CURVATURE_WEIGHTS:
+        weighted = features * np.sqrt(by_logits.trace(axis1=1, axis2=2))
+        return {"class_curvature": weighted @ weighted.T}
+    curvature = np.empty((classes, width, classes, width))
+    for a, b in combinations_with_replacement(range(classes), 2):
+        curvature[a, :, b] = curvature[b, :, a] = (features * by_logits[:, a, b]) @ features.T
+    return {"curvature": curvature.reshape(classes * width, -1)}
 
 
 def _samples_last(values: np.ndarray) -> np.ndarray:

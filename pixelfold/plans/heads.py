@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from pixelfold.functions.vectors import is_class, total, vector_of
 from pixelfold.kernels.network import Network
 from pixelfold.operators.features import labelled_features, mean_pooled, with_head_logits
-from pixelfold.operators.folds import with_folds
 from pixelfold.operators.predictions import with_class_names, with_predicted
-from pixelfold.operators.ranking import shuffle_order
 from pixelfold.runtime import cached, local_frame, materialise, spread, together
 from pixelfold.sources.results import Results, class_name_csv
 from pixelfold.sources.weights import load_networks, weights_table
 from pixelfold.training import trainer
 from pixelfold.training.config import TrainConfig
 from pixelfold.training.journal import Journal
-from pixelfold.training.samples import with_roles
+from pixelfold.training.samples import deal_folds
 from pixelfold.training.trainer import Run
 
 SEARCH_SCHEMA = (
@@ -35,9 +33,7 @@ def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
 def _fold_samples(
     manifest: DataFrame, pooled: DataFrame, config: TrainConfig, shuffled: bool = True
 ) -> AbstractContextManager[DataFrame]:
-    order = shuffle_order("row_id", config.seed) if shuffled else ["row_id"]
-    folded = with_folds(labelled_features(manifest, pooled, config.classes), order, config.folds)
-    return cached(spread(with_roles(folded, config), "row_id"))
+    return cached(spread(deal_folds(labelled_features(manifest, pooled, config.classes), config, shuffled), "row_id"))
 
 
 def _fold_runs(config: TrainConfig) -> list[Run]:
@@ -70,14 +66,15 @@ def trace_descent(manifest: DataFrame, feature_maps: DataFrame, results: Results
 def cross_validate(
     manifest: DataFrame, feature_maps: DataFrame, results: Results, config: TrainConfig, shuffled: bool = True
 ) -> DataFrame:
-    """Train one head per fold and return every sample's held-out logits under the saved, final heads.
+    """Train one head per fold and store every sample's logits under its saved, final head as ``out_of_fold``.
 
     ``history`` holds each fold's training loss and its held-out loss, accuracy and macro-F1 for every epoch.
     """
     runs = _fold_runs(config)
     with _fold_samples(manifest, _pooled(feature_maps, config), config, shuffled) as samples:
         trainer.fit(samples, runs)
-    return trainer.held_out_logits(samples, _save(results, runs, [run.network for run in runs]))
+        saved = _save(results, runs, [run.network for run in runs])
+        return results.replace("out_of_fold", trainer.held_out_logits(samples, saved))
 
 
 def fit_and_score(manifest: DataFrame, feature_maps: DataFrame, results: Results, config: TrainConfig) -> DataFrame:
@@ -99,9 +96,8 @@ def cross_validate_resumably(
     """Train one head per fold with logs, checkpoints and saved state, going on from whatever the folder holds."""
     runs = _fold_runs(config)
     journal = Journal(results.spark, results.path, runs)
-    if len(runs[0].history) < config.epochs:
-        with _fold_samples(manifest, _pooled(feature_maps, config), config) as samples:
-            journal.train(samples, stop_after_epoch)
+    with _fold_samples(manifest, _pooled(feature_maps, config), config) as samples:
+        journal.train(samples, stop_after_epoch)
     return trainer.history_table(results.spark, runs)
 
 

@@ -6,17 +6,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.functions.losses import named_loss
-from pixelfold.functions.vectors import argmax, log_softmax, softmax
+from pixelfold.functions.vectors import argmax, is_class, log_softmax, softmax
+from pixelfold.kernels.network import Network
 from pixelfold.plans import heads, inference, networks
 from pixelfold.queries import LIST_ROOT, TRAIN_ROOT
+from pixelfold.sources.photos import decode_jpegs
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
-from pixelfold.sources.weights import load_networks
+from pixelfold.sources.weights import load_backbones, load_networks
 from pixelfold.training.config import TrainConfig
 
 ONE_LOSS = {"second_loss": None, "switch_epoch": None}
 HEAD = TrainConfig(model="head")
-CONVERGED_HEAD = replace(HEAD, epochs=60, tolerance=1e-7, **ONE_LOSS)
+CONVERGED_HEAD = replace(HEAD, epochs=500, tolerance=1e-7, **ONE_LOSS)
 
 # The label smoothing of each ensemble member, and the epochs tried for the switch of loss.
 MEMBER_SMOOTHING = (0.4, 0.1, 0.12)
@@ -27,6 +29,10 @@ def _on_images(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "train_manifest", "image_files")
 
 
+def _saved_networks(spark: SparkSession, data_dir: str) -> list[Network]:
+    return load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
+
+
 def _on_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame, Results]:
     return *read_tables(spark, data_dir, "train_manifest", "feature_maps"), Results(spark, output_dir)
 
@@ -67,19 +73,35 @@ def train_grey_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def finetune_pretrained_backbones(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TrainConfig | Mapping | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Mapping | None = None
 ) -> DataFrame:
-    """Fine-tune stem and head of every saved network on its own folds. One row per model, fold and epoch.
+    """Fine-tune every deep backbone over five folds of the full-size photos, each by its own recipe.
 
-    The saved networks are small; the same job tunes them at whatever input size their weights name.
+    ``options`` take precedence over the recipes.
     """
-    pretrained = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
-    config = config or TrainConfig(epochs=4, switch_epoch=2, smoothing=0.1)
+    photos, pretrained = read_tables(spark, data_dir, "field_photos", "pretrained_backbones")
+    members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in load_backbones(pretrained)]
+    manifest = photos.selectExpr("photo_id AS row_id", "string(photo_id) AS image_id", "label")
+    labelled = photos.where(is_class("label")).selectExpr("concat('/', photo_id) AS file_path", "content")
+    held_out = networks.fine_tune_backbones(manifest, decode_jpegs(labelled), members, Results(spark, output_dir), "/")
+    return held_out.withColumnRenamed("row_id", "photo_id")
+
+
+def finetune_saved_networks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TrainConfig | Mapping | None = None
+) -> DataFrame:
+    """Train stem and head of every small saved network for ten more epochs. One row per model, fold and epoch."""
     tables, results = _on_images(spark, data_dir), Results(spark, output_dir)
-    history = networks.fine_tune(*tables, pretrained, results, TRAIN_ROOT, config)
+    history = networks.fine_tune(*tables, _saved_networks(spark, data_dir), results, TRAIN_ROOT, config)
     return history.drop("attempt", "elapsed_s")
 
 
+def train_and_record_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry out the planned ensemble runs, storing outputs and logs that the validation and log reports can read."""
+    planned, starts = read_table(spark, data_dir, "train_runs").where("in_ensemble"), _saved_networks(spark, data_dir)
+    return networks.carry_out_runs(planned, *_on_images(spark, data_dir), starts, Results(spark, output_dir), TRAIN_ROOT)
+
+
 def train_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A cross-validation of linear heads that stops after epoch 3 and is started again from its files."""
     job = *_on_features(spark, data_dir, output_dir), HEAD

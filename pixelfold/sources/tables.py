@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.runtime import cores
+from pixelfold.sources.files import Folder
+from pixelfold.sources.results import StoredTable
 
+LAYERS = (
+    "layers ARRAY<STRUCT<channels: INT, kernel: INT, stride: INT, padding: INT, skip: BOOLEAN, weights: ARRAY<FLOAT>,"
+    " bias: ARRAY<FLOAT>>>"
+)
 SCHEMAS = {
     "train_manifest": "row_id BIGINT, image_id STRING, label INT",
     "test_list": "list_row BIGINT, folder STRING, file_name STRING",
@@ -33,6 +39,8 @@ SCHEMAS = {
         " head_bias ARRAY<DOUBLE>"
     ),
     "class_names": "label INT, class_name STRING",
+    "field_photos": "photo_id BIGINT, file_name STRING, label INT, modified_at TIMESTAMP, content BINARY",
+    "pretrained_backbones": f"model STRING, input_size INT, epochs INT, switch_epoch INT, smoothing DOUBLE, {LAYERS}",
 }
 
 # A backlog is worked off in micro-batches of at most this much input per core.
@@ -40,7 +48,9 @@ STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of a folder, which may also be the output folder of a job that stores a table of this name."""
+    recorded = [] if Folder(spark, data_dir).exists(f"{name}.parquet") else StoredTable(spark, f"{data_dir}/{name}").paths()
+    return spark.read.schema(SCHEMAS[name]).parquet(*recorded or [f"{data_dir}/{name}.parquet"])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,28 +1,38 @@
 """Saved networks. They are checked here, before any task runs, and then travel with the tasks that use them."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelfold.defaults import CLASSES, FEATURES
+from pixelfold.kernels.backbone import Backbone, Layer
 from pixelfold.kernels.network import PATCH_PIXELS, Network
 from pixelfold.runtime import collect_if_small, local_frame
 from pixelfold.sources.results import Results
-from pixelfold.sources.tables import SCHEMAS
+from pixelfold.sources.tables import LAYERS, SCHEMAS
 
 MAX_NETWORKS = 10_000
 
+# A weights table that may also hold deep networks, which have layers in place of a stem.
+ANY_WEIGHTS = f"{SCHEMAS['model_weights']}, {LAYERS}"
+
+
+def _few_rows(table: DataFrame) -> list[Row]:
+    rows = collect_if_small(table, MAX_NETWORKS)
+    if rows is None:
+        raise ValueError(f"more than {MAX_NETWORKS} networks are too many to send to every task")
+    return rows
+
 
 def load_networks(
     weights: DataFrame, classes: int = CLASSES, features: int = FEATURES, grey: bool = False
 ) -> list[Network]:
     """Every row of a weights table, by model and fold. Weights of the wrong shape are refused."""
-    rows = collect_if_small(weights, MAX_NETWORKS)
-    if rows is None:
-        raise ValueError(f"more than {MAX_NETWORKS} networks are too many to send to every task")
-    networks = [_checked(row, classes, features, grey) for row in rows]
+    networks = [_checked(row, classes, features, grey) for row in _few_rows(weights)]
     return sorted(networks, key=lambda network: (network.model, network.fold))
 
 
@@ -37,29 +47,62 @@ def load_network(weights: DataFrame, model: str, fold: int, **shape) -> Network:
 
 def weights_source(spark: SparkSession, path: str) -> DataFrame:
     """A weights table from checkpoint files (``.json``), from a training job's output folder, or from Parquet."""
-    reader, trained = spark.read.schema(SCHEMAS["model_weights"]), Results(spark, path).table("weights")
+    reader, trained = spark.read.schema(ANY_WEIGHTS), Results(spark, path).table("weights")
     if path.endswith(".json"):
         return reader.json(path, mode="FAILFAST")
     return trained.read() if trained.exists() else reader.parquet(path)
 
 
-def weights_table(spark: SparkSession, networks: Iterable[Network]) -> DataFrame:
-    rows = [list(network.record().values()) for network in networks]
-    return local_frame(spark, rows, SCHEMAS["model_weights"])
+def load_backbones(pretrained: DataFrame) -> list[tuple[Backbone, dict]]:
+    """Every row of a table of pretrained backbones, by model, with the training options of its recipe."""
+    members = []
+    for row in sorted(_few_rows(pretrained), key=lambda row: row.model):
+        layers, stem = _checked_layers(row, f"model {row.model!r}")
+        recipe = {name: row[name] for name in ("epochs", "switch_epoch", "smoothing")}
+        members.append((Backbone(row.model, 0, row.input_size, stem, np.empty((0, 1)), layers), recipe))
+    return members
+
+
+def weights_table(spark: SparkSession, networks: Sequence[Network]) -> DataFrame:
+    deep = any(isinstance(network, Backbone) for network in networks)
+    schema = StructType.fromDDL(ANY_WEIGHTS if deep else SCHEMAS["model_weights"])
+    return local_frame(spark, [list(map(network.record().get, schema.names)) for network in networks], schema)
+
+
+def _matrix(row: Row, column: str, name: str, *shape: int) -> np.ndarray:
+    values = np.array(row[column] or [], float)
+    if values.size != math.prod(shape) or not np.isfinite(values).all():
+        raise ValueError(f"{name}: {column} must hold {'x'.join(map(str, shape))} finite numbers")
+    return values.reshape(shape)
+
+
+def _with_bias(row: Row, column: str, name: str, rows: int, columns: int) -> np.ndarray:
+    return np.hstack([_matrix(row, column, name, rows, columns), _matrix(row, f"{column}_bias", name, rows, 1)])
+
+
+def _checked_layers(row: Row, name: str) -> tuple[tuple[Layer, ...], np.ndarray]:
+    layers, parts, side, depth = [], [], row.input_size or 0, 3
+    for place, given in enumerate(row.layers or [None]):
+        layer = given and Layer(depth, given.channels, given.kernel, given.stride, given.padding, given.skip)
+        if not layer or None in layer or min(*layer[:4], layer.padding + 1, side, side + 2 * layer.padding - layer.kernel + 1) < 1:
+            raise ValueError(f"{name}: layer {place} is missing or has impossible sizes")
+        following = (side + 2 * layer.padding - layer.kernel) // layer.stride + 1, layer.channels
+        if layer.skip and following != (side, depth):
+            raise ValueError(f"{name}: layer {place} adds its input to an output of another shape")
+        weights = _matrix(given, "weights", name, layer.channels, depth, layer.kernel, layer.kernel)
+        parts += weights.transpose(2, 3, 1, 0).ravel(), _matrix(given, "bias", name, layer.channels)
+        layers.append(layer)
+        side, depth = following
+    return tuple(layers), np.concatenate(parts)[None]
 
 
 def _checked(row: Row, classes: int, features: int, grey: bool) -> Network:
     name = f"model {row.model!r}, fold {row.fold}"
+    if "layers" in row and row.layers:
+        layers, stem = _checked_layers(row, name)
+        head = _with_bias(row, "head", name, classes, layers[-1].channels)
+        return Backbone(row.model, row.fold, row.input_size, stem, head, layers)
     if row.input_size is None or row.input_size < 0 or row.input_size % 2:
         raise ValueError(f"{name}: input_size must be even and not negative, not {row.input_size}")
-
-    def matrix(column, rows, columns):
-        values = np.array(row[column] or [], float)
-        if values.size != rows * columns or not np.isfinite(values).all():
-            raise ValueError(f"{name}: {column} must hold {rows}x{columns} finite numbers")
-        return values.reshape(rows, columns)
-
-    stem_rows = features if row.input_size else 0
-    stem = [matrix("stem", stem_rows, PATCH_PIXELS * (1 if grey else 3)), matrix("stem_bias", stem_rows, 1)]
-    head = [matrix("head", classes, features), matrix("head_bias", classes, 1)]
-    return Network(row.model, row.fold, row.input_size, np.hstack(stem), np.hstack(head))
+    stem = _with_bias(row, "stem", name, features if row.input_size else 0, PATCH_PIXELS * (1 if grey else 3))
+    return Network(row.model, row.fold, row.input_size, stem, _with_bias(row, "head", name, classes, features))

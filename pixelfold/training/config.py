@@ -36,6 +36,9 @@ class TrainConfig:
     curvature and needs about ten steps in all; the others need many more, and a far smaller ``lr``. With a
     ``tolerance``, training ends early once no step promises to lower the loss by more than that. Both ``backend``
     values decode alike. ``debug`` cuts every split to its first hundred samples.
+
+    ``dropout`` is the share of the features that the head does not see in training. The default optimizer moves the
+    layers of a deep network by Adam, at ``backbone_lr`` times the rate.
     """
 
     model: str = "patch_net"
@@ -52,6 +55,8 @@ class TrainConfig:
     lr: float = 1.0
     weight_decay: float = 1e-4
     decay_biases: bool = False
+    dropout: float = 0.0
+    backbone_lr: float = 3e-4
     steps_per_epoch: int = 1
     patience: int = 3
     tolerance: float = 0.0
@@ -73,10 +78,10 @@ class TrainConfig:
                 raise ValueError(f"{option.name} must be at least {LEAST[option.name]}")
         if self.switch_epoch is not None and self.second_loss is None:
             raise ValueError("a switch_epoch needs a second_loss")
-        if not 0 <= self.smoothing < 1:
-            raise ValueError("smoothing must be at least 0 and below 1")
-        if not self.lr > 0:
-            raise ValueError("lr must be positive")
+        if not (0 <= self.smoothing < 1 and 0 <= self.dropout < 1):
+            raise ValueError("smoothing and dropout must be at least 0 and below 1")
+        if not (self.lr > 0 and self.backbone_lr > 0):
+            raise ValueError("lr and backbone_lr must be positive")
         if self.input_size % 2:
             raise ValueError("input_size must be even")
         if not self.model or set(self.model) & set("/\\:"):

@@ -1,57 +1,55 @@
 """Training samples as the tasks see them: blocks of network inputs, from pooled features or from pictures."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.defaults import DEBUG_SPLIT_ROWS, VALID_BATCH
 from pixelfold.functions.augment import TRAINING_RECIPES, draw_plan
-from pixelfold.kernels import pixels
-from pixelfold.kernels.network import patches
+from pixelfold.kernels import pixels, png
+from pixelfold.kernels.network import Network
 from pixelfold.operators.features import feature_matrix
-from pixelfold.operators.folds import debug_splits
-from pixelfold.operators.images import map_pictures, with_content
+from pixelfold.operators.folds import with_places
+from pixelfold.operators.images import BLOCK_PIXELS as DECODED_PIXELS
+from pixelfold.operators.images import square_column, stacked_squares
 from pixelfold.operators.ranking import shuffle_order
 from pixelfold.training.config import TrainConfig
 
-# A task works through its rows in blocks of at most this many samples and this many pixels.
+# A task works through its rows in blocks of at most this many samples and this many pixels of input.
 BLOCK_SAMPLES = 512
 BLOCK_PIXELS = 2**16
 
 
-def with_roles(folded: DataFrame, config: TrainConfig) -> DataFrame:
-    """Add ``trains``, whether the sample trains each fold's model, and whether it ``validates`` its own fold's.
-
-    A debug run keeps only the first samples of each split.
-    """
-    if not config.debug:
-        trains = ", ".join(f"fold != {fold}" for fold in range(config.folds))
-        return folded.selectExpr("*", f"array({trains}) AS trains", "true AS validates")
-    placed = folded.withColumns({"home": F.col("fold"), "place": F.struct(*shuffle_order("row_id", config.seed))})
-    trains = ", ".join(f"any(fold = {fold} AND split = 'train')" for fold in range(config.folds))
-    columns = [F.expr("home AS fold") if name == "fold" else name for name in folded.columns]
-    roles = F.expr(f"array({trains}) AS trains"), F.expr("any(split = 'valid') AS validates")
-    return debug_splits(placed, "place", config.folds).groupBy(*columns).agg(*roles)
+def deal_folds(samples: DataFrame, config: TrainConfig, shuffled: bool = True) -> DataFrame:
+    """Add each sample's stratified ``fold`` and its ``sample_no`` there, and then ``with_roles``."""
+    order = shuffle_order("row_id", config.seed) if shuffled else ["row_id"]
+    placed, quotas = with_places(samples, order, config.classes, config.folds)
+    sizes = [sum(quota[fold] for quota in quotas.values()) for fold in range(config.folds)]
+    return with_roles(placed, config, sizes)
 
 
-def with_pictures(samples: DataFrame, image_files: DataFrame, configs: Sequence[TrainConfig]) -> DataFrame:
-    """Replace ``image_path`` by decoded ``pixels`` and their size, so that no epoch decodes a file again.
+def with_roles(placed: DataFrame, config: TrainConfig, fold_sizes: Sequence[int]) -> DataFrame:
+    """Turn ``seq`` and ``earlier`` into ``trains``, a flag for each fold's model, and ``validates`` for its own fold's.
 
-    Pictures are stored at input size, unless the runs differ in size or crop from the full picture.
+    A sample's ``weight`` in the validation loss is one over the size of its batch, which makes that loss a mean of
+    batch means. A debug run keeps only the first samples of each split.
     """
-    sizes = {config.input_size for config in configs}
-    resizes_first = next(iter(TRAINING_RECIPES[configs[0].augmentation])) == "resize"
-    size = sizes.pop() if resizes_first and len(sizes) == 1 else None
-    grey = configs[0].grey
+    cap = DEBUG_SPLIT_ROWS if config.debug else 2**62
+    trains = ", ".join(f"fold != {fold} AND seq - earlier[{fold}] < {cap}" for fold in range(config.folds))
+    size = f"array({', '.join(f'{min(size, cap)}L' for size in fold_sizes)})[fold]"
+    numbered = placed.selectExpr("*", "earlier[fold] AS sample_no", f"array({trains}) AS trains").drop("seq", "earlier")
+    batch = f"greatest(1, least({VALID_BATCH}, {size} - sample_no + sample_no % {VALID_BATCH}))"
+    marked = numbered.selectExpr("*", f"sample_no < {cap} AS validates", f"1 / {batch} AS weight")
+    return marked.where("validates OR array_contains(trains, true)") if config.debug else marked
 
-    def prepare(picture):
-        picture = pixels.apply_plan(pixels.grey(picture) if grey else picture, [("resize", size)])
-        return *picture.shape[:2], picture.tobytes()
 
-    files = with_content(samples, image_files).drop("image_path", "height", "width")
-    return map_pictures(files, prepare, "height INT, width INT, pixels BINARY")
+def fingerprint(samples: DataFrame) -> str:
+    """A hash of everything about the samples that does not depend on their order or partitioning."""
+    return "%d:%s" % tuple(samples.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(samples.columns)))).first())
 
 
 def epoch_plan(config: TrainConfig, epoch: int) -> Column:
@@ -72,19 +70,38 @@ class Block:
         """Which samples train this fold's model."""
         return self.rows["trains"].flatten().to_numpy(zero_copy_only=False).reshape(len(self.rows), -1)[:, fold]
 
-    def inputs(self, size: int, augmented: bool = False) -> np.ndarray:
-        """Inputs of the networks with this ``input_size``; 0 stands for the heads over pooled features."""
-        if not size:
+    @cached_property
+    def _whole_pictures(self) -> list[np.ndarray]:
+        return [found.picture for found in png.decode_all(self.rows["content"].to_pylist())]
+
+    def inputs(self, network: Network, augmented: bool = False) -> np.ndarray:
+        """What the network takes; for a head alone, the pooled features."""
+        if not (size := network.input_size):
             return feature_matrix(self.rows["features"])
-        if (size, augmented) not in self._inputs:
+        kind = type(network).__name__, size, augmented
+        if kind not in self._inputs:
+            if square_column(size) in self.rows.schema.names:
+                pictures = stacked_squares(self.rows, size)
+            else:
+                pictures = map(pixels.grey, self._whole_pictures) if network.grey else self._whole_pictures
             plans = self.rows["plan"].to_pylist() if augmented else [{}] * len(self.rows)
-            stored = zip(self.rows["pixels"].to_pylist(), self["height"], self["width"])
-            pictures = (np.frombuffer(levels, np.uint8).reshape(height, width, -1) for levels, height, width in stored)
             steps = ((plan | {"resize": size}).items() for plan in plans)
-            self._inputs[size, augmented] = patches(np.array(list(map(pixels.apply_plan, pictures, steps))))
-        return self._inputs[size, augmented]
+            self._inputs[kind] = network.prepare(np.array(list(map(pixels.apply_plan, pictures, steps))))
+        return self._inputs[kind]
+
+    def dropout(self, chosen: np.ndarray, config: TrainConfig, epoch: int, features: int) -> np.ndarray:
+        """What to multiply the chosen samples' features by. A draw depends only on the seed, the row and the epoch."""
+        if not config.dropout:
+            return np.ones((1, features))
+        seeds = ([abs(config.seed), row % 2**64, epoch] for row in self["row_id"][chosen].tolist())
+        draws = np.array([np.random.default_rng(seed).random(features) for seed in seeds])
+        return (draws >= config.dropout) / (1 - config.dropout)
 
 
 def blocks(batch: pa.RecordBatch, largest_size: int) -> Iterator[Block]:
-    length = max(1, min(BLOCK_SAMPLES, BLOCK_PIXELS // max(largest_size, 1) ** 2))
+    length = min(BLOCK_SAMPLES, BLOCK_PIXELS // max(largest_size, 1) ** 2)
+    if "content" in batch.schema.names:
+        heights, widths = (batch[side].to_numpy().astype(np.int64) for side in ("height", "width"))
+        length = min(length, DECODED_PIXELS // (heights * widths).max(initial=1))
+    length = max(1, length)
     return (Block(batch[start : start + length]) for start in range(0, len(batch), length))

@@ -7,8 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# No task, and not the application either, receives more partial sums than about this many.
+# No task, and not the application either, receives more partial sums than about this many, or this many bytes.
 FAN_IN = 32
+FAN_IN_BYTES = 2**27
+
+# An array of more numbers than this travels in a row of its own.
+OWN_ROW_NUMBERS = 2**17
 
 Sums = dict[Hashable, np.ndarray]
 
@@ -23,7 +27,9 @@ def _add(parts: Iterable[Sums]) -> Sums:
 
 def _per_partition(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Iterable[Sums]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [pickle.dumps(_add(part for batch in batches for part in summarise(batch)))]})
+        sums = _add(part for batch in batches for part in summarise(batch))
+        large = [{name: sums.pop(name)} for name, value in list(sums.items()) if np.size(value) > OWN_ROW_NUMBERS]
+        yield from (pa.record_batch({"sums": [pickle.dumps(part)]}) for part in (sums, *large))
 
     return rows.mapInArrow(run, "sums BINARY")
 
@@ -32,10 +38,15 @@ def _unpacked(partials: pa.RecordBatch | pa.Table) -> Iterator[Sums]:
     return (pickle.loads(packed.as_buffer()) for packed in partials["sums"])
 
 
-def sum_over(rows: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Iterable[Sums]]) -> Sums:
-    """Add what ``summarise`` yields for each Arrow batch: inside each of the ``partitions``, then as a tree."""
+def sum_over(
+    rows: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Iterable[Sums]], size: int = 0
+) -> Sums:
+    """Add what ``summarise`` yields for each Arrow batch: inside each of the ``partitions``, then as a tree.
+
+    ``size`` is about the bytes of one set of sums. A task takes in its sets one by one, but the application all at once.
+    """
     partials = _per_partition(rows, summarise)
-    while partitions > FAN_IN:
+    while partitions > FAN_IN or (partitions > 1 and partitions * size > FAN_IN_BYTES):
         partitions = -(-partitions // FAN_IN)
         partials = _per_partition(partials.repartition(partitions), _unpacked)
     return _add(_unpacked(partials.toArrow()))

@@ -1,7 +1,8 @@
 """The epoch loop over any number of runs, and their held-out predictions."""
 
 import time
-from collections.abc import Iterator, Sequence
+import warnings
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from statistics import mean
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.vectors import argmax
-from pixelfold.kernels.gradients import derivative_sums, loss_terms
+from pixelfold.kernels.backbone import Backbone
+from pixelfold.kernels.gradients import FULL_CURVATURE_WEIGHTS, derivative_sums, loss_terms
 from pixelfold.kernels.network import PATCH_PIXELS, Network
 from pixelfold.operators.features import nested_lists
 from pixelfold.runtime import cores, local_frame
@@ -32,7 +34,7 @@ TASKS_PER_CORE = 4
 GREY_MEAN, GREY_SPREAD = 0.45, 0.225
 
 # Runs that share their passes over the samples must agree on these options.
-SHARED_OPTIONS = ("seed", "folds", "classes", "epochs", "steps_per_epoch", "grey", "augmentation", "debug")
+SHARED_OPTIONS = ("seed", "folds", "classes", "steps_per_epoch", "grey", "augmentation", "debug")
 
 
 class EpochRecord(NamedTuple):
@@ -54,6 +56,7 @@ RECORD_SCHEMA = (
     "epoch INT, attempt INT, loss_name STRING, lr DOUBLE, train_loss DOUBLE, val_loss DOUBLE, accuracy DOUBLE,"
     " macro_f1 DOUBLE, saved BOOLEAN, elapsed_s DOUBLE"
 )
+OUTPUT_SCHEMA = "row_id BIGINT, sample_no BIGINT, label INT, fold INT, run INT"
 
 
 @dataclass
@@ -61,11 +64,12 @@ class Run:
     """One model in training, which holds out ``network.fold``.
 
     ``best`` is the network of its best epoch so far, ``memory`` is what its optimizer carries from step to step, and
-    it is ``settled`` once a step promises less than its tolerance.
+    it is ``settled`` once a step promises less than its tolerance. Its run folder lies in ``folder``.
     """
 
     config: TrainConfig
     network: Network
+    folder: str = ""
     best: Network = field(init=False)
     memory: dict = field(default_factory=dict)
     history: list[EpochRecord] = field(default_factory=list)
@@ -95,7 +99,8 @@ def fresh_network(config: TrainConfig, fold: int) -> Run:
 def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterator[int]:
     """Train the runs from where their histories end, yielding each epoch's number once it is recorded.
 
-    ``samples`` should be cached. The pass that validates an epoch also sums the first step of the next one.
+    Each run has its own epochs. ``samples`` should be cached. The pass that validates an epoch also sums the first
+    step of the next one.
     """
     config = runs[0].config
     if differing := [name for name in SHARED_OPTIONS if len({getattr(run.config, name) for run in runs}) > 1]:
@@ -103,7 +108,10 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterato
     tasks = TASKS_PER_CORE * cores(samples.sparkSession)
     partitions = min(samples.rdd.getNumPartitions(), tasks)
     samples, sums = samples.coalesce(tasks), None
-    for epoch in range(len(runs[0].history), config.epochs):
+    for epoch in range(max(len(run.history) for run in runs), last := max(run.config.epochs for run in runs)):
+        if sums is not None:
+            sums = [found for run, found in zip(runs, sums) if epoch < run.config.epochs]
+        runs = [run for run in runs if epoch < run.config.epochs]
         if all(run.settled for run in runs):
             return
         started = time.monotonic()
@@ -113,15 +121,18 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterato
             if step or sums is None:
                 sums = _sweep(samples, partitions, runs, trained=(epoch, step))
             step_losses.append([_take_step(run, rate, found) for run, rate, found in zip(runs, rates, sums)])
-        following = (epoch + 1, 0) if epoch + 1 < config.epochs else None
+        following = (epoch + 1, 0) if epoch + 1 < last else None
         sums = _sweep(samples, partitions, runs, trained=following, validated=epoch)
         for run, rate, losses, found in zip(runs, rates, zip(*step_losses), sums):
             _record(run, attempt, rate, losses, found, time.monotonic() - started)
+            if run.config.tolerance and not run.settled and epoch + 1 == run.config.epochs:
+                name = f"model {run.network.model!r}, fold {run.network.fold}"
+                warnings.warn(f"{name} has not converged after {epoch + 1} epochs", RuntimeWarning, stacklevel=2)
         yield epoch
 
 
 def fit(samples: DataFrame, runs: Sequence[Run]) -> None:
-    """Train the runs to their end."""
+    """Train the runs to their end. A run with a tolerance that it has not reached by then causes a warning."""
     for _ in epochs(samples, runs):
         pass
 
@@ -147,13 +158,14 @@ def _sweep(
     def summarise(batch):
         for block in blocks(batch, largest):
             for index, (config, network) in enumerate(models):
-                found = _training_sums(block, config, network, trained[0]) if trained else {}
+                found = _training_sums(block, config, network, trained[0]) if trained and trained[0] < config.epochs else {}
                 if validated is not None:
                     found |= _validation_sums(block, config, network, validated)
                 yield {(index, name): value for name, value in found.items()}
 
     by_run = [{} for _ in runs]
-    for (index, name), value in sum_over(samples, partitions, summarise).items():
+    size = sum(8 * (network.stem.size + min(network.head.size, FULL_CURVATURE_WEIGHTS) ** 2) for _, network in models)
+    for (index, name), value in sum_over(samples, partitions, summarise, size).items():
         by_run[index][name] = value
     return by_run
 
@@ -162,20 +174,25 @@ def _training_sums(block: Block, config: TrainConfig, network: Network, epoch: i
     chosen = block["in_step"] if network.fold == NO_FOLD else block["in_step"] & block.trains(network.fold)
     if not chosen.any():
         return {}
-    inputs, labels = block.inputs(network.input_size, augmented=True)[chosen], block["label"][chosen]
-    features = network.features(inputs)
+    inputs, labels = block.inputs(network, augmented=True), block["label"][chosen]
+    inputs = inputs if chosen.all() else inputs[chosen]
+    features, inputs = network.forward(inputs) if isinstance(network, Backbone) else (network.features(inputs), inputs)
+    kept = block.dropout(chosen, config, epoch, features.shape[1])
+    features = features * kept
     loss, slope, root = loss_terms(config.loss_at(epoch), network.head_logits(features), labels, config.smoothing)
-    derivatives = derivative_sums(network, inputs, features, slope, root if config.optimizer == "Newton" else None)
+    root = root if config.optimizer == "Newton" else None
+    derivatives = derivative_sums(network, inputs, features, slope, root, kept)
     return {"trained": len(labels), "train_loss": loss.sum(), **derivatives}
 
 
 def _validation_sums(block: Block, config: TrainConfig, network: Network, epoch: int) -> Sums:
     if network.fold == NO_FOLD or not (chosen := block["validates"] & (block["fold"] == network.fold)).any():
         return {}
-    logits, labels = network.logits(block.inputs(network.input_size)[chosen]), block["label"][chosen]
+    logits, labels = network.logits(block.inputs(network)[chosen]), block["label"][chosen]
     loss = loss_terms(config.loss_at(epoch), logits, labels, config.smoothing)[0]
     cells = np.bincount(labels * config.classes + logits.argmax(axis=1), minlength=config.classes**2)
-    return {"val_loss": loss.sum(), "confusion": cells.reshape(config.classes, config.classes)}
+    weights = block["weight"][chosen]
+    return {"val_loss": loss @ weights, "batches": weights.sum(), "confusion": cells.reshape(config.classes, -1)}
 
 
 def _take_step(run: Run, rate: float, sums: Sums) -> float | None:
@@ -184,7 +201,7 @@ def _take_step(run: Run, rate: float, sums: Sums) -> float | None:
     if not count:
         run.settled = run.config.tolerance > 0
         return None
-    curvature = sums["curvature"] / count if "curvature" in sums else None
+    curvature = next((sums[name] / count for name in ("curvature", "class_curvature") if name in sums), None)
     run.network, promised = updates.step(run.config, run.network, run.memory, rate, sums["gradient"] / count, curvature)
     last_loss = run.config.loss_at(len(run.history)) == run.config.loss_at(run.config.epochs - 1)
     run.settled = last_loss and promised < run.config.tolerance
@@ -198,7 +215,7 @@ def _record(run: Run, attempt: int, rate: float, step_losses: Sequence, sums: Su
     if "confusion" in sums:
         cells = sums["confusion"]
         hits, mentions = cells.diagonal(), cells.sum(axis=0) + cells.sum(axis=1)
-        val_loss, accuracy = float(sums["val_loss"] / cells.sum()), float(hits.sum() / cells.sum())
+        val_loss, accuracy = float(sums["val_loss"] / sums["batches"]), float(hits.sum() / cells.sum())
         # Exact fractions keep a tie with an earlier epoch from passing for an improvement.
         macro_f1 = float(mean(Fraction(2 * int(hit), int(count)) for hit, count in zip(hits, mentions) if count))
     saved = macro_f1 > max((record.macro_f1 for record in run.history), default=0.0)
@@ -214,17 +231,23 @@ def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     return local_frame(spark, rows, f"model STRING, fold INT, {RECORD_SCHEMA}")
 
 
-def held_out_logits(samples: DataFrame, networks: Sequence[Network]) -> DataFrame:
-    """``row_id``, ``label``, ``fold``, ``logits`` and ``predicted`` of each sample, from its own fold's network."""
-    largest, classes = max(network.input_size for network in networks), networks[0].classes
+def held_out_outputs(samples: DataFrame, networks: Mapping[int, Network], output: str = "logits") -> DataFrame:
+    """The ``logits`` or ``features`` that each network, named by its ``run``, gives the samples of its own fold."""
+    largest = max(network.input_size for network in networks.values())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in blocks(batch, largest)):
-            logits = np.full((len(block.rows), classes), np.nan)
-            for network in networks:
-                own = block["fold"] == network.fold
-                logits[own] = network.logits(block.inputs(network.input_size)[own])
-            yield block.rows.select(["row_id", "label", "fold"]).append_column("logits", nested_lists(logits))
-
-    scored = samples.where("validates").mapInArrow(score, "row_id BIGINT, label INT, fold INT, logits ARRAY<DOUBLE>")
-    return scored.withColumn("predicted", argmax("logits"))
+            for run, network in networks.items():
+                if (own := block["fold"] == network.fold).any():
+                    values = getattr(network, output)(block.inputs(network)[own])
+                    rows = block.rows.select(["row_id", "sample_no", "label", "fold"]).filter(own)
+                    named = rows.append_column("run", pa.array([run] * len(rows), pa.int32()))
+                    yield named.append_column(output, nested_lists(values))
+
+    return samples.where("validates").mapInArrow(score, f"{OUTPUT_SCHEMA}, {output} ARRAY<DOUBLE>")
+
+
+def held_out_logits(samples: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """``row_id``, ``label``, ``fold``, ``logits`` and ``predicted`` of each sample, from its own fold's network."""
+    scored = held_out_outputs(samples, dict(enumerate(networks)))
+    return scored.select("row_id", "label", "fold", "logits", argmax("logits").alias("predicted"))

@@ -72,8 +72,12 @@ def step(
 
     match config.optimizer:
         case "Newton":
-            damping = np.repeat([HEAD_DAMPING, STEM_DAMPING], [network.head.size, network.stem.size])
-            direction = np.linalg.solve(curvature + np.diag(decay + damping), penalised)
+            damping = decay + np.repeat([HEAD_DAMPING, STEM_DAMPING], [network.head.size, network.stem.size])
+            # The curvature is of all weights, of the head, or of any one class. What it leaves out follows Adam.
+            solved, side = max(len(curvature), network.head.size), len(curvature)
+            direction = np.linalg.solve(curvature + np.diag(damping[:side]), penalised[:solved].reshape(-1, side).T).T
+            rest = config.backbone_lr * _adaptive("Adam", memory, gradient[solved:]) if solved < weights.size else []
+            direction = np.concatenate([direction.ravel(), rest])
         case "SGD":
             direction = memory["velocity"] = MOMENTUM * memory.get("velocity", 0) + penalised
         case "AdamW":

@@ -186,12 +186,23 @@ def features(weights, picture):
     return np.maximum(responses, 0).mean(axis=1)
 
 
+def backbone_features(weights, picture):
+    values = normalise(resize(picture, weights["input_size"]))
+    for layer in weights["layers"]:
+        kernel, stride, edge = layer["kernel"], layer["stride"], layer["padding"]
+        padded = np.pad(values, ((0, 0), (edge, edge), (edge, edge)))
+        filters, corners = np.reshape(layer["weights"], (layer["channels"], -1)), range(0, padded.shape[1] - kernel + 1, stride)
+        sums = [[filters @ padded[:, y : y + kernel, x : x + kernel].ravel() + layer["bias"] for x in corners] for y in corners]
+        values = np.maximum(np.moveaxis(sums, 2, 0) + (values if layer["skip"] else 0), 0)
+    return values.mean(axis=(1, 2))
+
+
 def head_logits(weights, pooled):
-    return np.reshape(weights["head"], (5, 16)) @ pooled + weights["head_bias"]
+    return np.reshape(weights["head"], (5, -1)) @ pooled + weights["head_bias"]
 
 
 def logits(weights, picture):
-    return head_logits(weights, features(weights, picture))
+    return head_logits(weights, (backbone_features if weights.get("layers") else features)(weights, picture))
 
 
 def sigmoid(values):

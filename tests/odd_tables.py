@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pixelfold.sources.tables import SCHEMAS
+from pixelfold.sources.tables import LAYERS, SCHEMAS
 from tests.brute_force import encode_png
 
 START = datetime(2025, 3, 9, 2, 29, 59, 900_000, UTC)
@@ -26,6 +26,12 @@ ARROW_TYPES = {
     "TIMESTAMP": pa.timestamp("us", "UTC"),
     "ARRAY<FLOAT>": pa.list_(pa.float32()),
     "ARRAY<DOUBLE>": pa.list_(pa.float32()),
+    "LAYERS": pa.list_(
+        pa.struct(
+            dict.fromkeys(("channels", "kernel", "stride", "padding"), pa.int32())
+            | {"skip": pa.bool_(), "weights": pa.list_(pa.float32()), "bias": pa.list_(pa.float32())}
+        )
+    ),
 }
 
 BAD_LOGITS = [None, [], [1, 2, 3, 4], [1, 2, 3, 4, 5, 6], [1, None, 3, 4, 5], [math.nan] * 5, [0, 0, 0, 0, -math.inf]]
@@ -34,7 +40,7 @@ EXTREME_LOGITS = [*TIED_LOGITS, [3000, -3000, 0, 2999, -3000], [-900, -901, -902
 
 
 def arrow_table(name, rows):
-    columns = [column.split() for column in SCHEMAS[name].split(",")]
+    columns = [column.split() for column in SCHEMAS[name].replace(LAYERS, "layers LAYERS").split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
@@ -66,6 +72,8 @@ def build():
         "train_runs": _runs(),
         "model_weights": _weights(draw),
         "class_names": [(0, " padded "), (1, 'comma, "quote"'), (3, "畑 é"), (4, "back\\slash"), (9, "retired")],
+        "field_photos": [(3 * at - 5, row[0][1:], at % 6, *row[1:]) for at, row in enumerate(_image_files())],
+        "pretrained_backbones": _backbones(draw),
     }
 
 
@@ -242,3 +250,12 @@ def _weights(draw):
     members += [("birch_wide_2", 0, 32), ("cedar_patch", 0, 8), ("dogwood-s", 0, 16)]
     networks = [(*member, values(192), values(16), values(80), values(5)) for member in members]
     return networks + [("probe", fold, 0, [], [], values(80), values(5)) for fold in (3, 1)]
+
+
+def _backbones(draw):
+    def layer(inputs, channels, kernel, *rest):
+        weights = [draw.gauss(0, (2 / (inputs * kernel**2)) ** 0.5) for _ in range(channels * inputs * kernel**2)]
+        return channels, kernel, *rest, weights, [draw.random() / 4 for _ in range(channels)]
+
+    deep = [layer(3, 4, 4, 3, 0, False), layer(4, 5, 3, 2, 1, False), layer(5, 5, 3, 1, 1, True), layer(5, 6, 2, 2, 0, False)]
+    return [("deep", 18, 3, 1, 0.4, deep), ("flat", 80, 2, 0, 0.1, [layer(3, 7, 5, 4, 2, False)])]

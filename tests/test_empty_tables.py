@@ -5,14 +5,14 @@ import pytest
 from pixelfold.queries.catalog import QUERIES
 from tests import odd_tables
 
-FIXED_TABLES = ("train_runs", "model_weights", "class_names")
+FIXED_TABLES = ("train_runs", "model_weights", "class_names", "pretrained_backbones")
 ROWS_WITHOUT_DATA = {
     "class_counts": 5,
     "split_size_report": 10,
     "register_runs": 9,
     "train_resume_after_stop": 50,
     "search_loss_switch_epoch": 150,
-    "finetune_pretrained_backbones": 20,
+    "finetune_saved_networks": 50,
 }
 
 

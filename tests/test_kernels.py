@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,8 +9,11 @@ from hypothesis.extra.numpy import arrays
 
 from pixelfold.defaults import LOSSES
 from pixelfold.kernels import pixels, png
+from pixelfold.kernels.backbone import Backbone, Layer
 from pixelfold.kernels.gradients import derivative_sums, loss_terms
 from pixelfold.kernels.network import Network
+from pixelfold.training import trainer, updates
+from pixelfold.training.config import TrainConfig
 from tests import brute_force
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, max_examples=60)
@@ -48,6 +52,38 @@ def test_palette_is_looked_up(indices, filters):
     assert (png.decode(brute_force.encode_png(indices, 3, filters, palette))[0] == palette[indices[..., 0]]).all()
 
 
+@given(st.lists(st.tuples(pictures() | pictures(1), FILTERS), max_size=8))
+def test_pictures_of_different_sizes_and_filters_decode_together(files):
+    contents = [brute_force.encode_png(levels, levels.shape[2] - 1, filters) for levels, filters in files]
+    for (levels, _), (picture, rows) in zip(files, png.decode_all(contents), strict=True):
+        assert rows == len(levels) and (picture == levels).all()
+
+
+def test_a_picture_is_decoded_in_bands_and_only_the_wanted_rows_are_kept(monkeypatch):
+    monkeypatch.setattr(png, "BAND_BYTES", 500)
+    levels = noise(90, 20, 3) | 1
+    content = brute_force.encode_png(levels, filters=(4, 2, 3))
+    assert (png.decode(content).picture == levels).all()
+    ((sparse, rows),) = png.decode_all([content], lambda height: pixels.source_rows(height, [8]))
+    assert rows == 90 and sparse.any(axis=(1, 2)).sum() == 16
+    assert np.array_equal(pixels.resize(sparse, 8, to_grey=True), brute_force.resize(brute_force.grey(levels), 8))
+
+
+@pytest.mark.parametrize("interlaced", [0, 1])
+@given(levels=pictures(1), depth=st.sampled_from(png.DEPTHS[0]))
+def test_other_depths_and_interlacing(interlaced, levels, depth):
+    samples = levels[..., 0].astype(int) * 257 >> (16 - depth)
+    order = "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()
+    lines = b""
+    for turn in "1234567" if interlaced else [None]:
+        for y, row in enumerate(samples):
+            bits = "".join(f"{value:0{depth}b}" for x, value in enumerate(row) if turn in (None, order[y % 8][x % 8]))
+            lines += b"\0" + np.packbits(list(map(int, bits))).tobytes() if bits else b""
+    header, data = brute_force.encode_png(levels, 0, depth=depth, interlace=interlaced)[:33], zlib.compress(lines)
+    picture, rows = png.decode(header + len(data).to_bytes(4) + b"IDAT" + data)
+    assert rows == len(levels) and (picture[..., 1] == samples * 255 // (2**depth - 1)).all()
+
+
 @given(pictures())
 def test_encoding_is_lossless(picture):
     assert (brute_force.decode_png(png.encode(picture))[0] == picture).all()
@@ -138,3 +174,39 @@ def test_gradients_match_finite_differences(name, size):
     jacobian = np.stack([(moved(nudge) - moved(-nudge)) / 2e-6 for nudge in nudges], axis=-1)
     directions = (root @ jacobian).reshape(-1, network.parameters.size)
     assert np.allclose(sums["curvature"], directions.T @ directions, atol=1e-6)
+
+
+def test_the_gradient_of_every_layer_of_a_deep_network_matches_finite_differences():
+    draw = np.random.default_rng(2)
+    layers = Layer(3, 2, 3, 2, 0, False), Layer(2, 3, 3, 2, 1, False), Layer(3, 3, 3, 1, 1, True), Layer(3, 4, 2, 2, 0, False)
+    stem = draw.normal(0.05, 0.3, (1, sum(layer.size for layer in layers))).astype(np.float32)
+    network = Backbone("m", 0, 14, stem.astype(float), draw.normal(0, 0.3, (5, 5)), layers)
+    photos, labels, kept = noise(2, 14, 14, 3), np.array([1, 3]), np.array([[2.0, 0, 2, 2], [2, 2, 2, 0]])
+
+    def total(parameters):
+        weights = network.with_parameters(parameters).record()
+        pooled = [brute_force.backbone_features(weights, photo) for photo in photos] * kept
+        return sum(brute_force.loss("Label", brute_force.head_logits(weights, own), y) for own, y in zip(pooled, labels))
+
+    features, trace = network.forward(network.inputs(photos))
+    loss, slope, _ = loss_terms("Label", network.head_logits(features * kept), labels, 0.4)
+    nudges = np.eye(network.parameters.size) * 2**-16
+    numeric = [(total(network.parameters + nudge) - total(network.parameters - nudge)) * 2**15 for nudge in nudges]
+    assert loss.sum() == pytest.approx(total(network.parameters), rel=1e-5)
+    gradient = derivative_sums(network, trace, features * kept, slope, None, kept)["gradient"]
+    assert gradient == pytest.approx(numeric, rel=5e-3, abs=1e-4) and np.count_nonzero(gradient) > 0.6 * len(gradient)
+
+
+def test_steps_of_a_head_on_1792_features_take_little_memory_and_lower_the_loss():
+    config, draw = TrainConfig(features=1792, weight_decay=0.01), np.random.default_rng(3)
+    network, inputs, labels = trainer.fresh_head(config).network, draw.normal(size=(512, 1792)), np.arange(512) % 5
+    losses = []
+    tracemalloc.start()
+    for _ in range(3):
+        loss, slope, root = loss_terms("CE", network.logits(inputs), labels, 0)
+        gradient, curvature = (total / 512 for total in derivative_sums(network, inputs, inputs, slope, root).values())
+        network, _ = updates.step(config, network, {}, 1.0, gradient, curvature)
+        losses.append(loss.mean())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6 and losses[0] > 1.5 * losses[1] > 2.25 * losses[2]

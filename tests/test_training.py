@@ -10,20 +10,24 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pixelfold.defaults import OPTIMIZERS
 from pixelfold.operators import logs
 from pixelfold.plans import heads, networks
 from pixelfold.queries import TRAIN_ROOT
 from pixelfold.queries import training as queries
+from pixelfold.queries.histories import experiment_leaderboard
 from pixelfold.queries.training import HEAD
+from pixelfold.queries.validation import cv_summary, validate_epochs
 from pixelfold.sources.lists import read_lines
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_tables
+from pixelfold.sources.weights import load_network
 from pixelfold.training import sums, trainer, updates
 from pixelfold.training.config import TrainConfig
-from pixelfold.training.samples import with_roles
-from tests import brute_force
+from pixelfold.training.samples import deal_folds
+from tests import brute_force, odd_tables
 from tests.brute_force import listed_outcomes
 from tests.compare import assert_same_rows, csv_lines, rows_of
 
@@ -70,6 +74,7 @@ def files_in(folder):
         {"backend": "skimage"},
         {"augmentation": "mixup"},
         {"smoothing": 1.0},
+        {"dropout": 1.0},
         {"folds": 1},
         {"epochs": "10"},
         {"input_size": 15},
@@ -131,18 +136,81 @@ def test_grey_networks_learn_from_luminance_alone(spark, small_dir, results):
 
 
 def test_fine_tuning_moves_every_stem_and_lowers_the_training_loss(spark, small_dir, results):
-    rows = sorted(queries.finetune_pretrained_backbones(spark, small_dir, results.path).collect())
+    rows = sorted(queries.finetune_saved_networks(spark, small_dir, results.path).collect())
     tuned = saved_weights(results)
     assert len(tuned) == 20
     for member, epochs in groupby(rows, lambda row: row[:2]):
-        first, second, third, fourth = epochs
-        assert second.train_loss < first.train_loss and fourth.train_loss < third.train_loss
+        losses = [epoch.train_loss for epoch in epochs]
+        assert len(losses) == 10 and losses[1] < losses[0] and losses[6] < losses[5]
         pretrained = brute_force.network(small_dir, *member)
         assert tuned[member]["input_size"] == pretrained["input_size"]
         assert 1e-4 < np.abs(np.subtract(tuned[member]["stem"], pretrained["stem"])).max() < 0.5
     assert fmean(row.macro_f1 for row in rows) > 0.8
 
 
+def assert_reports_agree_with_the_logs(spark, rows, results):
+    logged = {(row.run_id, row.epoch): (row.logged_loss, row.logged_f1) for row in rows}
+    validated = {row[:2]: (row.val_loss, row.macro_f1) for row in validate_epochs(spark, results.path).collect()}
+    assert validated == {epoch: pytest.approx(figures, abs=1e-4) for epoch, figures in logged.items()}
+
+
+def test_recorded_runs_are_input_for_the_reports(spark, small_dir, results):
+    rows = queries.train_and_record_runs(spark, small_dir, results.path).collect()
+    planned = {run["run_id"]: run for run in brute_force.table(small_dir, "train_runs") if run["in_ensemble"]}
+    assert {row[:2] for row in rows} == {(run_id, epoch) for run_id, run in planned.items() for epoch in range(run["epochs"])}
+    places = {(planned[row.run_id]["fold"], row.sample_no, row.row_id, row.label) for row in rows}
+    assert sorted(place[2:] for place in places) == [sample[:2] for sample in brute_force.image_samples(small_dir)]
+    for _, own in groupby(sorted(places), lambda place: place[0]):
+        assert all(place[1] == number for number, place in enumerate(own))
+    assert_reports_agree_with_the_logs(spark, rows, results)
+    assert [(row.runs, row.mean_f1 > 0.8) for row in cv_summary(spark, results.path).collect()] == [(5, True)] * 4
+    assert [row.folds for row in experiment_leaderboard(spark, results.path).collect()] == [5] * 4
+    for run_id, run in planned.items():
+        (log,) = Path(results.path).glob(f"runs/{run_id}/*/log_fold*.txt")
+        assert log.read_text().count("\n") == run["epochs"] and 1 <= len(list(log.parent.glob("best_score*"))) <= 3
+
+
+def test_runs_that_cannot_be_carried_out_are_reported(spark, tmp_path, results):
+    def run(run_id, model="alder_net", epochs=2, losses=("SCE", "BTLL", 1), backend="pil"):
+        return run_id, "a/b", model, 0, True, odd_tables.START, epochs, *losses, 0.2, backend, "SGD", "Cosine"
+
+    runs = [run(1), run(2, epochs=1, losses=("Label", "junk", None)), run(3, "probe"), run(4, epochs=0), run(5, backend="")]
+    data_dir = odd_tables.write_tables(tmp_path / "data", odd_tables.build() | {"train_runs": runs})
+    rows = queries.train_and_record_runs(spark, data_dir, results.path).collect()
+    assert {row[:2] for row in rows} == {(1, 0), (1, 1), (2, 0)} and len({row[:3] for row in rows}) == len(rows)
+    refused = sorted(row[:2] for row in results.read("refused_runs").collect())
+    assert refused == [(3, "no_network"), (4, "no_epochs"), (5, "bad_options")]
+    assert_reports_agree_with_the_logs(spark, rows, results)
+    assert experiment_leaderboard(spark, results.path).count() == 1
+
+
+def test_saved_state_is_refused_for_other_samples_or_starting_weights(spark, odd_dir, results):
+    manifest, files, weights = read_tables(spark, odd_dir, "train_manifest", "image_files", "model_weights")
+    network, other = (load_network(weights, "alder_net", fold) for fold in (0, 1))
+
+    def tune(manifest=manifest, files=files, network=network):
+        return networks.fine_tune(manifest, files, [network], results, TRAIN_ROOT, {"epochs": 1}).collect()
+
+    assert tune() == tune(manifest.repartition(3))
+    swapped = F.expr("if(endswith(file_path, 'p8.png'), substring(content, 1, 900), content)")
+    changes = {
+        "grown": {"manifest": manifest.union(spark.sql("VALUES (77L, 'p1.png', 0)"))},
+        "relabelled": {"manifest": manifest.withColumn("label", F.expr("if(row_id = 1, 2, label)"))},
+        "retaken": {"files": files.withColumn("content", swapped)},
+    }
+    for change in changes.values():
+        with pytest.raises(ValueError, match="other samples"):
+            tune(**change)
+    with pytest.raises(ValueError, match="other starting weights"):
+        tune(network=replace(other, fold=0))
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, odd_dir, results):
+    tables = read_tables(spark, odd_dir, "train_manifest", "feature_maps")
+    with pytest.warns(RuntimeWarning, match="has not converged after 2 epochs"):
+        heads.fit_and_score(*tables, results, replace(queries.CONVERGED_HEAD, epochs=2))
+
+
 def test_training_with_area_crops_copes_with_odd_pictures(spark, odd_dir, results):
     options = {"augmentation": "area_crop", "epochs": 2, "folds": 3, "input_size": 8, "debug": True}
     tables = read_tables(spark, odd_dir, "train_manifest", "image_files")
@@ -152,21 +220,21 @@ def test_training_with_area_crops_copes_with_odd_pictures(spark, odd_dir, result
 
 
 def test_no_model_sees_its_own_fold(spark):
+    config = replace(HEAD, features=1, epochs=2)
+    samples = spark.range(60).selectExpr("id AS row_id", "int(id % 3) AS label", "array(sin(id)) AS features")
+    samples = deal_folds(samples, config)
+
     def trained(label_of_fold_zero):
-        label = f"int(if(id % 5 = 0, {label_of_fold_zero}, id % 3))"
-        columns = "id AS row_id", "int(id % 5) AS fold", f"{label} AS label", "array(sin(id)) AS features"
-        rows = spark.range(60).selectExpr(*columns)
-        config = replace(HEAD, features=1, epochs=2)
         runs = [trainer.fresh_head(config, fold) for fold in range(5)]
-        trainer.fit(with_roles(rows, config), runs)
+        trainer.fit(samples.withColumn("label", F.expr(f"if(fold = 0, {label_of_fold_zero}, label)")), runs)
         return [run.network.head for run in runs]
 
     assert [np.allclose(a, b) for a, b in zip(trained(3), trained(4))] == [True, False, False, False, False]
 
 
 def test_a_debug_run_keeps_a_hundred_samples_of_each_split(spark):
-    folded = spark.range(900).selectExpr("id AS row_id", "int(id % 5) AS fold")
-    rows = with_roles(folded, replace(HEAD, debug=True)).collect()
+    samples = spark.range(900).selectExpr("id AS row_id", "int(id % 5) AS label")
+    rows = deal_folds(samples, replace(HEAD, debug=True)).collect()
     for fold in range(5):
         assert sum(row.trains[fold] for row in rows if row.fold != fold) == sum(row.trains[fold] for row in rows) == 100
         assert sum(row.validates for row in rows if row.fold == fold) == 100
