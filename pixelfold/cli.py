@@ -22,8 +22,12 @@ from pixelfold.sources.weights import load_network, weights_source
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = json.loads(args.config.read_text()) if args.config else {}
-    files = image_source(spark, args.images or args.root)
-    return networks.cross_validate(args.manifest, files, Results(spark, args.output), args.root, options)
+    files, results = image_source(spark, args.images or args.root), Results(spark, args.output)
+    if not args.backbones:
+        return networks.cross_validate(args.manifest, files, results, args.root, options)
+    pretrained = load_backbones(spark.read.schema(SCHEMAS["pretrained_backbones"]).parquet(args.backbones))
+    members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in pretrained]
+    return networks.fine_tune_backbones(args.manifest, files, members, results, args.root)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -38,8 +42,10 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         names = reader.csv(args.class_names, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     else:
         names = reader.parquet(args.class_names)
-    files, results = image_source(spark, args.images or args.root), Results(spark, args.output)
-    file_list = file_list_source(spark, args.list)
+    results = Results(spark, args.output)
+    if not args.list:
+        return inference.predict_folder(args.root, network, names, results, args.activation).orderBy("file_name")
+    files, file_list = image_source(spark, args.images or args.root), file_list_source(spark, args.list)
     if args.debug:
         file_list = file_list.orderBy("list_row").limit(DEBUG_LIST_ROWS)
     scores = inference.predict_list(file_list, files, network, names, results, args.root, args.activation)
@@ -87,9 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "cross-validate a picture network")
     train.add_argument("--manifest", required=True, help="CSV file with image_id and label, or a train_manifest table")
     train.add_argument("--config", type=Path, help="JSON file of training options")
+    train.add_argument("--backbones", help="a pretrained_backbones table to fine-tune; else a small network is trained")
 
-    predict = command("predict", _predict, "score a list of files with a saved network")
-    predict.add_argument("--list", required=True, help="headerless CSV file of folder and name, or a test_list table")
+    predict = command("predict", _predict, "score a folder or a list of files with a saved network")
+    predict.add_argument("--list", help="headerless CSV file of folder and name, or a test_list table; else all of root")
     predict.add_argument("--weights", required=True, help="checkpoint, ONNX file, Parquet table or output of train")
     predict.add_argument("--class-names", required=True, help="headered CSV file or Parquet table: label, class_name")
     predict.add_argument("--model", required=True)
@@ -105,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         reads_images.add_argument("--root", required=True, help="absolute folder that the listed names are relative to")
         reads_images.add_argument("--images", help="an image_files table, NAME.parquet; else the files below root")
 
-    command("import-photos", _import_photos, "store JPEG or other photos as a table of images").add_argument("folder")
+    command("import-photos", _import_photos, "store a folder of photos as a table of PNG images").add_argument("folder")
     return parser
 
 

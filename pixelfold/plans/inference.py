@@ -1,25 +1,30 @@
 """Jobs that score lists of image files with saved networks."""
 
+import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_LIST_ROWS, PREVIEW_ROWS, SEED, VIEWS
-from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views
+from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views, widened
 from pixelfold.functions.headers import picture_size
 from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
 from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import deliveries, images
+from pixelfold.operators.features import nested_lists
 from pixelfold.operators.joins import lookup, lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
 from pixelfold.operators.ranking import number_rows
-from pixelfold.runtime import materialise, together
+from pixelfold.runtime import cores, materialise, together
 from pixelfold.sources.lists import file_list_source
+from pixelfold.sources.photos import plain_folder, read_image_folder
 from pixelfold.sources.results import Results, StoredTable, class_name_csv
 
 # The views of a whole-ensemble run: unchanged, mirrored either way, and transposed.
@@ -27,6 +32,9 @@ FIXED_VIEWS = ({}, {"hflip": True}, {"vflip": True}, {"transpose": True})
 
 SCORER_FILE = "scored_by.txt"
 
+# A resumable job stores its results after at most this many list rows for each core.
+CHUNK_ROWS_PER_CORE = 2_000
+
 
 def score_listed(
     listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid"
@@ -36,13 +44,18 @@ def score_listed(
     return with_scores(outputs, activation, network.classes)
 
 
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
+
+
 def _listing(source: DataFrame | str, results: Results, root: str) -> DataFrame:
     return with_list_paths(file_list_source(results.spark, source), root).select("list_row", "image_path")
 
 
 def _resumable_scores(results: Results, network: Classifier) -> StoredTable:
-    """The table that a job adds to from start to start. It is refused if another network began it."""
-    table, scorer = results.table("scores"), f"{network.model}, fold {network.fold}"
+    """The table that a job adds to from start to start. It is refused if other weights began it."""
+    table, scorer = results.table("scores"), f"{network.model}, fold {network.fold}, weights {network.digest}"
     if not table.exists():
         table.folder.write_text(SCORER_FILE, scorer)
     elif not table.folder.exists(SCORER_FILE) or table.folder.read_bytes(SCORER_FILE) != scorer.encode():
@@ -75,6 +88,26 @@ def predict_list(
     return _store(with_class_names(scored, class_names, network.classes), results)
 
 
+def predict_folder(
+    folder: str, network: Classifier, class_names: DataFrame, results: Results, activation: str = "sigmoid"
+) -> DataFrame:
+    """Score the JPEG and PNG files of a folder as they are. Every file gets a row, named by its path in the folder.
+
+    Stores ``scores``, the CSV ``class_names`` in the order of the names, and the files without a picture as ``problems``.
+    """
+    spark, classes = results.spark, network.classes
+    files = images.with_status(read_image_folder(spark, folder)).withColumns(picture_size("content"))
+    scored = with_class_names(with_scores(images.with_logits(files, network), activation, classes), class_names, classes)
+    name = F.expr(f"substring(file_path, {len(plain_folder(spark, folder)) + 2})")
+    scores = results.replace("scores", scored.withColumn("file_path", name).withColumnRenamed("file_path", "file_name"))
+    together(
+        spark,
+        lambda: results.report("problems", scores.where("status != 'ok'").select("file_name", "status")),
+        lambda: results.table("class_names").save(class_name_csv(scores, ["file_name"])),
+    )
+    return scores
+
+
 def predict_first_rows(
     file_list: DataFrame,
     image_files: DataFrame,
@@ -101,8 +134,9 @@ def predict_deliveries(
 ) -> DataFrame:
     """Score the delivered file lists that have a line without a stored result, and return all stored ``scores``.
 
-    Each such list gets a CSV folder ``list=NAME-HASH`` in a new write of ``class_names``. Its scores are stored
-    after that, so a list counts as complete only when its CSV is. Malformed lines go to ``quarantine``.
+    Each such list gets a new CSV folder of class names, and the table ``csv_folders`` names the one current
+    ``folder`` of every list. Its scores are stored after that, so a list counts as complete only when its CSV is.
+    Malformed lines go to ``quarantine``.
     """
     line_key = ["csv_path", "line_no"]
     table = _resumable_scores(results, network)
@@ -118,9 +152,12 @@ def predict_deliveries(
                 return
         named = with_class_names(score_listed(listing, image_files, network), class_names, network.classes)
         scored = materialise(named.withColumn("status", F.expr("if(image_path IS NULL, 'malformed', status)")))
-        name = "substring(url_encode(substring_index(csv_path, '/', -1)), 1, 64)"
+        name = "left(regexp_replace(substring_index(csv_path, '/', -1), '[^A-Za-z0-9._-]', '_'), 64)"
         foldered = scored.selectExpr("*", f"concat({name}, '-', md5(csv_path)) AS list")
-        results.table("class_names").save(class_name_csv(foldered, ["line_no"], ["list"]), append=True)
+        written = f"class_names/{uuid.uuid4().hex}"
+        class_name_csv(foldered, ["line_no"], ["list"]).save(f"{results.path}/{written}")
+        folders = foldered.groupBy("csv_path", F.concat(F.lit(f"{written}/list="), "list").alias("folder"))
+        results.keyed_table("csv_folders", ["csv_path"], ["lines"]).upsert(folders.agg(F.count("*").alias("lines")))
         table.append((scored if stored is None else scored.join(stored, line_key, "left_anti")).drop("image_path"))
 
     malformed = lines.where("image_path IS NULL").drop("image_path")
@@ -136,16 +173,18 @@ def predict_in_chunks(
     root: str,
     chunks: int = 2,
     stop_after_chunks: int | None = None,
+    max_chunk_rows: int | None = None,
 ) -> DataFrame:
     """Score the list rows that ``scores`` lacks, storing each chunk as it is done.
 
+    There are at least ``chunks`` chunks, and none has more than ``max_chunk_rows``, by default a few minutes' work.
     A restart thus loses one chunk at most, and every row is stored once. ``attempt`` counts the starts that stored
     something. Chunks are ranges of paths, so each reads only its part of a table that is clustered by path.
     """
     pending = _listing(source, results, root)
     table = _resumable_scores(results, network)
     remaining, attempt = pending.count(), 1
-    chunk_rows = max(1, -(-remaining // chunks))
+    chunk_rows = max(1, min(-(-remaining // chunks), max_chunk_rows or CHUNK_ROWS_PER_CORE * cores(results.spark)))
     if table.exists():
         stored = table.read()
         pending = materialise(pending.join(stored, "list_row", "left_anti"))
@@ -174,14 +213,14 @@ def predict_with_views(
     classes = network.classes
     plans = draw_views(recipe, ["file_path"], views, seed, network.input_size)
 
-    def score_views(picture, drawn):
-        seen = [picture, *(pixels.apply_plan(picture, plan.items()) for plan in drawn)]
-        plain, *augmented = network.logits(network.inputs(seen))
-        return plain, augmented
+    def score_views(pictures, drawn):
+        seen = (pixels.apply_plan(picture, plan.items()) for picture, own in zip(pictures, drawn) for plan in ({}, *own))
+        outputs = network.logits(network.inputs(seen)).reshape(len(pictures), 1 + views, classes)
+        return ((plain, augmented) for plain, *augmented in outputs)
 
     def process(files):
         planned = files.withColumns(picture_size("content")).withColumn("plans", plans)
-        outputs = images.map_pictures(planned, score_views, "plain ARRAY<DOUBLE>, seen ARRAY<ARRAY<DOUBLE>>", ["plans"])
+        outputs = images.map_blocks(planned, score_views, "plain ARRAY<DOUBLE>, seen ARRAY<ARRAY<DOUBLE>>", ["plans"])
         view_scores = F.expr("transform(seen, logits -> transform(logits, logit -> 1 / (1 + exp(-logit))))")
         scored = outputs.withColumns({"plain": sigmoid("plain", classes), "view_scores": view_scores})
         return scored.select("file_path", "status", argmax("plain").alias("plain_predicted"), "view_scores")
@@ -208,46 +247,108 @@ def predict_with_ensemble(
         raise ValueError("an ensemble needs at least one network")
     folds = Counter(network.model for network in networks)
     shares = np.array([1 / (len(folds) * folds[network.model]) for network in networks])
-    logits = joint_logits(networks)
+    logits, sizes = joint_logits(networks), sorted({network.input_size for network in networks})
 
-    def average(picture):
-        outputs = logits([pixels.apply_plan(picture, view.items()) for view in FIXED_VIEWS])
-        with np.errstate(over="ignore"):
-            scores = 1 / (1 + np.exp(-outputs))
-        return ((shares[:, None] * scores.mean(axis=1)).sum(axis=0),)
+    def average(pictures):
+        seen = [pixels.apply_plan(picture, view.items()) for picture in pictures for view in FIXED_VIEWS]
+        scores = _sigmoid(logits(seen)).reshape(len(networks), len(pictures), len(FIXED_VIEWS), -1)
+        return zip((shares[:, None, None] * scores.mean(axis=2)).sum(axis=0))
 
     scored = images.process_listed(
         _listing(source, results, root),
         image_files,
-        lambda files: images.map_pictures(files, average, "scores ARRAY<DOUBLE>"),
+        lambda files: images.map_blocks(files, average, "scores ARRAY<DOUBLE>", sizes=sizes),
     )
     return _store(with_class_names(with_predicted(scored), class_names, networks[0].classes), results)
 
 
+def predict_with_member_views(
+    source: DataFrame | str,
+    image_files: DataFrame,
+    networks: Sequence[Classifier],
+    recipes: Mapping[str, Recipe],
+    class_names: DataFrame,
+    results: Results,
+    root: str,
+    views: int = VIEWS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Let each model score random views of every list row, drawn by that model's recipe, and average them.
+
+    Returns a row per list row with a picture, model and view: its ``plan``, its ``view_scores`` averaged over the
+    model's folds, and the list row's ``scores``, ``predicted`` and ``class_name``. Stores as ``predict_list`` does.
+    """
+    models = sorted({network.model for network in networks})
+    if not models or set(models) - set(recipes):
+        raise ValueError("an ensemble needs at least one network, and a view recipe for each model")
+    members = [joint_logits([network for network in networks if network.model == model]) for model in models]
+    classes, listing = networks[0].classes, _listing(source, results, root)
+    plans = {
+        f"plans_{place}": draw_views(recipes[model], ["list_row", f"X'{model.encode().hex()}'"], views, seed)
+        for place, model in enumerate(models)
+    }
+
+    def score_views(pictures, *drawn):
+        scores = np.empty((len(pictures), len(members), views, classes))
+        for member, view in np.ndindex(len(members), views):
+            seen = [pixels.apply_plan(picture, own[view].items()) for picture, own in zip(pictures, drawn[member])]
+            scores[:, member, view] = _sigmoid(members[member](seen)).mean(axis=0)
+        return zip(scores.reshape(len(pictures), -1), scores.mean(axis=2).mean(axis=1))
+
+    planned = images.with_content(listing, image_files).withColumns(plans).drop("image_path", "height", "width")
+    viewed = images.map_blocks(planned, score_views, "by_view ARRAY<DOUBLE>, scores ARRAY<DOUBLE>", list(plans))
+    viewed = materialise(with_class_names(with_predicted(viewed), class_names, classes))
+    verdict = "scores", "predicted", "class_name"
+    everyone = listing.join(viewed.select("list_row", "status", *verdict), "list_row", "left")
+    _store(everyone.fillna({"status": "missing"}), results)
+
+    alike = widened({name: recipes[model] for name, model in zip(plans, models)})
+    by_view = viewed.where("status = 'ok'").select("*", F.posexplode(F.concat(*alike)).alias("slot", "plan"))
+    return by_view.select(
+        "list_row",
+        F.get(F.lit(models), F.expr(f"int(slot div {views})")).alias("model"),
+        F.expr(f"slot % {views} AS view_no"),
+        "plan",
+        F.expr(f"slice(by_view, slot * {classes} + 1, {classes}) AS view_scores"),
+        *verdict,
+    )
+
+
 def score_owed_views(
     owed: DataFrame, image_files: DataFrame, networks: Sequence[Classifier], results: Results
 ) -> DataFrame:
     """Compute single outputs of an ensemble, given by ``image_path``, ``model``, ``fold`` and ``view_no``.
 
-    Each file is decoded once and run only through what is owed for it. The rows are stored with their ``logits`` as
-    ``outputs``; those without a readable file are stored as ``problems``.
+    Each file is resized once and run only through what is owed for it; mirroring and transposing commute with that.
+    The rows are stored with their ``logits`` as ``outputs``; those without a picture are stored as ``problems``.
     """
     members = {(network.model, network.fold): network for network in networks}
-    slot = ["model", "fold", "view_no"]
-
-    def score(picture, slots):
-        def logits(model, fold, view_no):
-            network, view = members[model, fold], pixels.apply_plan(picture, FIXED_VIEWS[view_no].items())
-            return network.logits(network.inputs([view]))[0]
-
-        return ([logits(**each) for each in slots],)
+    slot, sizes = ["model", "fold", "view_no"], sorted({network.input_size for network in networks})
+    greys = {network.grey for network in networks}
+    if len(greys) > 1:
+        raise ValueError("the members must all see colour or all see luminance")
+    resize = partial(images.with_squares, sizes=sizes, grey=any(greys))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = max(1, images.BLOCK_PIXELS // (images.RESIZED_PIXEL_COST * max(sizes, default=1) ** 2))
+        for files in (batch[start : start + length] for batch in batches for start in range(0, len(batch), length)):
+            owners = np.repeat(np.arange(len(files)), files["slots"].value_lengths())
+            asked = pa.RecordBatch.from_struct_array(files["slots"].flatten())
+            asked = asked.append_column("image_path", files["image_path"].take(owners))
+            squares, table = {size: images.stacked_squares(files, size) for size in sizes}, asked.to_pandas()
+            for member, places in table.groupby(["model", "fold"]).indices.items():
+                network, turns = members[member], (FIXED_VIEWS[view].items() for view in table["view_no"][places])
+                seen = list(map(pixels.apply_plan, squares[network.input_size][owners[places]], turns))
+                yield asked.take(places).append_column("logits", nested_lists(network.logits(network.inputs(seen))))
 
     # However often a file is listed, its set holds each member's views at most once.
     by_file = owed.groupBy("image_path").agg(F.collect_set(F.struct(*slot)).alias("slots"))
-    files = images.with_content(by_file, image_files)
-    scored = images.map_pictures(files, score, "logits ARRAY<ARRAY<DOUBLE>>", ["slots"])
-    paired = scored.selectExpr("image_path", "inline(arrays_zip(slots, logits))")
-    by_slot = paired.select("image_path", "slots.*", "logits")
+    if images.are_small(sizes):
+        files = images.process_listed(by_file, image_files, resize)
+    else:
+        files = resize(images.with_content(by_file, image_files))
+    columns = "model STRING, fold INT, view_no INT, image_path STRING, logits ARRAY<DOUBLE>"
+    by_slot = files.where("status = 'ok'").mapInArrow(score, columns)
     answered = materialise(lookup(owed, by_slot, ["image_path", *slot], "left").select(*owed.columns, "logits"))
     return together(
         results.spark,

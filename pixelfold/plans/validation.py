@@ -69,17 +69,26 @@ def write_epoch_logs(
     batch: int = VALID_BATCH,
     classes: int = CLASSES,
 ) -> DataFrame:
-    """Append the epochs not yet recorded to ``epochs``, and write that table as ``logs``, one text file per run."""
+    """Upsert each epoch's record into ``epochs``, and write that table as ``logs``, one text file per run.
+
+    A rerun appends only the epochs that are new or that late rows have changed, and each epoch stands once.
+    """
     validated = epoch_metrics(valid_logits, runs, batch, classes).where("val_loss IS NOT NULL")
     both = evaluation.train_epoch_losses(batch_losses).join(validated, list(EPOCH))
     described = lookup_small(both, runs.select("run_id", "fold", "epochs", "switch_epoch"), ["run_id"])
     records = described.select(
         *EPOCH, "lr", "train_loss", "val_loss", "accuracy", "macro_f1", "elapsed_s", names.epoch_line().alias("line")
     )
-    table = results.table("epochs")
-    table.append(records.join(table.read(), list(EPOCH), "left_anti") if table.exists() else records)
-
-    recorded = table.read()
+    table, revision = results.keyed_table("epochs", EPOCH, ["revision"]), 1
+    if table.exists():
+        stored = table.read()
+        revision += stored.selectExpr("ifnull(max(revision), 0)").first()[0]
+        same = [f"new.{name} = old.{name}" for name in (*EPOCH, "line")]
+        same += [f"abs(new.{name} - old.{name}) <= 1e-12 * abs(new.{name})" for name in records.columns[2:-1]]
+        records = records.alias("new").join(stored.alias("old"), F.expr(" AND ".join(same)), "left_anti")
+    table.upsert(records.withColumn("revision", F.lit(revision)))
+
+    recorded = table.read().drop("revision")
     by_run = recorded.repartition(cores(results.spark), "run_id").sortWithinPartitions(*EPOCH)
     results.table("logs").save(by_run.select("run_id", "line").write.format("text").partitionBy("run_id"))
     return recorded
@@ -117,10 +126,13 @@ def evaluate_networks(
     """
     if any(network.classes != classes for network in networks):
         raise ValueError(f"every network must have {classes} classes")
-    logits = joint_logits(networks)
+    logits, sizes = joint_logits(networks), sorted({network.input_size for network in networks})
+
+    def by_picture(pictures):
+        return zip(logits(pictures).reshape(-1, len(pictures), classes).swapaxes(0, 1).reshape(len(pictures), -1))
 
     def run_all(files):
-        return images.map_pictures(files, lambda picture: (logits([picture]).ravel(),), "outputs ARRAY<DOUBLE>")
+        return images.map_blocks(files, by_picture, "outputs ARRAY<DOUBLE>", sizes=sizes)
 
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
     processed = materialise(images.process_listed(listing, image_files, run_all))

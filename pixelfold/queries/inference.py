@@ -1,8 +1,10 @@
 """Scoring the test files with saved networks."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold.functions.augment import VIEW_RECIPES
+from pixelfold.functions.augment import VIEW_RECIPES, Recipe
 from pixelfold.kernels.network import Network
 from pixelfold.operators.ensemble import VIEW, missing_views
 from pixelfold.operators.manifest import with_list_paths
@@ -13,6 +15,9 @@ from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network, load_networks
 
+# The members whose views are not cropped at random.
+MEMBER_RECIPES = {"birch_wide_2": VIEW_RECIPES["cutout"]}
+
 
 def _network(spark: SparkSession, data_dir: str, model: str, fold: int) -> Network:
     return load_network(read_table(spark, data_dir, "model_weights"), model, fold)
@@ -81,6 +86,31 @@ def predict_ensemble_from_images(spark: SparkSession, data_dir: str, output_dir:
     return scored.drop("image_path", "status")
 
 
+def predict_ensemble_with_member_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipes: Mapping[str, Recipe] = MEMBER_RECIPES
+) -> DataFrame:
+    """The final submission: each member scores four random views by its own recipe. One row per member and view."""
+    file_list, files, names = read_tables(spark, data_dir, "test_list", "image_files", "class_names")
+    networks = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
+    recipes = {network.model: VIEW_RECIPES["random_crop"] for network in networks} | dict(recipes)
+    results = Results(spark, output_dir)
+    return inference.predict_with_member_views(file_list, files, networks, recipes, names, results, LIST_ROOT).selectExpr(
+        "list_row",
+        "model",
+        "view_no",
+        "plan.warp",
+        "plan.hflip",
+        "plan.vflip",
+        "plan.transpose AS transposed",
+        "slice(coalesce(plan.random_crop, plan.center_crop), 1, 2) AS crop",
+        "slice(plan.cutout, 1, 2) AS cutout",
+        "view_scores",
+        "scores",
+        "predicted",
+        "class_name",
+    )
+
+
 def score_missing_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The logits of just those model, fold and view outputs that the ensemble still lacks, from the image files."""
     file_list, files, view_logits = read_tables(spark, data_dir, "test_list", "image_files", "view_logits")

@@ -1,6 +1,8 @@
 """Scoring jobs against a literal forward pass."""
 
 import csv
+import math
+from dataclasses import replace
 from pathlib import Path
 from statistics import fmean
 
@@ -17,6 +19,7 @@ from pixelfold.queries.datasets import READ_FILE_LISTS_SQL
 from pixelfold.queries.ensembles import MISSING_VIEW_SCORES_SQL
 from pixelfold.queries.validation import evaluate_networks_on_images
 from pixelfold.runtime import local_frame
+from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_network
 from tests import brute_force
@@ -88,6 +91,12 @@ def test_debug_run_takes_the_lowest_list_rows(spark, odd_dir):
     assert sorted(rows_of(scored.select("list_row", "seq"))) == [(-6, 0), (-3, 1), (0, 2)]
 
 
+def delivered_csvs(results):
+    folders = results.read("csv_folders").collect()
+    assert len({row.csv_path for row in folders}) == len(folders)
+    return {row.csv_path: csv_lines(f"{results.path}/{row.folder}") for row in folders}
+
+
 def test_delivered_lists_get_one_csv_each(spark, data_dir, results):
     score = scorer(data_dir, "dogwood-s")
     expected = [
@@ -95,22 +104,21 @@ def test_delivered_lists_get_one_csv_each(spark, data_dir, results):
         for name, line, _, path in sorted(run_sql(READ_FILE_LISTS_SQL, data_dir)[1])
     ]
     assert_same_rows(rows_of(queries.predict_delivered_lists(spark, data_dir, results.path)), expected)
-    written = Path(results.table("class_names").paths()[0]).glob("list=*")
-    by_list = [[row[-1] or "" for row in expected if row[0] == name] for name in {row[0] for row in expected}]
-    assert sorted(map(csv_lines, written)) == sorted(by_list)
+    assert delivered_csvs(results) == {name: [row[-1] or "" for row in expected if row[0] == name] for name, *_ in expected}
     assert results.read("quarantine").count() == sum(row[2] == "malformed" for row in expected)
 
 
-def test_complete_lists_are_skipped_and_a_grown_list_is_redone(spark, odd_dir, results):
+def test_complete_lists_are_skipped_and_a_grown_list_is_redone(spark, odd_dir, results, tmp_path):
     lines, files = read_tables(spark, odd_dir, "csv_lines", "image_files")
     weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
     job = files, load_network(weights, "dogwood-s", 0), names, results, LIST_ROOT
     inference.predict_deliveries(lines.where("csv_path != '/inbox/list.csv' OR line_no < 4"), *job)
     inference.predict_deliveries(lines, *job)
     final = inference.predict_deliveries(lines, *job)
-    first, second = (list(Path(path).glob("list=*")) for path in results.table("class_names").paths())
-    assert (len(first), len(second), len(csv_lines(second[0]))) == (2, 1, 5)
-    assert_same_rows(rows_of(final), rows_of(queries.predict_delivered_lists(spark, odd_dir)))
+    assert len(list(Path(results.path).glob("class_names/*/list=*"))) == 3
+    straight = Results(spark, tmp_path / "straight")
+    assert_same_rows(rows_of(final), rows_of(queries.predict_delivered_lists(spark, odd_dir, straight.path)))
+    assert delivered_csvs(results) == delivered_csvs(straight)
 
 
 def test_resumed_scoring_equals_an_uninterrupted_run(spark, data_dir):
@@ -134,8 +142,17 @@ def test_resuming_ignores_half_written_output_and_repeats_nothing(spark, odd_dir
     writes = results.table("scores").paths()
     assert_same_rows(rows_of(inference.predict_in_chunks(*job)), finished)
     assert results.table("scores").paths() == writes
-    with pytest.raises(ValueError, match="another job or network"):
-        inference.predict_in_chunks(file_list, files, load_network(weights, "alder_net", 1), results, LIST_ROOT)
+    other = load_network(weights, "alder_net", 1)
+    for network in (other, replace(other, fold=0)):
+        with pytest.raises(ValueError, match="another job or network"):
+            inference.predict_in_chunks(file_list, files, network, results, LIST_ROOT)
+
+
+def test_a_chunk_has_a_bounded_size(spark, odd_dir, results, monkeypatch):
+    monkeypatch.setattr(inference, "CHUNK_ROWS_PER_CORE", 1)
+    file_list, files, weights = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights")
+    job = file_list, files, load_network(weights, "alder_net", 0), results, LIST_ROOT
+    assert inference.predict_in_chunks(*job, stop_after_chunks=1).count() == 8 < file_list.count() / 2
 
 
 @pytest.mark.parametrize("rows", [1, 2])
@@ -191,6 +208,39 @@ def test_ensemble_weighs_models_alike_whatever_their_folds(spark, request, resul
     assert csv_lines(results.table("class_names").paths()[0]) == [row[-1] or "" for row in expected]
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_each_member_scores_the_views_that_it_reports(spark, request, results, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = queries.predict_ensemble_with_member_views(spark, data_dir, results.path).collect()
+    pictures, paths, by_row = brute_force.pictures(data_dir), brute_force.list_paths(data_dir), {}
+    for row in rows:
+        view = pictures[paths[row.list_row]]
+        view = apply_plan(view, [("warp", row.warp)])[:: -1 if row.vflip else 1, :: -1 if row.hflip else 1]
+        view = (view.transpose(1, 0, 2) if row.transposed else view).copy()
+        if row.crop:
+            sides = [math.ceil(side * 7 / 8) for side in view.shape[:2]]
+            assert row.model != "birch_wide_2" or row.crop == [(old - new) // 2 for old, new in zip(view.shape, sides)]
+            view = view[row.crop[0] :, row.crop[1] :][: sides[0], : sides[1]]
+            assert list(view.shape[:2]) == sides
+        if row.cutout:
+            assert row.model == "birch_wide_2"
+            view[row.cutout[0] :, row.cutout[1] :][: math.ceil(view.shape[0] / 4), : math.ceil(view.shape[1] / 4)] = 0
+        folds = [weights for weights in brute_force.table(data_dir, "model_weights") if weights["model"] == row.model]
+        assert np.allclose(row.view_scores, brute_force.sigmoid([brute_force.logits(f, view) for f in folds]).mean(axis=0))
+        by_row.setdefault(row.list_row, {})[row.model, row.view_no] = row.view_scores
+
+    assert {key: len(views) for key, views in by_row.items()} == {key: 16 for key in paths if paths[key] in pictures}
+    means, names = {key: np.mean([*views.values()], axis=0) for key, views in by_row.items()}, brute_force.class_names(data_dir)
+    for row in rows:
+        assert np.allclose(row.scores, means[row.list_row]) and row.predicted == np.argmax(row.scores)
+        assert row.class_name == names.get(row.predicted)
+    for step in ("warp", "hflip", "vflip", "transposed", "crop"):
+        assert abs(fmean(bool(row[step]) for row in rows) - 0.5) < 2.5 / math.sqrt(len(rows))
+    expected = [names.get(means[key].argmax(), "") if key in means else "" for key in sorted(paths)]
+    assert csv_lines(results.table("class_names").paths()[0]) == expected
+    assert results.read("problems").count() == len(paths) - len(means)
+
+
 def test_every_network_is_evaluated_on_the_labelled_files(spark, data_dir, results):
     samples, expected = brute_force.image_samples(data_dir), []
     labels = [label for _, label, _ in samples]
