@@ -81,8 +81,8 @@ def build_tree(spark: SparkSession, archive: str, tree: str) -> DataFrame:
     """Hash the ``.warc`` and ``.warc.gz`` files under ``archive`` into a tree, stored in the new folder ``tree``.
 
     Files are known by their path inside the archive. Bytes that are no readable record are leaves too, so every byte
-    is covered; an empty file counts as absent, and an empty archive has no nodes. A task holds one file at a time,
-    which Spark limits to 2 GB. No archive bytes are shuffled.
+    is covered. Empty files and names that start with ``_`` or ``.``, as unfinished writes do, count as absent, and an
+    empty archive has no nodes. A task holds a file whole, which Spark limits to 2 GB. No archive bytes are shuffled.
     """
     reader = spark.read.format("binaryFile").options(**UNCHECKED_READS)
     files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}").load(archive)

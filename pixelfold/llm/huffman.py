@@ -58,7 +58,8 @@ class Code:
         self._bits[ids], self._codes[ids] = lengths, bounds_of(shares)[:-1].astype(np.uint64) << (64 - self.width)
 
         # By the next ``width`` bits of a stream: the id that they begin with, and its length in the lowest byte.
-        self._table = np.resize(np.repeat(ids.astype(np.uint32) << 8 | lengths.astype(np.uint32), shares), 2**self.width)
+        entries = ids.astype(np.uint32) << 8 | lengths.astype(np.uint32)
+        self._table = np.resize(np.repeat(entries, shares), 2**self.width)
 
     def encode(self, docs: Lists) -> tuple[Lists, Lists]:
         """Each document's bytes, first bit highest and the last byte filled with zeros, and its checkpoints in bits."""

@@ -7,6 +7,7 @@ message is one row of packed numbers. The commonest word is one number per block
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -68,8 +69,8 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         # Common words get small numbers, and equally common ones are in ascending order; both pack well.
         ranked = np.lexsort((words, -np.bincount(numbers)))
         contents = np.concatenate(sizes), np.diff(words[ranked], prepend=np.uint64(0)), np.argsort(ranked)[numbers]
-        fields = role, len(hashes), pa.concat_arrays(doc_ids).to_pylist(), *(pack(part, compressor) for part in contents)
-        return [[field] for field in fields]
+        packed = (pack(part, compressor) for part in contents)
+        return [[field] for field in (role, len(hashes), pa.concat_arrays(doc_ids).to_pylist(), *packed)]
 
     for part in slices(batches):
         for role in pc.unique(part["role"]).to_pylist():
@@ -105,6 +106,27 @@ def _keys(tokens: Lists, order: int, key_bits: int) -> Iterator[np.ndarray]:
         yield hashes >> (64 - key_bits)
 
 
+def _ask(batches: Iterator[pa.RecordBatch], order: int, key_bits: int, shards: int) -> Iterator[list]:
+    """Per block, order and shard: the gaps between the block's sorted distinct keys there, and their counts."""
+    compressor = zstandard.ZstdCompressor(1)
+    edges = np.array([(shard << key_bits) // shards for shard in range(shards)], np.uint64)
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        for n, keys in enumerate(_keys(_tokens(block), order, key_bits), 1):
+            keys.sort()
+            runs = run_bounds(keys)
+            keys, counts = keys[runs[:-1]], np.diff(runs) * (block["role"] != UNSEEN)
+            cuts = np.append(np.searchsorted(keys, edges), len(keys))
+            owners = np.flatnonzero(np.diff(cuts))
+            parts = [slice(cuts[shard], cuts[shard + 1]) for shard in owners]
+            yield [
+                np.full(len(parts), n),
+                owners,
+                *(np.full(len(parts), block[name]) for name in ("block", "role")),
+                [pack(np.diff(keys[part], prepend=np.uint64(0)), compressor) for part in parts],
+                [pack(counts[part], compressor) for part in parts],
+            ]
+
+
 def _add_up(requests: pa.Table) -> list:
     """Answer all requests to one shard. The first answer also tells how many of its n-grams were counted at all."""
     compressor, decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
@@ -142,7 +164,7 @@ class CountedCorpus:
     """Documents with the counts of their n-grams up to ``order``, stored in the shared folder.
 
     Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and one end token per text. N-grams
-    are told apart by ``key_bits`` bits of a hash: among K of them, one is taken for another with chance K / 2**key_bits.
+    are told apart by ``key_bits`` bits of a hash: among K, one is taken for another with chance K / 2**key_bits.
     """
 
     def __init__(self, docs: DataFrame, role: Column, order: int, key_bits: int):
@@ -158,29 +180,9 @@ class CountedCorpus:
 
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = max(-(-partitions // order), -(-int(sizes[:, 1].sum()) // SHARD_TOKENS))
-        edges = np.array([(shard << key_bits) // shards for shard in range(shards)], np.uint64)
-
-        def ask(batches):
-            compressor = zstandard.ZstdCompressor(1)
-            for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-                for n, keys in enumerate(_keys(_tokens(block), order, key_bits), 1):
-                    keys.sort()
-                    runs = run_bounds(keys)
-                    keys, counts = keys[runs[:-1]], np.diff(runs) * (block["role"] != UNSEEN)
-                    cuts = np.append(np.searchsorted(keys, edges), len(keys))
-                    owners = np.flatnonzero(np.diff(cuts))
-                    parts = [slice(cuts[shard], cuts[shard + 1]) for shard in owners]
-                    yield [
-                        np.full(len(parts), n),
-                        owners,
-                        *(np.full(len(parts), block[name]) for name in ("block", "role")),
-                        [pack(np.diff(keys[part], prepend=np.uint64(0)), compressor) for part in parts],
-                        [pack(counts[part], compressor) for part in parts],
-                    ]
-
-        answers = Layout(ANSWERS)
+        ask, layout = partial(_ask, order=order, key_bits=key_bits, shards=shards), Layout(ANSWERS)
         requests = map_partitions(self._blocks.drop("doc_ids"), ask, REQUESTS).groupBy("n", "shard")
-        self._answers = settle(requests.applyInArrow(lambda own: answers.table(_add_up(own)), answers.schema), LARGE_ROWS)
+        self._answers = settle(requests.applyInArrow(lambda own: layout.table(_add_up(own)), layout.schema), LARGE_ROWS)
         self.vocabulary = self._answers.where("n = 1").agg(F.sum("n_types")).first()[0] or 0
 
     def map_blocks(self, kernel: Callable[..., Sequence], ddl: str, *, tuning: bool = False) -> DataFrame:
@@ -202,4 +204,5 @@ class CountedCorpus:
         wanted = F.col("role") == DELETED if tuning else F.lit(True)
         counts = F.col("retained" if tuning else "counts").alias("counts")
         answers = self._answers.where(wanted).select("block", "n", "shard", counts)
-        return self._blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, layout.schema)
+        paired = self._blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
+        return paired.applyInArrow(visit, layout.schema)

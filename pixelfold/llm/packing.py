@@ -43,7 +43,7 @@ class Windows:
         self._emitted: list[tuple] = []
 
     def place(self, piece: Piece) -> None:
-        """Put a piece where it leaves the least room. If it fits nowhere, the fullest window makes way for a new one."""
+        """Put a piece where it leaves least room. If it fits nowhere, the fullest window makes way for a new one."""
         best = bisect_left(self._open, (piece.length,))
         fits = best < len(self._open)
         free, sequence_id, pieces = self._open.pop(best) if fits else (self._capacity, next(self._ids), [])

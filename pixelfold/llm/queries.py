@@ -39,7 +39,8 @@ def _checksum() -> Column:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict the mixture of all."""
     docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
-    predicted = languages.identify_languages(docs.select("doc_id", "text"), languages.train_languages(docs.where(~held_out)))
+    model = languages.train_languages(docs.where(~held_out))
+    predicted = languages.identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
 
 
@@ -68,7 +69,8 @@ def store_token_ids(
 def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     model = pieces.load_pieces(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return pieces.encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model, verify=True).drop("text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return pieces.encode_pieces(docs, model, verify=True).drop("text")
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,8 @@ windows AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1), unnest([0, 1, 2]) AS s(step)
+    FROM (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1),
+         unnest([0, 1, 2]) AS steps(step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

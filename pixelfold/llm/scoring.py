@@ -66,7 +66,7 @@ def maximise_likelihood(probabilities: np.ndarray, tokens: np.ndarray, prior: np
 
 
 def fit_weights(corpus: CountedCorpus) -> np.ndarray:
-    """The mixture weights of each bucket. All deleted tokens take part, pooled, and the buckets are fitted in parallel."""
+    """The mixture weights of each bucket, fitted in parallel. All deleted tokens take part, pooled."""
     totals, vocabulary, weights = corpus.retained, corpus.vocabulary, even_weights(corpus.order)
     columns = [f"p{n}" for n in range(corpus.order + 1)]
 
@@ -122,7 +122,7 @@ def score_documents(
         buckets, probabilities = estimates(bounds, counts, totals, vocabulary)
         mixed = sum(weight.take(buckets) * estimate for weight, estimate in zip(weights.T, probabilities, strict=True))
         tokens, base = Lists(counts[0], bounds), (counts[0] + BASE_PSEUDO_COUNT) / base_total
-        return doc_ids, tokens.sizes, tokens.sums(counts[0] > 0), tokens.sums(np.log10(base)), tokens.sums(np.log10(mixed))
+        return doc_ids, tokens.sizes, *map(tokens.sums, (counts[0] > 0, np.log10(base), np.log10(mixed)))
 
     return corpus.map_blocks(score, SCORES).select(
         "doc_id",

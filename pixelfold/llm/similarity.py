@@ -70,7 +70,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with their texts and an ``anchor``: the first member of their largest buckets."""
-    own = entries.groupBy("node").agg(F.expr("collect_list(struct(members, first)) AS own"), F.max("members").alias("most"))
+    buckets = F.expr("collect_list(struct(members, first)) AS own"), F.max("members").alias("most")
+    own = entries.groupBy("node").agg(*buckets)
     anchored = own.selectExpr("node", "array_min(filter(own, bucket -> 4 * bucket.members >= most).first) AS anchor")
     wanted = anchored.join(nodes.drop("buckets", "digest"), "node")
     few = broadcast_if_small(wanted)
@@ -162,7 +163,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY)
     docs = docs.select(whole_text(), document_id()).dropna().withColumn("text_hash", F.xxhash64("text"))
     signed = settle(_signatures(docs, similarity))
     first = F.min(F.struct(F.col("doc_id").alias("node"), "text_hash", "size", "buckets")).alias("first")
-    nodes = settle(signed.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "first.*", "copies"))
+    by_set = signed.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    nodes = settle(by_set.select("digest", "first.*", "copies"))
 
     entries = settle(_shared_buckets(nodes))
     candidates = settle(_candidates(docs, nodes, entries), LARGE_ROWS)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.llm.batches import SLICE_BYTES, PerWorker, document_id, map_slices, whole_text
+from pixelfold.llm.batches import PerWorker, document_id, map_slices, whole_text
 from pixelfold.llm.lists import Lists, bounds_of, ranges
 
 # Who gets a token that overlaps several sections: the first, the last, or the first with most of its characters.
@@ -28,9 +28,9 @@ COUNTS = (
 
 def _disjoint(sections: Iterable[tuple], length: int) -> list[tuple]:
     """Sections as (number, name, start, end) in the order of the text, cut to it and to what earlier ones leave."""
-    given = sorted((start, number, end, name) for number, (name, start, end) in enumerate(sections) if start is not None)
+    given = [(start, number, end, name) for number, (name, start, end) in enumerate(sections) if start is not None]
     result, done = [], 0
-    for start, number, end, name in given:
+    for start, number, end, name in sorted(given):
         start = min(max(start, done), length)
         done = max(start, length if end is None else min(end, length))
         result.append((number, name, start, done))
@@ -99,4 +99,4 @@ def count_section_tokens(
         totals = np.concatenate([counts, outside[rest]]), np.pad(crossing, (0, len(rest))), spans.sizes[owners]
         return doc_ids.take(pa.array(owners)), *described, *totals
 
-    return map_slices(docs.select(*inputs), count_tokens, COUNTS, SLICE_BYTES)
+    return map_slices(docs.select(*inputs), count_tokens, COUNTS)

@@ -161,7 +161,7 @@ class MergeFilter:
     """The transducer that lets through only what BPE's merges give. Its arcs are worked out as they are needed."""
 
     def __init__(self, model: PieceModel):
-        self._spellings = [piece if kind == NORMAL else "" for piece, kind in zip(model.pieces, model.kinds, strict=True)]
+        self._spellings = [piece if model.kinds[label] == NORMAL else "" for label, piece in enumerate(model.pieces)]
         self._scores = dict(zip(self._spellings, model.scores, strict=True))
         self._weight = lru_cache(REMEMBERED_PAIRS)(self._pair_weight)
 

@@ -120,6 +120,5 @@ def test_an_empty_archive(spark, tmp_path):
     warc.write_archive(warc.page_records(local_frame(spark, [], PAGES), F.lit(None)), f"{tmp_path}/empty")
     empty = build_tree(spark, f"{tmp_path}/empty", f"{tmp_path}/empty-tree")
     assert audit(empty, empty).collect() == []
-    assert [row.status for row in audit(tree_of(spark, tmp_path / "one", {"a.warc.gz": members(1)}), empty).collect()] == [
-        "missing"
-    ]
+    one_record = tree_of(spark, tmp_path / "one", {"a.warc.gz": members(1)})
+    assert [row.status for row in audit(one_record, empty).collect()] == ["missing"]

@@ -17,7 +17,8 @@ from tests.llm.corpus import SYLLABLES, documents, odd_documents, odd_rows, pros
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(place, prose(place, 400, lang), lang) for place in range(5) for lang in SYLLABLES]
-    return train_languages(documents(spark, [*rows, (90, "unlabelled", None), (91, "123", "digits"), (92, None, "none")]))
+    rows += [(90, "unlabelled", None), (91, "123", "digits"), (92, None, "none")]
+    return train_languages(documents(spark, rows))
 
 
 def test_held_out_documents_are_named_right(spark, small_dir):

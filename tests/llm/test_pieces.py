@@ -42,8 +42,8 @@ def unigram_model(fallback=True, prefix=True, squeeze=True, rewrites=(), extra=(
     scores = -np.random.default_rng(1).integers(512, 4096, len(entries)) / 512
     pieces = [field(1, p.encode()) + field(2, float(s)) + field(3, kind) for (p, kind), s in zip(entries, scores)]
     rules = SentencePieceNormalizer(norm_map=rewrites).serialized_normalizer_spec() if rewrites else b""
-    specs = field(2, field(3, 1) + field(35, fallback)) + field(3, rules + field(3, prefix) + field(4, squeeze) + field(5, 1))
-    return b"".join(field(1, piece) for piece in pieces) + specs
+    trainer, normaliser = field(3, 1) + field(35, fallback), rules + field(3, prefix) + field(4, squeeze) + field(5, 1)
+    return b"".join(field(1, piece) for piece in pieces) + field(2, trainer) + field(3, normaliser)
 
 
 MODELS = {

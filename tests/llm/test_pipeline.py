@@ -49,7 +49,8 @@ def test_each_stage_acts_on_what_the_last_one_kept_even_if_tasks_die(spark):
 
 def test_the_whole_run_reads_a_folder(spark, tmp_path):
     documents(spark, planted_rows()).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [row[0] for row in CLEAN]
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == [row[0] for row in CLEAN]
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
