@@ -2,9 +2,9 @@
 
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are dealt into *tiles* of bounded size, those of one bucket together where possible. A node is sent to
-   its own tile and to each tile that it shares a bucket with, and there compared on its full set. Pairs exist only
-   as cells of a task's matrix: what leaves a task is a count of links and one edge per node.
+3. Candidates are gathered into *cells*, those of one bucket together where possible, and a cell is cut into *tiles*
+   of bounded size. A node meets the tiles of each cell that it shares a bucket with, and is there compared on its
+   full set. Pairs exist only inside a task's matrix: what leaves it is a count of links and one edge per node.
 4. A group too large for a tile has a *core*: the nodes so near one member that any two of them must be linked. These
    are counted without being compared with each other, so a huge group of close copies takes linear work.
 """
@@ -80,12 +80,13 @@ def _candidates(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFr
 
 
 def _deal_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's ``tile``: its anchor, whether it is of the core around that anchor, and a part of those."""
+    """Each candidate's ``cell``, which is the core around its anchor or the rest, and its ``part``, a tile of that."""
     load = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_docs))
     crowds = candidates.groupBy("anchor").agg(F.sum(load).alias("load")).where("load > 1")
     pivots = candidates.selectExpr("node AS anchor", "text AS pivot").join(crowds, "anchor", "left_semi")
+    seat = "node", "copies", "struct(anchor, core, parts) AS cell", "pmod(xxhash64(node), parts) AS part"
     if crowds.isEmpty():
-        return candidates.selectExpr("node", "copies", "struct(anchor, false AS core, 0L AS part) AS tile")
+        return candidates.selectExpr("*", "false AS core", "1L AS parts").selectExpr(*seat)
 
     def find_core(texts, pivot_texts, node_ids):
         sets, around = (shingle_sets(column, similarity.words) for column in (texts, pivot_texts))
@@ -96,22 +97,17 @@ def _deal_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     core = settle(map_slices(paired.select("text", "pivot", "node"), find_core, "node BIGINT"))
     marked = candidates.drop("text").join(core.withColumn("core", F.lit(True)), "node", "left").fillna({"core": False})
     parts = marked.groupBy("anchor", "core").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
-    return lookup_small(marked, parts, ["anchor", "core"], "left").selectExpr(
-        "node", "copies", "struct(anchor, core, pmod(xxhash64(node), coalesce(parts, 1)) AS part) AS tile"
-    )
+    return lookup_small(marked, parts, ["anchor", "core"], "left").fillna({"parts": 1}).selectExpr(*seat)
 
 
 def _visits(tiled: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per node, the ``others``: the tiles that hold a node which it must be compared with, perhaps its own."""
+    """Per node, the ``others``: the cells that hold a node which it must be compared with, perhaps its own."""
     seated = entries.select("node", "bucket").join(tiled.drop("copies"), "node")
-    spanning = seated.groupBy("bucket").agg(F.collect_set("tile").alias("reach")).where("size(reach) > 1")
-    reached = lookup_small(seated, settle(spanning), ["bucket"], "left").selectExpr(
-        "node",
-        "tile",
-        """filter(coalesce(reach, array(tile)),
-            other -> NOT (tile.core AND other.core AND tile.anchor = other.anchor)) AS others""",
-    )
-    gathered = reached.where("size(others) > 0").groupBy("node", "tile")
+    spanning = seated.groupBy("bucket").agg(F.collect_set("cell").alias("reach")).where("size(reach) > 1")
+    same_core = "cell.core AND other.core AND cell.anchor = other.anchor"
+    others = F.expr(f"filter(coalesce(reach, array(cell)), other -> NOT ({same_core}))")
+    reached = lookup_small(seated, settle(spanning), ["bucket"], "left").withColumn("others", others)
+    gathered = reached.where("size(others) > 0").groupBy("node", "cell", "part")
     return gathered.agg(F.expr("array_distinct(flatten(collect_set(others))) AS others"))
 
 
@@ -128,7 +124,9 @@ def _compare(candidates: DataFrame, visits: DataFrame, similarity: Similarity) -
         counts = np.sum(np.broadcast_to(copies, linked.shape), axis=1, where=linked)
         return layout.table([column[counts > 0] for column in (nodes, counts, nodes[lowest_connected(linked)])])
 
-    sent = candidates.join(visits, "node").withColumn("other", F.explode("others")).selectExpr(
+    by_cell = candidates.join(visits, "node").withColumn("visited", F.explode("others"))
+    tiles = "transform(sequence(0, visited.parts - 1), number -> struct(visited AS cell, number AS part))"
+    sent = by_cell.selectExpr("*", "struct(cell, part) AS tile", f"explode({tiles}) AS other").selectExpr(
         "least(tile, other) AS low",
         "greatest(tile, other) AS high",
         "CASE WHEN tile < other THEN -1 WHEN tile > other THEN 1 ELSE 0 END AS side",
@@ -144,7 +142,7 @@ def _compare(candidates: DataFrame, visits: DataFrame, similarity: Similarity) -
 
 def _within_cores(tiled: DataFrame) -> DataFrame:
     """What ``_compare`` would find between the nodes of each core."""
-    core = tiled.where("tile.core").select("node", "copies", "tile.anchor")
+    core = tiled.where("cell.core").select("node", "copies", "cell.anchor")
     totals = core.groupBy("anchor").agg(F.sum("copies").alias("documents"), F.min("node").alias("root"))
     return lookup_small(core, totals, ["anchor"]).selectExpr("node", "documents - copies AS linked", "root")
 
@@ -189,7 +187,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMI
     name = spare_name(docs, "stays")
     exceptions = jaccard_join(docs, similarity).where("class_id < doc_id OR n_rows > 1")
     exceptions = settle(exceptions.select("doc_id", F.expr("class_id = doc_id").alias(name)))
-    marked = lookup_small(docs, exceptions, ["doc_id"], "left")
+    few = broadcast_if_small(exceptions)
+    marked = docs.join(exceptions if few is None else few, "doc_id", "left")
     columns = [F.col(f"`{column.replace('`', '``')}`") for column in docs.columns]
     single = marked.where(F.col(name).isNull()).select(columns)
     if exceptions.where(F.col(name)).isEmpty():
