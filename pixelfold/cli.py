@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--backbones", help="a pretrained_backbones table to fine-tune; else a small network is trained")
 
     predict = command("predict", _predict, "score a folder or a list of files with a saved network")
-    predict.add_argument("--list", help="headerless CSV file of folder and name, or a test_list table; else all of root")
+    predict.add_argument("--list", help="headerless CSV of folder and name, or a test_list table; else all of root")
     predict.add_argument("--weights", required=True, help="checkpoint, ONNX file, Parquet table or output of train")
     predict.add_argument("--class-names", required=True, help="headered CSV file or Parquet table: label, class_name")
     predict.add_argument("--model", required=True)

@@ -56,7 +56,7 @@ def picture_size(content: str) -> dict[str, Column]:
 
 
 def wrap_levels(height: str, width: str, channels: str, levels: str) -> Column:
-    """Plain levels, blue first, as content that every job reads like a PNG file. Without levels the picture is black."""
+    """Plain levels, blue first, as content that all jobs read like a PNG file. No levels give a black picture."""
 
     def four_bytes(number):
         return f"unhex(lpad(hex({number}), 8, '0'))"

@@ -46,7 +46,7 @@ class Backbone(Network):
     @cached_property
     def _matrices(self) -> list[np.ndarray]:
         """Per layer, a column for each output channel, with the bias last."""
-        parts = np.split(self.stem[0].astype(np.float32), np.cumsum([layer.size for layer in self.layers[:-1]], dtype=int))
+        parts = np.split(self.stem[0].astype(np.float32), np.cumsum([layer.size for layer in self.layers])[:-1])
         return [part.reshape(-1, layer.channels) for part, layer in zip(parts, self.layers, strict=True)]
 
     def prepare(self, squares: np.ndarray) -> np.ndarray:

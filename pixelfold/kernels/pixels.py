@@ -53,7 +53,7 @@ def resize(picture: np.ndarray, size: int, to_grey: bool = False) -> np.ndarray:
     sources, weights = _taps(height, size, 1)
     if height > 2 * size:
         picture, sources = picture[sources.ravel()], np.arange(2 * size).reshape(2, size)
-    picture = grey(picture) if to_grey else picture
+    picture = grey(picture) if to_grey and picture.shape[2] == 3 else picture
     if height == width == size:
         return picture
     channels = picture.shape[2]

@@ -85,7 +85,7 @@ class _Reader:
             at += length + 12
 
     def bands(self, wanted_rows: Callable[[int], np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
-        """Yield filtered lines, after the line above them, and the bytes per pixel. The caller restores them in place."""
+        """Yield filtered lines, after the one above them, and the bytes per pixel. The caller restores the lines."""
         bits, (height, width, _) = CHANNELS[self._colour] * self._depth, self.picture.shape
         if len(plain := b"".join(self._chunks[DECODED_CHUNK])) / (height * width) in (1, 3, 4):
             self.picture[:] = np.frombuffer(plain, np.uint8).reshape(height, width, -1)[..., 2::-1]

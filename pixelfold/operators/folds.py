@@ -92,11 +92,12 @@ def with_places(
     )
 
     def earlier_in(fold):
-        shares = (f"least(greatest(earlier[{k}] - {sum(quota[:fold])}, 0), {quota[fold]})" for k, quota in quotas.items())
+        shares = (f"least(greatest(earlier[{k}] - {sum(own[:fold])}, 0), {own[fold]})" for k, own in quotas.items())
         return total(["0L", *shares])
 
     fold = F.expr(f"{_fold_by_rank(quotas, 'earlier[label]')} AS fold")
-    return counted.select(*samples.columns, "seq", fold, vector_of(map(earlier_in, range(folds))).alias("earlier")), quotas
+    earlier = vector_of(map(earlier_in, range(folds))).alias("earlier")
+    return counted.select(*samples.columns, "seq", fold, earlier), quotas
 
 
 def expand_splits(folded: DataFrame, folds: int = FOLDS) -> DataFrame:

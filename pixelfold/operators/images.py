@@ -54,7 +54,7 @@ def _blocks(contents: pa.Array, sizes: Sequence[int]) -> Iterator[list[bytes | N
 
 
 def _map_decoded(
-    files: DataFrame, kernel: Callable[..., Iterable[tuple]], results: str, arguments: Sequence[str], sizes: Sequence[int]
+    files: DataFrame, kernel: Callable, results: str, arguments: Sequence[str] = (), sizes: Sequence[int] = ()
 ) -> DataFrame:
     kept = [field for field in files.schema if field.name != "content"]
     added = StructType.fromDDL(results).fields
@@ -97,11 +97,19 @@ def map_blocks(
     ``kernel`` gets a list of RGB pictures and a list for each of the ``arguments``, and gives a tuple per picture. If
     it only resizes the pictures, to the given ``sizes``, then just the rows that this reads are held in memory.
     """
-    return _map_decoded(files, lambda found, *rest: kernel([one.picture for one in found], *rest), results, arguments, sizes)
+
+    def on_pictures(found, *columns):
+        return kernel([one.picture for one in found], *columns)
+
+    return _map_decoded(files, on_pictures, results, arguments, sizes)
 
 
 def map_pictures(
-    files: DataFrame, kernel: Callable[..., tuple], results: str, arguments: Sequence[str] = (), sizes: Sequence[int] = ()
+    files: DataFrame,
+    kernel: Callable[..., tuple],
+    results: str,
+    arguments: Sequence[str] = (),
+    sizes: Sequence[int] = (),
 ) -> DataFrame:
     """``map_blocks`` for a kernel that takes one picture at a time."""
     return map_blocks(files, partial(map, kernel), results, arguments, sizes)
@@ -130,7 +138,7 @@ def decoded(image_files: DataFrame) -> DataFrame:
         return ((*picture.shape[:2], complete_rows, picture.tobytes()) for picture, complete_rows in found)
 
     files = spread(with_status(image_files), "file_path")
-    pictures = _map_decoded(files, describe, "height INT, width INT, complete_rows INT, pixels BINARY", (), ())
+    pictures = _map_decoded(files, describe, "height INT, width INT, complete_rows INT, pixels BINARY")
     return pictures.withColumn("status", F.expr("if(complete_rows < height, 'truncated', status)"))
 
 

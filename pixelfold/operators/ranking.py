@@ -77,7 +77,8 @@ def count_earlier(rows: DataFrame, order: Sequence[str | Column], column: str, v
     for part, *found in sorted(sizes.collect()):
         shifts.append((part, so_far.tolist()))
         so_far += found
-    shifted = placed.join(F.broadcast(local_frame(rows.sparkSession, shifts, "_part INT, _shift ARRAY<BIGINT>")), "_part")
+    by_part = local_frame(rows.sparkSession, shifts, "_part INT, _shift ARRAY<BIGINT>")
+    shifted = placed.join(F.broadcast(by_part), "_part")
     counts = [f"_inside[{value}] + _shift[{value}]" for value in range(values)]
     return shifted.select(*rows.columns, F.expr(f"{total(counts)} AS seq"), vector_of(counts).alias("earlier"))
 

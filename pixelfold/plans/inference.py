@@ -93,11 +93,12 @@ def predict_folder(
 ) -> DataFrame:
     """Score the JPEG and PNG files of a folder as they are. Every file gets a row, named by its path in the folder.
 
-    Stores ``scores``, the CSV ``class_names`` in the order of the names, and the files without a picture as ``problems``.
+    Stores ``scores``, the CSV ``class_names`` in name order, and the files without a picture as ``problems``.
     """
     spark, classes = results.spark, network.classes
     files = images.with_status(read_image_folder(spark, folder)).withColumns(picture_size("content"))
-    scored = with_class_names(with_scores(images.with_logits(files, network), activation, classes), class_names, classes)
+    outputs = images.with_logits(files, network)
+    scored = with_class_names(with_scores(outputs, activation, classes), class_names, classes)
     name = F.expr(f"substring(file_path, {len(plain_folder(spark, folder)) + 2})")
     scores = results.replace("scores", scored.withColumn("file_path", name).withColumnRenamed("file_path", "file_name"))
     together(
@@ -214,7 +215,7 @@ def predict_with_views(
     plans = draw_views(recipe, ["file_path"], views, seed, network.input_size)
 
     def score_views(pictures, drawn):
-        seen = (pixels.apply_plan(picture, plan.items()) for picture, own in zip(pictures, drawn) for plan in ({}, *own))
+        seen = (pixels.apply_plan(one, plan.items()) for one, own in zip(pictures, drawn) for plan in ({}, *own))
         outputs = network.logits(network.inputs(seen)).reshape(len(pictures), 1 + views, classes)
         return ((plain, augmented) for plain, *augmented in outputs)
 

@@ -94,7 +94,8 @@ def predict_ensemble_with_member_views(
     networks = load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
     recipes = {network.model: VIEW_RECIPES["random_crop"] for network in networks} | dict(recipes)
     results = Results(spark, output_dir)
-    return inference.predict_with_member_views(file_list, files, networks, recipes, names, results, LIST_ROOT).selectExpr(
+    viewed = inference.predict_with_member_views(file_list, files, networks, recipes, names, results, LIST_ROOT)
+    return viewed.selectExpr(
         "list_row",
         "model",
         "view_no",

@@ -99,7 +99,8 @@ def finetune_saved_networks(
 def train_and_record_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the planned ensemble runs, storing outputs and logs that the validation and log reports can read."""
     planned, starts = read_table(spark, data_dir, "train_runs").where("in_ensemble"), _saved_networks(spark, data_dir)
-    return networks.carry_out_runs(planned, *_on_images(spark, data_dir), starts, Results(spark, output_dir), TRAIN_ROOT)
+    tables, results = _on_images(spark, data_dir), Results(spark, output_dir)
+    return networks.carry_out_runs(planned, *tables, starts, results, TRAIN_ROOT)
 
 
 def train_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,16 @@
 """Small files and listings on any file system that the session is configured for."""
 
+import json
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # A text crosses to the JVM in pieces of this length.
 WRITE_CHARACTERS = 2**21
 
+# How Hadoop reports a file whose writer stopped halfway.
+TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 class Folder:
     """A folder reached through Hadoop's file system API; it need not exist yet."""
@@ -43,6 +49,17 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str):
+        """A file's value, or None if it is missing or half-written."""
+        try:
+            return json.loads(self.read_bytes(name)) if self.exists(name) else None
+        except ValueError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() in TORN_FILE_ERRORS:
+                return None
+            raise
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._system.create(self._at(name), True)
         try:

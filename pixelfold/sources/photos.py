@@ -54,7 +54,7 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name`` inside the folder and the ``size`` of every file. The subfolders of a depth are listed in parallel."""
+    """Every file's ``name`` inside the folder and its ``size``. The subfolders of a depth are listed in parallel."""
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
@@ -76,25 +76,25 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, depths).where("NOT is_folder").drop("is_folder")
 
 
-def _with_whole_jpeg(listing: DataFrame, folder: str) -> DataFrame:
-    """Add whether a file begins and ends as a JPEG does, which takes four of its bytes."""
+def _with_ends(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``ends``: the first two and the last two bytes of each file."""
 
     def sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
 
-        def is_whole(name, size):
+        def ends(name, size):
             try:
                 with system.open_input_file(f"{root}/{name}") as file:
-                    return file.read_at(2, 0) == JPEG_START and file.read_at(2, size - 2) == JPEG_END
+                    return file.read_at(2, 0) + file.read_at(2, size - 2)
             except (FileNotFoundError, PermissionError):
-                return False
+                return b""
 
         for batch in batches:
-            found = [row["size"] >= 4 and is_whole(**row) for row in batch.to_pylist()]
-            yield batch.append_column("whole_jpeg", pa.array(found, pa.bool_()))
+            found = [ends(**row) if row["size"] >= 4 else b"" for row in batch.to_pylist()]
+            yield batch.append_column("ends", pa.array(found, pa.binary()))
 
     dealt = listing.repartition(cores(listing.sparkSession), "name")
-    return materialise(dealt.mapInArrow(sniff, "name STRING, size BIGINT, whole_jpeg BOOLEAN"))
+    return materialise(dealt.mapInArrow(sniff, "name STRING, size BIGINT, ends BINARY"))
 
 
 def _read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -113,10 +113,12 @@ def _read_files(listing: DataFrame, folder: str) -> DataFrame:
                 return None
 
         for row in (row for batch in batches for row in batch.to_pylist()):
-            yield pa.record_batch({"file_path": [f"{folder}/{row['name']}"], "content": pa.array([content(**row)], pa.binary())})
+            data = pa.array([content(**row)], pa.binary())
+            yield pa.record_batch({"file_path": [f"{folder}/{row['name']}"], "content": data})
 
     tasks = max(cores(listing.sparkSession), (listing.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
-    return listing.select("name", "size").repartition(tasks, "name").mapInArrow(read, "file_path STRING, content BINARY")
+    dealt = listing.select("name", "size").repartition(tasks, "name")
+    return dealt.mapInArrow(read, "file_path STRING, content BINARY")
 
 
 def jpeg_size(content: bytes) -> tuple[int, int] | None:
@@ -140,7 +142,8 @@ def jpeg_size(content: bytes) -> tuple[int, int] | None:
 def _image_source(spark: SparkSession, folder: str) -> DataFrame:
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"file:{folder}" if folder.startswith("/") else folder)
     images = spark.read.format("image").option("recursiveFileLookup", True).load(literal).select("image.*")
-    return images.withColumn("origin", F.expr("regexp_replace(url_decode(replace(origin, '+', '%2B')), '^file:/+', '/')"))
+    path = F.regexp_replace(F.expr("url_decode(replace(origin, '+', '%2B'))"), "^file:/+", "/")
+    return images.withColumn("origin", path)
 
 
 def decode_jpegs(files: DataFrame) -> DataFrame:
@@ -148,7 +151,12 @@ def decode_jpegs(files: DataFrame) -> DataFrame:
 
     A cut-off JPEG keeps its size, and is black if nothing of it can be decoded. Other damaged ones get null content.
     """
-    spark = files.sparkSession
+    files, is_jpeg = files.select("file_path", "content"), F.substring("content", 1, 2).eqNullSafe(F.lit(JPEG_START))
+    return files.where(~is_jpeg).union(_decode_copies(files.where(is_jpeg)))
+
+
+def _decode_copies(jpegs: DataFrame) -> DataFrame:
+    spark = jpegs.sparkSession
     staging = plain_folder(spark, scratch_folder(spark))
 
     # A copy's name spells its path and size, so that no join has to move pixels, and a retry rewrites the same file.
@@ -156,7 +164,7 @@ def decode_jpegs(files: DataFrame) -> DataFrame:
         system, root = open_folder(staging)
 
         def stage(file_path, content):
-            if size := jpeg_size(content):
+            if size := jpeg_size(content or b""):
                 spelt = "/".join(part.hex() for part in re.findall(rb"/?[^/]{0,100}", file_path.encode()) if part)
                 height, width = (0, 0) if content.endswith(JPEG_END) else size
                 system.create_dir(f"{root}/{spelt}".rpartition("/")[0])
@@ -168,9 +176,8 @@ def decode_jpegs(files: DataFrame) -> DataFrame:
             staged = [stage(**row.as_py()) for row in batch.to_struct_array()]
             yield batch.select(["file_path"]).append_column("staged", pa.array(staged, pa.bool_()))
 
-    files, is_jpeg = files.select("file_path", "content"), F.substring("content", 1, 2).eqNullSafe(F.lit(JPEG_START))
-    handed = materialise(files.where(is_jpeg).mapInArrow(hand_over, "file_path STRING, staged BOOLEAN"))
-    rest = files.where(~is_jpeg).union(handed.where("NOT staged").selectExpr("file_path", "NULL"))
+    handed = materialise(jpegs.mapInArrow(hand_over, "file_path STRING, staged BOOLEAN"))
+    rest = handed.where("NOT staged").selectExpr("file_path", "binary(NULL) AS content")
     if handed.where("staged").isEmpty():
         return rest
     Folder(spark, f"file:{staging}" if staging.startswith("/") else staging).remove_at_exit()
@@ -183,17 +190,19 @@ def decode_jpegs(files: DataFrame) -> DataFrame:
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth, whatever its name or size. PNG and JPEG files are told by their content."""
     folder = plain_folder(spark, folder)
-    listing = _with_whole_jpeg(_list_files(spark, folder), folder)
-    in_place = F.col("whole_jpeg") & ~F.col("name").rlike(HIDDEN_NAME)
+    listing = _with_ends(_list_files(spark, folder), folder)
+    is_jpeg = F.startswith("ends", F.lit(JPEG_START))
+    in_place = (F.col("ends") == F.lit(JPEG_START + JPEG_END)) & ~F.col("name").rlike(HIDDEN_NAME)
     obstacle = F.col("name").rlike(UNPORTABLE_NAME) | (F.col("size") > MAX_ROW_BYTES)
     mostly_jpeg = listing.select((2 * F.count_if(in_place) > F.count("*")) & (F.count_if(obstacle) == 0)).first()[0]
     paths = listing.where(~in_place).select(F.concat(F.lit(f"{folder}/"), "name").alias("origin"))
     others = broadcast_if_small(paths) if mostly_jpeg else None
+    copied = listing.where(is_jpeg if others is None else is_jpeg & ~in_place)
+    files = _read_files(listing.where(~is_jpeg), folder).union(_decode_copies(_read_files(copied, folder)))
     if others is None:
-        return decode_jpegs(_read_files(listing, folder))
+        return files
     content = F.when(F.col("height") > 0, wrap_levels("height", "width", "nChannels", "data"))
-    decoded = _image_source(spark, folder).join(others, "origin", "left_anti").select("origin", content)
-    return decode_jpegs(_read_files(listing.where(~in_place), folder)).union(decoded)
+    return files.union(_image_source(spark, folder).join(others, "origin", "left_anti").select("origin", content))
 
 
 def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:

@@ -29,8 +29,9 @@ SINK_LOG = "_spark_metadata"
 # The newest writes of a keyed table are merged once a reader would have to go through more than this many.
 MAX_UNMERGED_WRITES = 16
 
-# The groups of a keyed table are hashed to this many buckets. Each file holds a range of them.
+# The groups of a keyed table are hashed to this many buckets. Each file of a write holds a range of them.
 BUCKETS = 2**20
+RANGES_FILE = "_buckets.json"
 
 
 def _covers_from(name: str) -> int:
@@ -107,7 +108,6 @@ class KeyedTable:
 
     def __init__(self, stored: StoredTable, key: Sequence[str], precedence: Sequence[str], group: Sequence[str] = ()):
         self.stored, self.key, self.precedence, self.group = stored, key, precedence, list(group)
-        self._known_ranges = {}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.precedence)
@@ -119,15 +119,15 @@ class KeyedTable:
         return rows.orderBy(self._bucket(), *self.key) if self.group else rows.sortWithinPartitions(*self.key)
 
     def _bucket_ranges(self, path: str) -> list[tuple[str, int, int]]:
-        """Each file of a write with its lowest and highest bucket, worked out when first needed."""
-        if path not in self._known_ranges:
-            files = [name for name in self.stored.folder.names(path.rpartition("/")[2]) if name.endswith(".parquet")]
-            ranges = [(name, 0, BUCKETS) for name in files]
-            if len(files) > 1:
+        """Each file of a write with its lowest and highest bucket. They are worked out once and kept beside it."""
+        folder, write = self.stored.folder, path.rpartition("/")[2]
+        if (ranges := folder.read_json(f"{write}/{RANGES_FILE}")) is None:
+            ranges = [(name, 0, BUCKETS) for name in folder.names(write) if name.endswith(".parquet")]
+            if len(ranges) > 1:
                 by_file = self.stored.load([path]).groupBy("_metadata.file_name")
                 ranges = by_file.agg(F.min(self._bucket()), F.max(self._bucket())).collect()
-            self._known_ranges[path] = [(f"{path}/{name}", low, high) for name, low, high in ranges]
-        return self._known_ranges[path]
+            folder.write_text(f"{write}/{RANGES_FILE}", json.dumps(ranges))
+        return [(f"{path}/{name}", low, high) for name, low, high in ranges]
 
     def exists(self) -> bool:
         return self.stored.exists()
@@ -141,8 +141,7 @@ class KeyedTable:
         """The current rows of the groups that occur in ``changes``, from only the files that hold their buckets."""
         groups, paths = changes.select(self.group).distinct(), self.stored.paths()
         buckets = sorted(changes.select(self._bucket()).distinct().toArrow().column(0).to_pylist())
-        self._known_ranges = {path: self._bucket_ranges(path) for path in paths}
-        ranges = [entry for entries in self._known_ranges.values() for entry in entries]
+        ranges = [entry for path in paths for entry in self._bucket_ranges(path)]
         files = [file for file, low, high in ranges if bisect_left(buckets, low) < bisect_right(buckets, high)]
         nearby = self.stored.load(files) if files else self.stored.load(paths).limit(0)
         return self._winners(nearby.join(groups, self.group, "left_semi"))

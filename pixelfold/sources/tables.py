@@ -49,7 +49,8 @@ STREAM_BYTES_PER_CORE = 256 * 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a folder, which may also be the output folder of a job that stores a table of this name."""
-    recorded = [] if Folder(spark, data_dir).exists(f"{name}.parquet") else StoredTable(spark, f"{data_dir}/{name}").paths()
+    is_input = Folder(spark, data_dir).exists(f"{name}.parquet")
+    recorded = [] if is_input else StoredTable(spark, f"{data_dir}/{name}").paths()
     return spark.read.schema(SCHEMAS[name]).parquet(*recorded or [f"{data_dir}/{name}.parquet"])
 
 

@@ -82,10 +82,13 @@ def _with_bias(row: Row, column: str, name: str, rows: int, columns: int) -> np.
 
 def _checked_layers(row: Row, name: str) -> tuple[tuple[Layer, ...], np.ndarray]:
     layers, parts, side, depth = [], [], row.input_size or 0, 3
-    for place, given in enumerate(row.layers or [None]):
-        layer = given and Layer(depth, given.channels, given.kernel, given.stride, given.padding, given.skip)
-        if not layer or None in layer or min(*layer[:4], layer.padding + 1, side, side + 2 * layer.padding - layer.kernel + 1) < 1:
-            raise ValueError(f"{name}: layer {place} is missing or has impossible sizes")
+    if side < 1 or not row.layers or None in row.layers:
+        raise ValueError(f"{name}: a backbone needs layers and a positive input_size")
+    for place, given in enumerate(row.layers):
+        layer = Layer(depth, given.channels, given.kernel, given.stride, given.padding, given.skip)
+        positive = None not in layer and min(layer.channels, layer.kernel, layer.stride) > 0
+        if not positive or layer.padding < 0 or layer.kernel > side + 2 * layer.padding:
+            raise ValueError(f"{name}: layer {place} has impossible sizes")
         following = (side + 2 * layer.padding - layer.kernel) // layer.stride + 1, layer.channels
         if layer.skip and following != (side, depth):
             raise ValueError(f"{name}: layer {place} adds its input to an output of another shape")

@@ -32,7 +32,12 @@ def train_loss_windows(
     loss = F.when(is_finite("loss"), F.col("loss")).alias("loss")
     windowed = batch_losses.select(*EPOCH, "batch_no", "batch_rows", loss, F.window("logged_at", window))
     steps = windowed.withColumn("window_start", F.col("window.start")).drop("window")
-    totals = {"batches": "count(*)", "samples": "sum(batch_rows)", "bad_batches": "count_if(loss IS NULL)", "loss": "sum(loss)"}
+    totals = {
+        "batches": "count(*)",
+        "samples": "sum(batch_rows)",
+        "bad_batches": "count_if(loss IS NULL)",
+        "loss": "sum(loss)",
+    }
     sums = [F.expr(total).alias(name) for name, total in totals.items()]
     pooled = [F.sum(name).alias(name) for name in totals]
     figures = "batches", "samples", "bad_batches", F.expr("try_divide(loss, batches - bad_batches) AS mean_loss")

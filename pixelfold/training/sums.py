@@ -43,7 +43,7 @@ def sum_over(
 ) -> Sums:
     """Add what ``summarise`` yields for each Arrow batch: inside each of the ``partitions``, then as a tree.
 
-    ``size`` is about the bytes of one set of sums. A task takes in its sets one by one, but the application all at once.
+    ``size`` is about the bytes of one set of sums. A task takes in its sets one by one, the application at once.
     """
     partials = _per_partition(rows, summarise)
     while partitions > FAN_IN or (partitions > 1 and partitions * size > FAN_IN_BYTES):

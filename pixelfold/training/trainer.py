@@ -158,7 +158,8 @@ def _sweep(
     def summarise(batch):
         for block in blocks(batch, largest):
             for index, (config, network) in enumerate(models):
-                found = _training_sums(block, config, network, trained[0]) if trained and trained[0] < config.epochs else {}
+                goes_on = trained and trained[0] < config.epochs
+                found = _training_sums(block, config, network, trained[0]) if goes_on else {}
                 if validated is not None:
                     found |= _validation_sums(block, config, network, validated)
                 yield {(index, name): value for name, value in found.items()}

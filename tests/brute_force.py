@@ -191,8 +191,9 @@ def backbone_features(weights, picture):
     for layer in weights["layers"]:
         kernel, stride, edge = layer["kernel"], layer["stride"], layer["padding"]
         padded = np.pad(values, ((0, 0), (edge, edge), (edge, edge)))
-        filters, corners = np.reshape(layer["weights"], (layer["channels"], -1)), range(0, padded.shape[1] - kernel + 1, stride)
-        sums = [[filters @ padded[:, y : y + kernel, x : x + kernel].ravel() + layer["bias"] for x in corners] for y in corners]
+        corners = range(0, padded.shape[1] - kernel + 1, stride)
+        windows = [[padded[:, y : y + kernel, x : x + kernel].ravel() for x in corners] for y in corners]
+        sums = windows @ np.reshape(layer["weights"], (layer["channels"], -1)).T + layer["bias"]
         values = np.maximum(np.moveaxis(sums, 2, 0) + (values if layer["skip"] else 0), 0)
     return values.mean(axis=(1, 2))
 

@@ -257,5 +257,6 @@ def _backbones(draw):
         weights = [draw.gauss(0, (2 / (inputs * kernel**2)) ** 0.5) for _ in range(channels * inputs * kernel**2)]
         return channels, kernel, *rest, weights, [draw.random() / 4 for _ in range(channels)]
 
-    deep = [layer(3, 4, 4, 3, 0, False), layer(4, 5, 3, 2, 1, False), layer(5, 5, 3, 1, 1, True), layer(5, 6, 2, 2, 0, False)]
+    deep = [layer(3, 4, 4, 3, 0, False), layer(4, 5, 3, 2, 1, False), layer(5, 5, 3, 1, 1, True)]
+    deep.append(layer(5, 6, 2, 2, 0, False))
     return [("deep", 18, 3, 1, 0.4, deep), ("flat", 80, 2, 0, 0.1, [layer(3, 7, 5, 4, 2, False)])]

@@ -3,6 +3,7 @@
 import csv
 import math
 from dataclasses import replace
+from itertools import groupby
 from pathlib import Path
 from statistics import fmean
 
@@ -104,7 +105,8 @@ def test_delivered_lists_get_one_csv_each(spark, data_dir, results):
         for name, line, _, path in sorted(run_sql(READ_FILE_LISTS_SQL, data_dir)[1])
     ]
     assert_same_rows(rows_of(queries.predict_delivered_lists(spark, data_dir, results.path)), expected)
-    assert delivered_csvs(results) == {name: [row[-1] or "" for row in expected if row[0] == name] for name, *_ in expected}
+    by_list = {name: [row[-1] or "" for row in rows] for name, rows in groupby(expected, lambda row: row[0])}
+    assert delivered_csvs(results) == by_list
     assert results.read("quarantine").count() == sum(row[2] == "malformed" for row in expected)
 
 
@@ -226,11 +228,13 @@ def test_each_member_scores_the_views_that_it_reports(spark, request, results, f
             assert row.model == "birch_wide_2"
             view[row.cutout[0] :, row.cutout[1] :][: math.ceil(view.shape[0] / 4), : math.ceil(view.shape[1] / 4)] = 0
         folds = [weights for weights in brute_force.table(data_dir, "model_weights") if weights["model"] == row.model]
-        assert np.allclose(row.view_scores, brute_force.sigmoid([brute_force.logits(f, view) for f in folds]).mean(axis=0))
+        scores = brute_force.sigmoid([brute_force.logits(weights, view) for weights in folds])
+        assert np.allclose(row.view_scores, scores.mean(axis=0))
         by_row.setdefault(row.list_row, {})[row.model, row.view_no] = row.view_scores
 
     assert {key: len(views) for key, views in by_row.items()} == {key: 16 for key in paths if paths[key] in pictures}
-    means, names = {key: np.mean([*views.values()], axis=0) for key, views in by_row.items()}, brute_force.class_names(data_dir)
+    means = {key: np.mean([*views.values()], axis=0) for key, views in by_row.items()}
+    names = brute_force.class_names(data_dir)
     for row in rows:
         assert np.allclose(row.scores, means[row.list_row]) and row.predicted == np.argmax(row.scores)
         assert row.class_name == names.get(row.predicted)

@@ -178,7 +178,8 @@ def test_gradients_match_finite_differences(name, size):
 
 def test_the_gradient_of_every_layer_of_a_deep_network_matches_finite_differences():
     draw = np.random.default_rng(2)
-    layers = Layer(3, 2, 3, 2, 0, False), Layer(2, 3, 3, 2, 1, False), Layer(3, 3, 3, 1, 1, True), Layer(3, 4, 2, 2, 0, False)
+    layers = Layer(3, 2, 3, 2, 0, False), Layer(2, 3, 3, 2, 1, False), Layer(3, 3, 3, 1, 1, True)
+    layers += (Layer(3, 4, 2, 2, 0, False),)
     stem = draw.normal(0.05, 0.3, (1, sum(layer.size for layer in layers))).astype(np.float32)
     network = Backbone("m", 0, 14, stem.astype(float), draw.normal(0, 0.3, (5, 5)), layers)
     photos, labels, kept = noise(2, 14, 14, 3), np.array([1, 3]), np.array([[2.0, 0, 2, 2], [2, 2, 2, 0]])
@@ -186,7 +187,8 @@ def test_the_gradient_of_every_layer_of_a_deep_network_matches_finite_difference
     def total(parameters):
         weights = network.with_parameters(parameters).record()
         pooled = [brute_force.backbone_features(weights, photo) for photo in photos] * kept
-        return sum(brute_force.loss("Label", brute_force.head_logits(weights, own), y) for own, y in zip(pooled, labels))
+        outputs = [brute_force.head_logits(weights, own) for own in pooled]
+        return sum(brute_force.loss("Label", row, label) for row, label in zip(outputs, labels))
 
     features, trace = network.forward(network.inputs(photos))
     loss, slope, _ = loss_terms("Label", network.head_logits(features * kept), labels, 0.4)

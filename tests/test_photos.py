@@ -23,8 +23,8 @@ NOISE = np.random.default_rng(0).integers(0, 256, (64, 48, 3), dtype=np.uint8)
 
 def as_jpeg(spark, levels):
     codecs, streams = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io
-    written = streams.ByteArrayOutputStream()
-    codecs.write(codecs.read(streams.ByteArrayInputStream(brute_force.encode_png(levels, levels.shape[2] - 1))), "jpg", written)
+    content, written = brute_force.encode_png(levels, levels.shape[2] - 1), streams.ByteArrayOutputStream()
+    codecs.write(codecs.read(streams.ByteArrayInputStream(content)), "jpg", written)
     return bytes(written.toByteArray())
 
 
@@ -104,8 +104,9 @@ def test_photos_can_be_imported_into_a_table(spark, tmp_path, camera_files):
 
 def test_every_layer_is_tuned_and_the_best_checkpoint_gives_the_reported_logits(spark, odd_dir, results):
     rows = finetune_pretrained_backbones(spark, odd_dir, results.path).collect()
-    photos = {row["photo_id"]: row for row in brute_force.table(odd_dir, "field_photos")}
-    pictures = {at: found[0] for at, row in photos.items() if (found := brute_force.decode_png(row["content"])) and row["label"] < 5}
+    photos = brute_force.table(odd_dir, "field_photos")
+    labelled = {row["photo_id"]: brute_force.decode_png(row["content"]) for row in photos if row["label"] < 5}
+    pictures = {photo_id: found[0] for photo_id, found in labelled.items() if found}
     assert results.read("quarantine").count() == len(photos) - len(pictures)
     assert len({(row.photo_id, row.fold) for row in rows}) == len(pictures)
     for pretrained in brute_force.table(odd_dir, "pretrained_backbones"):
@@ -124,8 +125,10 @@ def test_every_layer_is_tuned_and_the_best_checkpoint_gives_the_reported_logits(
                 assert np.allclose(row.start_features, untuned, atol=1e-4)
             if max(scores):
                 best, row = json.loads(max(log.parent.glob("best_score*")).read_text()), held_out[0]
-                assert np.allclose(row.epoch_logits[row.best_epoch], brute_force.logits(best, pictures[row.photo_id]), atol=1e-3)
-                assert not any(np.allclose(a["weights"], b["weights"]) for a, b in zip(best["layers"], pretrained["layers"]))
+                logits = brute_force.logits(best, pictures[row.photo_id])
+                assert np.allclose(row.epoch_logits[row.best_epoch], logits, atol=1e-3)
+                for tuned, before in zip(best["layers"], pretrained["layers"], strict=True):
+                    assert not np.allclose(tuned["weights"], before["weights"])
     assert sorted(finetune_pretrained_backbones(spark, odd_dir, results.path).collect()) == sorted(rows)
 
 
@@ -146,10 +149,12 @@ def test_from_a_folder_of_jpeg_files_to_a_tuned_backbone_and_its_predictions(spa
     colours = [as_jpeg(spark, np.roll(ORANGE, shift, axis=2)) for shift in range(3)]
     write_folder(tmp_path / "photos", {f"{'_' * (at < 3)}{at}.jpg": colours[at % 3] for at in range(9)})
     manifest = "image_id,label\n" + "".join(f"{'_' * (at < 3)}{at}.jpg,{at % 3}\n" for at in range(9))
-    texts = {"train.csv": manifest, "names.csv": "label,class_name\n0,a\n1,b\n2,c\n", "config.json": '{"folds": 3, "epochs": 2}'}
+    names, options = "label,class_name\n0,a\n1,b\n2,c\n", '{"folds": 3, "epochs": 2}'
+    texts = {"train.csv": manifest, "names.csv": names, "config.json": options}
+    backbones = f"{odd_dir}/pretrained_backbones.parquet"
     write_folder(tmp_path, {name: text.encode() for name, text in texts.items()})
     for command in (
-        f"train --manifest ~/train.csv --config ~/config.json --backbones {odd_dir}/pretrained_backbones.parquet --output ~/model",
+        f"train --manifest ~/train.csv --config ~/config.json --backbones {backbones} --output ~/model",
         "predict --weights ~/model --model flat --class-names ~/names.csv --output ~/out",
     ):
         main(f"{command} --root ~/photos".replace("~", str(tmp_path)).split())

@@ -74,7 +74,8 @@ def plans_of_job(spark, monkeypatch):
         spark.range(1).collect()
         before = newest_id()
         job()
-        texts = (store.execution(number).get().physicalPlanDescription() for number in range(before + 1, newest_id() + 1))
+        numbers = range(before + 1, newest_id() + 1)
+        texts = (store.execution(number).get().physicalPlanDescription() for number in numbers)
         return [text for text in texts if "content" in text]
 
     return run
@@ -83,9 +84,13 @@ def plans_of_job(spark, monkeypatch):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     ("job", "repeats"),
-    [(tensors.training_batches, 1000), (tensors.validation_batches, 0), (partial(networks.cross_validate, config={"epochs": 1}), 1000)],
+    [
+        (tensors.training_batches, 1000),
+        (tensors.validation_batches, 0),
+        (partial(networks.cross_validate, config={"epochs": 1}), 1000),
+    ],
 )
-def test_jobs_that_resize_first_read_image_bytes_once_and_shuffle_none(spark, odd_dir, results, plans_of_job, job, repeats):
+def test_resizing_first_reads_image_bytes_once_and_shuffles_none(spark, odd_dir, results, plans_of_job, job, repeats):
     manifest, files = read_tables(spark, odd_dir, "train_manifest", "image_files")
     manifest = manifest.union(spark.range(repeats).selectExpr("id + 5000", "'p3.png'", "2"))
     (plan,) = plans_of_job(lambda: job(manifest, files, results, TRAIN_ROOT))
@@ -100,7 +105,7 @@ def test_with_a_bucketed_table_only_the_samples_move_when_the_crop_comes_first(s
     files.write.bucketBy(4, "file_path").saveAsTable("bucketed_files", path=f"{results.path}/files")
     job = partial(tensors.training_batches, results=results, root=TRAIN_ROOT, recipe=TRAINING_RECIPES["area_crop"])
     plans = plans_of_job(lambda: job(manifest, spark.table("bucketed_files")))
-    assert plans and not any("content" in columns for plan in plans for columns in re.findall(r"Exchange\nInput .*", plan))
+    assert plans and not any("content" in columns for columns in re.findall(r"Exchange\nInput .*", "".join(plans)))
     assert sorted(results.read("batches").collect()) == sorted(job(manifest, files).collect())
 
 

@@ -4,7 +4,7 @@ import json
 import math
 import re
 from dataclasses import replace
-from itertools import groupby
+from itertools import batched, groupby
 from pathlib import Path
 from statistics import fmean
 
@@ -157,7 +157,8 @@ def assert_reports_agree_with_the_logs(spark, rows, results):
 def test_recorded_runs_are_input_for_the_reports(spark, small_dir, results):
     rows = queries.train_and_record_runs(spark, small_dir, results.path).collect()
     planned = {run["run_id"]: run for run in brute_force.table(small_dir, "train_runs") if run["in_ensemble"]}
-    assert {row[:2] for row in rows} == {(run_id, epoch) for run_id, run in planned.items() for epoch in range(run["epochs"])}
+    epochs = {(run_id, epoch) for run_id, run in planned.items() for epoch in range(run["epochs"])}
+    assert {row[:2] for row in rows} == epochs
     places = {(planned[row.run_id]["fold"], row.sample_no, row.row_id, row.label) for row in rows}
     assert sorted(place[2:] for place in places) == [sample[:2] for sample in brute_force.image_samples(small_dir)]
     for _, own in groupby(sorted(places), lambda place: place[0]):
@@ -174,7 +175,8 @@ def test_runs_that_cannot_be_carried_out_are_reported(spark, tmp_path, results):
     def run(run_id, model="alder_net", epochs=2, losses=("SCE", "BTLL", 1), backend="pil"):
         return run_id, "a/b", model, 0, True, odd_tables.START, epochs, *losses, 0.2, backend, "SGD", "Cosine"
 
-    runs = [run(1), run(2, epochs=1, losses=("Label", "junk", None)), run(3, "probe"), run(4, epochs=0), run(5, backend="")]
+    runs = [run(1), run(2, epochs=1, losses=("Label", "junk", None))]
+    runs += [run(3, "probe"), run(4, epochs=0), run(5, backend="")]
     data_dir = odd_tables.write_tables(tmp_path / "data", odd_tables.build() | {"train_runs": runs})
     rows = queries.train_and_record_runs(spark, data_dir, results.path).collect()
     assert {row[:2] for row in rows} == {(1, 0), (1, 1), (2, 0)} and len({row[:3] for row in rows}) == len(rows)
@@ -267,7 +269,8 @@ def test_cross_entropy_heads_reach_the_exact_minimiser(spark, small_dir, results
         assert np.allclose([row.probs for row in own], exact, atol=2e-3)
         assert report[fold].macro_f1 == pytest.approx(held_out_f1(own))
         assert report[fold].accuracy == pytest.approx(fmean(row.predicted == row.label for row in own))
-        assert report[fold].val_loss == pytest.approx(fmean(-math.log(row.probs[row.label]) for row in own))
+        losses = (-math.log(row.probs[row.label]) for row in own)
+        assert report[fold].val_loss == pytest.approx(fmean(map(fmean, batched(losses, 32))))
     assert held_out_f1(rows) >= 0.7
 
 
