@@ -4,7 +4,8 @@ Token ids travel between operators as BINARY: little-endian unsigned 32-bit inte
 """
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +15,37 @@ from tokenizers import Tokenizer
 
 from pixelfold.llm.batches import PerWorker, document_id, map_slices, row_function, whole_text
 from pixelfold.llm.lists import Lists, bounds_of
-from pixelfold.llm.words import code_points, hash_rows, number_distinct
+from pixelfold.llm.words import byte_class, code_points, hash_rows, in_class, number_distinct
 from pixelfold.sources.files import Folder
 
 ID_TYPE = np.dtype("<u4")
 
 # The most bytes of a vocabulary file, which is broadcast, and of the words that one worker remembers.
 MAX_FILE_BYTES = 2**26
-MEMO_BYTES = 2**26
+MEMO_BYTES = 80 * 2**20
 
-# The first UTF-8 bytes of all white space beyond ASCII, and the last byte of U+2581, which may stand for a space.
-SPACE_FIRST_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
-MARKER_LAST_BYTE = 0x81
+# The UTF-8 of everything that a tokenizer may take for white space, including U+180E and the marker U+2581.
+SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace() or point in (0x180E, 0x2581)]
+
+ASCII_LETTERS, CLAUSE_MARKS = byte_class(string.ascii_letters), byte_class(".,;:!?")
 
 # A tokenizer that encodes these alike whole and word by word is taken to look no further than a word.
-PROBES = ("It's one of the  1,234 words\n\nof a line , . é ß 中 文 12 34 !", " in the\t end ")
+PROBES = (
+    "It's one of the  1,234 words\n\nof a line , . é ß 中 文 12 34 !",
+    " in the\t end ",
+    "Yes, it is.\nThe U.S. said: why? No; see www.example.com, e.g. this!\nand\nso...",
+)
+
+
+def _solid_pairs(spaces: Iterable[bytes]) -> np.ndarray:
+    """For any two bytes, whether none of the spaces can begin with them."""
+    solid = np.ones((256, 256), bool)
+    for space in spaces:
+        solid[*space[:2]] = False
+    return solid
+
+
+STARTS_SOLID, ENDS_SOLID = _solid_pairs(SPACES), _solid_pairs(space[::-1] for space in SPACES)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,14 +62,22 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return folder.read_bytes(name)
 
 
-def cut_at_spaces(texts: Lists) -> tuple[Lists, np.ndarray]:
-    """Cut texts before each space that surely stands alone. Returns the parts and their bounds by text."""
+def cut_into_words(texts: Lists, *, at_punctuation: bool = False) -> tuple[Lists, np.ndarray]:
+    """Cut texts before each space that surely stands alone. Returns the parts and their bounds by text.
+
+    ``at_punctuation`` also cuts after such a line feed, and between an ASCII letter and a mark that ends a clause.
+    """
     data = texts.values
-    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-    before, after = data[spaces - 1], data[spaces + 1]
-    alone = (before > ord(" ")) & (before != MARKER_LAST_BYTE) & (after > ord(" ")) & ~np.isin(after, SPACE_FIRST_BYTES)
+
+    def lone(character):
+        at = np.flatnonzero(data[2:-2] == ord(character)) + 2
+        return at[ENDS_SOLID[data[at - 1], data[at - 2]] & STARTS_SOLID[data[at + 1], data[at + 2]]]
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[alone]] = is_cut[texts.bounds] = True
+    is_cut[lone(" ")] = is_cut[texts.bounds] = True
+    if at_punctuation:
+        marks = np.flatnonzero(in_class(data[1:], CLAUSE_MARKS)) + 1
+        is_cut[marks[in_class(data[marks - 1], ASCII_LETTERS)]] = is_cut[lone("\n") + 1] = True
     cuts = np.flatnonzero(is_cut)
     return Lists(data, cuts), np.searchsorted(cuts, texts.bounds)
 
@@ -113,9 +138,9 @@ class LoadedTokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._word_ids, self._word_spans = WordMemo(self._plain_ids), WordMemo(self._plain_spans)
-        probes = pa.array(PROBES)
-        by_word = (*self._ids_by_word(probes), *self._spans_by_word(probes))
-        self.by_word = all(map(np.array_equal, by_word, (*self._plain_ids(PROBES), *self._plain_spans(PROBES))))
+        probes = [*PROBES, *(f"a {added} b" for added in self._tokenizer.get_added_tokens_decoder().values())]
+        by_word = (*self._ids_by_word(pa.array(probes)), *self._spans_by_word(pa.array(probes)))
+        self.by_word = all(map(np.array_equal, by_word, (*self._plain_ids(probes), *self._plain_spans(probes))))
 
     def _plain_ids(self, texts: list[str]) -> Lists:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -127,11 +152,11 @@ class LoadedTokenizer:
         return Lists(edges.values.reshape(-1, 2), edges.bounds // 2)
 
     def _ids_by_word(self, texts: pa.Array) -> Lists:
-        words, by_text = cut_at_spaces(Lists.from_arrow(texts))
+        words, by_text = cut_into_words(Lists.from_arrow(texts), at_punctuation=True)
         return self._word_ids(words).merged(by_text)
 
     def _spans_by_word(self, texts: pa.Array) -> Lists:
-        words, by_text = cut_at_spaces(Lists.from_arrow(texts))
+        words, by_text = cut_into_words(Lists.from_arrow(texts), at_punctuation=True)
         spans, offsets = self._word_spans(words), bounds_of(code_points(words))
         in_text = (offsets[:-1] - np.repeat(offsets[by_text[:-1]], np.diff(by_text))).astype(np.int32)
         return Lists(spans.values + np.repeat(in_text, 2 * spans.sizes).reshape(-1, 2), spans.bounds[by_text])

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceNormalizer
 
 from pixelfold.llm.lists import Lists, bounds_of, run_bounds
-from pixelfold.llm.tokens import WordMemo, cut_at_spaces
+from pixelfold.llm.tokens import WordMemo, cut_into_words
 
 SPACE_MARKER = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -259,7 +259,7 @@ class PieceTransducer:
         normalised = self._normaliser(texts)
         if self._words is None:
             return self._shortest_paths(normalised.to_pylist())
-        words, by_text = cut_at_spaces(Lists.from_arrow(normalised))
+        words, by_text = cut_into_words(Lists.from_arrow(normalised))
         return self._words(words).merged(by_text)
 
     def decode(self, ids: Lists) -> pa.Array:

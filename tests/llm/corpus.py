@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "same line\n" * 40,
 ]
 
-awkward_texts = st.text(st.sampled_from("  ab\n\tAe'st1.▁é 　́中🙂"), max_size=40) | st.text(max_size=20)
+awkward_texts = st.text(st.sampled_from("  ab\n\tAe'st1.,!▁é 　́中🙂"), max_size=40) | st.text(max_size=20)
 
 
 def words_of(text):
