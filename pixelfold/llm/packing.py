@@ -23,7 +23,7 @@ PIECES = "sequence_id BIGINT, offset BIGINT, doc_id BIGINT, start BIGINT, length
 SERIAL_BITS = 32
 
 # One task merges the leftovers of this many partitions.
-MERGE_FAN_IN = 32
+MERGE_FAN_IN = 4
 
 
 class Piece(NamedTuple):
