@@ -38,7 +38,10 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 FALLBACK_PENALTY = 10.0
 
-REMEMBERED_PAIRS = 2**18
+REMEMBERED_PAIRS = 2**17
+
+# Fewer arcs than this, as in the rest of one endless word, are relaxed faster one by one.
+WIDE_LAYER_ARCS = 32
 
 
 @dataclass(frozen=True)
@@ -163,10 +166,10 @@ class MergeFilter:
     def __init__(self, model: PieceModel):
         self._spellings = [piece if model.kinds[label] == NORMAL else "" for label, piece in enumerate(model.pieces)]
         self._scores = dict(zip(self._spellings, model.scores, strict=True))
-        self._weight = lru_cache(REMEMBERED_PAIRS)(self._pair_weight)
+        self.weight = lru_cache(REMEMBERED_PAIRS)(self._pair_weight)
 
-    def _pair_weight(self, pair: int) -> float:
-        wanted = [spelling for piece in divmod(pair, len(self._spellings)) if (spelling := self._spellings[piece])]
+    def _pair_weight(self, previous: int, piece: int) -> float:
+        wanted = [spelling for label in (previous, piece) if (spelling := self._spellings[label])]
         symbols, never = list("".join(wanted)), -np.inf
         while len(symbols) > 1:
             scores = [self._scores.get(left + right, never) for left, right in pairwise(symbols)]
@@ -178,7 +181,8 @@ class MergeFilter:
 
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         numbers, pairs = pd.factorize(previous * len(self._spellings) + pieces)
-        return np.fromiter(map(self._weight, pairs.tolist()), float, len(pairs))[numbers]
+        previous, pieces = np.divmod(pairs, len(self._spellings))
+        return np.fromiter(map(self.weight, previous.tolist(), pieces.tolist()), float, len(pairs))[numbers]
 
 
 class PieceTransducer:
@@ -214,31 +218,49 @@ class PieceTransducer:
         return np.concatenate([starts, gaps]), np.concatenate([ends, gaps + 1]), np.concatenate([labels, fallbacks])
 
     def _shortest_paths(self, texts: list[str]) -> Lists:
-        """Relax the arcs of all lattices together, in topological order. Of equal paths the earliest arc wins."""
+        """The labels on each text's shortest path. Where no arc passes over, all paths meet and the search restarts."""
         inputs = _characters([text.replace(" ", SPACE_MARKER) for text in texts])
-        depths = np.arange(len(inputs.values)) - np.repeat(inputs.bounds[:-1], inputs.sizes)
-        depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
-        all_starts, all_ends, all_labels = self._lattice(inputs.values)
-        order = np.argsort(depths[all_starts], kind="stable")
-        distances = np.where(depths == 0, 0.0, np.inf)
-        came_by, came_from = np.full(len(depths), self._unknown), np.zeros(len(depths), np.int64)
-        for low, high in pairwise(run_bounds(depths[all_starts[order]])):
-            arcs = order[low:high]
-            starts, ends, labels = all_starts[arcs], all_ends[arcs], all_labels[arcs]
-            reached = distances[starts] + self._weights[labels]
+        starts, ends, labels = self._lattice(inputs.values)
+        places, passed = np.arange(len(inputs.values)), np.zeros(len(inputs.values), np.int64)
+        np.maximum.at(passed, starts + 1, ends)
+        furthest = np.maximum.accumulate(passed)
+        depths = places - np.maximum.accumulate(np.where(furthest <= places, places, 0))
+        arc_depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[starts]
+        order = np.argsort(arc_depths, kind="stable")
+        starts, ends, labels = starts[order], ends[order], labels[order]
+        came_by, came_from = self._relax(len(places), run_bounds(arc_depths[order]), starts, ends, labels)
+
+        on_path, states = np.zeros(len(places), bool), np.flatnonzero(furthest[1:] == places[1:]) + 1
+        while len(states):
+            on_path[states] = True
+            states = came_from[states]
+            states = states[depths[states] > 0]
+        paths = Lists(came_by.astype(np.int32), inputs.bounds).keep(on_path)
+        return self._spell_unknown(paths, inputs.values[np.flatnonzero(on_path) - 1])
+
+    def _relax(self, states: int, layers: np.ndarray, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The label and start of the best arc into each state; of equal ones the earliest wins.
+
+        The arcs come in topological ``layers``, within which no two share an end. A prefix has only one encoding by
+        merges, so each place is reached in a single state of the filter: the label of its best arc.
+        """
+        distances, came_by, came_from = np.full(states, np.inf), np.full(states, self._unknown), np.zeros(states, int)
+        done = 0
+        for low, high in pairwise(layers):
+            if low and high - low < WIDE_LAYER_ARCS:
+                break
+            (starts, ends, labels), done = (column[low:high] for column in arcs), high
+            reached = self._weights[labels] + (distances[starts] if low else 0)
             better = np.flatnonzero(reached < distances[ends])
             if self._filter:
-                # A prefix has one encoding, so each place is reached in a single state of the filter.
                 better = better[self._filter.weights(came_by[starts[better]], labels[better]) == 0]
             ends = ends[better]
             distances[ends], came_by[ends], came_from[ends] = reached[better], labels[better], starts[better]
-
-        on_path, states = np.zeros(len(depths), bool), inputs.bounds[1:] - 1
-        while len(states := states[depths[states] > 0]):
-            on_path[states] = True
-            states = came_from[states]
-        paths = Lists(came_by.astype(np.int32), inputs.bounds).keep(on_path)
-        return self._spell_unknown(paths, inputs.values[np.flatnonzero(on_path) - 1])
+        for start, end, label in zip(*(memoryview(column[done:]) for column in arcs), strict=True):
+            reached = distances[start] + self._weights[label]
+            if reached < distances[end] and not (self._filter and self._filter.weight(int(came_by[start]), label)):
+                distances[end], came_by[end], came_from[end] = reached, label, start
+        return came_by, came_from
 
     def _spell_unknown(self, paths: Lists, last_characters: np.ndarray) -> Lists:
         """Put out the UTF-8 bytes of each fallback arc or, in a model without bytes, one unknown id per run."""

@@ -1,5 +1,6 @@
 """The transducer against the sentencepiece library, and by round trips."""
 
+import random
 import struct
 from pathlib import Path
 
@@ -75,6 +76,13 @@ def test_any_ids_decode_as_in_the_library(both, rows):
     assert transducer.decode(Lists.of(rows, np.int32)).to_pylist() == [library.decode(row) or "" for row in rows]
 
 
+def test_very_long_texts_without_a_space():
+    content, draw = MODELS["published merges"](), random.Random(0)
+    texts = ["a" * 100_000, "".join(draw.choices("中文字符。", k=300_000)), draw.randbytes(100_000).hex()]
+    found = PieceTransducer(parse_model(content)).encode(pa.array(texts))
+    assert found.to_array().to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_user_defined_pieces_are_refused():
     with pytest.raises(ValueError, match="user-defined"):
         parse_model(unigram_model(extra=["<mask>"], extra_kind=4))
