@@ -81,7 +81,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFr
 
 def _deal_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each candidate's ``cell``, which is the core around its anchor or the rest, and its ``part``, a tile of that."""
-    load = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_docs))
+    load = F.least(F.lit(1), F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_docs)))
     crowds = candidates.groupBy("anchor").agg(F.sum(load).alias("load")).where("load > 1")
     pivots = candidates.selectExpr("node AS anchor", "text AS pivot").join(crowds, "anchor", "left_semi")
     seat = "node", "copies", "struct(anchor, core, parts) AS cell", "pmod(xxhash64(node), parts) AS part"
