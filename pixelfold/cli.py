@@ -17,7 +17,7 @@ from pixelfold.sources.lists import file_list_source
 from pixelfold.sources.photos import image_source, import_photos
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
-from pixelfold.sources.weights import load_network, weights_source
+from pixelfold.sources.weights import load_backbones, load_network, weights_source
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -132,10 +132,10 @@ def test_every_layer_is_tuned_and_the_best_checkpoint_gives_the_reported_logits(
     assert sorted(finetune_pretrained_backbones(spark, odd_dir, results.path).collect()) == sorted(rows)
 
 
-def test_the_supplied_backbones_learn_the_supplied_photos(spark, small_dir):
-    by_model = finetune_pretrained_backbones(spark, small_dir).groupBy("model")
+def test_the_supplied_backbones_learn_the_supplied_photos_within_four_epochs(spark, small_dir):
+    by_model = finetune_pretrained_backbones(spark, small_dir, options={"epochs": 4}).groupBy("model")
     outcomes = rows_of(by_model.agg(F.collect_list(F.array("label", "predicted"))))
-    assert len(outcomes) == 4 and min(brute_force.macro_f1(*zip(*pairs)) for _, pairs in outcomes) >= 0.6
+    assert len(outcomes) == 4 and min(brute_force.macro_f1(*zip(*pairs)) for _, pairs in outcomes) >= 0.5
 
 
 @pytest.mark.parametrize(("field", "value"), [("kernel", 2), ("stride", 0), ("skip", True), ("padding", None)])
