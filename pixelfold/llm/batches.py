@@ -16,6 +16,9 @@ from pixelfold.runtime import materialise, session_setting
 # A kernel's temporary arrays take some tens of times its input. Only a single larger row makes a slice much larger.
 SLICE_BYTES = 2**21
 
+# The JVM and a worker each hold a few copies of a batch outside the heap, and Spark's own limit is 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,8 +55,15 @@ class Layout:
         return pa.Table.from_arrays(list(columns), schema=self._arrow)
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Results are computed later, so the setting must stay. A session that has its own keeps it."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def map_partitions(rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable], ddl: str) -> DataFrame:
     """``mapInArrow`` for a kernel that yields plain sequences of columns."""
+    _ask_for_small_batches(rows.sparkSession)
     layout = Layout(ddl)
     return rows.mapInArrow(lambda batches: map(layout.batch, kernel(batches)), layout.schema)
 
@@ -65,6 +75,7 @@ def map_slices(rows: DataFrame, kernel: Callable[..., Sequence], ddl: str, max_b
 
 def row_function(kernel: Callable[..., Sequence], ddl: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that gives one struct per row. The rows' other columns stay in the JVM."""
+    _ask_for_small_batches(SparkSession.active())
     layout = Layout(ddl)
 
     def evaluate(*columns: pa.Array) -> pa.Array:

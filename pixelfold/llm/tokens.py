@@ -22,7 +22,10 @@ ID_TYPE = np.dtype("<u4")
 
 # The most bytes of a vocabulary file, which is broadcast, and of the words that one worker remembers.
 MAX_FILE_BYTES = 2**26
-MEMO_BYTES = 80 * 2**20
+MEMO_BYTES = 72 * 2**20
+
+# A tokenizer takes about a kilobyte for each word of a call.
+CALL_WORDS = 2**13
 
 # The UTF-8 of everything that a tokenizer may take for white space, including U+180E and the marker U+2581.
 SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace() or point in (0x180E, 0x2581)]
@@ -86,6 +89,24 @@ def _strings(words: pa.Array) -> list[str]:
     return words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
+class _Shelf:
+    """Rows that grow in place. Their buffers take memory only as they fill, and give all of it back."""
+
+    def __init__(self, like: np.ndarray):
+        self._values = np.empty((MEMO_BYTES // like.itemsize, *like.shape[1:]), like.dtype)
+        self._bounds = np.zeros(MEMO_BYTES // 8, np.int64)
+        self.rows = Lists(self._values[:0], self._bounds[:1])
+
+    def add(self, more: Lists) -> None:
+        size, count = map(len, self.rows)
+        end, last = size + len(more.values), count + more.n_rows
+        if end > len(self._values) or last > len(self._bounds):
+            self.rows = self.rows.extended(more)
+        else:
+            self._values[size:end], self._bounds[count:last] = more.values, more.bounds[1:] + size
+            self.rows = Lists(self._values[:end], self._bounds[:last])
+
+
 class WordMemo:
     """Remembers what a function gave for each word, within ``MEMO_BYTES``. Results never depend on what it holds."""
 
@@ -95,7 +116,7 @@ class WordMemo:
 
     def _forget(self) -> None:
         self._hashes, self._slots = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._words, self._results = pa.array([], pa.large_binary()), self._function([])
+        self._words, self._results = _Shelf(np.empty(0, np.uint8)), _Shelf(self._function([]).values)
 
     def _find(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
         """The slots of distinct words, given in the order of their hashes. New words are worked out and added."""
@@ -104,27 +125,27 @@ class WordMemo:
         known[known] = self._hashes[places[known]] == hashes[known]
         new = np.flatnonzero(~known)
         slots = np.empty(len(hashes), np.int32)
-        slots[known], slots[new] = self._slots[places[known]], len(self._words) + np.arange(len(new))
-        added = words.take(new)
-        self._results, self._words, self._hashes, self._slots = (
-            self._results.extended(self._function(_strings(added))),
-            pa.concat_arrays([self._words, added]),
-            np.insert(self._hashes, places[new], hashes[new]),
-            np.insert(self._slots, places[new], slots[new]),
-        )
+        slots[known], slots[new] = self._slots[places[known]], self._words.rows.n_rows + np.arange(len(new))
+        for start in range(0, len(new), CALL_WORDS):
+            added = words.take(new[start : start + CALL_WORDS])
+            self._results.add(self._function(_strings(added)))
+            self._words.add(Lists.from_arrow(added))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._slots = np.insert(self._slots, places[new], slots[new])
         return slots
 
     def __call__(self, words: Lists) -> Lists:
-        if sum(part.nbytes for part in (self._hashes, self._slots, self._words, *self._results)) > MEMO_BYTES:
+        held = self._hashes, self._slots, *self._words.rows, *self._results.rows
+        if sum(array.nbytes for array in held) > MEMO_BYTES:
             self._forget()
         hashes, spelt = hash_rows(words), words.to_binary()
         numbers, examples = number_distinct(hashes)
         distinct, order = spelt.take(examples), np.argsort(hashes[examples])
         slots = np.empty(len(examples), np.int64)
         slots[order] = self._find(hashes[examples[order]], distinct.take(order))
-        if not (self._words.take(slots).equals(distinct) and distinct.take(numbers).equals(spelt)):
+        if not (self._words.rows.to_binary().take(slots).equals(distinct) and distinct.take(numbers).equals(spelt)):
             return self._function(_strings(spelt))
-        return self._results.take(slots).take(numbers)
+        return self._results.rows.take(slots).take(numbers)
 
 
 class LoadedTokenizer:
