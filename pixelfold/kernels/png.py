@@ -26,6 +26,9 @@ DECODED_CHUNK = b"bgRa"
 # A picture is inflated and restored in bands of rows of about this size.
 BAND_BYTES = 2**24
 
+# Pictures are restored together if their sides are below this or within a factor of two.
+THUMBNAIL_SIDE = 32
+
 
 class Decoded(NamedTuple):
     """The height x width x 3 RGB levels, and the number of rows from the top that the bytes fully yield."""
@@ -50,7 +53,8 @@ def decode_all(contents: Sequence[bytes], wanted_rows: Callable[[int], np.ndarra
         for bands in waiting:
             if band := next(bands, None):
                 lines, step = band
-                alike[step, *(side.bit_length() for side in lines.shape)].append(lines)
+                sides = len(lines), lines.shape[1] // step
+                alike[step, *((side // THUMBNAIL_SIDE).bit_length() for side in sides)].append(lines)
                 unfinished.append(bands)
         for (step, *_), stack in alike.items():
             _unfilter(stack, step)
@@ -85,13 +89,17 @@ class _Reader:
             at += length + 12
 
     def bands(self, wanted_rows: Callable[[int], np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
-        """Yield filtered lines, after the one above them, and the bytes per pixel. The caller restores the lines."""
+        """Fill the picture band by band.
+
+        Lines that are slow to restore alone are yielded, after the line above them and with their bytes per pixel,
+        for the caller to restore in place.
+        """
         bits, (height, width, _) = CHANNELS[self._colour] * self._depth, self.picture.shape
         if len(plain := b"".join(self._chunks[DECODED_CHUNK])) / (height * width) in (1, 3, 4):
             self.picture[:] = np.frombuffer(plain, np.uint8).reshape(height, width, -1)[..., 2::-1]
             self.complete_rows = height
             return
-        pieces, ready = _inflate(b"".join(self._chunks[b"IDAT"])), bytearray()
+        pieces, ready, step = _inflate(b"".join(self._chunks[b"IDAT"])), bytearray(), max(1, bits // 8)
         for top, left, down, across in PASSES if self._interlaced else [(0, 0, 1, 1)]:
             target = self.picture[top::down, left::across]
             rows, columns, _ = target.shape
@@ -103,12 +111,15 @@ class _Reader:
                     ready += piece
                 lines = np.frombuffer(above + ready[: min(size, len(ready) // stride * stride)], np.uint8)
                 lines, ready = lines.reshape(-1, stride), ready[size:]
-                if lines[:, 0].max() > PAETH:
+                if (hardest := max(lines[:, 0].tobytes())) > PAETH:
                     lines = lines[: np.argmax(lines[:, 0] > PAETH)]
-                yield lines, max(1, bits // 8)
+                if hardest <= UP:
+                    _unfilter_rows(lines, step)
+                else:
+                    yield lines, step
                 end = start + len(lines) - 1
-                own = wanted[(wanted >= start) & (wanted < end)]
-                target[own] = self._levels(lines[own + (1 - start), 1:], columns)
+                own = slice(None) if len(wanted) == rows else wanted[(wanted >= start) & (wanted < end)] - start
+                target[start:end][own] = self._levels(lines[1:, 1:][own], columns)
                 self.complete_rows = 0 if self._interlaced else end
                 if lines.size < size + stride:
                     return
@@ -140,6 +151,18 @@ def _inflate(data: bytes) -> Iterator[bytes]:
             stream, step = before, step // 2
 
 
+def _unfilter_rows(lines: np.ndarray, step: int) -> None:
+    """Restore lines whose filters each look in one direction only."""
+    filters, levels = lines[:, 0].tolist(), lines[:, 1:]
+    if SUB in filters:
+        rows = lines[:, 0] == SUB
+        sums = levels[rows].reshape(-1, levels.shape[1] // step, step).cumsum(axis=1, dtype=np.uint8)
+        levels[rows] = sums.reshape(len(sums), -1)
+    for row, kind in enumerate(filters):
+        if kind == UP:
+            levels[row] += levels[row - 1]
+
+
 def _unfilter(stack: Sequence[np.ndarray], step: int) -> None:
     """Restore the lines of several pictures together.
 
@@ -159,7 +182,7 @@ def _unfilter(stack: Sequence[np.ndarray], step: int) -> None:
     halves_left, halves_above = (np.array(halves, np.int16)[filters] for halves in ((0, 2, 0, 1, 0), (0, 0, 2, 1, 0)))
     is_paeth = (filters == PAETH).astype(np.int16)
     has_paeth = is_paeth.any()
-    for at in range(2, height + width if filters.any() else 0):
+    for at in range(2, height + width):
         first, stop = max(1, at - width), min(height, at)
         rows, higher = slice(first, stop), slice(first - 1, stop - 1)
         levels, left, above = sheared[at, rows], sheared[at - 1, rows], sheared[at - 1, higher]
