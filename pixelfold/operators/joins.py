@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,12 @@ from pixelfold.runtime import cores, together
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
 
+# A row's JSON text is a generous measure of its size, whatever its columns hold.
+ROW_BYTES = "octet_length(to_json(struct(*)))"
+
+# The most rows, if none is wider than this, stay within the most bytes.
+NARROW_ROW_BYTES = BROADCAST_BYTES // (BROADCAST_ROWS + 1)
+
 # A key is salted if it has this many rows and is among this many commonest; any other key holds 0.1% at most.
 HOT_KEY_ROWS = 1_000
 HOT_KEYS = 1_000
@@ -21,11 +28,18 @@ SALT_ROWS = 100
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:
-    """A narrow table, computed once and marked for broadcast; None if it is too large for that."""
-    rows = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(rows) > BROADCAST_ROWS or rows.nbytes > BROADCAST_BYTES:
+    """A table held in memory and marked for broadcast; None if it is too large for that.
+
+    One pass measures the rows and fetches the narrow ones. Wide rows are fetched by a second pass once their total
+    is known to be small, so that no more than ``BROADCAST_BYTES`` ever leave the executors at a time.
+    """
+    narrow = f"if({ROW_BYTES} <= {NARROW_ROW_BYTES}, array(struct(*)), array())"
+    fetched, sizes = table.selectExpr(f"{narrow} AS row", f"{ROW_BYTES} AS size").limit(BROADCAST_ROWS + 1).toArrow()
+    if len(sizes) > BROADCAST_ROWS or sizes.to_numpy().sum() > BROADCAST_BYTES:
         return None
-    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    rows = pa.Table.from_struct_array(fetched.combine_chunks().flatten())
+    whole = rows if len(rows) == len(sizes) else table.toArrow()
+    return F.broadcast(table.sparkSession.createDataFrame(whole, table.schema))
 
 
 def lookup_small(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,8 +60,7 @@ def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame
     Rows that are few enough travel to the payloads, which then stay where they are read. More rows do so only if the
     payloads are bucketed by the key. Just the few payloads of hot keys are copied to several tasks.
     """
-    # A row's JSON text is a generous measure of its size, whatever its columns hold.
-    measured = rows.selectExpr("ifnull(sum(octet_length(to_json(struct(*)))), 0)")
+    measured = rows.selectExpr(f"ifnull(sum({ROW_BYTES}), 0)")
     hot, size = together(rows.sparkSession, lambda: _hot_keys(rows, [key]), lambda: measured.first()[0])
     is_hot = F.xxhash64(key).isin(list(hot))
     cool = rows.where(~is_hot)
@@ -69,7 +82,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     salts_by_key = ", ".join(f"{hashed}L, {count}" for hashed, count in salt_counts.items())
     is_hot = f"{key_hash} IN ({', '.join(f'{hashed}L' for hashed in hot)})"
     salts = f"if({is_hot}, map({salts_by_key})[{key_hash}], 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
+    # The partition parts exact copies of a row. Unlike a row's position, it is the same when a lost task runs again.
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*, spark_partition_id()), {salts})) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     # Left to itself, Spark may broadcast the narrow rows and so pair a whole hot key in the task of its partner.
     return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")

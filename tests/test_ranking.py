@@ -87,3 +87,29 @@ def test_exactly_the_top_n_are_flagged(spark, n):
     flagged = ranking.flag_top_n(local_frame(spark, rows, "id BIGINT, score DOUBLE"), "score", "id", n)
     expected = {key: int(place < n) for place, (key, _) in enumerate(sorted(rows, key=rank))}
     assert {row.id: row.flag for row in flagged.collect()} == expected
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark, many_partitions):
+    copies = spark.range(0, 32_000, numPartitions=32).selectExpr("if(id < 0, id, 7) AS key")
+    joined = joins.lookup(copies, spark.range(10).selectExpr("id AS key", "id * 2 AS value"), ["key"])
+    tasks = joined.groupBy(F.spark_partition_id(), "value").count().collect()
+    assert {row.value for row in tasks} == {14}
+    assert sum(row["count"] for row in tasks) == 32_000
+    assert max(row["count"] for row in tasks) <= 12_000
+
+
+@pytest.mark.parametrize("widths", [[], [0, 3, None], [3, 5_000, None]])
+def test_a_broadcast_table_keeps_its_rows_whatever_their_width(spark, widths):
+    table = local_frame(spark, zip(widths), "width INT").selectExpr(
+        "width AS size", "repeat('x', width) AS row", "struct(1 AS one, binary('b') AS raw) AS nested"
+    )
+    small = joins.broadcast_if_small(table)
+    assert small.schema == table.schema and small.collect() == table.collect()
+
+
+def test_wide_rows_are_not_fetched_to_learn_that_they_are_too_large(spark, monkeypatch):
+    table = spark.range(80).selectExpr("id", f"repeat(string(id % 10), {2**20}) AS payload")
+    fetch, fetched = type(table).toArrow, []
+    monkeypatch.setattr(type(table), "toArrow", lambda frame: fetched.append(fetch(frame)) or fetched[-1])
+    assert joins.broadcast_if_small(table) is None
+    assert sum(rows.nbytes for rows in fetched) < 10_000
