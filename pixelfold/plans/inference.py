@@ -24,7 +24,8 @@ from pixelfold.operators.predictions import with_class_names, with_predicted, wi
 from pixelfold.operators.ranking import number_rows
 from pixelfold.runtime import cores, materialise, together
 from pixelfold.sources.lists import file_list_source
-from pixelfold.sources.photos import plain_folder, read_image_folder
+from pixelfold.sources.files import plain_folder
+from pixelfold.sources.photos import read_image_folder
 from pixelfold.sources.results import Results, StoredTable, class_name_csv
 
 # The views of a whole-ensemble run: unchanged, mirrored either way, and transposed.

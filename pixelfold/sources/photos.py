@@ -12,7 +12,6 @@ import struct
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,11 +23,10 @@ from pixelfold.kernels import png
 from pixelfold.operators.images import map_pictures, with_status
 from pixelfold.operators.joins import broadcast_if_small
 from pixelfold.runtime import cores, local_frame, materialise, scratch_folder
-from pixelfold.sources.files import Folder
+from pixelfold.sources.files import Folder, open_folder, plain_folder
 from pixelfold.sources.tables import SCHEMAS
 
-# What Arrow calls Hadoop's schemes, and how much of a folder one task reads.
-SCHEME_NAMES = {"s3a": "s3", "s3n": "s3"}
+# How much of a folder one task reads.
 TASK_BYTES = 2**27
 
 # JPEG markers: start and end of the image, start of the pixel data, and the frame headers, which give the size.
@@ -40,19 +38,6 @@ HIDDEN_NAME = r"(^|/)[_.]|[.]_COPYING_(/|$)"
 UNPORTABLE_NAME = r"[^ -~]|:"
 
 
-def plain_folder(spark: SparkSession, folder: str) -> str:
-    """A folder as ``file_path`` begins: a local one has no scheme, and other file systems keep theirs."""
-    return re.sub("^file:/+", "/", Folder(spark, folder).qualified()).rstrip("/")
-
-
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a ``plain_folder``, for use inside a task."""
-    if folder.startswith("/"):
-        return fs.LocalFileSystem(), folder
-    scheme, _, rest = folder.partition("://")
-    return fs.FileSystem.from_uri(f"{SCHEME_NAMES.get(scheme, scheme)}://{quote(rest, safe='/:@')}")
-
-
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``name`` inside the folder and its ``size``. The subfolders of a depth are listed in parallel."""
 
