@@ -14,16 +14,16 @@ reads trees alone: two rows if the copies agree, and otherwise only the children
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm.batches import map_partitions
-from pixelfold.llm.warc import scan_records
+from pixelfold.llm.warc import BLOCK_BYTES, BlockwiseFile, Content, scan_records
 from pixelfold.operators.joins import broadcast_if_small
 from pixelfold.runtime import local_frame, materialise
-from pixelfold.sources.files import Folder
+from pixelfold.sources.files import Folder, open_folder, plain_folder
 
 # The offset bits that the nodes of levels 1 to 4 leave open.
 RANGE_BITS = (16, 21, 26, 63)
@@ -31,6 +31,10 @@ FILE_LEVEL = len(RANGE_BITS)
 ROOT_LEVEL = FILE_LEVEL + 2
 FILE_GROUPS = 4096
 
+# The largest file that a task is handed whole, and the most nodes that it holds before passing them on.
+WHOLE_FILE_BYTES = 2**27
+BATCH_NODES = 10_000
+
 # A node is known by its level, file and position: an offset, or above the files, where ``file`` is empty, a group.
 NODES = (
     "level INT, file STRING, position BIGINT, digest BINARY, length BIGINT, intact BOOLEAN, record_id STRING,"
@@ -45,11 +49,18 @@ FINDINGS = (
 UNCHECKED_READS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def _file_nodes(name: str, content: memoryview) -> Iterator[tuple]:
+def _digest(content: Content, start: int, end: int) -> bytes:
+    running = sha256()
+    for at in range(start, end, BLOCK_BYTES):
+        running.update(content[at : min(at + BLOCK_BYTES, end)])
+    return running.digest()
+
+
+def _file_nodes(name: str, content: Content) -> Iterator[tuple]:
     """The nodes of one file. A parent hashes the positions and digests of its children, in order."""
     below = []
     for offset, length, *about in scan_records(content, name.endswith(".gz")):
-        below.append((offset, sha256(content[offset : offset + length]).digest()))
+        below.append((offset, _digest(content, offset, offset + length)))
         yield 0, name, *below[-1], length, *about
     for level, bits in enumerate(RANGE_BITS, 1):
         families = groupby(below, lambda child, bits=bits: child[0] >> bits << bits)
@@ -77,24 +88,42 @@ def _level_above(children: DataFrame, level: int) -> DataFrame:
     return parents.withColumns({"file": file, "level": F.lit(level + 1)})
 
 
-def build_tree(spark: SparkSession, archive: str, tree: str) -> DataFrame:
-    """Hash the ``.warc`` and ``.warc.gz`` files under ``archive`` into a tree, stored in the new folder ``tree``.
-
-    Files are known by their path inside the archive. Bytes that are no readable record are leaves too, so every byte
-    is covered. Empty files and names that start with ``_`` or ``.``, as unfinished writes do, count as absent, and an
-    empty archive has no nodes. A task holds a file whole, which Spark limits to 2 GB. No archive bytes are shuffled.
-    """
+def _archive_nodes(spark: SparkSession, archive: str, whole_file_bytes: int) -> DataFrame:
+    """The nodes of every file, up to its own."""
     reader = spark.read.format("binaryFile").options(**UNCHECKED_READS)
     files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}").load(archive)
-    prefix = len(Folder(spark, archive).qualified()) + 1
+    prefix, folder = len(Folder(spark, archive).qualified()) + 1, plain_folder(spark, archive)
+
+    def columns(name, content):
+        return (list(zip(*nodes, strict=True)) for nodes in batched(_file_nodes(name, content), BATCH_NODES))
 
-    def hash_files(batches):
+    def hash_whole(batches):
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                if nodes := list(_file_nodes(path[prefix:], memoryview(content.as_buffer()).cast("B"))):
-                    yield list(zip(*nodes, strict=True))
+                yield from columns(path[prefix:], memoryview(content.as_buffer()).cast("B"))
 
-    map_partitions(files.select("path", "content"), hash_files, NODES).write.partitionBy("level").parquet(tree)
+    def hash_blockwise(batches):
+        for name in (path[prefix:] for batch in batches for path in batch["path"].to_pylist()):
+            system, root = open_folder(folder)
+            with system.open_input_file(f"{root}/{name}") as file:
+                yield from columns(name, BlockwiseFile(file))
+
+    fits = F.col("length") <= whole_file_bytes
+    nodes = map_partitions(files.where(fits).select("path", "content"), hash_whole, NODES)
+    return nodes.union(map_partitions(files.where(~fits).select("path"), hash_blockwise, NODES))
+
+
+def build_tree(spark: SparkSession, archive: str, tree: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Hash the ``.warc`` and ``.warc.gz`` files under ``archive`` into a tree, stored in the new folder ``tree``.
+
+    Files are known by their path inside the archive. Bytes that are no readable record are leaves too, so every byte
+    is covered. Empty files and names that start with ``_`` or ``.``, as unfinished writes do, count as absent, and an
+    empty archive has no nodes. No archive bytes are shuffled.
+
+    Spark reads the files of up to ``whole_file_bytes``. A larger file, of any size, is fetched by its task block by
+    block through Arrow's file systems (local, HDFS, S3, GCS and Azure). The tree is the same either way.
+    """
+    _archive_nodes(spark, archive, whole_file_bytes).write.partitionBy("level").parquet(tree)
     groups = _level_above(read_tree(spark, tree).where(F.col("level") == FILE_LEVEL), FILE_LEVEL)
     groups.unionByName(_level_above(groups, FILE_LEVEL + 1)).write.partitionBy("level").parquet(tree, mode="append")
     return read_tree(spark, tree)

@@ -4,8 +4,10 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ BLANK_LINE = b"\r\n\r\n"
 HEADER_BYTES = 2**16
 INFLATE_STEP = 2**13
 
+# A file that is too large to hold is fetched in blocks of this size.
+BLOCK_BYTES = 2**23
+
 HEADER_FIELD = re.compile(rb"\r\n(warc-record-id|warc-target-uri|content-length):[ \t]*([^\r]*)", re.IGNORECASE)
 PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 
@@ -74,6 +79,25 @@ def write_archive(records: DataFrame, folder: str) -> None:
         written.rename(part[0], f"pages-{part[1]}-{part[2]}.warc.gz")
 
 
+class BlockwiseFile:
+    """An open file that is sliced like bytes, with only the two blocks used last in memory."""
+
+    def __init__(self, file: pa.NativeFile, block_bytes: int = BLOCK_BYTES):
+        self._size, self._step = file.size(), block_bytes
+        self._block = lru_cache(2)(lambda start: file.read_at(block_bytes, start))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        blocks = range(start - start % self._step, stop, self._step)
+        return b"".join(self._block(at)[max(start - at, 0) : stop - at] for at in blocks)
+
+
+Content = memoryview | BlockwiseFile
+
+
 class Span(NamedTuple):
     """Stored bytes that are one record, if ``intact``, or else lie between records."""
 
@@ -89,7 +113,7 @@ def _header(start: bytes) -> dict[str, str]:
     return {name.decode().lower(): value.decode(errors="replace") for name, value in fields}
 
 
-def _compressed_record(content: memoryview, offset: int) -> tuple[int, dict] | None:
+def _compressed_record(content: Content, offset: int) -> tuple[int, dict] | None:
     inflater, start, end = zlib.decompressobj(GZIP_WINDOW), b"", offset
     try:
         while not inflater.eof and end < len(content):
@@ -101,7 +125,7 @@ def _compressed_record(content: memoryview, offset: int) -> tuple[int, dict] | N
     return (end - len(inflater.unused_data), _header(start)) if inflater.eof else None
 
 
-def _plain_record(content: memoryview, offset: int) -> tuple[int, dict] | None:
+def _plain_record(content: Content, offset: int) -> tuple[int, dict] | None:
     start = bytes(content[offset : offset + HEADER_BYTES])
     fields = _header(start)
     length = fields.get("content-length", "").strip()
@@ -111,16 +135,23 @@ def _plain_record(content: memoryview, offset: int) -> tuple[int, dict] | None:
     return (end, fields) if content[end - len(BLANK_LINE) : end] == BLANK_LINE else None
 
 
-def scan_records(content: memoryview, compressed: bool) -> Iterator[Span]:
+def _find(content: Content, magic: bytes, start: int) -> int:
+    """Where the magic bytes next begin, or else the end of the file."""
+    for at in range(start, len(content), INFLATE_STEP):
+        if (place := bytes(content[at : at + INFLATE_STEP + len(magic) - 1]).find(magic)) >= 0:
+            return at + place
+    return len(content)
+
+
+def scan_records(content: Content, compressed: bool) -> Iterator[Span]:
     """Cut a file into spans that cover every byte. After damage, the scan resumes at the next record's magic bytes."""
     read, magic = (_compressed_record, GZIP_MAGIC) if compressed else (_plain_record, WARC_MAGIC)
-    next_record, offset = re.compile(re.escape(magic)), 0
+    offset = 0
     while offset < len(content):
         if record := read(content, offset):
             end, fields = record
             yield Span(offset, end - offset, True, fields.get("warc-record-id"), fields.get("warc-target-uri"))
         else:
-            found = next_record.search(content, offset + 1)
-            end = found.start() if found else len(content)
+            end = _find(content, magic, offset + 1)
             yield Span(offset, end - offset, False)
         offset = end

@@ -4,13 +4,15 @@ import gzip
 import hashlib
 import re
 import shutil
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pixelfold.llm import fixity, warc
 from pixelfold.llm.fixity import audit, build_tree, read_tree
-from pixelfold.runtime import local_frame
+from pixelfold.runtime import local_frame, session_setting
 from tests.llm.corpus import ODD_TEXTS, prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -122,3 +124,42 @@ def test_an_empty_archive(spark, tmp_path):
     assert audit(empty, empty).collect() == []
     one_record = tree_of(spark, tmp_path / "one", {"a.warc.gz": members(1)})
     assert [row.status for row in audit(one_record, empty).collect()] == ["missing"]
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+@pytest.mark.parametrize("gap", [1, *range(warc.INFLATE_STEP - 7, warc.INFLATE_STEP + 3)])
+def test_records_are_found_across_the_edges_of_blocks(compressed, gap):
+    parts = [record(name, prose(name, 40)) for name in "abc"]
+    parts = [gzip.compress(part, mtime=0) for part in parts] if compressed else parts
+    content = parts[0] + b"?" * gap + parts[1] + parts[2][:-9]
+    expected = [(len(parts[0]), True), (gap, False), (len(parts[1]), True), (len(parts[2]) - 9, False)]
+    for block_bytes in (7, 1000, len(content)):
+        spans = warc.scan_records(warc.BlockwiseFile(pa.BufferReader(content), block_bytes), compressed)
+        assert [(span.length, span.intact) for span in spans] == expected
+
+
+def test_a_large_file_is_hashed_in_the_memory_of_a_few_blocks(tmp_path, monkeypatch):
+    block_bytes, size = 2**18, 2**23
+    monkeypatch.setattr(fixity, "BLOCK_BYTES", block_bytes)
+    with open(tmp_path / "large.warc", "wb") as file:
+        file.write(f"WARC/1.1\r\nContent-Length: {size}\r\n\r\n".encode())
+        file.seek(size, 1)
+        file.write(b"\r\n\r\n" + record("last", "body"))
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "large.warc")) as file:
+        first, last, *_ = fixity._file_nodes("large.warc", warc.BlockwiseFile(file, block_bytes))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    with open(tmp_path / "large.warc", "rb") as file:
+        assert first[3] == hashlib.sha256(file.read(last[2])).digest()
+    assert last[6] == "<last>" and peak < 5 * block_bytes
+
+
+def test_files_beyond_the_limit_of_sparks_reader_give_the_same_tree(spark, tmp_path):
+    long = members(30)
+    files = {"a b/100%.warc.gz": [*long[:9], flipped(long[9], 700), *long[10:]], "short.warc": [record("p", "body")]}
+    whole = tree_of(spark, tmp_path / "archive", files)
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
+        blockwise = build_tree(spark, f"{tmp_path}/archive", f"{tmp_path}/blockwise", whole_file_bytes=1000)
+    order = "level", "file", "position"
+    assert blockwise.sort(*order).collect() == whole.sort(*order).collect()
