@@ -110,7 +110,9 @@ def _archive_nodes(spark: SparkSession, archive: str, whole_file_bytes: int) ->
 
     fits = F.col("length") <= whole_file_bytes
     nodes = map_partitions(files.where(fits).select("path", "content"), hash_whole, NODES)
-    return nodes.union(map_partitions(files.where(~fits).select("path"), hash_blockwise, NODES))
+    large = files.where(~fits).select("path")
+    # Counting opens no file, whereas a second scan would start a Python task and a writer for every partition.
+    return nodes.union(map_partitions(large, hash_blockwise, NODES)) if large.count() else nodes
 
 
 def build_tree(spark: SparkSession, archive: str, tree: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
