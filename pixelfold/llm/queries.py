@@ -28,7 +28,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """A split by doc_id that any other tool can reproduce."""
+    """A split by doc_id that any other tool can reproduce. It is null for a null id, whose row is not learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
