@@ -4,12 +4,16 @@ A corpus has about as many distinct trigrams as words, so the counts can be neit
 joined cheaply. Instead documents are gathered into blocks. A block sends each of its distinct n-grams once, with its
 own count, to the shard that owns the n-gram's hash; the shard adds up what it receives and answers each block. Every
 message is one row of packed numbers. The commonest word is one number per block, so there are no hot keys.
+
+Blocks and shards both grow in number with the corpus, so messages from each to each would grow with its square. Where
+there are more shards than one sender should address, requests go through relays. A relay merges what a team of senders
+asks about one range of hashes, and itself asks about finer ranges. The answers come back the same way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import count, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,9 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 BLOCK_TOKENS = 1_200_000
 SHARD_TOKENS = 2_000_000
 
+# The most requests of one order that a block or relay sends. Beyond this, their overhead costs more than another hop.
+MAX_FAN_OUT = 4096
+
 BLOCKS = "role INT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, sizes BINARY, words BINARY, tokens BINARY"
 REQUESTS = "n INT, shard INT, block BIGINT, role INT, keys BINARY, counts BINARY"
 ANSWERS = "n INT, shard INT, block BIGINT, role INT, counts BINARY, retained BINARY, n_types BIGINT"
@@ -106,47 +113,126 @@ def _keys(tokens: Lists, order: int, key_bits: int) -> Iterator[np.ndarray]:
         yield hashes >> (64 - key_bits)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, key_bits: int, shards: int) -> Iterator[list]:
-    """Per block, order and shard: the gaps between the block's sorted distinct keys there, and their counts."""
-    compressor = zstandard.ZstdCompressor(1)
-    edges = np.array([(shard << key_bits) // shards for shard in range(shards)], np.uint64)
+class Route(NamedTuple):
+    """Each of the ``hops`` cuts a range of keys into ``fan_out`` parts. The parts of the last hop are the shards."""
+
+    hops: int
+    fan_out: int
+    key_bits: int
+
+    @classmethod
+    def to_reach(cls, shards: int, key_bits: int) -> Self:
+        """The fewest hops that reach at least so many shards, with the least fan-out that does."""
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= shards)
+        return cls(hops, next(fan_out for fan_out in count(1) if fan_out**hops >= shards), key_bits)
+
+    def requests(self, hop: int, sender: Sequence[int], keys: np.ndarray, counts: np.ndarray) -> list:
+        """Cut sorted distinct keys into ``REQUESTS``, which hold the gaps between the keys, and their counts.
+
+        A sender is an order, a part of the hop before, the number of a block or team, and a role.
+        """
+        (n, within, number, role), compressor = sender, zstandard.ZstdCompressor(1)
+        shards = range(within * self.fan_out, (within + 1) * self.fan_out)
+        edges = np.array([(shard << self.key_bits) // self.fan_out**hop for shard in shards], np.uint64)
+        cuts = np.append(np.searchsorted(keys, edges), len(keys))
+        owners = np.flatnonzero(np.diff(cuts))
+        parts = [slice(cuts[owner], cuts[owner + 1]) for owner in owners]
+        return [
+            np.full(len(parts), n),
+            shards.start + owners,
+            np.full(len(parts), number),
+            np.full(len(parts), role),
+            [pack(np.diff(keys[part], prepend=np.uint64(0)), compressor) for part in parts],
+            [pack(counts[part], compressor) for part in parts],
+        ]
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, route: Route) -> Iterator[list]:
+    """The requests of each block and order."""
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        for n, keys in enumerate(_keys(_tokens(block), order, key_bits), 1):
+        for n, keys in enumerate(_keys(_tokens(block), order, route.key_bits), 1):
             keys.sort()
             runs = run_bounds(keys)
-            keys, counts = keys[runs[:-1]], np.diff(runs) * (block["role"] != UNSEEN)
-            cuts = np.append(np.searchsorted(keys, edges), len(keys))
-            owners = np.flatnonzero(np.diff(cuts))
-            parts = [slice(cuts[shard], cuts[shard + 1]) for shard in owners]
-            yield [
-                np.full(len(parts), n),
-                owners,
-                *(np.full(len(parts), block[name]) for name in ("block", "role")),
-                [pack(np.diff(keys[part], prepend=np.uint64(0)), compressor) for part in parts],
-                [pack(counts[part], compressor) for part in parts],
-            ]
+            counts = np.diff(runs) * (block["role"] != UNSEEN)
+            yield route.requests(1, (n, 0, block["block"], block["role"]), keys[runs[:-1]], counts)
 
 
-def _add_up(requests: pa.Table) -> list:
-    """Answer all requests to one shard. The first answer also tells how many of its n-grams were counted at all."""
-    compressor, decompressor = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    return np.concatenate([unpack(packed, decompressor) for packed in column.to_pylist()], dtype=float)
+
+
+def _asked(requests: pa.Table) -> Lists:
+    """The keys of each request."""
+    decompressor = zstandard.ZstdDecompressor()
     keys = [np.cumsum(unpack(packed, decompressor)) for packed in requests["keys"].to_pylist()]
-    bounds, roles = bounds_of([len(own) for own in keys]), requests["role"].to_numpy()
-    keys = np.concatenate(keys)
-    numbers = _number_sorted(keys)
-    counts = np.concatenate([unpack(packed, decompressor) for packed in requests["counts"].to_pylist()], dtype=float)
-    totals = np.bincount(numbers, counts).astype(np.uint64)
-    counts[np.repeat(roles != RETAINED, np.diff(bounds))] = 0
-    retained = np.bincount(numbers, counts).astype(np.uint64)
-    asked = [numbers[start:end] for start, end in pairwise(bounds)]
+    return Lists(np.concatenate(keys), bounds_of([len(own) for own in keys]))
+
+
+def _ranks(keys: Lists) -> Lists:
+    return Lists(_number_sorted(keys.values), keys.bounds)
+
+
+def _reply(requests: pa.Table, ranks: Lists, totals: np.ndarray, retained: np.ndarray | None, n_types: int) -> list:
+    """``ANSWERS`` from the counts of the distinct keys. The first also tells how many n-grams were counted at all."""
+    compressor, roles = zstandard.ZstdCompressor(1), requests["role"].to_numpy()
+    asked = [ranks.values[start:end] for start, end in pairwise(ranks.bounds)]
     return [
         *requests.select(["n", "shard", "block", "role"]).columns,
         [pack(totals[own], compressor) for own in asked],
         [pack(retained[own], compressor) if role == DELETED else None for own, role in zip(asked, roles, strict=True)],
-        np.pad([np.count_nonzero(totals)], (0, len(requests) - 1)),
+        np.pad([n_types], (0, len(requests) - 1)),
     ]
 
 
+def _add_up(requests: pa.Table) -> list:
+    """Answer all requests to one shard."""
+    ranks, counts = _ranks(_asked(requests)), _unpack_all(requests["counts"])
+    totals = np.bincount(ranks.values, counts).astype(np.uint64)
+    counts[np.repeat(requests["role"].to_numpy() != RETAINED, ranks.sizes)] = 0
+    retained = np.bincount(ranks.values, counts).astype(np.uint64)
+    return _reply(requests, ranks, totals, retained, np.count_nonzero(totals))
+
+
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys that a relay is asked about, and their summed counts."""
+    keys = _asked(requests).values
+    ranks = _number_sorted(keys)
+    counts = np.bincount(ranks, _unpack_all(requests["counts"]))
+    distinct = np.empty(len(counts), np.uint64)
+    distinct[ranks] = keys
+    return distinct, counts
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> list:
+    """Answer all requests to one relay from the answers to its own."""
+    answers = answers.sort_by("part")
+    retained = None if answers["retained"].null_count else _unpack_all(answers["retained"])
+    n_types = pc.sum(answers["n_types"]).as_py()
+    return _reply(requests, _ranks(_asked(requests)), _unpack_all(answers["counts"]), retained, n_types)
+
+
+def _answer(requests: DataFrame, route: Route, hop: int = 1) -> DataFrame:
+    """The stored answer to each request of a hop. A relay gets about as many numbers as a shard does."""
+    asking, answering = Layout(REQUESTS), Layout(ANSWERS)
+    if hop == route.hops:
+        shards = requests.groupBy("n", "shard")
+        return settle(shards.applyInArrow(lambda own: answering.table(_add_up(own)), answering.schema), LARGE_ROWS)
+
+    def pass_on(relay: tuple, own: pa.Table) -> pa.Table:
+        return asking.table(route.requests(hop + 1, [field.as_py() for field in relay], *_merge(own)))
+
+    def hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return answering.table(_hand_back(own, answers))
+
+    relay, team = ("n", "shard", "team", "role"), F.pmod(F.xxhash64("block"), route.fan_out ** (route.hops - hop))
+    relays = requests.withColumn("team", team).groupBy(*relay)
+    finer = _answer(relays.applyInArrow(pass_on, asking.schema), route, hop + 1)
+    finer = finer.withColumnsRenamed({"shard": "part", "block": "team"})
+    returned = finer.withColumn("shard", F.expr(f"int(part div {route.fan_out})")).groupBy(*relay)
+    return settle(relays.cogroup(returned).applyInArrow(hand_back, answering.schema), LARGE_ROWS)
+
+
 def _number_sorted(keys: np.ndarray) -> np.ndarray:
     """Each key's rank among the distinct keys."""
     order, numbers = np.argsort(keys), np.empty(len(keys), np.int64)
@@ -179,10 +265,9 @@ class CountedCorpus:
         self.counted = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist())
 
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(-(-partitions // order), -(-int(sizes[:, 1].sum()) // SHARD_TOKENS))
-        ask, layout = partial(_ask, order=order, key_bits=key_bits, shards=shards), Layout(ANSWERS)
-        requests = map_partitions(self._blocks.drop("doc_ids"), ask, REQUESTS).groupBy("n", "shard")
-        self._answers = settle(requests.applyInArrow(lambda own: layout.table(_add_up(own)), layout.schema), LARGE_ROWS)
+        route = Route.to_reach(max(-(-partitions // order), -(-int(sizes[:, 1].sum()) // SHARD_TOKENS)), key_bits)
+        requests = map_partitions(self._blocks.drop("doc_ids"), partial(_ask, order=order, route=route), REQUESTS)
+        self._answers = _answer(requests, route)
         self.vocabulary = self._answers.where("n = 1").agg(F.sum("n_types")).first()[0] or 0
 
     def map_blocks(self, kernel: Callable[..., Sequence], ddl: str, *, tuning: bool = False) -> DataFrame:
@@ -193,11 +278,10 @@ class CountedCorpus:
         layout, order, key_bits = Layout(ddl), self.order, self.key_bits
 
         def visit(own: pa.Table, answers: pa.Table) -> pa.Table:
-            (block,), answers, decompressor = own.to_pylist(), answers.sort_by("shard"), zstandard.ZstdDecompressor()
+            (block,), answers = own.to_pylist(), answers.sort_by("shard")
             tokens, counts = _tokens(block), []
             for n, keys in enumerate(_keys(tokens, order, key_bits), 1):
-                parts = answers.filter(pc.field("n") == n)["counts"].to_pylist()
-                by_key = np.concatenate([unpack(part, decompressor) for part in parts], dtype=float)
+                by_key = _unpack_all(answers.filter(pc.field("n") == n)["counts"])
                 counts.append(by_key[_number_sorted(keys)])
             return layout.table(kernel(block["doc_ids"], tokens.bounds, counts))
 

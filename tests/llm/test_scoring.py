@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelfold.llm import ngram_counts
+from pixelfold.llm.batches import settle
 from pixelfold.llm.queries import score_with_language_model
 from pixelfold.llm.scoring import score_documents
 from tests import brute_force
@@ -98,6 +99,35 @@ def test_scores_match_the_literal_model_across_many_blocks_and_shards(spark, mon
     assert order == 1 or all(row.score > row.base_score for row in rows[50:])
 
 
+@given(st.integers(1, 10**9))
+def test_a_route_reaches_every_shard_with_a_bounded_fan_out(shards):
+    hops, fan_out, _ = ngram_counts.Route.to_reach(shards, 56)
+    assert (fan_out - 1) ** hops < shards <= fan_out**hops and fan_out <= ngram_counts.MAX_FAN_OUT
+    assert hops == 1 or shards > ngram_counts.MAX_FAN_OUT ** (hops - 1)
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(6, 2), (3, 3)])
+def test_relays_change_no_count_or_score(spark, monkeypatch, fan_out, hops):
+    monkeypatch.setattr(ngram_counts, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(ngram_counts, "SHARD_TOKENS", 400)
+    texts = [*(phrases(seed) for seed in range(60)), None, "", "same " * 3000]
+    docs, training = documents(spark, texts).repartition(7, "doc_id"), F.col("doc_id") % 6 > 0
+    direct = sorted(score_documents(docs, training, tuning_folds=4).collect())
+
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", fan_out)
+    stored = []
+
+    def record(*arguments):
+        stored.append(settle(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(ngram_counts, "settle", record)
+    relayed = sorted(score_documents(docs, training, tuning_folds=4).collect())
+    assert [tuple(row) for row in relayed] == [pytest.approx(tuple(row), rel=1e-9) for row in direct]
+    _, *by_hop = stored
+    assert len(by_hop) == hops and by_hop[-1].agg(F.max("shard")).first()[0] < fan_out
+
+
 def test_without_tuning_documents_odd_rows_match_even_weights_exactly(spark):
     model, score = literal_scorer([text for _, text, lang, _ in odd_rows() if lang in ("en", "ru")], [], 3)
     rows = score_documents(odd_documents(spark), F.col("lang") != "de", tuning_folds=10**9, key_bits=64).collect()
