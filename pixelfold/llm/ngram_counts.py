@@ -170,7 +170,7 @@ def _asked(requests: pa.Table) -> Lists:
 
 
 def _ranks(keys: Lists) -> Lists:
-    return Lists(_number_sorted(keys.values), keys.bounds)
+    return Lists(dense_ranks(keys.values), keys.bounds)
 
 
 def _reply(requests: pa.Table, ranks: Lists, totals: np.ndarray, retained: np.ndarray | None, n_types: int) -> list:
@@ -197,7 +197,7 @@ def _add_up(requests: pa.Table) -> list:
 def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys that a relay is asked about, and their summed counts."""
     keys = _asked(requests).values
-    ranks = _number_sorted(keys)
+    ranks = dense_ranks(keys)
     counts = np.bincount(ranks, _unpack_all(requests["counts"]))
     distinct = np.empty(len(counts), np.uint64)
     distinct[ranks] = keys
@@ -233,12 +233,26 @@ def _answer(requests: DataFrame, route: Route, hop: int = 1) -> DataFrame:
     return settle(relays.cogroup(returned).applyInArrow(hand_back, answering.schema), LARGE_ROWS)
 
 
-def _number_sorted(keys: np.ndarray) -> np.ndarray:
-    """Each key's rank among the distinct keys."""
-    order, numbers = np.argsort(keys), np.empty(len(keys), np.int64)
-    runs = np.diff(run_bounds(keys[order]))
-    numbers[order] = np.repeat(np.arange(len(runs)), runs)
-    return numbers
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's rank among the distinct keys.
+
+    Sorting numbers is much faster than finding their order, so each key's leading bits are sorted with its place
+    appended. A stable sort then has only the rare keys to mend that differ just in the bits left out.
+    """
+    place_bits, tagged = len(keys).bit_length(), keys - keys.min()
+    tagged >>= max(0, int(tagged.max()).bit_length() + place_bits - 64)
+    tagged <<= place_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= 2**place_bits - 1
+    order = tagged.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        keys, order = keys[mended], order[mended]
+    runs, ranks = np.diff(run_bounds(keys)), np.empty(len(keys), np.int64)
+    ranks[order] = np.repeat(np.arange(len(runs)), runs)
+    return ranks
 
 
 class Totals(NamedTuple):
@@ -282,7 +296,7 @@ class CountedCorpus:
             tokens, counts = _tokens(block), []
             for n, keys in enumerate(_keys(tokens, order, key_bits), 1):
                 by_key = _unpack_all(answers.filter(pc.field("n") == n)["counts"])
-                counts.append(by_key[_number_sorted(keys)])
+                counts.append(by_key[dense_ranks(keys)])
             return layout.table(kernel(block["doc_ids"], tokens.bounds, counts))
 
         wanted = F.col("role") == DELETED if tuning else F.lit(True)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import zstandard
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -85,6 +85,13 @@ def test_packed_numbers_round_trip(numbers):
     assert ngram_counts.unpack(packed, zstandard.ZstdDecompressor()).tolist() == numbers
 
 
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9), min_size=1))
+@example([3, 2**64 - 1, 1, 0, 3, 2**64 - 2, 2])
+def test_keys_are_ranked_exactly_even_if_only_their_last_bits_differ(keys):
+    distinct = sorted(set(keys))
+    assert ngram_counts.dense_ranks(np.array(keys, np.uint64)).tolist() == [distinct.index(key) for key in keys]
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_scores_match_the_literal_model_across_many_blocks_and_shards(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_counts, "BLOCK_TOKENS", 300)
