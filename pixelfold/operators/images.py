@@ -35,7 +35,7 @@ RESIZED_PIXEL_COST = 8
 SMALL_SQUARE_BYTES = 2**14
 
 # A list's paths are broadcast as a Bloom filter of at most this many 64-bit words, with four bits of one word per
-# path. Beyond this many list rows it would let a tenth of the unlisted files through, and none is used.
+# path. Beyond this many list rows it takes two bits per path, so that it fills up more slowly.
 FILTER_WORDS = 2**22
 FILTER_PATHS = 50_000_000
 
@@ -195,23 +195,22 @@ def with_logits(files: DataFrame, network: Classifier) -> DataFrame:
 def listed_files(image_files: DataFrame, listing: DataFrame) -> DataFrame:
     """The files that ``listing`` names in ``image_path``, and for a long list some others.
 
-    The range of the paths reaches the scan, which can then skip whole folders' worth of files. Unless the list is
-    very long, the rest are filtered where they are read. No bytes are shuffled in either case.
+    The range of the paths reaches the scan, which can then skip whole folders' worth of files. The rest are
+    filtered where they are read, less sharply the longer the list is. No bytes are shuffled.
     """
     count, first, last = listing.selectExpr("count(*)", "min(image_path)", "max(image_path)").first()
     nearby = image_files.where(F.col("file_path").between(first, last))
     files = spread(nearby.select("file_path", "content"), "file_path")
-    if count > FILTER_PATHS:
-        return files
-    word, bits = _filter_place("image_path")
+    shifts = (52, 58) if count > FILTER_PATHS else (40, 46, 52, 58)
+    word, bits = _filter_place("image_path", shifts)
     words = listing.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    word, bits = _filter_place("file_path")
+    word, bits = _filter_place("file_path", shifts)
     return files.join(F.broadcast(words), F.expr(f"{word} = word AND ({bits}) & ~bits = 0"), "left_semi")
 
 
-def _filter_place(path: str) -> tuple[str, str]:
+def _filter_place(path: str, shifts: Sequence[int]) -> tuple[str, str]:
     """SQL for a path's word in the Bloom filter, from the low end of its hash, and its bits, from the high end."""
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64({path}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({path}), {shift}) & 63))" for shift in shifts)
     return f"pmod(xxhash64({path}), {FILTER_WORDS})", " | ".join(bits)
 
 
