@@ -1,4 +1,4 @@
-"""Entry points that run a corpus operator with its standard settings on the ``documents`` table of a folder.
+"""Entry points that run a corpus operator with its standard settings on a folder's ``documents`` or ``embeddings``.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Vocabulary files are looked for in ``tokenizer_dir``, by
 default the folder that the environment variable TOKENIZER_DIR names. A ``..._SQL`` constant states the result of the
@@ -10,7 +10,19 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm import languages, packing, pieces, quality, scoring, similarity, token_counts, token_files
+from pixelfold.llm import (
+    languages,
+    licenses,
+    packing,
+    pieces,
+    quality,
+    scoring,
+    similarity,
+    spelling,
+    token_counts,
+    token_files,
+    whitening,
+)
 from pixelfold.llm.tokens import load_tokenizer, tokenize, tokenizer_file
 from pixelfold.runtime import scratch_folder, spread
 
@@ -21,6 +33,16 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # A text's first sentence with the spaces after it, and then each line with the line feeds after it.
 LEAD_AND_PARAGRAPHS = re.compile(r"(?P<lead>\A[^\n.!?]*[.!?]+\s*)|(?P<paragraph>[^\n]+\n*)")
 
+# Embeddings are put on a grid of this many points per unit, whose zero has this number.
+GRID_POINTS, GRID_ZERO = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+
+# Shorter words have so many neighbours that one edit says little.
+VARIANT_LETTERS = 7
+
+# The notices whose places are reported one by one.
+BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -162,3 +184,56 @@ SELECT doc_id, class_id, n_links
 FROM (SELECT doc_id, min(other) AS class_id FROM reach GROUP BY doc_id)
 JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, after rounding it down to a grid of whole numbers.
+
+    ``n`` counts the distinct grid points. ``deviation`` is n squared times the squared distance from their mean,
+    exactly, or null if that exceeds 64 bits. Vectors that the fit leaves out, or that lie beyond the grid, get no rows.
+    """
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    point = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_POINTS) + GRID_ZERO)
+    points = embeddings.where(whitening.is_usable("embedding", 2**61 / GRID_POINTS)).select("vec_id", point.alias("x"))
+    fit = whitening.fit_whitening(points, "x", WHITENED_COMPONENTS)
+    count, origin, remainder, _ = fit.projection
+
+    def whole_numbers(values):
+        return f"CAST(array({', '.join(f'{value:d}L' for value in values)}) AS ARRAY<BIGINT>)"
+
+    stretched = f"try_multiply({count}L, entry - get({whole_numbers(origin)}, k))"
+    gaps = f"transform(x, (entry, k) -> try_subtract({stretched}, get({whole_numbers(remainder)}, k)))"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap))) AS deviation"
+    rows = whitening.whiten(points.selectExpr("*", deviation), fit, "x")
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(fit)).alias("identity_error"),
+    )
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of seven or more letters, with the far commoner spelling that it is one edit away from."""
+    words = spelling.text_words(read_documents(spark, data_dir), min_length=VARIANT_LETTERS)
+    return spelling.group_variants(spelling.count_words(words, VARIANT_LETTERS))
+
+
+def scan_for_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of every document and the terms that they add up to, with the places of three common notices."""
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    return scanned.withColumn("base", F.filter("notices", lambda notice: notice.phrase.isin(*BASE_NOTICES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(base.places, 0L, (so_far, places) -> so_far + places) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.last_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+        "expression",
+        "terms",
+    )
