@@ -14,7 +14,7 @@ from pixelfold.plans import inference, networks
 from pixelfold.queries.catalog import QUERIES
 from pixelfold.sources.exported import load_exported
 from pixelfold.sources.lists import file_list_source
-from pixelfold.sources.photos import image_source, import_photos
+from pixelfold.sources.photos import PhotoTable, image_source
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
 from pixelfold.sources.weights import load_backbones, load_network, weights_source
@@ -53,8 +53,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _import_photos(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    import_photos(spark, args.folder).write.parquet(args.output)
-    return spark.read.parquet(args.output).select("file_path")
+    return PhotoTable(spark, args.output).import_folder(args.folder, args.root, args.buckets)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,9 +109,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for reads_images in (train, predict):
         reads_images.add_argument("--root", required=True, help="absolute folder that the listed names are relative to")
-        reads_images.add_argument("--images", help="an image_files table, NAME.parquet; else the files below root")
+        reads_images.add_argument("--images", help="output of import-photos, or NAME.parquet; else the files in root")
 
-    command("import-photos", _import_photos, "store a folder of photos as a table of PNG images").add_argument("folder")
+    importing = command("import-photos", _import_photos, "add a folder's new files to a table of photos")
+    importing.add_argument("folder")
+    importing.add_argument("--root", help="absolute folder that the stored paths begin with; else the folder itself")
+    importing.add_argument("--buckets", type=int, help="for a new table: about one for each gigabyte that it will hold")
     return parser
 
 

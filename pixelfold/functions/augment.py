@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import SEED, THUMBNAIL_SIZE
+from pixelfold.functions.headers import MAX_SIDE
 from pixelfold.functions.vectors import double
 
 # A recipe lists operations in order, each with the probability that it fires.
@@ -148,4 +149,4 @@ def _area_box(height: str, width: str, draw: Draw) -> str:
 
 def _whole(side: str) -> str:
     """A length rounded to whole pixels, at least one."""
-    return f"greatest(1, int({side} + 0.5D))"
+    return f"greatest(1, int(least({side} + 0.5D, {MAX_SIDE})))"

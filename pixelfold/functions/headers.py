@@ -12,7 +12,10 @@ HEADER_BYTES = 33
 # Spark and Arrow hold a row in one buffer, which grows by doubling and must stay under 2 GB.
 MAX_ROW_BYTES = 2**30
 
-# Why a file has no picture: it is not readable, its header describes no picture, or the picture fits no row.
+# The longest side that a PNG file may have.
+MAX_SIDE = 2**31 - 1
+
+# Why a file has no result: it is not readable, its header describes no picture, or the result fits no row.
 FAULTS = ("unreadable", "bad_header", "too_large")
 
 
@@ -30,8 +33,11 @@ def file_status(content: str) -> Column:
     return F.when(is_readable(content), "ok").otherwise("unreadable")
 
 
-def picture_status(content: str, pixel_bytes: int = 3) -> Column:
-    """``ok`` or one of ``FAULTS``, for a job whose result takes ``pixel_bytes`` for each pixel."""
+def picture_status(content: str, pixel_bytes: float = 0) -> Column:
+    """``ok`` or one of ``FAULTS``, for a job whose result takes ``pixel_bytes`` for each pixel of the source.
+
+    A resized picture, a score or a gradient takes none, so such jobs accept every size that the format allows.
+    """
     kinds = ", ".join(
         f"X'{depth:02x}{colour:02x}0000{interlaced:02x}'"
         for colour, depths in png.DEPTHS.items()
@@ -39,10 +45,11 @@ def picture_status(content: str, pixel_bytes: int = 3) -> Column:
         for interlaced in (0, 1)
     )
     pixels = f"double({_number(content, 16)}) * {_number(content, 20)}"
+    longest = f"greatest({_number(content, 16)}, {_number(content, 20)})"
     return (
         F.when(~is_readable(content), "unreadable")
         .when(F.expr(f"{pixels} = 0 OR NOT array_contains(array({kinds}), substring({content}, 25, 5))"), "bad_header")
-        .when(F.expr(f"{pixels} * {pixel_bytes} > {MAX_ROW_BYTES}"), "too_large")
+        .when(F.expr(f"{pixels} * {pixel_bytes} > {MAX_ROW_BYTES} OR {longest} > {MAX_SIDE}"), "too_large")
         .otherwise("ok")
     )
 
@@ -53,14 +60,3 @@ def picture_size(content: str) -> dict[str, Column]:
         "height": F.expr(f"try_cast({_number(content, 20)} AS INT)"),
         "width": F.expr(f"try_cast({_number(content, 16)} AS INT)"),
     }
-
-
-def wrap_levels(height: str, width: str, channels: str, levels: str) -> Column:
-    """Plain levels, blue first, as content that all jobs read like a PNG file. No levels give a black picture."""
-
-    def four_bytes(number):
-        return f"unhex(lpad(hex({number}), 8, '0'))"
-
-    kind = f"CASE {channels} WHEN 1 THEN X'0800' WHEN 4 THEN X'0806' ELSE X'0802' END"
-    header = f"X'{OPENING.hex()}', {four_bytes(width)}, {four_bytes(height)}, {kind}, X'{bytes(7).hex()}'"
-    return F.expr(f"concat({header}, {four_bytes(f'length({levels})')}, X'{png.DECODED_CHUNK.hex()}', {levels})")

@@ -1,13 +1,16 @@
 """Geometry and level arithmetic on one picture, a height x width x channels array of bytes.
 
-Nothing here is random: Spark draws every parameter beforehand, see ``functions.augment``.
+Nothing here is random: Spark draws every parameter beforehand, see ``functions.augment``. Up to a resize, the picture
+may also be a ``lazy.LazyPicture``.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
+from pixelfold.kernels.lazy import LazyPicture, Picture, tiles
+
 # Mean and standard deviation of R, G and B on the 0-1 scale, as ImageNet-trained networks expect them.
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406])
 CHANNEL_STDS = np.array([0.229, 0.224, 0.225])
@@ -26,8 +29,10 @@ KNOWN_SIDES = 1024
 _KNOWN_TAPS = {}
 
 
-def grey(picture: np.ndarray) -> np.ndarray:
+def grey(picture: Picture) -> Picture:
     """One luminance channel, rounded half up."""
+    if isinstance(picture, LazyPicture):
+        return LazyPicture((*picture.shape[:2], 1), lambda *points: grey(picture.at(*points)))
     return ((picture @ LUMA_WEIGHTS + 500) // 1000).astype(np.uint8)[..., None]
 
 
@@ -41,23 +46,19 @@ def tensor(pictures: np.ndarray) -> np.ndarray:
     return planes
 
 
-def source_rows(height: int, sizes: Iterable[int]) -> np.ndarray:
-    """The only rows of a picture that resizing it to any of these sizes reads; some may be named twice."""
-    rows = np.concatenate([_taps(height, size, 1)[0].ravel() for size in sizes])
-    return rows if len(rows) < height else np.arange(height)
-
-
-def resize(picture: np.ndarray, size: int, to_grey: bool = False) -> np.ndarray:
+def resize(picture: Picture, size: int, to_grey: bool = False) -> np.ndarray:
     """Bilinear resize to a square, in whole numbers so that the single rounding is exact. Any greying comes first."""
-    height, width, _ = picture.shape
+    (height, width, _), is_lazy = picture.shape, isinstance(picture, LazyPicture)
     sources, weights = _taps(height, size, 1)
-    if height > 2 * size:
-        picture, sources = picture[sources.ravel()], np.arange(2 * size).reshape(2, size)
+    if is_lazy or height > 2 * size:
+        needed, sources = sources.ravel(), np.arange(2 * size).reshape(2, size)
+        picture = picture.at(needed[:, None], _taps(width, size, 1)[0].ravel()) if is_lazy else picture[needed]
     picture = grey(picture) if to_grey and picture.shape[2] == 3 else picture
-    if height == width == size:
+    if height == width == size and not is_lazy:
         return picture
     channels = picture.shape[2]
     places, shares = _taps(width, size, channels)
+    places = np.arange(places.size).reshape(places.shape) if is_lazy else places
     columns = picture.reshape(len(picture), -1).take(places, 1) * shares
     # Both blends weigh in units of 1 / (2 * size), so adding size here adds one half to the result.
     rows = columns[:, 0] + columns[:, 1] + size
@@ -85,28 +86,42 @@ def _taps(side: int, size: int, channels: int) -> tuple[np.ndarray, np.ndarray]:
     return _KNOWN_TAPS[side, size, channels]
 
 
-def warp(picture: np.ndarray, motion: Sequence[float]) -> np.ndarray:
+def warp(picture: Picture, motion: Sequence[float]) -> Picture:
     """Turn counter-clockwise and zoom about the centre, then shift by shares of the sides; borders mirror."""
-    angle, zoom, dx, dy = motion
     height, width, channels = picture.shape
-    cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
-    x = np.arange(width) - ((width - 1) / 2 + dx * width)
-    ys = np.arange(height)[:, None] - ((height - 1) / 2 + dy * height)
+    if isinstance(picture, LazyPicture):
+
+        def fetch(ends, sides):
+            return np.moveaxis(picture.at(np.stack(ends)[:, None], np.stack(sides)), -1, 2)
+
+        def levels_at(*points):
+            return np.moveaxis(_warped(fetch, height, width, motion, *points), 0, -1).astype(np.uint8)
+
+        return LazyPicture(picture.shape, levels_at)
+
     planes, warped = np.moveaxis(picture, 2, 0).reshape(channels, -1).copy(), np.empty(picture.shape, np.uint8)
-    band = max(1, WARP_PIXELS // width)
-    for start in range(0, height, band):
-        y = ys[start : start + band]
-        left, right, across = _mirrored(cos * x - sin * y + (width - 1) / 2, width)
-        top, bottom, down = _mirrored(sin * x + cos * y + (height - 1) / 2, height)
-        upper, lower = (
-            planes.take(row + left, 1) * (1 - across) + planes.take(row + right, 1) * across
-            for row in (top * width, bottom * width)
-        )
-        for channel, levels in enumerate(upper + (lower - upper) * down + 0.5):
-            warped[start : start + band, :, channel] = levels
+
+    def take(ends, sides):
+        return ([planes.take(row + column, 1) for column in sides] for row in (ends[0] * width, ends[1] * width))
+
+    band, rows, columns = max(1, WARP_PIXELS // width), np.arange(height)[:, None], np.arange(width)
+    for own in (slice(start, start + band) for start in range(0, height, band)):
+        for channel, levels in enumerate(_warped(take, height, width, motion, rows[own], columns)):
+            warped[own, :, channel] = levels
     return warped
 
 
+def _warped(corners: Callable, height: int, width: int, motion: Sequence[float], rows, columns) -> np.ndarray:
+    """Warped levels plus one half, channel first. ``corners`` gives the levels at two rows by two columns per point."""
+    angle, zoom, dx, dy = motion
+    cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
+    x, y = columns - ((width - 1) / 2 + dx * width), rows - ((height - 1) / 2 + dy * height)
+    *sides, across = _mirrored(cos * x - sin * y + (width - 1) / 2, width)
+    *ends, down = _mirrored(sin * x + cos * y + (height - 1) / 2, height)
+    upper, lower = (left * (1 - across) + right * across for left, right in corners(ends, sides))
+    return upper + (lower - upper) * down + 0.5
+
+
 def _mirrored(coordinates: np.ndarray, side: int):
     last = side - 1
     inside = abs(coordinates - 2 * last * np.rint(coordinates / (2 * last))) if last else np.zeros_like(coordinates)
@@ -114,15 +129,36 @@ def _mirrored(coordinates: np.ndarray, side: int):
     return before, np.minimum(before + 1, last), inside - before
 
 
-def crop(picture: np.ndarray, box: Sequence[int]) -> np.ndarray:
+def crop(picture: Picture, box: Sequence[int]) -> Picture:
     top, left, height, width = box
     return picture[top : top + height, left : left + width]
 
 
-def blank(picture: np.ndarray, box: Sequence[int]) -> np.ndarray:
-    picture = picture.copy()
-    crop(picture, box)[:] = 0
-    return picture
+def blank(picture: Picture, box: Sequence[int]) -> Picture:
+    if isinstance(picture, LazyPicture):
+        top, left, height, width = box
+
+        def levels_at(rows, columns):
+            outside = (rows < top) | (rows >= top + height) | (columns < left) | (columns >= left + width)
+            return picture.at(rows, columns) * outside[..., None]
+
+        return LazyPicture(picture.shape, levels_at)
+    blanked = picture.copy()
+    crop(blanked, box)[:] = 0
+    return blanked
+
+
+def box_means(picture: Picture, box: Sequence[int]) -> np.ndarray:
+    """The mean level of each channel inside a box."""
+    top, left, height, width = box
+
+    def inside(span, start, length):
+        return slice(*(len(range(span.start, edge, span.step)) for edge in (start, start + length)))
+
+    sums = np.zeros(picture.shape[2])
+    for rows, columns, levels in tiles(picture):
+        sums += levels[inside(rows, top, height), inside(columns, left, width)].sum(axis=0, dtype=np.int64).sum(axis=0)
+    return sums / (height * width)
 
 
 OPERATIONS = {
@@ -138,7 +174,7 @@ OPERATIONS = {
 }
 
 
-def apply_plan(picture: np.ndarray, plan: Iterable[tuple[str, object]]) -> np.ndarray:
+def apply_plan(picture: Picture, plan: Iterable[tuple[str, object]]) -> Picture:
     """Apply (operation, parameter) pairs in order; a null or false parameter means the step did not fire."""
     for operation, parameter in plan:
         if parameter:

@@ -1,9 +1,12 @@
 """Tolerant decoding of PNG bytes, many files at a time (PNG specification, sections 5 and 7 to 9)."""
 
+import copy
+import math
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +23,12 @@ NONE, SUB, UP, AVERAGE, PAETH = range(5)
 # The passes of an interlaced file: first row and column, and the distance between rows and between columns.
 PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
-# A private chunk in which a photo that Spark has decoded travels to Python: its plain levels, blue first.
+# A private chunk in which a photo that the JVM has decoded travels to Python: its plain levels, blue first.
 DECODED_CHUNK = b"bgRa"
 
-# A picture is inflated and restored in bands of rows of about this size.
-BAND_BYTES = 2**24
+# A picture is inflated and restored in tiles of at most this many pixels: bands of so many rows, if need be in strips.
+TILE_PIXELS = 2**22
+FEWEST_BAND_ROWS, MOST_BAND_ROWS = 256, 1024
 
 # Pictures are restored together if their sides are below this or within a factor of two.
 THUMBNAIL_SIDE = 32
@@ -37,118 +41,187 @@ class Decoded(NamedTuple):
     complete_rows: int
 
 
+class Tile(NamedTuple):
+    """The levels at some rows and columns of a picture. A grey picture's have one channel."""
+
+    rows: range
+    columns: range
+    levels: np.ndarray
+
+    @property
+    def place(self) -> tuple[slice, slice]:
+        rows, columns, _ = self
+        return slice(rows.start, rows.stop, rows.step), slice(columns.start, columns.stop, columns.step)
+
+
 def decode(content: bytes) -> Decoded:
     return decode_all([content])[0]
 
 
-def decode_all(contents: Sequence[bytes], wanted_rows: Callable[[int], np.ndarray] = np.arange) -> list[Decoded]:
-    """Decode files with valid headers. Rows lost to a cut or to corrupt data are black.
+def decode_all(contents: Sequence[bytes]) -> list[Decoded]:
+    """Decode files with valid headers. Rows lost to a cut or to corrupt data are black."""
+    frames = {_Reader(content): np.zeros((*sides(content), 3), np.uint8) for content in contents}
+    for reader, tile in _restored(list(frames)):
+        frames[reader][tile.place] = tile.levels
+    return [Decoded(frame, reader.complete_rows) for reader, frame in frames.items()]
 
-    So are the rows that ``wanted_rows(height)`` does not name, and these take no memory.
-    """
-    readers = [_Reader(content) for content in contents]
-    unfinished = [reader.bands(wanted_rows) for reader in readers]
-    while unfinished:
-        alike, waiting, unfinished = defaultdict(list), unfinished, []
-        for bands in waiting:
-            if band := next(bands, None):
-                lines, step = band
-                sides = len(lines), lines.shape[1] // step
-                alike[step, *((side // THUMBNAIL_SIDE).bit_length() for side in sides)].append(lines)
-                unfinished.append(bands)
-        for (step, *_), stack in alike.items():
-            _unfilter(stack, step)
-    return [Decoded(reader.picture, reader.complete_rows) for reader in readers]
 
+def tiles(content: bytes) -> Iterator[Tile]:
+    """What ``decode`` would put together, in memory that does not depend on the picture's size or shape."""
+    return (tile for _, tile in _restored([_Reader(content)]))
 
-def pixel_count(content: bytes) -> int:
-    width, height = struct.unpack_from(">II", content, 16)
-    return width * height
+
+def sides(content: bytes) -> tuple[int, int]:
+    """The height and width that a header states."""
+    return struct.unpack_from(">II", content, 16)[::-1]
 
 
-def encode(picture: np.ndarray) -> bytes:
-    """Store RGB levels losslessly."""
-    height, width, _ = picture.shape
-    from_left = np.diff(picture, axis=1, prepend=np.uint8(0))
-    lines = np.insert(from_left.reshape(height, -1), 0, SUB, axis=1)
-    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
-    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
-    return SIGNATURE + b"".join(
-        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
-    )
+def pixel_count(content: bytes) -> int:
+    return math.prod(sides(content))
+
+
+class _Inflater:
+    """The inflated bytes of a zlib stream, as far as it is sound."""
+
+    def __init__(self, data: bytes):
+        self._data, self._stream, self._at, self._step = memoryview(data), zlib.decompressobj(), 0, 4096
+
+    def read(self, size: int) -> bytes:
+        """zlib discards the output of a failing call, so damage is closed in on by halving."""
+        pieces = []
+        while size and self._step and not self._stream.eof:
+            before, packed = self._stream.copy(), self._data[self._at : self._at + self._step]
+            try:
+                pieces.append(self._stream.decompress(packed, size))
+            except zlib.error:
+                self._stream, self._step = before, self._step // 2
+                continue
+            self._at += len(packed) - len(self._stream.unconsumed_tail)
+            size -= len(pieces[-1])
+            if not packed:
+                break
+        return b"".join(pieces)
+
+    def line_starts(self, stride: int) -> Iterator["_Inflater"]:
+        """Pass over the complete lines that follow, and yield for each an inflater that stands at its start."""
+        while True:
+            start, left = copy.copy(self), stride
+            self._stream = self._stream.copy()
+            while left and (passed := len(self.read(min(left, TILE_PIXELS)))):
+                left -= passed
+            if left:
+                return
+            yield start
 
 
 class _Reader:
     def __init__(self, content: bytes):
-        width, height, self._depth, self._colour, self._interlaced = struct.unpack_from(">IIBB2xB", content, 16)
-        self.picture, self.complete_rows = np.zeros((height, width, 3), np.uint8), 0
+        self._depth, self._colour, self._interlaced = struct.unpack_from(">BB2xB", content, 24)
+        self._bits, (self._height, self._width) = CHANNELS[self._colour] * self._depth, sides(content)
+        self.step, self.complete_rows = max(1, self._bits // 8), 0
         self._chunks, at = defaultdict(list), len(SIGNATURE)
         while at + 8 <= len(content):
             length, kind = struct.unpack_from(">I4s", content, at)
-            self._chunks[kind].append(content[at + 8 : at + 8 + length])
+            self._chunks[kind].append(memoryview(content)[at + 8 : at + 8 + length])
             at += length + 12
 
-    def bands(self, wanted_rows: Callable[[int], np.ndarray]) -> Iterator[tuple[np.ndarray, int]]:
-        """Fill the picture band by band.
+    def plain_tile(self) -> Tile | None:
+        """The whole picture, if the file holds it already decoded."""
+        for plain in self._chunks[DECODED_CHUNK]:
+            if len(plain) == 3 * self._height * self._width:
+                self.complete_rows = self._height
+                levels = np.frombuffer(plain, np.uint8).reshape(self._height, self._width, 3)
+                return Tile(range(self._height), range(self._width), levels[..., ::-1])
+        return None
+
+    def filtered_tiles(self) -> Iterator[tuple[range, range, np.ndarray]]:
+        """Each tile's rows, columns and lines. The caller restores the lines in place before it asks for more.
 
-        Lines that are slow to restore alone are yielded, after the line above them and with their bytes per pixel,
-        for the caller to restore in place.
+        They begin with the line above them, and in any strip but the first with the pixel to their left.
         """
-        bits, (height, width, _) = CHANNELS[self._colour] * self._depth, self.picture.shape
-        if len(plain := b"".join(self._chunks[DECODED_CHUNK])) / (height * width) in (1, 3, 4):
-            self.picture[:] = np.frombuffer(plain, np.uint8).reshape(height, width, -1)[..., 2::-1]
-            self.complete_rows = height
-            return
-        pieces, ready, step = _inflate(b"".join(self._chunks[b"IDAT"])), bytearray(), max(1, bits // 8)
+        stream = _Inflater(b"".join(self._chunks[b"IDAT"]))
         for top, left, down, across in PASSES if self._interlaced else [(0, 0, 1, 1)]:
-            target = self.picture[top::down, left::across]
-            rows, columns, _ = target.shape
-            stride, wanted = 1 + (columns * bits + 7) // 8, np.arange(rows) if self._interlaced else wanted_rows(rows)
-            above, band = bytearray(stride), max(1, min(BAND_BYTES // stride, 16 + 2 * stride))
-            for start in range(0, rows if columns else 0, band):
-                size = min(band, rows - start) * stride
-                while len(ready) < size and (piece := next(pieces, None)) is not None:
-                    ready += piece
-                lines = np.frombuffer(above + ready[: min(size, len(ready) // stride * stride)], np.uint8)
-                lines, ready = lines.reshape(-1, stride), ready[size:]
-                if (hardest := max(lines[:, 0].tobytes())) > PAETH:
-                    lines = lines[: np.argmax(lines[:, 0] > PAETH)]
-                if hardest <= UP:
-                    _unfilter_rows(lines, step)
-                else:
-                    yield lines, step
-                end = start + len(lines) - 1
-                own = slice(None) if len(wanted) == rows else wanted[(wanted >= start) & (wanted < end)] - start
-                target[start:end][own] = self._levels(lines[1:, 1:][own], columns)
-                self.complete_rows = 0 if self._interlaced else end
-                if lines.size < size + stride:
+            rows, columns, above = range(top, self._height, down), range(left, self._width, across), {}
+            if not (rows and columns):
+                continue
+            # Restoring a band takes memory by the square of its rows, so a narrow picture gets low bands.
+            narrow = 16 + 2 * self._bytes(columns) + math.isqrt(len(rows))
+            band = min(max(TILE_PIXELS // (len(columns) + 7), FEWEST_BAND_ROWS), MOST_BAND_ROWS, narrow)
+            width = max(8, TILE_PIXELS // min(band, len(rows)) // 8 * 8)
+            for start in range(0, len(rows), band):
+                wanted, lines = rows[start : start + band], None
+                for strip, filtered in self._strips(stream, len(wanted), columns, width):
+                    if lines is not None:
+                        filtered = np.hstack([_left_edge(lines, self.step), filtered[: len(lines) - 1]])
+                    elif max(filtered[:, 0].tobytes(), default=NONE) > PAETH:
+                        filtered = filtered[: np.argmax(filtered[:, 0] > PAETH)]
+                    if not (found := len(filtered)):
+                        return
+                    lines = np.zeros((found + 1, filtered.shape[1]), np.uint8)
+                    lines[0, 1:], lines[1:] = above.pop(strip, 0), filtered
+                    yield wanted[:found], strip, lines
+                    if found == band and start + band < len(rows):
+                        above[strip] = lines[-1, 1:].copy()
+                self.complete_rows = 0 if self._interlaced else start + found
+                if found < len(wanted):
                     return
-                above[1:] = lines[-1, 1:].tobytes()
-        self.complete_rows = height
+        self.complete_rows = self._height
 
-    def _levels(self, lines: np.ndarray, columns: int) -> np.ndarray:
-        depth, channels = self._depth, CHANNELS[self._colour]
+    def _bytes(self, columns: range) -> int:
+        return (len(columns) * self._bits + 7) // 8
+
+    def _strips(self, stream: _Inflater, count: int, columns: range, width: int) -> Iterator[tuple[range, np.ndarray]]:
+        """The columns and bytes of each strip of the next complete lines. The first begins with the filter types."""
+        stride = 1 + self._bytes(columns)
+        if len(columns) <= width:
+            data = stream.read(count * stride)
+            yield columns, np.frombuffer(data, np.uint8, len(data) // stride * stride).reshape(-1, stride)
+            return
+        starts = list(islice(stream.line_starts(stride), count))
+        for first in range(0, len(columns), width):
+            strip = columns[first : first + width]
+            size = self._bytes(strip) + (first == 0)
+            yield strip, np.frombuffer(b"".join(line.read(size) for line in starts), np.uint8).reshape(-1, size)
+
+    def levels(self, lines: np.ndarray, columns: range) -> np.ndarray:
+        depth, channels, lines = self._depth, CHANNELS[self._colour], lines[1:, -self._bytes(columns) :]
         if depth < 8:
-            first_bits = np.arange(columns) * depth
+            first_bits = np.arange(len(columns)) * depth
             lines = (lines[:, first_bits >> 3] << (first_bits & 7).astype(np.uint8)) >> (8 - depth)
             lines *= 1 if self._colour == PALETTE else 255 // (2**depth - 1)
-        samples = lines[:, :: max(1, depth // 8)].reshape(len(lines), columns, channels)
+        samples = lines[:, :: max(1, depth // 8)].reshape(len(lines), len(columns), channels)
         if self._colour == PALETTE:
             entries = b"".join(self._chunks[b"PLTE"]).ljust(768, b"\0")
             return np.frombuffer(entries, np.uint8, 768).reshape(256, 3)[samples[..., 0]]
         return samples[..., : 3 if channels >= 3 else 1]
 
 
-def _inflate(data: bytes) -> Iterator[bytes]:
-    """Pieces of at most 4 MB. zlib discards the output of a failing call, so damage is closed in on by halving."""
-    stream, at, step = zlib.decompressobj(), 0, 4096
-    while at < len(data) and step and not stream.eof:
-        before = stream.copy()
-        try:
-            yield stream.decompress(data[at : at + step])
-            at += step
-        except zlib.error:
-            stream, step = before, step // 2
+def _restored(readers: Sequence[_Reader]) -> Iterator[tuple[_Reader, Tile]]:
+    """The tiles of several files, one of each in turn. Lines that are slow to restore alone are restored together."""
+    unfinished = {}
+    for reader in readers:
+        if tile := reader.plain_tile():
+            yield reader, tile
+        else:
+            unfinished[reader] = reader.filtered_tiles()
+    while found := {reader: tile for reader, waiting in unfinished.items() if (tile := next(waiting, None))}:
+        alike, unfinished = defaultdict(list), {reader: unfinished[reader] for reader in found}
+        for reader, (*spans, lines) in found.items():
+            if max(lines[:, 0].tobytes()) <= UP:
+                _unfilter_rows(lines, reader.step)
+            else:
+                alike[reader.step, *((len(span) // THUMBNAIL_SIDE).bit_length() for span in spans)].append(lines)
+        for (step, *_), stack in alike.items():
+            _unfilter(stack, step)
+        for reader, (rows, columns, lines) in found.items():
+            yield reader, Tile(rows, columns, reader.levels(lines, columns))
+
+
+def _left_edge(lines: np.ndarray, step: int) -> np.ndarray:
+    """The filter types and last pixels of restored lines, filtered again as if nothing stood to their left."""
+    filters, last = lines[1:, :1], lines[:, -step:].astype(np.int16)
+    halves_above = np.array((0, 0, 2, 1, 2), np.int16)[filters]
+    return np.hstack([filters, (last[1:] - (last[:-1] * halves_above >> 1)).astype(np.uint8)])
 
 
 def _unfilter_rows(lines: np.ndarray, step: int) -> None:

@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from pixelfold.defaults import SEED, THUMBNAIL_SIZE
 from pixelfold.functions.augment import Recipe, draw_plan
 from pixelfold.functions.headers import file_status, is_readable, picture_size, picture_status
+from pixelfold.functions.jpeg import with_levels
 from pixelfold.kernels import pixels, png
+from pixelfold.kernels.lazy import open_pictures
 from pixelfold.kernels.network import Classifier, Network
 from pixelfold.operators.joins import lookup, lookup_payloads
 from pixelfold.runtime import spread
@@ -53,21 +55,22 @@ def _blocks(contents: pa.Array, sizes: Sequence[int]) -> Iterator[list[bytes | N
     yield block
 
 
-def _map_decoded(
+def _map_contents(
     files: DataFrame, kernel: Callable, results: str, arguments: Sequence[str] = (), sizes: Sequence[int] = ()
 ) -> DataFrame:
+    files = with_levels(files)
     kept = [field for field in files.schema if field.name != "content"]
     added = StructType.fromDDL(results).fields
     kept_names, names = [field.name for field in kept], [field.name for field in kept + added]
     types = [to_arrow_type(field.dataType) for field in added]
-    nothing, wanted_rows = (None,) * len(added), partial(pixels.source_rows, sizes=sizes) if sizes else np.arange
+    nothing = (None,) * len(added)
 
     def compute(batch: pa.RecordBatch) -> Iterator[tuple]:
         start, given = 0, [batch[name].to_pylist() for name in arguments]
         for block in _blocks(batch["content"], sizes):
             present = [place for place, content in enumerate(block, start) if content]
-            decoded = png.decode_all(list(filter(None, block)), wanted_rows)
-            answers = iter(kernel(decoded, *([values[at] for at in present] for values in given)) if present else ())
+            columns = list(filter(None, block)), *([values[at] for at in present] for values in given)
+            answers = iter(kernel(*columns) if present else ())
             yield from (next(answers) if content else nothing for content in block)
             start += len(block)
 
@@ -95,13 +98,15 @@ def map_blocks(
     """Replace ``content``, which must have a picture or be null, by ``results``; null content gives null results.
 
     ``kernel`` gets a list of RGB pictures and a list for each of the ``arguments``, and gives a tuple per picture. If
-    it only resizes the pictures, to the given ``sizes``, then just the rows that this reads are held in memory.
+    all it does with them is through ``kernels.pixels`` and ends in resizing them, name those ``sizes``: pictures of any
+    size are then processed in bounded memory.
     """
 
-    def on_pictures(found, *columns):
-        return kernel([one.picture for one in found], *columns)
+    def on_pictures(contents, *columns):
+        pictures = open_pictures(contents) if sizes else [found.picture for found in png.decode_all(contents)]
+        return kernel(pictures, *columns)
 
-    return _map_decoded(files, on_pictures, results, arguments, sizes)
+    return _map_contents(files, on_pictures, results, arguments, sizes)
 
 
 def map_pictures(
@@ -115,7 +120,7 @@ def map_pictures(
     return map_blocks(files, partial(map, kernel), results, arguments, sizes)
 
 
-def readable(image_files: DataFrame, pixel_bytes: int = 3) -> DataFrame:
+def readable(image_files: DataFrame, pixel_bytes: float = 0) -> DataFrame:
     """``file_path``, ``content``, ``height`` and ``width`` of the readable files.
 
     A header that describes no picture, or one whose result would not fit a row, keeps its row with null content.
@@ -125,29 +130,41 @@ def readable(image_files: DataFrame, pixel_bytes: int = 3) -> DataFrame:
     return files.withColumns(picture_size("content") | {"content": usable})
 
 
-def with_status(image_files: DataFrame) -> DataFrame:
-    """``file_path``, ``status`` and ``content`` of all files; the content is null unless the status is ``ok``."""
-    judged = image_files.select("file_path", picture_status("content").alias("status"), "content")
-    return judged.selectExpr("file_path", "status", "if(status = 'ok', content, NULL) AS content")
+def with_status(image_files: DataFrame, pixel_bytes: float = 0, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The columns to ``keep``, ``status`` and ``content`` of all files; the content is null unless they are ``ok``."""
+    judged = image_files.select(*keep, picture_status("content", pixel_bytes).alias("status"), "content")
+    return judged.selectExpr(*keep, "status", "if(status = 'ok', content, NULL) AS content")
 
 
 def decoded(image_files: DataFrame) -> DataFrame:
     """Every file's RGB ``pixels`` and size. ``status`` is ``ok``, ``truncated`` or one of ``headers.FAULTS``."""
 
-    def describe(found):
-        return ((*picture.shape[:2], complete_rows, picture.tobytes()) for picture, complete_rows in found)
+    def describe(contents):
+        return ((*picture.shape[:2], rows, picture.tobytes()) for picture, rows in png.decode_all(contents))
 
-    files = spread(with_status(image_files), "file_path")
-    pictures = _map_decoded(files, describe, "height INT, width INT, complete_rows INT, pixels BINARY")
+    files = spread(with_status(image_files, pixel_bytes=3), "file_path")
+    pictures = _map_contents(files, describe, "height INT, width INT, complete_rows INT, pixels BINARY")
     return pictures.withColumn("status", F.expr("if(complete_rows < height, 'truncated', status)"))
 
 
 def augmented(files: DataFrame, recipe: Recipe, seed: int = SEED, size: int = THUMBNAIL_SIZE) -> DataFrame:
     """Replace each readable file's content by the ``plan`` drawn for it and the resulting ``pixels``."""
     planned = files.withColumn("plan", F.when(F.isnotnull("content"), draw_plan(recipe, ["file_path"], seed, size)))
-    return map_pictures(
-        planned, lambda picture, plan: (pixels.apply_plan(picture, plan.items()).tobytes(),), "pixels BINARY", ["plan"]
-    )
+    sizes = [size] if recipe.get("resize") == 1 else []
+
+    def carry_out(picture, plan):
+        return (pixels.apply_plan(picture, plan.items()).tobytes(),)
+
+    return map_pictures(planned, carry_out, "pixels BINARY", ["plan"], sizes)
+
+
+def with_box_means(files: DataFrame, box: str, name: str) -> DataFrame:
+    """Replace ``content`` by the mean R, G and B levels inside a box, for pictures of any size."""
+
+    def means(contents, boxes):
+        return zip(map(pixels.box_means, open_pictures(contents), boxes))
+
+    return _map_contents(files, means, f"{name} ARRAY<DOUBLE>", [box])
 
 
 def square_column(size: int) -> str:
@@ -237,8 +254,8 @@ def with_file_status(listing: DataFrame, image_files: DataFrame) -> DataFrame:
 def with_content(samples: DataFrame, image_files: DataFrame) -> DataFrame:
     """The rows that have a file, with its ``status``, ``content`` and size, for work that differs from row to row.
 
-    The rows go to the files. If they are too many to broadcast, that takes a table bucketed by ``file_path``;
-    from any other table the listed files are shuffled.
+    The rows go to the files. If they are too many to broadcast, that takes a table bucketed by ``file_path``, such as
+    a ``PhotoTable``; from any other table the listed files are shuffled.
     """
     files = with_status(listed_files(image_files, samples)).withColumns(picture_size("content"))
     return lookup_payloads(samples, files.withColumnRenamed("file_path", "image_path"), "image_path")

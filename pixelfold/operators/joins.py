@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.runtime import cores, together
+from pixelfold.runtime import bucket_count, cores, together
 
 # The most rows and bytes of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -64,7 +64,12 @@ def lookup_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame
     hot, size = together(rows.sparkSession, lambda: _hot_keys(rows, [key]), lambda: measured.first()[0])
     is_hot = F.xxhash64(key).isin(list(hot))
     cool = rows.where(~is_hot)
-    found = F.broadcast(cool).join(payloads, key) if size <= BROADCAST_BYTES else cool.join(payloads.hint("merge"), key)
+    if size <= BROADCAST_BYTES:
+        strategy = "broadcast"
+    else:
+        # If a task can hold its bucket's rows, the payloads stream past them and need not even be sorted.
+        strategy = "shuffle_hash" if size <= BROADCAST_BYTES * bucket_count(payloads, key) else "merge"
+    found = cool.hint(strategy).join(payloads, key)
     return found.union(_salted_join(rows.where(is_hot), payloads.where(is_hot), [key], "inner", hot)) if hot else found
 
 

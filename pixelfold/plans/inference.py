@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from pixelfold.operators.joins import lookup, lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
 from pixelfold.operators.ranking import number_rows
-from pixelfold.runtime import cores, materialise, together
-from pixelfold.sources.lists import file_list_source
+from pixelfold.runtime import LARGE_ROWS, cores, materialise, together
 from pixelfold.sources.files import plain_folder
+from pixelfold.sources.lists import file_list_source
 from pixelfold.sources.photos import read_image_folder
 from pixelfold.sources.results import Results, StoredTable, class_name_csv
 
@@ -167,6 +168,18 @@ def predict_deliveries(
     return table.read()
 
 
+def _with_parts(image_files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Give each image its ``part``, the file of the table that holds it. A filter on that opens no other part."""
+
+    def parted(table):
+        return table.select("file_path", "content", table.metadataColumn("_metadata")["file_path"].alias("part"))
+
+    try:
+        return parted(image_files)
+    except AnalysisException:
+        return parted(materialise(images.listed_files(image_files, listing), LARGE_ROWS))
+
+
 def predict_in_chunks(
     source: DataFrame | str,
     image_files: DataFrame,
@@ -180,8 +193,12 @@ def predict_in_chunks(
     """Score the list rows that ``scores`` lacks, storing each chunk as it is done.
 
     There are at least ``chunks`` chunks, and none has more than ``max_chunk_rows``, by default a few minutes' work.
-    A restart thus loses one chunk at most, and every row is stored once. ``attempt`` counts the starts that stored
-    something. Chunks are ranges of paths, so each reads only its part of a table that is clustered by path.
+    Every row is stored once, and ``attempt`` counts the starts that stored something.
+
+    The rows are taken in the order of the table's own Parquet files. Each of these is read once, by the first chunk
+    that needs it, however the table is sorted and however many chunks there are. A restart loses the work on one
+    chunk and one such file at most. Images that are no stored table are first written as one; a ``PhotoTable`` saves
+    every start that copy.
     """
     pending = _listing(source, results, root)
     table = _resumable_scores(results, network)
@@ -194,10 +211,18 @@ def predict_in_chunks(
             return stored
         attempt += stored.selectExpr("ifnull(max(attempt), 0)").first()[0]
 
-    queue = number_rows(pending, ["image_path", "list_row"])
+    files = _with_parts(image_files, pending)
+    located = lookup(pending, files.selectExpr("file_path AS image_path", "part"), ["image_path"], "left")
+    queue = materialise(number_rows(located.fillna({"part": ""}), ["part", "image_path", "list_row"]))
+    scored, parts = None, set()
     for start in range(0, max(remaining, 1), chunk_rows)[:stop_after_chunks]:
-        scored = score_listed(queue.where(f"seq >= {start} AND seq < {start + chunk_rows}"), image_files, network)
-        table.append(scored.drop("image_path", "seq").withColumn("attempt", F.lit(attempt)))
+        in_chunk = F.col("seq").between(start, start + chunk_rows - 1)
+        done, parts = parts, {row.part for row in queue.where(in_chunk).select("part").distinct().collect()}
+        if scored is None or parts - done:
+            is_new = F.col("part").isin(list(parts - done))
+            fresh = score_listed(queue.where(is_new).drop("part"), files.where(is_new), network).drop("image_path")
+            scored = materialise(fresh if scored is None else fresh.union(scored.where(in_chunk)))
+        table.append(scored.where(in_chunk).drop("seq").withColumn("attempt", F.lit(attempt)))
     return table.read()
 
 
@@ -222,7 +247,8 @@ def predict_with_views(
 
     def process(files):
         planned = files.withColumns(picture_size("content")).withColumn("plans", plans)
-        outputs = images.map_blocks(planned, score_views, "plain ARRAY<DOUBLE>, seen ARRAY<ARRAY<DOUBLE>>", ["plans"])
+        columns = "plain ARRAY<DOUBLE>, seen ARRAY<ARRAY<DOUBLE>>"
+        outputs = images.map_blocks(planned, score_views, columns, ["plans"], [network.input_size])
         view_scores = F.expr("transform(seen, logits -> transform(logits, logit -> 1 / (1 + exp(-logit))))")
         scored = outputs.withColumns({"plain": sigmoid("plain", classes), "view_scores": view_scores})
         return scored.select("file_path", "status", argmax("plain").alias("plain_predicted"), "view_scores")
@@ -298,7 +324,8 @@ def predict_with_member_views(
         return zip(scores.reshape(len(pictures), -1), scores.mean(axis=2).mean(axis=1))
 
     planned = images.with_content(listing, image_files).withColumns(plans).drop("image_path", "height", "width")
-    viewed = images.map_blocks(planned, score_views, "by_view ARRAY<DOUBLE>, scores ARRAY<DOUBLE>", list(plans))
+    sizes = sorted({network.input_size for network in networks})
+    viewed = images.map_blocks(planned, score_views, "by_view ARRAY<DOUBLE>, scores ARRAY<DOUBLE>", list(plans), sizes)
     viewed = materialise(with_class_names(with_predicted(viewed), class_names, classes))
     verdict = "scores", "predicted", "class_name"
     everyone = listing.join(viewed.select("list_row", "status", *verdict), "list_row", "left")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, FEATURES, SEED, THUMBNAIL_SIZE, TRAIN_BATCH, VALID_BATCH
 from pixelfold.functions.augment import TRAINING_RECIPES, Recipe, draw_plan, resizes_first
-from pixelfold.functions.headers import FAULTS
+from pixelfold.functions.headers import FAULTS, picture_size
+from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.functions.vectors import is_class
 from pixelfold.kernels import pixels
 from pixelfold.operators import features, images
@@ -19,7 +20,7 @@ from pixelfold.operators.manifest import with_manifest_paths
 from pixelfold.operators.ranking import number_rows, shuffle
 from pixelfold.operators.rows import Checks, accepted, refused
 from pixelfold.runtime import materialise, spread
-from pixelfold.sources.photos import image_source
+from pixelfold.sources.photos import PhotoTable, image_source
 from pixelfold.sources.results import Results
 
 # A task turns this many pixels into tensors at a time.
@@ -69,6 +70,7 @@ def _with_tensors(samples: DataFrame, size: int) -> DataFrame:
             lambda picture, plan: (flat_tensor(pixels.apply_plan(picture, plan.items())),),
             "tensor ARRAY<FLOAT>",
             ["plan"],
+            [size],
         )
     described, length = samples.drop(images.square_column(size)), max(1, TENSOR_BLOCK_PIXELS // size**2)
     kept = described.columns
@@ -128,6 +130,19 @@ def decode_images(source: DataFrame | str, results: Results) -> DataFrame:
     return pictures
 
 
+def describe_photos(listing: DataFrame, photos: PhotoTable) -> DataFrame:
+    """Give each row with an ``image_path`` the facts of its stored file, which is read once and is not moved.
+
+    These are the ``byte_count`` and CRC-32 ``checksum`` of its bytes, its ``status``, the picture's ``height`` and
+    ``width``, and ``crop_means``, the mean R, G and B levels of its central window.
+    """
+    stored = {"byte_count": F.length("content").cast("bigint"), "checksum": F.crc32("content")}
+    files = with_jpegs(images.listed_files(photos.originals(), listing).withColumns(stored))
+    sized = images.with_status(files, keep=["file_path", *stored]).withColumns(picture_size("content"))
+    windowed = sized.withColumn("box", draw_plan({"center_crop": 1}, [])["center_crop"])
+    return images.attach(listing, images.with_box_means(windowed, "box", "crop_means").drop("box"))
+
+
 def pool_features(feature_maps: DataFrame, results: Results, channels: int = FEATURES) -> DataFrame:
     """One vector per usable feature map. Lists the ill-shaped and non-finite maps as ``quarantine``."""
     pooled, checks = materialise(features.pool_every_map(feature_maps, channels)), features.map_checks(channels)

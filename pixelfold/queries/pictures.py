@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import EPOCHS, PHOTO_SIZE
-from pixelfold.functions.augment import TRAINING_RECIPES, WARP_RANGES, draw_plan
+from pixelfold.functions.augment import BOX_SHARES, TRAINING_RECIPES, WARP_RANGES, draw_plan
 from pixelfold.functions.vectors import argmax, sigmoid
 from pixelfold.kernels import pixels
 from pixelfold.operators import features, images, manifest
@@ -25,12 +25,13 @@ FLIPS = ("plan.transpose AS transposed", "plan.hflip", "plan.vflip")
 MOTION = tuple(f"plan.warp[{at}] AS {name}" for at, name in enumerate(WARP_RANGES))
 
 
-def _files(spark: SparkSession, data_dir: str, pixel_bytes: int = 3) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, pixel_bytes: float = 3) -> DataFrame:
     return images.readable(read_table(spark, data_dir, "image_files"), pixel_bytes)
 
 
 def _boxed(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
-    results = images.augmented(_files(spark, data_dir), {operation: 1})
+    share = 1 if operation == "cutout" else BOX_SHARES[operation] ** 2
+    results = images.augmented(_files(spark, data_dir, pixel_bytes=3 * share), {operation: 1})
     sides = ("top_row", "left_col", "box_height", "box_width")
     return results.selectExpr("*", *(f"plan.{operation}[{at}] AS {name}" for at, name in enumerate(sides)))
 
@@ -63,7 +64,7 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
         resized = pixels.resize(picture, PHOTO_SIZE)
         return resized.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64), zlib.crc32(resized.tobytes())
 
-    files = _files(spark, data_dir).selectExpr("file_path", *SOURCE_SIZE, "content")
+    files = _files(spark, data_dir, pixel_bytes=0).selectExpr("file_path", *SOURCE_SIZE, "content")
     return images.map_pictures(files, fingerprint, "channel_sums ARRAY<BIGINT>, checksum BIGINT", sizes=[PHOTO_SIZE])
 
 
@@ -104,7 +105,7 @@ def cutout_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_resized_crop_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box of reproducible random area and aspect from every picture, resized to the network input."""
-    cropped = images.augmented(_files(spark, data_dir), {"area_crop": 1, "resize": 1})
+    cropped = images.augmented(_files(spark, data_dir, pixel_bytes=0), {"area_crop": 1, "resize": 1})
     return cropped.selectExpr("file_path", *SOURCE_SIZE, "plan.area_crop AS box", "pixels")
 
 
@@ -152,7 +153,7 @@ def extract_image_features(
 ) -> DataFrame:
     """One feature vector per readable file, from a saved network without its head."""
     network = load_network(read_table(spark, data_dir, "model_weights"), model, fold)
-    extracted = images.with_features(_files(spark, data_dir).select("file_path", "content"), network)
+    extracted = images.with_features(_files(spark, data_dir, pixel_bytes=0).select("file_path", "content"), network)
     return Results(spark, output_dir).replace("features", extracted)
 
 

@@ -5,12 +5,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.functions.losses import named_loss
 from pixelfold.functions.vectors import argmax, is_class, log_softmax, softmax
 from pixelfold.kernels.network import Network
 from pixelfold.plans import heads, inference, networks
 from pixelfold.queries import LIST_ROOT, TRAIN_ROOT
-from pixelfold.sources.photos import decode_jpegs
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_backbones, load_networks
@@ -83,7 +83,7 @@ def finetune_pretrained_backbones(
     members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in load_backbones(pretrained)]
     manifest = photos.selectExpr("photo_id AS row_id", "string(photo_id) AS image_id", "label")
     labelled = photos.where(is_class("label")).selectExpr("concat('/', photo_id) AS file_path", "content")
-    held_out = networks.fine_tune_backbones(manifest, decode_jpegs(labelled), members, Results(spark, output_dir), "/")
+    held_out = networks.fine_tune_backbones(manifest, with_jpegs(labelled), members, Results(spark, output_dir), "/")
     return held_out.withColumnRenamed("row_id", "photo_id")
 
 

@@ -16,6 +16,9 @@ from pixelfold.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A column by which its table is bucketed has the number of buckets in its metadata, under this name.
+BUCKETS = "buckets"
+
 # Parquet options for rows of up to several megabytes. A reader holds one row group at a time, so these stay small.
 LARGE_ROWS = {
     "parquet.block.size": 2**24,
@@ -85,10 +88,15 @@ def cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, planned)
 
 
+def bucket_count(frame: DataFrame, key: str) -> int:
+    """The buckets of a frame that is known to be bucketed by the key, or else 0."""
+    return next((field.metadata.get(BUCKETS, 0) for field in frame.schema if field.name == key), 0)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small input before heavy per-row work. A large input is not moved."""
+    """Give every core a share of a small input before heavy per-row work. A large or bucketed input is not moved."""
     tasks = cores(scan.sparkSession)
-    return scan.repartition(tasks, key) if scan.rdd.getNumPartitions() < tasks else scan
+    return scan if bucket_count(scan, key) or scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, key)
 
 
 def together(spark: SparkSession, *actions: Callable) -> list:
@@ -109,3 +117,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def sql_text(text: str) -> str:
+    """A string literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

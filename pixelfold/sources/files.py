@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
@@ -66,14 +67,18 @@ class Folder:
                 return None
             raise
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, pieces: Iterable[bytes]) -> None:
         stream = self._system.create(self._at(name), True)
         try:
-            for start in range(0, len(text), WRITE_CHARACTERS):
-                stream.write(text[start : start + WRITE_CHARACTERS].encode())
+            for piece in pieces:
+                stream.write(piece)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        starts = range(0, len(text), WRITE_CHARACTERS)
+        self.write_bytes(name, (text[start : start + WRITE_CHARACTERS].encode() for start in starts))
+
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")

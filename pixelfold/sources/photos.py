@@ -1,209 +1,130 @@
-"""Folders of image files, read into rows of ``file_path`` and ``content``.
+"""Photos as rows of ``file_path`` and ``content``: from a folder as it is, or from a table it was imported into."""
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and cameras write such names. So
-tasks list and read a folder themselves, through Arrow's file systems: local, HDFS, S3, GCS and Azure.
+import hashlib
+import json
+import uuid
 
-JPEG files are decoded by Spark's image source, where they lie if it can see them. Any others are handed to it as
-unchanged copies in the session's scratch space.
-"""
-
-import re
-import struct
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.functions.headers import MAX_ROW_BYTES, wrap_levels
-from pixelfold.kernels import png
-from pixelfold.operators.images import map_pictures, with_status
-from pixelfold.operators.joins import broadcast_if_small
-from pixelfold.runtime import cores, local_frame, materialise, scratch_folder
-from pixelfold.sources.files import Folder, open_folder, plain_folder
+from pixelfold.functions.headers import MAX_ROW_BYTES, picture_size, picture_status
+from pixelfold.functions.jpeg import with_jpegs, wrapped
+from pixelfold.runtime import BUCKETS, LARGE_ROWS, materialise, sql_text
+from pixelfold.sources.files import plain_folder
+from pixelfold.sources.folders import list_files, read_files, reading_tasks
+from pixelfold.sources.results import MARK_SUCCESS, Results, write_number
 from pixelfold.sources.tables import SCHEMAS
 
-# How much of a folder one task reads.
-TASK_BYTES = 2**27
-
-# JPEG markers: start and end of the image, start of the pixel data, and the frame headers, which give the size.
-JPEG_START, JPEG_END, JPEG_SCAN = b"\xff\xd8", b"\xff\xd9", 0xDA
-JPEG_FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-
-# Names that Spark passes over, and names that Hadoop cannot list on every machine.
-HIDDEN_NAME = r"(^|/)[_.]|[.]_COPYING_(/|$)"
-UNPORTABLE_NAME = r"[^ -~]|:"
-
-
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file's ``name`` inside the folder and its ``size``. The subfolders of a depth are listed in parallel."""
-
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(folder)
-        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
-            found = system.get_file_info(fs.FileSelector(f"{root}/{parent}".rstrip("/")))
-            for some in batched(found, 10_000):
-                yield pa.record_batch(
-                    {
-                        "name": [entry.path[len(root) + 1 :] for entry in some],
-                        "size": [entry.size or 0 for entry in some],
-                        "is_folder": [entry.type == fs.FileType.Directory for entry in some],
-                    }
-                )
-
-    depths, parents = [], local_frame(spark, [("",)], "name STRING")
-    while not parents.isEmpty():
-        depths.append(materialise(parents.mapInArrow(children, "name STRING, size BIGINT, is_folder BOOLEAN")))
-        parents = depths[-1].where("is_folder").select("name").repartition(cores(spark), "name")
-    return reduce(DataFrame.union, depths).where("NOT is_folder").drop("is_folder")
-
-
-def _with_ends(listing: DataFrame, folder: str) -> DataFrame:
-    """Add ``ends``: the first two and the last two bytes of each file."""
-
-    def sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(folder)
-
-        def ends(name, size):
-            try:
-                with system.open_input_file(f"{root}/{name}") as file:
-                    return file.read_at(2, 0) + file.read_at(2, size - 2)
-            except (FileNotFoundError, PermissionError):
-                return b""
-
-        for batch in batches:
-            found = [ends(**row) if row["size"] >= 4 else b"" for row in batch.to_pylist()]
-            yield batch.append_column("ends", pa.array(found, pa.binary()))
-
-    dealt = listing.repartition(cores(listing.sparkSession), "name")
-    return materialise(dealt.mapInArrow(sniff, "name STRING, size BIGINT, ends BINARY"))
-
-
-def _read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The listed files' bytes; null for one that is gone, forbidden or too large for a row."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(folder)
-
-        def content(name, size):
-            if not 0 < size <= MAX_ROW_BYTES:
-                return None if size else b""
-            try:
-                with system.open_input_file(f"{root}/{name}") as file:
-                    return file.read()
-            except (FileNotFoundError, PermissionError):
-                return None
-
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            data = pa.array([content(**row)], pa.binary())
-            yield pa.record_batch({"file_path": [f"{folder}/{row['name']}"], "content": data})
-
-    tasks = max(cores(listing.sparkSession), (listing.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
-    dealt = listing.select("name", "size").repartition(tasks, "name")
-    return dealt.mapInArrow(read, "file_path STRING, content BINARY")
-
-
-def jpeg_size(content: bytes) -> tuple[int, int] | None:
-    """The height and width of a JPEG whose headers are complete up to its pixel data."""
-    at, size = len(JPEG_START), None
-    while at + 4 <= len(content) and content[at] == 0xFF:
-        marker, length = struct.unpack_from(">xBH", content, at)
-        if marker == 0xFF:
-            at += 1
-            continue
-        if at + 2 + length > len(content):
-            break
-        if marker in JPEG_FRAMES and length >= 8:
-            size = struct.unpack_from(">HH", content, at + 5)
-        if marker == JPEG_SCAN:
-            return size
-        at += 2 + length
-    return None
-
-
-def _image_source(spark: SparkSession, folder: str) -> DataFrame:
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"file:{folder}" if folder.startswith("/") else folder)
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(literal).select("image.*")
-    path = F.regexp_replace(F.expr("url_decode(replace(origin, '+', '%2B'))"), "^file:/+", "/")
-    return images.withColumn("origin", path)
-
-
-def decode_jpegs(files: DataFrame) -> DataFrame:
-    """``file_path`` and ``content`` of every file, with each loadable JPEG turned into content that all jobs read.
-
-    A cut-off JPEG keeps its size, and is black if nothing of it can be decoded. Other damaged ones get null content.
-    """
-    files, is_jpeg = files.select("file_path", "content"), F.substring("content", 1, 2).eqNullSafe(F.lit(JPEG_START))
-    return files.where(~is_jpeg).union(_decode_copies(files.where(is_jpeg)))
-
-
-def _decode_copies(jpegs: DataFrame) -> DataFrame:
-    spark = jpegs.sparkSession
-    staging = plain_folder(spark, scratch_folder(spark))
-
-    # A copy's name spells its path and size, so that no join has to move pixels, and a retry rewrites the same file.
-    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(staging)
-
-        def stage(file_path, content):
-            if size := jpeg_size(content or b""):
-                spelt = "/".join(part.hex() for part in re.findall(rb"/?[^/]{0,100}", file_path.encode()) if part)
-                height, width = (0, 0) if content.endswith(JPEG_END) else size
-                system.create_dir(f"{root}/{spelt}".rpartition("/")[0])
-                with system.open_output_stream(f"{root}/{spelt}-{height}-{width}") as file:
-                    file.write(content)
-            return size is not None
-
-        for batch in batches:
-            staged = [stage(**row.as_py()) for row in batch.to_struct_array()]
-            yield batch.select(["file_path"]).append_column("staged", pa.array(staged, pa.bool_()))
-
-    handed = materialise(jpegs.mapInArrow(hand_over, "file_path STRING, staged BOOLEAN"))
-    rest = handed.where("NOT staged").selectExpr("file_path", "binary(NULL) AS content")
-    if handed.where("staged").isEmpty():
-        return rest
-    Folder(spark, f"file:{staging}" if staging.startswith("/") else staging).remove_at_exit()
-    images = _image_source(spark, staging).selectExpr("*", f"split(substring(origin, {len(staging) + 2}), '-') AS name")
-    sides = (f"if(height > 0, {side}, int(name[{place}]))" for place, side in enumerate(("height", "width"), 1))
-    content = F.when(F.expr("height > 0 OR name[1] != '0'"), wrap_levels(*sides, "nChannels", "data"))
-    return rest.union(images.select(F.expr("string(unhex(replace(name[0], '/')))"), content))
+PHOTO_COLUMNS = f"{SCHEMAS['image_files']}, byte_count BIGINT, status STRING, height INT, width INT"
+LAYOUT_FILE = "layout.json"
+
+# A bucket is the work of one task. Unless told otherwise, a table gets one for so many bytes of its first import.
+BUCKET_BYTES = 2**29
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth, whatever its name or size. PNG and JPEG files are told by their content."""
+    """One row per file at any depth, whatever its name or size. PNG and JPEG files are told by their content.
+
+    Every file is read where it lies, by the task that goes on to decode it. None is copied.
+    """
     folder = plain_folder(spark, folder)
-    listing = _with_ends(_list_files(spark, folder), folder)
-    is_jpeg = F.startswith("ends", F.lit(JPEG_START))
-    in_place = (F.col("ends") == F.lit(JPEG_START + JPEG_END)) & ~F.col("name").rlike(HIDDEN_NAME)
-    obstacle = F.col("name").rlike(UNPORTABLE_NAME) | (F.col("size") > MAX_ROW_BYTES)
-    mostly_jpeg = listing.select((2 * F.count_if(in_place) > F.count("*")) & (F.count_if(obstacle) == 0)).first()[0]
-    paths = listing.where(~in_place).select(F.concat(F.lit(f"{folder}/"), "name").alias("origin"))
-    others = broadcast_if_small(paths) if mostly_jpeg else None
-    copied = listing.where(is_jpeg if others is None else is_jpeg & ~in_place)
-    files = _read_files(listing.where(~is_jpeg), folder).union(_decode_copies(_read_files(copied, folder)))
-    if others is None:
-        return files
-    content = F.when(F.col("height") > 0, wrap_levels("height", "width", "nChannels", "data"))
-    return files.union(_image_source(spark, folder).join(others, "origin", "left_anti").select("origin", content))
+    listing = list_files(spark, folder)
+    files = read_files(listing.repartition(reading_tasks(listing), "name"), folder)
+    return with_jpegs(files.select(F.concat(F.lit(f"{folder}/"), "name").alias("file_path"), "content"))
+
+
+class PhotoTable:
+    """Photo files, stored unchanged and once each in Parquet files that are bucketed by ``file_path``.
+
+    A list of any length is matched to them by sending its rows to the buckets, so the photos are never shuffled. Each
+    import is one more write of the stored table ``photos``, and counts only once it is complete. The folder describes
+    itself: any later session can read it, with or without a lasting catalog.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark, self.results = spark, Results(spark, path)
+        self._stored = self.results.table("photos")
+
+    def exists(self) -> bool:
+        return self._stored.folder.exists(LAYOUT_FILE) and self._stored.exists()
+
+    def originals(self) -> DataFrame:
+        """The files as imported, with the columns of ``PHOTO_COLUMNS`` and their ``import_no``."""
+        folder, home = self._stored.folder, self._stored.folder.qualified()
+        if not self.exists():
+            raise FileNotFoundError(f"no photos have been imported into {self.results.path}")
+        layout, imports = folder.read_json(LAYOUT_FILE), {write_number(path): path for path in self._stored.paths()}
+        # Spark learns of buckets only from its catalog. The entry is external, so dropping it would remove no file.
+        name = f"pixelfold_photos_{hashlib.sha256((layout['id'] + home).encode()).hexdigest()[:24]}"
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({PHOTO_COLUMNS}, import_no INT) USING parquet
+            PARTITIONED BY (import_no) CLUSTERED BY (file_path) INTO {layout["buckets"]:d} BUCKETS
+            LOCATION {sql_text(home)}"""
+        )
+        places = {number: f"{home}/{path.rpartition('/')[2]}" for number, path in imports.items()}
+        added = (f"PARTITION (import_no = {number}) LOCATION {sql_text(place)}" for number, place in places.items())
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        current = self.spark.table(name).where(F.col("import_no").isin(*imports))
+        return current.withMetadata("file_path", {BUCKETS: layout["buckets"]})
+
+    def read(self) -> DataFrame:
+        """The files as the training and scoring jobs take them."""
+        return with_jpegs(self.originals().select("file_path", "content"))
+
+    def _buckets(self, listing: DataFrame, wanted: int | None) -> int:
+        if not self.exists():
+            buckets = wanted or min(reading_tasks(listing, BUCKET_BYTES), int(self.spark.conf.get(MAX_BUCKETS_SETTING)))
+            self._stored.folder.write_text(LAYOUT_FILE, json.dumps({"id": uuid.uuid4().hex, "buckets": buckets}))
+        buckets = self._stored.folder.read_json(LAYOUT_FILE)["buckets"]
+        if wanted not in (None, buckets):
+            raise ValueError(f"{self.results.path} has {buckets} buckets, which no later import can change")
+        return buckets
+
+    def _write(self, arrivals: DataFrame, folder: str, buckets: int) -> None:
+        """The names are dealt to their buckets before any file is opened, so an import shuffles no photo either."""
+        files = read_files(arrivals.repartition(buckets, "file_path"), folder).where("content IS NOT NULL")
+        judged = files.withColumn("header", F.substring(wrapped(self.spark, "content"), 1, 64))
+        judged = judged.withColumn("status", picture_status("header"))
+        sides = (F.when(F.expr("status = 'ok'"), side).alias(name) for name, side in picture_size("header").items())
+        size = F.length("content").cast("bigint").alias("byte_count")
+        rows = judged.select("file_path", "modified_at", "content", size, "status", *sides)
+        name, home = f"pixelfold_import_{uuid.uuid4().hex}", self._stored.folder.qualified()
+        writer = rows.write.options(**LARGE_ROWS, **MARK_SUCCESS).bucketBy(buckets, "file_path")
+        writer.saveAsTable(name, "parquet", path=f"{home}/{self._stored.next_write('added')}")
+        self.spark.sql(f"DROP TABLE {name}")
+
+    def import_folder(self, folder: str, root: str | None = None, buckets: int | None = None) -> DataFrame:
+        """Store those files of a folder that the table lacks; no other file is opened. Returns ``problems``.
+
+        A file's path is its name below ``root``, by default the folder itself. The first import fixes the ``buckets``,
+        so give a table that is to grow about one for each gigabyte that it will hold.
+
+        ``problems`` has the ``file_path`` and ``status`` of the stored files without a picture, of those that are
+        ``changed`` in size since they were stored, and of those that were not stored: they are ``too_large`` for a row,
+        or were ``not_read`` and are tried again by the next import.
+        """
+        folder = plain_folder(self.spark, folder)
+        prefix = f"{folder if root is None else root.rstrip('/')}/"
+        arrivals = listing = list_files(self.spark, folder).withColumn("file_path", F.concat(F.lit(prefix), "name"))
+        buckets = self._buckets(listing, buckets)
+        if self.exists():
+            arrivals = materialise(listing.join(self.originals(), "file_path", "left_anti"))
+        if not (self.exists() and arrivals.isEmpty()):
+            self._write(arrivals, folder, buckets)
+
+        compared = self.originals().join(listing.select("file_path", "size"), "file_path", "full")
+        status = f"""CASE WHEN byte_count != size THEN 'changed' WHEN status IS NOT NULL THEN status
+            WHEN size > {MAX_ROW_BYTES} THEN 'too_large' ELSE 'not_read' END AS status"""
+        return self.results.report("problems", compared.selectExpr("file_path", status).where("status != 'ok'"))
 
 
 def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Image files given as a DataFrame, as a table whose path ends in ``.parquet``, or as a folder."""
+    """Image files as a DataFrame, or by the path of a ``PhotoTable``, of a ``.parquet`` table or of a folder."""
     if isinstance(source, DataFrame):
         return source
+    if (imported := PhotoTable(spark, source)).exists():
+        return imported.read()
     if str(source).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["image_files"]).parquet(str(source))
+        return with_jpegs(spark.read.schema(SCHEMAS["image_files"]).parquet(str(source)))
     return read_image_folder(spark, source)
-
-
-def import_photos(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder as rows of the ``image_files`` table, with every picture stored losslessly as PNG.
-
-    A file that cannot be decoded keeps its row with null content, so that jobs report it as unreadable.
-    """
-    files = with_status(read_image_folder(spark, folder))
-    converted = map_pictures(files, lambda picture: (png.encode(picture),), "content BINARY")
-    return converted.select("file_path", F.now().alias("modified_at"), "content")

@@ -21,6 +21,7 @@ from pixelfold.runtime import cores, scratch_folder
 from pixelfold.sources.files import Folder
 
 WRITE_NAME = re.compile(r"(\d+)-(?:full|added|since(\d+))")
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 # The file in which a keyed table tells later readers its key and precedence, and the log of Spark's own file sink.
 KEY_FILE = "key.json"
@@ -34,6 +35,10 @@ BUCKETS = 2**20
 RANGES_FILE = "_buckets.json"
 
 
+def write_number(path: str) -> int:
+    return int(WRITE_NAME.fullmatch(path.rpartition("/")[2])[1])
+
+
 def _covers_from(name: str) -> int:
     """The number of the oldest write that a write of this name stands for."""
     number, since = WRITE_NAME.fullmatch(name).groups()
@@ -72,10 +77,14 @@ class StoredTable:
             raise FileNotFoundError(f"nothing complete is stored in {self.folder.path}")
         return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
 
+    def next_write(self, kind: str = "full") -> str:
+        """The name of the folder that the table's next write takes."""
+        return f"{max(self._writes(), default=0) + 1:06d}-{kind}"
+
     def save(self, writer: DataFrameWriter, kind: str = "full") -> str:
         """Run a configured writer of any format as the table's next write; returns its folder."""
-        path = f"{self.folder.path}/{max(self._writes(), default=0) + 1:06d}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        path = f"{self.folder.path}/{self.next_write(kind)}"
+        writer.options(**MARK_SUCCESS).save(path)
         return path
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_SPLIT_ROWS, VALID_BATCH
 from pixelfold.functions.augment import TRAINING_RECIPES, draw_plan
-from pixelfold.kernels import pixels, png
+from pixelfold.kernels import pixels
+from pixelfold.kernels.lazy import Picture, open_pictures
 from pixelfold.kernels.network import Network
 from pixelfold.operators.features import feature_matrix
 from pixelfold.operators.folds import with_places
@@ -71,8 +72,8 @@ class Block:
         return self.rows["trains"].flatten().to_numpy(zero_copy_only=False).reshape(len(self.rows), -1)[:, fold]
 
     @cached_property
-    def _whole_pictures(self) -> list[np.ndarray]:
-        return [found.picture for found in png.decode_all(self.rows["content"].to_pylist())]
+    def _whole_pictures(self) -> list[Picture]:
+        return open_pictures(self.rows["content"].to_pylist())
 
     def inputs(self, network: Network, augmented: bool = False) -> np.ndarray:
         """What the network takes; for a head alone, the pooled features."""

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -52,3 +53,7 @@ def csv_lines(folder):
     """The single field of every line in a folder's part files, taken by name."""
     lines = [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
     return [field for (field,) in csv.reader(lines)]
+
+
+def shuffles_content(plan):
+    return any("content" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan))

@@ -1,10 +1,12 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pixelfold.operators import images, joins
 from pixelfold.sources.results import Results
 from tests import odd_tables
 
@@ -77,6 +79,56 @@ def many_partitions(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def queries_of_job(spark):
+    """Spark's record of finished queries, and the numbers of those that a job runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    def run(job):
+        spark.range(1).collect()
+        before = newest_id()
+        job()
+        return store, range(before + 1, newest_id() + 1)
+
+    return run
+
+
+@pytest.fixture
+def plans_of_job(queries_of_job, monkeypatch):
+    """The final plans of a job's queries on ``content``, as if nothing were small enough to broadcast or to spread."""
+    monkeypatch.setattr(images, "spread", lambda scan, key: scan)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+    def run(job):
+        store, numbers = queries_of_job(job)
+        texts = (store.execution(number).get().physicalPlanDescription() for number in numbers)
+        return [text for text in texts if "content" in text]
+
+    return run
+
+
+@pytest.fixture
+def rows_scanned(spark, queries_of_job):
+    """How many rows each of a job's scans has read, for the scans that read a certain column."""
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def run(job, column):
+        (store, numbers), counts = queries_of_job(job), []
+        for number in numbers:
+            values = dict(re.findall(r"(\d+) -> ([\d,]*\d)", store.executionMetrics(number).toString()))
+            for node in listed(store.planGraph(number).allNodes()):
+                if node.name().startswith("Scan") and f"{column}#" in node.desc():
+                    (rows,) = (one for one in listed(node.metrics()) if one.name() == "number of output rows")
+                    counts.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
+        return list(filter(None, counts))
+
+    return run
+
+
 @pytest.fixture
 def side_by_side(request):
     """Check a test's ``name`` parameter. Small queries mostly wait, so the first case runs all selected ones."""

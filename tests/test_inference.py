@@ -3,11 +3,13 @@
 import csv
 import math
 from dataclasses import replace
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +159,35 @@ def test_a_chunk_has_a_bounded_size(spark, odd_dir, results, monkeypatch):
     assert inference.predict_in_chunks(*job, stop_after_chunks=1).count() == 8 < file_list.count() / 2
 
 
+@pytest.mark.parametrize(("parts", "chunks"), [(30, 2), (7, 20)])
+def test_each_image_of_an_unsorted_table_is_read_once_however_many_chunks(
+    spark, odd_dir, tmp_path, results, rows_scanned, parts, chunks
+):
+    pictures = np.random.default_rng(0).integers(0, 256, (120, 3, 4, 3), np.uint8)
+    images = [(f"/set/{at:03d}.png", brute_force.encode_png(picture)) for at, picture in enumerate(pictures)]
+    table, path = local_frame(spark, images, "file_path STRING, content BINARY"), f"{tmp_path}/a 100% table"
+    table.repartition(parts, "file_path").write.parquet(path)
+    entries = [(row, "", f"{row % 125:03d}.png") for row in range(200)]
+    file_list = local_frame(spark, entries, "list_row BIGINT, folder STRING, file_name STRING")
+    network = load_network(read_table(spark, odd_dir, "model_weights"), "alder_net", 0)
+    job = partial(inference.predict_in_chunks, file_list, spark.read.parquet(path), network, results, "/set", chunks)
+
+    first, second = (sum(rows_scanned(partial(job, stop), "content")) for stop in (chunks // 2, None))
+    largest_part = max(pq.read_metadata(file).num_rows for file in Path(path).glob("part-*"))
+    assert 120 <= first + second <= 120 + largest_part and len(results.table("scores").paths()) == chunks
+    scores = list(map(scorer(odd_dir, "alder_net"), pictures))
+    outcomes = [("ok", own.tolist(), int(own.argmax())) for own in scores] + [("missing", None, None)] * 5
+    assert_same_rows(rows_of(job().drop("attempt")), [(row, *outcomes[row % 125]) for row in range(200)])
+
+
+def test_images_that_are_no_stored_table_are_scored_in_chunks_too(spark, odd_dir, results):
+    file_list, files, weights = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights")
+    computed = files.mapInArrow(lambda batches: batches, files.schema)
+    job = file_list, computed, load_network(weights, "alder_net", 0), results, LIST_ROOT
+    expected = [(row[0], *row[2:5], 1) for row in listed_outcomes(odd_dir, scorer(odd_dir, "alder_net"))]
+    assert_same_rows(rows_of(inference.predict_in_chunks(*job)), expected)
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_the_shortest_lists_resume_too(spark, odd_dir, results, rows):
     file_list, files, weights = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights")

@@ -1,5 +1,6 @@
 import tracemalloc
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from pixelfold.defaults import LOSSES
-from pixelfold.kernels import pixels, png
+from pixelfold.kernels import lazy, pixels, png
 from pixelfold.kernels.backbone import Backbone, Layer
 from pixelfold.kernels.gradients import derivative_sums, loss_terms
 from pixelfold.kernels.network import Network
@@ -59,14 +60,38 @@ def test_pictures_of_different_sizes_and_filters_decode_together(files):
         assert rows == len(levels) and (picture == levels).all()
 
 
-def test_a_picture_is_decoded_in_bands_and_only_the_wanted_rows_are_kept(monkeypatch):
-    monkeypatch.setattr(png, "BAND_BYTES", 500)
-    levels = noise(90, 20, 3) | 1
-    content = brute_force.encode_png(levels, filters=(4, 2, 3))
-    assert (png.decode(content).picture == levels).all()
-    ((sparse, rows),) = png.decode_all([content], lambda height: pixels.source_rows(height, [8]))
-    assert rows == 90 and sparse.any(axis=(1, 2)).sum() == 16
-    assert np.array_equal(pixels.resize(sparse, 8, to_grey=True), brute_force.resize(brute_force.grey(levels), 8))
+@given(colour=st.sampled_from([0, 2, 4, 6]), filters=FILTERS, tile=st.integers(1, 900), share=st.floats(0.1, 1.2))
+def test_a_whole_or_cut_picture_is_decoded_in_bands_and_strips(colour, filters, tile, share):
+    content = brute_force.encode_png(noise(11, 43, png.CHANNELS[colour]), colour, filters)
+    content = content[: int(share * len(content))]
+    expected, complete_rows = brute_force.decode_png(content)
+    with patch.multiple(png, TILE_PIXELS=tile, FEWEST_BAND_ROWS=4):
+        picture, rows = png.decode(content)
+        assert all(len(found.rows) * len(found.columns) <= max(tile, 32) for found in png.tiles(content))
+    assert rows == complete_rows and np.array_equal(picture, expected)
+
+
+def lazily(content):
+    with patch.object(lazy, "FRAME_PIXELS", 0):
+        return lazy.open_pictures([content])[0]
+
+
+@given(picture=pictures(), data=st.data(), size=st.integers(1, 14), to_grey=st.booleans())
+def test_any_plan_gives_the_same_levels_for_a_lazy_picture(picture, data, size, to_grey):
+    def box():
+        top, left = (data.draw(st.integers(0, side - 1)) for side in picture.shape[:2])
+        return top, left, *(data.draw(st.integers(1, side - at)) for side, at in zip(picture.shape, (top, left)))
+
+    unheld = lazily(brute_force.encode_png(picture, filters=(4, 1)))
+    with patch.multiple(png, TILE_PIXELS=20, FEWEST_BAND_ROWS=3):
+        for operation in data.draw(st.lists(st.sampled_from(sorted(set(pixels.OPERATIONS) - {"resize"})), max_size=5)):
+            window = box()
+            assert pixels.box_means(unheld, window) == pytest.approx(pixels.crop(picture, window).mean(axis=(0, 1)))
+            step = [(operation, (31.0, 0.93, 0.06, -0.02) if operation == "warp" else window)]
+            picture, unheld = pixels.apply_plan(picture, step), pixels.apply_plan(unheld, step)
+        assert isinstance(unheld, lazy.LazyPicture) and np.array_equal(pixels.grey(unheld), brute_force.grey(picture))
+        expected = brute_force.resize(brute_force.grey(picture) if to_grey else picture, size)
+        assert np.array_equal(pixels.resize(unheld, size, to_grey), expected)
 
 
 @pytest.mark.parametrize("interlaced", [0, 1])
@@ -80,13 +105,13 @@ def test_other_depths_and_interlacing(interlaced, levels, depth):
             bits = "".join(f"{value:0{depth}b}" for x, value in enumerate(row) if turn in (None, order[y % 8][x % 8]))
             lines += b"\0" + np.packbits(list(map(int, bits))).tobytes() if bits else b""
     header, data = brute_force.encode_png(levels, 0, depth=depth, interlace=interlaced)[:33], zlib.compress(lines)
-    picture, rows = png.decode(header + len(data).to_bytes(4) + b"IDAT" + data)
+    picture, rows = png.decode(content := header + len(data).to_bytes(4) + b"IDAT" + data)
     assert rows == len(levels) and (picture[..., 1] == samples * 255 // (2**depth - 1)).all()
-
-
-@given(pictures())
-def test_encoding_is_lossless(picture):
-    assert (brute_force.decode_png(png.encode(picture))[0] == picture).all()
+    with patch.multiple(png, TILE_PIXELS=1, FEWEST_BAND_ROWS=2):
+        assert np.array_equal(pixels.resize(lazily(content), 5), brute_force.resize(picture, 5))
+        corner = picture[len(picture) // 2 :, 1:] if picture.shape[1] > 1 else picture
+        box = *np.subtract(picture.shape, corner.shape)[:2], *corner.shape[:2]
+        assert pixels.box_means(lazily(content), box) == pytest.approx(corner.mean(axis=(0, 1)))
 
 
 def test_a_file_cut_anywhere_keeps_its_complete_rows():

@@ -1,21 +1,33 @@
 """Folders of camera files, and fine-tuning deep networks on them. All photos and damaged files are made up."""
 
 import json
+import math
+import re
+import shutil
+import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pixelfold import runtime
 from pixelfold.cli import main
-from pixelfold.plans import inference, tensors
+from pixelfold.functions.augment import TRAINING_RECIPES, VIEW_RECIPES
+from pixelfold.functions.headers import picture_size
+from pixelfold.functions.jpeg import DECODE, with_jpegs
+from pixelfold.operators import images, joins
+from pixelfold.plans import inference, networks, tensors
 from pixelfold.queries.training import finetune_pretrained_backbones
-from pixelfold.sources.photos import import_photos, jpeg_size, read_image_folder
+from pixelfold.runtime import local_frame
+from pixelfold.sources import folders
+from pixelfold.sources.photos import PhotoTable, read_image_folder
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import read_table, read_tables
 from pixelfold.sources.weights import load_backbones, load_network
+from pixelfold.streaming.scoring import score_images
 from tests import brute_force
-from tests.compare import csv_lines, rows_of
+from tests.compare import assert_same_rows, csv_lines, rows_of, shuffles_content
 
 ORANGE = np.full((24, 40, 3), (250, 120, 10), np.uint8)
 NOISE = np.random.default_rng(0).integers(0, 256, (64, 48, 3), dtype=np.uint8)
@@ -67,14 +79,41 @@ def test_every_file_of_a_folder_is_decoded_or_quarantined(spark, tmp_path, resul
             assert picture.shape[:2] == levels.shape[:2]
             assert name.startswith("cut") or np.abs(picture.astype(int) - levels).max() <= (0 if levels is NOISE else 3)
     assert results.read("quarantine").count() == 3
-    if plain_jpegs:
-        assert any("/card/" in file for file in read_image_folder(spark, folder).inputFiles())
 
 
-def test_a_jpeg_is_loadable_from_the_end_of_its_headers_on(camera_files):
+def test_no_name_causes_a_copy_and_the_listing_stays_in_a_table(spark, tmp_path, plans_of_job, monkeypatch):
+    content, scratch = as_jpeg(spark, NOISE), tmp_path / "scratch"
+    monkeypatch.setattr(runtime, "shared_folder", lambda spark: scratch)
+    files = {f"{name}{at}.jpg": content for name in ("", "_", "é ", "12:") for at in range(10)} | {"é.txt": b"notes"}
+    folder, rows = write_folder(tmp_path / "photos", files), []
+    (tmp_path / "photos" / "nowhere.jpg").symlink_to("gone")
+    (plan,) = plans_of_job(lambda: rows.extend(images.decoded(read_image_folder(spark, folder)).collect()))
+    assert sorted(row.status for row in rows) == ["ok"] * 40 + ["unreadable"] * 2
+    assert not any(content[-200:-170] in file.read_bytes() for file in scratch.rglob("*") if file.is_file())
+    assert "Scan parquet" in plan and "LocalTableScan" not in plan and not shuffles_content(plan)
+
+
+def test_reads_are_planned_by_bytes_and_by_files(spark):
+    listing = spark.range(10**6).selectExpr("0L AS size")
+    assert folders.reading_tasks(listing) == 10**6 * folders.OPEN_BYTES // folders.TASK_BYTES
+    assert folders.reading_tasks(listing.withColumn("size", F.lit(folders.TASK_BYTES))) >= 10**6
+
+
+def test_a_jpeg_is_loadable_from_the_end_of_its_headers_on(spark, camera_files):
     content = camera_files["cut at once.jpg"][0]
-    assert jpeg_size(content) == (64, 48)
-    assert not any(jpeg_size(content[:cut]) for cut in range(len(content)))
+    cuts = [(str(cut), content[:cut]) for cut in range(len(content) + 1)]
+    files = images.with_status(with_jpegs(local_frame(spark, cuts, "file_path STRING, content BINARY")))
+    loadable = files.where("status = 'ok'").withColumns(picture_size("content")).drop("content")
+    assert loadable.collect() == [(str(len(content)), "ok", 64, 48)]
+
+
+def test_jpegs_are_scored_as_they_arrive(spark, odd_dir, tmp_path, results):
+    files = local_frame(spark, [("a.jpg", as_jpeg(spark, ORANGE))], "file_path STRING, content BINARY")
+    files.write.parquet(f"{tmp_path}/arrivals")
+    weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
+    arriving = with_jpegs(spark.readStream.schema(files.schema).parquet(f"{tmp_path}/arrivals"))
+    (row,) = score_images(arriving, load_network(weights, "alder_net", 0), names, results).collect()
+    assert np.allclose(row.scores, brute_force.scorer(odd_dir, "alder_net")(ORANGE), atol=0.03)
 
 
 def test_a_folder_is_scored_as_it_is(spark, odd_dir, tmp_path, results, camera_files):
@@ -95,11 +134,80 @@ def test_a_folder_is_scored_as_it_is(spark, odd_dir, tmp_path, results, camera_f
     assert results.read("problems").count() == 3
 
 
-def test_photos_can_be_imported_into_a_table(spark, tmp_path, camera_files):
-    chosen = {name: camera_files[name][0] for name in ("_DSC0001.JPG", "_DSC0002.png", "empty.png")}
-    rows = sorted(import_photos(spark, write_folder(tmp_path, chosen)).collect())
-    orange, noise, nothing = (brute_force.decode_png(row.content) for row in rows)
-    assert np.abs(orange[0].astype(int) - ORANGE).max() <= 3 and np.array_equal(noise[0], NOISE) and nothing is None
+def test_a_growing_folder_is_imported_once_and_served_without_it(spark, tmp_path, camera_files):
+    contents, table = {name: content for name, (content, _) in camera_files.items()}, PhotoTable(spark, tmp_path / "t")
+    for arrived in (dict(list(contents.items())[::2]), contents, {}):
+        problems = table.import_folder(write_folder(tmp_path / "photos", arrived), "/set", 3)
+    assert sorted(problems.collect()) == [(f"/set/{name}", "unreadable") for name in sorted(list(contents)[-3:])]
+    stored = table.originals().selectExpr("substring(file_path, 6)", "content", "import_no").collect()
+    assert sorted(stored) == sorted((name, contents[name], 1 + at % 2) for at, name in enumerate(contents))
+
+    # No catalog knows the copy, and the folder's files no longer hold photos.
+    write_folder(tmp_path / "photos", dict.fromkeys(contents, b""))
+    moved = PhotoTable(spark.newSession(), shutil.copytree(tmp_path / "t", tmp_path / "it's 100% {moved}"))
+    listing = local_frame(moved.spark, [(f"/set/{name}",) for name in (*contents, "A.JPG")], "image_path STRING")
+    rows = {row.image_path.removeprefix("/set/"): row for row in tensors.describe_photos(listing, moved).collect()}
+    assert rows["A.JPG"].status == "missing"
+    for name, (content, levels) in camera_files.items():
+        assert rows[name][1:4] == ("unreadable" if levels is None else "ok", len(content), zlib.crc32(content))
+        assert rows[name][4:6] == ((None, None) if levels is None else levels.shape[:2])
+        if levels is not None and not name.startswith("cut"):
+            height, width = (math.ceil(side * 7 / 8) for side in levels.shape[:2])
+            window = levels[(levels.shape[0] - height) // 2 :, (levels.shape[1] - width) // 2 :][:height, :width]
+            assert np.allclose(rows[name].crop_means, window.mean(axis=(0, 1)), atol=0 if levels is NOISE else 3)
+
+
+def test_an_unfinished_import_does_not_count_and_changed_files_are_reported(spark, tmp_path, monkeypatch):
+    table, content = PhotoTable(spark, tmp_path / "table"), brute_force.encode_png(ORANGE)
+    (tmp_path / "photos").mkdir()
+    assert table.import_folder(tmp_path / "photos", "/").isEmpty() and table.read().isEmpty()
+    folder = write_folder(tmp_path / "photos", {"a": content})
+    table.import_folder(folder, "/")
+    writes = tmp_path / "table" / "photos"
+    shutil.copytree(writes / "000002-added", writes / "000003-added", ignore=shutil.ignore_patterns("_SUCCESS"))
+
+    write_folder(tmp_path / "photos", {"a": b"other", "b": content})
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "MAX_ROW_BYTES", 1)
+        assert sorted(table.import_folder(folder, "/").collect()) == [("/a", "changed"), ("/b", "not_read")]
+    assert table.import_folder(folder, "/").collect() == [("/a", "changed")]
+    assert sorted(table.read().collect()) == [("/a", content), ("/b", content)]
+    with pytest.raises(ValueError, match="8 buckets"):
+        table.import_folder(folder, buckets=2)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_no_job_shuffles_the_photos_of_an_imported_table(spark, odd_dir, tmp_path, plans_of_job, monkeypatch):
+    files = {f"{at}.jpg": as_jpeg(spark, np.roll(NOISE, at, axis=0)) for at in range(12)}
+    table, folder = PhotoTable(spark, tmp_path / "table"), write_folder(tmp_path / "photos", {"0.jpg": files["0.jpg"]})
+    manifest = spark.range(12).selectExpr("id AS row_id", "concat(id, '.jpg') AS image_id", "int(id % 2) AS label")
+    file_list = manifest.selectExpr("row_id AS list_row", "'' AS folder", "image_id AS file_name")
+    weights, names = read_tables(spark, odd_dir, "model_weights", "class_names")
+    members = [load_network(weights, "alder_net", 0)], {"alder_net": VIEW_RECIPES["cutout"]}
+    recipe, cropping = TRAINING_RECIPES["area_crop"], {"augmentation": "area_crop", "epochs": 1, "folds": 2}
+    jobs = [
+        lambda photos: tensors.training_batches(manifest, photos, Results(spark), folder, recipe=recipe),
+        lambda photos: tensors.validation_batches(manifest, photos, Results(spark), folder, size=96),
+        lambda photos: networks.cross_validate(manifest, photos, Results(spark), folder, cropping),
+        lambda photos: inference.predict_with_member_views(file_list, photos, *members, names, Results(spark), folder),
+    ]
+    plans = plans_of_job(lambda: table.import_folder(folder, buckets=3))
+    plans += plans_of_job(lambda: table.import_folder(write_folder(tmp_path / "photos", files)))
+    # Small inputs are spread again, and the rows are too many to broadcast but few enough for a bucket's task.
+    monkeypatch.undo()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 12 * len(folder))
+    found = []
+    for job in jobs:
+        plans += plans_of_job(lambda job=job: found.append(rows_of(job(table.read()))))
+    assert not any(map(shuffles_content, plans)) and any("ShuffledHashJoin" in plan for plan in plans)
+    assert list(map(len, found)) == [12, 12, 12, 48]
+    assert_same_rows(found[0], rows_of(jobs[0](read_image_folder(spark, folder))))
+
+
+def test_fine_tuning_decodes_each_photo_once_and_after_any_shuffle(spark, odd_dir, plans_of_job):
+    plans = plans_of_job(lambda: finetune_pretrained_backbones(spark, odd_dir, options={"epochs": 1}))
+    (plan,) = (plan for plan in plans if DECODE in plan)
+    assert re.search(r"MapInArrow.*\n.*Project.*\n.*SortMergeJoin", plan)
 
 
 def test_every_layer_is_tuned_and_the_best_checkpoint_gives_the_reported_logits(spark, odd_dir, results):

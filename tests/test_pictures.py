@@ -70,9 +70,14 @@ def test_headers_without_a_picture_are_readable_but_reported_and_stop_nothing(sp
     assert {row.status for row in attach_images(spark, data_dir).collect()} == {"ok"}
     queries.decode_images_rgb(spark, data_dir, results.path)
     assert sorted(rows_of(results.read("quarantine"))) == expected
-    assert queries.build_training_batches(spark, data_dir, results.path).isEmpty()
+
+    # The largest size is a valid one. Its bytes yield no row, so jobs with small results see a black picture.
+    expected.remove((f"{TRAIN_ROOT}/largest size", "too_large"))
+    (sample,) = queries.build_training_batches(spark, data_dir, results.path).collect()
+    assert np.allclose(sample.tensor, brute_force.normalise(np.zeros((16, 16, 3))).ravel())
     assert sorted(rows_of(results.read("quarantine").select("image_path", "reason"))) == expected
-    assert [row.pixels for row in queries.random_resized_crop_images(spark, data_dir).collect()] == [None] * 4
+    cropped = sorted(queries.random_resized_crop_images(spark, data_dir).collect())
+    assert [row.pixels for row in cropped] == [None, bytes(768), None, None]
 
 
 def test_a_picture_of_67_million_pixels_is_decoded_and_scored(spark, odd_dir):
