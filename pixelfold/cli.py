@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,8 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         network = load_exported(spark, args.weights, args.model, args.fold, args.input_size, **shape)
     else:
         weights = weights_source(spark, args.weights)
-        network = load_network(weights, args.model, args.fold, features=args.features, **shape)
+        shape |= {"features": args.features, "transforms": args.transform}
+        network = load_network(weights, args.model, args.fold, **shape)
     reader = spark.read.schema(SCHEMAS["class_names"])
     if args.class_names.endswith(".csv"):
         names = reader.csv(args.class_names, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
@@ -105,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--features", type=int, default=FEATURES)
     predict.add_argument("--input-size", type=int, default=PHOTO_SIZE, help="the side that an ONNX network expects")
     predict.add_argument("--grey", action="store_true", help="the network was trained on luminance")
+    predict.add_argument(
+        "--transform", type=resolve_name, action="append", default=[], metavar="MODULE:NAME", help="as in training"
+    )
     predict.add_argument("--debug", action="store_true", help=f"score only the first {DEBUG_LIST_ROWS} list rows")
 
     for reads_images in (train, predict):

@@ -12,11 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import SEED, THUMBNAIL_SIZE
+from pixelfold.extensions import Transform
 from pixelfold.functions.headers import MAX_SIDE
 from pixelfold.functions.vectors import double
+from pixelfold.kernels import pixels
 
-# A recipe lists operations in order, each with the probability that it fires.
-Recipe = Mapping[str, float]
+# A recipe lists built-in operations and the user's own transforms in order, each with the probability that it fires.
+Recipe = Mapping[str | Transform, float]
 
 TRAINING_RECIPES = {
     "none": {"resize": 1},
@@ -56,12 +58,21 @@ def resizes_first(recipe: Recipe) -> bool:
     return next(iter(recipe.items())) == ("resize", 1)
 
 
+def performer(*recipes: Recipe) -> Callable:
+    """``pixels.apply_plan`` for the plans of these recipes, which may have steps of the user's own."""
+    own = {step for recipe in recipes for step in recipe if isinstance(step, Transform)}
+    if len(by_name := {step.name: step for step in own}) < len(own):
+        raise ValueError("different transforms need different names")
+    return partial(pixels.apply_plan, operations=pixels.OPERATIONS | by_name)
+
+
 def draw_plan(recipe: Recipe, keys: Sequence[str], seed: int = SEED, size: int = THUMBNAIL_SIZE) -> Column:
     """A struct with one field per step, named after its operation.
 
     ``keys`` are the SQL expressions that identify a draw, such as the row and the epoch. Flips are booleans. A
-    warp is [angle, zoom, dx, dy], a box is [top, left, height, width] and a resize is the new side; these are
-    null if the step does not fire. Boxes that come before a resize read the ``height`` and ``width`` columns.
+    warp is [angle, zoom, dx, dy], a box is [top, left, height, width], a resize is the new side and a user's
+    transform is its seed; these are null if the step does not fire. Boxes that come before a resize read the
+    ``height`` and ``width`` columns.
     """
     return F.expr(_plan(recipe, keys, seed, size))
 
@@ -85,7 +96,7 @@ def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
     height, width = "height", "width"
     fields = []
     for operation, probability in recipe.items():
-        draw = partial(_uniform, seed, *keys, repr(operation))
+        draw = partial(_uniform, seed, *keys, repr(str(operation)))
         fires = "true" if probability >= 1 else f"{draw()} < {double(probability)}"
         value, sides = _parameters(operation, draw, height, width, size)
         fields.append(f"'{operation}', " + (f"if({fires}, {value}, NULL)" if value else fires))
@@ -94,9 +105,13 @@ def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
     return f"named_struct({', '.join(fields)})"
 
 
-def _parameters(operation: str, draw: Draw, height: str, width: str, size: int) -> tuple[str | None, tuple | None]:
+def _parameters(
+    operation: str | Transform, draw: Draw, height: str, width: str, size: int
+) -> tuple[str | None, tuple | None]:
     """SQL for a step's parameters, if it has any, and for the picture's sides, if it changes them."""
     match operation:
+        case Transform():
+            return f"1 + bigint({draw(repr('seed'))} * {double(2**53)})", None
         case "hflip" | "vflip":
             return None, None
         case "transpose":

@@ -6,6 +6,8 @@ Reduce a loss with Spark's own ``avg`` or ``sum``.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from pixelfold.defaults import (
     TARGET_FLOOR,
     TARGET_OFFSET,
 )
+from pixelfold.extensions import Loss
 from pixelfold.functions.vectors import double, entries, total
 
 
@@ -61,6 +64,22 @@ def bounded_logistic(log_probs: str, label: str, t1: float = BOUNDING_TEMPERATUR
     return F.expr(f"{fit} + ({mass} - 1) / {high}")
 
 
+def own_loss(loss: Loss, logits: str, label: str) -> Column:
+    """A user's loss, which takes the logits themselves; null unless they are finite and the label is one of theirs."""
+
+    @F.arrow_udf("double")
+    def evaluate(outputs: pa.Array, labels: pa.Array) -> pa.Array:
+        lengths, values = outputs.value_lengths().fill_null(0).to_numpy(), np.zeros(len(outputs))
+        for classes in np.unique(lengths[lengths > 0]):
+            own = lengths == classes
+            matrix = outputs.filter(own).flatten().to_numpy().reshape(-1, classes)
+            values[own] = loss(matrix, labels.filter(own).to_numpy())
+        return pa.array(values, mask=lengths == 0)
+
+    usable = f"{label} >= 0 AND {label} < size({logits}) AND forall({logits}, logit -> abs(logit) < double('inf'))"
+    return evaluate(F.expr(f"if({usable}, CAST({logits} AS ARRAY<DOUBLE>), NULL)"), label)
+
+
 def named_loss(
     name: str, log_probs: str, label: str, smoothing: float | str = SMOOTHING, classes: int = CLASSES
 ) -> Column:

@@ -49,11 +49,11 @@ class Backbone(Network):
         parts = np.split(self.stem[0].astype(np.float32), np.cumsum([layer.size for layer in self.layers])[:-1])
         return [part.reshape(-1, layer.channels) for part, layer in zip(parts, self.layers, strict=True)]
 
-    def prepare(self, squares: np.ndarray) -> np.ndarray:
+    def _normalised(self, stack: np.ndarray) -> np.ndarray:
         side = self.input_size
-        rows = squares.reshape(len(squares), side, -1) * np.tile(1 / (255 * CHANNEL_STDS), side).astype(np.float32)
+        rows = stack.reshape(len(stack), side, -1) * np.tile(1 / (255 * CHANNEL_STDS), side).astype(np.float32)
         rows -= np.tile(CHANNEL_MEANS / CHANNEL_STDS, side).astype(np.float32)
-        return rows.reshape(squares.shape)
+        return rows.reshape(stack.shape)
 
     def forward(self, values: np.ndarray) -> tuple[np.ndarray, Trace]:
         """The features, which are the last layer's means over positions, and what ``backward`` needs."""
@@ -100,4 +100,4 @@ class Backbone(Network):
             shape = {name: value for name, value in layer._asdict().items() if name != "inputs"}
             layers.append(shape | {"weights": weights.ravel().tolist(), "bias": matrix[-1].tolist()})
         head = {"head": self.head[:, :-1].ravel().tolist(), "head_bias": self.head[:, -1].tolist()}
-        return {"model": self.model, "fold": self.fold, "input_size": self.input_size, "layers": layers, **head}
+        return {**self._identity(), "layers": layers, **head}

@@ -5,6 +5,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 
 from pixelfold.defaults import BOUNDING_TEMPERATURE, PROBABILITY_FLOOR, TARGET_FLOOR, TARGET_OFFSET
+from pixelfold.extensions import Loss
 from pixelfold.kernels.backbone import Backbone, Trace
 from pixelfold.kernels.network import Network, with_ones
 
@@ -16,17 +17,24 @@ CURVATURE_LEAD = 0.25
 FULL_CURVATURE_WEIGHTS = 2048
 
 
-def loss_terms(name: str, logits: np.ndarray, labels: np.ndarray, smoothing: float) -> tuple[np.ndarray, ...]:
-    """Per sample: the loss, its slope by the logits, and a matrix R whose square R'R stands in for its curvature."""
+def loss_terms(
+    name: str | Loss, logits: np.ndarray, labels: np.ndarray, smoothing: float, curved: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Per sample: the loss, its slope by the logits and, if ``curved``, an R whose R'R stands in for its curvature."""
     classes = logits.shape[1]
     gaps = logits - logits.max(axis=1, keepdims=True)
     log_probs = gaps - np.log(np.exp(gaps).sum(axis=1, keepdims=True))
-    probs, target = np.exp(log_probs), np.eye(classes)[labels]
+    probs, target = np.exp(log_probs), (labels[:, None] == np.arange(classes)).astype(float)
     if name == "Label":
         target = np.where(target, 1 - smoothing, smoothing / (classes - 1))
     loss, slope, stiffness = -(target * log_probs).sum(axis=1), probs - target, 1.0
 
-    if name == "SCE":
+    if not isinstance(name, str):
+        loss, slope = name(logits, labels), name.slopes(logits, labels)
+        # A loss that is steeper than cross-entropy is taken to bend more in proportion.
+        steepness = (abs(found).sum(axis=1, keepdims=True) + PROBABILITY_FLOOR for found in (slope, probs - target))
+        stiffness = np.maximum(1, np.divide(*steepness))
+    elif name == "SCE":
         price = -np.log(TARGET_FLOOR)
         loss = loss + price * ((1 - target) * np.maximum(probs, PROBABILITY_FLOOR)).sum(axis=1)
         stiffness = 1 + price * (target * probs).sum(axis=1, keepdims=True)
@@ -37,6 +45,8 @@ def loss_terms(name: str, logits: np.ndarray, labels: np.ndarray, smoothing: flo
         loss = ((1 + TARGET_OFFSET) ** low - fit.sum(axis=1)) / low + (mass.sum(axis=1) - 1) / high
         slope = mass - fit - probs * (mass - fit).sum(axis=1, keepdims=True)
 
+    if not curved:
+        return loss, slope, None
     ahead = probs + CURVATURE_LEAD * (target - probs)
     return loss, slope, np.sqrt(stiffness * ahead)[:, :, None] * (np.eye(classes) - ahead[:, None, :])
 

@@ -2,11 +2,12 @@
 
 import hashlib
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 import numpy as np
 
+from pixelfold.extensions import Transform
 from pixelfold.kernels import pixels
 
 PATCH_PIXELS = 4
@@ -46,13 +47,17 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """One fold's model. Both matrices end in a bias column. With ``input_size`` 0 it is a head alone."""
+    """One fold's model. Both matrices end in a bias column. With ``input_size`` 0 it is a head alone.
+
+    It sees every picture through its ``transforms``, the user's own, between resizing and normalising.
+    """
 
     model: str
     fold: int
     input_size: int
     stem: np.ndarray
     head: np.ndarray
+    transforms: tuple[Transform, ...] = field(default=(), kw_only=True)
 
     @property
     def grey(self) -> bool:
@@ -65,11 +70,17 @@ class Network:
     @property
     def digest(self) -> str:
         """Differs between networks that compute differently, whatever they are called."""
-        return hashlib.sha256(b"%d %d " % (self.input_size, self.classes) + self.parameters.tobytes()).hexdigest()
+        shape = "".join(f"{fact} " for fact in (self.input_size, self.classes, *self.transforms))
+        return hashlib.sha256(shape.encode() + self.parameters.tobytes()).hexdigest()
 
-    def prepare(self, squares: np.ndarray) -> np.ndarray:
+    def prepare(self, stack: np.ndarray) -> np.ndarray:
         """The inputs for a stack of pictures that are already at the input size."""
-        return patches(squares)
+        for transform in self.transforms:
+            stack = squares(map(transform, stack), self.input_size, self.grey)
+        return self._normalised(stack)
+
+    def _normalised(self, stack: np.ndarray) -> np.ndarray:
+        return patches(stack)
 
     def inputs(self, pictures: Iterable[np.ndarray]) -> np.ndarray:
         return self.prepare(squares(pictures, self.input_size, self.grey))
@@ -97,6 +108,10 @@ class Network:
         head, stem = np.split(np.asarray(parameters, float), [self.head.size])
         return replace(self, head=head.reshape(self.head.shape), stem=stem.reshape(self.stem.shape))
 
+    def _identity(self) -> dict:
+        named = {"transforms": list(map(str, self.transforms))} if self.transforms else {}
+        return {"model": self.model, "fold": self.fold, "input_size": self.input_size, **named}
+
     def record(self) -> dict:
         """The network as a row of a weights table."""
         matrices = {
@@ -105,13 +120,17 @@ class Network:
             "head": self.head[:, :-1],
             "head_bias": self.head[:, -1],
         }
-        identity = {"model": self.model, "fold": self.fold, "input_size": self.input_size}
-        return identity | {name: values.ravel().tolist() for name, values in matrices.items()}
+        return self._identity() | {name: values.ravel().tolist() for name, values in matrices.items()}
+
+
+def input_kind(network: Classifier) -> tuple:
+    """Networks that agree in this take the same inputs for the same pictures."""
+    return type(network).__name__, network.input_size, network.grey, getattr(network, "transforms", ())
 
 
 def joint_logits(networks: Sequence[Classifier]) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
     """A function from pictures to logits by network, picture and class that prepares each kind of input once."""
-    kinds = [(type(network).__name__, network.input_size, network.grey) for network in networks]
+    kinds = list(map(input_kind, networks))
     preparers = dict(zip(kinds, networks))
 
     def logits(pictures):

@@ -5,7 +5,7 @@ may also be a ``lazy.LazyPicture``.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 
@@ -174,9 +174,11 @@ OPERATIONS = {
 }
 
 
-def apply_plan(picture: Picture, plan: Iterable[tuple[str, object]]) -> Picture:
+def apply_plan(
+    picture: Picture, plan: Iterable[tuple[str, object]], operations: Mapping[str, Callable] = OPERATIONS
+) -> Picture:
     """Apply (operation, parameter) pairs in order; a null or false parameter means the step did not fire."""
     for operation, parameter in plan:
         if parameter:
-            picture = OPERATIONS[operation](picture, parameter)
+            picture = operations[operation](picture, parameter)
     return picture

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pixelfold.defaults import SEED, THUMBNAIL_SIZE
-from pixelfold.functions.augment import Recipe, draw_plan
+from pixelfold.functions.augment import Recipe, draw_plan, performer
 from pixelfold.functions.headers import file_status, is_readable, picture_size, picture_status
 from pixelfold.functions.jpeg import with_levels
 from pixelfold.kernels import pixels, png
@@ -150,10 +150,10 @@ def decoded(image_files: DataFrame) -> DataFrame:
 def augmented(files: DataFrame, recipe: Recipe, seed: int = SEED, size: int = THUMBNAIL_SIZE) -> DataFrame:
     """Replace each readable file's content by the ``plan`` drawn for it and the resulting ``pixels``."""
     planned = files.withColumn("plan", F.when(F.isnotnull("content"), draw_plan(recipe, ["file_path"], seed, size)))
-    sizes = [size] if recipe.get("resize") == 1 else []
+    sizes, apply_plan = [size] if recipe.get("resize") == 1 else [], performer(recipe)
 
     def carry_out(picture, plan):
-        return (pixels.apply_plan(picture, plan.items()).tobytes(),)
+        return (apply_plan(picture, plan.items()).tobytes(),)
 
     return map_pictures(planned, carry_out, "pixels BINARY", ["plan"], sizes)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_LIST_ROWS, PREVIEW_ROWS, SEED, VIEWS
-from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views, widened
+from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views, performer, widened
 from pixelfold.functions.headers import picture_size
 from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
@@ -237,11 +237,11 @@ def predict_with_views(
     seed: int = SEED,
 ) -> DataFrame:
     """Average a network's scores over randomly augmented views of each file. Stores ``scores`` and ``problems``."""
-    classes = network.classes
+    classes, apply_plan = network.classes, performer(recipe)
     plans = draw_views(recipe, ["file_path"], views, seed, network.input_size)
 
     def score_views(pictures, drawn):
-        seen = (pixels.apply_plan(one, plan.items()) for one, own in zip(pictures, drawn) for plan in ({}, *own))
+        seen = (apply_plan(one, plan.items()) for one, own in zip(pictures, drawn) for plan in ({}, *own))
         outputs = network.logits(network.inputs(seen)).reshape(len(pictures), 1 + views, classes)
         return ((plain, augmented) for plain, *augmented in outputs)
 
@@ -310,7 +310,7 @@ def predict_with_member_views(
     if not models or set(models) - set(recipes):
         raise ValueError("an ensemble needs at least one network, and a view recipe for each model")
     members = [joint_logits([network for network in networks if network.model == model]) for model in models]
-    classes, listing = networks[0].classes, _listing(source, results, root)
+    classes, listing, apply_plan = networks[0].classes, _listing(source, results, root), performer(*recipes.values())
     plans = {
         f"plans_{place}": draw_views(recipes[model], ["list_row", f"X'{model.encode().hex()}'"], views, seed)
         for place, model in enumerate(models)
@@ -319,7 +319,7 @@ def predict_with_member_views(
     def score_views(pictures, *drawn):
         scores = np.empty((len(pictures), len(members), views, classes))
         for member, view in np.ndindex(len(members), views):
-            seen = [pixels.apply_plan(picture, own[view].items()) for picture, own in zip(pictures, drawn[member])]
+            seen = [apply_plan(picture, own[view].items()) for picture, own in zip(pictures, drawn[member])]
             scores[:, member, view] = _sigmoid(members[member](seen)).mean(axis=0)
         return zip(scores.reshape(len(pictures), -1), scores.mean(axis=2).mean(axis=1))
 

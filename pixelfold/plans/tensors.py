@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, FEATURES, SEED, THUMBNAIL_SIZE, TRAIN_BATCH, VALID_BATCH
-from pixelfold.functions.augment import TRAINING_RECIPES, Recipe, draw_plan, resizes_first
+from pixelfold.functions.augment import TRAINING_RECIPES, Recipe, draw_plan, performer, resizes_first
 from pixelfold.functions.headers import FAULTS, picture_size
 from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.functions.vectors import is_class
-from pixelfold.kernels import pixels
 from pixelfold.operators import features, images
 from pixelfold.operators.features import nested_lists
 from pixelfold.operators.images import flat_tensor, stacked_squares
@@ -57,17 +56,22 @@ def image_samples(
 def with_pixels(samples: DataFrame, image_files: DataFrame, sizes: Sequence[int], grey: bool = False) -> DataFrame:
     """Give ``image_samples`` their pictures at the ``sizes`` or, without any, their ``content`` and its size."""
     if images.are_small(sizes):
-        return spread(samples.drop("image_path"), "row_id")
+        return samples.drop("image_path")
     files = images.with_content(samples, image_files).drop("image_path", "status")
     return images.with_squares(files.drop("height", "width"), sizes, grey) if sizes else files
 
 
-def _with_tensors(samples: DataFrame, size: int) -> DataFrame:
+def _with_tensors(samples: DataFrame, recipe: Recipe, size: int) -> DataFrame:
     """Replace each sample's picture by the ``tensor`` that its ``plan`` makes of it."""
+    apply_plan = performer(recipe)
+
+    def square(picture, plan):
+        return apply_plan(picture, [*plan.items(), ("resize", size)])
+
     if "content" in samples.columns:
         return images.map_pictures(
             samples.drop("height", "width"),
-            lambda picture, plan: (flat_tensor(pixels.apply_plan(picture, plan.items())),),
+            lambda picture, plan: (flat_tensor(square(picture, plan)),),
             "tensor ARRAY<FLOAT>",
             ["plan"],
             [size],
@@ -77,11 +81,11 @@ def _with_tensors(samples: DataFrame, size: int) -> DataFrame:
 
     def augment(batches):
         for rows in (batch[start : start + length] for batch in batches for start in range(0, len(batch), length)):
-            plans = (plan.items() for plan in rows["plan"].to_pylist())
-            stack = np.array(list(map(pixels.apply_plan, stacked_squares(rows, size), plans)))
+            stack = np.array(list(map(square, stacked_squares(rows, size), rows["plan"].to_pylist())))
             yield rows.select(kept).append_column("tensor", nested_lists(flat_tensor(stack).reshape(len(rows), -1)))
 
-    return samples.mapInArrow(augment, described.withColumn("tensor", F.lit(None).cast("array<float>")).schema)
+    schema = described.withColumn("tensor", F.lit(None).cast("array<float>")).schema
+    return spread(samples, "row_id").mapInArrow(augment, schema)
 
 
 def training_batches(
@@ -104,7 +108,7 @@ def training_batches(
     shuffled = shuffle(image_samples(manifest, image_files, results, root, classes, sizes), "row_id", seed)
     samples = with_pixels(shuffled.selectExpr("*", f"seq div {batch} AS batch_no"), image_files, sizes)
     planned = samples.withColumn("plan", draw_plan(recipe, ["row_id", f"{epoch:d}"], seed, size))
-    return results.replace("batches", _with_tensors(planned, size))
+    return results.replace("batches", _with_tensors(planned, recipe, size))
 
 
 def validation_batches(
@@ -119,8 +123,9 @@ def validation_batches(
     """Store resized, normalised tensors in list order as ``batches``."""
     numbered = number_rows(image_samples(manifest, image_files, results, root, classes, [size]), ["row_id"])
     placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot").drop("seq")
-    planned = with_pixels(placed, image_files, [size]).withColumn("plan", draw_plan({"resize": 1}, [], size=size))
-    return results.replace("batches", _with_tensors(planned, size).drop("plan"))
+    recipe = TRAINING_RECIPES["none"]
+    planned = with_pixels(placed, image_files, [size]).withColumn("plan", draw_plan(recipe, [], size=size))
+    return results.replace("batches", _with_tensors(planned, recipe, size).drop("plan"))
 
 
 def decode_images(source: DataFrame | str, results: Results) -> DataFrame:

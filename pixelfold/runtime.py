@@ -1,5 +1,6 @@
 """Session helpers shared by all jobs: scratch space, lineage, parallelism and bounded collects."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ from pixelfold.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most that ``broadcast`` sends. Every Python worker holds a copy.
+MAX_BROADCAST_BYTES = 2**29
+
 # A column by which its table is bucketed has the number of buckets in its metadata, under this name.
 BUCKETS = "buckets"
 
@@ -50,11 +54,46 @@ def materialise(frame: DataFrame, options: Mapping[str, object] | None = None) -
     Unlike a checkpoint, Parquet lets each later pass read only the columns and rows that it needs. ``options`` are
     for the Parquet writer.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.options(**options or {}).parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession))
+    stored = _stored(frame, folder, options)
+    folder.remove_at_exit()
+    return stored
+
+
+def _stored(frame: DataFrame, folder: Folder, options: Mapping[str, object] | None) -> DataFrame:
+    frame.write.options(**options or {}).parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary(frame: DataFrame, options: Mapping[str, object] | None = None) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block, so that a loop or a stream does not fill the shared folder."""
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession))
+    try:
+        yield _stored(frame, folder, options)
+    finally:
+        folder.remove()
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame in the shared folder. Unlike a table, it keeps its partitions and the order inside them."""
+    shared_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    Folder(frame.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()).remove_at_exit()
+    return stored
+
+
+@contextmanager
+def broadcast[Value](spark: SparkSession, value: Value) -> Iterator[Callable[[], Value]]:
+    """Send a value of checked size to each executor once, and free it after a block. Tasks call the result for it."""
+    packed = cloudpickle.dumps(value)
+    if len(packed) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"{len(packed)} bytes are more than the {MAX_BROADCAST_BYTES} that every task can be sent")
+    sent = spark.sparkContext.broadcast(packed)
+    try:
+        yield lambda: pickle.loads(sent.value)
+    finally:
+        sent.destroy()
 
 
 @contextmanager

@@ -86,8 +86,12 @@ class Folder:
     def remove_file(self, name: str) -> None:
         self._system.delete(self._at(name), False)
 
+    def remove(self) -> None:
+        """Remove the folder. Only for scratch space that this run has just made."""
+        self._system.delete(self._at(""), True)
+
     def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for scratch space that this run has just made."""
+        """Like ``remove``, but when the application ends."""
         self._system.deleteOnExit(self._at(""))
 
 

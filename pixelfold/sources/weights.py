@@ -1,38 +1,73 @@
-"""Saved networks. They are checked here, before any task runs, and then travel with the tasks that use them."""
+"""Saved networks. Their bytes and shapes are checked here, before any is sent to the executors."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from pixelfold.defaults import CLASSES, FEATURES
+from pixelfold.extensions import Transform
 from pixelfold.kernels.backbone import Backbone, Layer
 from pixelfold.kernels.network import PATCH_PIXELS, Network
-from pixelfold.runtime import collect_if_small, local_frame
+from pixelfold.runtime import local_frame
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import LAYERS, SCHEMAS
 
+# The most networks of one job, and the most bytes of all their weights in double precision.
 MAX_NETWORKS = 10_000
+MAX_WEIGHT_BYTES = 2**28
 
-# A weights table that may also hold deep networks, which have layers in place of a stem.
-ANY_WEIGHTS = f"{SCHEMAS['model_weights']}, {LAYERS}"
+# A weights table may also hold the layers that deep networks have for a stem, and the names of a user's transforms.
+ANY_WEIGHTS = f"{SCHEMAS['model_weights']}, {LAYERS}, transforms ARRAY<STRING>"
+OPTIONAL_COLUMNS = ("layers", "transforms")
+
+
+def _byte_count(value: Column, kind: DataType) -> Column:
+    """About the bytes of a value, at eight for each number."""
+    if isinstance(kind, StructType):
+        return sum(_byte_count(value[field.name], field.dataType) for field in kind)
+    if not isinstance(kind, ArrayType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType) else F.lit(8)
+    counted = F.array_size(value).cast("bigint") * 8
+    if isinstance(kind.elementType, StructType | ArrayType | StringType):
+        counted = F.aggregate(value, counted, lambda so_far, entry: so_far + _byte_count(entry, kind.elementType))
+    return F.coalesce(counted, F.lit(0))
 
 
 def _few_rows(table: DataFrame) -> list[Row]:
-    rows = collect_if_small(table, MAX_NETWORKS)
-    if rows is None:
+    """One pass measures the rows on the executors and fetches the small ones. Large ones wait for their total."""
+    size = _byte_count(F.struct("*"), table.schema)
+    small = F.when(size <= MAX_WEIGHT_BYTES // (MAX_NETWORKS + 1), F.struct("*"))
+    measured = table.select(small.alias("row"), size.alias("bytes")).take(MAX_NETWORKS + 1)
+    if len(measured) > MAX_NETWORKS:
         raise ValueError(f"more than {MAX_NETWORKS} networks are too many to send to every task")
-    return rows
+    if (total := sum(found.bytes for found in measured)) > MAX_WEIGHT_BYTES:
+        raise ValueError(f"{total} bytes of weights are more than the {MAX_WEIGHT_BYTES} that a job can send its tasks")
+    rows = [found.row for found in measured]
+    return table.collect() if None in rows else rows
 
 
 def load_networks(
-    weights: DataFrame, classes: int = CLASSES, features: int = FEATURES, grey: bool = False
+    weights: DataFrame,
+    classes: int = CLASSES,
+    features: int = FEATURES,
+    grey: bool = False,
+    transforms: Sequence[Transform] = (),
 ) -> list[Network]:
-    """Every row of a weights table, by model and fold. Weights of the wrong shape are refused."""
-    networks = [_checked(row, classes, features, grey) for row in _few_rows(weights)]
+    """Every row of a weights table, by model and fold. Weights of the wrong shape are refused.
+
+    So is a network that was trained behind transforms of the user's own, unless they are among ``transforms``.
+    """
+    known, networks = {transform.name: transform for transform in transforms}, []
+    for row in _few_rows(weights):
+        needed = row.asDict().get("transforms") or []
+        if lacking := [name for name in needed if name not in known]:
+            raise ValueError(f"model {row.model!r}, fold {row.fold} needs the transforms {lacking}")
+        networks.append(replace(_checked(row, classes, features, grey), transforms=tuple(map(known.get, needed))))
     return sorted(networks, key=lambda network: (network.model, network.fold))
 
 
@@ -64,9 +99,10 @@ def load_backbones(pretrained: DataFrame) -> list[tuple[Backbone, dict]]:
 
 
 def weights_table(spark: SparkSession, networks: Sequence[Network]) -> DataFrame:
-    deep = any(isinstance(network, Backbone) for network in networks)
-    schema = StructType.fromDDL(ANY_WEIGHTS if deep else SCHEMAS["model_weights"])
-    return local_frame(spark, [list(map(network.record().get, schema.names)) for network in networks], schema)
+    records = [network.record() for network in networks]
+    unused = [name for name in OPTIONAL_COLUMNS if not any(name in record for record in records)]
+    schema = StructType([field for field in StructType.fromDDL(ANY_WEIGHTS) if field.name not in unused])
+    return local_frame(spark, [list(map(record.get, schema.names)) for record in records], schema)
 
 
 def _matrix(row: Row, column: str, name: str, *shape: int) -> np.ndarray:

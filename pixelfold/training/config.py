@@ -1,11 +1,13 @@
 """The options of a training run."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
+from pkgutil import resolve_name
 from typing import Self
 
 from pixelfold import defaults
-from pixelfold.functions.augment import TRAINING_RECIPES
+from pixelfold.extensions import Loss, Transform
+from pixelfold.functions.augment import NOT_FIRED, TRAINING_RECIPES, Recipe
 
 CHOICES = {
     "backend": defaults.BACKENDS,
@@ -20,6 +22,8 @@ LEAST = {
     "classes": 2,
     "epochs": 1,
     "steps_per_epoch": 1,
+    "batch_size": 1,
+    "shard_batches": 0,
     "features": 1,
     "input_size": 2,
     "patience": 0,
@@ -27,6 +31,16 @@ LEAST = {
     "tolerance": 0,
 }
 
+# The options that may hold a user's own losses and transforms.
+EXTENSIBLE = ("first_loss", "second_loss", "augmentation", "transforms")
+
+
+def _mapped(function: Callable, option: object) -> object:
+    """Apply a function to a single value, to each entry of a list, or to each step of a recipe."""
+    if isinstance(option, Mapping):
+        return {function(step): chance for step, chance in option.items()}
+    return list(map(function, option)) if isinstance(option, list | tuple) else function(option)
+
 
 @dataclass(frozen=True)
 class TrainConfig:
@@ -37,6 +51,12 @@ class TrainConfig:
     ``tolerance``, training ends early once no step promises to lower the loss by more than that. Both ``backend``
     values decode alike. ``debug`` cuts every split to its first hundred samples.
 
+    With ``shard_batches``, an epoch is instead one job with a step for every ``batch_size`` samples: shards of so many
+    batches are trained side by side and then averaged (see ``shards``). This takes any optimizer but the default one.
+
+    A loss may be a user's ``Loss`` and ``augmentation`` a recipe of their own. The networks see every picture through
+    the user's ``transforms``.
+
     ``dropout`` is the share of the features that the head does not see in training. The default optimizer moves the
     layers of a deep network by Adam, at ``backbone_lr`` times the rate.
     """
@@ -46,8 +66,8 @@ class TrainConfig:
     folds: int = defaults.FOLDS
     classes: int = defaults.CLASSES
     epochs: int = defaults.EPOCHS
-    first_loss: str = "CE"
-    second_loss: str | None = "Label"
+    first_loss: str | Loss = "CE"
+    second_loss: str | Loss | None = "Label"
     switch_epoch: int | None = defaults.SWITCH_EPOCH
     smoothing: float = defaults.SMOOTHING
     optimizer: str = "Newton"
@@ -58,12 +78,15 @@ class TrainConfig:
     dropout: float = 0.0
     backbone_lr: float = 3e-4
     steps_per_epoch: int = 1
+    batch_size: int = defaults.TRAIN_BATCH
+    shard_batches: int = 0
     patience: int = 3
     tolerance: float = 0.0
     features: int = defaults.FEATURES
     input_size: int = defaults.THUMBNAIL_SIZE
     grey: bool = False
-    augmentation: str = "standard"
+    augmentation: str | Mapping = "standard"
+    transforms: Sequence = ()
     backend: str = "pil"
     debug: bool = False
 
@@ -72,7 +95,7 @@ class TrainConfig:
             value = getattr(self, option.name)
             if not isinstance(value, int | float if option.type is float else option.type):
                 raise ValueError(f"{option.name} has the wrong type: {value!r}")
-            if option.name in CHOICES and value not in CHOICES[option.name]:
+            if isinstance(value, str) and value not in CHOICES.get(option.name, [value]):
                 raise ValueError(f"unknown {option.name} {value!r}; choose from {CHOICES[option.name]}")
             if option.name in LEAST and not value >= LEAST[option.name]:
                 raise ValueError(f"{option.name} must be at least {LEAST[option.name]}")
@@ -82,6 +105,12 @@ class TrainConfig:
             raise ValueError("smoothing and dropout must be at least 0 and below 1")
         if not (self.lr > 0 and self.backbone_lr > 0):
             raise ValueError("lr and backbone_lr must be positive")
+        if self.shard_batches and (self.optimizer == "Newton" or self.steps_per_epoch > 1 or self.tolerance):
+            raise ValueError("shard_batches goes with neither the Newton optimizer, steps_per_epoch nor a tolerance")
+        if not all(isinstance(transform, Transform) and not transform.random for transform in self.transforms):
+            raise ValueError("transforms must each be a Transform; a random one belongs in the augmentation")
+        if self.recipe.get("resize") != 1 or not all(isinstance(s, Transform) or s in NOT_FIRED for s in self.recipe):
+            raise ValueError("augmentation must always resize, and its steps must be built in or each a Transform")
         if self.input_size % 2:
             raise ValueError("input_size must be even")
         if not self.model or set(self.model) & set("/\\:"):
@@ -89,11 +118,26 @@ class TrainConfig:
 
     @classmethod
     def from_options(cls, options: Self | Mapping | None) -> Self:
+        """Options as a file holds them, where ``package.module:NAME`` stands for a loss or transform defined there."""
         if isinstance(options, cls):
             return options
         if unknown := sorted(set(options or ()) - {option.name for option in fields(cls)}):
             raise ValueError(f"unknown options {unknown}")
-        return cls(**options or {})
 
-    def loss_at(self, epoch: int) -> str:
+        def imported(value):
+            return resolve_name(value) if isinstance(value, str) and ":" in value else value
+
+        given = dict(options or {})
+        return cls(**given | {name: _mapped(imported, given[name]) for name in EXTENSIBLE if name in given})
+
+    def as_options(self) -> dict:
+        """The options as plain values, with the user's losses and transforms by name."""
+        own = {name: _mapped(lambda value: value and str(value), getattr(self, name)) for name in EXTENSIBLE}
+        return vars(self) | own | {"steps": list(map(str, self.recipe))}
+
+    @property
+    def recipe(self) -> Recipe:
+        return TRAINING_RECIPES[self.augmentation] if isinstance(self.augmentation, str) else self.augmentation
+
+    def loss_at(self, epoch: int) -> str | Loss:
         return self.first_loss if self.switch_epoch is None or epoch < self.switch_epoch else self.second_loss

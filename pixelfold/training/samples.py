@@ -1,6 +1,6 @@
 """Training samples as the tasks see them: blocks of network inputs, from pooled features or from pictures."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_SPLIT_ROWS, VALID_BATCH
-from pixelfold.functions.augment import TRAINING_RECIPES, draw_plan
+from pixelfold.functions.augment import draw_plan
 from pixelfold.kernels import pixels
 from pixelfold.kernels.lazy import Picture, open_pictures
-from pixelfold.kernels.network import Network
+from pixelfold.kernels.network import Network, input_kind
 from pixelfold.operators.features import feature_matrix
 from pixelfold.operators.folds import with_places
 from pixelfold.operators.images import BLOCK_PIXELS as DECODED_PIXELS
 from pixelfold.operators.images import square_column, stacked_squares
 from pixelfold.operators.ranking import shuffle_order
 from pixelfold.training.config import TrainConfig
+from pixelfold.training.shards import deal_stretches
 
 # A task works through its rows in blocks of at most this many samples and this many pixels of input.
 BLOCK_SAMPLES = 512
@@ -26,15 +27,22 @@ BLOCK_PIXELS = 2**16
 
 
 def deal_folds(samples: DataFrame, config: TrainConfig, shuffled: bool = True) -> DataFrame:
-    """Add each sample's stratified ``fold`` and its ``sample_no`` there, and then ``with_roles``."""
+    """Add each sample's place ``seq``, its stratified ``fold`` and its ``sample_no`` there, and then ``with_roles``.
+
+    For training in shards, the result is that of ``shards.deal_stretches``.
+    """
     order = shuffle_order("row_id", config.seed) if shuffled else ["row_id"]
-    placed, quotas = with_places(samples, order, config.classes, config.folds)
+    sorted_columns = ["row_id", "label"] if config.shard_batches else samples.columns
+    placed, quotas = with_places(samples.select(sorted_columns), order, config.classes, config.folds)
     sizes = [sum(quota[fold] for quota in quotas.values()) for fold in range(config.folds)]
-    return with_roles(placed, config, sizes)
+    roles = with_roles(placed, config, sizes)
+    if config.shard_batches:
+        return samples.drop("label").join(deal_stretches(roles, config, sum(sizes)), "row_id")
+    return roles.drop("earlier")
 
 
 def with_roles(placed: DataFrame, config: TrainConfig, fold_sizes: Sequence[int]) -> DataFrame:
-    """Turn ``seq`` and ``earlier`` into ``trains``, a flag for each fold's model, and ``validates`` for its own fold's.
+    """From ``seq`` and ``earlier`` add ``trains``, a flag for each fold's model, and ``validates`` for its own fold's.
 
     A sample's ``weight`` in the validation loss is one over the size of its batch, which makes that loss a mean of
     batch means. A debug run keeps only the first samples of each split.
@@ -42,7 +50,7 @@ def with_roles(placed: DataFrame, config: TrainConfig, fold_sizes: Sequence[int]
     cap = DEBUG_SPLIT_ROWS if config.debug else 2**62
     trains = ", ".join(f"fold != {fold} AND seq - earlier[{fold}] < {cap}" for fold in range(config.folds))
     size = f"array({', '.join(f'{min(size, cap)}L' for size in fold_sizes)})[fold]"
-    numbered = placed.selectExpr("*", "earlier[fold] AS sample_no", f"array({trains}) AS trains").drop("seq", "earlier")
+    numbered = placed.selectExpr("*", "earlier[fold] AS sample_no", f"array({trains}) AS trains")
     batch = f"greatest(1, least({VALID_BATCH}, {size} - sample_no + sample_no % {VALID_BATCH}))"
     marked = numbered.selectExpr("*", f"sample_no < {cap} AS validates", f"1 / {batch} AS weight")
     return marked.where("validates OR array_contains(trains, true)") if config.debug else marked
@@ -54,22 +62,22 @@ def fingerprint(samples: DataFrame) -> str:
 
 
 def epoch_plan(config: TrainConfig, epoch: int) -> Column:
-    return draw_plan(TRAINING_RECIPES[config.augmentation], ["row_id", str(epoch)], config.seed, config.input_size)
+    return draw_plan(config.recipe, ["row_id", str(epoch)], config.seed, config.input_size)
 
 
 class Block:
     """A slice of an Arrow batch of samples. Inputs are prepared once for all models that share them."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.rows = rows
+    def __init__(self, rows: pa.RecordBatch, apply_plan: Callable):
+        self.rows, self._apply_plan = rows, apply_plan
         self._inputs = {}
 
     def __getitem__(self, column: str) -> np.ndarray:
         return self.rows[column].to_numpy(zero_copy_only=False)
 
-    def trains(self, fold: int) -> np.ndarray:
-        """Which samples train this fold's model."""
-        return self.rows["trains"].flatten().to_numpy(zero_copy_only=False).reshape(len(self.rows), -1)[:, fold]
+    def of_fold(self, column: str, fold: int) -> np.ndarray:
+        """Each sample's entry for this fold's model, in ``trains`` or ``batches``."""
+        return self.rows[column].flatten().to_numpy(zero_copy_only=False).reshape(len(self.rows), -1)[:, fold]
 
     @cached_property
     def _whole_pictures(self) -> list[Picture]:
@@ -79,15 +87,15 @@ class Block:
         """What the network takes; for a head alone, the pooled features."""
         if not (size := network.input_size):
             return feature_matrix(self.rows["features"])
-        kind = type(network).__name__, size, augmented
+        kind = input_kind(network), augmented
         if kind not in self._inputs:
             if square_column(size) in self.rows.schema.names:
                 pictures = stacked_squares(self.rows, size)
             else:
                 pictures = map(pixels.grey, self._whole_pictures) if network.grey else self._whole_pictures
             plans = self.rows["plan"].to_pylist() if augmented else [{}] * len(self.rows)
-            steps = ((plan | {"resize": size}).items() for plan in plans)
-            self._inputs[kind] = network.prepare(np.array(list(map(pixels.apply_plan, pictures, steps))))
+            steps = ([*(plan | {"resize": size}).items(), ("resize", size)] for plan in plans)
+            self._inputs[kind] = network.prepare(np.array(list(map(self._apply_plan, pictures, steps))))
         return self._inputs[kind]
 
     def dropout(self, chosen: np.ndarray, config: TrainConfig, epoch: int, features: int) -> np.ndarray:
@@ -99,10 +107,10 @@ class Block:
         return (draws >= config.dropout) / (1 - config.dropout)
 
 
-def blocks(batch: pa.RecordBatch, largest_size: int) -> Iterator[Block]:
+def blocks(batch: pa.RecordBatch, largest_size: int, apply_plan: Callable = pixels.apply_plan) -> Iterator[Block]:
     length = min(BLOCK_SAMPLES, BLOCK_PIXELS // max(largest_size, 1) ** 2)
     if "content" in batch.schema.names:
         heights, widths = (batch[side].to_numpy().astype(np.int64) for side in ("height", "width"))
         length = min(length, DECODED_PIXELS // (heights * widths).max(initial=1))
     length = max(1, length)
-    return (Block(batch[start : start + length]) for start in range(0, len(batch), length))
+    return (Block(batch[start : start + length], apply_plan) for start in range(0, len(batch), length))

@@ -1,11 +1,15 @@
 """Adding up named numpy arrays over all rows of a frame."""
 
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from pixelfold.runtime import LARGE_ROWS, temporary, together
 
 # No task, and not the application either, receives more partial sums than about this many, or this many bytes.
 FAN_IN = 32
@@ -16,37 +20,67 @@ OWN_ROW_NUMBERS = 2**17
 
 Sums = dict[Hashable, np.ndarray]
 
+# Gets the Arrow batches of one partition, in order.
+Summariser = Callable[[Iterator[pa.RecordBatch]], Iterable[Sums | pa.RecordBatch]]
+
 
-def _add(parts: Iterable[Sums]) -> Sums:
-    sums = {}
+def add(parts: Iterable[Sums], sums: Sums | None = None) -> Sums:
+    """The total of each name, gathered in ``sums`` if that is given."""
+    sums = {} if sums is None else sums
     for part in parts:
         for name, value in part.items():
             sums[name] = sums.get(name, 0) + value
     return sums
 
 
-def _per_partition(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Iterable[Sums]]) -> DataFrame:
+def _per_partition(rows: DataFrame, summarise: Summariser, passed: Sequence[StructField] = ()) -> DataFrame:
+    """Rows of pickled ``sums``, and beside them any rows with the ``passed`` columns that ``summarise`` yields."""
+    schema = StructType([*passed, StructField("sums", BinaryType())])
+    layout = to_arrow_schema(schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _add(part for batch in batches for part in summarise(batch))
+        sums = {}
+        for part in summarise(batches):
+            if isinstance(part, dict):
+                add([part], sums)
+            else:
+                yield pa.record_batch([*part.columns, pa.nulls(len(part), pa.binary())], schema=layout)
         large = [{name: sums.pop(name)} for name, value in list(sums.items()) if np.size(value) > OWN_ROW_NUMBERS]
-        yield from (pa.record_batch({"sums": [pickle.dumps(part)]}) for part in (sums, *large))
+        yield from (pa.RecordBatch.from_pylist([{"sums": pickle.dumps(part)}], layout) for part in (sums, *large))
+
+    return rows.mapInArrow(run, schema)
+
+
+def _unpacked(partials: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Sums]:
+    return (pickle.loads(packed.as_buffer()) for some in partials for packed in some["sums"])
+
+
+def _total(partials: DataFrame, partitions: int, size: int) -> Sums:
+    while partitions > FAN_IN or (partitions > 1 and partitions * size > FAN_IN_BYTES):
+        partitions = -(-partitions // FAN_IN)
+        partials = _per_partition(partials.repartition(partitions), _unpacked)
+    return add(_unpacked([partials.toArrow()]))
 
-    return rows.mapInArrow(run, "sums BINARY")
 
+def sum_partitions(rows: DataFrame, partitions: int, summarise: Summariser, size: int = 0) -> Sums:
+    """Add what ``summarise`` yields: inside each of the ``partitions``, then as a tree.
 
-def _unpacked(partials: pa.RecordBatch | pa.Table) -> Iterator[Sums]:
-    return (pickle.loads(packed.as_buffer()) for packed in partials["sums"])
+    ``size`` is about the bytes of one set of sums. A task takes in its sets one by one, the application at once.
+    """
+    return _total(_per_partition(rows, summarise), partitions, size)
 
 
 def sum_over(
     rows: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], Iterable[Sums]], size: int = 0
 ) -> Sums:
-    """Add what ``summarise`` yields for each Arrow batch: inside each of the ``partitions``, then as a tree.
+    """``sum_partitions`` for a function that takes one Arrow batch at a time."""
+    return sum_partitions(rows, partitions, lambda batches: (part for one in batches for part in summarise(one)), size)
 
-    ``size`` is about the bytes of one set of sums. A task takes in its sets one by one, the application at once.
-    """
-    partials = _per_partition(rows, summarise)
-    while partitions > FAN_IN or (partitions > 1 and partitions * size > FAN_IN_BYTES):
-        partitions = -(-partitions // FAN_IN)
-        partials = _per_partition(partials.repartition(partitions), _unpacked)
-    return _add(_unpacked(partials.toArrow()))
+
+def sum_and_keep(
+    rows: DataFrame, partitions: int, summarise: Summariser, size: int, schema: str, keep: Callable[[DataFrame], object]
+) -> Sums:
+    """``sum_partitions`` where the same scan also yields batches of rows of a ``schema``, which ``keep`` stores."""
+    with temporary(_per_partition(rows, summarise, StructType.fromDDL(schema).fields), LARGE_ROWS) as both:
+        partials, passed = both.select("sums").dropna(), both.where("sums IS NULL").drop("sums")
+        return together(rows.sparkSession, lambda: _total(partials, partitions, size), lambda: keep(passed))[0]

@@ -2,9 +2,10 @@
 
 import time
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
+from functools import partial
 from statistics import mean
 from typing import NamedTuple
 
@@ -13,16 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.functions.augment import performer
 from pixelfold.functions.vectors import argmax
 from pixelfold.kernels.backbone import Backbone
 from pixelfold.kernels.gradients import FULL_CURVATURE_WEIGHTS, derivative_sums, loss_terms
 from pixelfold.kernels.network import PATCH_PIXELS, Network
 from pixelfold.operators.features import nested_lists
-from pixelfold.runtime import cores, local_frame
+from pixelfold.runtime import broadcast, cores, local_frame
 from pixelfold.training import updates
 from pixelfold.training.config import TrainConfig
 from pixelfold.training.samples import Block, blocks, epoch_plan
-from pixelfold.training.sums import Sums, sum_over
+from pixelfold.training.shards import LocalSteps
+from pixelfold.training.sums import Sums, sum_and_keep, sum_partitions
 
 # The fold of a model that trains on all samples.
 NO_FOLD = -1
@@ -34,7 +37,10 @@ TASKS_PER_CORE = 4
 GREY_MEAN, GREY_SPREAD = 0.45, 0.225
 
 # Runs that share their passes over the samples must agree on these options.
-SHARED_OPTIONS = ("seed", "folds", "classes", "steps_per_epoch", "grey", "augmentation", "debug")
+SHARED_OPTIONS = "seed folds classes steps_per_epoch batch_size shard_batches grey augmentation debug".split()
+
+# Is given an epoch and the held-out logits after it, with the columns of ``LOGITS_SCHEMA``, and stores them.
+Keeper = Callable[[int, DataFrame], object]
 
 
 class EpochRecord(NamedTuple):
@@ -56,7 +62,8 @@ RECORD_SCHEMA = (
     "epoch INT, attempt INT, loss_name STRING, lr DOUBLE, train_loss DOUBLE, val_loss DOUBLE, accuracy DOUBLE,"
     " macro_f1 DOUBLE, saved BOOLEAN, elapsed_s DOUBLE"
 )
-OUTPUT_SCHEMA = "row_id BIGINT, sample_no BIGINT, label INT, fold INT, run INT"
+OUTPUT_SCHEMA = "row_id BIGINT, seq BIGINT, sample_no BIGINT, label INT, fold INT, run INT"
+LOGITS_SCHEMA = f"{OUTPUT_SCHEMA}, logits ARRAY<DOUBLE>"
 
 
 @dataclass
@@ -76,7 +83,8 @@ class Run:
     settled: bool = False
 
     def __post_init__(self):
-        self.best = self.network
+        transforms = tuple(self.config.transforms) or self.network.transforms
+        self.best = self.network = replace(self.network, transforms=transforms)
 
 
 def fresh_head(config: TrainConfig, fold: int = NO_FOLD) -> Run:
@@ -96,35 +104,35 @@ def fresh_network(config: TrainConfig, fold: int) -> Run:
     return Run(config, Network(config.model, fold, config.input_size, stem, head))
 
 
-def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1) -> Iterator[int]:
+def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1, keep: Keeper | None = None) -> Iterator[int]:
     """Train the runs from where their histories end, yielding each epoch's number once it is recorded.
 
-    Each run has its own epochs. ``samples`` should be cached. The pass that validates an epoch also sums the first
-    step of the next one.
+    Each run has its own epochs. ``samples`` should be cached or stored. The pass that validates an epoch also yields
+    the logits to ``keep``, and begins the next epoch: it sums its first step, or trains all its shards.
     """
     config = runs[0].config
-    if differing := [name for name in SHARED_OPTIONS if len({getattr(run.config, name) for run in runs}) > 1]:
+    if differing := [name for name in SHARED_OPTIONS if len({repr(getattr(run.config, name)) for run in runs}) > 1]:
         raise ValueError(f"runs that train together must agree on {differing}")
+    if config.shard_batches and "batches" not in samples.columns:
+        raise ValueError("shard_batches is only for jobs that cross-validate")
     tasks = TASKS_PER_CORE * cores(samples.sparkSession)
-    partitions = min(samples.rdd.getNumPartitions(), tasks)
-    samples, sums = samples.coalesce(tasks), None
+    sweep = partial(_sweep, samples.coalesce(tasks), min(samples.rdd.getNumPartitions(), tasks))
+    # Shards step inside the pass, so a rate that depends on that pass's validation must wait for another.
+    looks_ahead = not config.shard_batches or all(run.config.scheduler != "Plateau" for run in runs)
+    following = None
     for epoch in range(max(len(run.history) for run in runs), last := max(run.config.epochs for run in runs)):
-        if sums is not None:
-            sums = [found for run, found in zip(runs, sums) if epoch < run.config.epochs]
-        runs = [run for run in runs if epoch < run.config.epochs]
-        if all(run.settled for run in runs):
+        active = {place: run for place, run in enumerate(runs) if epoch < run.config.epochs}
+        if all(run.settled for run in active.values()):
             return
-        started = time.monotonic()
-        rates = [updates.learning_rate(run.config, [record.macro_f1 for record in run.history]) for run in runs]
-        step_losses = []
+        started, step_losses = time.monotonic(), []
         for step in range(config.steps_per_epoch):
-            if step or sums is None:
-                sums = _sweep(samples, partitions, runs, trained=(epoch, step))
-            step_losses.append([_take_step(run, rate, found) for run, rate, found in zip(runs, rates, sums)])
-        following = (epoch + 1, 0) if epoch + 1 < last else None
-        sums = _sweep(samples, partitions, runs, trained=following, validated=epoch)
-        for run, rate, losses, found in zip(runs, rates, zip(*step_losses), sums):
-            _record(run, attempt, rate, losses, found, time.monotonic() - started)
+            if following != (epoch, step):
+                sums = sweep(active, trained=(epoch, step))
+            step_losses.append([_take_step(run, sums[place]) for place, run in active.items()])
+        following = (epoch + 1, 0) if looks_ahead and epoch + 1 < last else None
+        sums = sweep(active, trained=following, validated=epoch, keep=keep)
+        for (place, run), losses in zip(active.items(), zip(*step_losses)):
+            _record(run, attempt, losses, sums[place], time.monotonic() - started)
             if run.config.tolerance and not run.settled and epoch + 1 == run.config.epochs:
                 name = f"model {run.network.model!r}, fold {run.network.fold}"
                 warnings.warn(f"{name} has not converged after {epoch + 1} epochs", RuntimeWarning, stacklevel=2)
@@ -137,42 +145,68 @@ def fit(samples: DataFrame, runs: Sequence[Run]) -> None:
         pass
 
 
+def _rate(run: Run, epoch: int) -> float:
+    """The rate of an epoch that has not been recorded yet. Any score still to come before it must play no part."""
+    scores = [record.macro_f1 for record in run.history]
+    return updates.learning_rate(run.config, scores + [0.0] * (epoch - len(scores)))
+
+
 def _sweep(
     samples: DataFrame,
     partitions: int,
-    runs: Sequence[Run],
+    runs: Mapping[int, Run],
     trained: tuple[int, int] | None,
     validated: int | None = None,
-) -> list[Sums]:
+    keep: Keeper | None = None,
+) -> dict[int, Sums]:
     """One pass: each run's sums for the epoch and step that is ``trained`` and the epoch that is ``validated``."""
-    shared = runs[0].config
-    models = [(run.config, run.network) for run in runs]
-    largest = max(network.input_size for _, network in models)
+    shared = next(iter(runs.values())).config
+    largest, apply_plan = max(run.network.input_size for run in runs.values()), performer(shared.recipe)
+    (epoch, step), with_logits = trained or (None, None), keep is not None
+    rates = {place: _rate(run, epoch) for place, run in runs.items() if trained and epoch < run.config.epochs}
     if trained:
-        epoch, step = trained
         in_step = F.expr(f"pmod(xxhash64({shared.seed}, row_id, 'step'), {shared.steps_per_epoch}) = {step}")
         samples = samples.withColumns({"in_step": in_step} | ({"plan": epoch_plan(shared, epoch)} if largest else {}))
         if validated is None:
             samples = samples.where("in_step")
 
-    def summarise(batch):
-        for block in blocks(batch, largest):
-            for index, (config, network) in enumerate(models):
-                goes_on = trained and trained[0] < config.epochs
-                found = _training_sums(block, config, network, trained[0]) if goes_on else {}
-                if validated is not None:
-                    found |= _validation_sums(block, config, network, validated)
-                yield {(index, name): value for name, value in found.items()}
-
-    by_run = [{} for _ in runs]
-    size = sum(8 * (network.stem.size + min(network.head.size, FULL_CURVATURE_WEIGHTS) ** 2) for _, network in models)
-    for (index, name), value in sum_over(samples, partitions, summarise, size).items():
-        by_run[index][name] = value
+    def summarise(batches):
+        models = sent_models()
+        local = {place: LocalSteps(*models[place], rate) for place, rate in rates.items() if shared.shard_batches}
+        for block in (block for batch in batches for block in blocks(batch, largest, apply_plan)):
+            for place, (config, network) in models.items():
+                found, derive = {}, partial(_training_sums, block, config, epoch)
+                if place in local:
+                    local[place].feed(block.of_fold("batches", network.fold), derive)
+                elif place in rates:
+                    trains = network.fold == NO_FOLD or block.of_fold("trains", network.fold)
+                    found |= derive(network, block["in_step"] & trains)
+                if validated is not None and (held_out := _held_out(block, network)).any():
+                    logits = network.logits(block.inputs(network)[held_out])
+                    found |= _validation_sums(block, config, validated, held_out, logits)
+                    if with_logits:
+                        yield _output_rows(block, held_out, place, "logits", logits)
+                yield {(place, name): value for name, value in found.items()}
+        yield {(place, name): value for place, steps in local.items() for name, value in steps.finish().items()}
+
+    size = sum(8 * _summed_numbers(run) for run in runs.values())
+    with broadcast(samples.sparkSession, {at: (run.config, run.network) for at, run in runs.items()}) as sent_models:
+        if with_logits:
+            sums = sum_and_keep(samples, partitions, summarise, size, LOGITS_SCHEMA, partial(keep, validated))
+        else:
+            sums = sum_partitions(samples, partitions, summarise, size)
+    by_run = {place: {} for place in runs}
+    for (place, name), value in sums.items():
+        by_run[place][name] = value
     return by_run
 
 
-def _training_sums(block: Block, config: TrainConfig, network: Network, epoch: int) -> Sums:
-    chosen = block["in_step"] if network.fold == NO_FOLD else block["in_step"] & block.trains(network.fold)
+def _summed_numbers(run: Run) -> int:
+    curved = min(run.network.head.size, FULL_CURVATURE_WEIGHTS) if run.config.optimizer == "Newton" else 0
+    return run.network.stem.size + run.network.head.size + curved**2
+
+
+def _training_sums(block: Block, config: TrainConfig, epoch: int, network: Network, chosen: np.ndarray) -> Sums:
     if not chosen.any():
         return {}
     inputs, labels = block.inputs(network, augmented=True), block["label"][chosen]
@@ -180,50 +214,62 @@ def _training_sums(block: Block, config: TrainConfig, network: Network, epoch: i
     features, inputs = network.forward(inputs) if isinstance(network, Backbone) else (network.features(inputs), inputs)
     kept = block.dropout(chosen, config, epoch, features.shape[1])
     features = features * kept
-    loss, slope, root = loss_terms(config.loss_at(epoch), network.head_logits(features), labels, config.smoothing)
-    root = root if config.optimizer == "Newton" else None
+    logits, curved = network.head_logits(features), config.optimizer == "Newton"
+    loss, slope, root = loss_terms(config.loss_at(epoch), logits, labels, config.smoothing, curved)
     derivatives = derivative_sums(network, inputs, features, slope, root, kept)
     return {"trained": len(labels), "train_loss": loss.sum(), **derivatives}
 
 
-def _validation_sums(block: Block, config: TrainConfig, network: Network, epoch: int) -> Sums:
-    if network.fold == NO_FOLD or not (chosen := block["validates"] & (block["fold"] == network.fold)).any():
-        return {}
-    logits, labels = network.logits(block.inputs(network)[chosen]), block["label"][chosen]
-    loss = loss_terms(config.loss_at(epoch), logits, labels, config.smoothing)[0]
-    cells = np.bincount(labels * config.classes + logits.argmax(axis=1), minlength=config.classes**2)
-    weights = block["weight"][chosen]
-    return {"val_loss": loss @ weights, "batches": weights.sum(), "confusion": cells.reshape(config.classes, -1)}
+def _held_out(block: Block, network: Network) -> np.ndarray:
+    if network.fold == NO_FOLD:
+        return np.zeros(len(block.rows), bool)
+    return block["validates"] & (block["fold"] == network.fold)
+
+
+def _validation_sums(block: Block, config: TrainConfig, epoch: int, chosen: np.ndarray, logits: np.ndarray) -> Sums:
+    labels, predicted, weights = block["label"][chosen], logits.argmax(axis=1), block["weight"][chosen]
+    loss = loss_terms(config.loss_at(epoch), logits, labels, config.smoothing, curved=False)[0]
+    hits = np.bincount(labels[labels == predicted], minlength=config.classes)
+    mentions = np.bincount(np.r_[labels, predicted], minlength=config.classes)
+    return {"val_loss": loss @ weights, "batches": weights.sum(), "hits": hits, "mentions": mentions}
+
+
+def _output_rows(block: Block, chosen: np.ndarray, run: int, name: str, values: np.ndarray) -> pa.RecordBatch:
+    rows = block.rows.select(["row_id", "seq", "sample_no", "label", "fold"]).filter(chosen)
+    return rows.append_column("run", pa.array([run] * len(rows), pa.int32())).append_column(name, nested_lists(values))
 
 
-def _take_step(run: Run, rate: float, sums: Sums) -> float | None:
-    """Move the run's network and return the mean loss before the step; a step without samples changes nothing."""
+def _take_step(run: Run, sums: Sums) -> float | None:
+    """Move the run's network and return the mean loss on the way; a step without samples changes nothing."""
     count = sums.get("trained")
     if not count:
         run.settled = run.config.tolerance > 0
         return None
+    if run.config.shard_batches:
+        run.network = run.network.with_parameters(run.network.parameters + sums["moves"] / count)
+        return float(sums["batch_loss"] / sums["steps"])
     curvature = next((sums[name] / count for name in ("curvature", "class_curvature") if name in sums), None)
+    rate = _rate(run, len(run.history))
     run.network, promised = updates.step(run.config, run.network, run.memory, rate, sums["gradient"] / count, curvature)
     last_loss = run.config.loss_at(len(run.history)) == run.config.loss_at(run.config.epochs - 1)
     run.settled = last_loss and promised < run.config.tolerance
     return float(sums["train_loss"] / count)
 
 
-def _record(run: Run, attempt: int, rate: float, step_losses: Sequence, sums: Sums, elapsed: float) -> None:
+def _record(run: Run, attempt: int, step_losses: Sequence, sums: Sums, elapsed: float) -> None:
     epoch, losses = len(run.history), [loss for loss in step_losses if loss is not None]
     train_loss = sum(losses) / len(losses) if losses else None
     val_loss, accuracy, macro_f1 = None, 0.0, 0.0
-    if "confusion" in sums:
-        cells = sums["confusion"]
-        hits, mentions = cells.diagonal(), cells.sum(axis=0) + cells.sum(axis=1)
-        val_loss, accuracy = float(sums["val_loss"] / sums["batches"]), float(hits.sum() / cells.sum())
+    if "hits" in sums:
+        hits, mentions = sums["hits"], sums["mentions"]
+        val_loss, accuracy = float(sums["val_loss"] / sums["batches"]), float(2 * hits.sum() / mentions.sum())
         # Exact fractions keep a tie with an earlier epoch from passing for an improvement.
         macro_f1 = float(mean(Fraction(2 * int(hit), int(count)) for hit, count in zip(hits, mentions) if count))
     saved = macro_f1 > max((record.macro_f1 for record in run.history), default=0.0)
     if saved or not run.history:
         run.best = run.network
-    figures = train_loss, val_loss, accuracy, macro_f1
-    run.history.append(EpochRecord(epoch, attempt, run.config.loss_at(epoch), rate, *figures, saved, elapsed))
+    figures = _rate(run, epoch), train_loss, val_loss, accuracy, macro_f1
+    run.history.append(EpochRecord(epoch, attempt, str(run.config.loss_at(epoch)), *figures, saved, elapsed))
 
 
 def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
@@ -239,11 +285,8 @@ def held_out_outputs(samples: DataFrame, networks: Mapping[int, Network], output
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in blocks(batch, largest)):
             for run, network in networks.items():
-                if (own := block["fold"] == network.fold).any():
-                    values = getattr(network, output)(block.inputs(network)[own])
-                    rows = block.rows.select(["row_id", "sample_no", "label", "fold"]).filter(own)
-                    named = rows.append_column("run", pa.array([run] * len(rows), pa.int32()))
-                    yield named.append_column(output, nested_lists(values))
+                if (own := _held_out(block, network)).any():
+                    yield _output_rows(block, own, run, output, getattr(network, output)(block.inputs(network)[own]))
 
     return samples.where("validates").mapInArrow(score, f"{OUTPUT_SCHEMA}, {output} ARRAY<DOUBLE>")
 

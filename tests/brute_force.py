@@ -186,6 +186,40 @@ def features(weights, picture):
     return np.maximum(responses, 0).mean(axis=1)
 
 
+def patches(square):
+    """A column of twelve values for each 2x2 patch."""
+    return np.array([plane[y::2, x::2].ravel() for plane in normalise(square) for y in (0, 1) for x in (0, 1)])
+
+
+def flat_weights(saved):
+    return np.concatenate([saved[name] for name in ("stem", "stem_bias", "head", "head_bias")])
+
+
+def forward(weights, columns):
+    """The head, the stem's outputs, the features and the logits of ``flat_weights`` for one picture's patches."""
+    stem, stem_bias, head, head_bias = weights[:192], weights[192:208], weights[208:288].reshape(5, 16), weights[288:]
+    outputs = np.maximum(stem.reshape(16, 12) @ columns + stem_bias[:, None], 0)
+    pooled = outputs.mean(axis=1)
+    return head, outputs, pooled, head @ pooled + head_bias
+
+
+def loss_and_gradient(weights, columns, label, loss_and_slope):
+    head, outputs, pooled, values = forward(weights, columns)
+    value, slope = loss_and_slope(values, label)
+    back = (slope @ head)[:, None] * (outputs > 0) / columns.shape[1]
+    return value, np.concatenate([(back @ columns.T).ravel(), back.sum(axis=1), np.outer(slope, pooled).ravel(), slope])
+
+
+def descent_schedule(epoch):
+    """The rate of an epoch of momentum descent, and its loss with the slope by the logits."""
+
+    def loss_and_slope(values, label):
+        target, probs = np.eye(5)[label] if epoch < 5 else np.eye(5)[label] / 2 + 0.1, softmax(values)
+        return -target @ np.log(probs), probs - target
+
+    return 1e-6 + 0.000299 * (1 + math.cos(math.pi * epoch / 10)) / 2, loss_and_slope
+
+
 def backbone_features(weights, picture):
     values = normalise(resize(picture, weights["input_size"]))
     for layer in weights["layers"]:

@@ -57,3 +57,10 @@ def csv_lines(folder):
 
 def shuffles_content(plan):
     return any("content" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan))
+
+
+def logged_epochs(folder, fold):
+    """The epoch and the losses of each line of a fold's log."""
+    (log,) = Path(folder).glob(f"*/log_fold{fold}.txt")
+    lines = re.findall(r"Epoch (\d+)/.*tr loss: ([^,]+), val loss: ([^,]+),", log.read_text())
+    return [{"epoch": int(epoch), "tr loss": float(trained), "val loss": float(held)} for epoch, trained, held in lines]

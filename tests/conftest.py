@@ -54,6 +54,11 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def five_folds_dir(tmp_path_factory):
+    return odd_tables.write_tables(tmp_path_factory.mktemp("folds"), odd_tables.with_five_folds(odd_tables.build()))
+
+
 @pytest.fixture(params=["small_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

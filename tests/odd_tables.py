@@ -77,6 +77,12 @@ def build():
     }
 
 
+def with_five_folds(tables):
+    """The same tables, but with a network of ``alder_net`` for every fold."""
+    more = [("alder_net", fold, *_weights(random.Random(fold))[0][2:]) for fold in (2, 3, 4)]
+    return tables | {"model_weights": tables["model_weights"] + more}
+
+
 def _manifest(draw):
     rows = [(7 * at - 20, f"p{at % 14}.png", draw.choice([3, 3, 3, 0, 1])) for at in range(60)]
     names = [None, "", " p1.png", "P1.PNG", "/elsewhere/q.png", "gone.png", "é 畑.png", "x" * 3000]
