@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, LOSSES, SMOOTHING, VALID_BATCH
+from pixelfold.extensions import Loss
 from pixelfold.functions import losses, metrics
 from pixelfold.functions.vectors import entries, is_finite, sigmoid, total, vector_of
 from pixelfold.operators.joins import lookup_small
@@ -26,9 +27,13 @@ def with_loss_name(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup_small(rows, schedules, ["run_id"]).select(*rows.columns, in_force.alias("loss_name"), "smoothing")
 
 
-def with_run_loss(outputs: DataFrame, runs: DataFrame, classes: int = CLASSES) -> DataFrame:
+def with_run_loss(
+    outputs: DataFrame, runs: DataFrame, classes: int = CLASSES, own_losses: Sequence[Loss] = ()
+) -> DataFrame:
     """Add ``loss_name`` and ``loss`` as each sample's run measured it; null for a name that is not known."""
     loss = losses.loss_named_by("loss_name", "log_probs", "label", "smoothing", classes)
+    for own in own_losses:
+        loss = F.coalesce(losses.own_loss(own, f"if(loss_name = '{own}', logits, NULL)", "label"), loss)
     return with_loss_name(outputs, runs).withColumn("loss", loss).drop("smoothing")
 
 
@@ -58,16 +63,19 @@ def batched_metrics(
     return joined.select(*within, "samples", val_loss, metrics.accuracy(classes), metrics.macro_f1(classes))
 
 
+def _with_bits(outputs: DataFrame) -> DataFrame:
+    return outputs.selectExpr("*", "shiftright(row_id, 6) AS word", "shiftleft(1L, int(row_id & 63)) AS bit")
+
+
 def _class_masks(outputs: DataFrame, classes: int) -> DataFrame:
     """Per epoch and 64 consecutive row ids: bit masks ``label_k`` and ``predicted_k`` of the samples in class k.
 
     A repeated row only sets its bits again. So this counts each sample once, like ``distinct``, but shuffles one
     row for up to 64 samples.
     """
-    marked = outputs.selectExpr("*", "shiftright(row_id, 6) AS word", "shiftleft(1L, int(row_id & 63)) AS bit")
     roles = ("label", "predicted")
     masks = (f"bit_or(if({role} = {k}, bit, 0)) AS {role}_{k}" for role in roles for k in range(classes))
-    return marked.groupBy(*EPOCH, "word").agg(*map(F.expr, masks))
+    return _with_bits(outputs).groupBy(*EPOCH, "word").agg(*map(F.expr, masks))
 
 
 def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
@@ -81,14 +89,12 @@ def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     return tallies.select("*", F.expr(f"{total(entries('true_count', classes))} AS samples"), metrics.macro_f1(classes))
 
 
-def confusion_matrix(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
+def confusion_matrix(outputs: DataFrame) -> DataFrame:
     """Per run and epoch, the non-empty cells of true against predicted class, with their share of the true class."""
-    rows = (", ".join(f"sum(bit_count(label_{k} & predicted_{j}))" for j in range(classes)) for k in range(classes))
-    matrix = vector_of(f"array({row})" for row in rows).alias("matrix")
-    epochs = _class_masks(outputs, classes).groupBy(*EPOCH).agg(matrix)
-    by_label = epochs.selectExpr(*EPOCH, "posexplode(matrix) AS (label, counts)")
-    cells = by_label.selectExpr("*", "posexplode(counts) AS (predicted, samples)").where("samples > 0")
-    return cells.selectExpr("*", f"samples / {total(entries('counts', classes))} AS label_share").drop("counts")
+    cell = *EPOCH, "label", "predicted"
+    words = _with_bits(outputs).groupBy(*cell, "word").agg(F.expr("bit_count(bit_or(bit)) AS samples"))
+    cells = words.groupBy(*cell).agg(F.sum("samples").alias("samples"))
+    return cells.selectExpr("*", f"samples / sum(samples) OVER (PARTITION BY {', '.join(EPOCH)}, label) AS label_share")
 
 
 def class_report(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, VALID_BATCH
+from pixelfold.extensions import Loss
 from pixelfold.functions import names
 from pixelfold.functions.losses import cross_entropy
 from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import evaluation, images, logs
+from pixelfold.operators.classes import class_metrics
 from pixelfold.operators.joins import lookup_small
 from pixelfold.operators.logits import (
     EPOCH,
@@ -28,10 +30,17 @@ from pixelfold.sources.results import Results
 
 
 def epoch_metrics(
-    valid_logits: DataFrame, runs: DataFrame, batch: int = VALID_BATCH, classes: int = CLASSES
+    valid_logits: DataFrame,
+    runs: DataFrame,
+    batch: int = VALID_BATCH,
+    classes: int = CLASSES,
+    own_losses: Sequence[Loss] = (),
 ) -> DataFrame:
-    """Loss under the loss in force, accuracy and macro-F1 of every epoch of the known runs."""
-    scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes)
+    """Loss under the loss in force, accuracy and macro-F1 of every epoch of the known runs.
+
+    Beside the built-in losses, a run may name any of the ``own_losses``.
+    """
+    scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes, own_losses)
     samples = per_sample(scored, "sample_no", "label", "predicted", "loss")
     figures = evaluation.batched_metrics(samples, EPOCH, ["sample_no", "row_id"], batch, classes)
     named = evaluation.with_loss_name(figures, runs)
@@ -39,7 +48,12 @@ def epoch_metrics(
 
 
 def validate_epochs(
-    valid_logits: DataFrame, runs: DataFrame, results: Results, batch: int = VALID_BATCH, classes: int = CLASSES
+    valid_logits: DataFrame,
+    runs: DataFrame,
+    results: Results,
+    batch: int = VALID_BATCH,
+    classes: int = CLASSES,
+    own_losses: Sequence[Loss] = (),
 ) -> DataFrame:
     """Store ``epoch_metrics``, and the rows with bad logits, a bad label or an unknown run as ``quarantine``."""
 
@@ -49,11 +63,16 @@ def validate_epochs(
         results.report("quarantine", unusable.select(*VALIDATED_SAMPLE, "label", "logits", "reason"))
 
     def figures():
-        return results.replace("epoch_metrics", epoch_metrics(valid_logits, runs, batch, classes))
+        return results.replace("epoch_metrics", epoch_metrics(valid_logits, runs, batch, classes, own_losses))
 
     return together(results.spark, figures, quarantine)[0]
 
 
+def evaluate_classes(predictions: DataFrame, results: Results, within: Sequence[str] = EPOCH) -> DataFrame:
+    """Store accuracy and macro-F1 per group of rows of ``label`` and ``predicted``, for any number of classes."""
+    return results.report("class_metrics", class_metrics(predictions, within))
+
+
 def sample_losses(valid_logits: DataFrame, runs: DataFrame, results: Results, classes: int = CLASSES) -> DataFrame:
     """Each sample's loss as its run measured it. Stores the runs that name no known loss as ``unknown_losses``."""
     results.replace("unknown_losses", with_unknown_loss(runs))
