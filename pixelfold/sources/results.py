@@ -10,11 +10,11 @@ import json
 import math
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from pixelfold.operators.rows import latest
 from pixelfold.runtime import cores, scratch_folder
@@ -30,9 +30,9 @@ SINK_LOG = "_spark_metadata"
 # The newest writes of a keyed table are merged once a reader would have to go through more than this many.
 MAX_UNMERGED_WRITES = 16
 
-# The groups of a keyed table are hashed to this many buckets. Each file of a write holds a range of them.
-BUCKETS = 2**20
-RANGES_FILE = "_buckets.json"
+# Each file of a keyed table's write holds a range of places, which are matched to a load's in at most 2**20 cells.
+RANGES_FILE = "_places.json"
+CELL_BITS = 20
 
 
 def write_number(path: str) -> int:
@@ -87,6 +87,13 @@ class StoredTable:
         writer.options(**MARK_SUCCESS).save(path)
         return path
 
+    def save_with(self, write: Callable[[str], object]) -> str:
+        """Like ``save``, for anything that can write itself to a new folder, such as a model of Spark ML."""
+        name = self.next_write()
+        write(f"{self.folder.path}/{name}")
+        self.folder.write_text(f"{name}/_SUCCESS", "")
+        return f"{self.folder.path}/{name}"
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.schema = rows.schema
@@ -111,8 +118,9 @@ class KeyedTable:
     Neither the order of upserts nor repeating one changes what is read. Writes are merged only with newer ones that
     match them in size, so a row is rewritten about once for each doubling of the table.
 
-    With a ``group``, some of the key columns, each write is sorted by the groups' hash buckets, and a few groups can
-    be read without touching the files of the others.
+    With a ``group``, some of the key columns, each write is sorted by the groups' places, and some groups can be
+    read without touching the files of the others. A group that is one integer is its own place, so new, higher ones
+    touch no old file at all. Any other group's place is its hash.
     """
 
     def __init__(self, stored: StoredTable, key: Sequence[str], precedence: Sequence[str], group: Sequence[str] = ()):
@@ -121,23 +129,34 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.precedence)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.group), F.lit(BUCKETS))
+    def _place(self, rows: DataFrame) -> Column:
+        is_serial = len(self.group) == 1 and isinstance(rows.schema[self.group[0]].dataType, IntegralType)
+        return F.coalesce(F.col(self.group[0]).cast("bigint"), F.lit(0)) if is_serial else F.xxhash64(*self.group)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(self._bucket(), *self.key) if self.group else rows.sortWithinPartitions(*self.key)
+        return rows.orderBy(self._place(rows), *self.key) if self.group else rows.sortWithinPartitions(*self.key)
 
-    def _bucket_ranges(self, path: str) -> list[tuple[str, int, int]]:
-        """Each file of a write with its lowest and highest bucket. They are worked out once and kept beside it."""
+    def _place_ranges(self, path: str) -> list[tuple[str, int, int]]:
+        """Each file of a write with its lowest and highest place. They are worked out once and kept beside it."""
         folder, write = self.stored.folder, path.rpartition("/")[2]
         if (ranges := folder.read_json(f"{write}/{RANGES_FILE}")) is None:
-            ranges = [(name, 0, BUCKETS) for name in folder.names(write) if name.endswith(".parquet")]
-            if len(ranges) > 1:
-                by_file = self.stored.load([path]).groupBy("_metadata.file_name")
-                ranges = by_file.agg(F.min(self._bucket()), F.max(self._bucket())).collect()
+            rows = self.stored.load([path])
+            by_file = rows.groupBy("_metadata.file_name")
+            ranges = by_file.agg(F.min(self._place(rows)), F.max(self._place(rows))).collect()
             folder.write_text(f"{write}/{RANGES_FILE}", json.dumps(ranges))
         return [(f"{path}/{name}", low, high) for name, low, high in ranges]
 
+    def _files_near(self, changes: DataFrame, paths: Sequence[str]) -> list[str]:
+        """The files whose range holds a place of the changes."""
+        if not (ranges := [entry for path in paths for entry in self._place_ranges(path)]):
+            return []
+        first, last = min(low for _, low, _ in ranges), max(high for *_, high in ranges)
+        place, shift = self._place(changes), max(0, (last - first).bit_length() - CELL_BITS)
+        touched = changes.where(place.between(first, last)).select(F.shiftright(place, shift)).distinct()
+        cells = sorted(touched.toArrow().column(0).to_pylist())
+        spans = ((file, low >> shift, high >> shift) for file, low, high in ranges)
+        return [file for file, low, high in spans if bisect_left(cells, low) < bisect_right(cells, high)]
+
     def exists(self) -> bool:
         return self.stored.exists()
 
@@ -147,11 +166,9 @@ class KeyedTable:
         return self._winners(rows) if len(paths) > 1 else rows
 
     def read_groups(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the groups that occur in ``changes``, from only the files that hold their buckets."""
+        """The current rows of the groups that occur in ``changes``, from only the files that hold their places."""
         groups, paths = changes.select(self.group).distinct(), self.stored.paths()
-        buckets = sorted(changes.select(self._bucket()).distinct().toArrow().column(0).to_pylist())
-        ranges = [entry for path in paths for entry in self._bucket_ranges(path)]
-        files = [file for file, low, high in ranges if bisect_left(buckets, low) < bisect_right(buckets, high)]
+        files = self._files_near(changes, paths)
         nearby = self.stored.load(files) if files else self.stored.load(paths).limit(0)
         return self._winners(nearby.join(groups, self.group, "left_semi"))
 

@@ -4,12 +4,13 @@ All state lives in those tables, so a stream has no state store, and its partiti
 one start to the next. A micro-batch that is replayed after a stop writes the same rows again, which changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.runtime import local_frame, materialise
+from pixelfold.runtime import local_frame, temporary
 from pixelfold.sources.results import KeyedTable, Results
 from pixelfold.streaming import runner
 
@@ -23,7 +24,7 @@ def keep_summary(
     results: Results,
     name: str,
     every: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> DataFrame:
     """Keep one summary row per group of ``details``, and return the summaries.
 
@@ -34,13 +35,15 @@ def keep_summary(
 
     def refresh(batch: DataFrame, number: int) -> None:
         has_history = details.exists()
-        changes = details.upsert(prepare(batch))
+        with prepare(batch) as prepared:
+            changes = details.upsert(prepared)
         touched = details.read_groups(changes) if has_history else changes
         table.upsert(summarise(touched).selectExpr("*", f"{number}L AS {MICRO_BATCH}"))
 
     runner.run(rows.writeStream.foreachBatch(refresh), results, every)
     if not table.exists():
-        return summarise(prepare(local_frame(results.spark, [], rows.schema)))
+        with prepare(local_frame(results.spark, [], rows.schema)) as nothing:
+            return summarise(local_frame(results.spark, [], nothing.schema))
     return table.read().drop(MICRO_BATCH)
 
 
@@ -63,19 +66,20 @@ def keep_sums(
     key, serial = [*group, *identity[:-1], "word"], identity[-1]
     details = results.keyed_table(f"{name}_sums", key, ["counted"], group)
 
-    def add_unseen(batch: DataFrame) -> DataFrame:
+    @contextmanager
+    def add_unseen(batch: DataFrame) -> Iterator[DataFrame]:
         placed = batch.distinct().selectExpr("*", f"shiftright({serial}, 6) AS word")
         arrived = placed.selectExpr("*", f"shiftleft(1L, int({serial} & 63)) AS seen")
-        mask = F.expr("bit_or(seen) AS seen")
-        if details.exists():
-            arrived = materialise(arrived)
+        mask, counted = F.expr("bit_or(seen) AS seen"), "bit_count(seen) AS counted"
+        if not details.exists():
+            yield arrived.groupBy(key).agg(mask, *sums).selectExpr("*", counted)
+            return
+        with temporary(arrived) as arrived:
             stored = details.read_groups(arrived).join(arrived.select(key).distinct(), key, "left_semi")
             compared = arrived.join(stored.selectExpr(*key, "seen AS before"), key, "left")
             added = compared.where("seen & ifnull(before, 0) = 0").groupBy(key).agg(mask, *sums)
             words = added.unionByName(stored.drop("counted")).groupBy(key).agg(mask, *pooled)
-        else:
-            words = arrived.groupBy(key).agg(mask, *sums)
-        return words.selectExpr("*", "bit_count(seen) AS counted")
+            yield words.selectExpr("*", counted)
 
     def summarise(words: DataFrame) -> DataFrame:
         return words.groupBy(*group).agg(*pooled).select(*group, *figures)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pixelfold import runtime
 from pixelfold.queries import streams
 from pixelfold.runtime import session_setting
 from pixelfold.sources.results import KeyedTable
@@ -91,6 +92,15 @@ def test_each_arriving_file_is_stored_once(spark, odd_dir, tmp_path, results):
     assert_same_rows(rows_of(results.read("scores")), expected)
 
 
+def test_a_micro_batch_frees_its_scratch_table(spark, tmp_path, results, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda spark: tmp_path / "scratch")
+    steps = odd_tables.build()["batch_losses"]
+    for arrivals in (steps[::2], steps[1::2]):
+        deliver(tmp_path / "data", "batch_losses", arrivals)
+        streams.stream_train_loss(spark, str(tmp_path / "data"), results.path)
+    assert list((tmp_path / "scratch").iterdir()) == []
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_train_loss(spark, odd_dir)
