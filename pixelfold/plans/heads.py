@@ -1,16 +1,22 @@
 """Jobs that train linear heads on the pooled features of a frozen backbone."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from statistics import fmean
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.defaults import CLASSES, FEATURES, FOLDS
 from pixelfold.functions.vectors import is_class, total, vector_of
 from pixelfold.kernels.network import Network
+from pixelfold.ml import LinearHead, LinearHeadModel, MacroF1Evaluator
 from pixelfold.operators.features import labelled_features, mean_pooled, with_head_logits
+from pixelfold.operators.folds import stratify
 from pixelfold.operators.predictions import with_class_names, with_predicted
 from pixelfold.runtime import cached, local_frame, materialise, spread, together
 from pixelfold.sources.results import Results, class_name_csv
@@ -19,11 +25,17 @@ from pixelfold.training import trainer
 from pixelfold.training.config import TrainConfig
 from pixelfold.training.journal import Journal
 from pixelfold.training.samples import deal_folds
+from pixelfold.training.shards import in_stretches
 from pixelfold.training.trainer import Run
 
 SEARCH_SCHEMA = (
     "switch_epoch INT, fold INT, epoch INT, loss_name STRING, macro_f1 DOUBLE, mean_best_f1 DOUBLE, chosen BOOLEAN"
 )
+CANDIDATES_SCHEMA = "candidate INT, settings STRING, macro_f1 DOUBLE, chosen BOOLEAN"
+TUNED_SCHEMA = (
+    "image_id STRING, candidate_f1 ARRAY<DOUBLE>, smoothing DOUBLE, weight_decay DOUBLE, probs ARRAY<DOUBLE>,"
+    " predicted INT"
+)
 
 
 def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
@@ -33,7 +45,8 @@ def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
 def _fold_samples(
     manifest: DataFrame, pooled: DataFrame, config: TrainConfig, shuffled: bool = True
 ) -> AbstractContextManager[DataFrame]:
-    return cached(spread(deal_folds(labelled_features(manifest, pooled, config.classes), config, shuffled), "row_id"))
+    samples = deal_folds(labelled_features(manifest, pooled, config.classes), config, shuffled)
+    return nullcontext(in_stretches(samples)) if config.shard_batches else cached(spread(samples, "row_id"))
 
 
 def _fold_runs(config: TrainConfig) -> list[Run]:
@@ -130,6 +143,57 @@ def search_switch_epoch(
     return local_frame(results.spark, rows, SEARCH_SCHEMA)
 
 
+def tune_and_refit(
+    manifest: DataFrame,
+    feature_maps: DataFrame,
+    results: Results,
+    candidates: Sequence[Mapping[str, object]],
+    classes: int = CLASSES,
+    channels: int = FEATURES,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Choose among settings of a ``LinearHead`` with Spark's ``CrossValidator``, refit the best and score every map.
+
+    A candidate scores the mean of its folds' held-out macro-F1, and the first wins a tie. The folds are stratified in
+    manifest order. With fewer samples than folds each is a fold, and a single one lets every candidate score 0.
+
+    Stores each one's figure in ``candidates``, the refitted ``model``, and the ``scores`` that it gives once it has
+    been loaded again. Without samples there are none.
+    """
+    spark, head = results.spark, LinearHead(classes=classes)
+    if not candidates or not all(head.hasParam(name) for candidate in candidates for name in candidate):
+        raise ValueError(f"candidates must set some of {[param.name for param in head.params]}")
+    grid = [{head.getParam(name): value for name, value in candidate.items()} for candidate in candidates]
+    pooled = materialise(mean_pooled(feature_maps, channels).select("image_id", "features"))
+    samples, quotas = stratify(labelled_features(manifest, pooled, classes), ["row_id"], folds)
+    if not (count := sum(map(sum, quotas.values()))):
+        return results.replace("scores", local_frame(spark, [], TUNED_SCHEMA))
+    if count == 1:
+        best, figures = head.fit(samples, grid[0]), [0.0] * len(grid)
+    else:
+        search = CrossValidator(estimator=head, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold")
+        tuned = search.setNumFolds(min(folds, count)).setParallelism(len(grid)).fit(materialise(samples))
+        best, figures = tuned.bestModel, list(map(float, tuned.avgMetrics))
+
+    winner = figures.index(max(figures))
+    report = [(place, json.dumps(own), figures[place], place == winner) for place, own in enumerate(candidates)]
+    saved, _ = together(
+        spark,
+        lambda: results.table("model").save_with(best.save),
+        lambda: results.report("candidates", local_frame(spark, report, CANDIDATES_SCHEMA)),
+    )
+    model = LinearHeadModel.load(saved)
+    scores = model.transform(pooled).select(
+        "image_id",
+        F.lit(figures).alias("candidate_f1"),
+        F.lit(model.getOrDefault(model.smoothing)).alias("smoothing"),
+        F.lit(model.getOrDefault(model.weightDecay)).alias("weight_decay"),
+        vector_to_array("probability").alias("probs"),
+        F.col("prediction").cast("int").alias("predicted"),
+    )
+    return results.replace("scores", scores)
+
+
 def train_and_predict(
     manifest: DataFrame,
     feature_maps: DataFrame,
