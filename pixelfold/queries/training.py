@@ -1,10 +1,13 @@
 """Cross-validated training of picture networks and of linear heads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pixelfold.defaults import TRAIN_BATCH
+from pixelfold.functions.augment import Recipe
 from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.functions.losses import named_loss
 from pixelfold.functions.vectors import argmax, is_class, log_softmax, softmax
@@ -17,6 +20,7 @@ from pixelfold.sources.weights import load_backbones, load_networks
 from pixelfold.training.config import TrainConfig
 
 ONE_LOSS = {"second_loss": None, "switch_epoch": None}
+MOMENTUM_DESCENT = {"optimizer": "SGD", "scheduler": "CosWarm", "lr": 3e-4, "decay_biases": True}
 HEAD = TrainConfig(model="head")
 CONVERGED_HEAD = replace(HEAD, epochs=500, tolerance=1e-7, **ONE_LOSS)
 
@@ -24,6 +28,11 @@ CONVERGED_HEAD = replace(HEAD, epochs=500, tolerance=1e-7, **ONE_LOSS)
 MEMBER_SMOOTHING = (0.4, 0.1, 0.12)
 SWITCH_CANDIDATES = (2, 5, 8)
 
+# The pairs of smoothing and weight decay that are tried for a head.
+HEAD_CANDIDATES = ((0.1, 1e-4), (0.1, 1e-2), (0.4, 1e-4), (0.4, 1e-2))
+
+SHARD_BATCHES = 20
+
 
 def _on_images(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "train_manifest", "image_files")
@@ -84,7 +93,7 @@ def finetune_pretrained_backbones(
     manifest = photos.selectExpr("photo_id AS row_id", "string(photo_id) AS image_id", "label")
     labelled = photos.where(is_class("label")).selectExpr("concat('/', photo_id) AS file_path", "content")
     held_out = networks.fine_tune_backbones(manifest, with_jpegs(labelled), members, Results(spark, output_dir), "/")
-    return held_out.withColumnRenamed("row_id", "photo_id")
+    return held_out.withColumnRenamed("row_id", "photo_id").drop("seq")
 
 
 def finetune_saved_networks(
@@ -96,6 +105,32 @@ def finetune_saved_networks(
     return history.drop("attempt", "elapsed_s")
 
 
+def train_by_model_averaging(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "alder_net",
+    backbone: str | None = None,
+    batch_size: int = TRAIN_BATCH,
+    shard_batches: int = SHARD_BATCHES,
+    augmentation: str | Recipe = "none",
+    options: Mapping | None = None,
+) -> DataFrame:
+    """Cross-validate with a step for every batch, averaging the models of separate shards after each epoch.
+
+    Each fold starts from its saved network of the ``model``, or else from a pretrained ``backbone`` with a new head.
+    """
+    shards = {"batch_size": batch_size, "shard_batches": shard_batches, "augmentation": augmentation}
+    config = TrainConfig.from_options(MOMENTUM_DESCENT | shards | dict(options or {}))
+    if backbone is None:
+        starts = load_networks(read_table(spark, data_dir, "model_weights").where(F.col("model") == model))
+    else:
+        found = load_backbones(read_table(spark, data_dir, "pretrained_backbones").where(F.col("model") == backbone))
+        starts = [network for pretrained, _ in found for network in networks.with_new_heads(pretrained, config)]
+    tables, results = _on_images(spark, data_dir), Results(spark, output_dir)
+    return networks.cross_validate_saved(*tables, starts, results, TRAIN_ROOT, config).drop("model", "start_logits")
+
+
 def train_and_record_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the planned ensemble runs, storing outputs and logs that the validation and log reports can read."""
     planned, starts = read_table(spark, data_dir, "train_runs").where("in_ensemble"), _saved_networks(spark, data_dir)
@@ -113,8 +148,7 @@ def train_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str
 
 def head_momentum_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A head's weights after each of ten whole-data momentum steps, switching to label smoothing midway."""
-    config = replace(HEAD, optimizer="SGD", scheduler="CosWarm", lr=3e-4, decay_biases=True)
-    return heads.trace_descent(*_on_features(spark, data_dir, output_dir), config)
+    return heads.trace_descent(*_on_features(spark, data_dir, output_dir), replace(HEAD, **MOMENTUM_DESCENT))
 
 
 def head_cross_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,6 +177,17 @@ def search_loss_switch_epoch(spark: SparkSession, data_dir: str, output_dir: str
     return heads.search_switch_epoch(*_on_features(spark, data_dir, output_dir), HEAD, SWITCH_CANDIDATES)
 
 
+def tune_and_refit_head(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[Sequence[float]] = HEAD_CANDIDATES,
+) -> DataFrame:
+    """Choose a head's smoothing and weight decay by cross-validated macro-F1, refit it and score every image."""
+    settings = [{"smoothing": smoothing, "weightDecay": decay} for smoothing, decay in candidates]
+    return heads.tune_and_refit(*_on_features(spark, data_dir, output_dir), settings)
+
+
 def train_and_predict_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three label-smoothing members trained over five folds, averaged to name the class of every image."""
     members = [replace(HEAD, model=f"head_{s}", first_loss="Label", smoothing=s, **ONE_LOSS) for s in MEMBER_SMOOTHING]

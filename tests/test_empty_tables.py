@@ -12,13 +12,14 @@ ROWS_WITHOUT_DATA = {
     "register_runs": 9,
     "train_resume_after_stop": 50,
     "search_loss_switch_epoch": 150,
-    "finetune_saved_networks": 50,
+    "finetune_saved_networks": 80,
 }
 
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    tables = {name: rows if name in FIXED_TABLES else [] for name, rows in odd_tables.build().items()}
+    filled = odd_tables.with_five_folds(odd_tables.build())
+    tables = {name: rows if name in FIXED_TABLES else [] for name, rows in filled.items()}
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
