@@ -1,13 +1,11 @@
 """Positions, cut-offs and running maxima, without ever sorting a whole group in one task."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pixelfold.defaults import SEED
 from pixelfold.functions.vectors import total, vector_of
@@ -58,20 +56,12 @@ def _shifts(spans: DataFrame, within: Sequence[str]) -> DataFrame:
 def count_earlier(rows: DataFrame, order: Sequence[str | Column], column: str, values: int) -> DataFrame:
     """Add ``seq`` from 0, and ``earlier``: how many preceding rows have each value of a column, 0 to ``values`` - 1.
 
-    Like ``number_rows`` this takes one range sort, and it yields a row's place in any union of the groups.
+    Like ``number_rows`` this counts inside even ranges of the order. It yields a row's place in any union of groups.
     """
-    counted = StructType([*rows.schema, StructField("_inside", ArrayType(LongType()))])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = np.zeros(values, np.int64)
-        for batch in batches:
-            own = batch[column].to_numpy(zero_copy_only=False)[:, None] == np.arange(values)
-            offsets = np.arange(0, own.size + 1, values, dtype=np.int32)
-            inside = pa.ListArray.from_arrays(offsets, (so_far + own.cumsum(axis=0) - own).ravel())
-            so_far += own.sum(axis=0)
-            yield batch.append_column("_inside", inside)
-
-    placed = materialise(rows.orderBy(*order).mapInArrow(count, counted).withColumn("_part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.array(*(F.count_if(F.col(column) == value).over(before) for value in range(values)))
+    placed = materialise(ranged.withColumn("_inside", inside))
     sizes = placed.groupBy("_part").agg(*(F.count_if(F.col(column) == value) for value in range(values)))
     so_far, shifts = np.zeros(values, np.int64), []
     for part, *found in sorted(sizes.collect()):

@@ -87,6 +87,13 @@ def test_with_a_bucketed_table_only_the_samples_move_when_the_crop_comes_first(s
     assert sorted(results.read("batches").collect()) == sorted(job(manifest, files).collect())
 
 
+@pytest.mark.parametrize("name", ["prepare_training_manifest", "cv_split_batches"])
+def test_folds_and_splits_start_no_python_worker(spark, tiny_dir, queries_of_job, name):
+    store, numbers = queries_of_job(lambda: QUERIES[name](spark, tiny_dir).collect())
+    plans = "".join(store.execution(number).get().physicalPlanDescription() for number in numbers)
+    assert "Window" in plans and not re.search("InArrow|EvalPython", plans)
+
+
 @pytest.mark.parametrize(
     "name", ["phase_loss", "tempered_log_exp", "tempered_softmax_converged", "bi_tempered_soft_targets", "escort_probs"]
 )
