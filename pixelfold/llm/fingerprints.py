@@ -18,7 +18,7 @@ from pixelfold.defaults import SEED
 from pixelfold.llm.batches import SLICE_BYTES, map_slices, settle, whole_text
 from pixelfold.llm.keysets import Contains, KeySet
 from pixelfold.llm.lists import Lists
-from pixelfold.llm.words import ALPHANUMERIC, hash_rows, split_words
+from pixelfold.llm.words import ALPHANUMERIC, folded, hash_rows, split_words
 
 # What a fingerprint holds for a subset that has none of the text's terms.
 NO_TERMS = "0" * 16
@@ -26,7 +26,7 @@ NO_TERMS = "0" * 16
 
 def _terms(texts: pa.Array) -> Lists:
     """The sorted distinct hashes of each text's lower-cased runs of letters and digits."""
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC).hashes().distinct()
+    return split_words(folded(texts), ALPHANUMERIC).hashes().distinct()
 
 
 def build_lexicon(
@@ -56,15 +56,14 @@ def with_fingerprints(
     *,
     subsets: int = 32,
     sparsest: float = 1 / 1024,
-    min_terms: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``fingerprint`` for ``text``, or for each text column in ``columns`` the column that it is mapped to.
 
     A fingerprint is ``subsets`` hashes of 16 hex digits, joined by hyphens. The first is of the whole lexicon, the
-    last of the share ``sparsest`` of it. A text with fewer than ``min_terms`` lexicon terms is described by all its
-    terms, so that unrelated short texts do not collide. Null and termless texts share one fingerprint. Every row is
-    kept, and equal texts have equal fingerprints.
+    last of the share ``sparsest`` of it. Beside each fingerprint, a column with the suffix ``_terms`` counts the text's
+    lexicon terms. With only a few, unrelated texts can agree, and all with none, such as null and empty ones, share
+    one fingerprint. Every row is kept, equal texts have equal fingerprints, and no rows give no rows.
     """
     columns = columns or {"text": "fingerprint"}
     if subsets < 1 or not 0 < sparsest <= 1:
@@ -74,20 +73,19 @@ def with_fingerprints(
 
     def fingerprint(in_lexicon: Contains, texts):
         terms = _terms(texts)
-        telling = in_lexicon(terms.values)
-        terms = terms.keep(telling | np.repeat(terms.sums(telling) < min_terms, terms.sizes))
+        terms = terms.keep(in_lexicon(terms.values))
         hashes = np.zeros((len(texts), subsets), ">u8")
         for place, (multiplier, limit) in enumerate(zip(multipliers, limits, strict=True)):
             drawn = terms.keep(terms.values * multiplier <= limit)
             hashes[:, place] = np.where(drawn.sizes > 0, hash_rows(drawn), 0)
-        return [row.tobytes().hex("-", 8) for row in hashes]
+        return [row.tobytes().hex("-", 8) for row in hashes], terms.sizes
 
     return lexicon.apply(
         docs,
         [whole_text(name).alias(f"text_{place}") for place, name in enumerate(columns)],
         lambda *texts: _terms(pc.binary_join_element_wise(*texts, pa.scalar(" ", texts[0].type))),
-        lambda in_lexicon, *texts: [fingerprint(in_lexicon, own) for own in texts],
-        ", ".join(f"`{name}` STRING" for name in columns.values()),
+        lambda in_lexicon, *texts: [column for own in texts for column in fingerprint(in_lexicon, own)],
+        ", ".join(f"`{name}` STRING, `{name}_terms` BIGINT" for name in columns.values()),
     )
 
 

@@ -34,6 +34,11 @@ def in_class(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """In lower case, and with a space for every character beyond ASCII that is no letter, mark or digit."""
+    return pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "))
+
+
 def code_points(texts: Lists) -> np.ndarray:
     """The length in characters of each row of UTF-8 bytes."""
     return texts.sizes - texts.sums(texts.values & 0xC0 == 0x80)

@@ -5,10 +5,13 @@ import re
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixelfold.llm.fingerprints import NO_TERMS, build_lexicon, likeness, with_fingerprints
+from pixelfold.llm.lists import Lists
+from pixelfold.llm.words import hash_rows
 from pixelfold.runtime import local_frame
 from tests.llm.corpus import CLASHING, documents, odd_documents, odd_rows, prose
 
@@ -17,6 +20,10 @@ def fingerprints(docs, lexicon):
     return {row.text: row.fingerprint for row in with_fingerprints(docs, lexicon).collect()}
 
 
+def hashed(content):
+    return int(hash_rows(Lists.of([content], np.uint8))[0])
+
+
 def test_the_lexicon_is_the_band_of_document_frequencies(spark):
     texts = [prose(seed, 150) for seed in range(40)]
     counts = Counter(term for text in texts for term in set(re.findall(r"\w+", text)))
@@ -32,7 +39,22 @@ def test_only_the_set_of_lexicon_terms_counts(spark):
     found = fingerprints(docs, build_lexicon(docs))
     assert len({found[text] for text in same}) == 1
     assert found[other][:16] != found[same[0]][:16]
-    assert len(set(found.values())) == 62
+    assert {found[f"the filler{place}"] for place in range(60)} == {"-".join([NO_TERMS] * 32)}
+
+
+def test_every_fingerprint_is_rebuilt_from_the_terms_inside_the_band(spark):
+    texts = [prose(seed, seed**2 // 8).replace(" ", "”—\xa0“", seed % 3) for seed in range(60)]
+    terms = [set(re.findall("[a-z]+", text)) for text in texts]
+    counts, low, high = Counter(term for own in terms for term in own), math.log(4.1), math.log(25)
+    docs = documents(spark, texts)
+    rows = sorted(with_fingerprints(docs, build_lexicon(docs, low, high), subsets=3, sparsest=1 / 4).collect())
+    draws = [(int(multiplier) | 1, 2**64 >> step) for step, multiplier in enumerate(np.random.PCG64(42).random_raw(3))]
+    for row, own in zip(rows, terms, strict=True):
+        banded = sorted(hashed(term.encode()) for term in own if low <= math.log(60 / counts[term]) <= high)
+        subsets = ([term for term in banded if term * multiplier % 2**64 < limit] for multiplier, limit in draws)
+        hashes = (hashed(np.array(subset, "<u8").tobytes()) if subset else 0 for subset in subsets)
+        assert (row.fingerprint, row.fingerprint_terms) == ("-".join(f"{one:016x}" for one in hashes), len(banded))
+    assert {0, 1, 4} < {row.fingerprint_terms for row in rows}
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark):
