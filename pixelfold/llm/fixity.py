@@ -2,16 +2,18 @@
 
 Each copy of the archive is read once, where it lies, into a stored tree:
 
-    level 0    a record's stored bytes, at its offset
+    level 0    a record's stored bytes, at its offset; in a file that is no WARC, any 64 kB
     level 1-3  the records that start in an offset range of 64 kB, 2 MB and 64 MB
     level 4    a file
     level 5    one of 4,096 groups of files
     level 6    the root
 
 Ranges are fixed by offset, not by counting records, so damage to one record changes only the nodes above it. An audit
-reads trees alone: two rows if the copies agree, and otherwise only the children of the nodes that differ.
+reads trees alone: two rows if the copies agree. The nodes are stored by level and group of files, so below the root it
+opens only the groups that differ, and there compares only the children of the nodes that differ.
 """
 
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import batched, groupby
@@ -20,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm.batches import map_partitions
-from pixelfold.llm.warc import BLOCK_BYTES, BlockwiseFile, Content, scan_records
+from pixelfold.llm.warc import BLOCK_BYTES, BlockwiseFile, Content, Span, scan_records
 from pixelfold.operators.joins import broadcast_if_small
 from pixelfold.runtime import local_frame, materialise
-from pixelfold.sources.files import Folder, open_folder, plain_folder
+from pixelfold.sources.files import open_folder, plain_folder
+from pixelfold.sources.folders import list_files, reading_tasks
 
 # The offset bits that the nodes of levels 1 to 4 leave open.
 RANGE_BITS = (16, 21, 26, 63)
@@ -31,8 +34,10 @@ FILE_LEVEL = len(RANGE_BITS)
 ROOT_LEVEL = FILE_LEVEL + 2
 FILE_GROUPS = 4096
 
-# The largest file that a task is handed whole, and the most nodes that it holds before passing them on.
-WHOLE_FILE_BYTES = 2**27
+# The files that are cut into records. Their name decides, because damage could change what their first bytes say.
+WARC_NAME = re.compile(r"\.(warc|wat|wet)(\.gz)?(\.open)?$", re.IGNORECASE)
+
+# The most nodes that a task holds before passing them on.
 BATCH_NODES = 10_000
 
 # A node is known by its level, file and position: an offset, or above the files, where ``file`` is empty, a group.
@@ -56,10 +61,17 @@ def _digest(content: Content, start: int, end: int) -> bytes:
     return running.digest()
 
 
+def _leaves(name: str, content: Content) -> Iterator[Span]:
+    if len(content) and (is_warc := WARC_NAME.search(name)):
+        return scan_records(content, compressed=bool(is_warc[2]))
+    step = 2 ** RANGE_BITS[0]
+    return (Span(offset, min(step, len(content) - offset), True) for offset in range(0, len(content) or 1, step))
+
+
 def _file_nodes(name: str, content: Content) -> Iterator[tuple]:
     """The nodes of one file. A parent hashes the positions and digests of its children, in order."""
     below = []
-    for offset, length, *about in scan_records(content, name.endswith(".gz")):
+    for offset, length, *about in _leaves(name, content):
         below.append((offset, _digest(content, offset, offset + length)))
         yield 0, name, *below[-1], length, *about
     for level, bits in enumerate(RANGE_BITS, 1):
@@ -71,11 +83,15 @@ def _file_nodes(name: str, content: Content) -> Iterator[tuple]:
         yield from ((level, name, *node, None, None, None, None) for node in below)
 
 
+def _group(file: str) -> Column:
+    return F.pmod(F.xxhash64(file), F.lit(FILE_GROUPS))
+
+
 def _parent(level: int) -> list[Column]:
     """The file and position of the parent of a node of this level."""
     if level < FILE_LEVEL:
         return [F.col("file"), F.shiftleft(F.shiftright("position", RANGE_BITS[level]), RANGE_BITS[level])]
-    return [F.lit(""), F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS if level == FILE_LEVEL else 1))]
+    return [F.lit(""), _group("file") if level == FILE_LEVEL else F.lit(0).cast("bigint")]
 
 
 def _level_above(children: DataFrame, level: int) -> DataFrame:
@@ -85,55 +101,43 @@ def _level_above(children: DataFrame, level: int) -> DataFrame:
     )
     listing = F.array_join(F.sort_array(F.collect_list("entry")), "\n")
     parents = entries.groupBy("position").agg(F.unhex(F.sha2(listing, 256)).alias("digest"))
-    return parents.withColumns({"file": file, "level": F.lit(level + 1)})
-
-
-def _archive_nodes(spark: SparkSession, archive: str, whole_file_bytes: int) -> DataFrame:
-    """The nodes of every file, up to its own."""
-    reader = spark.read.format("binaryFile").options(**UNCHECKED_READS)
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}").load(archive)
-    prefix, folder = len(Folder(spark, archive).qualified()) + 1, plain_folder(spark, archive)
+    return parents.withColumns({"file": file, "level": F.lit(level + 1), "file_group": F.lit(0)})
 
-    def columns(name, content):
-        return (list(zip(*nodes, strict=True)) for nodes in batched(_file_nodes(name, content), BATCH_NODES))
 
-    def hash_whole(batches):
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                yield from columns(path[prefix:], memoryview(content.as_buffer()).cast("B"))
+def _archive_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of every file, up to its own. A task gets the files of neighbouring groups."""
 
-    def hash_blockwise(batches):
-        for name in (path[prefix:] for batch in batches for path in batch["path"].to_pylist()):
-            system, root = open_folder(folder)
+    def hash_files(batches):
+        system, root = open_folder(folder)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
             with system.open_input_file(f"{root}/{name}") as file:
-                yield from columns(name, BlockwiseFile(file))
+                for nodes in batched(_file_nodes(name, BlockwiseFile(file)), BATCH_NODES):
+                    yield list(zip(*nodes, strict=True))
 
-    fits = F.col("length") <= whole_file_bytes
-    nodes = map_partitions(files.where(fits).select("path", "content"), hash_whole, NODES)
-    large = files.where(~fits).select("path")
-    # Counting opens no file, whereas a second scan would start a Python task and a writer for every partition.
-    return nodes.union(map_partitions(large, hash_blockwise, NODES)) if large.count() else nodes
+    listing = list_files(spark, folder)
+    dealt = listing.select("name").repartitionByRange(reading_tasks(listing), _group("name"), "name")
+    return map_partitions(dealt, hash_files, NODES).withColumn("file_group", _group("file"))
 
 
-def build_tree(spark: SparkSession, archive: str, tree: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Hash the ``.warc`` and ``.warc.gz`` files under ``archive`` into a tree, stored in the new folder ``tree``.
+def build_tree(spark: SparkSession, archive: str, tree: str) -> DataFrame:
+    """Hash all files under ``archive``, whatever their name or size, into a tree stored in the new folder ``tree``.
 
-    Files are known by their path inside the archive. Bytes that are no readable record are leaves too, so every byte
-    is covered. Empty files and names that start with ``_`` or ``.``, as unfinished writes do, count as absent, and an
-    empty archive has no nodes. No archive bytes are shuffled.
+    Files are known by their path inside the archive. Bytes that are no readable record are leaves too, and an empty
+    file is one leaf, so every byte and every name is covered. A file that cannot be opened stops the job. An empty
+    archive has no nodes.
 
-    Spark reads the files of up to ``whole_file_bytes``. A larger file, of any size, is fetched by its task block by
-    block through Arrow's file systems (local, HDFS, S3, GCS and Azure). The tree is the same either way.
+    Tasks list and read the files, block by block, through Arrow's file systems. No archive bytes are shuffled.
     """
-    _archive_nodes(spark, archive, whole_file_bytes).write.partitionBy("level").parquet(tree)
+    _archive_nodes(spark, plain_folder(spark, archive)).write.partitionBy("level", "file_group").parquet(tree)
     groups = _level_above(read_tree(spark, tree).where(F.col("level") == FILE_LEVEL), FILE_LEVEL)
-    groups.unionByName(_level_above(groups, FILE_LEVEL + 1)).write.partitionBy("level").parquet(tree, mode="append")
+    top = groups.unionByName(_level_above(groups, FILE_LEVEL + 1))
+    top.write.partitionBy("level", "file_group").parquet(tree, mode="append")
     return read_tree(spark, tree)
 
 
 def read_tree(spark: SparkSession, tree: str) -> DataFrame:
     """A stored tree, for example to hold an archive against its own earlier state."""
-    return spark.read.schema(NODES).parquet(tree)
+    return spark.read.schema(f"{NODES}, file_group BIGINT").parquet(tree)
 
 
 def _differing(primary: DataFrame, replica: DataFrame, level: int, parents: DataFrame | None) -> DataFrame:
@@ -167,6 +171,9 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
             parents = materialise(suspects)
         elif parents.isEmpty():
             return local_frame(primary.sparkSession, [], FINDINGS)
+        if level == FILE_LEVEL + 1:
+            in_doubt = F.col("file_group").isin([group for _, group in parents.collect()])
+            primary, replica = primary.where(in_doubt), replica.where(in_doubt)
     leaves = materialise(_differing(primary, replica, 0, parents))
 
     def offsets(side, name):

@@ -5,14 +5,16 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold.llm.batches import map_slices
-from pixelfold.sources.files import Folder
+from pixelfold.llm.batches import map_partitions, map_slices
+from pixelfold.sources.files import Folder, open_folder, plain_folder
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 WARC_MAGIC = b"WARC/1."
@@ -23,11 +25,10 @@ BLANK_LINE = b"\r\n\r\n"
 HEADER_BYTES = 2**16
 INFLATE_STEP = 2**13
 
-# A file that is too large to hold is fetched in blocks of this size.
+# A file is fetched and written in blocks of this size.
 BLOCK_BYTES = 2**23
 
 HEADER_FIELD = re.compile(rb"\r\n(warc-record-id|warc-target-uri|content-length):[ \t]*([^\r]*)", re.IGNORECASE)
-PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 
 
 def page_records(pages: DataFrame, fetched_at: Column, level: int = 1) -> DataFrame:
@@ -63,20 +64,25 @@ def page_records(pages: DataFrame, fetched_at: Column, level: int = 1) -> DataFr
 def write_archive(records: DataFrame, folder: str) -> None:
     """Write each partition's ``member`` bytes, in order, as one ``.warc.gz`` file of a new folder.
 
-    The files go through Spark's text writer, whose commit protocol makes lost tasks harmless. That writer must end
-    each row with a separator, for which the zero byte that ends a gzip member serves. The rare member of 16 MB or
-    more ends otherwise, and is followed by an empty member.
+    A task writes its file under its final name, so nothing is renamed or copied, and a task that runs again replaces
+    it. The archive is complete once it holds ``_SUCCESS``.
     """
-    member = F.col("member")
-    ending_in_zero = F.when(F.endswith(member, F.lit(b"\0")), member).otherwise(
-        F.concat(member, F.lit(gzip.compress(b"", mtime=0)))
-    )
-    rows = records.where(F.length(member) > 0).select(ending_in_zero.alias("member"))
-    rows = rows.select(F.substring(member, 1, F.length(member) - 1).cast("string"))
-    rows.write.text(folder, compression="none", lineSep="\0")
-    written = Folder(records.sparkSession, folder)
-    for part in filter(None, map(PART_FILE.fullmatch, written.names())):
-        written.rename(part[0], f"pages-{part[1]}-{part[2]}.warc.gz")
+    archive, target = Folder(records.sparkSession, folder), plain_folder(records.sparkSession, folder)
+    if archive.names():
+        raise FileExistsError(f"{folder} is not empty")
+
+    def write(batches):
+        members = (member for batch in batches for member in batch["member"].to_pylist() if member)
+        if first := next(members, None):
+            system, root = open_folder(target)
+            system.create_dir(root)
+            path = f"{root}/pages-{TaskContext.get().partitionId():06d}.warc.gz"
+            with system.open_output_stream(path, compression=None, buffer_size=BLOCK_BYTES) as file:
+                file.writelines(chain([first], members))
+            yield [[path]]
+
+    map_partitions(records.select("member"), write, "path STRING").count()
+    archive.write_text("_SUCCESS", "")
 
 
 class BlockwiseFile:

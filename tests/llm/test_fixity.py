@@ -5,6 +5,8 @@ import hashlib
 import re
 import shutil
 import tracemalloc
+from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import fixity, warc
 from pixelfold.llm.fixity import audit, build_tree, read_tree
-from pixelfold.runtime import local_frame, session_setting
+from pixelfold.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -123,7 +125,9 @@ def test_an_empty_archive(spark, tmp_path):
     empty = build_tree(spark, f"{tmp_path}/empty", f"{tmp_path}/empty-tree")
     assert audit(empty, empty).collect() == []
     one_record = tree_of(spark, tmp_path / "one", {"a.warc.gz": members(1)})
-    assert [row.status for row in audit(one_record, empty).collect()] == ["missing"]
+    assert [row.status for row in audit(one_record, tree_of(spark, tmp_path / "none", {})).collect()] == ["missing"]
+    with pytest.raises(FileExistsError):
+        warc.write_archive(warc.page_records(local_frame(spark, [], PAGES), F.lit(None)), f"{tmp_path}/one")
 
 
 @pytest.mark.parametrize("compressed", [True, False])
@@ -155,11 +159,37 @@ def test_a_large_file_is_hashed_in_the_memory_of_a_few_blocks(tmp_path, monkeypa
     assert last[6] == "<last>" and peak < 5 * block_bytes
 
 
-def test_files_beyond_the_limit_of_sparks_reader_give_the_same_tree(spark, tmp_path):
-    long = members(30)
-    files = {"a b/100%.warc.gz": [*long[:9], flipped(long[9], 700), *long[10:]], "short.warc": [record("p", "body")]}
-    whole = tree_of(spark, tmp_path / "archive", files)
-    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
-        blockwise = build_tree(spark, f"{tmp_path}/archive", f"{tmp_path}/blockwise", whole_file_bytes=1000)
-    order = "level", "file", "position"
-    assert blockwise.sort(*order).collect() == whole.sort(*order).collect()
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    """The findings are those of a flat comparison of every record or range."""
+    names = ["a.warc.gz", "_b.warc.gz", ".c.warc.gz", "_2024/a.warc.gz", "D.WARC.GZ", "e.warc.wet.gz", "é 1:%.warc.gz"]
+    primary = dict.fromkeys(names, members(7)) | {"index.cdx": [b"x" * 2**16] * 3 + [b"end"], "_EMPTY": [b""]}
+    replica, expected = {}, [("_EMPTY", 0, "missing")]
+    for place, (name, parts) in enumerate(list(primary.items())[:-1]):
+        replica[name] = [flipped(part, 900) if at == place % len(parts[1:]) else part for at, part in enumerate(parts)]
+        for offset, ours, theirs in zip(accumulate(map(len, parts), initial=0), parts, replica[name]):
+            expected += [(name, offset, "corrupt" if name in names else "altered")] * (ours != theirs)
+    rows = audit(tree_of(spark, tmp_path / "primary", primary), tree_of(spark, tmp_path / "replica", replica)).collect()
+    assert len(rows) == 9 and sorted(row[:3] for row in rows) == sorted(expected)
+
+
+def test_the_root_is_the_hash_of_hashes_that_the_levels_describe(spark, tmp_path):
+    files = {"a.warc.gz": members(40), "b.warc.gz": members(1)}
+    groups = dict(local_frame(spark, zip(files), "name STRING").selectExpr("*", "pmod(xxhash64(name), 4096)").collect())
+    entries = []
+    for name, parts in files.items():
+        nodes = dict(zip(accumulate(map(len, parts), initial=0), map(hashlib.sha256, parts)))
+        for width in (2**16, 2**21, 2**26, 2**63):
+            children, nodes = nodes, defaultdict(hashlib.sha256)
+            for offset, child in children.items():
+                nodes[offset - offset % width].update(offset.to_bytes(8) + child.digest())
+        group = hashlib.sha256(f"0 {nodes[0].hexdigest().upper()} {name}".encode())
+        entries.append(f"{groups[name]} {group.hexdigest().upper()} ")
+    (root,) = tree_of(spark, tmp_path / "archive", files).where(f"level = {fixity.ROOT_LEVEL}").collect()
+    assert root.digest == hashlib.sha256("\n".join(sorted(entries)).encode()).digest()
+
+
+def test_one_bad_record_reads_only_the_leaves_of_its_own_group_of_files(spark, tmp_path, rows_scanned):
+    files = {f"{at}.warc.gz": members(10) for at in range(12)}
+    primary = tree_of(spark, tmp_path / "primary", files)
+    replica = tree_of(spark, tmp_path / "replica", files | {"5.warc.gz": members(9) + [flipped(members(10)[9], 50)]})
+    assert max(rows_scanned(lambda: audit(primary, replica).collect(), "digest")) <= 12
