@@ -79,10 +79,6 @@ class Folder:
         starts = range(0, len(text), WRITE_CHARACTERS)
         self.write_bytes(name, (text[start : start + WRITE_CHARACTERS].encode() for start in starts))
 
-    def rename(self, name: str, new_name: str) -> None:
-        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
-
     def remove_file(self, name: str) -> None:
         self._system.delete(self._at(name), False)
 
