@@ -5,6 +5,8 @@ language. Expectation-maximisation estimates the document's proportions, and lan
 order of these proportions for as long as each one raises the likelihood by more than a penalty.
 """
 
+import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,7 +27,7 @@ from pixelfold.llm.batches import (
     with_fields,
 )
 from pixelfold.llm.lists import Lists, bounds_of, ranges
-from pixelfold.llm.words import ALPHABETIC, GOLDEN, LOW_BYTES, number_distinct, sliding, split_words
+from pixelfold.llm.words import ALPHABETIC, GOLDEN, LOW_BYTES, folded, number_distinct, sliding, split_words
 from pixelfold.runtime import collect_if_small
 
 UNDETERMINED = "und"
@@ -42,6 +44,14 @@ WORD_BYTES = 16
 # No word is more than e to this power likelier in one language than in another, so a stray name decides nothing.
 MAX_EVIDENCE = 8.0
 
+# A text of more bytes is reduced to its distinct words, so that memory follows its vocabulary, not its length.
+POOLED_BYTES = 2**16
+ONLY_WORDS = bytes(byte if inside else ord(" ") for byte, inside in enumerate(ALPHABETIC))
+WORD_END = re.compile(rb"[^a-z\x80-\xff]|\Z")
+
+# Expectation-maximisation ends for a text once a step gains less log-likelihood than this.
+TOLERANCE = 0.01
+
 PREDICTION = "lang_pred STRING, score DOUBLE, mixture ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
 
@@ -52,32 +62,68 @@ class LanguageModel(NamedTuple):
     log_probs: np.ndarray
 
 
-def _vocabulary(texts: pa.Array) -> tuple[Lists, Lists]:
-    """Each text's words as numbers, and the lower-cased spelling of each number between two spaces."""
-    words = split_words(pc.utf8_lower(texts), ALPHABETIC)
+def _pooled(text: pa.Scalar) -> Counter:
+    """The distinct words of a text and how often it has each."""
+    content, words, start = memoryview(text.as_buffer()).cast("B"), Counter(), 0
+    while start < len(content):
+        end = WORD_END.search(content, start + POOLED_BYTES).start()
+        words.update(bytes(content[start:end]).translate(ONLY_WORDS).split())
+        start = end
+    return words
+
+
+def _vocabulary(texts: pa.Array) -> tuple[Lists, np.ndarray, Lists]:
+    """Each text's words as numbers, what each counts for, and the folded spelling of each number between two spaces.
+
+    A long text names each of its words only once, which changes no sum over them.
+    """
+    texts = folded(texts)
+    pools = {row: _pooled(texts[row]) for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > POOLED_BYTES)}
+    if pools:
+        texts = pa.array(b" ".join(pools[row]).decode() if row in pools else str(one) for row, one in enumerate(texts))
+    words = split_words(texts, ALPHABETIC)
+    repeats = np.ones(len(words.starts), np.float32)
+    for row, counts in pools.items():
+        repeats[words.bounds[row] : words.bounds[row + 1]] = list(counts.values())
     numbers, examples = number_distinct(words.hashes().values)
     starts = words.starts[examples] - 1
     sizes = words.ends[examples] + 1 - starts
     spellings = Lists(words.data[ranges(starts, sizes)], bounds_of(sizes))
     spellings.values[spellings.bounds[:-1]] = spellings.values[spellings.bounds[1:] - 1] = ord(" ")
-    return Lists(numbers, words.bounds), spellings
+    return Lists(numbers, words.bounds), repeats, spellings
+
 
+def _buckets(spellings: Lists) -> Iterator[tuple[slice, Lists]]:
+    """The bucket of the n-gram at each byte, by order; the neutral bucket where the word ends too soon.
 
-def _buckets(spellings: Lists) -> Iterator[np.ndarray]:
-    """Per order, the bucket of the n-gram at each byte; the neutral bucket where the word ends too soon."""
-    grams = sliding(spellings.values, "<u8")[:-1].copy()
-    for order in ORDERS:
-        buckets = ((grams & LOW_BYTES[order]) * GOLDEN >> (64 - BUCKET_BITS)).view(np.int64)
-        for short in range(1, order):
-            buckets[spellings.bounds[1:] - short] = BUCKETS
-        yield buckets
+    They come a bounded number of bytes at a time, with the words that those bytes belong to.
+    """
+    for start in range(0, len(spellings.values), SLICE_BYTES):
+        size = min(SLICE_BYTES, len(spellings.values) - start)
+        first, last = np.searchsorted(spellings.bounds, [start, start + size - 1], "right") - 1
+        bounds = spellings.bounds[first : last + 2] - start
+        grams = sliding(spellings.values[start : start + size + max(ORDERS)], "<u8")[:size].copy()
+        buckets = ((grams & LOW_BYTES[ORDERS, None]) * GOLDEN >> (64 - BUCKET_BITS)).view(np.int64)
+        for order, own in zip(ORDERS, buckets):
+            too_late = bounds[1:, None] - np.arange(1, order)
+            own[too_late[(too_late >= 0) & (too_late < size)]] = BUCKETS
+        yield slice(first, last + 1), Lists(buckets, bounds.clip(0, size))
+
+
+def _gram_counts(texts: pa.Array) -> np.ndarray:
+    words, repeats, spellings = _vocabulary(texts)
+    counts, occurrences = np.zeros(BUCKETS + 1), np.bincount(words.values, repeats)
+    for own, buckets in _buckets(spellings):
+        weights = np.repeat(occurrences[own], buckets.sizes)
+        counts += sum(np.bincount(by_order, weights, BUCKETS + 1) for by_order in buckets.values)
+    return counts[:BUCKETS]
 
 
 def train_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
     """Count the n-grams of all rows that have a ``lang``. Without such rows the model knows no language.
 
     The share ``smoothing`` of each language's probability is spread evenly, so that an unseen n-gram costs the same
-    however much text a language has.
+    however much text a language has. Repeated rows count each time.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string")).dropna(subset="lang")
     found = collect_if_small(labelled.select("lang").distinct(), MAX_LANGUAGES)
@@ -89,10 +135,7 @@ def train_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
         counts = np.zeros((len(names), BUCKETS))
         for part in slices(batches, 2 * SLICE_BYTES):
             for name in pc.unique(part["lang"]):
-                words, spellings = _vocabulary(part["text"].filter(pc.equal(part["lang"], name)))
-                weights = np.repeat(np.bincount(words.values), spellings.sizes).astype(float)
-                for buckets in _buckets(spellings):
-                    counts[names.index(name.as_py())] += np.bincount(buckets, weights, BUCKETS + 1)[:BUCKETS]
+                counts[names.index(name.as_py())] += _gram_counts(part["text"].filter(pc.equal(part["lang"], name)))
         cells = np.flatnonzero(counts)
         yield cells, counts.ravel()[cells]
 
@@ -108,25 +151,37 @@ def train_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
 
 def _word_likelihoods(texts: pa.Array, log_probs: np.ndarray) -> tuple[Lists, np.ndarray]:
     """The weight of each word of each text, and its likelihood in each language relative to the best."""
-    words, spellings = _vocabulary(texts)
-    orders = list(_buckets(spellings))
-    evidence = np.stack([spellings.sums(sum(map(language.take, orders))) for language in log_probs])
+    words, repeats, spellings = _vocabulary(texts)
+    evidence = np.zeros((len(log_probs), spellings.n_rows), np.float32)
+    for own, buckets in _buckets(spellings):
+        for found, language in zip(evidence, log_probs):
+            found[own] += buckets.sums(sum(map(language.take, buckets.values)))
     weights = np.ceil((spellings.sizes - 2) / WORD_BYTES).astype(np.float32)
     evidence = (evidence - evidence.max(axis=0)) / (len(ORDERS) * weights)
     likelihoods = np.exp(np.maximum(evidence, -MAX_EVIDENCE))
-    return Lists(weights[words.values], words.bounds), likelihoods.take(words.values, axis=1)
+    return Lists(weights[words.values] * repeats, words.bounds), likelihoods.take(words.values, axis=1)
 
 
-def fit_mixtures(words: Lists, likelihoods: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_mixtures(
+    words: Lists, likelihoods: np.ndarray, iterations: int, tolerance: float = TOLERANCE
+) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for many texts at once. Returns ``shares[language, text]`` and log-likelihoods."""
-    sizes, totals = words.sizes, words.sums(words.values)
-    joint = likelihoods / np.float32(len(likelihoods))
-    for _ in range(iterations):
-        joint *= words.values / joint.sum(axis=0)
-        shares = words.sums(joint) / totals
-        joint = np.repeat(shares, sizes, axis=1)
+    shares = np.full((len(likelihoods), words.n_rows), 1 / len(likelihoods), np.float32)
+    fits, active = np.full(words.n_rows, -np.inf), np.arange(words.n_rows)
+    for step in range(iterations + 1):
+        joint = np.repeat(shares[:, active], words.sizes, axis=1)
         joint *= likelihoods
-    return shares, words.sums(words.values * np.log(joint.sum(axis=0)).astype(float))
+        mixed = joint.sum(axis=0)
+        fit = words.sums(words.values * np.log(mixed).astype(float))
+        gaining, fits[active] = fit - fits[active] > tolerance, fit
+        if step == iterations or not gaining.any():
+            break
+        joint *= words.values / mixed
+        shares[:, active[gaining]] = (words.sums(joint) / words.sums(words.values))[:, gaining]
+        if not gaining.all():
+            likelihoods = likelihoods.compress(np.repeat(gaining, words.sizes), axis=1)
+            words, active = words.take(np.flatnonzero(gaining)), active[gaining]
+    return shares, fits
 
 
 def select_mixtures(
@@ -142,7 +197,7 @@ def select_mixtures(
     for size in range(1, len(overall) + 1):
         own, members = words.take(growing), ranking[:size, growing]
         places = ranges(words.bounds[growing], own.sizes) + np.repeat(members * len(words.values), own.sizes, axis=1)
-        shares, fit = fit_mixtures(own, likelihoods.take(places), iterations if size > 1 else 1)
+        shares, fit = fit_mixtures(own, likelihoods.take(places), iterations if size > 1 else 0)
         better = fit - best[growing] > price[growing]
         growing = growing[better]
         if not len(growing):
@@ -166,7 +221,7 @@ def _prediction_columns(names: Sequence[str], judged: np.ndarray, overall: np.nd
 
 
 def _prediction(
-    docs: DataFrame, model: LanguageModel, iterations: int = 8, penalty: float = 4.0, word_penalty: float = 0.05
+    docs: DataFrame, model: LanguageModel, iterations: int = 500, penalty: float = 4.0, word_penalty: float = 0.05
 ) -> Column:
     shared = PerWorker(docs.sparkSession, LanguageModel, *model)
 
@@ -190,8 +245,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, **options) -> Data
     is that language's share before any language is ruled out. A null text, a text without a letter, and any text
     under a model without languages get ``und``, 0 and an empty mixture.
 
-    The options are ``iterations`` of expectation-maximisation and the price of one more language, which for n words
-    is ``penalty + ln(n) / 2 + word_penalty * n`` in log-likelihood.
+    The options are the most ``iterations`` of expectation-maximisation and the price of one more language, which for n
+    words is ``penalty + ln(n) / 2 + word_penalty * n`` in log-likelihood. Repeated rows get the same result, and no
+    rows give no rows.
     """
     return with_fields(docs, _prediction(docs, model, **options))
 

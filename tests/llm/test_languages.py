@@ -1,15 +1,20 @@
 """Language mixtures against known proportions, a literal fit and held-out accuracy."""
 
+import re
+import tracemalloc
 import zlib
+from itertools import combinations, product
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelfold.llm import languages
 from pixelfold.llm.languages import identify_languages, keep_identified, train_languages
 from pixelfold.llm.lists import Lists
 from pixelfold.llm.queries import predict_languages
+from pixelfold.llm.words import GOLDEN
 from tests import brute_force
 from tests.llm.corpus import SYLLABLES, documents, odd_documents, odd_rows, prose
 
@@ -41,13 +46,63 @@ def test_proportions_are_recovered_and_a_stray_word_adds_no_language(spark, mode
 
 def test_the_fit_reaches_the_likeliest_proportions():
     likelihoods = np.random.default_rng(0).random((2, 50), np.float32) ** 4
-    shares, fit = languages.fit_mixtures(Lists(np.ones(50, np.float32), np.array([0, 20, 50])), likelihoods, 300)
+    shares, fit = languages.fit_mixtures(Lists(np.ones(50, np.float32), np.array([0, 20, 50])), likelihoods, 300, 0)
     grid = np.linspace(0, 1, 2001)[:, None]
     for text, (first, second) in enumerate(np.split(likelihoods, [20], axis=1)):
         curve = np.log(grid * first + (1 - grid) * second).sum(axis=1)
         assert (shares[0, text], fit[text]) == pytest.approx((grid[curve.argmax(), 0], curve.max()), abs=2e-3)
 
 
+def literal_grams(text):
+    """For each word, its weight and the buckets of its n-grams."""
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        spelt = f" {word} ".encode()
+        grams = (spelt[at : at + order] for order in (2, 3, 4) for at in range(len(spelt) - order + 1))
+        buckets = [int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 48 for gram in grams]
+        yield -(-len(word.encode()) // 16), buckets
+
+
+def literal_mixture(text, log_probs):
+    """The shares under the set of languages, of all sets, that has the highest penalised likelihood."""
+    weights, evidence = map(np.array, zip(*((own, log_probs[:, at].sum(axis=1)) for own, at in literal_grams(text))))
+    likelihoods = np.exp(np.maximum((evidence - evidence.max(axis=1, keepdims=True)) / (3 * weights[:, None]), -8))
+    price, outcomes = 4 + np.log(weights.sum()) / 2 + 0.05 * weights.sum(), []
+    for chosen in (list(some) for size in (1, 2, 3) for some in combinations(range(3), size)):
+        shares = np.full(len(chosen), 1 / len(chosen))
+        for _ in range(300):
+            shares = shares * (weights / (likelihoods[:, chosen] @ shares) @ likelihoods[:, chosen]) / weights.sum()
+        fit = weights @ np.log(likelihoods[:, chosen] @ shares)
+        outcomes.append((fit - price * len(chosen), {sorted(SYLLABLES)[at]: own for at, own in zip(chosen, shares)}))
+    return max(outcomes)[1]
+
+
+def test_model_and_language_sets_are_those_of_a_literal_version(spark, model):
+    counts = np.zeros((3, 2**16))
+    for own, lang in zip(counts, sorted(SYLLABLES)):
+        for _, buckets in literal_grams(" ".join(prose(place, 400, lang) for place in range(5))):
+            np.add.at(own, buckets, 1)
+    log_probs = np.log(0.99 * counts / counts.sum(axis=1, keepdims=True) + 0.01 / 2**16)
+    assert np.allclose(model.log_probs[:, :-1], log_probs, atol=1e-5)
+    recipes = product((3, 60), (0, 2, 9, 70), (0, 1, 4, 30))
+    texts = ["” —\xa0“".join(prose(sizes, size, lang) for size, lang in zip(sizes, SYLLABLES)) for sizes in recipes]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        assert dict(row.mixture) == pytest.approx(literal_mixture(row.text, log_probs), abs=2e-3)
+
+
+def test_a_long_text_takes_memory_by_its_vocabulary_and_gets_the_same_shares(model, monkeypatch):
+    def shares(texts):
+        return languages.fit_mixtures(*languages._word_likelihoods(texts, model.log_probs), 20, 0)[0]
+
+    text = f"{prose(0, 2000, 'en')} {prose(0, 1000, 'ru')} {'sch' * 500} "
+    expected, long = shares(pa.array([text])), pa.array([text * 500])
+    tracemalloc.start()
+    found, (_, peak) = shares(long), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(found, expected, atol=1e-4) and peak < long.nbytes / 4
+    monkeypatch.setattr(languages, "SLICE_BYTES", 101)
+    assert np.allclose(shares(pa.array([text * 3])), expected, atol=1e-4)
+
+
 def test_odd_rows_get_defined_results(spark, model):
     assert model.languages == ["de", "en", "ru"]
     rows = identify_languages(odd_documents(spark), model).collect()
