@@ -81,7 +81,8 @@ def pack_documents(
     ``length``, the document's ``doc_tokens`` and the packed ``ids``. The pieces of a sequence are adjacent rows.
 
     A null or empty text is just the end id. Each row is a document of its own, even with a null or repeated id.
-    Equally good windows are taken oldest first. Which documents share a sequence depends on the partitioning.
+    Equally good windows are taken oldest first. Which documents share a sequence depends on the partitioning. No
+    rows give no pieces.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")

@@ -22,6 +22,9 @@ def encode_pieces(docs: DataFrame, model: PerWorker, *, verify: bool = False) ->
 
     With ``verify``, also add ``lossless``: whether decoding the ids gives back the text. It does unless the model's
     normaliser changes the text, or the text holds U+2581, which the format cannot tell from a space.
+
+    Of equally short paths, the one whose last piece is longest wins. Repeated rows are encoded again, and no rows give
+    no rows. A run without any space is solved at once, in about 150 bytes of memory for each of its characters.
     """
 
     def encode(texts):

@@ -168,7 +168,7 @@ def assess_quality(docs: DataFrame, host: str | Column = "source", rules: Qualit
     Words are runs of anything but ASCII white space, and are measured before lines are removed. ``word_chars`` counts
     their characters, ``n_dup_lines`` the lines with a word that equal an earlier line of the text. ``clean_text`` is
     the text without its host's frequent lines. A null text has no words and stays null. Null hosts are one host.
-    Repeated rows get the same result and count as one document.
+    Repeated rows get the same result and count as one document. No rows give no rows.
     """
     name = spare_name(docs, "report")
     return with_fields(_with_report(docs, name, host, rules), F.col(name)).drop(name)

@@ -64,7 +64,8 @@ def count_section_tokens(
     end is the end of the text; a null section or one with a null start is none.
 
     Tokens outside every section are counted in one more row, with a null section. A document without sections has
-    that row in any case, with zero tokens if its text is null or empty. Repeated rows are counted again.
+    that row in any case, with zero tokens if its text is null or empty. Repeated rows are counted again, and no rows
+    give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -12,7 +12,7 @@ from pixelfold.llm.packing import Piece, Windows, assemble_sequences, pack_docum
 from pixelfold.llm.queries import WORD_TOKENIZER, pack_sequences
 from pixelfold.llm.tokens import load_tokenizer, tokenizer_file
 from tests import brute_force
-from tests.llm.corpus import documents, odd_documents, odd_rows
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,36 @@ def test_best_fit_with_two_windows_by_hand():
     assert windows.drain()[:3] == [[0, 0], [0, 5], [0, 6]]
 
 
+def literal_best_fit(pieces, capacity, limit):
+    """The closed windows and those still open, in the order in which they were opened."""
+    closed, windows = [], []
+
+    def filled(window):
+        return sum(length for *_, length in window)
+
+    for piece in pieces:
+        fitting = [window for window in windows if filled([*window, piece]) <= capacity]
+        if not fitting and piece[2] < capacity and len(windows) == limit:
+            closed.append(max(windows, key=filled))
+        if not fitting:
+            windows.append([])
+        max(fitting or windows[-1:], key=filled).append(piece)
+        closed += [window for window in windows if filled(window) == capacity]
+        windows = [window for window in windows if window not in closed]
+    return closed, windows
+
+
+def test_every_placement_is_that_of_a_literal_best_fit(spark, tokenizer):
+    docs = documents(spark, [prose(seed, seed * 7 % 23) for seed in range(150)], partitions=1).sort("doc_id")
+    pieces = [piece[:3] for piece in expected_pieces(docs.collect(), 50)]
+    closed, still_open = literal_best_fit(pieces, 50, 4)
+    leftovers = sorted((piece for window in still_open for piece in window), key=lambda piece: -piece[2])
+    merged, found = literal_best_fit(leftovers, 50, None), defaultdict(list)
+    for piece in sorted(pack_documents(docs, tokenizer, 1, capacity=50, open_windows=4).collect()):
+        found[piece.sequence_id].append(piece[2:5])
+    assert sorted(found.values()) == sorted([*closed, *merged[0], *merged[1]])
+
+
 def test_supplied_documents_are_packed_with_little_padding(spark, small_dir):
     pieces = pack_sequences(spark, small_dir).collect()
     rows = [(row["doc_id"], row["text"]) for row in brute_force.table(small_dir, "documents")]

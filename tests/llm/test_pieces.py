@@ -37,10 +37,10 @@ def field(number, value):
     return varint(number * 8 + 2) + varint(len(value)) + value
 
 
-def unigram_model(fallback=True, prefix=True, squeeze=True, rewrites=(), extra=(), extra_kind=1):
+def unigram_model(fallback=True, prefix=True, squeeze=True, rewrites=(), extra=(), extra_kind=1, tied=False):
     entries = [("<unk>", 2), ("<s>", 3), *((f"<0x{byte:02X}>", 6) for byte in range(256 * fallback))]
     entries += [(piece, 1) for piece in PIECES] + [(piece, extra_kind) for piece in extra]
-    scores = -np.random.default_rng(1).integers(512, 4096, len(entries)) / 512
+    scores = -np.random.default_rng(1).integers(512, 513 if tied else 4096, len(entries)) / 512
     pieces = [field(1, p.encode()) + field(2, float(s)) + field(3, kind) for (p, kind), s in zip(entries, scores)]
     rules = SentencePieceNormalizer(norm_map=rewrites).serialized_normalizer_spec() if rewrites else b""
     trainer, normaliser = field(3, 1) + field(35, fallback), rules + field(3, prefix) + field(4, squeeze) + field(5, 1)
@@ -83,6 +83,12 @@ def test_very_long_texts_without_a_space():
     assert found.to_array().to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+def test_tied_paths_are_decided_as_in_the_library():
+    content, texts = unigram_model(tied=True), ["aba", "abab ababa", "best est", "baba abababa"]
+    found = PieceTransducer(parse_model(content)).encode(pa.array(texts))
+    assert found.to_array().to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_user_defined_pieces_are_refused():
     with pytest.raises(ValueError, match="user-defined"):
         parse_model(unigram_model(extra=["<mask>"], extra_kind=4))
