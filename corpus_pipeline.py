@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
 return the columns that they were given. No stage needs another table of the folder ``sf_dir``, and each gives no
-rows for no rows.
+rows for no rows. Repeated rows stay repeated, and are all kept or all dropped, except by the near-duplicate stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
