@@ -1,7 +1,8 @@
 """Join a corpus with itself on the Jaccard similarity of word n-gram sets, by MinHash banding.
 
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
-2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
+2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates. Pages that merely share a
+   template crowd the same buckets, so a crowded one is taken apart by an exact prefix filter, which loses no link.
 3. Candidates are gathered into *cells*, those of one bucket together where possible, and a cell is cut into *tiles*
    of bounded size. A node meets the tiles of each cell that it shares a bucket with, and is there compared on its
    full set. Pairs exist only inside a task's matrix: what leaves it is a count of links and one edge per node.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pixelfold.defaults import SEED
 from pixelfold.llm.batches import SLICE_BYTES, Layout, document_id, map_slices, settle, spare_name, whole_text
 from pixelfold.llm.components import connected_components
+from pixelfold.llm.keysets import KeySet
 from pixelfold.llm.shingles import band_hashes, choose_bands, links, lowest_connected, near_pivot, shingle_sets
 from pixelfold.operators.joins import broadcast_if_small, lookup, lookup_small
 from pixelfold.runtime import LARGE_ROWS, cores
@@ -31,7 +33,8 @@ class Similarity:
     """Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     A pair right at the threshold is found with chance ``recall`` at least, a closer pair more surely, and no pair
-    below it is ever linked. A tile has about ``tile_shingles`` shingles and at most about ``tile_docs`` documents.
+    below it is ever linked. A tile has about ``tile_shingles`` shingles and at most about ``tile_docs`` documents, and
+    a bucket is crowded beyond ``crowd_docs``.
     """
 
     words: int = 5
@@ -41,10 +44,14 @@ class Similarity:
     seed: int = SEED
     tile_shingles: int = 2**19
     tile_docs: int = 2**10
+    crowd_docs: int = 2**7
 
 
 STANDARD_SIMILARITY = Similarity()
 
+# What a bound is widened by, so that rounding cannot cost a link.
+ROUNDING = 1e-6
+
 
 def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per doc_id: the ``digest`` and ``size`` of its set, its ``buckets``, a hash of its text, and its ``n_rows``."""
@@ -61,24 +68,79 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.groupBy("doc_id").agg(first, F.count("*").alias("n_rows")).select("doc_id", "first.*", "n_rows")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A row per node and bucket that it shares, with the bucket's number of ``members`` and its ``first`` one."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The rows of ``node`` and ``bucket`` that share it, with its number of ``members`` and its ``first`` one."""
     sized = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
     return lookup_small(entries, settle(sized.where("members > 1")), ["bucket"])
 
 
-def _candidates(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their texts and an ``anchor``: the first member of their largest buckets."""
-    buckets = F.expr("collect_list(struct(members, first)) AS own"), F.max("members").alias("most")
-    own = entries.groupBy("node").agg(*buckets)
-    anchored = own.selectExpr("node", "array_min(filter(own, bucket -> 4 * bucket.members >= most).first) AS anchor")
-    wanted = anchored.join(nodes.drop("buckets", "digest"), "node")
+def _entries(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("buckets").alias("bucket"))
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their texts and the ``most`` members that one of their buckets has."""
+    wanted = entries.groupBy("node").agg(F.max("members").alias("most")).join(nodes.drop("buckets", "digest"), "node")
     few = broadcast_if_small(wanted)
     texts = docs.withColumnRenamed("doc_id", "node").join(wanted if few is None else few, ["node", "text_hash"])
     return texts.drop("text_hash").dropDuplicates(["node"])
 
 
+def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node of the crowded buckets: its rare shingles per common one, its ``slack``, and as ``buckets`` its prefix.
+
+    If a set of n shingles is linked to another, the first that they share is among its first (1 - t) * n + 1, in any
+    order. Here the rare shingles come first, and only those are listed.
+    """
+
+    def sets_of(texts):
+        return shingle_sets(texts, similarity.words)
+
+    def count_shingles(texts):
+        shingles, counts = np.unique(sets_of(texts).values, return_counts=True)
+        return shingles.view(np.int64), counts
+
+    def describe(is_common, texts):
+        sets = sets_of(texts)
+        rare = sets.keep(~is_common(sets.values))
+        places = np.arange(len(rare.values)) - np.repeat(rare.bounds[:-1], rare.sizes)
+        prefixes = rare.keep(places <= np.repeat((1 - similarity.threshold) * sets.sizes + ROUNDING, rare.sizes))
+        slack = rare.sizes / np.maximum(sets.sizes - rare.sizes, 1)
+        return slack, prefixes._replace(values=prefixes.values.view(np.int64)).to_array()
+
+    counted = map_slices(crowd.select("text"), count_shingles, "key BIGINT, nodes BIGINT").groupBy("key").sum("nodes")
+    common = KeySet(settle(counted.where(F.col("sum(nodes)") > similarity.crowd_docs // 4).select("key")))
+    rows = crowd.selectExpr("node", "node AS doc_id", "text")
+    described = common.apply(rows, [F.col("text")], sets_of, describe, "slack DOUBLE, buckets ARRAY<BIGINT>")
+    return settle(described.select("node", "slack", "buckets"))
+
+
+def _thin_crowds(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the crowded buckets by small ones and by what must remain of them.
+
+    Linked nodes that share any rare shingle meet in the small bucket of one of their prefixes. Those that share none
+    can be linked only if their slacks add up to (1 - t) / t at most. So a node leaves a crowded bucket if it exceeds
+    that even together with the member of least slack.
+    """
+    crowd = texts.where(F.col("most") > similarity.crowd_docs)
+    if crowd.isEmpty():
+        return entries
+    prefixes, is_crowded = _prefixes(crowd, similarity), F.col("members") > similarity.crowd_docs
+    seated = settle(entries.where(is_crowded).select("node", "bucket").join(prefixes.drop("buckets"), "node"))
+    judged = lookup_small(seated, seated.groupBy("bucket").agg(F.min("slack").alias("least")), ["bucket"])
+    staying = judged.where(F.col("slack") + F.col("least") <= 1 / similarity.threshold - 1 + ROUNDING)
+    regrouped = _shared_buckets(staying.select("node", "bucket").union(_entries(prefixes)))
+    return entries.where(~is_crowded).unionByName(settle(regrouped))
+
+
+def _with_anchors(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The candidates that are left, each with an ``anchor``: the first member of its largest buckets."""
+    buckets = F.expr("collect_set(struct(members, first)) AS own"), F.max("members").alias("most")
+    own = entries.groupBy("node").agg(*buckets)
+    anchored = own.selectExpr("node", "array_min(filter(own, bucket -> 4 * bucket.members >= most).first) AS anchor")
+    return texts.join(settle(anchored), "node")
+
+
 def _deal_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each candidate's ``cell``, which is the core around its anchor or the rest, and its ``part``, a tile of that."""
     load = F.least(F.lit(1), F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_docs)))
@@ -156,7 +218,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY)
     copies of each other.
 
     The ``n_rows`` rows with one doc_id are one document; if their texts differ, a hash of the text picks one of them.
-    Rows with a null doc_id cannot be named in a link and are left out.
+    Rows with a null doc_id cannot be named in a link and are left out. No rows give no rows.
     """
     docs = docs.select(whole_text(), document_id()).dropna().withColumn("text_hash", F.xxhash64("text"))
     signed = settle(_signatures(docs, similarity))
@@ -164,10 +226,11 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY)
     by_set = signed.groupBy("digest").agg(first, F.count("*").alias("copies"))
     nodes = settle(by_set.select("digest", "first.*", "copies"))
 
-    entries = settle(_shared_buckets(nodes))
-    candidates = settle(_candidates(docs, nodes, entries), LARGE_ROWS)
-    tiled = settle(_deal_tiles(candidates, similarity))
-    found = settle(_compare(candidates, _visits(tiled, entries), similarity).unionByName(_within_cores(tiled)))
+    entries = settle(_shared_buckets(_entries(nodes)))
+    texts = settle(_texts(docs, nodes, entries), LARGE_ROWS)
+    entries = _thin_crowds(entries, texts, similarity)
+    tiled = settle(_deal_tiles(_with_anchors(texts, entries), similarity))
+    found = settle(_compare(texts, _visits(tiled, entries), similarity).unionByName(_within_cores(tiled)))
 
     roots = connected_components(found.where("root < node"))
     degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
