@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pixelfold.llm.batches import Layout, document_id, map_partitions, settle, slices, whole_text
@@ -212,11 +212,16 @@ def _hand_back(requests: pa.Table, answers: pa.Table) -> list:
     return _reply(requests, _ranks(_asked(requests)), _unpack_all(answers["counts"]), retained, n_types)
 
 
+def _in_tasks(rows: DataFrame, tasks: int, *key: str) -> GroupedData:
+    """Group rows over a number of tasks that follows the data, not the session's shuffle partitions."""
+    return rows.repartition(max(tasks, 1), *key).groupBy(*key)
+
+
 def _answer(requests: DataFrame, route: Route, hop: int = 1) -> DataFrame:
     """The stored answer to each request of a hop. A relay gets about as many numbers as a shard does."""
     asking, answering = Layout(REQUESTS), Layout(ANSWERS)
     if hop == route.hops:
-        shards = requests.groupBy("n", "shard")
+        shards = _in_tasks(requests, 2 * route.fan_out**route.hops, "n", "shard")
         return settle(shards.applyInArrow(lambda own: answering.table(_add_up(own)), answering.schema), LARGE_ROWS)
 
     def pass_on(relay: tuple, own: pa.Table) -> pa.Table:
@@ -260,6 +265,24 @@ class Totals(NamedTuple):
     tokens: int
 
 
+class CountedBlock(NamedTuple):
+    """Documents of one role. For each token, ``grams[n - 1]`` numbers its n-gram and ``counts[n - 1]`` counts it."""
+
+    doc_ids: list[int | None]
+    role: int
+    bounds: np.ndarray
+    grams: list[np.ndarray]
+    counts: list[np.ndarray]
+
+    def counts_elsewhere(self) -> list[np.ndarray]:
+        """The counts without what each token's own document has added to them."""
+        if self.role == UNSEEN:
+            return self.counts
+        owners = Lists(self.grams[0], self.bounds).owners << 32
+        within = (dense_ranks((owners | grams).view(np.uint64)) for grams in self.grams)
+        return [counts - np.bincount(own)[own] for counts, own in zip(self.counts, within, strict=True)]
+
+
 class CountedCorpus:
     """Documents with the counts of their n-grams up to ``order``, stored in the shared folder.
 
@@ -272,9 +295,10 @@ class CountedCorpus:
         made = map_partitions(docs.select(whole_text(), document_id(), role.alias("role")), _make_blocks, BLOCKS)
         # Writing the blocks pins their numbers, whichever tasks have to run again later.
         self._blocks = settle(made.withColumn("block", F.monotonically_increasing_id()), LARGE_ROWS)
-        sizes = np.zeros((3, 2), np.int64)
-        for found, *size in self._blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect():
-            sizes[found] = size
+        by_role = self._blocks.groupBy("role").agg(F.count("*"), F.sum(F.size("doc_ids")), F.sum("n_tokens"))
+        sizes, self._block_counts = np.zeros((3, 2), np.int64), [0] * 3
+        for found, blocks, *size in by_role.collect():
+            sizes[found], self._block_counts[found] = size, blocks
         self.retained = Totals(*sizes[RETAINED].tolist())
         self.counted = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist())
 
@@ -284,8 +308,8 @@ class CountedCorpus:
         self._answers = _answer(requests, route)
         self.vocabulary = self._answers.where("n = 1").agg(F.sum("n_types")).first()[0] or 0
 
-    def map_blocks(self, kernel: Callable[..., Sequence], ddl: str, *, tuning: bool = False) -> DataFrame:
-        """Call ``kernel(doc_ids, bounds, counts)`` per block; ``counts[n - 1]`` has a number for each token.
+    def map_blocks(self, kernel: Callable[[CountedBlock], Sequence], ddl: str, *, tuning: bool = False) -> DataFrame:
+        """Call the ``kernel`` with each ``CountedBlock``.
 
         With ``tuning``, only deleted documents are visited, and the counts are those of the retained ones.
         """
@@ -293,14 +317,14 @@ class CountedCorpus:
 
         def visit(own: pa.Table, answers: pa.Table) -> pa.Table:
             (block,), answers = own.to_pylist(), answers.sort_by("shard")
-            tokens, counts = _tokens(block), []
-            for n, keys in enumerate(_keys(tokens, order, key_bits), 1):
-                by_key = _unpack_all(answers.filter(pc.field("n") == n)["counts"])
-                counts.append(by_key[dense_ranks(keys)])
-            return layout.table(kernel(block["doc_ids"], tokens.bounds, counts))
+            tokens = _tokens(block)
+            grams = [dense_ranks(keys).astype(np.int32) for keys in _keys(tokens, order, key_bits)]
+            counts = [_unpack_all(answers.filter(pc.field("n") == n)["counts"])[own] for n, own in enumerate(grams, 1)]
+            return layout.table(kernel(CountedBlock(block["doc_ids"], block["role"], tokens.bounds, grams, counts)))
 
         wanted = F.col("role") == DELETED if tuning else F.lit(True)
         counts = F.col("retained" if tuning else "counts").alias("counts")
         answers = self._answers.where(wanted).select("block", "n", "shard", counts)
-        paired = self._blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
-        return paired.applyInArrow(visit, layout.schema)
+        blocks = self._block_counts[DELETED] if tuning else sum(self._block_counts)
+        ours, theirs = (_in_tasks(side, blocks, "block") for side in (self._blocks.where(wanted), answers))
+        return ours.cogroup(theirs).applyInArrow(visit, layout.schema)

@@ -28,7 +28,7 @@ LEVEL_BITS = 5
 # What the unigram baseline adds to every count.
 BASE_PSEUDO_COUNT = 0.1
 
-SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
+SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, score_elsewhere DOUBLE"
 
 
 def estimates(
@@ -37,10 +37,10 @@ def estimates(
     """Each token's bucket, and its probability under the uniform distribution and each order.
 
     The vocabulary has one more place for all unknown words. The count of a context is that of the n-gram which ends
-    one token earlier, as something follows each of its occurrences.
+    one token earlier, as something follows each of its occurrences. ``totals.tokens`` may be given for each token.
     """
     buckets = np.full(bounds[-1], COUNT_BUCKETS * (totals.tokens > 0), np.int32)
-    probabilities = [np.broadcast_to(1 / (vocabulary + 1), bounds[-1]), counts[0] / max(totals.tokens, 1)]
+    probabilities = [np.broadcast_to(1 / (vocabulary + 1), bounds[-1]), counts[0] / np.maximum(totals.tokens, 1)]
     for n in range(2, len(counts) + 1):
         contexts = preceding(Lists(counts[n - 2], bounds), totals.docs)
         buckets = np.where(contexts > 0, n * COUNT_BUCKETS + np.frexp(contexts)[1], buckets)
@@ -70,8 +70,8 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     totals, vocabulary, weights = corpus.retained, corpus.vocabulary, even_weights(corpus.order)
     columns = [f"p{n}" for n in range(corpus.order + 1)]
 
-    def pool(_, bounds, counts):
-        buckets, probabilities = estimates(bounds, counts, totals, vocabulary)
+    def pool(block):
+        buckets, probabilities = estimates(block.bounds, block.counts, totals, vocabulary)
         # The fit depends only on the ratios between a token's estimates.
         ratios = np.stack(probabilities)
         ratios /= ratios.max(axis=0)
@@ -106,6 +106,9 @@ def score_documents(
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (the log10 probability under unigram counts
     with 0.1 added to each), ``score`` (that under the model) and ``perplexity``.
 
+    A training text is largely predicted by its own n-grams. To rank all texts on one scale, use ``fair_perplexity``,
+    for which each is scored without its own counts. It is very low only for a text that the corpus holds again.
+
     A null or empty text is one end token. A row whose ``training`` is null is only scored. Repeated rows are counted
     and scored each time. Buckets that no deleted token falls in keep even weights, and without any training row all
     tokens are the one unknown word, with probability 1.
@@ -118,11 +121,19 @@ def score_documents(
     totals, vocabulary, weights = corpus.counted, corpus.vocabulary, fit_weights(corpus)
     base_total = totals.tokens + BASE_PSEUDO_COUNT * (vocabulary + 1)
 
-    def score(doc_ids, bounds, counts):
-        buckets, probabilities = estimates(bounds, counts, totals, vocabulary)
+    def log_probabilities(tokens, counts, learned):
+        buckets, probabilities = estimates(tokens.bounds, counts, learned, vocabulary)
         mixed = sum(weight.take(buckets) * estimate for weight, estimate in zip(weights.T, probabilities, strict=True))
-        tokens, base = Lists(counts[0], bounds), (counts[0] + BASE_PSEUDO_COUNT) / base_total
-        return doc_ids, tokens.sizes, *map(tokens.sums, (counts[0] > 0, np.log10(base), np.log10(mixed)))
+        return tokens.sums(np.log10(mixed))
+
+    def score(block):
+        tokens = Lists(block.counts[0], block.bounds)
+        base = np.log10((tokens.values + BASE_PSEUDO_COUNT) / base_total)
+        scores = elsewhere = log_probabilities(tokens, block.counts, totals)
+        if block.role != UNSEEN:
+            others = Totals(totals.docs - 1, np.repeat(totals.tokens - tokens.sizes, tokens.sizes))
+            elsewhere = log_probabilities(tokens, block.counts_elsewhere(), others)
+        return block.doc_ids, tokens.sizes, tokens.sums(tokens.values > 0), tokens.sums(base), scores, elsewhere
 
     return corpus.map_blocks(score, SCORES).select(
         "doc_id",
@@ -132,4 +143,5 @@ def score_documents(
         "base_score",
         "score",
         F.expr("pow(10, -score / n_tokens) AS perplexity"),
+        F.expr("pow(10, -score_elsewhere / n_tokens) AS fair_perplexity"),
     )

@@ -18,7 +18,7 @@ from pixelfold.llm.batches import settle
 from pixelfold.llm.queries import score_with_language_model
 from pixelfold.llm.scoring import score_documents
 from tests import brute_force
-from tests.llm.corpus import documents, odd_documents, odd_rows, words_of
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose, words_of
 
 
 def tokens_of(text):
@@ -144,6 +144,17 @@ def test_without_tuning_documents_odd_rows_match_even_weights_exactly(spark):
         assert row[1:6] == (*model.base_columns(texts[row.doc_id]), pytest.approx(score(texts[row.doc_id]), rel=1e-9))
 
 
+def test_the_fair_perplexity_is_that_under_all_other_texts_and_shows_doubles(spark):
+    texts = [*(phrases(seed) for seed in range(8)), None, *[prose("twice", 80)] * 2, prose("once", 80), phrases(9)]
+    rows = sorted(score_documents(documents(spark, texts), F.col("doc_id") < 12, tuning_folds=10**9).collect())
+    vocabulary = LiteralModel(texts[:12], 1).vocabulary
+    for row, text in zip(rows, texts, strict=True):
+        others = LiteralModel([other for at, other in enumerate(texts[:12]) if at != row.doc_id], 3)
+        logs = [math.log10(np.mean(estimates)) for _, estimates in others.estimates(text, vocabulary)]
+        assert row.fair_perplexity == pytest.approx(10 ** -np.mean(logs), rel=1e-9)
+    assert rows[11].perplexity < 3 and 100 * rows[10].fair_perplexity < rows[11].fair_perplexity
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     draw = random.Random(0)
     training = [" ".join(draw.choices("ab", k=draw.choice([0, 0, 0, 1, 1, 2]))) for _ in range(400)]
@@ -164,7 +175,7 @@ def test_supplied_documents_beat_the_baseline_when_held_out(spark, small_dir):
 
 
 def test_without_training_rows_or_any_rows(spark):
-    assert score_documents(documents(spark, ["a b"]), F.lit(False)).collect() == [(0, 3, 0, 0, 0, 0, 1)]
+    assert score_documents(documents(spark, ["a b"]), F.lit(False)).collect() == [(0, 3, 0, 0, 0, 0, 1, 1)]
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
     with pytest.raises(ValueError, match="order"):
         score_documents(documents(spark, []), F.lit(True), order=0)
