@@ -100,7 +100,9 @@ def _plan(recipe: Recipe, keys: Sequence[str], seed: int, size: int) -> str:
         fires = "true" if probability >= 1 else f"{draw()} < {double(probability)}"
         value, sides = _parameters(operation, draw, height, width, size)
         fields.append(f"'{operation}', " + (f"if({fires}, {value}, NULL)" if value else fires))
-        if sides:
+        if sides and probability >= 1:
+            height, width = sides
+        elif sides:
             height, width = (f"if({fires}, {new}, {old})" for new, old in zip(sides, (height, width)))
     return f"named_struct({', '.join(fields)})"
 

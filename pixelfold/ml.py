@@ -40,7 +40,7 @@ class _HeadParams(
     shared.HasTol,
 ):
     classes = Param(Params._dummy(), "classes", "the number of classes; labels count from 0", TypeConverters.toInt)
-    loss = Param(Params._dummy(), "loss", "CE, Label, SCE or BTLL", TypeConverters.toString)
+    loss = Param(Params._dummy(), "loss", "CE, Label, SCE, BTLL, or module:NAME of a Loss", TypeConverters.toString)
     smoothing = Param(Params._dummy(), "smoothing", "what the Label loss moves off the label", TypeConverters.toFloat)
     weightDecay = Param(Params._dummy(), "weightDecay", "twice the price of a squared weight", TypeConverters.toFloat)
 
@@ -70,7 +70,7 @@ class LinearHead(Estimator, _HeadParams, DefaultParamsReadable, DefaultParamsWri
         own = {"classes": self.classes, "first_loss": self.loss, "smoothing": self.smoothing}
         own |= {"weight_decay": self.weightDecay, "epochs": self.maxIter, "tolerance": self.tol}
         options = {option: self.getOrDefault(param) for option, param in own.items()}
-        return TrainConfig(model="head", features=features, second_loss=None, switch_epoch=None, **options)
+        return TrainConfig.from_options(options | {"model": "head", "features": features, "switch_epoch": None})
 
     def _samples(self, dataset: DataFrame) -> tuple[DataFrame, int]:
         """The rows as training takes them, and the number of features."""

@@ -1,6 +1,6 @@
 """Training samples as the tasks see them: blocks of network inputs, from pooled features or from pictures."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -61,8 +61,9 @@ def fingerprint(samples: DataFrame) -> str:
     return "%d:%s" % tuple(samples.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(samples.columns)))).first())
 
 
-def epoch_plan(config: TrainConfig, epoch: int) -> Column:
-    return draw_plan(config.recipe, ["row_id", str(epoch)], config.seed, config.input_size)
+def epoch_plans(config: TrainConfig, epoch: int, sizes: Iterable[int]) -> dict[str, Column]:
+    """A column for each input size. The same steps fire in all, but boxes after the resize depend on the size."""
+    return {f"plan_{size}": draw_plan(config.recipe, ["row_id", str(epoch)], config.seed, size) for size in sizes}
 
 
 class Block:
@@ -93,8 +94,8 @@ class Block:
                 pictures = stacked_squares(self.rows, size)
             else:
                 pictures = map(pixels.grey, self._whole_pictures) if network.grey else self._whole_pictures
-            plans = self.rows["plan"].to_pylist() if augmented else [{}] * len(self.rows)
-            steps = ([*(plan | {"resize": size}).items(), ("resize", size)] for plan in plans)
+            plans = self.rows[f"plan_{size}"].to_pylist() if augmented else [{}] * len(self.rows)
+            steps = ([*plan.items(), ("resize", size)] for plan in plans)
             self._inputs[kind] = network.prepare(np.array(list(map(self._apply_plan, pictures, steps))))
         return self._inputs[kind]
 

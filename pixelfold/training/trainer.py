@@ -23,7 +23,7 @@ from pixelfold.operators.features import nested_lists
 from pixelfold.runtime import broadcast, cores, local_frame
 from pixelfold.training import updates
 from pixelfold.training.config import TrainConfig
-from pixelfold.training.samples import Block, blocks, epoch_plan
+from pixelfold.training.samples import Block, blocks, epoch_plans
 from pixelfold.training.shards import LocalSteps
 from pixelfold.training.sums import Sums, sum_and_keep, sum_partitions
 
@@ -161,19 +161,19 @@ def _sweep(
 ) -> dict[int, Sums]:
     """One pass: each run's sums for the epoch and step that is ``trained`` and the epoch that is ``validated``."""
     shared = next(iter(runs.values())).config
-    largest, apply_plan = max(run.network.input_size for run in runs.values()), performer(shared.recipe)
+    sizes, apply_plan = {run.network.input_size for run in runs.values()}, performer(shared.recipe)
     (epoch, step), with_logits = trained or (None, None), keep is not None
     rates = {place: _rate(run, epoch) for place, run in runs.items() if trained and epoch < run.config.epochs}
     if trained:
         in_step = F.expr(f"pmod(xxhash64({shared.seed}, row_id, 'step'), {shared.steps_per_epoch}) = {step}")
-        samples = samples.withColumns({"in_step": in_step} | ({"plan": epoch_plan(shared, epoch)} if largest else {}))
+        samples = samples.withColumns({"in_step": in_step} | epoch_plans(shared, epoch, sizes - {0}))
         if validated is None:
             samples = samples.where("in_step")
 
     def summarise(batches):
         models = sent_models()
         local = {place: LocalSteps(*models[place], rate) for place, rate in rates.items() if shared.shard_batches}
-        for block in (block for batch in batches for block in blocks(batch, largest, apply_plan)):
+        for block in (block for batch in batches for block in blocks(batch, max(sizes), apply_plan)):
             for place, (config, network) in models.items():
                 found, derive = {}, partial(_training_sums, block, config, epoch)
                 if place in local:

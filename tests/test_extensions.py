@@ -124,6 +124,18 @@ def test_own_steps_fire_by_chance_beside_the_built_in_ones_and_repeat(spark, odd
     assert sorted(again.collect()) == rows
 
 
+def test_boxes_of_an_own_recipe_follow_each_networks_input_size(spark, odd_dir, results):
+    def see_cutout(picture):
+        assert (picture == 0).all(axis=2).sum() == (len(picture) // 4) ** 2
+        return picture
+
+    white = Transform("white", lambda picture: picture | 255)
+    options = {"epochs": 1, "augmentation": {"resize": 1, white: 1, "cutout": 1, Transform("see", see_cutout): 1}}
+    manifest, files, weights = read_tables(spark, odd_dir, "train_manifest", "image_files", "model_weights")
+    members = [load_network(weights, model, 0) for model in ("birch_wide_2", "cedar_patch")]
+    assert networks.fine_tune(manifest, files, members, results, TRAIN_ROOT, options).count() == 2
+
+
 def test_an_own_step_makes_test_time_views(spark, odd_dir, results):
     file_list, files, weights = read_tables(spark, odd_dir, "test_list", "image_files", "model_weights")
     job = file_list, files, load_network(weights, "alder_net", 0), results, LIST_ROOT

@@ -157,6 +157,16 @@ def test_a_growing_folder_is_imported_once_and_served_without_it(spark, tmp_path
             assert np.allclose(rows[name].crop_means, window.mean(axis=(0, 1)), atol=0 if levels is NOISE else 3)
 
 
+def test_an_imported_table_is_scored_in_chunks_where_it_lies(spark, odd_dir, tmp_path, results, rows_scanned):
+    table, content = PhotoTable(spark, tmp_path / "table"), as_jpeg(spark, ORANGE)
+    table.import_folder(write_folder(tmp_path / "photos", {str(at): content for at in range(9)}), "/", 3)
+    file_list = spark.range(9).selectExpr("id AS list_row", "'' AS folder", "string(id) AS file_name")
+    job = file_list, table.read(), load_network(read_table(spark, odd_dir, "model_weights"), "alder_net", 0), results
+    assert sum(rows_scanned(lambda: inference.predict_in_chunks(*job, "/"), "content")) == 9
+    scores = [row.scores for row in results.read("scores").collect()]
+    assert np.allclose(scores, [brute_force.scorer(odd_dir, "alder_net")(ORANGE)] * 9, atol=0.03)
+
+
 def test_an_unfinished_import_does_not_count_and_changed_files_are_reported(spark, tmp_path, monkeypatch):
     table, content = PhotoTable(spark, tmp_path / "table"), brute_force.encode_png(ORANGE)
     (tmp_path / "photos").mkdir()
