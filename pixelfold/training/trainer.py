@@ -116,7 +116,14 @@ def epochs(samples: DataFrame, runs: Sequence[Run], attempt: int = 1, keep: Keep
     if config.shard_batches and "batches" not in samples.columns:
         raise ValueError("shard_batches is only for jobs that cross-validate")
     tasks = TASKS_PER_CORE * cores(samples.sparkSession)
-    sweep = partial(_sweep, samples.coalesce(tasks), min(samples.rdd.getNumPartitions(), tasks))
+    partitions, models = min(samples.rdd.getNumPartitions(), tasks), [(run.config, run.network) for run in runs]
+    # The code and the models' shapes are sent once for the whole job, and then only their weights for each pass.
+    with broadcast(samples.sparkSession, partial(_summarise, models)) as summariser:
+        yield from _loop(partial(_sweep, samples.coalesce(tasks), partitions, summariser), runs, attempt, keep)
+
+
+def _loop(sweep: Callable, runs: Sequence[Run], attempt: int, keep: Keeper | None) -> Iterator[int]:
+    config = runs[0].config
     # Shards step inside the pass, so a rate that depends on that pass's validation must wait for another.
     looks_ahead = not config.shard_batches or all(run.config.scheduler != "Plateau" for run in runs)
     following = None
@@ -154,43 +161,27 @@ def _rate(run: Run, epoch: int) -> float:
 def _sweep(
     samples: DataFrame,
     partitions: int,
+    summariser: Callable,
     runs: Mapping[int, Run],
     trained: tuple[int, int] | None,
     validated: int | None = None,
     keep: Keeper | None = None,
 ) -> dict[int, Sums]:
     """One pass: each run's sums for the epoch and step that is ``trained`` and the epoch that is ``validated``."""
-    shared = next(iter(runs.values())).config
-    sizes, apply_plan = {run.network.input_size for run in runs.values()}, performer(shared.recipe)
-    (epoch, step), with_logits = trained or (None, None), keep is not None
+    (epoch, step), shared = trained or (None, None), next(iter(runs.values())).config
     rates = {place: _rate(run, epoch) for place, run in runs.items() if trained and epoch < run.config.epochs}
     if trained:
         in_step = F.expr(f"pmod(xxhash64({shared.seed}, row_id, 'step'), {shared.steps_per_epoch}) = {step}")
-        samples = samples.withColumns({"in_step": in_step} | epoch_plans(shared, epoch, sizes - {0}))
+        plans = epoch_plans(shared, epoch, {run.network.input_size for run in runs.values()} - {0})
+        samples = samples.withColumns({"in_step": in_step} | plans)
         if validated is None:
             samples = samples.where("in_step")
 
     def summarise(batches):
-        models = sent_models()
-        local = {place: LocalSteps(*models[place], rate) for place, rate in rates.items() if shared.shard_batches}
-        for block in (block for batch in batches for block in blocks(batch, max(sizes), apply_plan)):
-            for place, (config, network) in models.items():
-                found, derive = {}, partial(_training_sums, block, config, epoch)
-                if place in local:
-                    local[place].feed(block.of_fold("batches", network.fold), derive)
-                elif place in rates:
-                    trains = network.fold == NO_FOLD or block.of_fold("trains", network.fold)
-                    found |= derive(network, block["in_step"] & trains)
-                if validated is not None and (held_out := _held_out(block, network)).any():
-                    logits = network.logits(block.inputs(network)[held_out])
-                    found |= _validation_sums(block, config, validated, held_out, logits)
-                    if with_logits:
-                        yield _output_rows(block, held_out, place, "logits", logits)
-                yield {(place, name): value for name, value in found.items()}
-        yield {(place, name): value for place, steps in local.items() for name, value in steps.finish().items()}
-
-    size = sum(8 * _summed_numbers(run) for run in runs.values())
-    with broadcast(samples.sparkSession, {at: (run.config, run.network) for at, run in runs.items()}) as sent_models:
+        return summariser()(batches, weights(), rates, epoch, validated, with_logits)
+
+    size, with_logits = sum(8 * _summed_numbers(run) for run in runs.values()), keep is not None
+    with broadcast(samples.sparkSession, {place: run.network.parameters for place, run in runs.items()}) as weights:
         if with_logits:
             sums = sum_and_keep(samples, partitions, summarise, size, LOGITS_SCHEMA, partial(keep, validated))
         else:
@@ -201,6 +192,36 @@ def _sweep(
     return by_run
 
 
+def _summarise(
+    models: Sequence[tuple[TrainConfig, Network]],
+    batches: Iterator[pa.RecordBatch],
+    weights: Mapping[int, np.ndarray],
+    rates: Mapping[int, float],
+    trained: int | None,
+    validated: int | None,
+    with_logits: bool,
+) -> Iterator[Sums | pa.RecordBatch]:
+    """A task's share of a pass. The models that have ``weights`` take part, and those that have ``rates`` train."""
+    current = {place: (models[place][0], models[place][1].with_parameters(own)) for place, own in weights.items()}
+    shared, largest = models[0][0], max(network.input_size for _, network in current.values())
+    local = {place: LocalSteps(*current[place], rate) for place, rate in rates.items() if shared.shard_batches}
+    for block in (block for batch in batches for block in blocks(batch, largest, performer(shared.recipe))):
+        for place, (config, network) in current.items():
+            found, derive = {}, partial(_training_sums, block, config, trained)
+            if place in local:
+                local[place].feed(block.of_fold("batches", network.fold), derive)
+            elif place in rates:
+                trains = network.fold == NO_FOLD or block.of_fold("trains", network.fold)
+                found |= derive(network, block["in_step"] & trains)
+            if validated is not None and (held_out := _held_out(block, network)).any():
+                logits = network.logits(block.inputs(network)[held_out])
+                found |= _validation_sums(block, config, validated, held_out, logits)
+                if with_logits:
+                    yield _output_rows(block, held_out, place, "logits", logits)
+            yield {(place, name): value for name, value in found.items()}
+    yield {(place, name): value for place, steps in local.items() for name, value in steps.finish().items()}
+
+
 def _summed_numbers(run: Run) -> int:
     curved = min(run.network.head.size, FULL_CURVATURE_WEIGHTS) if run.config.optimizer == "Newton" else 0
     return run.network.stem.size + run.network.head.size + curved**2
