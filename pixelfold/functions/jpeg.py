@@ -61,7 +61,10 @@ def with_jpegs(files: DataFrame) -> DataFrame:
 
 
 def with_levels(files: DataFrame) -> DataFrame:
-    """Decode what ``with_jpegs`` marked. A ``status`` turns ``too_large`` if even deflated levels fit no row."""
+    """Decode what ``with_jpegs`` has marked.
+
+    A ``status`` turns ``too_large`` beyond the decoder's 2**31 pixels, or if even deflated the levels fit no row.
+    """
     if not files.sparkSession.conf.get(JAR_SETTING, None):
         return files
     decoded = files.withColumn("content", F.call_udf(DECODE, "content"))

@@ -60,6 +60,7 @@ def camera_files(spark):
         "cut.jpg": (noise[:1200], NOISE),
         "cut at once.jpg": (noise[: noise.index(b"\xff\xda") + 14], NOISE),
         "cut in the header.jpg": (noise[:300], None),
+        "no quantisation tables.jpg": (noise.replace(b"\xff\xdb", b"\xff\xfe"), None),
         "empty.png": (b"", None),
         "broken.jpg": (b"not an image", None),
     }
@@ -78,7 +79,7 @@ def test_every_file_of_a_folder_is_decoded_or_quarantined(spark, tmp_path, resul
             picture = np.frombuffer(rows[name].pixels, np.uint8).reshape(rows[name].height, rows[name].width, 3)
             assert picture.shape[:2] == levels.shape[:2]
             assert name.startswith("cut") or np.abs(picture.astype(int) - levels).max() <= (0 if levels is NOISE else 3)
-    assert results.read("quarantine").count() == 3
+    assert results.read("quarantine").count() == 4
 
 
 def test_no_name_causes_a_copy_and_the_listing_stays_in_a_table(spark, tmp_path, plans_of_job, monkeypatch):
@@ -131,14 +132,14 @@ def test_a_folder_is_scored_as_it_is(spark, odd_dir, tmp_path, results, camera_f
             assert row.file_name.startswith("cut") or np.allclose(row.scores, exact, atol=0.03)
     assert len({tuple(row.scores) for row in rows if files[row.file_name][0] == files["_DSC0001.JPG"][0]}) == 1
     assert csv_lines(results.table("class_names").paths()[0]) == [row.class_name or "" for row in rows]
-    assert results.read("problems").count() == 3
+    assert results.read("problems").count() == 4
 
 
 def test_a_growing_folder_is_imported_once_and_served_without_it(spark, tmp_path, camera_files):
     contents, table = {name: content for name, (content, _) in camera_files.items()}, PhotoTable(spark, tmp_path / "t")
     for arrived in (dict(list(contents.items())[::2]), contents, {}):
         problems = table.import_folder(write_folder(tmp_path / "photos", arrived), "/set", 3)
-    assert sorted(problems.collect()) == [(f"/set/{name}", "unreadable") for name in sorted(list(contents)[-3:])]
+    assert sorted(problems.collect()) == [(f"/set/{name}", "unreadable") for name in sorted(list(contents)[-4:])]
     stored = table.originals().selectExpr("substring(file_path, 6)", "content", "import_no").collect()
     assert sorted(stored) == sorted((name, contents[name], 1 + at % 2) for at, name in enumerate(contents))
 
