@@ -24,7 +24,8 @@ def encode_pieces(docs: DataFrame, model: PerWorker, *, verify: bool = False) ->
     normaliser changes the text, or the text holds U+2581, which the format cannot tell from a space.
 
     Of equally short paths, the one whose last piece is longest wins. Repeated rows are encoded again, and no rows give
-    no rows. A run without any space is solved at once, in about 150 bytes of memory for each of its characters.
+    no rows. A long text, with or without spaces, is searched window by window and gets the same ids. Beside them and a
+    few copies of the text, it takes at most five bytes a character.
     """
 
     def encode(texts):

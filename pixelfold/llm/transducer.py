@@ -15,6 +15,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from io import StringIO
 from itertools import count, pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceNormalizer
 
-from pixelfold.llm.lists import Lists, bounds_of, run_bounds
+from pixelfold.llm.lists import Lists, bounds_of
 from pixelfold.llm.tokens import WordMemo, cut_into_words
 
 SPACE_MARKER = "▁"
@@ -43,6 +44,12 @@ REMEMBERED_PAIRS = 2**17
 # Fewer arcs than this, as in the rest of one endless word, are relaxed faster one by one.
 WIDE_LAYER_ARCS = 32
 
+# A lattice takes about 150 bytes a character, so a long text is composed this many characters at a time.
+WINDOW = 2**17
+
+# A space that follows neither a space nor the last byte of the marker, or else the end of the text.
+NEXT_WORD = re.compile(rb"(?<![ \x81]) |\Z")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -107,16 +114,20 @@ def _characters(texts: list[str]) -> Lists:
     return Lists(np.insert(points, bounds[1:], STOP), bounds + np.arange(len(bounds)))
 
 
+def _marked_characters(texts: list[str]) -> Lists:
+    return _characters([text.replace(" ", SPACE_MARKER) for text in texts])
+
+
 class LetterTree:
     """A deterministic transducer from each of some strings to its label."""
 
     def __init__(self, labelled: Iterable[tuple[int, str]]):
-        arcs, finals = {}, {}
+        arcs, finals, self.longest = {}, {}, 1
         for label, text in labelled:
             state = 0
             for character in text:
                 state = arcs.setdefault(state << CHAR_BITS | ord(character), len(arcs) + 1)
-            finals[state] = label
+            finals[state], self.longest = label, max(self.longest, len(text))
         self._arcs = pd.Index(np.fromiter(arcs, np.int64))
         self._labels = np.full(len(arcs) + 1, -1, np.int32)
         self._labels[list(finals)] = list(finals.values())
@@ -143,13 +154,15 @@ class Normaliser:
         self._rules = LetterTree((label, source) for label, (source, _) in enumerate(model.rewrites))
 
     def _rewrite(self, text: str) -> str:
-        starts, ends, labels = self._rules.compose(_characters([text]).values)
-        parts, done = [], 0
-        for match in np.lexsort((-ends, starts)).tolist():
-            if starts[match] >= done:
-                parts += text[done : starts[match]], self._model.rewrites[labels[match]][1]
-                done = ends[match]
-        return "".join(parts) + text[done:]
+        rewritten, done = StringIO(), 0
+        for offset in range(0, len(text), WINDOW):
+            seen = text[offset : offset + WINDOW + self._rules.longest]
+            starts, ends, labels = self._rules.compose(_characters([seen]).values)
+            for match in np.lexsort((-ends, starts)).tolist():
+                if done - offset <= starts[match] < WINDOW:
+                    rewritten.write(text[done : offset + starts[match]] + self._model.rewrites[labels[match]][1])
+                    done = offset + ends[match]
+        return rewritten.getvalue() + text[done:]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self._model.adds_prefix)
@@ -197,6 +210,7 @@ class PieceTransducer:
         self._unknown = model.kinds.index(UNKNOWN)
         self._weights = np.ones(len(model.pieces)) if model.merges else -np.array(model.scores)
         self._weights[self._unknown] = max(self._weights[label] for label, _ in normal) + FALLBACK_PENALTY
+        self._lengths = np.where(np.equal(model.kinds, NORMAL), list(map(len, model.pieces)), 1)
         by_byte = sorted((piece, label) for label, piece in enumerate(model.pieces) if model.kinds[label] == BYTE)
         self._byte_ids = np.array([label for _, label in by_byte], np.int32)
 
@@ -207,6 +221,7 @@ class PieceTransducer:
         self._surfaces = Lists.of(list(map(_surface, model.pieces, model.kinds)), np.uint8)
         drops_prefix = model.adds_prefix or model.squeezes_spaces
         self._opens_with_prefix = np.array([drops_prefix and piece.startswith(SPACE_MARKER) for piece in model.pieces])
+        self._squeezed = np.array([model.squeezes_spaces and piece == SPACE_MARKER for piece in model.pieces])
 
     def _lattice(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The arcs of the input composed with the pieces and the fallback; a state is a place in the input."""
@@ -217,50 +232,88 @@ class PieceTransducer:
         fallbacks = np.full(len(gaps), self._unknown, np.int32)
         return np.concatenate([starts, gaps]), np.concatenate([ends, gaps + 1]), np.concatenate([labels, fallbacks])
 
-    def _shortest_paths(self, texts: list[str]) -> Lists:
-        """The labels on each text's shortest path. Where no arc passes over, all paths meet and the search restarts."""
-        inputs = _characters([text.replace(" ", SPACE_MARKER) for text in texts])
-        starts, ends, labels = self._lattice(inputs.values)
-        places, passed = np.arange(len(inputs.values)), np.zeros(len(inputs.values), np.int64)
+    def _blank_states(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distance of each state and the label of the best arc into it, before any is reached."""
+        return np.full(number, np.inf), np.full(number, self._unknown)
+
+    def _search(self, arcs: Iterable, distances: np.ndarray, came_by: np.ndarray, reach: int = 0) -> np.ndarray:
+        """Relax the arcs in place. Where no arc passes over, all paths meet and the search restarts.
+
+        Arcs of an earlier window lead as far as ``reach``. Returns for each state how far those before it lead.
+        """
+        (starts, ends, labels), places = arcs, np.arange(len(distances))
+        passed = np.full(len(places), reach)
         np.maximum.at(passed, starts + 1, ends)
         furthest = np.maximum.accumulate(passed)
-        depths = places - np.maximum.accumulate(np.where(furthest <= places, places, 0))
+        depths = places - np.maximum.accumulate(np.where(furthest <= places, places, -1))
         arc_depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[starts]
         order = np.argsort(arc_depths, kind="stable")
-        starts, ends, labels = starts[order], ends[order], labels[order]
-        came_by, came_from = self._relax(len(places), run_bounds(arc_depths[order]), starts, ends, labels)
-
-        on_path, states = np.zeros(len(places), bool), np.flatnonzero(furthest[1:] == places[1:]) + 1
-        while len(states):
-            on_path[states] = True
-            states = came_from[states]
-            states = states[depths[states] > 0]
-        paths = Lists(came_by.astype(np.int32), inputs.bounds).keep(on_path)
-        return self._spell_unknown(paths, inputs.values[np.flatnonzero(on_path) - 1])
+        self._relax(distances, came_by, bounds_of(np.bincount(arc_depths)), starts[order], ends[order], labels[order])
+        return furthest
 
-    def _relax(self, states: int, layers: np.ndarray, *arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The label and start of the best arc into each state; of equal ones the earliest wins.
+    def _relax(self, distances: np.ndarray, came_by: np.ndarray, layers: np.ndarray, *arcs: np.ndarray) -> None:
+        """Find the best arc into each state; of equal ones the earliest wins.
 
         The arcs come in topological ``layers``, within which no two share an end. A prefix has only one encoding by
         merges, so each place is reached in a single state of the filter: the label of its best arc.
         """
-        distances, came_by, came_from = np.full(states, np.inf), np.full(states, self._unknown), np.zeros(states, int)
         done = 0
-        for low, high in pairwise(layers):
-            if low and high - low < WIDE_LAYER_ARCS:
+        for depth, (low, high) in enumerate(pairwise(layers)):
+            if depth and high - low < WIDE_LAYER_ARCS:
                 break
             (starts, ends, labels), done = (column[low:high] for column in arcs), high
-            reached = self._weights[labels] + (distances[starts] if low else 0)
+            reached = self._weights[labels] + (distances[starts] if depth else 0)
             better = np.flatnonzero(reached < distances[ends])
             if self._filter:
                 better = better[self._filter.weights(came_by[starts[better]], labels[better]) == 0]
-            ends = ends[better]
-            distances[ends], came_by[ends], came_from[ends] = reached[better], labels[better], starts[better]
+            distances[ends[better]], came_by[ends[better]] = reached[better], labels[better]
+        distances, came_by, weights = map(memoryview, (distances, came_by, self._weights))
         for start, end, label in zip(*(memoryview(column[done:]) for column in arcs), strict=True):
-            reached = distances[start] + self._weights[label]
-            if reached < distances[end] and not (self._filter and self._filter.weight(int(came_by[start]), label)):
-                distances[end], came_by[end], came_from[end] = reached, label, start
-        return came_by, came_from
+            reached = distances[start] + weights[label]
+            if reached < distances[end] and not (self._filter and self._filter.weight(came_by[start], label)):
+                distances[end], came_by[end] = reached, label
+
+    def _shortest_paths(self, texts: list[str]) -> Lists:
+        """The labels on each text's shortest path."""
+        inputs = _marked_characters(texts)
+        distances, came_by = self._blank_states(len(inputs.values))
+        meeting = self._search(self._lattice(inputs.values), distances, came_by) - np.arange(len(came_by))
+        on_path, states = np.zeros(len(came_by), bool), np.flatnonzero(meeting[1:] == 0) + 1
+        while len(states):
+            on_path[states] = True
+            states = states - self._lengths[came_by[states]]
+            states = states[meeting[states] > 0]
+        paths = Lists(came_by.astype(np.int32), inputs.bounds).keep(on_path)
+        return self._spell_unknown(paths, inputs.values[np.flatnonzero(on_path) - 1])
+
+    def _best_arcs(self, text: str) -> np.ndarray:
+        """The label of the best arc that ends with each character. Only one window's lattice exists at a time."""
+        best = np.empty(len(text), np.min_scalar_type(len(self._weights)))
+        carried, reach = self._blank_states(1), 0
+        for offset in range(0, len(text), WINDOW):
+            size = min(WINDOW, len(text) - offset)
+            characters = _marked_characters([text[offset : offset + size + self._lexicon.longest]]).values
+            arcs, (distances, came_by) = self._lattice(characters), self._blank_states(len(characters))
+            distances[: reach + 1], came_by[: reach + 1] = carried
+            reach = self._search([column[arcs[0] < size] for column in arcs], distances, came_by, reach)[size] - size
+            best[offset : offset + size] = came_by[1 : size + 1]
+            carried = distances[size : size + reach + 1], came_by[size : size + reach + 1]
+        return best
+
+    def _long_path(self, text: str) -> Iterator[np.ndarray]:
+        """The labels on one text's shortest path, window by window."""
+        best, on_path, place = self._best_arcs(text), np.zeros(len(text), bool), len(text) - 1
+        labels, lengths, marks = map(memoryview, (best, self._lengths, on_path))
+        while place >= 0:
+            marks[place] = True
+            place -= lengths[labels[place]]
+        last = None
+        for window in (slice(offset, offset + WINDOW) for offset in range(0, len(text), WINDOW)):
+            if len(ends := np.flatnonzero(on_path[window])):
+                path = Lists(best[window][ends].astype(np.int32), bounds_of([len(ends)]))
+                ids = self._spell_unknown(path, _marked_characters([text[window]]).values[ends]).values
+                yield ids[1:] if ids[0] == last == self._unknown else ids
+                last = ids[-1]
 
     def _spell_unknown(self, paths: Lists, last_characters: np.ndarray) -> Lists:
         """Put out the UTF-8 bytes of each fallback arc or, in a model without bytes, one unknown id per run."""
@@ -277,22 +330,52 @@ class PieceTransducer:
         ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelt, np.uint8)]
         return Lists(ids, bounds_of(widths)[paths.bounds])
 
-    def encode(self, texts: pa.Array) -> Lists:
-        normalised = self._normaliser(texts)
+    def _encode_short(self, normalised: pa.Array) -> Lists:
         if self._words is None:
             return self._shortest_paths(normalised.to_pylist())
         words, by_text = cut_into_words(Lists.from_arrow(normalised))
         return self._words(words).merged(by_text)
 
+    def _encode_long(self, normalised: pa.Scalar) -> Iterator[np.ndarray]:
+        """One text's ids, a stretch of whole words at a time."""
+        content, start = memoryview(normalised.as_buffer()).cast("B"), 0
+        while start < len(content):
+            end = NEXT_WORD.search(content, start + WINDOW).start() if self._words else len(content)
+            stretch, start = str(content[start:end], "utf-8"), end
+            if len(stretch) > 2 * WINDOW:
+                yield from self._long_path(stretch)
+            else:
+                yield self._encode_short(pa.array([stretch])).values
+
+    def encode(self, texts: pa.Array) -> Lists:
+        normalised = self._normaliser(texts)
+        is_long = pc.binary_length(normalised).to_numpy() > 2 * WINDOW
+        if not is_long.any():
+            return self._encode_short(normalised)
+        short, packed, bounds = self._encode_short(pc.if_else(is_long, "", normalised)), bytearray(), [0]
+        for row, (start, end) in enumerate(pairwise(short.bounds)):
+            for ids in self._encode_long(normalised[row]) if is_long[row] else [short.values[start:end]]:
+                packed += ids.tobytes()
+            bounds.append(len(packed) // 4)
+        return Lists(np.frombuffer(packed, np.int32), np.array(bounds))
+
     def decode(self, ids: Lists) -> pa.Array:
-        in_range = (ids.values >= 0) & (ids.values < self._surfaces.n_rows)
-        ids = Lists(np.where(in_range, ids.values, self._unknown), ids.bounds)
-        ids = ids.keep((self._surfaces.sizes > 0)[ids.values])
-        spelt = self._surfaces.take(ids.values).merged(ids.bounds).to_binary()
-        filled = np.flatnonzero(ids.sizes)
-        skips = np.zeros(ids.n_rows, np.int64)
-        skips[filled] = self._opens_with_prefix[ids.values[ids.bounds[filled]]]
-        return pa.array([_text(data[skip:]) for data, skip in zip(spelt.to_pylist(), skips, strict=True)], pa.string())
+        content, sizes, skips = bytearray(), np.zeros(ids.n_rows, np.int64), np.zeros(ids.n_rows, np.int64)
+        for offset in range(0, len(ids.values), WINDOW):
+            given = ids.values[offset : offset + WINDOW]
+            given = np.where((given >= 0) & (given < self._surfaces.n_rows), given, self._unknown)
+            some = Lists(given, (ids.bounds - offset).clip(0, len(given))).keep((self._surfaces.sizes > 0)[given])
+            if (squeezed := self._squeezed[some.values]).any():
+                # A model that squeezes spaces spells no lone marker before a text has begun.
+                solid = bounds_of(~squeezed)
+                some = some.keep(solid[1:] > np.repeat(solid[some.bounds[:-1]] - (sizes > 0), some.sizes))
+            opening = np.flatnonzero((sizes == 0) & (some.sizes > 0))
+            skips[opening] = self._opens_with_prefix[some.values[some.bounds[opening]]]
+            spelt = self._surfaces.take(some.values).merged(some.bounds)
+            content += spelt.values.tobytes()
+            sizes += spelt.sizes
+        view, ends = memoryview(content), sizes.cumsum()
+        return pa.array([_text(view[start:end]) for start, end in zip(ends - sizes + skips, ends)], pa.string())
 
 
 def _surface(piece: str, kind: int) -> bytes:
@@ -301,9 +384,9 @@ def _surface(piece: str, kind: int) -> bytes:
     return {UNKNOWN: UNKNOWN_SURFACE, CONTROL: ""}.get(kind, piece).replace(SPACE_MARKER, " ").encode()
 
 
-def _text(data: bytes) -> str:
+def _text(data: memoryview) -> str:
     """UTF-8 with one U+FFFD for each stray byte."""
     try:
-        return data.decode()
+        return str(data, "utf-8")
     except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
+        return re.sub("[\udc80-\udcff]", "�", str(data, "utf-8", "surrogateescape"))

@@ -2,7 +2,9 @@
 
 import random
 import struct
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pixelfold.llm.queries import PIECE_MODEL, encode_sentence_pieces
 from pixelfold.llm.tokens import tokenizer_file
 from pixelfold.llm.transducer import PieceTransducer, parse_model
 from tests import brute_force
-from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, odd_documents, odd_rows
+from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, odd_documents, odd_rows, prose
 
 # A made-up unigram vocabulary, and rewrite rules of which the longer must win.
 PIECES = ["▁", "a", "b", "e", "s", "t", "ab", "▁a", "▁ab", "ba", "bab", "st", "est", "▁▁", "'s", "é"]
@@ -52,6 +54,7 @@ MODELS = {
     "unigram with rewrites": lambda: unigram_model(rewrites=REWRITES),
     "unigram without prefix": lambda: unigram_model(prefix=False, squeeze=False),
     "unigram without bytes": lambda: unigram_model(fallback=False, squeeze=False),
+    "tied pieces": lambda: unigram_model(tied=True, extra=["aa", "aaa"]),
     "pieces that span words": lambda: unigram_model(squeeze=False, extra=["a▁b", "b▁"]),
 }
 
@@ -83,6 +86,28 @@ def test_very_long_texts_without_a_space():
     assert found.to_array().to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+@given(texts=st.lists(awkward_texts, max_size=3), window=st.sampled_from([1, 2, 3, 7, 20]))
+def test_the_size_of_a_window_changes_no_id_and_no_text(both, texts, window):
+    transducer, library = both
+    texts = [*texts, "", "a" * 41, "ab" * 21 + " 1.A中中中", " " * 19 + "best"]
+    with patch("pixelfold.llm.transducer.WINDOW", window):
+        ids = transducer.encode(pa.array(texts))
+        decoded = transducer.decode(ids).to_pylist()
+    expected = library.encode(texts, num_threads=1)
+    assert ids.to_array().to_pylist() == expected and decoded == [library.decode(row) or "" for row in expected]
+
+
+@pytest.mark.parametrize("separator", [" ", ""])
+def test_a_long_text_takes_a_few_bytes_a_character(separator, monkeypatch):
+    monkeypatch.setattr("pixelfold.llm.transducer.WINDOW", 2**13)
+    transducer = PieceTransducer(parse_model(MODELS["published merges"]()))
+    texts = pa.array([prose(0, 1000).replace(" ", separator) * 130])
+    tracemalloc.start()
+    decoded, (_, peak) = transducer.decode(transducer.encode(texts)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decoded == texts and peak < 12 * texts.nbytes
+
+
 def test_tied_paths_are_decided_as_in_the_library():
     content, texts = unigram_model(tied=True), ["aba", "abab ababa", "best est", "baba abababa"]
     found = PieceTransducer(parse_model(content)).encode(pa.array(texts))
