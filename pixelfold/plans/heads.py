@@ -18,7 +18,7 @@ from pixelfold.ml import LinearHead, LinearHeadModel, MacroF1Evaluator
 from pixelfold.operators.features import labelled_features, mean_pooled, with_head_logits
 from pixelfold.operators.folds import stratify
 from pixelfold.operators.predictions import with_class_names, with_predicted
-from pixelfold.runtime import cached, local_frame, materialise, spread, together
+from pixelfold.runtime import cached, local_frame, materialise, together
 from pixelfold.sources.results import Results, class_name_csv
 from pixelfold.sources.weights import load_networks, weights_table
 from pixelfold.training import trainer
@@ -39,14 +39,15 @@ TUNED_SCHEMA = (
 
 
 def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
-    return materialise(mean_pooled(feature_maps, config.features).select("image_id", "features"))
+    return mean_pooled(feature_maps, config.features).select("image_id", "features")
 
 
 def _fold_samples(
     manifest: DataFrame, pooled: DataFrame, config: TrainConfig, shuffled: bool = True
 ) -> AbstractContextManager[DataFrame]:
-    samples = deal_folds(labelled_features(manifest, pooled, config.classes), config, shuffled)
-    return nullcontext(in_stretches(samples)) if config.shard_batches else cached(spread(samples, "row_id"))
+    """Dealing folds reads the samples several times, so they are joined to their features once and stored."""
+    samples = deal_folds(materialise(labelled_features(manifest, pooled, config.classes)), config, shuffled)
+    return nullcontext(in_stretches(samples)) if config.shard_batches else cached(samples)
 
 
 def _fold_runs(config: TrainConfig) -> list[Run]:
@@ -92,7 +93,7 @@ def cross_validate(
 
 def fit_and_score(manifest: DataFrame, feature_maps: DataFrame, results: Results, config: TrainConfig) -> DataFrame:
     """Train one head on all samples and return the ``logits`` of every usable map; none without samples."""
-    run, pooled = trainer.fresh_head(config), _pooled(feature_maps, config)
+    run, pooled = trainer.fresh_head(config), materialise(_pooled(feature_maps, config))
     with cached(labelled_features(manifest, pooled, config.classes)) as samples:
         trainer.fit(samples, [run])
     scored = with_head_logits(pooled, _save(results, [run], [run.network]))
@@ -209,7 +210,7 @@ def train_and_predict(
         raise ValueError("the members need different model names")
     config = members[0]
     runs = [run for member in members for run in _fold_runs(member)]
-    pooled = _pooled(feature_maps, config)
+    pooled = materialise(_pooled(feature_maps, config))
     with _fold_samples(manifest, pooled, config) as samples:
         trainer.fit(samples, runs)
     heads = _save(results, runs, [run.best for run in runs])

@@ -1,6 +1,6 @@
 """Jobs that turn image files and feature maps into stored pixels, tensors and features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,10 +15,11 @@ from pixelfold.functions.vectors import is_class
 from pixelfold.operators import features, images
 from pixelfold.operators.features import nested_lists
 from pixelfold.operators.images import flat_tensor, stacked_squares
+from pixelfold.operators.joins import lookup_payloads
 from pixelfold.operators.manifest import with_manifest_paths
 from pixelfold.operators.ranking import number_rows, shuffle
 from pixelfold.operators.rows import Checks, accepted, refused
-from pixelfold.runtime import materialise, spread
+from pixelfold.runtime import materialise, spread, together
 from pixelfold.sources.photos import PhotoTable, image_source
 from pixelfold.sources.results import Results
 
@@ -39,26 +40,32 @@ def image_samples(
     classes: int = CLASSES,
     sizes: Sequence[int] = (),
     grey: bool = False,
+    place: Callable[[DataFrame], DataFrame] = lambda samples: samples,
 ) -> DataFrame:
-    """``row_id``, ``label`` and ``image_path`` of the rows with a class and a picture; the others go to ``quarantine``.
+    """``row_id``, ``label`` and picture of the rows with a class and a picture; the others go to ``quarantine``.
 
-    If the ``sizes`` are small, each listed file is resized to them where it is read, in this same pass, and the
-    samples carry the results. Otherwise only headers are looked at, and ``with_pixels`` fetches the pictures later.
+    The picture comes at each of the ``sizes`` or, without any, as ``content`` with its size. It is joined last, so
+    ``place``, which numbers the samples or deals them to folds, sorts no pixels.
+
+    If the sizes are small, each listed file is resized where it is read, in the pass that judges it. Otherwise that
+    pass looks only at headers, and the samples then go to their files.
     """
     listing = with_manifest_paths(manifest, root).select("row_id", "label", "image_path")
-    resize = partial(images.with_squares, sizes=sizes if images.are_small(sizes) else (), grey=grey)
-    audited = materialise(images.process_listed(listing, image_files, resize))
+    files, resized_early = images.with_status(images.listed_files(image_files, listing)), images.are_small(sizes)
+    if resized_early:
+        files = materialise(images.with_squares(files, sizes, grey))
+    audited = materialise(images.attach(listing, files.select("file_path", "status")))
     checks = image_sample_checks(classes)
-    results.report("quarantine", refused(audited, checks).select(*listing.columns, "reason"))
-    return accepted(audited, checks).drop("status")
-
-
-def with_pixels(samples: DataFrame, image_files: DataFrame, sizes: Sequence[int], grey: bool = False) -> DataFrame:
-    """Give ``image_samples`` their pictures at the ``sizes`` or, without any, their ``content`` and its size."""
-    if images.are_small(sizes):
-        return samples.drop("image_path")
-    files = images.with_content(samples, image_files).drop("image_path", "status")
-    return images.with_squares(files.drop("height", "width"), sizes, grey) if sizes else files
+    placed, _ = together(
+        results.spark,
+        lambda: place(accepted(audited, checks).drop("status")),
+        lambda: results.report("quarantine", refused(audited, checks).select(*listing.columns, "reason")),
+    )
+    if resized_early:
+        squares = files.drop("status").withColumnRenamed("file_path", "image_path")
+        return lookup_payloads(placed, squares, "image_path").drop("image_path")
+    found = images.with_content(placed, image_files).drop("image_path", "status")
+    return images.with_squares(found.drop("height", "width"), sizes, grey) if sizes else found
 
 
 def _with_tensors(samples: DataFrame, recipe: Recipe, size: int) -> DataFrame:
@@ -105,8 +112,9 @@ def training_batches(
     The epoch changes the augmentation but not the order.
     """
     sizes = [size] if resizes_first(recipe) else []
-    shuffled = shuffle(image_samples(manifest, image_files, results, root, classes, sizes), "row_id", seed)
-    samples = with_pixels(shuffled.selectExpr("*", f"seq div {batch} AS batch_no"), image_files, sizes)
+    order = partial(shuffle, key="row_id", seed=seed)
+    shuffled = image_samples(manifest, image_files, results, root, classes, sizes, place=order)
+    samples = shuffled.selectExpr("*", f"seq div {batch} AS batch_no")
     planned = samples.withColumn("plan", draw_plan(recipe, ["row_id", f"{epoch:d}"], seed, size))
     return results.replace("batches", _with_tensors(planned, recipe, size))
 
@@ -121,10 +129,11 @@ def validation_batches(
     classes: int = CLASSES,
 ) -> DataFrame:
     """Store resized, normalised tensors in list order as ``batches``."""
-    numbered = number_rows(image_samples(manifest, image_files, results, root, classes, [size]), ["row_id"])
+    order = partial(number_rows, order=["row_id"])
+    numbered = image_samples(manifest, image_files, results, root, classes, [size], place=order)
     placed = numbered.selectExpr("*", f"seq div {batch} AS batch_no", f"int(seq % {batch}) AS slot").drop("seq")
     recipe = TRAINING_RECIPES["none"]
-    planned = with_pixels(placed, image_files, [size]).withColumn("plan", draw_plan(recipe, [], size=size))
+    planned = placed.withColumn("plan", draw_plan(recipe, [], size=size))
     return results.replace("batches", _with_tensors(planned, recipe, size).drop("plan"))
 
 

@@ -87,6 +87,23 @@ def test_with_a_bucketed_table_only_the_samples_move_when_the_crop_comes_first(s
     assert sorted(results.read("batches").collect()) == sorted(job(manifest, files).collect())
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", [tensors.training_batches, partial(networks.cross_validate, config={"epochs": 1})])
+def test_samples_are_put_in_order_without_their_pixels(spark, odd_dir, results, queries_of_job, job):
+    tables = read_tables(spark, odd_dir, "train_manifest", "image_files")
+    store, numbers = queries_of_job(lambda: job(*tables, results, TRAIN_ROOT))
+    plans = (store.execution(number).get().physicalPlanDescription() for number in numbers)
+    ordering = [plan for plan in plans if "rangepartitioning" in plan]
+    assert ordering and not any(f"{images.square_column(16)}#" in plan for plan in ordering)
+
+
+def test_heads_read_the_maps_and_join_them_to_the_manifest_once(spark, tiny_dir, queries_of_job):
+    store, numbers = queries_of_job(lambda: QUERIES["head_cross_validate"](spark, tiny_dir))
+    plans = [store.execution(number).get().physicalPlanDescription() for number in numbers]
+    assert sum("activations#" in plan for plan in plans) == 1
+    assert sum(bool(re.search(r"Left keys.*image_id", plan)) for plan in plans) == 1
+
+
 @pytest.mark.parametrize("name", ["prepare_training_manifest", "cv_split_batches"])
 def test_folds_and_splits_start_no_python_worker(spark, tiny_dir, queries_of_job, name):
     store, numbers = queries_of_job(lambda: QUERIES[name](spark, tiny_dir).collect())
