@@ -1,8 +1,8 @@
 """A deep convolutional network with a linear head, and its gradient for one block of pictures."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,7 +12,7 @@ from pixelfold.kernels.pixels import CHANNEL_MEANS, CHANNEL_STDS
 
 
 class Layer(NamedTuple):
-    """A convolution of ``inputs`` channels, plus its input if it is a ``skip`` layer, with negatives set to zero."""
+    """A convolution, plus its input if it is a ``skip`` layer. Unless it is ``linear``, negatives become zero."""
 
     inputs: int
     channels: int
@@ -20,12 +20,19 @@ class Layer(NamedTuple):
     stride: int
     padding: int
     skip: bool
+    linear: bool = False
 
     @property
     def size(self) -> int:
         return (self.inputs * self.kernel**2 + 1) * self.channels
 
 
+# Maps a luminance between 0 and 1 to the three channels that a colour backbone takes.
+GREY_ADAPTER = Layer(inputs=1, channels=3, kernel=1, stride=1, padding=0, skip=False, linear=True)
+
+# The weight and bias of each channel with which the adapter shows a backbone the grey picture as if it were RGB.
+NEUTRAL_ADAPTER = np.column_stack([1 / CHANNEL_STDS, -CHANNEL_MEANS / CHANNEL_STDS])
+
 # For each layer of a forward pass: the shape of its padded input, that input's windows as rows, and its output.
 Trace = list[tuple[tuple[int, ...], np.ndarray, np.ndarray]]
 
@@ -41,7 +48,13 @@ class Backbone(Network):
 
     @property
     def grey(self) -> bool:
-        return False
+        return self.layers[0] == GREY_ADAPTER
+
+    def for_grey(self, adapter: np.ndarray = NEUTRAL_ADAPTER) -> Self:
+        """The same layers behind a ``GREY_ADAPTER``, which is trained with them. A grey network stays as it is."""
+        if self.grey:
+            return self
+        return replace(self, layers=(GREY_ADAPTER, *self.layers), stem=np.append(adapter.T, self.stem)[None])
 
     @cached_property
     def _matrices(self) -> list[np.ndarray]:
@@ -50,6 +63,8 @@ class Backbone(Network):
         return [part.reshape(-1, layer.channels) for part, layer in zip(parts, self.layers, strict=True)]
 
     def _normalised(self, stack: np.ndarray) -> np.ndarray:
+        if self.grey:
+            return stack / np.float32(255)
         side = self.input_size
         rows = stack.reshape(len(stack), side, -1) * np.tile(1 / (255 * CHANNEL_STDS), side).astype(np.float32)
         rows -= np.tile(CHANNEL_MEANS / CHANNEL_STDS, side).astype(np.float32)
@@ -67,7 +82,8 @@ class Backbone(Network):
             windows = windows[:, :: layer.stride, :: layer.stride]
             rows = windows.reshape(-1, len(matrix) - 1)
             sums = (rows @ matrix[:-1] + matrix[-1]).reshape(*windows.shape[:3], layer.channels)
-            values = np.maximum(sums + values if layer.skip else sums, 0)
+            sums = sums + values if layer.skip else sums
+            values = sums if layer.linear else np.maximum(sums, 0)
             trace.append((padded.shape, rows, values))
         return values.mean(axis=(1, 2), dtype=float), trace
 
@@ -79,7 +95,7 @@ class Backbone(Network):
         slope, gradients = (feature_slope / trace[-1][2].shape[1] ** 2).astype(np.float32)[:, None, None], []
         for place in reversed(range(len(trace))):
             layer, (shape, rows, outputs) = self.layers[place], trace[place]
-            slope = slope * (outputs > 0)
+            slope = slope if layer.linear else slope * (outputs > 0)
             flat = slope.reshape(-1, layer.channels)
             gradients[:0] = (rows.T @ flat).ravel(), flat.sum(axis=0)
             if place:
@@ -93,11 +109,18 @@ class Backbone(Network):
         return np.concatenate(gradients, dtype=float)
 
     def record(self) -> dict:
-        """The network as a row of a table of tuned backbones, with weights by output and input channel, row, column."""
-        layers = []
+        """The network as a row of a table of tuned backbones, with weights by output and input channel, row, column.
+
+        The adapter of a grey network is its ``stem`` and ``stem_bias``.
+        """
+        layers, adapter = [], {}
         for layer, matrix in zip(self.layers, self._matrices, strict=True):
             weights = matrix[:-1].reshape(layer.kernel, layer.kernel, layer.inputs, -1).transpose(3, 2, 0, 1)
-            shape = {name: value for name, value in layer._asdict().items() if name != "inputs"}
-            layers.append(shape | {"weights": weights.ravel().tolist(), "bias": matrix[-1].tolist()})
+            weights, bias = weights.ravel().tolist(), matrix[-1].tolist()
+            if layer == GREY_ADAPTER:
+                adapter = {"stem": weights, "stem_bias": bias}
+            else:
+                shape = {name: value for name, value in layer._asdict().items() if name not in ("inputs", "linear")}
+                layers.append(shape | {"weights": weights, "bias": bias})
         head = {"head": self.head[:, :-1].ravel().tolist(), "head_bias": self.head[:, -1].tolist()}
-        return {**self._identity(), "layers": layers, **head}
+        return {**self._identity(), **adapter, "layers": layers, **head}

@@ -11,6 +11,7 @@ from pixelfold.functions.augment import Recipe
 from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.functions.losses import named_loss
 from pixelfold.functions.vectors import argmax, is_class, log_softmax, softmax
+from pixelfold.kernels.backbone import Backbone
 from pixelfold.kernels.network import Network
 from pixelfold.plans import heads, inference, networks
 from pixelfold.queries import LIST_ROOT, TRAIN_ROOT
@@ -59,6 +60,16 @@ def _held_out_losses(spark: SparkSession, data_dir: str, output_dir: str | None,
     return scored.select("row_id", "label", "fold", "logits", loss, "predicted")
 
 
+def _tuned_on_photos(
+    photos: DataFrame, pretrained: Sequence[tuple[Backbone, dict]], results: Results, options: Mapping | None
+) -> DataFrame:
+    members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in pretrained]
+    manifest = photos.selectExpr("photo_id AS row_id", "string(photo_id) AS image_id", "label")
+    labelled = photos.where(is_class("label")).selectExpr("concat('/', photo_id) AS file_path", "content")
+    held_out = networks.fine_tune_backbones(manifest, with_jpegs(labelled), members, results, "/")
+    return held_out.withColumnRenamed("row_id", "photo_id").drop("seq")
+
+
 def train_cross_validated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TrainConfig | Mapping | None = None
 ) -> DataFrame:
@@ -89,11 +100,24 @@ def finetune_pretrained_backbones(
     ``options`` take precedence over the recipes.
     """
     photos, pretrained = read_tables(spark, data_dir, "field_photos", "pretrained_backbones")
-    members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in load_backbones(pretrained)]
-    manifest = photos.selectExpr("photo_id AS row_id", "string(photo_id) AS image_id", "label")
-    labelled = photos.where(is_class("label")).selectExpr("concat('/', photo_id) AS file_path", "content")
-    held_out = networks.fine_tune_backbones(manifest, with_jpegs(labelled), members, Results(spark, output_dir), "/")
-    return held_out.withColumnRenamed("row_id", "photo_id").drop("seq")
+    return _tuned_on_photos(photos, load_backbones(pretrained), Results(spark, output_dir), options)
+
+
+def finetune_grey_backbone(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str | None = None,
+    options: Mapping | None = None,
+) -> DataFrame:
+    """Fine-tune a colour backbone on the photos' luminance alone, to see what a monochrome camera could tell.
+
+    A trained adapter turns the one channel into three. Without a ``model``, the one with the smallest input is taken.
+    """
+    table = read_table(spark, data_dir, "pretrained_backbones")
+    found = load_backbones(table if model is None else table.where(F.col("model") == model))
+    chosen, options = sorted(found, key=lambda member: member[0].input_size)[:1], {**(options or {}), "grey": True}
+    return _tuned_on_photos(read_table(spark, data_dir, "field_photos"), chosen, Results(spark, output_dir), options)
 
 
 def finetune_saved_networks(

@@ -140,7 +140,8 @@ def _checked(row: Row, classes: int, features: int, grey: bool) -> Network:
     if "layers" in row and row.layers:
         layers, stem = _checked_layers(row, name)
         head = _with_bias(row, "head", name, classes, layers[-1].channels)
-        return Backbone(row.model, row.fold, row.input_size, stem, head, layers)
+        backbone = Backbone(row.model, row.fold, row.input_size, stem, head, layers)
+        return backbone.for_grey(_with_bias(row, "stem", name, 3, 1)) if "stem" in row and row.stem else backbone
     if row.input_size is None or row.input_size < 0 or row.input_size % 2:
         raise ValueError(f"{name}: input_size must be even and not negative, not {row.input_size}")
     stem = _with_bias(row, "stem", name, features if row.input_size else 0, PATCH_PIXELS * (1 if grey else 3))

@@ -221,7 +221,9 @@ def descent_schedule(epoch):
 
 
 def backbone_features(weights, picture):
-    values = normalise(resize(picture, weights["input_size"]))
+    values = normalise(resize(grey(picture) if weights.get("stem") else picture, weights["input_size"]))
+    if weights.get("stem"):
+        values = np.stack([weight * values[0] + bias for weight, bias in zip(weights["stem"], weights["stem_bias"])])
     for layer in weights["layers"]:
         kernel, stride, edge = layer["kernel"], layer["stride"], layer["padding"]
         padded = np.pad(values, ((0, 0), (edge, edge), (edge, edge)))

@@ -201,12 +201,14 @@ def test_gradients_match_finite_differences(name, size):
     assert np.allclose(sums["curvature"], directions.T @ directions, atol=1e-6)
 
 
-def test_the_gradient_of_every_layer_of_a_deep_network_matches_finite_differences():
+@pytest.mark.parametrize("grey", [False, True])
+def test_the_gradient_of_every_layer_of_a_deep_network_matches_finite_differences(grey):
     draw = np.random.default_rng(2)
     layers = Layer(3, 2, 3, 2, 0, False), Layer(2, 3, 3, 2, 1, False), Layer(3, 3, 3, 1, 1, True)
     layers += (Layer(3, 4, 2, 2, 0, False),)
     stem = draw.normal(0.05, 0.3, (1, sum(layer.size for layer in layers))).astype(np.float32)
     network = Backbone("m", 0, 14, stem.astype(float), draw.normal(0, 0.3, (5, 5)), layers)
+    network = network.for_grey() if grey else network
     photos, labels, kept = noise(2, 14, 14, 3), np.array([1, 3]), np.array([[2.0, 0, 2, 2], [2, 2, 2, 0]])
 
     def total(parameters):
