@@ -49,6 +49,9 @@ POOLED_BYTES = 2**16
 ONLY_WORDS = bytes(byte if inside else ord(" ") for byte, inside in enumerate(ALPHABETIC))
 WORD_END = re.compile(rb"[^a-z\x80-\xff]|\Z")
 
+# A word takes some hundred bytes until its likelihoods are known, so a pool is closed at about this many.
+POOL_WORDS = 2**18
+
 # Expectation-maximisation ends for a text once a step gains less log-likelihood than this.
 TOLERANCE = 0.01
 
@@ -62,29 +65,38 @@ class LanguageModel(NamedTuple):
     log_probs: np.ndarray
 
 
-def _pooled(text: pa.Scalar) -> Counter:
-    """The distinct words of a text and how often it has each."""
+def _pools(text: pa.Scalar) -> Iterator[Counter]:
+    """The distinct words of each stretch of a text, and how often it has each."""
     content, words, start = memoryview(text.as_buffer()).cast("B"), Counter(), 0
     while start < len(content):
         end = WORD_END.search(content, start + POOLED_BYTES).start()
         words.update(bytes(content[start:end]).translate(ONLY_WORDS).split())
         start = end
-    return words
+        if len(words) >= POOL_WORDS or (words and end == len(content)):
+            yield words
+            words = Counter()
 
 
-def _vocabulary(texts: pa.Array) -> tuple[Lists, np.ndarray, Lists]:
-    """Each text's words as numbers, what each counts for, and the folded spelling of each number between two spaces.
+def _vocabularies(texts: pa.Array) -> Iterator[tuple[slice, Lists, np.ndarray, Lists]]:
+    """The rows and the ``_vocabulary`` of each run of short texts and each pool of a long one, in their order.
 
-    A long text names each of its words only once, which changes no sum over them.
+    A pool names each of its words only once, which changes no sum over them.
     """
-    texts = folded(texts)
-    pools = {row: _pooled(texts[row]) for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > POOLED_BYTES)}
-    if pools:
-        texts = pa.array(b" ".join(pools[row]).decode() if row in pools else str(one) for row, one in enumerate(texts))
+    texts, done = folded(texts), 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > POOLED_BYTES).tolist():
+        if done < row:
+            yield slice(done, row), *_vocabulary(texts[done:row])
+        done = row + 1
+        for pool in _pools(texts[row]):
+            yield slice(row, done), *_vocabulary(pa.array([b" ".join(pool).decode()]), list(pool.values()))
+    if done < len(texts):
+        yield slice(done, len(texts)), *_vocabulary(texts[done:])
+
+
+def _vocabulary(texts: pa.Array, counts: Sequence[int] | int = 1) -> tuple[Lists, np.ndarray, Lists]:
+    """Each text's words as numbers, what each counts for, and the spelling of each number between two spaces."""
     words = split_words(texts, ALPHABETIC)
-    repeats = np.ones(len(words.starts), np.float32)
-    for row, counts in pools.items():
-        repeats[words.bounds[row] : words.bounds[row + 1]] = list(counts.values())
+    repeats = np.full(len(words.starts), counts, np.float32)
     numbers, examples = number_distinct(words.hashes().values)
     starts = words.starts[examples] - 1
     sizes = words.ends[examples] + 1 - starts
@@ -111,11 +123,12 @@ def _buckets(spellings: Lists) -> Iterator[tuple[slice, Lists]]:
 
 
 def _gram_counts(texts: pa.Array) -> np.ndarray:
-    words, repeats, spellings = _vocabulary(texts)
-    counts, occurrences = np.zeros(BUCKETS + 1), np.bincount(words.values, repeats)
-    for own, buckets in _buckets(spellings):
-        weights = np.repeat(occurrences[own], buckets.sizes)
-        counts += sum(np.bincount(by_order, weights, BUCKETS + 1) for by_order in buckets.values)
+    counts = np.zeros(BUCKETS + 1)
+    for _, words, repeats, spellings in _vocabularies(texts):
+        occurrences = np.bincount(words.values, repeats)
+        for own, buckets in _buckets(spellings):
+            weights = np.repeat(occurrences[own], buckets.sizes)
+            counts += sum(np.bincount(by_order, weights, BUCKETS + 1) for by_order in buckets.values)
     return counts[:BUCKETS]
 
 
@@ -149,17 +162,26 @@ def train_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
     return LanguageModel([names[place] for place in seen], np.pad(log_probs, ((0, 0), (0, 1))))
 
 
-def _word_likelihoods(texts: pa.Array, log_probs: np.ndarray) -> tuple[Lists, np.ndarray]:
-    """The weight of each word of each text, and its likelihood in each language relative to the best."""
-    words, repeats, spellings = _vocabulary(texts)
+def _spelling_likelihoods(spellings: Lists, log_probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     evidence = np.zeros((len(log_probs), spellings.n_rows), np.float32)
     for own, buckets in _buckets(spellings):
         for found, language in zip(evidence, log_probs):
             found[own] += buckets.sums(sum(map(language.take, buckets.values)))
     weights = np.ceil((spellings.sizes - 2) / WORD_BYTES).astype(np.float32)
-    evidence = (evidence - evidence.max(axis=0)) / (len(ORDERS) * weights)
-    likelihoods = np.exp(np.maximum(evidence, -MAX_EVIDENCE))
-    return Lists(weights[words.values] * repeats, words.bounds), likelihoods.take(words.values, axis=1)
+    evidence -= evidence.max(axis=0)
+    evidence /= len(ORDERS) * weights
+    return weights, np.exp(np.maximum(evidence, -MAX_EVIDENCE, out=evidence), out=evidence)
+
+
+def _word_likelihoods(texts: pa.Array, log_probs: np.ndarray) -> tuple[Lists, np.ndarray]:
+    """The weight of each word of each text, and its likelihood in each language relative to the best."""
+    sizes, parts = np.zeros(len(texts), np.int64), []
+    for rows, words, repeats, spellings in _vocabularies(texts):
+        weights, likelihoods = _spelling_likelihoods(spellings, log_probs)
+        parts.append((weights[words.values] * repeats, likelihoods.take(words.values, axis=1)))
+        sizes[rows] += words.sizes
+    weights, likelihoods = (np.concatenate(column, axis=-1) for column in zip(*parts))
+    return Lists(weights, bounds_of(sizes)), likelihoods
 
 
 def fit_mixtures(
@@ -196,8 +218,9 @@ def select_mixtures(
     growing = np.arange(words.n_rows)
     for size in range(1, len(overall) + 1):
         own, members = words.take(growing), ranking[:size, growing]
-        places = ranges(words.bounds[growing], own.sizes) + np.repeat(members * len(words.values), own.sizes, axis=1)
-        shares, fit = fit_mixtures(own, likelihoods.take(places), iterations if size > 1 else 0)
+        places = ranges(words.bounds[growing], own.sizes)
+        admitted = np.array([likelihoods[np.repeat(member, own.sizes), places] for member in members])
+        shares, fit = fit_mixtures(own, admitted, iterations if size > 1 else 0)
         better = fit - best[growing] > price[growing]
         growing = growing[better]
         if not len(growing):
@@ -247,7 +270,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, **options) -> Data
 
     The options are the most ``iterations`` of expectation-maximisation and the price of one more language, which for n
     words is ``penalty + ln(n) / 2 + word_penalty * n`` in log-likelihood. Repeated rows get the same result, and no
-    rows give no rows.
+    rows give no rows. A long text is read whole, in about 20 bytes per language for each word of its pools.
     """
     return with_fields(docs, _prediction(docs, model, **options))
 

@@ -103,6 +103,20 @@ def test_a_long_text_takes_memory_by_its_vocabulary_and_gets_the_same_shares(mod
     assert np.allclose(shares(pa.array([text * 3])), expected, atol=1e-4)
 
 
+def test_cutting_long_texts_into_pools_changes_no_count_and_no_share(model, monkeypatch):
+    def outcome():
+        shares = languages.fit_mixtures(*languages._word_likelihoods(texts, model.log_probs), 20, 0)[0]
+        return languages._gram_counts(texts), shares
+
+    mixed = f"{prose(1, 400, 'de')} {prose(2, 300, 'ru')}"
+    texts = pa.array([mixed, "short", prose(3, 5, "ru"), f"word{' 1' * 400}", prose(4, 500), "last"])
+    counts, shares = outcome()
+    monkeypatch.setattr(languages, "POOLED_BYTES", 200)
+    monkeypatch.setattr(languages, "POOL_WORDS", 50)
+    assert max(map(len, languages._pools(texts[0]))) < 100
+    assert np.array_equal(outcome()[0], counts) and np.allclose(outcome()[1], shares, atol=1e-4)
+
+
 def test_odd_rows_get_defined_results(spark, model):
     assert model.languages == ["de", "en", "ru"]
     rows = identify_languages(odd_documents(spark), model).collect()
