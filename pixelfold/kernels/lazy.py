@@ -2,11 +2,13 @@
 
 A resize to a side of n looks at only 2n x 2n points of its source, and flips, crops and warps merely change which
 points those are. So such steps are composed as functions of coordinates. At the end the file is decoded tile by tile,
-and each tile hands over just the points that were asked for. The result is the same, level for level.
+and each tile hands over just the points that were asked for, by any number of views and sizes at once. The result is
+the same, level for level.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,16 +18,36 @@ from pixelfold.kernels import png
 # The most pixels that are decoded into one array, which then takes 200 MB.
 FRAME_PIXELS = 2**26
 
+# Requests share a pass over their file up to this many points, each of which takes about 30 bytes meanwhile.
+PASS_POINTS = 2**22
+
+
+@dataclass(frozen=True, eq=False)
+class Request:
+    """A result that still needs the levels at some points of a file. ``finish`` makes it from them."""
+
+    content: bytes
+    rows: np.ndarray
+    columns: np.ndarray
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+    @property
+    def points(self) -> np.broadcast:
+        return np.broadcast(self.rows, self.columns)
+
+    def then(self, step: Callable[[np.ndarray], np.ndarray]) -> "Request":
+        return replace(self, finish=lambda levels: step(self.finish(levels)))
+
 
 @dataclass(frozen=True, eq=False)
 class LazyPicture:
-    """``at(rows, columns)`` gives the levels at these points, for one pass over the file. It is sliced like an array.
+    """``ask(rows, columns)`` gives the request for the levels at these points. It is sliced like an array.
 
     A picture that no step has changed yet also has its file's ``content``.
     """
 
     shape: tuple[int, int, int]
-    at: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ask: Callable[[np.ndarray, np.ndarray], Request]
     content: bytes | None = None
 
     def __getitem__(self, key: slice | tuple[slice, slice]) -> "LazyPicture":
@@ -33,14 +55,14 @@ class LazyPicture:
         down, across = (range(side)[span] for side, span in zip(self.shape, spans))
         return LazyPicture(
             (len(down), len(across), self.shape[2]),
-            lambda rows, columns: self.at(down.start + down.step * rows, across.start + across.step * columns),
+            lambda rows, columns: self.ask(down.start + down.step * rows, across.start + across.step * columns),
         )
 
     def swapaxes(self, first: int, second: int) -> "LazyPicture":
         if {first, second} != {0, 1}:
             raise ValueError("only rows and columns can be swapped")
         height, width, channels = self.shape
-        return LazyPicture((width, height, channels), lambda rows, columns: self.at(columns, rows))
+        return LazyPicture((width, height, channels), lambda rows, columns: self.ask(columns, rows))
 
     def __array__(self, dtype=None, copy=None) -> np.ndarray:
         """All levels after all, for code that can work with nothing less."""
@@ -54,16 +76,48 @@ Picture = np.ndarray | LazyPicture
 
 
 def _gather(content: bytes, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    rows, columns = np.broadcast_arrays(rows, columns)
-    order = np.argsort(rows, axis=None, kind="stable")
-    ys, xs, levels = rows.flat[order], columns.flat[order], np.zeros((len(order), 3), np.uint8)
+    """The levels at a flat list of points, from one pass over the file."""
+    order = np.argsort(rows, kind="stable")
+    ys, xs, levels = rows[order], columns[order], np.zeros((len(order), 3), np.uint8)
     for tile in png.tiles(content):
-        band = slice(*np.searchsorted(ys, (tile.rows[0], tile.rows[-1] + 1)))
+        band = slice(*np.searchsorted(ys, np.array([tile.rows[0], tile.rows[-1] + 1], ys.dtype)))
         y, off_row = np.divmod(ys[band] - tile.rows.start, tile.rows.step)
         x, off_column = np.divmod(xs[band] - tile.columns.start, tile.columns.step)
         inside = (off_row == 0) & (off_column == 0) & (x >= 0) & (x < len(tile.columns))
         levels[order[band][inside]] = tile.levels[y[inside], x[inside]]
-    return levels.reshape(*rows.shape, 3)
+    return levels
+
+
+def _answer(requests: Sequence[Request]) -> list[np.ndarray]:
+    """The results of several requests to the same file."""
+    bounds = np.cumsum([0, *(request.points.size for request in requests)])
+    (rows, columns), spans = np.empty((2, bounds[-1]), np.int32), list(map(slice, bounds, bounds[1:]))
+    for request, span in zip(requests, spans):
+        rows[span].reshape(request.points.shape)[...] = request.rows
+        columns[span].reshape(request.points.shape)[...] = request.columns
+    levels = _gather(requests[0].content, rows, columns)
+    return [request.finish(levels[span].reshape(*request.points.shape, 3)) for request, span in zip(requests, spans)]
+
+
+def fulfilled(begun: Iterable[np.ndarray | Request]) -> list[np.ndarray]:
+    """Replace each request by its result. Those to one file share a pass, as far as ``PASS_POINTS`` allows."""
+    results, waiting, points = [], defaultdict(list), 0
+
+    def answer_waiting():
+        while waiting:
+            _, places = waiting.popitem()
+            for place, result in zip(places, _answer([results[place] for place in places])):
+                results[place] = result
+
+    for item in begun:
+        if isinstance(item, Request):
+            if (points := points + item.points.size) > PASS_POINTS:
+                answer_waiting()
+                points = item.points.size
+            waiting[id(item.content)].append(len(results))
+        results.append(item)
+    answer_waiting()
+    return results
 
 
 def open_pictures(contents: Sequence[bytes]) -> list[Picture]:
@@ -71,7 +125,7 @@ def open_pictures(contents: Sequence[bytes]) -> list[Picture]:
     fits = [png.pixel_count(content) <= FRAME_PIXELS for content in contents]
     frames = iter(png.decode_all([content for content, small in zip(contents, fits) if small]))
     return [
-        next(frames).picture if small else LazyPicture((*png.sides(content), 3), partial(_gather, content), content)
+        next(frames).picture if small else LazyPicture((*png.sides(content), 3), partial(Request, content), content)
         for content, small in zip(contents, fits)
     ]
 
@@ -86,4 +140,4 @@ def tiles(picture: Picture) -> Iterator[png.Tile]:
     else:
         band = max(1, png.TILE_PIXELS // len(columns))
         for own in (rows[start : start + band] for start in rows[::band]):
-            yield png.Tile(own, columns, picture.at(np.array(own)[:, None], np.arange(len(columns))))
+            yield png.Tile(own, columns, *_answer([picture.ask(np.array(own)[:, None], np.arange(len(columns)))]))

@@ -9,6 +9,7 @@ import numpy as np
 
 from pixelfold.extensions import Transform
 from pixelfold.kernels import pixels
+from pixelfold.kernels.lazy import fulfilled
 
 PATCH_PIXELS = 4
 
@@ -27,7 +28,7 @@ def patches(pictures: np.ndarray) -> np.ndarray:
 
 def squares(pictures: Iterable[np.ndarray], size: int, grey: bool) -> np.ndarray:
     """RGB pictures of any size as one stack at a network's input size."""
-    return np.array([pixels.resize(picture, size, grey) for picture in pictures])
+    return np.array(fulfilled(pixels.begin_resize(picture, size, grey) for picture in pictures))
 
 
 class Classifier(Protocol):
@@ -128,13 +129,25 @@ def input_kind(network: Classifier) -> tuple:
     return type(network).__name__, network.input_size, network.grey, getattr(network, "transforms", ())
 
 
-def joint_logits(networks: Sequence[Classifier]) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-    """A function from pictures to logits by network, picture and class that prepares each kind of input once."""
-    kinds = list(map(input_kind, networks))
-    preparers = dict(zip(kinds, networks))
+def member_logits(members: Sequence[Sequence[Classifier]]) -> Callable[..., list[np.ndarray]]:
+    """A function from equally many pictures for each member to that member's logits by network, picture and class.
+
+    A member prepares each kind of input once, and all members share their passes over a picture that is never held.
+    """
+    kinds = [[(place, input_kind(network)) for network in member] for place, member in enumerate(members)]
+    preparers = {kind: network for own, member in zip(kinds, members) for kind, network in zip(own, member)}
+    wanted = [(place, network.input_size, network.grey) for (place, _), network in preparers.items()]
 
-    def logits(pictures):
-        inputs = {kind: network.inputs(pictures) for kind, network in preparers.items()}
-        return np.array([network.logits(inputs[kind]) for kind, network in zip(kinds, networks)])
+    def logits(*seen):
+        resized = fulfilled(pixels.begin_resize(own[place], *shape) for own in zip(*seen) for place, *shape in wanted)
+        inputs = {kind: preparers[kind].inputs(resized[at :: len(wanted)]) for at, kind in enumerate(preparers)}
+        pairs = map(zip, kinds, members)
+        return [np.array([network.logits(inputs[kind]) for kind, network in own]) for own in pairs]
 
     return logits
+
+
+def joint_logits(networks: Sequence[Classifier]) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+    """``member_logits`` for networks that all see the same pictures."""
+    logits = member_logits([networks])
+    return lambda pictures: logits(pictures)[0]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 
-from pixelfold.kernels.lazy import LazyPicture, Picture, tiles
+from pixelfold.kernels.lazy import LazyPicture, Picture, Request, fulfilled, tiles
 
 # Mean and standard deviation of R, G and B on the 0-1 scale, as ImageNet-trained networks expect them.
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406])
@@ -32,7 +32,7 @@ _KNOWN_TAPS = {}
 def grey(picture: Picture) -> Picture:
     """One luminance channel, rounded half up."""
     if isinstance(picture, LazyPicture):
-        return LazyPicture((*picture.shape[:2], 1), lambda *points: grey(picture.at(*points)))
+        return LazyPicture((*picture.shape[:2], 1), lambda *points: picture.ask(*points).then(grey))
     return ((picture @ LUMA_WEIGHTS + 500) // 1000).astype(np.uint8)[..., None]
 
 
@@ -48,11 +48,24 @@ def tensor(pictures: np.ndarray) -> np.ndarray:
 
 def resize(picture: Picture, size: int, to_grey: bool = False) -> np.ndarray:
     """Bilinear resize to a square, in whole numbers so that the single rounding is exact. Any greying comes first."""
-    (height, width, _), is_lazy = picture.shape, isinstance(picture, LazyPicture)
+    begun = begin_resize(picture, size, to_grey)
+    return fulfilled([begun])[0] if isinstance(begun, Request) else begun
+
+
+def begin_resize(picture: Picture, size: int, to_grey: bool = False) -> np.ndarray | Request:
+    """``resize``, except that a lazy picture only gives its request, which ``lazy.fulfilled`` answers with others."""
+    height, width, _ = picture.shape
+    if not isinstance(picture, LazyPicture):
+        return _resized(picture, height, width, size, to_grey, False)
+    rows, columns = (_taps(side, size, 1)[0].ravel() for side in (height, width))
+    return picture.ask(rows[:, None], columns).then(lambda taken: _resized(taken, height, width, size, to_grey, True))
+
+
+def _resized(picture: np.ndarray, height: int, width: int, size: int, to_grey: bool, is_lazy: bool) -> np.ndarray:
+    """Of a lazy picture there are only the levels at the ``_taps`` of both axes, in their order."""
     sources, weights = _taps(height, size, 1)
     if is_lazy or height > 2 * size:
-        needed, sources = sources.ravel(), np.arange(2 * size).reshape(2, size)
-        picture = picture.at(needed[:, None], _taps(width, size, 1)[0].ravel()) if is_lazy else picture[needed]
+        picture, sources = picture if is_lazy else picture[sources.ravel()], np.arange(2 * size).reshape(2, size)
     picture = grey(picture) if to_grey and picture.shape[2] == 3 else picture
     if height == width == size and not is_lazy:
         return picture
@@ -91,34 +104,37 @@ def warp(picture: Picture, motion: Sequence[float]) -> Picture:
     height, width, channels = picture.shape
     if isinstance(picture, LazyPicture):
 
-        def fetch(ends, sides):
-            return np.moveaxis(picture.at(np.stack(ends)[:, None], np.stack(sides)), -1, 2)
-
-        def levels_at(*points):
-            return np.moveaxis(_warped(fetch, height, width, motion, *points), 0, -1).astype(np.uint8)
+        def ask(*points):
+            ends, sides, *shares = _warp_sources(height, width, motion, *points)
+            corners = picture.ask(np.stack(ends)[:, None], np.stack(sides))
+            blend = corners.then(lambda levels: _blended(np.moveaxis(levels, -1, 2), *shares))
+            return blend.then(lambda levels: np.moveaxis(levels, 0, -1).astype(np.uint8))
 
-        return LazyPicture(picture.shape, levels_at)
+        return LazyPicture(picture.shape, ask)
 
     planes, warped = np.moveaxis(picture, 2, 0).reshape(channels, -1).copy(), np.empty(picture.shape, np.uint8)
-
-    def take(ends, sides):
-        return ([planes.take(row + column, 1) for column in sides] for row in (ends[0] * width, ends[1] * width))
-
     band, rows, columns = max(1, WARP_PIXELS // width), np.arange(height)[:, None], np.arange(width)
     for own in (slice(start, start + band) for start in range(0, height, band)):
-        for channel, levels in enumerate(_warped(take, height, width, motion, rows[own], columns)):
+        ends, sides, *shares = _warp_sources(height, width, motion, rows[own], columns)
+        corners = ([planes.take(row + column, 1) for column in sides] for row in (ends[0] * width, ends[1] * width))
+        for channel, levels in enumerate(_blended(corners, *shares)):
             warped[own, :, channel] = levels
     return warped
 
 
-def _warped(corners: Callable, height: int, width: int, motion: Sequence[float], rows, columns) -> np.ndarray:
-    """Warped levels plus one half, channel first. ``corners`` gives the levels at two rows by two columns per point."""
+def _warp_sources(height: int, width: int, motion: Sequence[float], rows: np.ndarray, columns: np.ndarray) -> tuple:
+    """The two rows and the two columns around each point's source, and how far down and across between them it is."""
     angle, zoom, dx, dy = motion
     cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
     x, y = columns - ((width - 1) / 2 + dx * width), rows - ((height - 1) / 2 + dy * height)
     *sides, across = _mirrored(cos * x - sin * y + (width - 1) / 2, width)
     *ends, down = _mirrored(sin * x + cos * y + (height - 1) / 2, height)
-    upper, lower = (left * (1 - across) + right * across for left, right in corners(ends, sides))
+    return ends, sides, down, across
+
+
+def _blended(corners: Iterable, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+    """Warped levels plus one half, channel first, from the levels at two rows by two columns per point."""
+    upper, lower = (left * (1 - across) + right * across for left, right in corners)
     return upper + (lower - upper) * down + 0.5
 
 
@@ -138,11 +154,11 @@ def blank(picture: Picture, box: Sequence[int]) -> Picture:
     if isinstance(picture, LazyPicture):
         top, left, height, width = box
 
-        def levels_at(rows, columns):
+        def ask(rows, columns):
             outside = (rows < top) | (rows >= top + height) | (columns < left) | (columns >= left + width)
-            return picture.at(rows, columns) * outside[..., None]
+            return picture.ask(rows, columns).then(lambda levels: levels * outside[..., None])
 
-        return LazyPicture(picture.shape, levels_at)
+        return LazyPicture(picture.shape, ask)
     blanked = picture.copy()
     crop(blanked, box)[:] = 0
     return blanked

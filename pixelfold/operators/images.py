@@ -19,7 +19,7 @@ from pixelfold.functions.augment import Recipe, draw_plan, performer
 from pixelfold.functions.headers import file_status, is_readable, picture_size, picture_status
 from pixelfold.functions.jpeg import with_levels
 from pixelfold.kernels import pixels, png
-from pixelfold.kernels.lazy import open_pictures
+from pixelfold.kernels.lazy import fulfilled, open_pictures
 from pixelfold.kernels.network import Classifier, Network
 from pixelfold.operators.joins import lookup, lookup_payloads
 from pixelfold.runtime import spread
@@ -175,10 +175,11 @@ def with_squares(files: DataFrame, sizes: Sequence[int], grey: bool = False) ->
     """Replace ``content`` by the picture resized to each of the sizes, in the ``square_column`` of that size."""
     if not sizes:
         return files.drop("content")
-    columns = ", ".join(f"{square_column(size)} BINARY" for size in sizes)
-    return map_pictures(
-        files, lambda picture: tuple(pixels.resize(picture, size, grey).tobytes() for size in sizes), columns, (), sizes
-    )
+
+    def resize(picture):
+        return tuple(map(np.ndarray.tobytes, fulfilled(pixels.begin_resize(picture, size, grey) for size in sizes)))
+
+    return map_pictures(files, resize, ", ".join(f"{square_column(size)} BINARY" for size in sizes), (), sizes)
 
 
 def stacked_squares(rows: pa.RecordBatch, size: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views, perfor
 from pixelfold.functions.headers import picture_size
 from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
-from pixelfold.kernels.network import Classifier, joint_logits
+from pixelfold.kernels.network import Classifier, joint_logits, member_logits
 from pixelfold.operators import deliveries, images
 from pixelfold.operators.features import nested_lists
 from pixelfold.operators.joins import lookup, lookup_small
@@ -309,18 +309,19 @@ def predict_with_member_views(
     models = sorted({network.model for network in networks})
     if not models or set(models) - set(recipes):
         raise ValueError("an ensemble needs at least one network, and a view recipe for each model")
-    members = [joint_logits([network for network in networks if network.model == model]) for model in models]
+    logits = member_logits([[network for network in networks if network.model == model] for model in models])
     classes, listing, apply_plan = networks[0].classes, _listing(source, results, root), performer(*recipes.values())
     plans = {
         f"plans_{place}": draw_views(recipes[model], ["list_row", f"X'{model.encode().hex()}'"], views, seed)
         for place, model in enumerate(models)
     }
 
+    def seen(pictures, drawn):
+        return (apply_plan(picture, plan.items()) for picture, own in zip(pictures, drawn) for plan in own)
+
     def score_views(pictures, *drawn):
-        scores = np.empty((len(pictures), len(members), views, classes))
-        for member, view in np.ndindex(len(members), views):
-            seen = [apply_plan(picture, own[view].items()) for picture, own in zip(pictures, drawn[member])]
-            scores[:, member, view] = _sigmoid(members[member](seen)).mean(axis=0)
+        by_member = [_sigmoid(by_fold).mean(axis=0) for by_fold in logits(*(seen(pictures, own) for own in drawn))]
+        scores = np.stack([own.reshape(len(pictures), views, classes) for own in by_member], axis=1)
         return zip(scores.reshape(len(pictures), -1), scores.mean(axis=2).mean(axis=1))
 
     planned = images.with_content(listing, image_files).withColumns(plans).drop("image_path", "height", "width")

@@ -12,6 +12,7 @@ import pytest
 
 from pixelfold.functions.jpeg import with_jpegs
 from pixelfold.kernels import lazy, pixels
+from pixelfold.kernels.network import Network, member_logits
 from pixelfold.operators import images
 from pixelfold.plans.inference import predict_folder
 from pixelfold.queries.catalog import QUERIES
@@ -60,6 +61,47 @@ def test_any_shape_is_resized_exactly_within_160_megabytes(height, width):
     assert np.array_equal(resized, resized_ramps(height, width, 512)) and peak < 160e6
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Every picture is lazy, and this lists the file of each pass."""
+    files, tiles = [], lazy.png.tiles
+    monkeypatch.setattr(lazy, "FRAME_PIXELS", 0)
+    monkeypatch.setattr(lazy.png, "tiles", lambda content: files.append(content) or tiles(content))
+    return files
+
+
+@pytest.mark.parametrize(("pass_points", "expected_passes"), [(lazy.PASS_POINTS, 2), (1, 2 * 3 * 3)])
+def test_all_views_sizes_and_members_share_one_pass_over_a_file(passes, monkeypatch, pass_points, expected_passes):
+    draw, contents = np.random.default_rng(0), [ramps(90, 70), ramps(33, 120)]
+
+    def network(size, channels):
+        return Network("made_up", 0, size, draw.normal(size=(6, 4 * channels + 1)), draw.normal(size=(5, 7)))
+
+    members = [[network(8, 3), network(16, 3), network(8, 3)], [network(12, 1)]]
+    plans = [
+        [{}, {"hflip": True, "cutout": (3, 4, 20, 30)}, {"warp": (30, 1.1, 0.05, -0.02), "transpose": True}],
+        [{"vflip": True}, {"random_crop": (2, 5, 25, 60), "warp": (-10, 0.9, 0, 0)}, {"transpose": True}],
+    ]
+
+    def views(pictures):
+        return [[pixels.apply_plan(picture, plan.items()) for picture in pictures for plan in own] for own in plans]
+
+    monkeypatch.setattr(lazy, "PASS_POINTS", pass_points)
+    found = member_logits(members)(*views(lazy.open_pictures(contents)))
+    assert len(passes) == expected_passes
+    for member, logits, seen in zip(members, found, views([lazy.png.decode(one).picture for one in contents])):
+        assert np.array_equal(logits, [alone.logits(alone.inputs(seen)) for alone in member])
+
+
+def test_the_memory_of_many_full_size_views_is_that_of_one_pass(passes):
+    (picture,) = lazy.open_pictures([ramps(1500, 1100)])
+    tracemalloc.start()
+    resized = lazy.fulfilled(pixels.begin_resize(picture[::-1], 512) for _ in range(16))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.array(resized) == resized_ramps(1500, 1100, 512)[::-1]).all() and len(passes) == 4 and peak < 300e6
+
+
 def test_a_picture_of_361_million_pixels_is_resized_and_scored(spark, odd_dir, tmp_path, results):
     (tmp_path / "photos").mkdir()
     (tmp_path / "photos" / "field.png").write_bytes(ramps(SIDE, SIDE))
