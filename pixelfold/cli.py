@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.defaults import CLASSES, DEBUG_LIST_ROWS, FEATURES, PHOTO_SIZE, PREVIEW_ROWS
 from pixelfold.functions.vectors import ACTIVATIONS
+from pixelfold.operators.manifest import with_list_paths, with_manifest_paths
 from pixelfold.plans import inference, networks
 from pixelfold.queries.catalog import QUERIES
 from pixelfold.sources.exported import load_exported
-from pixelfold.sources.lists import file_list_source
+from pixelfold.sources.lists import file_list_source, manifest_source
 from pixelfold.sources.photos import PhotoTable, image_source
 from pixelfold.sources.results import Results
 from pixelfold.sources.tables import SCHEMAS
@@ -23,12 +24,13 @@ from pixelfold.sources.weights import load_backbones, load_network, weights_sour
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = json.loads(args.config.read_text()) if args.config else {}
-    files, results = image_source(spark, args.images or args.root), Results(spark, args.output)
+    manifest, results = manifest_source(spark, args.manifest), Results(spark, args.output)
+    files = image_source(spark, args.images or args.root, with_manifest_paths(manifest, args.root))
     if not args.backbones:
-        return networks.cross_validate(args.manifest, files, results, args.root, options)
+        return networks.cross_validate(manifest, files, results, args.root, options)
     pretrained = load_backbones(spark.read.schema(SCHEMAS["pretrained_backbones"]).parquet(args.backbones))
     members = [(backbone, networks.tuning_config(recipe, options)) for backbone, recipe in pretrained]
-    return networks.fine_tune_backbones(args.manifest, files, members, results, args.root)
+    return networks.fine_tune_backbones(manifest, files, members, results, args.root)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,10 +48,12 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         names = reader.parquet(args.class_names)
     results = Results(spark, args.output)
     if not args.list:
-        return inference.predict_folder(args.root, network, names, results, args.activation).orderBy("file_name")
-    files, file_list = image_source(spark, args.images or args.root), file_list_source(spark, args.list)
+        job = inference.predict_new_files if args.only_new else inference.predict_folder
+        return job(args.root, network, names, results, args.activation).orderBy("file_name")
+    file_list = file_list_source(spark, args.list)
     if args.debug:
         file_list = file_list.orderBy("list_row").limit(DEBUG_LIST_ROWS)
+    files = image_source(spark, args.images or args.root, with_list_paths(file_list, args.root))
     scores = inference.predict_list(file_list, files, network, names, results, args.root, args.activation)
     return scores.orderBy("list_row")
 
@@ -97,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--backbones", help="a pretrained_backbones table to fine-tune; else a small network is trained")
 
     predict = command("predict", _predict, "score a folder or a list of files with a saved network")
-    predict.add_argument("--list", help="headerless CSV of folder and name, or a test_list table; else all of root")
+    scope = predict.add_mutually_exclusive_group()
+    scope.add_argument("--list", help="headerless CSV of folder and name, or a test_list table; else all of root")
+    scope.add_argument("--only-new", action="store_true", help="open only files that no such run has scored yet")
     predict.add_argument("--weights", required=True, help="checkpoint, ONNX file, Parquet table or output of train")
     predict.add_argument("--class-names", required=True, help="headered CSV file or Parquet table: label, class_name")
     predict.add_argument("--model", required=True)

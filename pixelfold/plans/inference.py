@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.defaults import DEBUG_LIST_ROWS, PREVIEW_ROWS, SEED, VIEWS
 from pixelfold.functions.augment import VIEW_RECIPES, Recipe, draw_views, performer, widened
-from pixelfold.functions.headers import picture_size
+from pixelfold.functions.headers import MAX_ROW_BYTES, picture_size
 from pixelfold.functions.vectors import argmax, sigmoid, total, vector_of
 from pixelfold.kernels import pixels
 from pixelfold.kernels.network import Classifier, joint_logits, member_logits
@@ -23,10 +23,11 @@ from pixelfold.operators.joins import lookup, lookup_small
 from pixelfold.operators.manifest import with_list_paths
 from pixelfold.operators.predictions import with_class_names, with_predicted, with_scores
 from pixelfold.operators.ranking import number_rows
-from pixelfold.runtime import LARGE_ROWS, cores, materialise, together
+from pixelfold.runtime import LARGE_ROWS, Succession, cores, materialise, together
 from pixelfold.sources.files import plain_folder
+from pixelfold.sources.folders import OPEN_BYTES, list_files
 from pixelfold.sources.lists import file_list_source
-from pixelfold.sources.photos import read_image_folder
+from pixelfold.sources.photos import read_image_folder, read_listed_photos
 from pixelfold.sources.results import Results, StoredTable, class_name_csv
 
 # The views of a whole-ensemble run: unchanged, mirrored either way, and transposed.
@@ -37,6 +38,12 @@ SCORER_FILE = "scored_by.txt"
 # A resumable job stores its results after at most this many list rows for each core.
 CHUNK_ROWS_PER_CORE = 2_000
 
+# For a folder, it does so after about this many bytes of files for each core.
+CHUNK_BYTES_PER_CORE = 2**29
+
+# What tells one version of a folder's file from another, without opening it.
+FILE_VERSION = ["name", "size", "modified_at"]
+
 
 def score_listed(
     listing: DataFrame, image_files: DataFrame, network: Classifier, activation: str = "sigmoid"
@@ -55,9 +62,9 @@ def _listing(source: DataFrame | str, results: Results, root: str) -> DataFrame:
     return with_list_paths(file_list_source(results.spark, source), root).select("list_row", "image_path")
 
 
-def _resumable_scores(results: Results, network: Classifier) -> StoredTable:
+def _resumable_scores(results: Results, network: Classifier, name: str = "scores") -> StoredTable:
     """The table that a job adds to from start to start. It is refused if other weights began it."""
-    table, scorer = results.table("scores"), f"{network.model}, fold {network.fold}, weights {network.digest}"
+    table, scorer = results.table(name), f"{network.model}, fold {network.fold}, weights {network.digest}"
     if not table.exists():
         table.folder.write_text(SCORER_FILE, scorer)
     elif not table.folder.exists(SCORER_FILE) or table.folder.read_bytes(SCORER_FILE) != scorer.encode():
@@ -90,27 +97,80 @@ def predict_list(
     return _store(with_class_names(scored, class_names, network.classes), results)
 
 
-def predict_folder(
-    folder: str, network: Classifier, class_names: DataFrame, results: Results, activation: str = "sigmoid"
-) -> DataFrame:
-    """Score the JPEG and PNG files of a folder as they are. Every file gets a row, named by its path in the folder.
+def _file_logits(files: DataFrame, network: Classifier, keep: Sequence[str]) -> DataFrame:
+    return images.with_logits(images.with_status(files, keep=keep).withColumns(picture_size("content")), network)
 
-    Stores ``scores``, the CSV ``class_names`` in name order, and the files without a picture as ``problems``.
-    """
-    spark, classes = results.spark, network.classes
-    files = images.with_status(read_image_folder(spark, folder)).withColumns(picture_size("content"))
-    outputs = images.with_logits(files, network)
+
+def _store_by_file(
+    outputs: DataFrame, classes: int, class_names: DataFrame, results: Results, activation: str
+) -> DataFrame:
     scored = with_class_names(with_scores(outputs, activation, classes), class_names, classes)
-    name = F.expr(f"substring(file_path, {len(plain_folder(spark, folder)) + 2})")
-    scores = results.replace("scores", scored.withColumn("file_path", name).withColumnRenamed("file_path", "file_name"))
+    scores = results.replace("scores", scored)
     together(
-        spark,
+        results.spark,
         lambda: results.report("problems", scores.where("status != 'ok'").select("file_name", "status")),
         lambda: results.table("class_names").save(class_name_csv(scores, ["file_name"])),
     )
     return scores
 
 
+def predict_folder(
+    folder: str, network: Classifier, class_names: DataFrame, results: Results, activation: str = "sigmoid"
+) -> DataFrame:
+    """Score the JPEG and PNG files of a folder as they are. Every file gets a row, named by its path in the folder.
+
+    Stores ``scores``, the CSV ``class_names`` in name order, and the files without a picture as ``problems``.
+    """
+    name = f"substring(file_path, {len(plain_folder(results.spark, folder)) + 2}) AS file_name"
+    outputs = _file_logits(read_image_folder(results.spark, folder).selectExpr(name, "content"), network, ["file_name"])
+    return _store_by_file(outputs, network.classes, class_names, results, activation)
+
+
+def _chunks_by_bytes(listing: DataFrame, chunk_bytes: int) -> Iterator[DataFrame]:
+    """Deal listed files into chunks of about so many bytes each. An empty listing gives one empty chunk."""
+    cost = listing.agg(F.sum(F.col("size") + OPEN_BYTES)).first()[0] or 1
+    dealt = listing.selectExpr("*", f"pmod(xxhash64(name), {-(-cost // chunk_bytes)}) AS chunk")
+    queue = materialise(dealt.orderBy("chunk", "name"))
+    for chunk in sorted(row.chunk for row in queue.select("chunk").distinct().collect()) or [0]:
+        yield queue.where(f"chunk = {chunk}").drop("chunk")
+
+
+def predict_new_files(
+    folder: str,
+    network: Classifier,
+    class_names: DataFrame,
+    results: Results,
+    activation: str = "sigmoid",
+    chunk_bytes: int | None = None,
+    stop_after_chunks: int | None = None,
+) -> DataFrame:
+    """``predict_folder`` for a folder that keeps changing, or that is too large to score in one go.
+
+    It opens only the files that are new, or differ in size or time of change, since an earlier start on the same
+    ``results``, and adds their outputs to the table ``logits`` chunk by chunk. A stop loses one chunk at most, and
+    nothing is copied. The stored and returned rows are those of the files that the folder has now.
+
+    A file is ``not_read`` if it could not be opened or the job stopped before it, and the next start tries it again. One
+    that fits no row is ``too_large``. Other weights are refused; the activation and the class names may change.
+    """
+    spark, table = results.spark, _resumable_scores(results, network, "logits")
+    folder = plain_folder(spark, folder)
+    listing = list_files(spark, folder)
+    pending = listing.where(f"size <= {MAX_ROW_BYTES}")
+    if table.exists():
+        pending = materialise(pending.join(table.read(), FILE_VERSION, "left_anti"))
+    if not (table.exists() and pending.isEmpty()):
+        for done, chunk in enumerate(_chunks_by_bytes(pending, chunk_bytes or CHUNK_BYTES_PER_CORE * cores(spark)), 1):
+            files = read_listed_photos(chunk, folder).where("content IS NOT NULL")
+            table.append(_file_logits(files, network, FILE_VERSION))
+            if done == stop_after_chunks:
+                break
+    status = f"coalesce(status, if(size > {MAX_ROW_BYTES}, 'too_large', 'not_read')) AS status"
+    current = listing.join(table.read(), FILE_VERSION, "left")
+    outputs = current.selectExpr("name AS file_name", status, "height", "width", "logits")
+    return _store_by_file(outputs, network.classes, class_names, results, activation)
+
+
 def predict_first_rows(
     file_list: DataFrame,
     image_files: DataFrame,
@@ -214,14 +274,14 @@ def predict_in_chunks(
     files = _with_parts(image_files, pending)
     located = lookup(pending, files.selectExpr("file_path AS image_path", "part"), ["image_path"], "left")
     queue = materialise(number_rows(located.fillna({"part": ""}), ["part", "image_path", "list_row"]))
-    scored, parts = None, set()
+    scored, parts, waiting = None, set(), Succession()
     for start in range(0, max(remaining, 1), chunk_rows)[:stop_after_chunks]:
         in_chunk = F.col("seq").between(start, start + chunk_rows - 1)
         done, parts = parts, {row.part for row in queue.where(in_chunk).select("part").distinct().collect()}
         if scored is None or parts - done:
             is_new = F.col("part").isin(list(parts - done))
             fresh = score_listed(queue.where(is_new).drop("part"), files.where(is_new), network).drop("image_path")
-            scored = materialise(fresh if scored is None else fresh.union(scored.where(in_chunk)))
+            scored = waiting.store(fresh if scored is None else fresh.union(scored.where(in_chunk)))
         table.append(scored.where(in_chunk).drop("seq").withColumn("attempt", F.lit(attempt)))
     return table.read()
 

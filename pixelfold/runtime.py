@@ -75,6 +75,23 @@ def temporary(frame: DataFrame, options: Mapping[str, object] | None = None) ->
         folder.remove()
 
 
+class Succession:
+    """``materialise`` for a loop in which each table is made from the one before. Only the newest takes up space."""
+
+    def __init__(self):
+        self._newest: Folder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Write the next table, and then free the one before it, which can no longer be read."""
+        folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession))
+        stored = _stored(frame, folder, None)
+        folder.remove_at_exit()
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return stored
+
+
 def pinned(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder. Unlike a table, it keeps its partitions and the order inside them."""
     shared_folder(frame.sparkSession)

@@ -23,15 +23,23 @@ BUCKET_BYTES = 2**29
 MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_listed_photos(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``content`` to some rows of a stored ``list_files``, which are first dealt to tasks by their bytes."""
+    return with_jpegs(read_files(listing.repartition(reading_tasks(listing), "name"), folder))
+
+
+def read_image_folder(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """One row per file at any depth, whatever its name or size. PNG and JPEG files are told by their content.
 
-    Every file is read where it lies, by the task that goes on to decode it. None is copied.
+    Every file is read where it lies, by the task that goes on to decode it. None is copied. A filter on the result
+    comes too late to spare a read, so give a job's list as ``wanted``: only files in its ``image_path`` are opened.
     """
     folder = plain_folder(spark, folder)
-    listing = list_files(spark, folder)
-    files = read_files(listing.repartition(reading_tasks(listing), "name"), folder)
-    return with_jpegs(files.select(F.concat(F.lit(f"{folder}/"), "name").alias("file_path"), "content"))
+    listing = list_files(spark, folder).withColumn("file_path", F.concat(F.lit(f"{folder}/"), "name"))
+    if wanted is not None:
+        paths = wanted.selectExpr("image_path AS file_path").distinct()
+        listing = materialise(listing.join(paths, "file_path", "left_semi"))
+    return read_listed_photos(listing, folder).select("file_path", "content")
 
 
 class PhotoTable:
@@ -119,12 +127,15 @@ class PhotoTable:
         return self.results.report("problems", compared.selectExpr("file_path", status).where("status != 'ok'"))
 
 
-def image_source(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """Image files as a DataFrame, or by the path of a ``PhotoTable``, of a ``.parquet`` table or of a folder."""
+def image_source(spark: SparkSession, source: DataFrame | str, wanted: DataFrame | None = None) -> DataFrame:
+    """Image files as a DataFrame, or by the path of a ``PhotoTable``, of a ``.parquet`` table or of a folder.
+
+    Of a folder, only the ``wanted`` files are opened; see ``read_image_folder``.
+    """
     if isinstance(source, DataFrame):
         return source
     if (imported := PhotoTable(spark, source)).exists():
         return imported.read()
     if str(source).rstrip("/").endswith(".parquet"):
         return with_jpegs(spark.read.schema(SCHEMAS["image_files"]).parquet(str(source)))
-    return read_image_folder(spark, source)
+    return read_image_folder(spark, source, wanted)
