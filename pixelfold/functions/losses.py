@@ -21,7 +21,7 @@ from pixelfold.defaults import (
     TARGET_OFFSET,
 )
 from pixelfold.extensions import Loss
-from pixelfold.functions.vectors import double, entries, total
+from pixelfold.functions.vectors import double, sum_over
 
 
 def cross_entropy(log_probs: str, label: str) -> Column:
@@ -31,16 +31,14 @@ def cross_entropy(log_probs: str, label: str) -> Column:
 def label_smoothing(log_probs: str, label: str, smoothing: float | str = SMOOTHING, classes: int = CLASSES) -> Column:
     """Cross-entropy against a target that moves ``smoothing`` (a number or a column) off the label."""
     ratio = double(smoothing)
-    others = total(f"if({label} = {k}, 0, {entry})" for k, entry in enumerate(entries(log_probs, classes)))
+    others = sum_over(log_probs, classes, lambda entry, k: f"if({label} = {k}, 0, {entry})")
     return F.expr(f"0 - (1 - {ratio}) * get({log_probs}, {label}) - {ratio} / {classes - 1} * {others}")
 
 
 def reverse_cross_entropy(log_probs: str, label: str, classes: int = CLASSES) -> Column:
     """Cross-entropy with prediction and target swapped: a fixed price on the mass given to wrong classes."""
-    wrong = total(
-        f"if({label} = {k}, 0, greatest(exp({entry}), {double(PROBABILITY_FLOOR)}))"
-        for k, entry in enumerate(entries(log_probs, classes))
-    )
+    floor = double(PROBABILITY_FLOOR)
+    wrong = sum_over(log_probs, classes, lambda entry, k: f"if({label} = {k}, 0, greatest(exp({entry}), {floor}))")
     return F.expr(f"{double(-math.log(TARGET_FLOOR))} * {wrong}")
 
 
@@ -60,7 +58,7 @@ def bounded_logistic(log_probs: str, label: str, t1: float = BOUNDING_TEMPERATUR
         raise ValueError("t1 must be at least 0 and below 1")
     low, high = double(1 - t1), double(2 - t1)
     fit = f"({double((1 + TARGET_OFFSET) ** (1 - t1))} - exp({low} * get({log_probs}, {label}))) / {low}"
-    mass = total(f"exp({high} * {entry})" for entry in entries(log_probs, classes))
+    mass = sum_over(log_probs, classes, lambda entry, _: f"exp({high} * {entry})")
     return F.expr(f"{fit} + ({mass} - 1) / {high}")
 
 

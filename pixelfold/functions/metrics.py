@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES
-from pixelfold.functions.vectors import entries, sum_vector, total, vector_of
+from pixelfold.functions.vectors import sum_over, sum_vector, vector_of
 
 TALLIES = {"true_count": "label = {0}", "predicted_count": "predicted = {0}", "hits": "label = {0} AND predicted = {0}"}
 
@@ -26,12 +26,12 @@ def pooled_tallies(classes: int = CLASSES) -> list[Column]:
 
 
 def accuracy(classes: int = CLASSES) -> Column:
-    return F.expr(f"{total(entries('hits', classes))} / samples AS accuracy")
+    return F.expr(f"{sum_over('hits', classes, lambda hits, _: hits)} / samples AS accuracy")
 
 
 def macro_f1(classes: int = CLASSES) -> Column:
     """The plain mean of F1 over the classes that occur as a label or as a prediction."""
-    mentions = [f"(get(true_count, {k}) + get(predicted_count, {k}))" for k in range(classes)]
-    scores = total(f"2 * {hits} / greatest({count}, 1)" for hits, count in zip(entries("hits", classes), mentions))
-    occurring = total(f"least({count}, 1)" for count in mentions)
+    mentions = "(get(true_count, {0}) + get(predicted_count, {0}))".format
+    scores = sum_over("hits", classes, lambda hits, k: f"2 * {hits} / greatest({mentions(k)}, 1)")
+    occurring = sum_over("hits", classes, lambda _, k: f"least({mentions(k)}, 1)")
     return F.expr(f"{scores} / {occurring} AS macro_f1")

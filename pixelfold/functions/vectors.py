@@ -1,16 +1,23 @@
 """Expressions over class vectors: array columns with one entry per class.
 
-The number of classes is known when a plan is built, so formulas are written out entry by entry. That keeps
-them inside whole-stage code generation, which lambda functions such as ``transform`` would leave.
+The number of classes is known when a plan is built, so for a few classes formulas are written out entry by entry. That
+keeps them inside whole-stage code generation, which lambda functions such as ``transform`` would leave. For many
+classes the same formulas are loops, whose size in the plan is fixed. Both add up in class order and agree exactly.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES
 
+# The most classes whose formulas are written out. A softmax then has the square of this many terms.
+SPELT_CLASSES = 16
+
+# Given SQL for a vector's entry and for its class, returns SQL for a term.
+Formula = Callable[[str, str], str]
+
 
 def entries(vector: str, classes: int) -> list[str]:
     """SQL for each entry of a vector; an entry beyond its end is null."""
@@ -32,6 +39,25 @@ def vector_of(terms: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
+def for_each(vector: str, classes: int, formula: Formula) -> str:
+    """SQL for the vector of a formula's values at the entries of another."""
+    if classes > SPELT_CLASSES:
+        return f"transform({vector}, (_entry, _class) -> {formula('_entry', '_class')})"
+    return f"array({', '.join(formula(entry, str(k)) for k, entry in enumerate(entries(vector, classes)))})"
+
+
+def sum_over(vector: str, classes: int, formula: Formula) -> str:
+    """SQL for the sum of a formula's values at the entries of a vector."""
+    if classes > SPELT_CLASSES:
+        return f"aggregate({for_each(vector, classes, formula)}, 0D, (_sum, _term) -> _sum + _term)"
+    return total(formula(entry, str(k)) for k, entry in enumerate(entries(vector, classes)))
+
+
+def _using(value: str, name: str, classes: int, body: Callable[[str], str]) -> str:
+    """SQL for a body that uses a value at every class. Generated code computes it once anyway, but a loop would not."""
+    return f"transform(array({value}), {name} -> {body(name)})[0]" if classes > SPELT_CLASSES else body(value)
+
+
 def is_finite(value: str) -> Column:
     """False for null, infinity and NaN, which Spark orders above infinity."""
     return F.expr(f"coalesce(abs({value}) < double('inf'), false)")
@@ -48,7 +74,10 @@ def is_share_vector(vector: str, classes: int = CLASSES) -> Column:
 
 
 def _holds_for_each(vector: str, classes: int, test: str) -> Column:
-    tests = " AND ".join(map(test.format, entries(vector, classes)))
+    if classes > SPELT_CLASSES:
+        tests = f"forall({vector}, _entry -> {test.format('_entry')})"
+    else:
+        tests = " AND ".join(map(test.format, entries(vector, classes)))
     return F.expr(f"coalesce(size({vector}) = {classes} AND {tests}, false)")
 
 
@@ -69,24 +98,31 @@ def margin(vector: str) -> Column:
 
 def sigmoid(logits: str, classes: int = CLASSES) -> Column:
     """An independent score per class; the scores need not sum to one."""
-    return vector_of(f"1 / (1 + exp(-{logit}))" for logit in entries(logits, classes))
+    return F.expr(for_each(logits, classes, lambda logit, _: f"1 / (1 + exp(-{logit}))"))
 
 
 def softmax(logits: str, classes: int = CLASSES) -> Column:
     """Probabilities that sum to one. They come from the gaps to the largest logit, which cannot overflow."""
-    weights = [f"exp({gap})" for gap in _gaps(logits, classes)]
-    return vector_of(f"{weight} / {total(weights)}" for weight in weights)
+    return _normalised(logits, classes, "exp({gap}) / {mass}")
 
 
 def log_softmax(logits: str, classes: int = CLASSES) -> Column:
     """Log-probabilities that keep their true value where the probability underflows to zero."""
-    gaps = _gaps(logits, classes)
-    log_total = "ln" + total(f"exp({gap})" for gap in gaps)
-    return vector_of(f"{gap} - {log_total}" for gap in gaps)
+    return _normalised(logits, classes, "{gap} - ln({mass})")
+
+
+def _normalised(logits: str, classes: int, term: str) -> Column:
+    """A term for each class, of its logit's ``gap`` to the largest and of the ``mass`` of all gaps' exponentials."""
+
+    def below(top):
+        gap = f"(double({{}}) - {top})".format
+
+        def terms(mass):
+            return for_each(logits, classes, lambda logit, _: term.format(gap=gap(logit), mass=mass))
 
+        return _using(sum_over(logits, classes, lambda logit, _: f"exp({gap(logit)})"), "_mass", classes, terms)
 
-def _gaps(logits: str, classes: int) -> list[str]:
-    return [f"(double({logit}) - array_max({logits}))" for logit in entries(logits, classes)]
+    return F.expr(_using(f"array_max({logits})", "_top", classes, below))
 
 
 ACTIVATIONS = {"sigmoid": sigmoid, "softmax": softmax}
@@ -102,7 +138,8 @@ def class_scores(logits: str, activation: str = "sigmoid", classes: int = CLASSE
 def one_hot(label: str, classes: int = CLASSES, smoothing: float = 0.0) -> Column:
     """1 - smoothing at the label, and an equal part of the rest at every other class."""
     on, off = double(1 - smoothing), double(smoothing / (classes - 1))
-    return vector_of(f"if({label} = {k}, {on}, {off})" for k in range(classes))
+    blank = f"array_repeat({label}, {classes})"
+    return F.expr(for_each(blank, classes, lambda _, k: f"if({label} = {k}, {on}, {off})"))
 
 
 def smoothed(target: str, smoothing: float, classes: int = CLASSES) -> Column:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.functions.metrics import TALLIES
+
 
 def class_tallies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``true_count``, ``predicted_count``, ``hits`` and ``f1`` of each class, as ``label``, that occurs in a group."""
@@ -27,6 +29,26 @@ def class_tallies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return mentions.groupBy(*within, F.col("_class").alias("label")).agg(*map(F.expr, counts))
 
 
+def tally_vectors(counts: DataFrame, within: Sequence[str], classes: int) -> DataFrame:
+    """Add up rows of tallies, whose ``label`` is a class index, to ``samples`` and one vector per tally and group.
+
+    A group is gathered only once it has a single row per class.
+    """
+    by_class = counts.groupBy(*within, "label").agg(*(F.sum(name).alias(name) for name in TALLIES))
+    cells = F.sort_array(F.collect_list(F.struct(F.expr("int(label) AS label"), *TALLIES))).alias("_cells")
+    gathered = by_class.groupBy(*within).agg(cells, F.sum("true_count").alias("samples"))
+    absent_before = "array_repeat(0L, _cell.label - ifnull(get(_cells, _at - 1).label + 1, 0))"
+    absent_after = f"array_repeat(0L, {classes - 1} - try_element_at(_cells, -1).label)"
+    vector = f"flatten(transform(_cells, (_cell, _at) -> {absent_before} || array(_cell.{{0}}))) || {absent_after}"
+    return gathered.select(*within, *(F.expr(vector.format(name)).alias(name) for name in TALLIES), "samples")
+
+
+def tally_rows(vectors: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The reverse of ``tally_vectors``: one row for each class, as ``label``, that occurs in a row of vectors."""
+    cells = vectors.select(*within, F.posexplode(F.arrays_zip(*TALLIES)).alias("label", "_cell"))
+    return cells.select(*within, "label", "_cell.*").where("true_count + predicted_count > 0")
+
+
 def class_metrics(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``samples``, the ``classes`` that occur, ``accuracy`` and ``macro_f1`` of each group that has samples."""
     figures = (

@@ -1,6 +1,7 @@
 """From per-sample outputs to the figures by which epochs, runs and experiments are judged.
 
 ``outputs`` are validation outputs as ``logits.labelled_outputs`` returns them; a repeated row counts once.
+A few classes are counted as columns, in one aggregation. Many are counted as rows, so no plan grows with their number.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, LOSSES, SMOOTHING, VALID_BATCH
 from pixelfold.extensions import Loss
 from pixelfold.functions import losses, metrics
-from pixelfold.functions.vectors import entries, is_finite, sigmoid, total, vector_of
+from pixelfold.functions.vectors import SPELT_CLASSES, entries, is_finite, sigmoid, total, vector_of
+from pixelfold.operators.classes import class_tallies, tally_rows, tally_vectors
 from pixelfold.operators.joins import lookup_small
 from pixelfold.operators.logits import EPOCH, VALIDATED_SAMPLE, distinct_vectors, per_sample
 from pixelfold.operators.ranking import break_even_bins, break_even_thresholds, with_preceding_max
@@ -37,6 +39,13 @@ def with_run_loss(
     return with_loss_name(outputs, runs).withColumn("loss", loss).drop("smoothing")
 
 
+def _totals(scored: DataFrame, within: Sequence[str], classes: int) -> DataFrame:
+    groups, loss_sum = scored.groupBy(*within), F.expr("sum(loss) AS loss_sum")
+    if classes <= SPELT_CLASSES:
+        return groups.agg(*metrics.tallies(classes), loss_sum)
+    return tally_vectors(class_tallies(scored, within), within, classes).join(groups.agg(loss_sum), list(within))
+
+
 def batched_metrics(
     scored: DataFrame, within: Sequence[str], order: Sequence[str], batch: int = VALID_BATCH, classes: int = CLASSES
 ) -> DataFrame:
@@ -46,7 +55,7 @@ def batched_metrics(
     order matters only for the short last one. Instead of ranking every row, each task forwards a group's last
     ``batch`` rows, and their weight is corrected afterwards.
     """
-    totals = scored.groupBy(*within).agg(*metrics.tallies(classes), F.expr("sum(loss) AS loss_sum"))
+    totals = _totals(scored, within, classes)
     backwards = f"PARTITION BY {', '.join(within)} ORDER BY {', '.join(f'{name} DESC' for name in order)}"
     ends = (
         scored.selectExpr(*within, "loss", f"row_number() OVER ({backwards}) AS from_end")
@@ -78,8 +87,19 @@ def _class_masks(outputs: DataFrame, classes: int) -> DataFrame:
     return _with_bits(outputs).groupBy(*EPOCH, "word").agg(*map(F.expr, masks))
 
 
+def _cells(outputs: DataFrame) -> DataFrame:
+    """The distinct ``samples`` per epoch, ``label`` and ``predicted``."""
+    cell = *EPOCH, "label", "predicted"
+    words = _with_bits(outputs).groupBy(*cell, "word").agg(F.expr("bit_count(bit_or(bit)) AS samples"))
+    return words.groupBy(*cell).agg(F.sum("samples").alias("samples"))
+
+
 def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """The ``metrics.tallies`` and ``macro_f1`` per run and epoch."""
+    if classes > SPELT_CLASSES:
+        roles = "stack(2, label, samples, 0L, if(label = predicted, samples, 0L), predicted, 0L, samples, 0L)"
+        mentions = _cells(outputs).select(*EPOCH, F.expr(roles).alias("label", *metrics.TALLIES))
+        return tally_vectors(mentions, EPOCH, classes).select("*", metrics.macro_f1(classes))
     masks = {"true_count": "label_{0}", "predicted_count": "predicted_{0}", "hits": "label_{0} & predicted_{0}"}
     counts = (
         vector_of(f"sum(bit_count({mask.format(k)}))" for k in range(classes)).alias(name)
@@ -91,17 +111,13 @@ def epoch_tallies(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
 
 def confusion_matrix(outputs: DataFrame) -> DataFrame:
     """Per run and epoch, the non-empty cells of true against predicted class, with their share of the true class."""
-    cell = *EPOCH, "label", "predicted"
-    words = _with_bits(outputs).groupBy(*cell, "word").agg(F.expr("bit_count(bit_or(bit)) AS samples"))
-    cells = words.groupBy(*cell).agg(F.sum("samples").alias("samples"))
-    return cells.selectExpr("*", f"samples / sum(samples) OVER (PARTITION BY {', '.join(EPOCH)}, label) AS label_share")
+    share = f"samples / sum(samples) OVER (PARTITION BY {', '.join(EPOCH)}, label) AS label_share"
+    return _cells(outputs).selectExpr("*", share)
 
 
 def class_report(outputs: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Per run and epoch, precision, recall and F1 of each class that occurs as a label or a prediction."""
-    by_class = epoch_tallies(outputs, classes).selectExpr("*", f"explode(sequence(0, {classes - 1})) AS label")
-    counted = by_class.selectExpr(*EPOCH, "label", *(f"{name}[label] AS {name}" for name in metrics.TALLIES))
-    return counted.where("true_count + predicted_count > 0").selectExpr(
+    return tally_rows(epoch_tallies(outputs, classes), EPOCH).selectExpr(
         "*",
         "hits / greatest(predicted_count, 1) AS class_precision",
         "hits / greatest(true_count, 1) AS class_recall",
@@ -187,6 +203,10 @@ def cross_validation_summary(outputs: DataFrame, runs: DataFrame, classes: int =
     """Per experiment, its runs' best macro-F1 values and the metrics of those epochs' rows pooled."""
     best = lookup_small(best_epochs(epoch_tallies(outputs, classes)), runs.select("run_id", "experiment"), ["run_id"])
     spread = ("count(*) AS runs", "avg(macro_f1) AS mean_f1", "min(macro_f1) AS min_f1", "max(macro_f1) AS max_f1")
-    pooled = best.groupBy("experiment").agg(*map(F.expr, spread), *metrics.pooled_tallies(classes))
+    if classes > SPELT_CLASSES:
+        tallies = tally_vectors(tally_rows(best, ["experiment"]), ["experiment"], classes)
+        pooled = best.groupBy("experiment").agg(*map(F.expr, spread)).join(tallies, "experiment")
+    else:
+        pooled = best.groupBy("experiment").agg(*map(F.expr, spread), *metrics.pooled_tallies(classes))
     figures = {"pooled_accuracy": metrics.accuracy(classes), "pooled_f1": metrics.macro_f1(classes)}
     return pooled.withColumns(figures).drop(*metrics.TALLIES)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from pixelfold.defaults import CLASSES
-from pixelfold.functions.vectors import argmax, entries, is_class, is_finite_vector, log_softmax
+from pixelfold.functions.vectors import SPELT_CLASSES, argmax, entries, is_class, is_finite_vector, log_softmax
 from pixelfold.operators.rows import Checks, accepted
 
 EPOCH = ("run_id", "epoch")
@@ -23,9 +23,11 @@ def labelled_checks(classes: int = CLASSES) -> Checks:
 def distinct_vectors(rows: DataFrame, vectors: Sequence[str], classes: int = CLASSES) -> DataFrame:
     """Drop repeated rows, and return the named class vectors in double precision.
 
-    The vectors cross the shuffle as plain numbers, which keeps the aggregation hash-based and generated.
+    Short vectors cross the shuffle as plain numbers, which keeps the aggregation hash-based and generated.
     """
     scalars = [name for name in rows.columns if name not in vectors]
+    if classes > SPELT_CLASSES:
+        return rows.distinct().selectExpr(*scalars, *(f"CAST({name} AS ARRAY<DOUBLE>) AS {name}" for name in vectors))
     parts = {vector: [f"_{vector}_{k}" for k in range(classes)] for vector in vectors}
     unpacked = (f"{e} AS {part}" for vector in vectors for e, part in zip(entries(vector, classes), parts[vector]))
     packed = (f"array({', '.join(f'double({part})' for part in parts[vector])}) AS {vector}" for vector in vectors)

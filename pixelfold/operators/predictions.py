@@ -23,5 +23,5 @@ def with_class_names(predictions: DataFrame, class_names: DataFrame, classes: in
     rows = collect_if_small(class_names.where(is_class("label", classes)).select("label", "class_name"), classes)
     if rows is None or len(dict(rows)) < len(rows):
         raise ValueError("the label map names a class more than once")
-    names = F.array(*(F.lit(dict(rows).get(label)) for label in range(classes))).cast("array<string>")
+    names = F.array(*map(F.lit, map(dict(rows).get, range(classes)))).cast("array<string>")
     return predictions.withColumn("class_name", F.get(names, "predicted"))
