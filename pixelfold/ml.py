@@ -1,4 +1,4 @@
-"""The linear head and macro-F1 as parts of Spark ML, for its pipelines, ``CrossValidator`` and persistence.
+"""Picture features, the linear head and macro-F1 as parts of Spark ML, for its pipelines, tuning and persistence.
 
 Unlike Spark's logistic regression, the head can be fitted under label smoothing and the noise-tolerant losses, and all
 candidates of a parameter grid share their passes over the samples. Spark's own "f1" weighs classes by their size.
@@ -6,12 +6,14 @@ candidates of a parameter grid share their passes over the samples. Spark's own
 
 from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters, shared
@@ -20,16 +22,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import CLASSES, SMOOTHING
+from pixelfold.functions.headers import picture_status
+from pixelfold.functions.jpeg import DECODE, wrapped
 from pixelfold.kernels.network import Network
 from pixelfold.operators.classes import class_metrics
 from pixelfold.operators.features import nested_lists
+from pixelfold.operators.images import features_of
 from pixelfold.runtime import cached
-from pixelfold.sources.tables import SCHEMAS
-from pixelfold.sources.weights import load_networks, weights_table
+from pixelfold.sources.weights import ANY_WEIGHTS, load_networks, weights_table
 from pixelfold.training import trainer
 from pixelfold.training.config import TrainConfig
 
 
+class _HoldsNetwork(DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that is saved and loaded with its ``network``."""
+
+    network: Network
+
+    def write(self) -> DefaultParamsWriter:
+        return _NetworkWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _NetworkReader(cls)
+
+
+class _NetworkWriter(DefaultParamsWriter):
+    """Beside the settings, the network is saved as a weights table, which the other jobs can read too."""
+
+    def saveImpl(self, path: str) -> None:
+        network = self.instance.network
+        if network.transforms:
+            raise ValueError("a stage cannot be saved with transforms of the user's own, because they are code")
+        shape = [network.classes, network.head.shape[1] - 1, network.grey]
+        self.saveMetadata(self.instance, path, self.sparkSession, {"shape": shape})
+        weights_table(self.sparkSession, [network]).write.parquet(f"{path}/weights")
+
+
+class _NetworkReader(DefaultParamsReader):
+    def load(self, path: str) -> _HoldsNetwork:
+        settings = self.loadMetadata(path, self.sparkSession, f"{self.cls.__module__}.{self.cls.__name__}")
+        weights = self.sparkSession.read.schema(ANY_WEIGHTS).parquet(f"{path}/weights")
+        stage = self.cls(*load_networks(weights, *settings["shape"]))._resetUid(settings["uid"])
+        self.getAndSetParams(stage, settings)
+        return stage
+
+
+class PictureFeatures(Transformer, shared.HasInputCol, shared.HasOutputCol, _HoldsNetwork):
+    """Turns the bytes of PNG and JPEG files of any size into the pooled features of a frozen network or backbone.
+
+    They are an ML vector, which any of Spark's estimators takes, or null for a file without a picture. Files are
+    decoded in the tasks that hold them, so spread a small table over the cores first.
+    """
+
+    def __init__(self, network: Network, **params):
+        super().__init__()
+        if not network.input_size:
+            raise ValueError("a head alone takes no pictures")
+        self.network = network
+        self._setDefault(inputCol="content", outputCol="features")._set(**params)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        files = dataset.withColumn(self.uid, wrapped(dataset.sparkSession, self.getInputCol()))
+        levels = F.when(picture_status(self.uid) == "ok", F.call_udf(DECODE, self.uid))
+        described, found = files.withColumn(self.uid, features_of(levels, self.network)), F.col(self.uid)
+        vector = F.when(found.isNotNull(), array_to_vector(found))
+        return described.withColumn(self.getOutputCol(), vector).drop(self.uid)
+
+
 class _HeadParams(
     shared.HasFeaturesCol,
     shared.HasLabelCol,
@@ -101,7 +161,7 @@ class LinearHead(Estimator, _HeadParams, DefaultParamsReadable, DefaultParamsWri
         return iter(list(enumerate(candidates[0]._fit_together(dataset, candidates))))
 
 
-class LinearHeadModel(Model, _HeadParams, DefaultParamsReadable, DefaultParamsWritable):
+class LinearHeadModel(Model, _HeadParams, _HoldsNetwork):
     """A fitted head, with the settings that it was fitted by.
 
     It adds the logits, their softmax and the class of the largest, the lowest on ties, in the columns and types of
@@ -112,6 +172,17 @@ class LinearHeadModel(Model, _HeadParams, DefaultParamsReadable, DefaultParamsWr
         super().__init__()
         self.network = network
 
+    def behind(self, scaler: StandardScalerModel) -> "LinearHeadModel":
+        """One head that gives for a scaler's input what this gives for its output. Unlike a scaler, it takes nulls."""
+        weights, biases, spreads = self.network.head[:, :-1], self.network.head[:, -1], scaler.std.toArray()
+        if scaler.getWithStd():
+            weights = weights / np.where(spreads > 0, spreads, np.inf)
+        if scaler.getWithMean():
+            biases = biases - weights @ scaler.mean.toArray()
+        model = self.copy({self.featuresCol: scaler.getInputCol()})
+        model.network = replace(self.network, head=np.column_stack([weights, biases]))
+        return model
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         network, width = self.network, self.network.head.shape[1] - 1
 
@@ -134,31 +205,6 @@ class LinearHeadModel(Model, _HeadParams, DefaultParamsReadable, DefaultParamsWr
         judged = dataset.withColumn(self.uid, judge(self._features(dataset)))
         return judged.withColumns({name: column for name, column in outputs.items() if name}).drop(self.uid)
 
-    def write(self) -> DefaultParamsWriter:
-        return _ModelWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _ModelReader(cls)
-
-
-class _ModelWriter(DefaultParamsWriter):
-    """Beside the settings, the head is saved as a weights table, which the other jobs can read too."""
-
-    def saveImpl(self, path: str) -> None:
-        classes, columns = self.instance.network.head.shape
-        self.saveMetadata(self.instance, path, self.sparkSession, {"shape": [classes, columns - 1]})
-        weights_table(self.sparkSession, [self.instance.network]).write.parquet(f"{path}/weights")
-
-
-class _ModelReader(DefaultParamsReader):
-    def load(self, path: str) -> LinearHeadModel:
-        settings = self.loadMetadata(path, self.sparkSession, f"{__name__}.LinearHeadModel")
-        weights = self.sparkSession.read.schema(SCHEMAS["model_weights"]).parquet(f"{path}/weights")
-        model = LinearHeadModel(*load_networks(weights, *settings["shape"]))._resetUid(settings["uid"])
-        self.getAndSetParams(model, settings)
-        return model
-
 
 class MacroF1Evaluator(
     Evaluator, shared.HasLabelCol, shared.HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable

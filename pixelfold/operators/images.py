@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -204,6 +204,22 @@ def with_features(files: DataFrame, network: Network) -> DataFrame:
     return map_blocks(files, lambda pictures: zip(network.features(network.inputs(pictures))), column, (), sizes)
 
 
+def features_of(content: Column, network: Network) -> Column:
+    """``with_features`` as a column function, for decoded or null content. The rows' other columns stay in the JVM."""
+
+    @F.arrow_udf("array<double>")
+    def extract(contents: pa.Array) -> pa.Array:
+        features = []
+        for block in _blocks(contents, [network.input_size]):
+            present = list(filter(None, block))
+            found = iter(network.features(network.inputs(open_pictures(present))) if present else ())
+            features += (next(found) if own else None for own in block)
+        return pa.array(features, pa.list_(pa.float64()))
+
+    # Catalyst would otherwise copy the call into each filter on its result, and so decode every file twice.
+    return extract.asNondeterministic()(content)
+
+
 def with_logits(files: DataFrame, network: Classifier) -> DataFrame:
     """Replace ``content`` by the network's ``logits``."""
     column, sizes = "logits ARRAY<DOUBLE>", [network.input_size]

@@ -6,6 +6,8 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from statistics import fmean
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 from pixelfold.defaults import CLASSES, FEATURES, FOLDS
 from pixelfold.functions.vectors import is_class, total, vector_of
 from pixelfold.kernels.network import Network
-from pixelfold.ml import LinearHead, LinearHeadModel, MacroF1Evaluator
+from pixelfold.ml import LinearHead, LinearHeadModel, MacroF1Evaluator, PictureFeatures
 from pixelfold.operators.features import labelled_features, mean_pooled, with_head_logits
 from pixelfold.operators.folds import stratify
 from pixelfold.operators.predictions import with_class_names, with_predicted
-from pixelfold.runtime import cached, local_frame, materialise, together
+from pixelfold.runtime import cached, local_frame, materialise, spread, together
 from pixelfold.sources.results import Results, class_name_csv
 from pixelfold.sources.weights import load_networks, weights_table
 from pixelfold.training import trainer
@@ -36,6 +38,7 @@ TUNED_SCHEMA = (
     "image_id STRING, candidate_f1 ARRAY<DOUBLE>, smoothing DOUBLE, weight_decay DOUBLE, probs ARRAY<DOUBLE>,"
     " predicted INT"
 )
+PROBED_SCHEMA = "photo_id BIGINT, label INT, held_out_f1 DOUBLE, probs ARRAY<DOUBLE>, predicted INT"
 
 
 def _pooled(feature_maps: DataFrame, config: TrainConfig) -> DataFrame:
@@ -144,6 +147,32 @@ def search_switch_epoch(
     return local_frame(results.spark, rows, SEARCH_SCHEMA)
 
 
+def _grid(head: LinearHead, candidates: Sequence[Mapping[str, object]]) -> list[dict]:
+    if not candidates or not all(head.hasParam(name) for candidate in candidates for name in candidate):
+        raise ValueError(f"candidates must set some of {[param.name for param in head.params]}")
+    return [{head.getParam(name): value for name, value in candidate.items()} for candidate in candidates]
+
+
+def _tune(
+    labelled: DataFrame, head: LinearHead, grid: list[dict], folds: int, results: Results
+) -> tuple[LinearHeadModel | None, list[float]]:
+    """The refitted winner, or None without samples, and each candidate's figure, which is stored in ``candidates``."""
+    samples, quotas = stratify(labelled, ["row_id"], folds)
+    if not (count := sum(map(sum, quotas.values()))):
+        return None, []
+    if count == 1:
+        best, figures = head.fit(samples, grid[0]), [0.0] * len(grid)
+    else:
+        search = CrossValidator(estimator=head, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold")
+        tuned = search.setNumFolds(min(folds, count)).setParallelism(len(grid)).fit(materialise(samples))
+        best, figures = tuned.bestModel, list(map(float, tuned.avgMetrics))
+    winner = figures.index(max(figures))
+    settings = (json.dumps({param.name: value for param, value in candidate.items()}) for candidate in grid)
+    report = [(place, own, figures[place], place == winner) for place, own in enumerate(settings)]
+    results.report("candidates", local_frame(results.spark, report, CANDIDATES_SCHEMA))
+    return best, figures
+
+
 def tune_and_refit(
     manifest: DataFrame,
     feature_maps: DataFrame,
@@ -162,28 +191,12 @@ def tune_and_refit(
     been loaded again. Without samples there are none.
     """
     spark, head = results.spark, LinearHead(classes=classes)
-    if not candidates or not all(head.hasParam(name) for candidate in candidates for name in candidate):
-        raise ValueError(f"candidates must set some of {[param.name for param in head.params]}")
-    grid = [{head.getParam(name): value for name, value in candidate.items()} for candidate in candidates]
+    grid = _grid(head, candidates)
     pooled = materialise(mean_pooled(feature_maps, channels).select("image_id", "features"))
-    samples, quotas = stratify(labelled_features(manifest, pooled, classes), ["row_id"], folds)
-    if not (count := sum(map(sum, quotas.values()))):
+    best, figures = _tune(labelled_features(manifest, pooled, classes), head, grid, folds, results)
+    if best is None:
         return results.replace("scores", local_frame(spark, [], TUNED_SCHEMA))
-    if count == 1:
-        best, figures = head.fit(samples, grid[0]), [0.0] * len(grid)
-    else:
-        search = CrossValidator(estimator=head, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), foldCol="fold")
-        tuned = search.setNumFolds(min(folds, count)).setParallelism(len(grid)).fit(materialise(samples))
-        best, figures = tuned.bestModel, list(map(float, tuned.avgMetrics))
-
-    winner = figures.index(max(figures))
-    report = [(place, json.dumps(own), figures[place], place == winner) for place, own in enumerate(candidates)]
-    saved, _ = together(
-        spark,
-        lambda: results.table("model").save_with(best.save),
-        lambda: results.report("candidates", local_frame(spark, report, CANDIDATES_SCHEMA)),
-    )
-    model = LinearHeadModel.load(saved)
+    model = LinearHeadModel.load(results.table("model").save_with(best.save))
     scores = model.transform(pooled).select(
         "image_id",
         F.lit(figures).alias("candidate_f1"),
@@ -195,6 +208,45 @@ def tune_and_refit(
     return results.replace("scores", scores)
 
 
+def probe_backbone(
+    photos: DataFrame,
+    backbone: Network,
+    results: Results,
+    candidates: Sequence[Mapping[str, object]],
+    classes: int = CLASSES,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Tune a head on a frozen backbone's features of photos, given as ``photo_id``, ``label`` and ``content``.
+
+    Each photo is decoded once, and only its features are stored and shuffled. They are standardised over all photos,
+    which needs no label, and the head is chosen among ``candidates`` as in ``tune_and_refit``.
+
+    Stores the whole way from a file's bytes to its class as one ``PipelineModel`` in ``model``, and the ``scores`` of
+    all photos, labelled or not; those without a picture get nulls. Without samples there are no scores.
+    """
+    head, extractor = LinearHead(classes=classes), PictureFeatures(backbone, outputCol="pooled")
+    grid = _grid(head, candidates)
+    files = spread(photos.select("photo_id", "label", "content"), "photo_id")
+    pooled = materialise(extractor.transform(files).drop("content"))
+    usable, is_sample = pooled.where("pooled IS NOT NULL"), is_class("label", classes)
+    if usable.where(is_sample).isEmpty():
+        return results.replace("scores", local_frame(results.spark, [], PROBED_SCHEMA))
+
+    scaler = StandardScaler(inputCol="pooled", outputCol="features", withMean=True).fit(usable)
+    labelled = scaler.transform(usable.where(is_sample)).selectExpr("photo_id AS row_id", "label", "features")
+    best, figures = _tune(labelled, head, grid, folds, results)
+    pipeline = PipelineModel([extractor, best.behind(scaler)])
+    _, model = PipelineModel.load(results.table("model").save_with(pipeline.save)).stages
+    scores = model.transform(pooled).select(
+        "photo_id",
+        "label",
+        F.lit(max(figures)).alias("held_out_f1"),
+        F.when(F.isnotnull("probability"), vector_to_array("probability")).alias("probs"),
+        F.col("prediction").cast("int").alias("predicted"),
+    )
+    return results.replace("scores", scores)
+
+
 def train_and_predict(
     manifest: DataFrame,
     feature_maps: DataFrame,

@@ -32,6 +32,10 @@ SWITCH_CANDIDATES = (2, 5, 8)
 # The pairs of smoothing and weight decay that are tried for a head.
 HEAD_CANDIDATES = ((0.1, 1e-4), (0.1, 1e-2), (0.4, 1e-4), (0.4, 1e-2))
 
+# The smoothing of a head on standardised backbone features, and the weight decays that are tried for it.
+PROBE_SMOOTHING = 0.1
+PROBE_DECAYS = (0.03, 0.3)
+
 SHARD_BATCHES = 20
 
 
@@ -43,6 +47,13 @@ def _saved_networks(spark: SparkSession, data_dir: str) -> list[Network]:
     return load_networks(read_table(spark, data_dir, "model_weights").where("input_size > 0"))
 
 
+def _one_backbone(spark: SparkSession, data_dir: str, model: str | None) -> list[tuple[Backbone, dict]]:
+    """The named backbone with its recipe, or else the one with the smallest input; nothing if there is none."""
+    table = read_table(spark, data_dir, "pretrained_backbones")
+    found = load_backbones(table if model is None else table.where(F.col("model") == model))
+    return sorted(found, key=lambda member: member[0].input_size)[:1]
+
+
 def _on_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame, Results]:
     return *read_tables(spark, data_dir, "train_manifest", "feature_maps"), Results(spark, output_dir)
 
@@ -114,9 +125,7 @@ def finetune_grey_backbone(
 
     A trained adapter turns the one channel into three. Without a ``model``, the one with the smallest input is taken.
     """
-    table = read_table(spark, data_dir, "pretrained_backbones")
-    found = load_backbones(table if model is None else table.where(F.col("model") == model))
-    chosen, options = sorted(found, key=lambda member: member[0].input_size)[:1], {**(options or {}), "grey": True}
+    chosen, options = _one_backbone(spark, data_dir, model), {**(options or {}), "grey": True}
     return _tuned_on_photos(read_table(spark, data_dir, "field_photos"), chosen, Results(spark, output_dir), options)
 
 
@@ -212,6 +221,24 @@ def tune_and_refit_head(
     return heads.tune_and_refit(*_on_features(spark, data_dir, output_dir), settings)
 
 
+def probe_frozen_backbone(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str | None = None,
+    decays: Sequence[float] = PROBE_DECAYS,
+) -> DataFrame:
+    """Classify the photos with a tuned head on an untouched backbone, the cheap baseline that fine-tuning must beat.
+
+    It is saved as one Spark ML pipeline. Without a ``model``, the backbone with the smallest input is taken.
+    """
+    if not (chosen := _one_backbone(spark, data_dir, model)):
+        raise ValueError(f"no pretrained backbone was found for model {model!r}")
+    photos, results = read_table(spark, data_dir, "field_photos"), Results(spark, output_dir)
+    candidates = [{"smoothing": PROBE_SMOOTHING, "weightDecay": decay} for decay in decays]
+    return heads.probe_backbone(photos, chosen[0][0], results, candidates)
+
+
 def train_and_predict_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three label-smoothing members trained over five folds, averaged to name the class of every image."""
     members = [replace(HEAD, model=f"head_{s}", first_loss="Label", smoothing=s, **ONE_LOSS) for s in MEMBER_SMOOTHING]
