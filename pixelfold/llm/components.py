@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.operators.joins import lookup_small
-from pixelfold.runtime import materialise
+from pixelfold.runtime import Succession
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -20,13 +20,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between a ``node`` and a lower ``root``, one row per node that is not the lowest of its component.
 
-    The number of steps grows with the logarithm of a component's size. Each step is stored in the shared folder, and
-    the edges of a hub are spread by salting.
+    The number of steps grows with the logarithm of a component's size. Each step replaces the one before it in the
+    shared folder, and the edges of a hub are spread by salting.
     """
-    edges = materialise(edges.select("node", "root").distinct())
+    steps = Succession()
+    edges = steps.store(edges.select("node", "root").distinct())
     while not _are_stars(edges):
         seen = lookup_small(edges, _lowest_neighbours(edges), ["node"])
-        edges = materialise(seen.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
+        edges = steps.store(seen.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct())
         seen = lookup_small(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
-        edges = materialise(seen.selectExpr("node", "coalesce(lowest, root) AS root").distinct())
+        edges = steps.store(seen.selectExpr("node", "coalesce(lowest, root) AS root").distinct())
     return edges
