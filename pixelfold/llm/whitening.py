@@ -3,6 +3,9 @@
 The fit takes two passes over the distinct vectors, one for the mean and one for the products of the centred entries.
 Both are summed inside each task and then as a tree. Only the covariance matrix, whose size does not depend on the
 number of rows, is decomposed in one place (see ``spectral``), and the resulting matrix is broadcast.
+
+A few huge vectors can drown all other components in the rounding of that matrix. Those are then found by a further
+pass, in the subspace that the dominant components leave.
 """
 
 from collections.abc import Callable
@@ -25,6 +28,9 @@ MAX_DIMENSIONS = 4096
 # A task multiplies this many bytes of vectors at a time.
 PRODUCT_BYTES = 2**24
 
+# A covariance matrix tells a variance of this share of its trace to about seven digits.
+RESOLVED_SHARE = 1e-8
+
 
 class Projection(NamedTuple):
     """The mean is ``origin + remainder / count``, so that whole numbers far from zero are centred without loss."""
@@ -91,6 +97,45 @@ def _mean(fitted: DataFrame, dimensions: int, count: int) -> Projection:
     return Projection(count, (sums // count).astype(np.int64), (sums % count).astype(np.int64))
 
 
+def _covariance(fitted: DataFrame, mean: Projection, basis: np.ndarray | None = None) -> np.ndarray:
+    """The covariance of the vectors, or that of their coordinates in a basis."""
+    shared = PerWorker(fitted.sparkSession, Projection, *mean._replace(matrix=basis))
+
+    def products(vectors):
+        projection = shared.get()
+        centred = projection.centre(vectors) if projection.matrix is None else projection.apply(vectors)
+        return {"products": centred.T @ centred}
+
+    return _sum_blocks(fitted, len(mean.origin), products).get("products", np.empty((0, 0))) / mean.count
+
+
+def _rounding_variance(fitted: DataFrame, mean: Projection, total_variance: float) -> float:
+    """The variance that floating-point entries can owe to their rounding. It follows the typical vector's length."""
+    if mean.origin.dtype != float:
+        return 0.0
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, entry: so_far + entry * entry)
+    return NOISE * min(total_variance, fitted.agg(F.percentile_approx(squared_length, 0.5)).first()[0])
+
+
+def _principal_axes(
+    fitted: DataFrame, mean: Projection, covariance: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading variances and their axes. Up to ``floor``, a variance may come from rounding entries or axes."""
+    variances, axes, basis, floor = np.empty(0), np.empty((len(covariance), 0)), np.eye(len(covariance)), 0.0
+    while True:
+        values, vectors = leading_eigenpairs(covariance, wanted - len(variances))
+        trace = covariance.trace()
+        resolved = values > max(RESOLVED_SHARE * trace, floor)
+        variances, axes = np.r_[variances, values[resolved]], np.c_[axes, basis @ vectors[:, resolved]]
+        if resolved.all() or not resolved.any():
+            order = np.argsort(-variances, kind="stable")
+            return variances[order], axes[:, order]
+        leaked = NOISE**2 * trace * (trace / variances[-1])
+        floor = (floor or _rounding_variance(fitted, mean, trace)) + leaked / np.sqrt(RESOLVED_SHARE)
+        basis = np.linalg.qr(axes, "complete").Q[:, len(variances) :]
+        covariance = _covariance(fitted, mean, basis)
+
+
 def fit_whitening(rows: DataFrame, column: str = "embedding", components: int | None = None) -> Whitening:
     """Find the leading ``components``, or all, of an array column. The covariance has the divisor n.
 
@@ -107,16 +152,9 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int |
         raise ValueError(f"vectors of {dimensions} entries are longer than the {MAX_DIMENSIONS} that can be whitened")
     fitted = stored.where(f"dimensions > 0 AND dimensions = {dimensions}").select("vector")
     mean = _mean(fitted, dimensions, count)
-
-    def products(vectors):
-        centred = mean.centre(vectors)
-        return {"products": centred.T @ centred}
-
-    covariance = _sum_blocks(fitted, dimensions, products).get("products", np.empty((0, 0))) / count
-    variances, axes = leading_eigenpairs(covariance, components)
-    varies = variances > NOISE * covariance.trace()
-    projection = mean._replace(matrix=axes[:, varies] / np.sqrt(variances[varies]))
-    return Whitening(fitted, projection, variances[varies], float(covariance.trace()))
+    covariance = _covariance(fitted, mean)
+    variances, axes = _principal_axes(fitted, mean, covariance, dimensions if components is None else components)
+    return Whitening(fitted, mean._replace(matrix=axes / np.sqrt(variances)), variances, float(covariance.trace()))
 
 
 def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") -> DataFrame:

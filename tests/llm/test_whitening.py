@@ -144,3 +144,24 @@ def test_the_identity_error_is_measured_on_the_vectors(spark):
 def test_vectors_too_long_to_broadcast_a_matrix_for_are_refused(spark):
     with pytest.raises(ValueError, match="longer than"):
         fit_whitening(spark.sql(f"SELECT sequence(0, {whitening.MAX_DIMENSIONS}) AS embedding"))
+
+
+def test_one_huge_vector_hides_no_component_and_invents_none(spark):
+    # The vectors span five of seven dimensions, and the first is a made-up corrupt one.
+    draw = np.random.default_rng(0)
+    mixing, coordinates = draw.integers(-3, 4, (5, 7)), draw.integers(-50, 50, (300, 5))
+    coordinates[0] *= 10**10
+    points = coordinates @ mixing
+    fit = fit_whitening(local_frame(spark, zip(points.tolist()), "embedding ARRAY<BIGINT>"))
+    spreads = np.linalg.svd(points - points.mean(axis=0), compute_uv=False)[:5]
+    assert fit.variances == pytest.approx(spreads**2 / 300, rel=1e-5) and identity_error(fit) < 1e-5
+
+
+@pytest.mark.parametrize("first_scale", [1, 2**33])
+def test_the_rounding_of_single_precision_is_no_component(spark, first_scale):
+    # Like the output of a layer norm, every vector sums to zero, and so they span four of five dimensions.
+    vectors = np.random.default_rng(0).normal(size=(200, 5))
+    vectors -= vectors.mean(axis=1, keepdims=True)
+    vectors[0] = first_scale * np.array([1, -1, 2, -2, 0])
+    fit = fit_whitening(local_frame(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert len(fit.variances) == 4 and identity_error(fit) < 1e-5
