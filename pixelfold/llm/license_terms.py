@@ -49,11 +49,15 @@ def label_of(identifier: str) -> str:
 
 
 def read_tokens(text: bytes | memoryview, start: int = 0) -> Iterator[str]:
-    """The operators, brackets and labels from a place on, up to the end of the line, other signs, or prose."""
-    complete = False
+    """The operators, brackets and labels from a place on, up to the end of the line, other signs, or prose.
+
+    A bracket that closes none of the expression's own belongs to the prose around it.
+    """
+    complete, depth = False, 0
     while match := TOKEN.match(text, start):
         token, start = match[1].decode().upper(), match.end()
-        if complete and token not in PRECEDENCE and token != ")":
+        depth += (token == "(") - (token == ")")
+        if depth < 0 or (complete and token not in PRECEDENCE and token != ")"):
             return
         yield token if token in SYMBOLS else label_of(token)
         complete = token == ")" or token not in SYMBOLS

@@ -4,14 +4,15 @@ One Aho-Corasick automaton finds all notice phrases and SPDX tags in a single pa
 case and whatever punctuation, comment marks or line breaks stand between them. The tags' expressions and the notices
 are then joined into one expression per document, which is parsed and evaluated (see ``license_terms``).
 
-Nothing is shuffled, and a text of any length is scanned a megabyte at a time.
+Nothing is shuffled, and a text of any length is scanned a megabyte at a time, with under 100 bytes for each match.
 """
 
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, filterfalse, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -112,45 +113,78 @@ class Match(NamedTuple):
     label: str | None
 
 
-def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
+class Matches(Sequence):
+    """The matches in one text, by their start and the longer first. Each takes four numbers until it is looked at."""
+
+    def __init__(self, places: np.ndarray, phrases: Sequence[tuple[str, str | None]]):
+        self._places, self._phrases = places, phrases
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def __getitem__(self, at: int) -> Match:
+        start, end, offset, number = self._places[at].tolist()
+        return Match(start, end, offset, *self._phrases[number])
+
+
+class Scanner(NamedTuple):
+    """An automaton that reports a phrase by its number, and each number's length in words, spelling and label."""
+
+    automaton: ahocorasick.Automaton
+    lengths: np.ndarray
+    phrases: list[tuple[str, str | None]]
+
+
+def _automaton(notices: Mapping[str, str]) -> Scanner:
     """It reads bytes as Latin-1. A space on either side of each phrase lets it match whole words only."""
-    automaton = ahocorasick.Automaton()
+    automaton, lengths, phrases = ahocorasick.Automaton(), [], []
     for phrase, label in {**notices, TAG: None}.items():
         words = phrase.encode().translate(FOLD).split()
         spelt = b" ".join(words)
-        automaton.add_word(f" {spelt.decode('latin-1')} ", (len(words), spelt.decode(), label))
+        automaton.add_word(f" {spelt.decode('latin-1')} ", len(phrases))
+        lengths.append(len(words))
+        phrases.append((spelt.decode(), label))
     automaton.make_automaton()
-    return automaton
+    return Scanner(automaton, np.array(lengths), phrases)
 
 
-def _find(automaton: ahocorasick.Automaton, texts: Lists) -> tuple[np.ndarray, dict[int, list[Match]]]:
-    """The number of words of each text, and the matches of those that have any. Every text must end in a space."""
-    search = automaton.iter(" ")
-    hits = list(search)
-    word_bounds, words, fed, in_word = np.zeros_like(texts.bounds), 0, 1, False
+def _hits(scanner: Scanner, texts: Lists) -> tuple[np.ndarray, np.ndarray]:
+    """The words before each text, and each hit's start, end, offset and phrase number, as if all texts were one."""
+    search = scanner.automaton.iter(" ")
+    next(search, None)
+    hits, word_bounds, words, fed, in_word = [np.empty((0, 4), np.int64)], np.zeros_like(texts.bounds), 0, 1, False
     for at in range(0, len(texts.values), WINDOW_BYTES):
         folded = np.frombuffer(texts.values[at : at + WINDOW_BYTES].tobytes().translate(FOLD), np.uint8)
         inside = folded != ord(" ")
         follows_word = np.r_[in_word, inside[:-1]]
         word_ends, stream = np.flatnonzero(follows_word & ~inside) + at, folded[inside | follows_word]
         search.set(stream.tobytes().decode("latin-1"))
-        if found := list(search):
-            closing = np.searchsorted(np.flatnonzero(stream == ord(" ")), [place - fed for place, _ in found])
-            hits += zip((words + closing + 1).tolist(), word_ends[closing].tolist(), (entry for _, entry in found))
+        places, numbers = np.fromiter(search, (np.int64, 2)).T
+        if len(places):
+            closing = np.searchsorted(np.flatnonzero(stream == ord(" ")), places - fed)
+            ends = words + closing + 1
+            hits.append(np.column_stack([ends - scanner.lengths[numbers], ends, word_ends[closing], numbers]))
         word_bounds += np.searchsorted(word_ends, texts.bounds)
         words, fed, in_word = words + len(word_ends), fed + len(stream), inside[-1]
+    return word_bounds, np.concatenate(hits)
+
 
-    matches, owners = defaultdict(list), np.searchsorted(texts.bounds, [hit[1] for hit in hits], "right") - 1
-    origins = zip(owners.tolist(), word_bounds[owners].tolist(), texts.bounds[owners].tolist())
-    for (end, offset, (length, *about)), (row, first_word, first_byte) in zip(hits, origins):
-        if end - length >= first_word:
-            matches[row].append(Match(end - length - first_word, end - first_word, offset - first_byte, *about))
+def _find(scanner: Scanner, texts: Lists) -> tuple[np.ndarray, dict[int, Sequence[Match]]]:
+    """The number of words of each text, and the matches of those that have any. Every text must end in a space."""
+    (word_bounds, hits), matches = _hits(scanner, texts), defaultdict(tuple)
+    hit_bounds = np.searchsorted(hits[:, 2], texts.bounds)
+    for row in np.flatnonzero(np.diff(hit_bounds)).tolist():
+        own = hits[hit_bounds[row] : hit_bounds[row + 1]]
+        own -= word_bounds[row], word_bounds[row], texts.bounds[row], 0
+        order = np.lexsort((-own[:, 1], own[:, 0]))
+        # Hits that begin in the text before are none, and sort first.
+        matches[row] = Matches(own[order[np.count_nonzero(own[:, 0] < 0) :]], scanner.phrases)
     return np.diff(word_bounds), matches
 
 
-def _tagged(text: memoryview, tags: Sequence[Match]) -> Iterator[tuple[str, ...]]:
+def _tagged(text: memoryview, tags: Iterable[Match]) -> Iterator[tuple[str, ...]]:
     """The tokens of each tag's expression. Without a colon, the tag's name is only being talked about."""
-    for start, end in pairwise([*(tag.offset for tag in tags), len(text)]):
+    for start, end in pairwise(chain((tag.offset for tag in tags), [len(text)])):
         if colon := AFTER_TAG.match(text, start):
             tokens = tuple(read_tokens(text[:end], colon.end()))
             try:
@@ -167,18 +201,26 @@ def _offers_choice(text: memoryview, first: Match, second: Match) -> bool:
     return b"or" in between and all(word in CHOICE_WORDS or word.isdigit() for word in between)
 
 
-def _noticed(text: memoryview, notices: Sequence[Match]) -> Iterator[tuple[str, ...]]:
-    """The tokens of each notice, or of each run of alternatives. A phrase inside a longer one gives way to that."""
-    choices, previous = [], None
-    for notice in sorted(notices, key=lambda notice: (notice.start, -notice.end)):
+def _choices(text: memoryview, notices: Iterable[Match]) -> Iterator[Iterable[str]]:
+    """The labels of each notice, or of each run of alternatives. A phrase inside a longer one gives way to that."""
+    choice, previous = {}, None
+    for notice in notices:
         if previous is None or notice.end > previous.end:
-            if previous is None or not _offers_choice(text, previous, notice):
-                choices.append({})
-            choices[-1][notice.label] = previous = notice
-    return (tuple(chain.from_iterable(("OR", label) for label in choice))[1:] for choice in choices)
+            if previous and not _offers_choice(text, previous, notice):
+                yield choice
+                choice = {}
+            choice[notice.label] = previous = notice
+    if choice:
+        yield choice
 
 
-def _statement(text: memoryview, tags: Sequence[Match], notices: Sequence[Match]) -> list[str]:
+def _noticed(text: memoryview, notices: Iterable[Match]) -> Iterator[tuple[str, ...]]:
+    """The tokens of each distinct choice."""
+    distinct = dict.fromkeys(map(tuple, _choices(text, notices)))
+    return (tuple(chain.from_iterable(("OR", label) for label in choice))[1:] for choice in distinct)
+
+
+def _statement(text: memoryview, tags: Iterable[Match], notices: Iterable[Match]) -> list[str]:
     """The tokens of one expression for everything that a text states."""
     clauses = dict.fromkeys(_tagged(text, tags))
     declared = {"OR", *chain.from_iterable(clauses)}
@@ -191,14 +233,15 @@ def _statement(text: memoryview, tags: Sequence[Match], notices: Sequence[Match]
 
 def _verdict(text: memoryview, matches: Sequence[Match], known: Mapping[str, int]) -> tuple:
     """The fields of ``REPORT`` after the first."""
-    notices, starts = [match for match in matches if match.label], defaultdict(list)
-    for notice in notices:
-        starts[notice.phrase, notice.label].append(notice.start)
-    tokens = _statement(text, [match for match in matches if not match.label], notices)
+    is_notice, starts = attrgetter("label"), {}
+    for notice in filter(is_notice, matches):
+        places, first, _ = starts.get((notice.phrase, notice.label), (0, notice.start, None))
+        starts[notice.phrase, notice.label] = places + 1, first, notice.start
+    tokens = _statement(text, filterfalse(is_notice, matches), filter(is_notice, matches))
     terms = evaluate(to_postfix(tokens), known) if tokens else Terms.UNSTATED
     licences = {token for before, token in pairwise(["(", *tokens]) if token not in SYMBOLS and before != "WITH"}
     return (
-        [(*phrase, len(places), places[0], places[-1]) for phrase, places in sorted(starts.items())],
+        [(*phrase, *places) for phrase, places in sorted(starts.items())],
         sorted(licences.union(label for _, label in starts)),
         " ".join(tokens).replace("( ", "(").replace(" )", ")") or None,
         terms.name.lower(),

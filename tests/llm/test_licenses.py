@@ -29,6 +29,9 @@ STATEMENTS = {
     "SPDX-License-Identifier: GPL-2.0 WITH Home-made": ("gpl-2 WITH home-made", "copyleft"),
     '"SPDX-License-Identifier": "CC0-1.0"': ("cc0", "public_domain"),
     "SPDX-License-Identifier: LicenseRef-ours see the file": ("licenseref-ours", "unknown"),
+    "The code (SPDX-License-Identifier: MIT) and its manual": ("mit", "permissive"),
+    "(SPDX-License-Identifier: (GPL-2.0 OR MPL-2.0))": ("(gpl-2 OR mpl-2)", "weak_copyleft"),
+    "(SPDX-License-Identifier: MIT OR)": ("malformed-tag", "unknown"),
     "SPDX-License-Identifier: (MIT OR": ("malformed-tag", "unknown"),
     "SPDX-License-Identifier:\nMIT": ("malformed-tag", "unknown"),
     "Put an SPDX license identifier in each file.": (None, "unstated"),
@@ -98,6 +101,18 @@ def test_a_long_text_is_scanned_in_the_memory_of_a_window():
     assert matches[0][0].start == 10_000_000 and peak < 20 * licenses.WINDOW_BYTES
 
 
+def test_a_text_of_nothing_but_notices_takes_little_memory_for_each(monkeypatch):
+    monkeypatch.setattr(licenses, "WINDOW_BYTES", 2**13)
+    text, scanner = np.frombuffer(b"cc by nc " * 50_000, np.uint8), licenses._automaton(BASE)
+    tracemalloc.start()
+    _, matches = licenses._find(scanner, Lists(text, np.array([0, len(text)])))
+    notices, _, expression, *_ = licenses._verdict(text.data, matches[0], STANDARD_TERMS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (notices, expression) == ([("cc by nc", "cc-by-nc", 50_000, 0, 149_997)], "cc-by-nc")
+    assert peak < 100 * 50_000
+
+
 def test_tags_and_notices_add_up_to_one_expression(spark):
     rows = {row.text: row for row in scan_licenses(documents(spark, list(STATEMENTS))).collect()}
     assert {text: (row.expression, row.terms) for text, row in rows.items()} == STATEMENTS
