@@ -150,8 +150,8 @@ def predict_new_files(
     ``results``, and adds their outputs to the table ``logits`` chunk by chunk. A stop loses one chunk at most, and
     nothing is copied. The stored and returned rows are those of the files that the folder has now.
 
-    A file is ``not_read`` if it could not be opened or the job stopped before it, and the next start tries it again. One
-    that fits no row is ``too_large``. Other weights are refused; the activation and the class names may change.
+    A file is ``not_read`` if it could not be opened or the job stopped before it, and the next start tries it again.
+    One that fits no row is ``too_large``. Other weights are refused; the activation and the class names may change.
     """
     spark, table = results.spark, _resumable_scores(results, network, "logits")
     folder = plain_folder(spark, folder)
