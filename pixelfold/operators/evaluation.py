@@ -33,7 +33,10 @@ def with_run_loss(
     outputs: DataFrame, runs: DataFrame, classes: int = CLASSES, own_losses: Sequence[Loss] = ()
 ) -> DataFrame:
     """Add ``loss_name`` and ``loss`` as each sample's run measured it; null for a name that is not known."""
-    loss = losses.loss_named_by("loss_name", "log_probs", "label", "smoothing", classes)
+    if classes > SPELT_CLASSES:
+        loss = losses.wide_loss_named_by("loss_name", "logits", "label", "smoothing", classes)
+    else:
+        loss = losses.loss_named_by("loss_name", "log_probs", "label", "smoothing", classes)
     for own in own_losses:
         loss = F.coalesce(losses.own_loss(own, f"if(loss_name = '{own}', logits, NULL)", "label"), loss)
     return with_loss_name(outputs, runs).withColumn("loss", loss).drop("smoothing")

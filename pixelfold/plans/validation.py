@@ -9,6 +9,7 @@ from pixelfold.defaults import CLASSES, KEPT_CHECKPOINTS, VALID_BATCH
 from pixelfold.extensions import Loss
 from pixelfold.functions import names
 from pixelfold.functions.losses import cross_entropy
+from pixelfold.functions.vectors import SPELT_CLASSES
 from pixelfold.kernels.network import Classifier, joint_logits
 from pixelfold.operators import evaluation, images, logs
 from pixelfold.operators.classes import class_metrics
@@ -42,6 +43,9 @@ def epoch_metrics(
     """
     scored = evaluation.with_run_loss(labelled_outputs(valid_logits, classes), runs, classes, own_losses)
     samples = per_sample(scored, "sample_no", "label", "predicted", "loss")
+    if classes > SPELT_CLASSES:
+        # Many classes are counted apart from the losses, and each branch would score all the logits again.
+        samples = materialise(samples)
     figures = evaluation.batched_metrics(samples, EPOCH, ["sample_no", "row_id"], batch, classes)
     named = evaluation.with_loss_name(figures, runs)
     return named.select(*EPOCH, "samples", "loss_name", "val_loss", "accuracy", "macro_f1")

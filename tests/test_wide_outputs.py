@@ -110,3 +110,22 @@ def test_the_reports_are_the_same_whichever_way_classes_are_counted(spark, odd_d
     for found, expected in zip(together(spark, *reports), as_columns, strict=True):
         assert expected
         assert_same_rows(found, expected)
+
+
+def test_the_logits_of_many_classes_are_read_once_for_all_figures(spark, runs, sample, rows_scanned):
+    rows = [(at % 4, 0, at, at, label, values.tolist()) for at, (label, values) in enumerate(zip(*sample))]
+    stored = materialise(local_frame(spark, rows, OUTPUTS))
+    assert rows_scanned(lambda: epoch_metrics(stored, runs, classes=WIDTH).collect(), "logits") == [len(rows)]
+
+
+def test_losses_taken_by_blocks_agree_with_the_expressions_also_in_their_nulls(spark, sample):
+    names, ratios, values = (*LOSSES, "Focal", None), (SMOOTHING, None), (sample[1][0].tolist(), [-1e300, 1e300] * 500)
+    rows = [(name, ratio, own, label) for name in names for ratio in ratios for own in values for label in (0, 999)]
+    outputs = local_frame(spark, rows, "name STRING, ratio DOUBLE, logits ARRAY<DOUBLE>, label INT")
+    both = logits.with_predictions(outputs, WIDTH).select(
+        losses.wide_loss_named_by("name", "logits", "label", "ratio", WIDTH),
+        losses.loss_named_by("name", "log_probs", "label", "ratio", WIDTH),
+    )
+    found, expected = zip(*both.collect())
+    assert found.count(None) == expected.count(None) == 20
+    assert np.array(found, float) == pytest.approx(np.array(expected, float), rel=1e-12, nan_ok=True)
