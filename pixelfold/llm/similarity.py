@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.defaults import SEED
@@ -24,7 +24,7 @@ from pixelfold.llm.batches import SLICE_BYTES, Layout, document_id, map_slices,
 from pixelfold.llm.components import connected_components
 from pixelfold.llm.keysets import KeySet
 from pixelfold.llm.shingles import band_hashes, choose_bands, links, lowest_connected, near_pivot, shingle_sets
-from pixelfold.operators.joins import broadcast_if_small, lookup, lookup_small
+from pixelfold.operators.joins import broadcast_if_small, hot_values, lookup, lookup_small
 from pixelfold.runtime import LARGE_ROWS, cores
 
 
@@ -69,9 +69,19 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``node`` and ``bucket`` that share it, with its number of ``members`` and its ``first`` one."""
-    sized = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
-    return lookup_small(entries, settle(sized.where("members > 1")), ["bucket"])
+    """The rows of ``node`` and ``bucket`` that share it, with its number of ``members`` and its ``first`` one.
+
+    The rows are shuffled once, however many buckets are shared. A hot bucket would overload its task, so its rows stay
+    where they are and are sent its totals.
+    """
+    totals, hot = {"members": F.count("*"), "first": F.min("node")}, hot_values(entries, "bucket")
+    is_hot, by_bucket = F.col("bucket").isin(hot), Window.partitionBy("bucket")
+    sized = entries.where(~is_hot).withColumns({name: total.over(by_bucket) for name, total in totals.items()})
+    if hot:
+        staying = entries.where(is_hot)
+        hot_totals = staying.groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+        sized = sized.unionByName(lookup_small(staying, hot_totals, ["bucket"]))
+    return sized.where("members > 1")
 
 
 def _entries(nodes: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ one start to the next. A micro-batch that is replayed after a stop writes the sa
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.runtime import local_frame, temporary
+from pixelfold.runtime import local_frame, session_setting, temporary
 from pixelfold.sources.results import KeyedTable, Results
 from pixelfold.streaming import runner
 
@@ -47,6 +47,16 @@ def keep_summary(
     return table.read().drop(MICRO_BATCH)
 
 
+@contextmanager
+def _aggregating_by_sort(spark: SparkSession) -> Iterator[None]:
+    """Let groupings by the same key share a task's sort, which takes less memory than a hash table for each."""
+    with (
+        session_setting(spark, "spark.sql.execution.useObjectHashAggregateExec", "false"),
+        session_setting(spark, "spark.sql.execution.replaceHashWithSortAgg", "true"),
+    ):
+        yield
+
+
 def keep_sums(
     rows: DataFrame,
     group: Sequence[str],
@@ -68,18 +78,22 @@ def keep_sums(
 
     @contextmanager
     def add_unseen(batch: DataFrame) -> Iterator[DataFrame]:
-        placed = batch.distinct().selectExpr("*", f"shiftright({serial}, 6) AS word")
+        # Repeats are dropped word by word, so that adding up each word takes no further shuffle.
+        by_word = batch.selectExpr("*", f"shiftright({serial}, 6) AS word").groupBy(key)
+        distinct = F.collect_set(F.struct([column for column in batch.columns if column not in key]))
+        placed = by_word.agg(distinct.alias("distinct_rows")).select(*key, F.inline("distinct_rows"))
         arrived = placed.selectExpr("*", f"shiftleft(1L, int({serial} & 63)) AS seen")
         mask, counted = F.expr("bit_or(seen) AS seen"), "bit_count(seen) AS counted"
-        if not details.exists():
-            yield arrived.groupBy(key).agg(mask, *sums).selectExpr("*", counted)
-            return
-        with temporary(arrived) as arrived:
-            stored = details.read_groups(arrived).join(arrived.select(key).distinct(), key, "left_semi")
-            compared = arrived.join(stored.selectExpr(*key, "seen AS before"), key, "left")
-            added = compared.where("seen & ifnull(before, 0) = 0").groupBy(key).agg(mask, *sums)
-            words = added.unionByName(stored.drop("counted")).groupBy(key).agg(mask, *pooled)
-            yield words.selectExpr("*", counted)
+        with _aggregating_by_sort(batch.sparkSession):
+            if not details.exists():
+                yield arrived.sortWithinPartitions(key).groupBy(key).agg(mask, *sums).selectExpr("*", counted)
+                return
+            with temporary(arrived) as arrived:
+                stored = details.read_groups(arrived).join(arrived.select(key).distinct(), key, "left_semi")
+                compared = arrived.join(stored.selectExpr(*key, "seen AS before"), key, "left")
+                added = compared.where("seen & ifnull(before, 0) = 0").groupBy(key).agg(mask, *sums)
+                words = added.unionByName(stored.drop("counted")).groupBy(key).agg(mask, *pooled)
+                yield words.selectExpr("*", counted)
 
     def summarise(words: DataFrame) -> DataFrame:
         return words.groupBy(*group).agg(*pooled).select(*group, *figures)

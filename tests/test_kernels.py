@@ -156,6 +156,25 @@ def test_resize_is_exact_at_photo_sizes(size):
     assert np.array_equal(pixels.resize(picture, size), brute_force.resize(picture, size))
 
 
+@pytest.mark.parametrize("size", [128, 200, 384, 512])
+@pytest.mark.parametrize("shape", [(1, 1, 3), (1, 9, 1), (4, 4, 3), (2, 4, 3), (19, 25, 3), (30, 600, 1), (128, 8, 3)])
+def test_enlarging_is_exact_for_noise_for_halves_and_at_the_highest_levels(shape, size):
+    for picture in (noise(*shape), noise(*shape) % 2, 255 - noise(*shape) % 2, np.full(shape, 255, np.uint8)):
+        assert np.array_equal(pixels.resize(picture, size), brute_force.resize(picture, size))
+
+
+@pytest.mark.parametrize(("shape", "results"), [((24, 32, 3), 2), ((600, 800, 3), 12)])
+def test_a_resize_needs_little_memory_beside_its_result(shape, results):
+    picture = noise(*shape)
+    tracemalloc.start()
+    try:
+        resized = pixels.resize(picture, 512)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < results * resized.nbytes
+
+
 @given(picture=pictures(), angle=st.floats(-45, 45), zoom=st.floats(0.9, 1.1), shift=st.floats(-0.0625, 0.0625))
 def test_warp_rounds_the_exact_blend(picture, angle, zoom, shift):
     motion = angle, zoom, shift, -shift / 2

@@ -120,3 +120,27 @@ def test_a_stream_keeps_the_users_partitions_and_one_row_of_state_for_64_samples
     with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
         assert streams.stream_validation_metrics(spark, str(tmp_path / "data"), results.path).first().samples == 640
     assert seen == {"3"} and results.read("metrics_sums").count() == 10
+
+
+def test_samples_are_shuffled_once_on_their_way_to_the_sums(spark, tmp_path, results, monkeypatch):
+    rows = [(1, 0, row % 200, row % 200, 0, None, [1, 0, 0, 0, 0], odd_tables.START) for row in range(300)]
+    deliver(tmp_path / "data", "valid_logits", rows)
+    upsert, plans = KeyedTable.upsert, []
+
+    def watch(self, changes):
+        plans.append(self._winners(changes)._jdf.queryExecution().executedPlan().toString())
+        return upsert(self, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watch)
+    assert streams.stream_validation_metrics(spark, str(tmp_path / "data"), results.path).first().samples == 200
+    assert plans[0].count("Exchange") == 1 and "HashAggregate" not in plans[0]
+
+
+def test_rows_with_null_keys_or_a_shared_id_count_unless_they_are_copies(spark, tmp_path, results):
+    samples = [(1, 0, 5, 0)] * 500 + [(1, 0, 5, 1), (1, 0, None, 0), (1, 0, None, 0), (1, 0, None, 2), (1, 0, 6, None)]
+    samples += [(1, None, 5, 0), (1, None, 5, 0), (None, 0, 5, 3)]
+    rows = [(*sample, 0, label, None, [1, 0, 0, 0, 0], odd_tables.START) for *sample, label in samples]
+    deliver(tmp_path / "data", "valid_logits", rows)
+    found = streams.stream_validation_metrics(spark, str(tmp_path / "data"), results.path).collect()
+    figures = {(row.run_id, row.epoch): (row.samples, row.accuracy) for row in found}
+    assert figures == {(1, 0): (4, 0.5), (1, None): (1, 1), (None, 0): (1, 0)}
