Fingerprint pictures with less CPU in resize_images

Symptom: resize_images spends nearly nine tenths of its CPU in Python, passing over each 512x512 result several times.
Evidence: Beside 814 us to resize a small picture, its 32-bit sums took 314 us and its copy and CRC 300 us; two quick runs used 832 and 1001 Python CPU s/GB.
Fix: Sum bands of 256 rows in 16 bits, which cannot overflow, and take the CRC of the picture without copying it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 70 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3816 -> 2773 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 165 -> 108 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 656 -> 526 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,7 @@ may also be a ``lazy.LazyPicture``.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
@@ -27,6 +28,9 @@ STRETCH = 4
 # A warp fills about this many pixels at a time, for the same reason.
 WARP_PIXELS = 2**13
 
+# The levels of this many rows add up within 16 bits.
+SUMMED_ROWS = 256
+
 # A worker remembers how to resize this many different sides.
 KNOWN_SIDES = 1024
 _KNOWN_TAPS = {}
@@ -220,6 +224,14 @@ def box_means(picture: Picture, box: Sequence[int]) -> np.ndarray:
     return sums / (height * width)
 
 
+def fingerprint(picture: np.ndarray) -> tuple[np.ndarray, int]:
+    """The sum of each channel's levels, and the CRC-32 of all levels row by row."""
+    sums = np.zeros(picture.shape[2], np.int64)
+    for start in range(0, len(picture), SUMMED_ROWS):
+        sums += picture[start : start + SUMMED_ROWS].sum(axis=0, dtype=np.uint16).sum(axis=0, dtype=np.int64)
+    return sums, zlib.crc32(np.ascontiguousarray(picture))
+
+
 OPERATIONS = {
     "resize": resize,
     "transpose": lambda picture, _: picture.swapaxes(0, 1),

@@ -1,8 +1,5 @@
 """Decoding, augmenting and batching images, and extracting features."""
 
-import zlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +58,7 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel sums and a checksum of every picture resized to the full 512x512 network input."""
 
     def fingerprint(picture):
-        resized = pixels.resize(picture, PHOTO_SIZE)
-        return resized.sum(axis=0, dtype=np.uint32).sum(axis=0, dtype=np.int64), zlib.crc32(resized.tobytes())
+        return pixels.fingerprint(pixels.resize(picture, PHOTO_SIZE))
 
     files = _files(spark, data_dir, pixel_bytes=0).selectExpr("file_path", *SOURCE_SIZE, "content")
     return images.map_pictures(files, fingerprint, "channel_sums ARRAY<BIGINT>, checksum BIGINT", sizes=[PHOTO_SIZE])

@@ -175,6 +175,25 @@ def test_a_resize_needs_little_memory_beside_its_result(shape, results):
     assert peak < results * resized.nbytes
 
 
+@pytest.mark.parametrize("shape", [(0, 4, 3), (1, 1, 3), (257, 5, 1), (512, 512, 3), (700, 3, 3)])
+def test_fingerprints_of_noisy_white_and_mirrored_pictures(shape):
+    for picture in (noise(*shape), np.full(shape, 255, np.uint8), noise(*shape)[:, ::-1]):
+        sums, checksum = pixels.fingerprint(picture)
+        assert sums.tolist() == picture.sum(axis=(0, 1)).tolist()
+        assert checksum == zlib.crc32(picture.tobytes())
+
+
+def test_a_fingerprint_does_not_copy_the_picture():
+    picture = noise(512, 512, 3)
+    tracemalloc.start()
+    try:
+        pixels.fingerprint(picture)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < picture.nbytes / 4
+
+
 @given(picture=pictures(), angle=st.floats(-45, 45), zoom=st.floats(0.9, 1.1), shift=st.floats(-0.0625, 0.0625))
 def test_warp_rounds_the_exact_blend(picture, angle, zoom, shift):
     motion = angle, zoom, shift, -shift / 2
